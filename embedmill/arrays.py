@@ -1,9 +1,20 @@
 """Conversions between Arrow list arrays and NumPy, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
+def steps(count: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of at most `size` that cover `count` rows."""
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def list_offsets(lists: pa.ListArray) -> np.ndarray:
     """Where each list starts in `lists.flatten()`, and where the last ends. Null lists are empty."""
     offsets = np.zeros(len(lists) + 1, np.int32)
@@ -16,6 +27,14 @@ def regroup(items: pa.Array, like: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(list_offsets(like), items)
 
 
+def unpack_lists(packed: list[bytes | None], item_type: str) -> pa.ListArray:
+    """Lists of numbers from their raw bytes in the NumPy `item_type`."""
+    items = np.frombuffer(b"".join(filter(None, packed)), item_type)
+    ends = np.cumsum([0, *(len(each or b"") for each in packed)]) // items.itemsize
+    is_null = pa.array([each is None for each in packed], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items, mask=is_null)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Non-null vectors of one width as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 
+from embedmill.arrays import unpack_lists
+
 # Each message's fields as (name, type, whether repeated), numbered from 1. The feature map is
 # declared as the list of entries that it is on the wire.
 _MESSAGES = {
@@ -71,18 +72,11 @@ def _float_bytes(feature) -> bytes | None:
     return floats.SerializeToString()[-4 * len(floats.value) :]
 
 
-def _float_lists(packed: list[bytes | None]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(item or b"") // 4 for item in packed)], dtype=np.int32)
-    floats = np.frombuffer(b"".join(filter(None, packed)), "<f4")
-    absent = pa.array([item is None for item in packed], pa.bool_())
-    return pa.ListArray.from_arrays(offsets, floats, mask=absent)
-
-
 # For each Spark type: how to take a value from a feature, and how to make a column of such values.
 _READERS = {
     "string": (_first_text, lambda values: pa.array(values, pa.string())),
     "binary": (_first_bytes, lambda values: pa.array(values, pa.binary())),
-    "array<float>": (_float_bytes, _float_lists),
+    "array<float>": (_float_bytes, lambda values: unpack_lists(values, "<f4")),
 }
 READABLE_TYPES = tuple(_READERS)
 

@@ -14,8 +14,6 @@ import pyarrow.compute as pc
 
 from embedmill.arrays import list_offsets
 
-PACKED_FIELD = "packed_float32"
-
 # The fields of a Feature message that hold a list of byte strings and a list of floats.
 _BYTES_LIST = 1
 _FLOAT_LIST = 2
@@ -32,7 +30,7 @@ def serialize(features: Mapping[str, pa.Array]) -> pa.Array:
     return pc.binary_join_element_wise(prefix, *parts, b"", null_handling="replace")
 
 
-def pack_floats(vectors: pa.ListArray) -> pa.Array:
+def _pack_floats(vectors: pa.ListArray) -> pa.Array:
     """Each vector as little-endian float32 bytes; null if it is null or has a null component."""
     components, offsets = vectors.flatten(), list_offsets(vectors)
     valid = vectors.is_valid().to_numpy(zero_copy_only=False)
@@ -47,19 +45,11 @@ def pack_floats(vectors: pa.ListArray) -> pa.Array:
     return packed.cast(pa.binary())
 
 
-def unpack_floats(packed: pa.StructArray, width: int) -> np.ndarray:
-    """Non-null packed vectors of one width as the rows of a matrix."""
-    content = b"".join(packed.field(PACKED_FIELD).to_pylist())
-    return np.frombuffer(content, "<f4").reshape(len(packed), width)
-
-
 def _content(values: pa.Array) -> tuple[int, pa.Array]:
-    if pa.types.is_struct(values.type):
-        return _FLOAT_LIST, pc.struct_field(values, PACKED_FIELD).cast(pa.binary())
     if pa.types.is_floating(values.type):
         values = pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32), values)
     if pa.types.is_list(values.type):
-        return _FLOAT_LIST, pack_floats(values)
+        return _FLOAT_LIST, _pack_floats(values)
     return _BYTES_LIST, values.cast(pa.binary())
 
 

@@ -1,23 +1,79 @@
-"""Vectors for sentences and whole texts."""
+"""Vectors for sentences and whole texts.
+
+Each function is a single Python step. A second step in the same task would start a second worker,
+and in time every worker would hold its own copy of the model.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from embedmill.arrays import from_matrix, list_offsets
+from embedmill.arrays import from_matrix, regroup, struct_of
 from embedmill.functions.sentences import sentences
-from embedmill.functions.tokens import token_ids_per_sentence
-from embedmill.models.encoder import EncoderConfig, encode, encode_and_average, encode_and_sum
+from embedmill.models.encoder import EncoderConfig, embed, encode, encode_and_average, encode_and_sum
+from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
 
+def text_embedding(text: Column | str, config: EncoderConfig) -> Column:
+    """The unweighted mean of the vectors of a text's sentences; null for a text without any.
+
+    The document stays in its row, so neither tokens nor sentence vectors leave the task.
+    """
+    return arrow_column(partial(embed, config=config), "array<float>", sentences(text))
+
+
+def embedding_per_field(split_texts: Mapping[str, Column | str], config: EncoderConfig) -> Column:
+    """A struct with the embedding of each of several arrays of sentences, under the given names."""
+    names = list(split_texts)
+
+    def embed_each_field(*fields: pa.Array) -> pa.Array:
+        return struct_of(**{name: embed(field, config) for name, field in zip(names, fields)})
+
+    result_type = ", ".join(f"`{name}` array<float>" for name in names)
+    return arrow_column(embed_each_field, result_type, *split_texts.values())
+
+
+def embedding_per_model(text: Column | str, configs: Sequence[EncoderConfig]) -> Column:
+    """A struct that has, under each configuration's name, `token_lens` and `embedding` of a text."""
+
+    def embed_with_each_model(documents: pa.Array) -> pa.Array:
+        vocabularies = {config.vocabulary for config in configs}
+        tokenized = {each: tokenizer_for(each).token_ids_per_sentence(documents) for each in vocabularies}
+        results = {}
+        for config in configs:
+            tokens = tokenized[config.vocabulary]
+            results[config.name] = struct_of(
+                token_lens=regroup(tokens.flatten().value_lengths(), tokens),
+                embedding=encode_and_average(tokens, config),
+            )
+        return struct_of(**results)
+
+    per_model = "struct<token_lens: array<int>, embedding: array<float>>"
+    result_type = ", ".join(f"`{config.name}` {per_model}" for config in configs)
+    return arrow_column(embed_with_each_model, result_type, sentences(text))
+
+
+def sentence_embedding(sentence: Column | str, config: EncoderConfig) -> Column:
+    """A struct of one sentence's full `n_tokens` and its vector, `pooled_output`."""
+
+    def embed_sentences(texts: pa.Array) -> pa.Array:
+        ids = tokenizer_for(config.vocabulary).token_ids(texts)
+        return struct_of(n_tokens=ids.value_lengths(), pooled_output=from_matrix(encode(ids, config)))
+
+    result_type = "n_tokens int, pooled_output array<float>"
+    return arrow_column(embed_sentences, result_type, sentence, step_rows=config.batch_size)
+
+
 def sentence_vector(token_ids: Column | str, config: EncoderConfig) -> Column:
     """The encoder's vector for a list of token ids. Null counts as empty, which has a vector too."""
 
     def encode_sentences(ids: pa.Array) -> pa.Array:
         return from_matrix(encode(ids, config))
 
-    return arrow_column(encode_sentences, "array<float>", token_ids)
+    return arrow_column(encode_sentences, "array<float>", token_ids, step_rows=config.batch_size)
 
 
 def sum_of_sentence_vectors(token_lists: Column | str, config: EncoderConfig) -> Column:
@@ -31,18 +87,4 @@ def sum_of_sentence_vectors(token_lists: Column | str, config: EncoderConfig) ->
 
 def mean_of_sentence_vectors(token_lists: Column | str, config: EncoderConfig) -> Column:
     """The unweighted mean of the vectors of an array of token lists; null if it is empty."""
-
-    def encode_and_pool(documents: pa.Array) -> pa.Array:
-        is_empty = np.diff(list_offsets(documents)) == 0
-        return from_matrix(encode_and_average(documents, config), null_rows=is_empty)
-
-    return arrow_column(encode_and_pool, "array<float>", token_lists)
-
-
-def text_embedding(text: Column | str, config: EncoderConfig) -> Column:
-    """The mean of the vectors of a text's sentences; null for a text without sentences.
-
-    The document stays in its row, so neither tokens nor sentence vectors leave the task.
-    """
-    tokens = token_ids_per_sentence(sentences(text), config.vocabulary)
-    return mean_of_sentence_vectors(tokens, config)
+    return arrow_column(partial(encode_and_average, config=config), "array<float>", token_lists)

@@ -1,23 +1,24 @@
-"""Columns to and from serialized training Examples."""
+"""Columns as serialized training Examples."""
+
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
 
-from embedmill.formats import example_reader, example_writer
-from embedmill.formats.example_writer import PACKED_FIELD
+from embedmill.formats import example_writer
 from embedmill.tasks import arrow_column
 
-_PACKED_TYPE = f"struct<{PACKED_FIELD}:binary>"
 _WRITABLE_TYPES = ("string", "binary", "float", "double", "array<float>", "array<double>")
 
 
-def check_feature_types(features: StructType) -> None:
+def check_feature_types(features: StructType, exempt: Collection[str] = ()) -> None:
     """Reject columns that cannot become bytes or float features, before any job runs."""
     if not features.names or len(set(features.names)) < len(features.names):
         raise ValueError(f"An Example needs features with distinct names, not {features.names}.")
     for field in features:
-        if (kind := field.dataType.simpleString()) not in (*_WRITABLE_TYPES, _PACKED_TYPE):
+        kind = field.dataType.simpleString()
+        if kind not in _WRITABLE_TYPES and field.name not in exempt:
             raise TypeError(f"Feature '{field.name}' is {kind}; supported are {_WRITABLE_TYPES}.")
 
 
@@ -33,47 +34,3 @@ def serialized_example(features: dict[str, Column]) -> Column:
         return example_writer.serialize(dict(zip(names, columns)))
 
     return arrow_column(serialize_examples, "binary", *features.values())
-
-
-def packed_floats(vector: Column) -> Column:
-    """A vector as raw float32 bytes, which Example writers accept in place of the vector.
-
-    Wrap it around an embedding that is only on its way to another Python step. The JVM then copies
-    one block per row, instead of converting every component twice.
-    """
-
-    def pack_floats(vectors: pa.Array) -> pa.Array:
-        packed = example_writer.pack_floats(vectors)
-        return pa.StructArray.from_arrays([packed], [PACKED_FIELD], mask=packed.is_null())
-
-    return arrow_column(pack_floats, _PACKED_TYPE, vector)
-
-
-def parsed_example(payload: Column | str, schema: str) -> Column:
-    """The features that a DDL `schema` declares, as a struct; null for a malformed payload.
-
-    A `string` or `binary` field takes the first value of a bytes feature, and an `array<float>`
-    field all values of a float feature. A field is null if its feature is absent, is of another
-    kind or is not valid UTF-8 text.
-    """
-    struct = StructType.fromDDL(schema)
-    kinds = {field.name: field.dataType.simpleString() for field in struct}
-    for name, kind in kinds.items():
-        if kind not in example_reader.READABLE_TYPES:
-            supported = example_reader.READABLE_TYPES
-            raise TypeError(f"Feature '{name}' is {kind}; supported are {supported}.")
-
-    def parse_examples(payloads: pa.Array) -> pa.Array:
-        return example_reader.parse(payloads, kinds)
-
-    return arrow_column(parse_examples, struct, payload, evaluate_once=True)
-
-
-def feature_shapes(payload: Column | str) -> Column:
-    """`feature_name`, `kind` and `n_values` of each of an Example's features; null if malformed."""
-
-    def describe_examples(payloads: pa.Array) -> pa.Array:
-        return example_reader.describe(payloads)
-
-    shapes = "array<struct<feature_name: string, kind: string, n_values: int>>"
-    return arrow_column(describe_examples, shapes, payload, evaluate_once=True)

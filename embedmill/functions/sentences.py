@@ -29,10 +29,9 @@ def sentences(
     letter. After a period a digit starts a sentence too. Initials and the given abbreviations do
     not end one. Runs of spaces become one space, and nothing but white space is lost.
     """
-    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), "  +", " ")
-    one_per_line = F.regexp_replace(single_spaced, _boundary(prefixes, numeric_prefixes), "$1\n")
-    trimmed = F.transform(F.split(one_per_line, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_remove(trimmed, "")
+    text = F.coalesce(text, F.lit(""))
+    single_spaced = F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+    return F.regexp_extract_all(single_spaced, F.lit(_sentence_pattern(prefixes, numeric_prefixes)), 0)
 
 
 def has_sentence(text: Column | str) -> Column:
@@ -40,14 +39,21 @@ def has_sentence(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).rlike(r"[^ \t\r\n]")
 
 
-def _boundary(prefixes: Iterable[str], numeric_prefixes: Iterable[str]) -> str:
-    """Matches a sentence's final punctuation as group 1, followed by the space to break at."""
+def _sentence_pattern(prefixes: Iterable[str], numeric_prefixes: Iterable[str]) -> str:
+    """Matches one trimmed sentence. Its loop is possessive, so it needs no stack on long texts."""
     closers = f"[{literal_pattern(CLOSERS)}]*+"
     gap = f"{closers} [{literal_pattern(OPENERS)}]*+"
     next_sentence = rf"{gap}[\p{{Lu}}\p{{Lt}}\p{{Lo}}]|(?<=\.){gap}[0-9]"
     abbreviation = _after_word([r"\p{Lu}", *map(literal_pattern, prefixes)]) + " "
     numbering = _after_word([*map(literal_pattern, numeric_prefixes)]) + " [0-9]"
-    return f"([.?!](?={next_sentence})(?!{abbreviation}|{numbering}){closers}) {_CODE_POINT_MODE}"
+    mark_is_final = f"(?={next_sentence})(?!{abbreviation}|{numbering})"
+
+    start = r"(?=[^ \t\r\n])"
+    words = r"[^.?!\n]+(?<![ \t\r])"
+    blanks_before_mark = r"[ \t\r]++(?=[.?!])"
+    inner_mark = f"[.?!](?!{mark_is_final})"
+    end = f"(?:[.?!]{closers})?"
+    return f"{start}(?:{words}|{blanks_before_mark}|{inner_mark})*+{end}{_CODE_POINT_MODE}"
 
 
 def _after_word(alternatives: list[str]) -> str:

@@ -1,25 +1,16 @@
-"""Words and word pieces. Token lists are never truncated and hold no [CLS] or [SEP]."""
+"""Word pieces. Token lists are never truncated and hold no [CLS] or [SEP]."""
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from embedmill.arrays import regroup
-from embedmill.models import Vocabulary, wordpiece
+from embedmill.arrays import regroup, struct_of
+from embedmill.models import Vocabulary
 from embedmill.models.encoder import MAX_SEQ_LEN, SPECIAL_TOKENS_PER_SENTENCE
 from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
 
-def words(text: Column | str) -> Column:
-    """The normalized words of a text, punctuation marks included."""
-
-    def split_words(texts: pa.Array) -> pa.Array:
-        return wordpiece.words(texts)
-
-    return arrow_column(split_words, "array<string>", text)
-
-
 def unknown_words(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The normalized words of a text that become [UNK], once per occurrence."""
 
@@ -42,8 +33,9 @@ def token_and_word_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of the `token_ids` and, in `word_ids`, the number of each token's word."""
 
     def tokenize_by_word(texts: pa.Array) -> pa.Array:
-        columns = tokenizer_for(vocabulary).token_and_word_ids(texts)
-        return pa.StructArray.from_arrays(columns, ["token_ids", "word_ids"])
+        tokenizer = tokenizer_for(vocabulary)
+        ids = tokenizer.token_ids(texts)
+        return struct_of(token_ids=ids, word_ids=tokenizer.word_ids(ids))
 
     return arrow_column(tokenize_by_word, "token_ids array<int>, word_ids array<int>", text)
 
@@ -52,7 +44,7 @@ def token_ids_per_sentence(sentences: Column | str, vocabulary: Vocabulary) -> C
     """One list of token ids for each sentence in an array."""
 
     def tokenize_each(documents: pa.Array) -> pa.Array:
-        return regroup(tokenizer_for(vocabulary).token_ids(documents.flatten()), documents)
+        return tokenizer_for(vocabulary).token_ids_per_sentence(documents)
 
     return arrow_column(tokenize_each, "array<array<int>>", sentences)
 
@@ -61,9 +53,10 @@ def token_count_per_sentence(sentences: Column | str, vocabulary: Vocabulary) ->
     """The number of word pieces of each sentence in an array."""
 
     def count_tokens(documents: pa.Array) -> pa.Array:
-        return regroup(documents.flatten().value_lengths(), documents)
+        ids = tokenizer_for(vocabulary).token_ids(documents.flatten())
+        return regroup(ids.value_lengths(), documents)
 
-    return arrow_column(count_tokens, "array<int>", token_ids_per_sentence(sentences, vocabulary))
+    return arrow_column(count_tokens, "array<int>", sentences)
 
 
 def token_count(ids: Column | str) -> Column:

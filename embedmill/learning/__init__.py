@@ -1 +1 @@
-"""Put embeddings to use, and so judge them: classify, cluster, reduce and search."""
+"""Put embeddings to use: classify, cluster, reduce and search."""

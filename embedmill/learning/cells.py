@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import to_matrix
+from embedmill.arrays import steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 20
 # Covers the difference between two single-precision computations of the same cosine.
@@ -26,15 +26,14 @@ def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
-def steps(count: int, scores_per_row: int) -> Iterator[slice]:
+def score_steps(count: int, scores_per_row: int) -> Iterator[slice]:
     """Slices of `count` rows that keep a matrix of scores small."""
-    step = max(1, _SCORES_PER_STEP // scores_per_row)
-    return (slice(start, start + step) for start in range(0, count, step))
+    return steps(count, max(1, _SCORES_PER_STEP // scores_per_row))
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = [(points[step] @ centres.T).argmax(axis=1) for step in steps(len(points), len(centres))]
-    return np.concatenate(parts)
+    parts = score_steps(len(points), len(centres))
+    return np.concatenate([(points[part] @ centres.T).argmax(axis=1) for part in parts])
 
 
 @dataclass(frozen=True)
@@ -92,7 +91,7 @@ class Cells:
             in_reach = self.centres[self.position_of(numbers[group])] @ visitors.T >= reach
             for start, size, probing in zip(starts[group], sizes[group], in_reach):
                 everyone = np.flatnonzero(probing)
-                for step in steps(len(everyone), size):
+                for step in score_steps(len(everyone), size):
                     scores = visitors[everyone[step]] @ members[start : start + size].T
                     _keep_best(best, best_scores, everyone[step], scores, start)
         return best

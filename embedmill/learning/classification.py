@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embedmill.arrays import from_matrix, to_matrix
+from embedmill.arrays import from_matrix, struct_of, to_matrix
 from embedmill.cluster import measured_checkpoint
 from embedmill.functions.vectors import is_finite
 from embedmill.learning.moments import moments
@@ -52,7 +52,7 @@ class LinearClassifier:
             centres = to_matrix(centroid, width)
             weights = centres @ precision
             bias = np.log(n_vectors.to_numpy()) - np.vecdot(weights, centres) / 2
-            return pa.StructArray.from_arrays([from_matrix(weights), bias], ["weights", "bias"])
+            return struct_of(weights=from_matrix(weights), bias=bias)
 
         terms = arrow_column(
             discriminants, "weights array<double>, bias double", "centroid", "n_vectors"

@@ -22,9 +22,9 @@ def cluster(
     if taken.isEmpty():
         return taken.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
     points = taken.withColumn("_features", array_to_vector(F.col(vector_col)))
-    k_means = KMeans(
-        featuresCol="_features", predictionCol="cluster_id", k=k, maxIter=max_iterations, seed=seed
-    )
+    # The default block solver fails on a partition that holds only a few rows.
+    k_means = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="row")
+    k_means.setParams(featuresCol="_features", predictionCol="cluster_id")
     assigned = k_means.fit(points).transform(points).drop("_features")
     means = centroids(assigned, "cluster_id", vector_col, width).select("cluster_id", "centroid")
     return assigned.join(broadcast_if_small(means, k), "cluster_id", "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint, measured_checkpoint, task_count
 from embedmill.functions.vectors import is_finite, is_zero
-from embedmill.learning.cells import Cells, directions, nearest_centre, steps
+from embedmill.learning.cells import Cells, directions, nearest_centre, score_steps
 from embedmill.learning.search import top_matches, unit_vectors
 from embedmill.operators.pooling import centroids
 from embedmill.tasks import Batches, arrow_column, map_batches
@@ -143,7 +143,7 @@ def _search(
 
     def route_visitors(batches: Batches) -> Batches:
         for batch in batches:
-            for step in steps(len(batch), max(len(shared.value.centres), len(tasks))):
+            for step in score_steps(len(batch), max(len(shared.value.centres), len(tasks))):
                 part = batch[step]
                 reach, visits = shared.value.probe(directions(part["vector"], width), probes)
                 point, block = np.nonzero(visits)
@@ -172,8 +172,8 @@ def _search(
 def _search_block(cells: Cells, visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Choose candidates in single precision, then compute their cosines in double."""
     width = cells.centres.shape[1]
-    visitor_ids, visiting = unit_vectors(visitors, width)
-    member_ids, stored = unit_vectors(members, width)
+    visitor_ids, visiting = unit_vectors(visitors["id"], visitors["vector"], width)
+    member_ids, stored = unit_vectors(members["id"], members["vector"], width)
     best = cells.search(
         visiting.astype(np.float32),
         visitors["reach"].to_numpy(),
@@ -183,7 +183,7 @@ def _search_block(cells: Cells, visitors: pa.Table, members: pa.Table, k: int) -
     )
     visitor, member = np.nonzero(best >= 0)[0], best[best >= 0]
     cosines = np.empty(len(member))
-    for step in steps(len(member), width):
+    for step in score_steps(len(member), width):
         cosines[step] = np.vecdot(visiting[visitor[step]], stored[member[step]])
     ids, neighbour_ids = visitor_ids[visitor], member_ids[member]
     hits = pa.table({"id": ids, "neighbour_id": neighbour_ids, "cosine": cosines.clip(-1, 1)})

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from embedmill import storage
-from embedmill.arrays import from_matrix, to_matrix
+from embedmill.arrays import from_matrix, struct_of, to_matrix
 from embedmill.functions.vectors import is_finite
 from embedmill.learning.moments import moments
 from embedmill.tasks import arrow_column
@@ -59,12 +59,11 @@ class Projection:
             centred = to_matrix(vectors, len(mean)) - mean
             reduced = centred @ axes.T
             lost = centred - reduced @ axes
-            columns = {
-                "centred_sq_norm": np.vecdot(centred, centred),
-                "reduced": from_matrix(reduced.astype(np.float32)),
-                "sq_error": np.vecdot(lost, lost),
-            }
-            return pa.record_batch(columns).to_struct_array()
+            return struct_of(
+                centred_sq_norm=np.vecdot(centred, centred),
+                reduced=from_matrix(reduced.astype(np.float32)),
+                sq_error=np.vecdot(lost, lost),
+            )
 
         result_type = "centred_sq_norm double, reduced array<float>, sq_error double"
         return (

@@ -1,81 +1,92 @@
 """Exact cosine search: a few queries against a corpus of any size."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.arrays import to_matrix
-from embedmill.formats.example_writer import unpack_floats
 from embedmill.functions.embeddings import text_embedding
-from embedmill.functions.examples import packed_floats
+from embedmill.functions.sentences import sentences
 from embedmill.learning.side_input import SideInput
-from embedmill.models import EncoderConfig
-from embedmill.tasks import Batches, map_batches
+from embedmill.models.encoder import EncoderConfig, embed
+from embedmill.tasks import Batches, map_batches, short_batches
 
 # Hits are ranked by their cosine in millionths, so that order does not hinge on the last bits.
 _SCORE_SCALE = 1_000_000
+_BATCH_ROWS = 1000
 
 
 def search_texts(
     documents: DataFrame, phrases: DataFrame, config: EncoderConfig, k: int = 10
 ) -> DataFrame:
     """For each `phrase_id` and `phrase`, the `k` documents whose `summary` embeds most alike."""
-
-    def embedded(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        return rows.select(id_col, packed_floats(text_embedding(text_col, config)))
-
-    corpus = embedded(documents, "doc_id", "summary")
-    hits = top_matches(corpus, embedded(phrases, "phrase_id", "phrase"), config.width, k)
+    corpus = documents.select("doc_id", sentences("summary"))
+    queries = phrases.select("phrase_id", text_embedding("phrase", config))
+    hits = top_matches(corpus, queries, config.width, k, to_vectors=partial(embed, config=config))
     return hits.toDF("phrase_id", "hit_rank", "doc_id", "cosine")
 
 
-def top_matches(corpus: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
+def top_matches(
+    corpus: DataFrame,
+    queries: DataFrame,
+    width: int,
+    k: int,
+    to_vectors: Callable[[pa.Array], pa.Array] = lambda vectors: vectors,
+) -> DataFrame:
     """`query_id`, `hit_rank`, `match_id` and `cosine` of each query's `k` best matches.
 
-    Both inputs have two columns, an integer id and a vector. Null and zero vectors are left out,
-    and ties go to the smaller id. The corpus is read once and never shuffled: each batch is scored
-    against all queries, and only `k` candidates per query and task move on.
+    Both inputs have two columns, an integer id and a vector. The corpus may instead hold whatever
+    `to_vectors` turns into vectors. Null and zero vectors are left out, and ties go to the smaller
+    id. The corpus is read once and never shuffled: each batch is scored against all queries, and
+    only `k` candidates per query and task move on.
     """
     side = SideInput(queries.toDF("id", "vector"), width)
 
-    def best_of_each_batch(batches: Batches) -> Batches:
-        for batch in batches:
-            ids, directions = unit_vectors(batch, width)
-            if len(ids) == 0:
-                continue
-            id_order = np.argsort(np.argsort(ids))
-            kept = min(k, len(ids))
-            for block in side.blocks():
-                query_ids, query_directions = unit_vectors(block, width)
-                cosines = query_directions @ directions.T
-                scores = np.rint(cosines * _SCORE_SCALE).astype(np.int64)
-                best = np.argpartition(id_order - scores * len(ids), kept - 1, axis=1)[:, :kept]
-                yield pa.record_batch(
-                    {
-                        "query_id": np.repeat(query_ids, kept),
-                        "match_id": ids[best].ravel(),
-                        "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
-                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                    }
-                )
+    def find_candidates(batches: Batches) -> Batches:
+        for batch in short_batches(batches, _BATCH_ROWS):
+            batch = batch.sort_by("id")
+            ids, directions = unit_vectors(batch["id"], to_vectors(batch["content"]), width)
+            if len(ids) > 0:
+                yield from (_best_in_batch(ids, directions, block, k) for block in side.blocks())
 
-    schema = "query_id long, match_id long, cosine double, score long"
+    schema = "query_id long, match_id long, cosine double, score int"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
     return (
-        map_batches(corpus.toDF("id", "vector"), best_of_each_batch, schema)
+        map_batches(corpus.toDF("id", "content"), find_candidates, schema)
         .select("query_id", rank.alias("hit_rank"), "match_id", "cosine")
         .where(F.col("hit_rank") <= k)
     )
 
 
-def unit_vectors(rows: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `id` and, in double precision, the direction of every `vector` that has one."""
-    rows = rows.filter(rows["vector"].is_valid())
-    unpack = unpack_floats if pa.types.is_struct(rows["vector"].type) else to_matrix
-    vectors = unpack(rows["vector"], width).astype(np.float64)
-    lengths = np.sqrt(np.vecdot(vectors, vectors))
+def _best_in_batch(
+    ids: np.ndarray, directions: np.ndarray, queries: pa.RecordBatch, k: int
+) -> pa.RecordBatch:
+    """Each query's `k` best among ascending `ids`; there are so few that the sort key fits 32 bits."""
+    query_ids, query_directions = unit_vectors(queries["id"], queries["vector"], directions.shape[1])
+    cosines = query_directions @ directions.T
+    scores = np.rint(cosines * _SCORE_SCALE).astype(np.int32)
+    worse_is_greater = np.arange(len(ids), dtype=np.int32) - scores * len(ids)
+    kept = min(k, len(ids))
+    best = np.partition(worse_is_greater, kept - 1, axis=1)[:, :kept] % len(ids)
+    return pa.record_batch(
+        {
+            "query_id": np.repeat(query_ids, kept),
+            "match_id": ids[best].ravel(),
+            "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+    )
+
+
+def unit_vectors(ids: pa.Array, vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The id and, in double precision, the direction of every vector that has one."""
+    ids = ids.filter(vectors.is_valid()).to_numpy().astype(np.int64)
+    matrix = to_matrix(vectors.drop_null(), width).astype(np.float64)
+    lengths = np.sqrt(np.vecdot(matrix, matrix))
     usable = np.isfinite(lengths) & (lengths > 0)
-    vectors /= np.where(usable, lengths, 1)[:, None]
-    ids = rows["id"].to_numpy().astype(np.int64)
-    return (ids, vectors) if usable.all() else (ids[usable], vectors[usable])
+    matrix /= np.where(usable, lengths, 1)[:, None]
+    return (ids, matrix) if usable.all() else (ids[usable], matrix[usable])

@@ -8,13 +8,13 @@ from typing import Protocol, runtime_checkable
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import list_offsets
+from embedmill.arrays import from_matrix, list_offsets, steps
 from embedmill.models.vocabulary import Vocabulary
+from embedmill.models.wordpiece import tokenizer_for
 
 MAX_SEQ_LEN = 512
 CHUNK_SIZE = 50
 SPECIAL_TOKENS_PER_SENTENCE = 2
-_DOCUMENTS_PER_STEP = 1000
 
 Encoder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Maps word ids, mask and type ids, each `int32[sentences, length]`, to `[sentences, width]`."""
@@ -47,7 +47,7 @@ class EncoderConfig:
     width: int = 768
     max_seq_len: int = MAX_SEQ_LEN
     chunk_size: int = CHUNK_SIZE
-    batch_size: int = 4000
+    batch_size: int = 2500
     name: str = "encoder"
 
     def __post_init__(self):
@@ -74,10 +74,10 @@ def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
     token_ids = sentences.flatten().to_numpy()
     lengths = np.minimum(np.diff(offsets), config.max_pieces)
     vectors = np.empty((len(sentences), config.width), np.float32)
-    for first in range(0, len(sentences), config.batch_size):
-        batch = first + np.argsort(-lengths[first : first + config.batch_size], kind="stable")
-        for start in range(0, len(batch), config.chunk_size):
-            chunk = batch[start : start + config.chunk_size]
+    for batch in steps(len(sentences), config.batch_size):
+        longest_first = batch.start + np.argsort(-lengths[batch], kind="stable")
+        for step in steps(len(longest_first), config.chunk_size):
+            chunk = longest_first[step]
             output = model(*_pack(token_ids, offsets[chunk], lengths[chunk], config.vocabulary))
             if np.shape(output) != (len(chunk), config.width):
                 raise ValueError(
@@ -96,23 +96,27 @@ def encode_and_sum(documents: pa.ListArray, config: EncoderConfig) -> np.ndarray
     sentences = documents.flatten()
     owners = np.repeat(np.arange(len(documents)), np.diff(list_offsets(documents)))
     sums = np.zeros((len(documents), config.width))
-    for first in range(0, len(sentences), config.batch_size):
-        vectors = encode(sentences.slice(first, config.batch_size), config)
-        present, starts = np.unique(owners[first : first + len(vectors)], return_index=True)
+    for batch in steps(len(sentences), config.batch_size):
+        vectors = encode(sentences[batch], config)
+        present, starts = np.unique(owners[batch], return_index=True)
         bounds = [*starts.tolist(), len(vectors)]
         for document, start, end in zip(present.tolist(), bounds, bounds[1:]):
             sums[document] += np.add.reduce(vectors[start:end], dtype=np.float64)
     return sums
 
 
-def encode_and_average(documents: pa.ListArray, config: EncoderConfig) -> np.ndarray:
-    """The mean of each document's sentence vectors; zeros for a document without sentences."""
-    counts = np.maximum(np.diff(list_offsets(documents)), 1)[:, None]
+def encode_and_average(documents: pa.ListArray, config: EncoderConfig) -> pa.ListArray:
+    """The mean of each document's sentence vectors; null for a document without sentences."""
+    counts = np.diff(list_offsets(documents))
     means = np.empty((len(documents), config.width), np.float32)
-    for start in range(0, len(documents), _DOCUMENTS_PER_STEP):
-        step = slice(start, start + _DOCUMENTS_PER_STEP)
-        np.divide(encode_and_sum(documents[step], config), counts[step], out=means[step])
-    return means
+    np.divide(encode_and_sum(documents, config), np.maximum(counts, 1)[:, None], out=means)
+    return from_matrix(means, null_rows=counts == 0)
+
+
+def embed(documents: pa.ListArray, config: EncoderConfig) -> pa.ListArray:
+    """`encode_and_average` for documents whose sentences are still text."""
+    tokens = tokenizer_for(config.vocabulary).token_ids_per_sentence(documents)
+    return encode_and_average(tokens, config)
 
 
 def _pack(

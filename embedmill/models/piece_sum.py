@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 
 from embedmill import storage
@@ -45,13 +46,13 @@ class PieceSumEncoder:
     def _read_weights(self) -> np.ndarray:
         """The weights indexed by piece number, followed by a row of zeros."""
         filesystem, path = storage.locate(self.uri)
-        table = ds.dataset(path, filesystem=filesystem).to_table(
-            ["piece_no", "weights"], ds.field("model_name") == self.model_name, use_threads=False
-        )
-        if len(table) == 0:
+        model = ds.dataset(path, filesystem=filesystem).filter(ds.field("model_name") == self.model_name)
+        last_piece = pc.max(model.to_table(["piece_no"], use_threads=False)[0]).as_py()
+        if last_piece is None:
             raise ValueError(f"{self.uri} has no model named '{self.model_name}'.")
-        numbers = table["piece_no"].to_numpy()
-        width = len(table["weights"][0])
-        weights = np.zeros((numbers.max() + 2, width), np.float32)
-        weights[numbers] = to_matrix(table["weights"], width)
+        weights = None
+        for batch in filter(len, model.to_batches(batch_size=256, batch_readahead=0, use_threads=False)):
+            if weights is None:
+                weights = np.zeros((last_piece + 2, len(batch["weights"][0])), np.float32)
+            weights[batch["piece_no"]] = to_matrix(batch["weights"], weights.shape[1])
         return weights

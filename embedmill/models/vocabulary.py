@@ -1,5 +1,6 @@
 """The word pieces that a model knows."""
 
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,13 +19,16 @@ class Vocabulary:
     Every task gets a copy, so the size is limited to `MAX_PIECES`. Published models stay far below.
     """
 
-    pieces: tuple[str, ...] = field(repr=False)
+    pieces: tuple[str, ...] = field(repr=False, compare=False)
+    digest: str = field(init=False)
 
     def __post_init__(self):
         if len(self.pieces) > MAX_PIECES:
             raise ValueError(f"A vocabulary may have at most {MAX_PIECES} pieces.")
         if missing := [piece for piece in SPECIAL_PIECES if piece not in self.pieces]:
             raise ValueError(f"The vocabulary lacks {', '.join(missing)}.")
+        # Workers look their tokenizer up by vocabulary for every batch, so comparing must be cheap.
+        object.__setattr__(self, "digest", hashlib.sha256(repr(self.pieces).encode()).hexdigest())
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":

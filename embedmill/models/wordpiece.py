@@ -1,19 +1,20 @@
 """Uncased WordPiece tokenization (Wu et al. 2016; Devlin et al. 2019) of Arrow string arrays.
 
-Running text repeats its words, so Arrow cuts a batch at the spaces and finds the distinct spans.
-Python looks at each of those once and remembers the answer; Arrow puts the answers back in order.
+Running text repeats its words, so a worker works out each space-separated span only once and
+remembers the answer as raw bytes. A text's result is the concatenation of those answers.
 """
 
 import unicodedata
+from array import array
+from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
-from embedmill.arrays import list_offsets
+from embedmill.arrays import list_offsets, regroup, unpack_lists
 from embedmill.models.vocabulary import Vocabulary
 
 MAX_WORD_LENGTH = 100
@@ -29,88 +30,87 @@ _INVISIBLE = regex.compile(r"(?![\t\n\r])[\p{Cc}\p{Cf}\p{Co}\ufffd]")
 _ACCENT = regex.compile(r"\p{Mn}")
 
 
-class _Memo(dict):
-    """Answers of a function of a string, kept for a bounded number of short strings."""
+class _SpanMemo(dict):
+    """The answers of a function of a span, kept for a bounded number of short spans."""
 
     MAX_ENTRIES = 1 << 19
-    MAX_KEY_LENGTH = 32
+    MAX_SPAN_BYTES = 32
 
-    def __init__(self, function: Callable[[str], tuple]):
+    def __init__(self, function: Callable[[list[str]], bytes]):
         self._function = function
 
-    def __missing__(self, key: bytes) -> tuple:
-        answer = self._function(key.decode(errors="replace"))
-        if len(key) <= self.MAX_KEY_LENGTH:
+    def __missing__(self, span: bytes) -> bytes:
+        answer = self._function(_normalized_words(span.decode(errors="replace")))
+        if len(span) <= self.MAX_SPAN_BYTES:
             if len(self) >= self.MAX_ENTRIES:
                 self.clear()
-            self[key] = answer
+            self[span] = answer
         return answer
 
-    def of_each(self, strings: pa.Array, item_type: pa.DataType) -> pa.ListArray:
-        encoded = strings.dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return pa.array([self[key] for key in distinct], pa.list_(item_type)).take(encoded.indices)
+    def per_text(self, texts: pa.Array) -> list[bytes]:
+        """The joined answers for the spans of each text. A null text counts as empty."""
+        answer = self.__getitem__
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        return [b"".join(map(answer, text.split(b" "))) for text in raw]
 
 
-def _normalized_words(span: str) -> tuple[str, ...]:
+def _normalized_words(span: str) -> list[str]:
+    """In lower case and without accents. Each punctuation mark or ideograph is a word alone."""
     if span.isascii() and span.isprintable():
-        return tuple(_WORD.findall(span.lower()))
+        return [span.lower()] if span.isalnum() else _WORD.findall(span.lower())
     plain = _ACCENT.sub("", unicodedata.normalize("NFD", _INVISIBLE.sub("", span)))
     # Characters are lowered one by one, since `str.lower` treats a final sigma differently.
-    return tuple(_WORD.findall("".join(map(str.lower, plain))))
+    return _WORD.findall("".join(map(str.lower, plain)))
 
 
-_words_of_span = _Memo(_normalized_words)
+def _spaced(words: list[str]) -> bytes:
+    return "".join([f"{word} " for word in words]).encode()
 
 
-def _concatenate(parts: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
-    """Join `parts`, one list per item of `groups`, into one list per group."""
-    return pa.ListArray.from_arrays(list_offsets(parts)[list_offsets(groups)], parts.flatten())
+_words = _SpanMemo(_spaced)
 
 
-def words(texts: pa.Array) -> pa.ListArray:
-    """Each text's words in lower case and without accents; punctuation marks are words too."""
-    spans = pc.split_pattern(texts, " ")
-    return _concatenate(_words_of_span.of_each(spans.flatten(), pa.string()), spans)
+def count_words(texts: pa.Array) -> Counter[bytes]:
+    """How often each normalized word occurs in all the texts together."""
+    counts = Counter()
+    for words in _words.per_text(texts):
+        counts.update(words.split())
+    return counts
 
 
 class Tokenizer:
-    """Covers words with the longest pieces that fit, from the left. A null text has no pieces."""
+    """Covers words with the longest pieces that fit, from the left."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._ids = {piece: number for number, piece in enumerate(vocabulary.pieces)}
+        self._starts_word = np.array([not piece.startswith("##") for piece in vocabulary.pieces])
         self._longest_piece = max(map(len, vocabulary.pieces))
-        self._unknown = (vocabulary.unk_id,)
-        self._ids_of_word = _Memo(self._cover)
-        self._ids_of_span = _Memo(self._cover_words)
+        self._unknown = array("i", [vocabulary.unk_id]).tobytes()
+        cover = lru_cache(maxsize=1 << 17)(self._cover)
+        self._token_ids = _SpanMemo(lambda words: b"".join(map(cover, words)))
+        self._unknown_words = _SpanMemo(
+            lambda words: _spaced([word for word in words if cover(word) == self._unknown])
+        )
 
     def token_ids(self, texts: pa.Array) -> pa.ListArray:
-        spans = pc.split_pattern(texts, " ")
-        return _concatenate(self._ids_of_span.of_each(spans.flatten(), pa.int32()), spans)
-
-    def token_and_word_ids(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        """The token ids, and for each token the number of its word within the text."""
-        text_words = words(texts)
-        word_tokens = self._ids_of_word.of_each(text_words.flatten(), pa.int32())
-        token_ids = _concatenate(word_tokens, text_words)
-        first_word = list_offsets(text_words)[token_ids.value_parent_indices().to_numpy()]
-        word_ids = (word_tokens.value_parent_indices().to_numpy() - first_word).astype(np.int32)
-        return token_ids, pa.ListArray.from_arrays(token_ids.offsets, word_ids)
+        return unpack_lists(self._token_ids.per_text(texts), "i")
+
+    def token_ids_per_sentence(self, documents: pa.ListArray) -> pa.ListArray:
+        return regroup(self.token_ids(documents.flatten()), documents)
+
+    def word_ids(self, token_ids: pa.ListArray) -> pa.ListArray:
+        """For each token, the number of its word within its text."""
+        offsets = list_offsets(token_ids)
+        words_before = np.cumsum(np.append(0, self._starts_word[token_ids.flatten()]), dtype=np.int32)
+        first_word = np.repeat(words_before[offsets[:-1]], np.diff(offsets))
+        return regroup(pa.array(words_before[1:] - 1 - first_word), token_ids)
 
     def unknown_words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text that become the unknown token, once per occurrence."""
-        text_words = words(texts)
-        word_tokens = self._ids_of_word.of_each(text_words.flatten(), pa.int32())
-        is_unknown = pc.list_element(word_tokens, 0).to_numpy() == self._unknown[0]
-        unknown_before = np.concatenate([[0], np.cumsum(is_unknown)]).astype(np.int32)
-        return pa.ListArray.from_arrays(
-            unknown_before[list_offsets(text_words)], text_words.flatten().filter(is_unknown)
-        )
-
-    def _cover_words(self, span: str) -> tuple[int, ...]:
-        return tuple([piece for word in _normalized_words(span) for piece in self._cover(word)])
+        found = [words.split() for words in self._unknown_words.per_text(texts)]
+        return pa.array(found, pa.list_(pa.string()))
 
-    def _cover(self, word: str) -> tuple[int, ...]:
+    def _cover(self, word: str) -> bytes:
         if len(word) > MAX_WORD_LENGTH:
             return self._unknown
         found, marker = [], ""
@@ -122,7 +122,7 @@ class Tokenizer:
                 return self._unknown
             found.append(number)
             word, marker = word[length:], "##"
-        return tuple(found)
+        return array("i", found).tobytes()
 
 
 @lru_cache(maxsize=4)

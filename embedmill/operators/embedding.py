@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.functions.embeddings import (
+    embedding_per_field,
+    embedding_per_model,
     mean_of_sentence_vectors,
+    sentence_embedding,
     sentence_vector,
     sum_of_sentence_vectors,
 )
 from embedmill.functions.sentences import sentences
-from embedmill.functions.tokens import token_count, token_ids, token_ids_per_sentence
+from embedmill.functions.tokens import token_count
 from embedmill.models import EncoderConfig
 from embedmill.operators.features import require_text_columns, split_sentences
 from embedmill.operators.pooling import in_order
@@ -28,13 +31,17 @@ def embed_documents(
     has none. Nothing is shuffled.
     """
     require_text_columns(documents, *text_cols)
-    split = {f"_{name}_sentences": sentences(name) for name in text_cols}
+    split = {name: f"_{name}_sentences" for name in text_cols}
     results = {}
-    for name, column in zip(text_cols, split):
-        tokens = token_ids_per_sentence(column, config.vocabulary)
-        results[f"{name}_num_sentences"] = F.array_size(column)
-        results[f"{name}_average_embeddings"] = mean_of_sentence_vectors(tokens, config)
-    return documents.withColumns(split).withColumns(results).drop(*split)
+    for name in text_cols:
+        results[f"{name}_num_sentences"] = F.array_size(split[name])
+        results[f"{name}_average_embeddings"] = F.col("_embeddings")[name]
+    return (
+        documents.withColumns({split[name]: sentences(name) for name in text_cols})
+        .withColumn("_embeddings", embedding_per_field(split, config))
+        .withColumns(results)
+        .drop("_embeddings", *split.values())
+    )
 
 
 def embed_with_models(
@@ -47,22 +54,18 @@ def embed_with_models(
     require_text_columns(documents, text_col)
     if not configs or len({config.name for config in configs}) < len(configs):
         raise ValueError("Give at least one configuration, and each a name of its own.")
-    vocabularies = dict.fromkeys(config.vocabulary for config in configs)
-    token_cols = {vocabulary: f"_tokens_{number}" for number, vocabulary in enumerate(vocabularies)}
-    tokenized = documents.withColumn("_sentences", sentences(text_col)).withColumns(
-        {name: token_ids_per_sentence("_sentences", known) for known, name in token_cols.items()}
-    )
 
-    def result(config: EncoderConfig):
-        tokens = token_cols[config.vocabulary]
-        too_long = F.filter(tokens, lambda ids: F.array_size(ids) > config.max_pieces)
+    def row_for(config: EncoderConfig) -> Column:
+        result = F.col("_results")[config.name]
+        too_long = F.filter(result["token_lens"], lambda length: length > config.max_pieces)
         return F.struct(
             F.lit(config.name).alias("model_name"),
             F.array_size(too_long).alias("n_truncated"),
-            mean_of_sentence_vectors(tokens, config).alias("embedding"),
+            result["embedding"].alias("embedding"),
         )
 
-    return tokenized.select(*documents.columns, F.inline(F.array(*map(result, configs))))
+    embedded = documents.withColumn("_results", embedding_per_model(text_col, configs))
+    return embedded.select(*documents.columns, F.inline(F.array(*map(row_for, configs))))
 
 
 def encode_sentences(
@@ -77,12 +80,11 @@ def embed_sentences(
 ) -> DataFrame:
     """One row per sentence, with its full `n_tokens`, `truncated` and `pooled_output`."""
     split = split_sentences(documents, text_col)
-    n_tokens = F.array_size("_ids")
-    return split.withColumn("_ids", token_ids("sentence", config.vocabulary)).select(
+    return split.withColumn("_result", sentence_embedding("sentence", config)).select(
         *split.columns,
-        n_tokens.alias("n_tokens"),
-        (n_tokens > config.max_pieces).alias("truncated"),
-        sentence_vector("_ids", config).alias("pooled_output"),
+        "_result.n_tokens",
+        (F.col("_result.n_tokens") > config.max_pieces).alias("truncated"),
+        "_result.pooled_output",
     )
 
 

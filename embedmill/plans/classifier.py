@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from embedmill.cluster import checkpoint
 from embedmill.functions.vectors import is_finite
 from embedmill.learning.classification import HOLD_OUT_EVERY, LinearClassifier
+from embedmill.schemas import EMBEDDING
 from embedmill.sources.tfrecord_reader import good_examples, scan_examples
 
-_VECTOR = "summary_average_embeddings"
-
 
 def train_classifier(shards: DataFrame, width: int, model_path: str) -> DataFrame:
     """Learn labels from the records with a finite vector of `width`, and save the model.
@@ -17,9 +16,9 @@ def train_classifier(shards: DataFrame, width: int, model_path: str) -> DataFram
     Every fifth record of a file is `held_out` from training. Returns all the records with the
     `predicted_label` and `confidence` that the saved model gives them.
     """
-    records = good_examples(scan_examples(shards, f"label string, {_VECTOR} array<float>"))
-    usable = checkpoint(records.where(F.col("label").isNotNull() & is_finite(_VECTOR, width)))
+    records = good_examples(scan_examples(shards, f"label string, {EMBEDDING} array<float>"))
+    usable = checkpoint(records.where(F.col("label").isNotNull() & is_finite(EMBEDDING, width)))
     rows = usable.withColumn("held_out", F.col("record_idx") % HOLD_OUT_EVERY == 0)
-    LinearClassifier.fit(rows.where(~F.col("held_out")), "label", _VECTOR, width).save(model_path)
+    LinearClassifier.fit(rows.where(~F.col("held_out")), "label", EMBEDDING, width).save(model_path)
     model = LinearClassifier.load(shards.sparkSession, model_path, width)
-    return model.predict(rows, _VECTOR).drop(_VECTOR)
+    return model.predict(rows, EMBEDDING).drop(EMBEDDING)

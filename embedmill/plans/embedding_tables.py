@@ -1,17 +1,20 @@
 """Stored tables of embeddings that are kept current without encoding everything again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import broadcast_if_small, measured_checkpoint, task_count
 from embedmill.functions.embeddings import text_embedding
 from embedmill.models import EncoderConfig
 from embedmill.operators.embedding import embed_documents
+from embedmill.operators.joins import content_digest
 from embedmill.operators.parsing import TextLayout
-from embedmill.sources.keyed_table import KeyedTable
+from embedmill.schemas import EMBEDDING
+from embedmill.sources.keyed_table import PATCH_COL, KeyedTable
 from embedmill.sources.quarantine import quarantine
 
-EMBEDDING = "summary_average_embeddings"
+_RECENCY = ["revised_at", "revision_id"]
+_DIGEST = "summary_digest"
 
 
 class LineEmbeddingTable:
@@ -48,7 +51,7 @@ class DocumentEmbeddingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = KeyedTable(spark, path, key="doc_id")
+        self.stored = KeyedTable(spark, path, key="doc_id", patch_cols=[*_RECENCY, "label"])
 
     def create(self, documents: DataFrame, config: EncoderConfig) -> None:
         """Start from `doc_id`, `genre` and `summary` of documents that any revision will beat."""
@@ -59,58 +62,57 @@ class DocumentEmbeddingTable:
             "revision_id": F.lit(None).cast("long"),
             "deleted": F.lit(False),
         }
-        rows = _as_rows(documents.withColumns(unrevised))
-        self.stored.replace(rows.withColumn(EMBEDDING, text_embedding("summary", config)))
+        self._store(_as_rows(documents.withColumns(unrevised)), config)
 
     def merge(self, revisions: DataFrame, config: EncoderConfig) -> None:
         """Apply a batch of revisions. Repeating a batch, or changing their order, makes no difference.
 
         Only revisions that beat the stored row are written, and of those only the ones that bring
-        a new text are encoded.
+        a new text are encoded. Stored texts and vectors are not even read.
         """
-        winners, found = measured_checkpoint(_latest_per_document(_as_rows(revisions)))
+        changes, found = measured_checkpoint(_as_rows(_latest_per_document(revisions)))
+        if self.stored.exists():
+            touched = broadcast_if_small(changes.select("doc_id"), found["count"])
+            changes = _improving(changes, self.stored.read().join(touched, "doc_id", "semi"))
         tasks = task_count(revisions.sparkSession, found["count"])
-        if not self.stored.exists():
-            rows = winners.repartition(tasks, "doc_id")
-            self.stored.replace(rows.withColumn(EMBEDDING, text_embedding("summary", config)))
-            return
-
-        touched = broadcast_if_small(winners.select("doc_id"), found["count"])
-        stored = self.stored.read().join(touched, "doc_id", "semi")
-        old = stored.select("doc_id", F.struct(stored.drop("doc_id").columns).alias("_old"))
-        is_newer = F.col("_old.revision_id").isNull() | (_recency("") > _recency("_old."))
-        same_text = F.col("summary") == F.col("_old.summary")
-        changes = (
-            winners.join(old, "doc_id", "left")
-            .where(is_newer)
-            .select(*winners.columns, F.when(same_text, F.col("_old")[EMBEDDING]).alias("_kept"))
-            .repartition(tasks)
-        )
-        fresh = text_embedding(F.when(F.col("_kept").isNull(), F.col("summary")), config)
-        self.stored.replace(changes.withColumn(EMBEDDING, F.coalesce("_kept", fresh)).drop("_kept"))
+        self._store(changes.repartition(tasks), config)
 
     def read(self, include_removed: bool = False) -> DataFrame:
-        rows = self.stored.read()
+        rows = self.stored.read().drop(_DIGEST)
         return rows if include_removed else rows.where(~F.col("deleted"))
 
+    def _store(self, rows: DataFrame, config: EncoderConfig) -> None:
+        self.stored.replace(rows.withColumn(EMBEDDING, text_embedding("summary", config)))
+
 
 def _as_rows(revisions: DataFrame) -> DataFrame:
-    present = ~F.col("deleted")
+    label, summary = (F.when(~F.col("deleted"), F.col(name)) for name in ("genre", "summary"))
     return revisions.select(
         "doc_id",
         F.col("revised_at").cast("timestamp_ntz"),
         "revision_id",
         "deleted",
-        F.when(present, F.col("genre")).alias("label"),
-        F.when(present, F.col("summary")).alias("summary"),
+        label.alias("label"),
+        summary.alias("summary"),
+        content_digest(summary).alias(_DIGEST),
+        F.lit(False).alias(PATCH_COL),
     )
 
 
-def _latest_per_document(rows: DataFrame) -> DataFrame:
+def _latest_per_document(revisions: DataFrame) -> DataFrame:
     """An aggregate rather than a window, so a much edited document shrinks before the shuffle."""
-    latest = F.max_by(F.struct(rows.drop("doc_id").columns), _recency(""))
-    return rows.groupBy("doc_id").agg(latest.alias("_latest")).select("doc_id", "_latest.*")
-
-
-def _recency(prefix: str) -> Column:
-    return F.struct(f"{prefix}revised_at", f"{prefix}revision_id")
+    latest = F.max_by(F.struct(*_RECENCY, "deleted", "genre", "summary"), F.struct(_RECENCY))
+    return revisions.groupBy("doc_id").agg(latest.alias("_latest")).select("doc_id", "_latest.*")
+
+
+def _improving(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are newer than the stored ones. Those with the same text become patches."""
+    recency, content = F.struct(_RECENCY), F.struct("deleted", _DIGEST)
+    old = stored.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
+    same_text = content.eqNullSafe(F.col("_old_content"))
+    return (
+        rows.join(old, "doc_id", "left")
+        .where(F.col("_old_recency.revision_id").isNull() | (recency > F.col("_old_recency")))
+        .withColumns({PATCH_COL: same_text, "summary": F.when(~same_text, F.col("summary"))})
+        .select(rows.columns)
+    )

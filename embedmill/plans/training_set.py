@@ -4,20 +4,22 @@ Every record has the features `summary`, `label` and `summary_average_embeddings
 its number of shards. Calling it again with the same `Run` finishes whatever is missing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import measured_checkpoint
-from embedmill.functions.embeddings import text_embedding
-from embedmill.functions.examples import packed_floats
-from embedmill.models import EncoderConfig
+from embedmill.functions.sentences import sentences
+from embedmill.models.encoder import EncoderConfig, embed
 from embedmill.operators.features import require_text_columns
 from embedmill.operators.joins import content_digest, without_match
 from embedmill.operators.parsing import TextLayout
+from embedmill.schemas import EMBEDDING, TEXT_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import Run, run_stamp_of
 from embedmill.sources.text import NumberedLines, read_numbered_lines
-from embedmill.sources.tfrecord_reader import TEXT_SCHEMA, faults, good_examples, scan_examples
+from embedmill.sources.tfrecord_reader import faults, good_examples, scan_examples
 from embedmill.sources.tfrecord_writer import write_tfrecords
 
 
@@ -65,10 +67,11 @@ def table_to_tfrecords(
     features = [
         F.col(text_col).alias("summary"),
         F.col(label_col).alias("label"),
-        packed_floats(text_embedding(text_col, config)).alias("summary_average_embeddings"),
+        sentences(text_col).alias(EMBEDDING),
     ]
     needed = rows.select(*dict.fromkeys([text_col, label_col, *(key or [])]))
-    return write_tfrecords(needed, run, features, key, total_rows)
+    encoding = {EMBEDDING: partial(embed, config=config)}
+    return write_tfrecords(needed, run, features, key, total_rows, encoding)
 
 
 def export_missing_records(

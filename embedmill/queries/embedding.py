@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from embedmill.cluster import new_folder
 from embedmill.models import EncoderConfig, OrderProbeEncoder
 from embedmill.operators import embedding
-from embedmill.queries.film_data import EMBEDDING, FilmData
+from embedmill.queries.film_data import FilmData
+from embedmill.schemas import EMBEDDING
 
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from embedmill.cluster import spread
 from embedmill.functions.fields import without_carriage_return
 from embedmill.models import EncoderConfig, PieceSumEncoder, Vocabulary
 from embedmill.operators.parsing import TextLayout
+from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA, TRAINING_SCHEMA
 from embedmill.sources.runs import SUFFIX
 from embedmill.sources.tfrecord_reader import shards_in_table
-from embedmill.streaming.feeds import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 
 SCHEMAS = {
     "corpus_lines": "file_name string, line_no long, line_text string, landed_at timestamp_ntz",
@@ -20,9 +20,7 @@ SCHEMAS = {
     "summary_revisions": REVISION_SCHEMA,
     "sentence_tokens": "doc_id long, sent_idx int, token_ids array<int>",
     "sentence_vectors": SENTENCE_VECTOR_SCHEMA,
-    "embedded_summaries": (
-        "doc_id long, summary string, label string, summary_average_embeddings array<float>"
-    ),
+    "embedded_summaries": f"doc_id long, {TRAINING_SCHEMA}",
     "record_shards": "file_name string, modified_at timestamp_ntz, file_bytes binary",
     "search_phrases": "phrase_id long, phrase string",
     "documents": "doc_id long, text string, lang string",
@@ -30,7 +28,7 @@ SCHEMAS = {
 }
 MODEL_WIDTHS = {"base": 768, "small": 64}
 STORED_WIDTH = 64
-EMBEDDING = "summary_average_embeddings"
+_LINES_KEPT_TOGETHER = 200
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,9 @@ class FilmData:
 
     def lines(self, heavy_work: bool = False) -> DataFrame:
         """The raw corpus as the text reader gives it: `file_name`, `line_no` and `line_text`."""
-        rows = self.spread_table("corpus_lines") if heavy_work else self.table("corpus_lines")
+        rows = self.table("corpus_lines")
+        if heavy_work:
+            rows = spread(rows, "file_name", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
         line_text = without_carriage_return(F.col("line_text"))
         return rows.select("file_name", "line_no", line_text.alias("line_text"))
 

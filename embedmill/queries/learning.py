@@ -11,7 +11,8 @@ from embedmill.learning.clustering import cluster
 from embedmill.learning.neighbours import approximate_neighbours
 from embedmill.learning.projection import Projection
 from embedmill.learning.search import search_texts
-from embedmill.queries.film_data import EMBEDDING, STORED_WIDTH, FilmData
+from embedmill.queries.film_data import STORED_WIDTH, FilmData
+from embedmill.schemas import EMBEDDING
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import new_folder
 from embedmill.operators import pooling
-from embedmill.queries.film_data import EMBEDDING, STORED_WIDTH, FilmData
+from embedmill.queries.film_data import STORED_WIDTH, FilmData
 from embedmill.reports import vectors as vector_reports
+from embedmill.schemas import EMBEDDING
 from embedmill.sources.quarantine import quarantine
 
 

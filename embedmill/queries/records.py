@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from embedmill.cluster import new_folder
 from embedmill.operators import examples, sharding
 from embedmill.plans import training_set
-from embedmill.queries.film_data import EMBEDDING, FilmData
+from embedmill.queries.film_data import FilmData
 from embedmill.reports import shards as shard_reports
+from embedmill.schemas import FEATURES
 from embedmill.sources import tfrecord_writer
 from embedmill.sources.runs import Run
 from embedmill.sources.tfrecord_reader import read_run, verify_shards
 
-FEATURES = ["summary", "label", EMBEDDING]
-
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every embedded summary, at about 50 per shard."""

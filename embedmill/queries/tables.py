@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import new_folder
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable, LineEmbeddingTable
-from embedmill.queries.film_data import EMBEDDING, FilmData
+from embedmill.queries.film_data import FilmData
+from embedmill.schemas import EMBEDDING
 
 
 def text_to_embedding_table(

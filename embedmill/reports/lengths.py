@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.arrays import list_offsets
+from embedmill.arrays import list_offsets, struct_of, to_matrix
 from embedmill.functions.sentences import has_sentence, sentences
 from embedmill.functions.tokens import (
     token_count_per_sentence,
@@ -21,10 +21,9 @@ from embedmill.functions.tokens import (
 from embedmill.functions.vectors import sum_over
 from embedmill.models import EncoderConfig, Vocabulary
 from embedmill.models.encoder import encode_and_average
+from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
-_DRIFT_DOCUMENTS_PER_STEP = 1000
-
 
 def sentence_length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How many sentences have each length, and the shares of sentences and pieces up to it."""
@@ -133,13 +132,11 @@ def truncation_drift(documents: DataFrame, config: EncoderConfig, lower_limit: i
         raise ValueError("lower_limit must not exceed the configuration's max_seq_len.")
     lowered = replace(config, max_seq_len=lower_limit)
 
-    def measure_drift(token_lists: pa.Array) -> pa.Array:
-        starts = range(0, len(token_lists), _DRIFT_DOCUMENTS_PER_STEP)
-        steps = (token_lists.slice(start, _DRIFT_DOCUMENTS_PER_STEP) for start in starts)
-        return pa.concat_arrays([_drift(step, config, lowered) for step in steps])
+    def measure_drift(split: pa.Array) -> pa.Array:
+        return _drift(tokenizer_for(config.vocabulary).token_ids_per_sentence(split), config, lowered)
 
-    tokens = token_ids_per_sentence(sentences("summary"), config.vocabulary)
-    drift = arrow_column(measure_drift, "n_tokens_dropped long, distance double, cosine double", tokens)
+    result_type = "n_tokens_dropped long, distance double, cosine double"
+    drift = arrow_column(measure_drift, result_type, sentences("summary"))
     with_text = documents.where(has_sentence("summary"))
     return with_text.withColumn("_drift", drift).select(*documents.columns, "_drift.*")
 
@@ -148,14 +145,14 @@ def _drift(token_lists: pa.ListArray, full: EncoderConfig, lowered: EncoderConfi
     lengths = np.diff(list_offsets(token_lists.flatten()))
     dropped = np.minimum(lengths, full.max_pieces) - np.minimum(lengths, lowered.max_pieces)
     n_dropped = np.diff(np.concatenate([[0], np.cumsum(dropped)])[list_offsets(token_lists)])
-    before = encode_and_average(token_lists, full).astype(np.float64)
+    before = to_matrix(encode_and_average(token_lists, full), full.width).astype(np.float64)
     # A document that loses nothing keeps its embedding, so only the others are encoded twice.
-    after = before.copy()
-    after[n_dropped > 0] = encode_and_average(token_lists.filter(n_dropped > 0), lowered)
+    after, is_cut = before.copy(), n_dropped > 0
+    after[is_cut] = to_matrix(encode_and_average(token_lists.filter(is_cut), lowered), full.width)
     norms = np.sqrt(np.vecdot(before, before) * np.vecdot(after, after))
-    cosine = np.vecdot(before, after) / np.where(norms == 0, 1, norms)
-    columns = [n_dropped, np.linalg.norm(before - after, axis=1), pa.array(cosine, mask=norms == 0)]
-    return pa.StructArray.from_arrays(columns, ["n_tokens_dropped", "distance", "cosine"])
+    cosine = pa.array(np.vecdot(before, after) / np.where(norms == 0, 1, norms), mask=norms == 0)
+    shift = before - after
+    return struct_of(n_tokens_dropped=n_dropped, distance=np.vecdot(shift, shift) ** 0.5, cosine=cosine)
 
 
 def _lengths(vocabulary: Vocabulary) -> Column:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.functions.examples import feature_shapes
 from embedmill.operators.joins import content_digest
+from embedmill.schemas import TEXT_SCHEMA
 from embedmill.sources.runs import parse_shard_name, run_stamp_of
 from embedmill.sources.tfrecord_reader import (
-    TEXT_SCHEMA,
     good_examples,
     scan_examples,
-    scan_records,
+    scan_feature_shapes,
     verify_shards,
 )
 
@@ -63,11 +62,10 @@ def profile_features(shards: DataFrame) -> DataFrame:
     """Per run, how many Examples have each feature name, kind and length, out of `run_records`."""
     shape = ["feature_name", "kind", "n_values"]
     counted = (
-        scan_records(shards)
-        .select(run_stamp_of("file_name").alias("run_stamp"), feature_shapes("payload").alias("_all"))
-        .where(F.col("_all").isNotNull())
-        .select("run_stamp", F.posexplode_outer("_all").alias("_position", "_shape"))
-        .select("run_stamp", "_position", "_shape.*")
+        scan_feature_shapes(shards)
+        .where(F.col("fault").isNull())
+        .select("file_name", F.posexplode_outer("example").alias("_position", "_shape"))
+        .select(run_stamp_of("file_name").alias("run_stamp"), "_position", "_shape.*")
         .groupBy("run_stamp", *shape)
         .agg(
             F.count("*").alias("n_records"),

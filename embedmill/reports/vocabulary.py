@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from embedmill.cluster import broadcast_if_small
 from embedmill.functions import tokens
 from embedmill.models import Vocabulary
-from embedmill.models.wordpiece import MAX_WORD_LENGTH
+from embedmill.models.wordpiece import MAX_WORD_LENGTH, count_words
+from embedmill.tasks import Batches, map_batches
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -36,9 +37,7 @@ def approx_distinct_words(
     """
     listed = _pieces(records.sparkSession, vocabulary).withColumnRenamed("piece", "word")
     sketches = (
-        records.select(per, F.explode(tokens.words("summary")).alias("word"))
-        .groupBy(per, "word")
-        .count()
+        _partial_word_counts(records, per)
         .join(broadcast_if_small(listed, len(vocabulary.pieces)), "word", "left")
         .withColumn("_unlisted", F.when(F.col("piece_no").isNull(), F.col("word")))
         .groupBy(per)
@@ -55,6 +54,21 @@ def approx_distinct_words(
     return sketches.rollup(per).agg(F.sum("n_words").alias("n_words"), *estimates)
 
 
+def _partial_word_counts(records: DataFrame, per: str) -> DataFrame:
+    """`per`, `word` and `count` within each batch, so that a frequent word leaves Python only once."""
+
+    def count_per_group(batches: Batches) -> Batches:
+        for batch in batches:
+            groups = pa.table(batch).group_by(per, use_threads=False).aggregate([("summary", "list")])
+            for group, texts in zip(groups[per], groups["summary_list"]):
+                counts = count_words(texts.values)
+                words, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+                yield pa.record_batch({per: pa.repeat(group, len(words)), "word": words, "count": numbers})
+
+    schema = records.select(per).schema.add("word", "string").add("count", "long")
+    return map_batches(records.select(per, "summary"), count_per_group, schema)
+
+
 def _count_items(records: DataFrame, items: Column, name: str) -> DataFrame:
     """Count in one pass the occurrences of an array's items and the records that hold them."""
     both = F.posexplode(F.concat("_items", F.array_distinct("_items"))).alias("_position", name)

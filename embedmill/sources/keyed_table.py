@@ -1,5 +1,6 @@
 """A stored table in which new rows replace the older rows of the same key."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from embedmill.cluster import broadcast_if_small
 from embedmill.sources.batches import BatchFolder
 
+PATCH_COL = "is_patch"
+
 _Span = tuple[int, int]
 
 
@@ -17,10 +20,21 @@ class KeyedTable:
     A change writes only the changed rows and touches no existing file, so its cost does not grow
     with the table, and readers keep the previous state until it has succeeded. Once there are
     `max_batches` batches, all but the first are folded into one.
+
+    With `patch_cols`, rows carry the flag `is_patch`. A patch changes just those columns of a stored
+    row, so the row's bulky columns need not be read or written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_batches: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        patch_cols: Sequence[str] = (),
+        max_batches: int = 16,
+    ):
         self.key = key
+        self.patch_cols = list(patch_cols)
         self.max_batches = max(max_batches, 3)
         self._folder = BatchFolder(spark, path)
 
@@ -28,7 +42,7 @@ class KeyedTable:
         return bool(self._folder.names())
 
     def read(self) -> DataFrame:
-        return self._merge(self._live_spans())
+        return self._merge(self._live_spans()).drop(PATCH_COL)
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all rows that share a key with them."""
@@ -63,23 +77,37 @@ class KeyedTable:
         self._add((spans[0][0], spans[-1][1]), merged)
 
     def _merge(self, spans: list[_Span]) -> DataFrame:
-        """Only the keys of later batches are shuffled, as long as they are few enough to broadcast."""
+        """Only the keys of changes are shuffled, as long as they are few enough to broadcast."""
         if not spans:
             raise FileNotFoundError(f"There is no table at {self._folder.path}.")
-        batches = [self._folder.get(_name(span)) for span in spans]
-        oldest, *later = [
-            batch.rows.withColumn("_age", F.lit(-number)) for number, batch in enumerate(batches)
-        ]
-        if not later:
-            return batches[0].rows
-        changes = reduce(DataFrame.unionByName, later)
-        newest = changes.groupBy(F.col(self.key).alias("_key")).agg(F.min("_age").alias("_newest"))
-        newest = broadcast_if_small(newest, sum(batch.figures["keys"] for batch in batches[1:]))
+        batches = {first: self._folder.get(_name((first, last))) for first, last in spans}
+        numbered = [batch.rows.withColumn("_version", F.lit(first)) for first, batch in batches.items()]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if len(batches) == 1:
+            return rows.drop("_version")
+
+        version = F.col("_version")
+        is_whole = ~F.col(PATCH_COL) if self.patch_cols else F.lit(True)
+        changes = (
+            rows.where(version > 0)
+            .groupBy(F.col(self.key).alias("_key"))
+            .agg(
+                F.max(F.when(is_whole, version)).alias("_last_whole"),
+                F.max_by(F.struct(version, *self.patch_cols), version).alias("_last"),
+            )
+        )
+        n_changed = sum(batch.figures["keys"] for first, batch in batches.items() if first > 0)
+        # A key that has only been patched rests on the first batch. Without that, its last patch stays.
+        fallback = F.lit(0) if 0 in batches else F.col("_last._version")
+        patched = {
+            name: F.when(F.col("_last").isNull(), F.col(name)).otherwise(F.col("_last")[name])
+            for name in self.patch_cols
+        }
         return (
-            oldest.unionByName(changes)
-            .join(newest, F.col(self.key).eqNullSafe(F.col("_key")), "left")
-            .where(F.col("_age") == F.coalesce("_newest", "_age"))
-            .select(batches[0].rows.columns)
+            rows.join(broadcast_if_small(changes, n_changed), F.equal_null(self.key, "_key"), "left")
+            .where(version == F.coalesce("_last_whole", fallback))
+            .withColumns(patched)
+            .drop("_version", *changes.columns)
         )
 
 

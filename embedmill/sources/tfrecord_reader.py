@@ -7,24 +7,25 @@ filter it by `file_name` to read only some files.
 
 import math
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from embedmill import storage
 from embedmill.cluster import checkpoint
-from embedmill.formats import framing
-from embedmill.functions.examples import parsed_example
+from embedmill.formats import example_reader, framing
+from embedmill.schemas import TRAINING_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import SUFFIX, Run, parse_shard_name
 from embedmill.tasks import Batches, map_batches
 
-TEXT_SCHEMA = "summary string, label string"
-TRAINING_SCHEMA = f"{TEXT_SCHEMA}, summary_average_embeddings array<float>"
 MALFORMED = "malformed_example"
 
 _TASK_BYTES = 128 << 20
@@ -69,7 +70,7 @@ def shards_in_folder(
     cores = spark.sparkContext.defaultParallelism
     cost = sum(sizes.values()) + len(sizes) * _OPEN_COST_BYTES
     split_bytes = split_bytes or min(_TASK_BYTES, max(_MIN_SPLIT_BYTES, cost // (2 * cores)))
-    tasks = max(cores, math.ceil(cost / _TASK_BYTES))
+    tasks = cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
 
     files = spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=_FILES))
     is_large = F.col("n_bytes") > 2 * split_bytes
@@ -113,38 +114,31 @@ def scan_records(shards: DataFrame) -> DataFrame:
     Nothing behind a damaged record can be trusted. A damaged file ends with one more row, which
     has no payload and names the `fault`.
     """
-
-    def read_shards(batches: Batches) -> Batches:
-        pending, size = [], 0
-        for shard, file in _opened(batches):
-            record_idx = shard["first_record"]
-            for records in framing.read_records(file, shard["start"], shard["stop"]):
-                pending.append(_record_rows(shard["file_name"], record_idx, records))
-                record_idx += len(records.payloads)
-                if (size := size + pending[-1].nbytes) >= _BATCH_BYTES:
-                    yield pa.concat_batches(pending)
-                    pending, size = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
-
-    return map_batches(shards, read_shards, from_arrow_schema(_RECORDS))
+    return map_batches(shards, _record_batches, from_arrow_schema(_RECORDS))
 
 
 def scan_examples(shards: DataFrame, schema: str = TRAINING_SCHEMA) -> DataFrame:
     """`scan_records` with the features of a DDL `schema` decoded into the struct `example`.
 
+    A `string` or `binary` field takes the first value of a bytes feature, and an `array<float>`
+    field all values of a float feature. A field is null if its feature is absent, is of another
+    kind or is not valid UTF-8 text.
+
     A payload that is no Example gets the fault `malformed_example`. Only such payloads are kept;
     of the others there remains `payload_length`.
     """
-    decoded = scan_records(shards).withColumn("example", parsed_example("payload", schema))
-    failed = F.col("example").isNull()
-    return decoded.withColumns(
-        {
-            "payload_length": F.octet_length("payload").cast("long"),
-            "payload": F.when(failed, F.col("payload")),
-            "fault": F.coalesce("fault", F.when(failed, MALFORMED)),
-        }
-    )
+    struct = StructType.fromDDL(schema)
+    kinds = {field.name: field.dataType.simpleString() for field in struct}
+    for name, kind in kinds.items():
+        if kind not in example_reader.READABLE_TYPES:
+            raise TypeError(f"Feature '{name}' is {kind}, not one of {example_reader.READABLE_TYPES}.")
+    return _scan_and_decode(shards, partial(example_reader.parse, schema=kinds), struct)
+
+
+def scan_feature_shapes(shards: DataFrame) -> DataFrame:
+    """Like `scan_examples`, but `example` lists `feature_name`, `kind` and `n_values` of all features."""
+    shapes = DataType.fromDDL("array<struct<feature_name: string, kind: string, n_values: int>>")
+    return _scan_and_decode(shards, example_reader.describe, shapes)
 
 
 def good_examples(scanned: DataFrame) -> DataFrame:
@@ -251,9 +245,45 @@ def _totals(shards: DataFrame, guess_start: bool = False) -> DataFrame:
     return map_batches(shards, check_shards, from_arrow_schema(_TOTALS))
 
 
+def _scan_and_decode(
+    shards: DataFrame, decode: Callable[[pa.Array], pa.Array], decoded_type: DataType
+) -> DataFrame:
+    def decode_records(batches: Batches) -> Batches:
+        for records in _record_batches(batches):
+            columns = dict(zip(records.column_names, records.columns))
+            payloads = columns["payload"]
+            decoded = decode(payloads)
+            columns.update(
+                payload=pc.if_else(decoded.is_null(), payloads, None),
+                payload_length=pc.binary_length(payloads).cast(pa.int64()),
+                example=decoded,
+            )
+            yield pa.record_batch(columns)
+
+    schema = from_arrow_schema(_RECORDS).add("payload_length", "long").add("example", decoded_type)
+    fault = F.coalesce("fault", F.when(F.col("example").isNull(), MALFORMED))
+    return map_batches(shards, decode_records, schema).withColumn("fault", fault)
+
+
+def _record_batches(batches: Batches) -> Batches:
+    pending, size = [], 0
+    for shard, file in _opened(batches):
+        record_idx = shard["first_record"]
+        for records in framing.read_records(file, shard["start"], shard["stop"]):
+            pending.append(_record_rows(shard["file_name"], record_idx, records))
+            record_idx += len(records.payloads)
+            size += pending[-1].get_total_buffer_size()
+            if size >= _BATCH_BYTES:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _opened(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
     for batch in batches:
-        for shard in batch.to_pylist():
+        for row in range(len(batch)):
+            [shard] = batch.slice(row, 1).to_pylist()
             if "file_bytes" in shard:
                 yield shard, pa.BufferReader(shard["file_bytes"])
                 continue
@@ -265,7 +295,7 @@ def _opened(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
 def _record_rows(file_name: str, first_idx: int, records: framing.Records) -> pa.RecordBatch:
     count = len(records.payloads)
     columns = [
-        pa.repeat(file_name, count),
+        pa.array([file_name] * count, pa.string()),
         np.arange(first_idx, first_idx + count),
         pa.array(records.payloads, pa.binary()),
         records.length_crcs.astype(np.int64),

@@ -5,7 +5,7 @@ never shows a partial file. A shard's content depends on the data alone. A retri
 publishes the same file again, and a restarted run only has to write the shards that are missing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,18 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill import storage
+from embedmill.arrays import steps
 from embedmill.cluster import broadcast_if_small, measured_checkpoint, shared_folder, task_count
 from embedmill.formats import example_writer, framing
 from embedmill.functions.examples import check_feature_types
 from embedmill.operators.sharding import assign_shards, shard_count
 from embedmill.sources.runs import Run, file_names_in, shard_name
-from embedmill.tasks import Batches, map_batches
+from embedmill.tasks import Batches, map_batches, short_batches
 
 FILE_COL = "_shard_file"
 PAYLOAD_COL = "_payload"
 
 # Few enough records to stay in the processor's cache while they are checksummed.
-_RECORDS_PER_STEP = 256
+_RECORDS_PER_STEP = 250
+
+Transforms = Mapping[str, Callable[[pa.Array], pa.Array]]
 
 
 def write_tfrecords(
@@ -34,17 +37,18 @@ def write_tfrecords(
     features: Sequence[Column | str],
     key: Sequence[str] | None = None,
     total_rows: int | None = None,
+    transforms: Transforms | None = None,
 ) -> int:
     """Write each row's `features` as one Example, and return the number of shards.
 
-    The feature expressions are evaluated after the shuffle, and only for shards that are still
-    missing. Pass an embedding as an expression: then text is shuffled rather than vectors, and a
-    restarted run does not encode finished shards again.
+    A feature named in `transforms` passes through that function in the writing task: after the
+    shuffle, and only for shards that are still missing. If it is the encoder, text is shuffled
+    rather than vectors, and a restarted run does not encode finished shards again.
 
     The `key` columns must identify a row; without them the rows are checkpointed to give them ids.
     Shards are sized for `total_rows`, by default the number of rows. Empty shards are written too.
     """
-    check_feature_types(rows.select(*features).schema)
+    check_feature_types(rows.select(*features).schema, exempt=transforms or ())
     spark = rows.sparkSession
     if key is None:
         key = ["_row_id"]
@@ -63,13 +67,13 @@ def write_tfrecords(
         pending = _excluding(pending, "shard_id", pa.array(finished, pa.int64()))
         pending = pending.repartition(task_count(spark, rows_left), "shard_id")
     records = pending.sortWithinPartitions("shard_id", *key).select(name.alias(FILE_COL), *features)
-    if len(finished) + write_files(records, run.folder) < num_shards:
+    if len(finished) + write_files(records, run.folder, transforms) < num_shards:
         all_names = spark.range(num_shards).toDF("shard_id").select(name.alias(FILE_COL))
         write_empty_files(all_names, run.folder)
     return num_shards
 
 
-def write_files(records: DataFrame, folder: str) -> int:
+def write_files(records: DataFrame, folder: str, transforms: Transforms | None = None) -> int:
     """Write each row to the file that `FILE_COL` names, and return the number of files.
 
     The rows of a file must be adjacent within one partition. The other columns are the features of
@@ -81,7 +85,7 @@ def write_files(records: DataFrame, folder: str) -> int:
 
         def write_shards(batches: Batches) -> Batches:
             n_files = 0
-            for file_name, framed in groupby(_framed_records(batches), itemgetter(0)):
+            for file_name, framed in groupby(_framed_records(batches, transforms or {}), itemgetter(0)):
                 with storage.atomic_output(f"{folder}/{file_name}", staging) as stream:
                     for _, record in framed:
                         stream.write(record)
@@ -97,16 +101,17 @@ def write_empty_files(names: DataFrame, folder: str) -> None:
     write_files(_excluding(names, FILE_COL, pa.array(file_names_in(folder), pa.string())), folder)
 
 
-def _framed_records(batches: Batches) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        for start in range(0, len(batch), _RECORDS_PER_STEP):
-            columns = dict(zip(batch.column_names, batch.slice(start, _RECORDS_PER_STEP).columns))
-            file_names = columns.pop(FILE_COL).to_pylist()
-            if not columns:
-                yield from ((file_name, b"") for file_name in file_names)
-                continue
-            payloads = columns.get(PAYLOAD_COL) or example_writer.serialize(columns)
-            yield from zip(file_names, framing.frame(payloads.to_pylist()))
+def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[str, bytes]]:
+    for batch in short_batches(batches):
+        columns = dict(zip(batch.column_names, batch.columns))
+        file_names = columns.pop(FILE_COL).to_numpy(zero_copy_only=False)
+        if not columns:
+            yield from ((file_name, b"") for file_name in file_names)
+            continue
+        columns |= {name: transform(columns[name]) for name, transform in transforms.items()}
+        payloads = columns[PAYLOAD_COL] if PAYLOAD_COL in columns else example_writer.serialize(columns)
+        for step in steps(len(batch), _RECORDS_PER_STEP):
+            yield from zip(file_names[step], framing.frame(payloads[step].to_pylist()))
 
 
 def _excluding(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:

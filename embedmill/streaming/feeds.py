@@ -1,4 +1,4 @@
-"""The feeds that streaming jobs read, and the way those jobs are started."""
+"""How a streaming job follows a folder."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -7,14 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-REVISION_SCHEMA = (
-    "revision_id long, doc_id long, revised_at timestamp_ntz, received_at timestamp_ntz, "
-    "deleted boolean, genre string, summary string"
-)
-SENTENCE_VECTOR_SCHEMA = (
-    "doc_id long, sent_idx int, encoded_at timestamp_ntz, pooled_output array<float>"
-)
-
 # A repeat may come at any time, so state never expires. It has to live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

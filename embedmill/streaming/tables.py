@@ -13,8 +13,9 @@ from embedmill.models import EncoderConfig, Vocabulary
 from embedmill.models.encoder import MAX_SEQ_LEN
 from embedmill.operators.pooling import distinct_sentences, mean_pool
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable
+from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 from embedmill.sources.keyed_table import KeyedTable
-from embedmill.streaming.feeds import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA, Feed
+from embedmill.streaming.feeds import Feed
 from embedmill.tasks import ship_package
 
 

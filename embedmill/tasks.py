@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from embedmill import storage
+from embedmill.arrays import steps
 from embedmill.cluster import new_folder
 
+STEP_ROWS = 1000
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied_contexts = weakref.WeakSet()
@@ -24,17 +27,23 @@ def arrow_column(
     function: Callable[..., pa.Array],
     return_type: DataType | str,
     *columns: Column | str,
-    evaluate_once: bool = False,
+    step_rows: int = STEP_ROWS,
 ) -> Column:
-    """A column that `function` computes from whole Arrow arrays of `columns`.
+    """A column that `function` computes from Arrow arrays of `columns`, `step_rows` at a time.
 
-    Spark runs nested one-argument calls in one Python worker, so their intermediate values never
-    travel to the JVM. `evaluate_once` is for results that get filtered: it stops the optimizer from
-    copying the call into the filter.
+    Short steps keep a worker's memory small and reusable, even where a row's result is far larger
+    than its input, as an embedding is.
     """
+
+    def in_steps(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for step in steps(len(arrays[0]), step_rows):
+                yield function(*(array[step] for array in arrays))
+
+    in_steps.__name__ = getattr(function, "func", function).__name__
     ship_package(SparkSession.active())
-    udf = F.arrow_udf(function, return_type)
-    return (udf.asNondeterministic() if evaluate_once else udf)(*columns)
+    return F.arrow_udf(in_steps, return_type)(*columns)
 
 
 def map_batches(
@@ -45,6 +54,11 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def short_batches(batches: Batches, step_rows: int = STEP_ROWS) -> Batches:
+    """The same rows in batches of at most `step_rows`."""
+    return (batch[step] for batch in batches for step in steps(len(batch), step_rows))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext

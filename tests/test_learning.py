@@ -133,7 +133,8 @@ def test_clusters_are_as_tight_as_plain_k_means(spark, data_root):
     folder = data_root / "sf0.01"
     rows = rows_of(pq.read_table(folder / "embedded_summaries.parquet").sort_by("doc_id"))
     vectors = np.array([row[3] for row in rows if is_finite(row[3], 64)])
-    _, _, members, distances = map(np.array, zip(*sorted(rows_of(learning.cluster_embeddings(spark, str(folder))))))
+    found = sorted(rows_of(learning.cluster_embeddings(spark, str(folder))))
+    _, _, members, distances = map(np.array, zip(*found))
     means = np.array([vectors[members == number].mean(axis=0) for number in range(20)])
     to_means = squared_distances(vectors, means)
     assert np.allclose(distances, to_means[range(len(vectors)), members])
@@ -146,7 +147,9 @@ def test_clusters_are_as_tight_as_plain_k_means(spark, data_root):
     assert distances.sum() <= 1.03 * squared_distances(vectors, centres).min(axis=1).sum()
 
 
-@pytest.mark.parametrize("vectors", [[None], [[1.0, 2.0]], [[1.0, 2.0]] * 3 + [[0.0, 0.0], [1.0]]])
+@pytest.mark.parametrize(
+    "vectors", [[None], [[1.0, 2.0]], [[1.0, 2.0]] * 9, [[1.0, 2.0]] * 3 + [[0.0, 0.0], [1.0]]]
+)
 def test_clustering_fewer_vectors_than_clusters(spark, vectors):
     found = rows_of(cluster(frame(spark, vectors), "v", 2, k=5))
     assert [row[3] for row in found] == [0.0 for vector in vectors if is_finite(vector, 2)]

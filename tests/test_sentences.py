@@ -61,3 +61,9 @@ def test_rows_are_numbered_and_keep_other_columns(spark):
 def test_a_non_text_column_is_rejected(spark):
     with pytest.raises(TypeError, match="must be text"):
         split_sentences(spark.range(1), "id")
+
+
+def test_very_long_sentences_and_blank_runs(spark):
+    long_sentence = "a. b? " * 200_000 + "end"
+    found = split(spark, [long_sentence, "x" + "\t" * 500_000 + "\ny" + ")" * 500_000])
+    assert [list(map(len, each)) for each in found.values()] == [[len(long_sentence)], [1, 500_001]]

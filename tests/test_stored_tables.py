@@ -10,7 +10,9 @@ from embedmill.sources.keyed_table import KeyedTable
 from embedmill.sources.quarantine import quarantine, read_quarantine
 from tests.compare import assert_same_rows, rows_of
 
-REVISIONS = "revision_id long, doc_id long, revised_at timestamp_ntz, deleted boolean, genre string, summary string"
+REVISIONS = (
+    "revision_id long, doc_id long, revised_at timestamp_ntz, deleted boolean, genre string, summary string"
+)
 RUNS = [0.2890625, -0.4296875, 0.859375, 0.140625]
 PLAYS = [0.4453125, -0.1171875, -0.6796875, 0.765625]
 
@@ -64,7 +66,8 @@ def test_order_and_repeats_of_batches_do_not_matter(spark, config, table, order)
 
 def test_only_changed_texts_are_encoded(spark, config, table):
     marking = replace(config, encoder=lambda word_ids, *_: np.ones((len(word_ids), 4)))
-    table.merge(revisions(spark, (1, 1, 1, False, "war", "It runs!"), (2, 2, 1, False, "war", "New")), marking)
+    edits = revisions(spark, (1, 1, 1, False, "war", "It runs!"), (2, 2, 1, False, "war", "New"))
+    table.merge(edits, marking)
     assert_same_rows(state(table), [(1, 1, "war", RUNS), (2, 2, "war", [1.0] * 4), (3, None, None, None)])
 
 
@@ -91,3 +94,22 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
         stored.read(), [("a", 2, "x", "The cat plays.", 1, PLAYS), ("b", 2, "z", "It runs!", 1, RUNS)]
     )
     assert rows_of(read_quarantine(spark, tmp_path / "quarantine")) == [("c", 2, "malformed")]
+
+
+def test_patches_survive_folding_and_compaction(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, "key", patch_cols=["light"], max_batches=3)
+    batches = [
+        [(key, "first", "first", False) for key in "abcd"],
+        [("a", "patched", None, True), ("b", "patched", None, True), ("c", "second", "second", False)],
+        [("a", None, None, True), ("b", "third", "third", False)],
+        [("c", "patched", None, True)],
+        [("e", "last", "last", False)],
+    ]
+    schema = "key string, light string, bulky string, is_patch boolean"
+    for rows in batches:
+        stored.replace(spark.createDataFrame(rows, schema))
+    expected = [("a", None, "first"), ("b", "third", "third"), ("c", "patched", "second")]
+    expected += [("d", "first", "first"), ("e", "last", "last")]
+    assert_same_rows(stored.read(), expected)
+    stored.compact()
+    assert_same_rows(stored.read(), expected)

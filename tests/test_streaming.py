@@ -4,9 +4,10 @@ from math import nan
 import pytest
 
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable
+from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 from embedmill.sources.keyed_table import KeyedTable
 from embedmill.sources.quarantine import read_quarantine
-from embedmill.streaming.feeds import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA, Feed
+from embedmill.streaming.feeds import Feed
 from embedmill.streaming.tables import (
     stream_daily_encoder_load,
     stream_mean_pool,

@@ -34,7 +34,8 @@ def test_numbers_do_not_depend_on_how_files_are_split(
     configure("spark.sql.files.maxPartitionBytes", 200)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(cluster, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    files = {"long.txt": ["é" * (n % 17) + "x" * 450 * (n == 30) for n in range(120)], "short.txt": ["a", "a"]}
+    uneven_lines = ["é" * (n % 17) + "x" * 450 * (n == 30) for n in range(120)]
+    files = {"long.txt": uneven_lines, "short.txt": ["a", "a"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(line + "\n" for line in lines))
     expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]

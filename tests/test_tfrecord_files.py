@@ -185,7 +185,7 @@ def test_embedded_summaries_survive_being_written(spark, data_dir, tmp_path):
     assert payloads_in(tmp_path) == payloads
     assert {row[1] for row in found} == {len(files_in(tmp_path))} == {shard_count(len(payloads))}
     assert_same_rows(
-        [(example(label=row[3], summary=row[2], summary_average_embeddings=row[4]), *row[5:]) for row in found],
+        [(example(label=r[3], summary=r[2], summary_average_embeddings=r[4]), *r[5:]) for r in found],
         [(p, len(p), masked_crc(len(p).to_bytes(8, "little")), masked_crc(p)) for p in payloads],
     )
     shard_ids = [row[1] for row in rows_of(records.assign_shards(spark, data_dir))]

@@ -29,10 +29,9 @@ def standard_tokenizer(vocabulary: Vocabulary) -> Tokenizer:
 def assert_standard_tokens(vocabulary: Vocabulary, texts: list[str]) -> None:
     expected = standard_tokenizer(vocabulary).encode_batch(texts)
     tokenizer, array = wordpiece.tokenizer_for(vocabulary), pa.array(texts, pa.string())
-    token_ids, word_ids = tokenizer.token_and_word_ids(array)
-    assert tokenizer.token_ids(array).to_pylist() == [encoding.ids for encoding in expected]
+    token_ids = tokenizer.token_ids(array)
     assert token_ids.to_pylist() == [encoding.ids for encoding in expected]
-    assert word_ids.to_pylist() == [encoding.word_ids for encoding in expected]
+    assert tokenizer.word_ids(token_ids).to_pylist() == [encoding.word_ids for encoding in expected]
 
 
 @settings(max_examples=300, deadline=None, database=None)
