@@ -12,7 +12,14 @@ from pyspark.sql import Column
 
 from embedmill.arrays import from_matrix, regroup, struct_of
 from embedmill.functions.sentences import sentences
-from embedmill.models.encoder import EncoderConfig, embed, encode, encode_and_average, encode_and_sum
+from embedmill.models.encoder import (
+    EncoderConfig,
+    embed,
+    encode,
+    encode_and_average,
+    encode_and_sum,
+    encode_packed,
+)
 from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
@@ -76,6 +83,15 @@ def sentence_vector(token_ids: Column | str, config: EncoderConfig) -> Column:
     return arrow_column(encode_sentences, "array<float>", token_ids, step_rows=config.batch_size)
 
 
+def packed_sentence_vector(word_ids: str, mask: str, type_ids: str, config: EncoderConfig) -> Column:
+    """The encoder's vector for an input that already has its special tokens and padding."""
+
+    def encode_inputs(*inputs: pa.Array) -> pa.Array:
+        return from_matrix(encode_packed(inputs, config))
+
+    return arrow_column(encode_inputs, "array<float>", word_ids, mask, type_ids, step_rows=config.batch_size)
+
+
 def sum_of_sentence_vectors(token_lists: Column | str, config: EncoderConfig) -> Column:
     """The element-wise sum of the vectors of an array of token lists, as doubles."""
 

@@ -14,13 +14,14 @@ def has_width(vector: Column | str, width: int) -> Column:
 
 def is_complete(vector: Column | str, width: int) -> Column:
     """Whether the vector has exactly `width` components and none is null."""
-    return has_width(vector, width) & F.forall(vector, lambda component: component.isNotNull())
+    # Looking for a value that is not there gives null if the array holds a null. Unlike `forall`,
+    # these functions are compiled.
+    return has_width(vector, width) & F.array_contains(F.array_remove(vector, _nan()), _nan()).isNotNull()
 
 
 def is_finite(vector: Column | str, width: int) -> Column:
     """Whether the vector is complete and holds neither NaN nor an infinity."""
-    # array_contains is null if it meets a null. Unlike forall, these functions are compiled.
-    all_numbers = F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
+    all_numbers = F.array_contains(vector, _nan()).eqNullSafe(False)
     bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
     return has_width(vector, width) & all_numbers & bounded
 
@@ -29,12 +30,10 @@ def is_zero(vector: Column | str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    """The squared Euclidean distance, in double precision."""
-    differences = F.zip_with(left, right, lambda a, b: a.cast("double") - b)
-    return F.aggregate(differences, F.lit(0.0), lambda total, step: total + step * step)
-
-
 def sum_over(items: Column | str, term: Callable[[Column], Column] = lambda item: item) -> Column:
     """The sum of an integer `term` over the items of an array; 0 for an empty one."""
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + term(item))
+
+
+def _nan() -> Column:
+    return F.lit(math.nan).cast("float")

@@ -14,16 +14,20 @@ import pyarrow as pa
 
 from embedmill.arrays import steps, to_matrix
 
-_SCORES_PER_STEP = 1 << 20
+_SCORES_PER_STEP = 1 << 18
+_CELLS_PER_STEP = 32
 # Covers the difference between two single-precision computations of the same cosine.
 _TOLERANCE = 1e-5
 
 
 def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors scaled to length 1, in single precision."""
-    matrix = to_matrix(vectors, width).astype(np.float64)
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+    return _normalized(to_matrix(vectors, width))
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))[:, None]
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1), out=np.empty(matrix.shape, np.float32))
 
 
 def score_steps(count: int, scores_per_row: int) -> Iterator[slice]:
@@ -79,33 +83,31 @@ class Cells:
     def search(
         self, visitors: np.ndarray, reach: np.ndarray, members: np.ndarray, cell: np.ndarray, k: int
     ) -> np.ndarray:
-        """For each visitor the rows of its `k` closest `members` in reach, or -1 if there are fewer.
-
-        `members` must be ordered by their `cell` number.
-        """
+        """For each visitor the rows of its `k` closest `members` in reach, or -1 if there are fewer."""
+        visitors = _normalized(visitors)
         best = np.full((len(visitors), k), -1)
         best_scores = np.full((len(visitors), k), -np.inf, np.float32)
-        numbers, starts, sizes = np.unique(cell, return_index=True, return_counts=True)
-        for first in range(0, len(numbers), 64):
-            group = slice(first, first + 64)
+        numbers, sizes = np.unique(cell, return_counts=True)
+        rows_by_cell = np.split(np.argsort(cell), np.cumsum(sizes))
+        for group in steps(len(numbers), _CELLS_PER_STEP):
             in_reach = self.centres[self.position_of(numbers[group])] @ visitors.T >= reach
-            for start, size, probing in zip(starts[group], sizes[group], in_reach):
-                everyone = np.flatnonzero(probing)
-                for step in score_steps(len(everyone), size):
-                    scores = visitors[everyone[step]] @ members[start : start + size].T
-                    _keep_best(best, best_scores, everyone[step], scores, start)
+            for rows, probing in zip(rows_by_cell[group], map(np.flatnonzero, in_reach)):
+                residents = _normalized(members[rows])
+                for step in score_steps(len(probing), len(rows)):
+                    scores = visitors[probing[step]] @ residents.T
+                    _keep_best(best, best_scores, probing[step], scores, rows)
         return best
 
 
 def _keep_best(
-    best: np.ndarray, best_scores: np.ndarray, rows: np.ndarray, scores: np.ndarray, offset: int
+    best: np.ndarray, best_scores: np.ndarray, visitors: np.ndarray, scores: np.ndarray, members: np.ndarray
 ) -> None:
-    """Merge new scores into the running best, whose first column is always the weakest."""
+    """Merge the scores of some visitors and members into the running best, whose weakest come first."""
     k = best.shape[1]
-    improves = scores.max(axis=1) > best_scores[rows, 0]
-    rows = rows[improves]
-    merged = np.hstack([best_scores[rows], scores[improves]])
+    improves = scores.max(axis=1) > best_scores[visitors, 0]
+    visitors = visitors[improves]
+    merged = np.hstack([best_scores[visitors], scores[improves]])
     chosen = np.argpartition(merged, -k, axis=1)[:, -k:]
-    earlier = np.take_along_axis(best[rows], np.minimum(chosen, k - 1), axis=1)
-    best[rows] = np.where(chosen < k, earlier, chosen - k + offset)
-    best_scores[rows] = np.take_along_axis(merged, chosen, axis=1)
+    earlier = np.take_along_axis(best[visitors], np.minimum(chosen, k - 1), axis=1)
+    best[visitors] = np.where(chosen < k, earlier, members[np.maximum(chosen - k, 0)])
+    best_scores[visitors] = np.take_along_axis(merged, chosen, axis=1)

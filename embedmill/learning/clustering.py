@@ -1,13 +1,16 @@
 """Group vectors into themes."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small
-from embedmill.functions.vectors import is_finite, squared_distance
+from embedmill.arrays import struct_of, to_matrix
+from embedmill.functions.vectors import is_finite
 from embedmill.operators.pooling import centroids
+from embedmill.tasks import arrow_column
 
 
 def cluster(
@@ -21,12 +24,26 @@ def cluster(
     taken = rows.where(is_finite(vector_col, width))
     if taken.isEmpty():
         return taken.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
-    points = taken.withColumn("_features", array_to_vector(F.col(vector_col)))
     # The default block solver fails on a partition that holds only a few rows.
     k_means = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="row")
-    k_means.setParams(featuresCol="_features", predictionCol="cluster_id")
-    assigned = k_means.fit(points).transform(points).drop("_features")
-    means = centroids(assigned, "cluster_id", vector_col, width).select("cluster_id", "centroid")
-    return assigned.join(broadcast_if_small(means, k), "cluster_id", "left").select(
-        *assigned.columns, squared_distance(vector_col, "centroid").alias("sq_distance")
-    )
+    model = k_means.fit(taken.select(array_to_vector(F.col(vector_col)).alias("features")))
+    centres = np.array(model.clusterCenters())
+
+    assigned = taken.withColumn("cluster_id", _placement(vector_col, centres, centres)["cluster_id"])
+    found = centroids(assigned, "cluster_id", vector_col, width).toArrow()
+    means = centres.copy()
+    means[found["cluster_id"].to_numpy()] = to_matrix(found["centroid"], width)
+    placed = taken.withColumn("_place", _placement(vector_col, centres, means))
+    return placed.select(*rows.columns, "_place.*")
+
+
+def _placement(vector_col: str, centres: np.ndarray, means: np.ndarray) -> Column:
+    """The `cluster_id` of the nearest of `centres`, and the `sq_distance` to that one of `means`."""
+
+    def place(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors, centres.shape[1])
+        nearest = (np.vecdot(centres, centres) - 2 * points @ centres.T).argmin(axis=1)
+        offsets = points - means[nearest]
+        return struct_of(cluster_id=nearest.astype(np.int32), sq_distance=np.vecdot(offsets, offsets))
+
+    return arrow_column(place, "cluster_id int, sq_distance double", vector_col)

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.cluster import checkpoint, measured_checkpoint, task_count
+from embedmill.arrays import to_matrix
+from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
 from embedmill.functions.vectors import is_finite, is_zero
 from embedmill.learning.cells import Cells, directions, nearest_centre, score_steps
-from embedmill.learning.search import top_matches, unit_vectors
+from embedmill.learning.search import top_matches
 from embedmill.operators.pooling import centroids
 from embedmill.tasks import Batches, arrow_column, map_batches
 
@@ -49,7 +50,7 @@ def approximate_neighbours(
         hits = rows.sparkSession.createDataFrame([], "id long, neighbour_id long, cosine double")
     else:
         index, cells = _build_index(points, width, k, block_rows or BLOCK_COMPONENTS // width)
-        sample = _sample(points, _CALIBRATION_ROWS, n_points, "calibration").toArrow()
+        sample = _pick(points, _CALIBRATION_ROWS, "calibration")
         probes = _probes_needed(index, cells, sample, k, recall)
         tasks = _tasks_per_block(index, cells, sample, probes, n_points)
         hits = _search(points, index, cells, probes, tasks, k)
@@ -71,21 +72,21 @@ def _build_index(points: DataFrame, width: int, k: int, block_rows: int) -> tupl
         .select("id", "vector")
     )
     n_cells = min(2 * math.isqrt(found["count"]), MAX_CENTRE_COMPONENTS // width)
-    training = _sample(members, n_cells * _TRAINING_ROWS_PER_CELL, found["count"], "training")
+    draw = F.pmod(F.xxhash64("id"), F.lit(found["count"]))
+    training = members.where(draw < n_cells * _TRAINING_ROWS_PER_CELL)
     centres = _fit_centres(checkpoint(training), n_cells, width)
     index = checkpoint(_with_cell(members, centres))
     numbers, sizes = map(np.array, index.groupBy("cell").count().toArrow().sort_by("cell").columns)
     return index, Cells(numbers, centres[numbers], sizes, block_rows)
 
 
-def _sample(points: DataFrame, size: int, n_points: int, purpose: str) -> DataFrame:
-    """About `size` points, for choosing parameters. No result is computed from a sample."""
-    return points.where(F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(n_points)) < size)
+def _pick(points: DataFrame, count: int, purpose: str) -> pa.Table:
+    """At most `count` pseudo-random points, for choosing parameters. No result comes from a sample."""
+    return points.orderBy(F.xxhash64("id", F.lit(purpose))).limit(count).toArrow()
 
 
 def _fit_centres(training: DataFrame, n_cells: int, width: int) -> np.ndarray:
-    seeds = training.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
-    centres = directions(seeds["vector"], width)
+    centres = directions(_pick(training, n_cells, "seeds")["vector"], width)
     for _ in range(_TRAINING_ITERATIONS):
         means = centroids(_with_cell(training, centres), "cell", "vector", width)
         ordered = means.select("cell", "centroid").toArrow().sort_by("cell")
@@ -107,7 +108,7 @@ def _probes_needed(index: DataFrame, cells: Cells, sample: pa.Table, k: int, rec
     width = cells.centres.shape[1]
     queries = index.sparkSession.createDataFrame(sample)
     truth = top_matches(index.select("id", "vector"), queries, width, k + 1)
-    others = F.broadcast(truth.where(F.col("query_id") != F.col("match_id")))
+    others = broadcast_if_small(truth.where(F.col("query_id") != F.col("match_id")), len(sample) * (k + 1))
     found = index.join(others, F.col("id") == F.col("match_id")).select("query_id", "cell").toArrow()
 
     sample = sample.sort_by("id")
@@ -152,7 +153,7 @@ def _search(
                 yield routed.append_column("task", task.astype(np.int32))
 
     def search_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _search_block(shared.value, visitors, members.sort_by("cell"), k)
+        return _search_block(shared.value, visitors, members, k)
 
     home = arrow_column(tasks_of_home_block, "first int, last int", "cell", F.xxhash64("id"))
     stored = index.withColumn("_home", home).select(
@@ -172,19 +173,13 @@ def _search(
 def _search_block(cells: Cells, visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Choose candidates in single precision, then compute their cosines in double."""
     width = cells.centres.shape[1]
-    visitor_ids, visiting = unit_vectors(visitors["id"], visitors["vector"], width)
-    member_ids, stored = unit_vectors(members["id"], members["vector"], width)
-    best = cells.search(
-        visiting.astype(np.float32),
-        visitors["reach"].to_numpy(),
-        stored.astype(np.float32),
-        members["cell"].to_numpy(),
-        k + 1,
-    )
+    visiting, stored = to_matrix(visitors["vector"], width), to_matrix(members["vector"], width)
+    best = cells.search(visiting, visitors["reach"].to_numpy(), stored, members["cell"].to_numpy(), k + 1)
     visitor, member = np.nonzero(best >= 0)[0], best[best >= 0]
     cosines = np.empty(len(member))
     for step in score_steps(len(member), width):
-        cosines[step] = np.vecdot(visiting[visitor[step]], stored[member[step]])
-    ids, neighbour_ids = visitor_ids[visitor], member_ids[member]
+        a, b = visiting[visitor[step]].astype(np.float64), stored[member[step]].astype(np.float64)
+        cosines[step] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    ids, neighbour_ids = visitors["id"].to_numpy()[visitor], members["id"].to_numpy()[member]
     hits = pa.table({"id": ids, "neighbour_id": neighbour_ids, "cosine": cosines.clip(-1, 1)})
     return hits.filter(ids != neighbour_ids)

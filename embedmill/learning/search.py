@@ -49,7 +49,7 @@ def top_matches(
     def find_candidates(batches: Batches) -> Batches:
         for batch in short_batches(batches, _BATCH_ROWS):
             batch = batch.sort_by("id")
-            ids, directions = unit_vectors(batch["id"], to_vectors(batch["content"]), width)
+            ids, directions = _unit_vectors(batch["id"], to_vectors(batch["content"]), width)
             if len(ids) > 0:
                 yield from (_best_in_batch(ids, directions, block, k) for block in side.blocks())
 
@@ -66,7 +66,7 @@ def _best_in_batch(
     ids: np.ndarray, directions: np.ndarray, queries: pa.RecordBatch, k: int
 ) -> pa.RecordBatch:
     """Each query's `k` best among ascending `ids`; there are so few that the sort key fits 32 bits."""
-    query_ids, query_directions = unit_vectors(queries["id"], queries["vector"], directions.shape[1])
+    query_ids, query_directions = _unit_vectors(queries["id"], queries["vector"], directions.shape[1])
     cosines = query_directions @ directions.T
     scores = np.rint(cosines * _SCORE_SCALE).astype(np.int32)
     worse_is_greater = np.arange(len(ids), dtype=np.int32) - scores * len(ids)
@@ -82,7 +82,7 @@ def _best_in_batch(
     )
 
 
-def unit_vectors(ids: pa.Array, vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _unit_vectors(ids: pa.Array, vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The id and, in double precision, the direction of every vector that has one."""
     ids = ids.filter(vectors.is_valid()).to_numpy().astype(np.int64)
     matrix = to_matrix(vectors.drop_null(), width).astype(np.float64)

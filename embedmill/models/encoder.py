@@ -1,14 +1,14 @@
 """What a sentence encoder is, and how a task feeds one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import Protocol, runtime_checkable
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import from_matrix, list_offsets, steps
+from embedmill.arrays import from_matrix, list_offsets, steps, to_matrix
 from embedmill.models.vocabulary import Vocabulary
 from embedmill.models.wordpiece import tokenizer_for
 
@@ -20,7 +20,6 @@ Encoder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Maps word ids, mask and type ids, each `int32[sentences, length]`, to `[sentences, width]`."""
 
 
-@runtime_checkable
 class EncoderLoader(Protocol):
     """A hashable description of a model that each Python worker loads once."""
 
@@ -62,14 +61,8 @@ class EncoderConfig:
         return self.max_seq_len - SPECIAL_TOKENS_PER_SENTENCE
 
 
-@lru_cache(maxsize=4)
-def _load(loader: EncoderLoader) -> Encoder:
-    return loader.load()
-
-
 def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
     """One vector per list of token ids. Sentences of similar length share a call of the model."""
-    model = _load(config.encoder) if isinstance(config.encoder, EncoderLoader) else config.encoder
     offsets = list_offsets(sentences)
     token_ids = sentences.flatten().to_numpy()
     lengths = np.minimum(np.diff(offsets), config.max_pieces)
@@ -78,13 +71,20 @@ def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
         longest_first = batch.start + np.argsort(-lengths[batch], kind="stable")
         for step in steps(len(longest_first), config.chunk_size):
             chunk = longest_first[step]
-            output = model(*_pack(token_ids, offsets[chunk], lengths[chunk], config.vocabulary))
-            if np.shape(output) != (len(chunk), config.width):
-                raise ValueError(
-                    f"Encoder '{config.name}' returned shape {np.shape(output)} for "
-                    f"{len(chunk)} sentences, but its configured width is {config.width}."
-                )
-            vectors[chunk] = output
+            inputs = _pack(token_ids, offsets[chunk], lengths[chunk], config.vocabulary)
+            vectors[chunk] = _call_model(inputs, config)
+    return vectors
+
+
+def encode_packed(inputs: Sequence[pa.ListArray], config: EncoderConfig) -> np.ndarray:
+    """One vector per row of padded word ids, mask and type ids. Rows of one length share a call."""
+    lengths = np.diff(list_offsets(inputs[0]))
+    vectors = np.empty((len(lengths), config.width), np.float32)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        for step in steps(len(rows), config.chunk_size):
+            chunk = [to_matrix(column.take(rows[step]), length) for column in inputs]
+            vectors[rows[step]] = _call_model(chunk, config)
     return vectors
 
 
@@ -119,6 +119,22 @@ def embed(documents: pa.ListArray, config: EncoderConfig) -> pa.ListArray:
     return encode_and_average(tokens, config)
 
 
+def _call_model(inputs: Sequence[np.ndarray], config: EncoderConfig) -> np.ndarray:
+    model = config.encoder if callable(config.encoder) else _load(config.encoder)
+    output = model(*inputs)
+    if np.shape(output) != (len(inputs[0]), config.width):
+        raise ValueError(
+            f"Encoder '{config.name}' returned shape {np.shape(output)} for {len(inputs[0])} "
+            f"sentences, but its configured width is {config.width}."
+        )
+    return output
+
+
+@lru_cache(maxsize=4)
+def _load(loader: EncoderLoader) -> Encoder:
+    return loader.load()
+
+
 def _pack(
     token_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ Running text repeats its words, so a worker works out each space-separated span
 remembers the answer as raw bytes. A text's result is the concatenation of those answers.
 """
 
+import string
 import unicodedata
 from array import array
 from collections import Counter
@@ -12,22 +13,53 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from embedmill.arrays import list_offsets, regroup, unpack_lists
 from embedmill.models.vocabulary import Vocabulary
 
 MAX_WORD_LENGTH = 100
 
-# The blocks of CJK ideographs, then the ASCII symbols and Unicode punctuation.
-_IDEOGRAPHS = (
-    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
-    r"\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f"
-)
-_PUNCTUATION = r"!-/:-@\[-`{-~\p{P}"
-_WORD = regex.compile(rf"[{_IDEOGRAPHS}{_PUNCTUATION}]|[^{_IDEOGRAPHS}{_PUNCTUATION}\s]+")
-_INVISIBLE = regex.compile(r"(?![\t\n\r])[\p{Cc}\p{Cf}\p{Co}\ufffd]")
-_ACCENT = regex.compile(r"\p{Mn}")
+# The Unicode blocks of CJK ideographs, as first and last code point.
+_IDEOGRAPHS = [
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x2A6DF),
+    (0x2A700, 0x2CEAF),
+    (0x2F800, 0x2FA1F),
+]
+
+
+class _CharacterTable(dict):
+    """A table for `str.translate` that asks a rule about each character it has not met."""
+
+    def __init__(self, rule: Callable[[str], str]):
+        self._rule = rule
+
+    def __missing__(self, code_point: int) -> str:
+        return self.setdefault(code_point, self._rule(chr(code_point)))
+
+
+def _drop_invisible(char: str) -> str:
+    is_invisible = unicodedata.category(char) in ("Cc", "Cf", "Co") or char == "\N{REPLACEMENT CHARACTER}"
+    return "" if is_invisible and char not in "\t\n\r" else char
+
+
+def _fold_or_isolate(char: str) -> str:
+    category = unicodedata.category(char)
+    is_ideograph = any(first <= ord(char) <= last for first, last in _IDEOGRAPHS)
+    if category.startswith("P") or char in string.punctuation or is_ideograph:
+        return f" {char} "
+    return "" if category == "Mn" else char.lower()
+
+
+_VISIBLE = _CharacterTable(_drop_invisible)
+_FOLDED = _CharacterTable(_fold_or_isolate)
+
+
+def _normalized_words(span: str) -> list[str]:
+    """In lower case and without accents. Each punctuation mark or ideograph is a word alone."""
+    return unicodedata.normalize("NFD", span.translate(_VISIBLE)).translate(_FOLDED).split()
 
 
 class _SpanMemo(dict):
@@ -54,15 +86,6 @@ class _SpanMemo(dict):
         return [b"".join(map(answer, text.split(b" "))) for text in raw]
 
 
-def _normalized_words(span: str) -> list[str]:
-    """In lower case and without accents. Each punctuation mark or ideograph is a word alone."""
-    if span.isascii() and span.isprintable():
-        return [span.lower()] if span.isalnum() else _WORD.findall(span.lower())
-    plain = _ACCENT.sub("", unicodedata.normalize("NFD", _INVISIBLE.sub("", span)))
-    # Characters are lowered one by one, since `str.lower` treats a final sigma differently.
-    return _WORD.findall("".join(map(str.lower, plain)))
-
-
 def _spaced(words: list[str]) -> bytes:
     return "".join([f"{word} " for word in words]).encode()
 
@@ -82,10 +105,12 @@ class Tokenizer:
     """Covers words with the longest pieces that fit, from the left."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ids = {piece: number for number, piece in enumerate(vocabulary.pieces)}
+        ids = {piece: array("i", [number]).tobytes() for number, piece in enumerate(vocabulary.pieces)}
+        continuing = {piece[2:]: ids[piece] for piece in ids if piece.startswith("##")}
+        self._first_pieces = ids, max(map(len, ids))
+        self._later_pieces = continuing, max(map(len, continuing), default=0)
         self._starts_word = np.array([not piece.startswith("##") for piece in vocabulary.pieces])
-        self._longest_piece = max(map(len, vocabulary.pieces))
-        self._unknown = array("i", [vocabulary.unk_id]).tobytes()
+        self._unknown = ids["[UNK]"]
         cover = lru_cache(maxsize=1 << 17)(self._cover)
         self._token_ids = _SpanMemo(lambda words: b"".join(map(cover, words)))
         self._unknown_words = _SpanMemo(
@@ -113,16 +138,16 @@ class Tokenizer:
     def _cover(self, word: str) -> bytes:
         if len(word) > MAX_WORD_LENGTH:
             return self._unknown
-        found, marker = [], ""
+        found, (ids, longest) = b"", self._first_pieces
         while word:
-            for length in range(min(len(word), self._longest_piece), 0, -1):
-                if (number := self._ids.get(marker + word[:length])) is not None:
-                    break
-            else:
+            piece = word[:longest]
+            while piece and piece not in ids:
+                piece = piece[:-1]
+            if not piece:
                 return self._unknown
-            found.append(number)
-            word, marker = word[length:], "##"
-        return array("i", found).tobytes()
+            found += ids[piece]
+            word, (ids, longest) = word[len(piece) :], self._later_pieces
+        return found
 
 
 @lru_cache(maxsize=4)

@@ -9,6 +9,7 @@ from embedmill.functions.embeddings import (
     embedding_per_field,
     embedding_per_model,
     mean_of_sentence_vectors,
+    packed_sentence_vector,
     sentence_embedding,
     sentence_vector,
     sum_of_sentence_vectors,
@@ -75,6 +76,12 @@ def encode_sentences(
     return rows.withColumn("pooled_output", sentence_vector(tokens_col, config))
 
 
+def encode_packed_inputs(packed: DataFrame, config: EncoderConfig) -> DataFrame:
+    """Replace the three arrays that `pack_inputs` builds by the encoder's `pooled_output`."""
+    inputs = ["input_word_ids", "input_mask", "input_type_ids"]
+    return packed.withColumn("pooled_output", packed_sentence_vector(*inputs, config)).drop(*inputs)
+
+
 def embed_sentences(
     documents: DataFrame, config: EncoderConfig, text_col: str = "summary"
 ) -> DataFrame:

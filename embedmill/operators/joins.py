@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embedmill.cluster import broadcast_if_small, measured_checkpoint
+
 _SALTS = 4096
 
 
@@ -13,10 +15,13 @@ def without_match(rows: DataFrame, others: DataFrame, on: str, salt: Sequence[st
 
     The `salt` columns must vary among rows of one value. Each distinct pair of value and salt
     bucket is looked up once, and the rows join that verdict, so a frequent value is spread out.
+    If few pairs are unmatched, the rows are not shuffled at all.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt), F.lit(_SALTS)))
     unmatched = salted.select(on, "_salt").distinct().join(others.select(on).distinct(), on, "anti")
-    return salted.join(unmatched, [on, "_salt"], "semi").select(rows.columns)
+    unmatched, found = measured_checkpoint(unmatched)
+    kept = salted.join(broadcast_if_small(unmatched, found["count"]), [on, "_salt"], "semi")
+    return kept.select(rows.columns)
 
 
 def content_digest(*texts: Column | str) -> Column:

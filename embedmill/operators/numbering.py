@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from embedmill.cluster import task_count
+
 MAX_WINDOW_ROWS = 20_000
 _PARTS = 1000
 
@@ -34,7 +36,8 @@ def number_within(
     if not large:
         return result
     stretch_rows = max(max_window_rows // 4, max(large.values()) // _PARTS, 1)
-    numbered = _number_by_stretch(rows.where(is_large), group, order, stretch_rows)
+    tasks = task_count(rows.sparkSession, sum(large.values()))
+    numbered = _number_by_stretch(rows.where(is_large), group, order, stretch_rows, tasks)
     return result.unionByName(then(numbered))
 
 
@@ -45,7 +48,7 @@ def _largest_groups(rows: DataFrame, group: str, min_rows: int) -> dict:
 
 
 def _number_by_stretch(
-    rows: DataFrame, group: str, order: Sequence[str], stretch_rows: int
+    rows: DataFrame, group: str, order: Sequence[str], stretch_rows: int, tasks: int
 ) -> DataFrame:
     *leading, last = order
     stretch = [group, *leading, "_stretch"]
@@ -62,6 +65,7 @@ def _number_by_stretch(
     in_stretch = F.row_number().over(Window.partitionBy("_key").orderBy(last))
     return (
         cut.withColumn("_key", F.struct(stretch))
+        .repartition(tasks, "_key")
         .join(offsets, "_key")
         .select(*rows.columns, (F.col("_offset") + in_stretch - 1).alias("position"))
     )

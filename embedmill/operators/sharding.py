@@ -1,13 +1,12 @@
 """Spread rows evenly over a fixed number of shards, with one shuffle and no global ordering.
 
-A row's key is hashed to a group of a few shards, and each group deals its rows out in key order.
-So a row's shard depends on the data alone. It stays the same when a task is retried, or when a run
-is restarted on another cluster.
+A row's shard depends on the data alone. It stays the same when a task is retried, or when a run is
+restarted on another cluster. Every function here leaves each shard within one partition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.cluster import task_count
@@ -17,6 +16,7 @@ RECORDS_PER_SHARD = 50
 # A group is meant to get at least this many rows. The chance that hashing gives it twice its share,
 # and its shards twice theirs, is below 1e-33.
 _MIN_GROUP_ROWS = 200
+_MAX_ALL_TO_ALL_TASKS = 50_000
 
 
 def shard_count(row_count: int, records_per_shard: int = RECORDS_PER_SHARD) -> int:
@@ -32,7 +32,7 @@ def assign_shards(
     records_per_shard: int = RECORDS_PER_SHARD,
     total_rows: int | None = None,
 ) -> DataFrame:
-    """Add `shard_id` and `num_shards`, and leave each shard within one partition.
+    """Add `shard_id` and `num_shards`.
 
     The `key` columns must identify a row. Shards are sized for `total_rows`, which are counted if
     the caller does not know them.
@@ -44,6 +44,18 @@ def assign_shards(
     return dealt.select(*rows.columns, "shard_id", "num_shards")
 
 
+def cut_into_shards(rows: DataFrame, position: Column, records_per_shard: int, total_rows: int) -> DataFrame:
+    """Add `shard_id` to rows that have distinct positions from 0 up to `total_rows`.
+
+    Neighbours share a shard. So if the input is roughly in order of position, each of its partitions
+    feeds only a few tasks, however large the job is.
+    """
+    num_shards = shard_count(total_rows, records_per_shard)
+    tasks = min(task_count(rows.sparkSession, total_rows), num_shards)
+    cut = rows.withColumn("shard_id", F.floor(position / records_per_shard))
+    return cut.repartitionById(tasks, F.floor(F.col("shard_id") * tasks / num_shards).cast("int"))
+
+
 def deal_into_shards(
     rows: DataFrame,
     key: Sequence[str],
@@ -51,14 +63,17 @@ def deal_into_shards(
     total_rows: int,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `shard_id` to rows that carry their `num_shards`, separately for each value of `per`."""
+    """Add `shard_id` to rows that carry their `num_shards`, separately for each value of `per`.
+
+    A row's key is hashed to a group of a few shards, and each group deals its rows out in key order.
+    """
     shards_per_group = shard_count(_MIN_GROUP_ROWS, records_per_shard)
     num_shards, group = F.col("num_shards"), F.col("_group")
     num_groups = F.greatest(F.floor(num_shards / shards_per_group), F.lit(1))
     # Group g owns the shards g, g + num_groups, g + 2 * num_groups and so on.
     shards_in_group = F.ceil((num_shards - group) / num_groups)
 
-    tasks = task_count(rows.sparkSession, total_rows)
+    tasks = min(task_count(rows.sparkSession, total_rows), _MAX_ALL_TO_ALL_TASKS)
     first_task = F.hash(*per) if per else F.lit(0)
     turn = F.row_number().over(Window.partitionBy("_task", *per, group).orderBy(*key)) - 1
     return (

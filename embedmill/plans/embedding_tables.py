@@ -11,35 +11,35 @@ from embedmill.operators.joins import content_digest
 from embedmill.operators.parsing import TextLayout
 from embedmill.schemas import EMBEDDING
 from embedmill.sources.keyed_table import PATCH_COL, KeyedTable
-from embedmill.sources.quarantine import quarantine
 
 _RECENCY = ["revised_at", "revision_id"]
 _DIGEST = "summary_digest"
 
 
 class LineEmbeddingTable:
-    """Embeddings of the lines of text files, each traceable to its `file_name` and `line_no`."""
+    """Embeddings of the lines of text files, each traceable to its `file_name` and `line_no`.
+
+    The folder holds two tables: the `records`, and a `quarantine` of the malformed lines.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.stored = KeyedTable(spark, path, key="file_name")
-
-    def load(
-        self,
-        lines: DataFrame,
-        config: EncoderConfig,
-        quarantine_folder: str,
-        layout: TextLayout = TextLayout(),
-    ) -> None:
-        """Embed the numbered lines of whole files, replacing what is stored for those files."""
+        self.records = KeyedTable(spark, f"{path}/records", key="file_name")
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", key="file_name")
+
+    def load(self, lines: DataFrame, config: EncoderConfig, layout: TextLayout = TextLayout()) -> None:
+        """Embed the numbered lines of whole files, replacing all that is stored for those files."""
         lines = lines.select("file_name", "line_no", "line_text")
-        quarantine(layout.malformed(lines), quarantine_folder)
         embedded = embed_documents(layout.records(lines).withColumnRenamed("genre", "label"), config)
-        # One row without a line number per file clears a file that no longer has any record.
-        markers = lines.select("file_name").distinct()
-        self.stored.replace(embedded.unionByName(markers, allowMissingColumns=True))
+        # A row without a line number names each file, so that one with nothing to store is cleared.
+        markers = lines.where(F.col("line_no") == 1).select("file_name").repartition("file_name")
+        for table, rows in [(self.quarantine, layout.malformed(lines)), (self.records, embedded)]:
+            table.replace(rows.unionByName(markers, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
-        return self.stored.read().where(F.col("line_no").isNotNull())
+        return self.records.read().where(F.col("line_no").isNotNull())
+
+    def malformed(self) -> DataFrame:
+        return self.quarantine.read().where(F.col("line_no").isNotNull())
 
 
 class DocumentEmbeddingTable:

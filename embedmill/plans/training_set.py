@@ -6,7 +6,7 @@ its number of shards. Calling it again with the same `Run` finishes whatever is
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import measured_checkpoint
@@ -15,12 +15,13 @@ from embedmill.models.encoder import EncoderConfig, embed
 from embedmill.operators.features import require_text_columns
 from embedmill.operators.joins import content_digest, without_match
 from embedmill.operators.parsing import TextLayout
+from embedmill.operators.sharding import cut_into_shards
 from embedmill.schemas import EMBEDDING, TEXT_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import Run, run_stamp_of
 from embedmill.sources.text import NumberedLines, read_numbered_lines
 from embedmill.sources.tfrecord_reader import faults, good_examples, scan_examples
-from embedmill.sources.tfrecord_writer import write_tfrecords
+from embedmill.sources.tfrecord_writer import Transforms, write_shards, write_tfrecords
 
 
 def text_to_tfrecords(
@@ -48,9 +49,10 @@ def lines_to_tfrecords(
 ) -> int:
     """`text_to_tfrecords` for lines that are already numbered."""
     quarantine(layout.malformed(lines.rows), quarantine_folder, run.prefix + run.stamp)
-    records = layout.records(lines.rows).withColumn("_file", F.xxhash64("file_path"))
-    key = ["_file", "line_no"]
-    return table_to_tfrecords(records, run, config, "summary", "genre", key, lines.total)
+    records = layout.records(lines.rows)
+    sharded = cut_into_shards(records, F.col("position"), run.records_per_shard, lines.total)
+    features = _features("summary", "genre")
+    return write_shards(sharded, run, features, ["position"], lines.total, _encoding(config))
 
 
 def table_to_tfrecords(
@@ -64,14 +66,8 @@ def table_to_tfrecords(
 ) -> int:
     """Write one record per row of any table. `key` and `total_rows` are as in `write_tfrecords`."""
     require_text_columns(rows, text_col, label_col)
-    features = [
-        F.col(text_col).alias("summary"),
-        F.col(label_col).alias("label"),
-        sentences(text_col).alias(EMBEDDING),
-    ]
     needed = rows.select(*dict.fromkeys([text_col, label_col, *(key or [])]))
-    encoding = {EMBEDDING: partial(embed, config=config)}
-    return write_tfrecords(needed, run, features, key, total_rows, encoding)
+    return write_tfrecords(needed, run, _features(text_col, label_col), key, total_rows, _encoding(config))
 
 
 def export_missing_records(
@@ -113,3 +109,13 @@ def reembed_tfrecords(
     quarantine(faults(scanned), quarantine_folder, run.prefix + run.stamp)
     key, total = ["file_name", "record_idx"], found["count"] - found["faults"]
     return table_to_tfrecords(good_examples(scanned), run, config, "summary", "label", key, total)
+
+
+def _features(text_col: str, label_col: str) -> list[Column]:
+    """A record's columns. The embedding's holds the sentences until `_encoding` replaces them."""
+    text, label = F.col(text_col).alias("summary"), F.col(label_col).alias("label")
+    return [text, label, sentences(text_col).alias(EMBEDDING)]
+
+
+def _encoding(config: EncoderConfig) -> Transforms:
+    return {EMBEDDING: partial(embed, config=config)}

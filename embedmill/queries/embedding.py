@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import new_folder
+from embedmill.cluster import checkpoint, new_folder
 from embedmill.models import EncoderConfig, OrderProbeEncoder
-from embedmill.operators import embedding
+from embedmill.operators import batching, embedding, features, pooling
 from embedmill.queries.film_data import FilmData
 from embedmill.schemas import EMBEDDING
 
@@ -17,6 +17,27 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedded.select("doc_id", "label", "summary_num_sentences", EMBEDDING)
 
 
+def embed_documents_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's small-model embedding, with each step as a table of sentences.
+
+    Splitting, tokenizing, packing, encoding and pooling are separate operators here, so any of them
+    can be stored, inspected or moved to other hardware. `embed_documents` is the fast form.
+    """
+    data = FilmData(spark, data_dir)
+    config = data.encoder("small")
+    sentences = features.split_sentences(data.films().select("doc_id", "summary"))
+    tokens = features.tokenize(sentences, config.vocabulary).select("doc_id", "sent_idx", "token_ids")
+    packed = batching.pack_inputs(checkpoint(tokens), config.vocabulary)
+    vectors = embedding.encode_packed_inputs(packed, config)
+    pooled = pooling.mean_pool(vectors, ["doc_id"], "pooled_output", config.width)
+    return data.table("film_summaries").join(pooled, "doc_id", "left").select(
+        "doc_id",
+        F.col("genre").alias("label"),
+        F.coalesce("n_vectors", F.lit(0)).cast("int").alias("summary_num_sentences"),
+        F.col("mean_vector").alias(EMBEDDING),
+    )
+
+
 def embed_title_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's title and summary, each embedded on its own under the small model."""
     data = FilmData(spark, data_dir)

@@ -15,13 +15,16 @@ _SENTENCE_VECTORS = """(
     FROM embedded_values GROUP BY key, sent_idx
 )"""
 
-EMBED_DOCUMENTS = f"""
-WITH RECURSIVE {FILM_TEXTS}, {TOKENS}, {embeddings("base")}
+_EMBEDDED_FILMS = """
 SELECT key AS doc_id, label, coalesce(num_sentences, 0) AS summary_num_sentences,
        embedding AS summary_average_embeddings
 FROM texts LEFT JOIN embedded USING (key)
 """
 
+EMBED_DOCUMENTS = f"WITH RECURSIVE {FILM_TEXTS}, {TOKENS}, {embeddings('base')} {_EMBEDDED_FILMS}"
+
+EMBED_DOCUMENTS_STEPWISE = f"WITH RECURSIVE {FILM_TEXTS}, {TOKENS}, {embeddings('small')} {_EMBEDDED_FILMS}"
+
 EMBED_TITLE_AND_SUMMARY = f"""
 WITH RECURSIVE texts AS (
     SELECT 'movie' || doc_id AS key, movie AS text FROM film_summaries

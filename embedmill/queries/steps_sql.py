@@ -130,14 +130,20 @@ def input_ids(max_seq_len: int = 512) -> str:
 def embeddings(model_name: str, max_seq_len: int = 512, name: str = "embedded") -> str:
     """From `tokens`: `<name>_values(key, sent_idx, dim, value)` and `<name>(key, embedding)`."""
     return f"""
-{name}_values AS (
-    SELECT key, sent_idx, dim, greatest(least(sum(weight), 1), -1) AS value
-    FROM (SELECT key, sent_idx, unnest({input_ids(max_seq_len)}) AS piece_no FROM tokens)
-    JOIN (
+{name}_dimensions AS (
+    SELECT dim, list(weight ORDER BY piece_no) AS by_piece
+    FROM (
         SELECT piece_no, generate_subscripts(weights, 1) AS dim, unnest(weights) AS weight
         FROM encoder_weights WHERE model_name = '{model_name}'
-    ) USING (piece_no)
-    GROUP BY key, sent_idx, dim
+    )
+    GROUP BY dim
+),
+{name}_values AS (
+    SELECT key, sent_idx, dim, greatest(least(list_sum(list_select(by_piece, places)), 1), -1) AS value
+    FROM (
+        SELECT key, sent_idx, [id + 1::BIGINT FOR id IN {input_ids(max_seq_len)} IF id >= 0] AS places
+        FROM tokens
+    ), {name}_dimensions
 ),{averages(name)}"""
 
 

@@ -9,19 +9,15 @@ from embedmill.queries.film_data import FilmData
 from embedmill.schemas import EMBEDDING
 
 
-def text_to_embedding_table(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def text_to_embedding_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store an embedding for every corpus line, load the longest file anew, and return the table."""
     data = FilmData(spark, data_dir)
-    output = output or new_folder(spark, "line-embeddings")
-    table = LineEmbeddingTable(spark, f"{output}/table")
+    table = LineEmbeddingTable(spark, output or new_folder(spark, "line-embeddings"))
     lines, config = data.lines(heavy_work=True), data.encoder("base")
-    table.load(lines, config, f"{output}/quarantine")
+    table.load(lines, config)
     sizes = data.lines().groupBy("file_name").count()
     if longest := sizes.orderBy(F.desc("count"), "file_name").first():
-        again = lines.where(F.col("file_name") == longest.file_name)
-        table.load(again, config, f"{output}/quarantine")
+        table.load(lines.where(F.col("file_name") == longest.file_name), config)
     return table.read().select("file_name", "line_no", "label", "summary_num_sentences", EMBEDDING)
 
 

@@ -97,28 +97,26 @@ def estimate_run_size(
     layout: TextLayout = TextLayout(),
     records_per_shard: int = RECORDS_PER_SHARD,
     max_seq_len: int = MAX_SEQ_LEN,
-    sample_records: int = 5000,
+    sample_lines: int = 8000,
     max_relative_error: float = 0.01,
 ) -> DataFrame:
     """One row with a run's exact line, shard, record and byte counts, and its estimated encoder work.
 
-    `est_sentences` and `est_slots` come from about `sample_records` records, drawn in proportion to
+    `est_sentences` and `est_slots` come from about `sample_lines` lines, drawn in proportion to
     their size, so the few very long ones are all taken (Horvitz and Thompson 1952). The sample
     grows until the standard errors are below `max_relative_error`.
     """
-    records = layout.records(lines).withColumn("_bytes", F.octet_length("summary"))
-    n_lines = lines.count()
-    n_records, n_bytes = records.agg(F.count("*"), F.coalesce(F.sum("_bytes"), F.lit(0))).first()
+    n_lines, line_bytes, n_records, n_bytes = _exact_sizes(lines, layout)
     while True:
-        chance = F.least(F.col("_bytes") * (sample_records / max(n_bytes, 1)), F.lit(1.0))
-        tasks = task_count(lines.sparkSession, min(sample_records, n_records))
-        found = _estimate(records, chance, tasks, vocabulary, max_seq_len)
-        if all(
-            math.sqrt(found[f"{name}_variance"]) <= max_relative_error * found[name]
-            for name in _ESTIMATED
-        ):
+        tasks = task_count(lines.sparkSession, min(sample_lines, n_lines))
+        sample = layout.records(_draw_by_size(lines, sample_lines / max(line_bytes, 1)))
+        found = _estimate(sample.repartition(tasks), vocabulary, max_seq_len)
+        # A sample without a sentence says nothing, unless it had to include every line.
+        errors = (found[f"{name}_variance"] ** 0.5 / found[name] for name in _ESTIMATED if found[name])
+        error = max(errors, default=1.0)
+        if error <= max_relative_error or sample_lines >= line_bytes:
             break
-        sample_records *= 8
+        sample_lines = math.ceil(2 * sample_lines * (error / max_relative_error) ** 2)
     figures = {
         "n_lines": n_lines,
         "num_shards": shard_count(n_lines, records_per_shard),
@@ -130,15 +128,24 @@ def estimate_run_size(
     return lines.sparkSession.range(1, numPartitions=1).select(columns)
 
 
-def _estimate(
-    records: DataFrame, chance: Column, tasks: int, vocabulary: Vocabulary, max_seq_len: int
-) -> Row:
+def _exact_sizes(lines: DataFrame, layout: TextLayout) -> Row:
+    """The number and bytes of all lines, then the number of records and the bytes of their texts."""
+    line_sizes = lines.select(F.octet_length("line_text").alias("line"))
+    text_sizes = layout.records(lines).select(F.octet_length("summary").alias("text"))
+    sizes = line_sizes.unionByName(text_sizes, allowMissingColumns=True)
+    return sizes.agg(F.count("line"), F.sum("line"), F.count("text"), F.sum("text")).fillna(0).first()
+
+
+def _draw_by_size(lines: DataFrame, chance_per_byte: float) -> DataFrame:
+    """A repeatable sample of lines, each with the `_chance` that it had."""
     draw = F.shiftrightunsigned(F.xxhash64("file_name", "line_no"), 11) / 2**53
+    chance = F.least(F.octet_length("line_text") * chance_per_byte, F.lit(1.0))
+    return lines.withColumn("_chance", chance).where(draw < F.col("_chance"))
+
+
+def _estimate(records: DataFrame, vocabulary: Vocabulary, max_seq_len: int) -> Row:
     sample = (
-        records.where(draw < chance)
-        .select("summary", chance.alias("_chance"))
-        .repartition(tasks)
-        .withColumn("_lengths", token_count_per_sentence(sentences("summary"), vocabulary))
+        records.withColumn("_lengths", token_count_per_sentence(sentences("summary"), vocabulary))
         .withColumn("sentences", F.array_size("_lengths"))
         .withColumn("slots", sum_over("_lengths", lambda n: input_length(n, max_seq_len)))
     )

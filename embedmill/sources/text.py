@@ -5,20 +5,27 @@ the start of a file.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from embedmill.cluster import broadcast_if_small, measured_checkpoint
 from embedmill.functions.fields import DELIMITER, is_blank, split_fields, without_carriage_return
 
 _SPLIT = ["file_path", "_split_start", "_split_length"]
+_FILE_GROUPS = 32
 
 
 class NumberedLines(NamedTuple):
-    """`file_path`, `file_name`, `line_no` (from 1) and `line_text`, and how many lines there are."""
+    """The lines of some files, and how many there are in `total`.
+
+    `rows` has `file_name`, `line_no` (from 1 in each file), `line_text` and `position`, which counts
+    from 0 through all the files in an order that depends only on their paths.
+    """
 
     rows: DataFrame
     total: int
@@ -28,24 +35,22 @@ def read_lines(
     spark: SparkSession, path: str | Sequence[str], skip_header_lines: int = 0
 ) -> DataFrame:
     """The numbered lines of text files, without the first `skip_header_lines` of each file."""
-    return read_numbered_lines(spark, path).rows.where(F.col("line_no") > skip_header_lines)
+    lines = read_numbered_lines(spark, path).rows.drop("position")
+    return lines.where(F.col("line_no") > skip_header_lines)
 
 
 def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> NumberedLines:
     """All lines of text files. They are counted now and read again when the rows are used."""
     _pin_file_splits(spark)
-    return number_lines(locate_lines(spark.read.text(path, lineSep="\n")))
+    return number_lines(_locate_lines(spark.read.text(path, lineSep="\n")))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
     """The lines of files as they land in a folder. Pass each micro-batch to `number_lines`."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return locate_lines(reader.text(folder, lineSep="\n"))
+    return _locate_lines(reader.text(folder, lineSep="\n"))
 
 
-def locate_lines(scan: DataFrame) -> DataFrame:
+def _locate_lines(scan: DataFrame) -> DataFrame:
     """The lines of a text scan, each with the file and the split that it came from."""
     return scan.select(
         F.col("_metadata.file_path"),
@@ -61,23 +66,44 @@ def number_lines(located: DataFrame) -> NumberedLines:
     A first pass counts the lines of every split. That gives one row per split, with the number of
     lines before it; a line's number is that offset plus its place in the split.
     """
-    row_id, first_id, n_lines = F.col("_row_id"), F.col("_first_id"), F.col("_n_lines")
     lines = located.withColumn("_row_id", F.monotonically_increasing_id())
-    up_to_split = Window.partitionBy("file_path").orderBy("_split_start")
-    splits, measured = measured_checkpoint(
-        lines.groupBy(_SPLIT)
-        .agg(F.min(row_id).alias("_first_id"), F.count("*").alias("_n_lines"))
-        .withColumn("_lines_before", F.sum(n_lines).over(up_to_split) - n_lines)
-        .withColumn("file_name", _file_name(F.col("file_path"))),
-        lines=F.sum(n_lines),
+    sums = ", ".join(f"sum(if(_group = {group}, _n_lines, 0))" for group in range(_FILE_GROUPS))
+    splits, found = measured_checkpoint(_count_splits(lines), group_lines=F.expr(f"array({sums})"))
+    *group_starts, total = accumulate((count or 0 for count in found["group_lines"]), initial=0)
+    group_start = F.expr(f"array({', '.join(f'{start}L' for start in group_starts)})[_group]")
+    splits = splits.withColumn("_position", group_start + F.col("_before_in_group"))
+
+    place = F.col("_row_id") - F.col("_first_id")
+
+    def counted_from(first: Column) -> Column:
+        # The check encloses the whole sum. Otherwise a filter on it would make the join an inner one.
+        changed = F.raise_error("The text files, or the way they are split, changed after they were counted.")
+        return F.when(place.between(0, F.col("_n_lines") - 1), first + place).otherwise(changed)
+
+    rows = lines.join(broadcast_if_small(splits, found["count"]), _SPLIT, "left").select(
+        "file_name",
+        counted_from(F.col("_before_in_file") + 1).alias("line_no"),
+        "line_text",
+        counted_from(F.col("_position")).alias("position"),
     )
-    place = row_id - first_id
-    line_no = F.when(place.between(0, n_lines - 1), F.col("_lines_before") + place + 1).otherwise(
-        F.raise_error("The text files, or the way they are split, changed after they were counted.")
+    return NumberedLines(rows, total)
+
+
+def _count_splits(lines: DataFrame) -> DataFrame:
+    """One row per split, with the lines before it in its file and in its hashed group of files."""
+
+    def lines_before(*within: str) -> Column:
+        up_to_split = Window.partitionBy(*within).orderBy("file_path", "_split_start")
+        return F.sum("_n_lines").over(up_to_split) - F.col("_n_lines")
+
+    return (
+        lines.groupBy(_SPLIT)
+        .agg(F.min("_row_id").alias("_first_id"), F.count("*").alias("_n_lines"))
+        .withColumn("_group", F.pmod(F.hash("file_path"), F.lit(_FILE_GROUPS)))
+        .withColumn("_before_in_group", lines_before("_group"))
+        .withColumn("_before_in_file", lines_before("_group", "file_path"))
+        .withColumn("file_name", _file_name(F.col("file_path")))
     )
-    numbered = lines.join(broadcast_if_small(splits, measured["count"]), _SPLIT, "left")
-    rows = numbered.select("file_path", "file_name", line_no.alias("line_no"), "line_text")
-    return NumberedLines(rows, measured["lines"] or 0)
 
 
 def read_delimited(
@@ -88,7 +114,7 @@ def read_delimited(
     Quotes and backslashes are ordinary characters. Surplus fields are dropped. A field that is
     missing, empty or not of its type is null, and the rest of its line is kept.
     """
-    lines = locate_lines(spark.read.text(path, lineSep="\n")).where(~is_blank(F.col("line_text")))
+    lines = _locate_lines(spark.read.text(path, lineSep="\n")).where(~is_blank(F.col("line_text")))
     columns = [
         _typed(F.get("_fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(StructType.fromDDL(schema))

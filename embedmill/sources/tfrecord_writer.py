@@ -41,35 +41,47 @@ def write_tfrecords(
 ) -> int:
     """Write each row's `features` as one Example, and return the number of shards.
 
-    A feature named in `transforms` passes through that function in the writing task: after the
-    shuffle, and only for shards that are still missing. If it is the encoder, text is shuffled
-    rather than vectors, and a restarted run does not encode finished shards again.
-
     The `key` columns must identify a row; without them the rows are checkpointed to give them ids.
-    Shards are sized for `total_rows`, by default the number of rows. Empty shards are written too.
+    Shards are sized for `total_rows`, by default the number of rows. For `transforms`, see
+    `write_shards`.
     """
     check_feature_types(rows.select(*features).schema, exempt=transforms or ())
-    spark = rows.sparkSession
     if key is None:
         key = ["_row_id"]
         rows, found = measured_checkpoint(rows.withColumn(*key, F.monotonically_increasing_id()))
         total_rows = found["count"] if total_rows is None else total_rows
     total_rows = rows.count() if total_rows is None else total_rows
-    num_shards = shard_count(total_rows, run.records_per_shard)
-    name = shard_name(run.prefix, F.col("shard_id"), F.lit(num_shards), F.lit(run.stamp))
+    sharded = assign_shards(rows, key, run.records_per_shard, total_rows)
+    return write_shards(sharded, run, features, key, total_rows, transforms)
 
+
+def write_shards(
+    sharded: DataFrame,
+    run: Run,
+    features: Sequence[Column | str],
+    order: Sequence[str],
+    total_rows: int,
+    transforms: Transforms | None = None,
+) -> int:
+    """Write the run's missing shards, empty ones included, from rows that have their `shard_id`.
+
+    A feature named in `transforms` passes through that function in the writing task: after the
+    shuffle, and only for shards that are still missing. If it is the encoder, text is shuffled
+    rather than vectors, and a restarted run does not encode finished shards again.
+    """
+    spark, num_shards = sharded.sparkSession, shard_count(total_rows, run.records_per_shard)
     finished = run.finished_shards(num_shards)
-    if len(finished) == num_shards:
+    n_missing = num_shards - len(finished)
+    if n_missing == 0:
         return num_shards
-    pending = assign_shards(rows, key, run.records_per_shard, total_rows)
     if finished:
-        rows_left = total_rows * (num_shards - len(finished)) // num_shards
-        pending = _excluding(pending, "shard_id", pa.array(finished, pa.int64()))
-        pending = pending.repartition(task_count(spark, rows_left), "shard_id")
-    records = pending.sortWithinPartitions("shard_id", *key).select(name.alias(FILE_COL), *features)
-    if len(finished) + write_files(records, run.folder, transforms) < num_shards:
-        all_names = spark.range(num_shards).toDF("shard_id").select(name.alias(FILE_COL))
-        write_empty_files(all_names, run.folder)
+        tasks = task_count(spark, n_missing * run.records_per_shard)
+        sharded = _excluding(sharded, "shard_id", pa.array(finished)).repartition(tasks, "shard_id")
+
+    name = shard_name(run.prefix, F.col("shard_id"), F.lit(num_shards), F.lit(run.stamp)).alias(FILE_COL)
+    records = sharded.sortWithinPartitions("shard_id", *order).select(name, *features)
+    if write_files(records, run.folder, transforms) < n_missing:
+        write_empty_files(spark.range(num_shards).toDF("shard_id").select(name), run.folder)
     return num_shards
 
 
@@ -83,7 +95,7 @@ def write_files(records: DataFrame, folder: str, transforms: Transforms | None =
     storage.make_folder(folder)
     with storage.staging_folder(folder, shared_folder(records.sparkSession)) as staging:
 
-        def write_shards(batches: Batches) -> Batches:
+        def write_partition(batches: Batches) -> Batches:
             n_files = 0
             for file_name, framed in groupby(_framed_records(batches, transforms or {}), itemgetter(0)):
                 with storage.atomic_output(f"{folder}/{file_name}", staging) as stream:
@@ -92,7 +104,7 @@ def write_files(records: DataFrame, folder: str, transforms: Transforms | None =
                 n_files += 1
             yield pa.record_batch({"n_files": [n_files]})
 
-        written = map_batches(records, write_shards, "n_files long")
+        written = map_batches(records, write_partition, "n_files long")
         return written.agg(F.sum("n_files")).first()[0] or 0
 
 

@@ -4,6 +4,7 @@ Paths are spelled as Spark spells them. `qualified` pins a path to Spark's defau
 that the application and its tasks all mean the same file by it.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -13,19 +14,21 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 _WRITE_BUFFER_BYTES = 1 << 20
 
 
 def qualified(path: str) -> str:
-    """The absolute URI that Spark would read for `path`."""
+    """The absolute URI that Spark would read for `path`. Without a session, paths are local."""
     path = str(path)
     if urlsplit(path).scheme:
         return path.rstrip("/")
-    spark = SparkSession.active()
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    context = SparkContext._active_spark_context
+    if context is None:
+        return f"file:{os.path.abspath(path)}"
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
     return filesystem.makeQualified(hadoop_path).toString()
 
 

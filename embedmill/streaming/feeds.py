@@ -5,10 +5,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.conf import RuntimeConfig
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 # A repeat may come at any time, so state never expires. It has to live on disk, not on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,35 +27,46 @@ class Feed:
         interval: How often to look for files, such as `"1 minute"`. Without it, the job handles
             what has landed and stops.
         max_files_per_trigger: Limits the size of a micro-batch.
+        partitions: The shuffle partitions for this job alone. A job that keeps state stays with
+            the number of its first start.
     """
 
     folder: str
     checkpoint: str
     interval: str | None = None
     max_files_per_trigger: int | None = None
+    partitions: int | None = None
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        limit = {"maxFilesPerTrigger": self.max_files_per_trigger} if self.max_files_per_trigger else {}
+        return spark.readStream.options(**limit)
 
     def read_parquet(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        return self.reader(spark).schema(schema).parquet(self.folder)
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each micro-batch's new or updated rows to `store`, which must tolerate a replay."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        with _defaults(rows.sparkSession, _STATE_SETTINGS):
+        conf = rows.sparkSession.conf
+        settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _temporarily(conf, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a query takes its copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(conf: RuntimeConfig, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to take its own copy of them."""
+    previous = {name: conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

@@ -37,7 +37,7 @@ def stream_text_to_tfrecords(
         run = Run.at(output, stamp, records_per_shard, prefix=f"{stream_id}.{batch_id:06d}")
         lines_to_tfrecords(number_lines(delivery), run, config, quarantine_folder, layout)
 
-    return feed.start(stream_lines(spark, feed.folder, feed.max_files_per_trigger), export)
+    return feed.start(stream_lines(feed.reader(spark), feed.folder), export)
 
 
 def _identity(checkpoint: str, output: str) -> list[str]:

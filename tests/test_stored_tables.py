@@ -81,19 +81,19 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, config, table):
 
 
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
-    stored = LineEmbeddingTable(spark, tmp_path / "table")
+    stored = LineEmbeddingTable(spark, tmp_path)
 
     def load(**files):
         rows = [(name, *line) for name, lines in files.items() for line in enumerate(["head", *lines], 1)]
         lines = spark.createDataFrame(rows, "file_name string, line_no long, line_text string")
-        stored.load(lines, config, tmp_path / "quarantine")
+        stored.load(lines, config)
 
-    load(a=["x ::: It runs!", "y ::: It runs!"], b=["z ::: It runs!"], c=["gone ::: It runs!"])
+    load(a=["x ::: It runs!", "y ::: It runs!", "mended"], b=["z ::: It runs!"], c=["gone ::: It runs!"])
     load(a=["x ::: The cat plays."], c=["malformed"])
     assert_same_rows(
         stored.read(), [("a", 2, "x", "The cat plays.", 1, PLAYS), ("b", 2, "z", "It runs!", 1, RUNS)]
     )
-    assert rows_of(read_quarantine(spark, tmp_path / "quarantine")) == [("c", 2, "malformed")]
+    assert rows_of(stored.malformed()) == [("c", 2, "malformed")]
 
 
 def test_patches_survive_folding_and_compaction(spark, tmp_path):
