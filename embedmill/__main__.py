@@ -1,8 +1,4 @@
-import logging
-
-from embedmill.cli import main
+from embedmill.cli import launch
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("embedmill").setLevel(logging.INFO)
-    raise SystemExit(main())
+    launch()

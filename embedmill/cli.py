@@ -2,12 +2,15 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint
+from embedmill.functions.embeddings import text_embedding
 from embedmill.functions.fields import DELIMITER
 from embedmill.models import EncoderConfig, OnnxEncoder, PieceSumEncoder, Vocabulary
 from embedmill.models.encoder import CHUNK_SIZE, MAX_SEQ_LEN
@@ -35,9 +38,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return options.action(spark, options) or 0
 
 
+def launch() -> None:
+    """`main` as a program: with progress messages, and a one-line message for a bad argument."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        sys.exit(main())
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        logger.error("embedmill: %s", error)
+        sys.exit(2)
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Embed delimited text files and write them as a TFRecord training set."""
-    config, run = _config(options), _run(options)
+    config, run = _config(spark, options), _run(options)
     shards = text_to_tfrecords(spark, options.input, run, config, _quarantine(options), _layout(options))
     logger.info("Run %s is complete with %d shards", run.stamp, shards)
 
@@ -49,7 +63,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         spark,
         feed,
         options.output,
-        _config(options),
+        _config(spark, options),
         _quarantine(options),
         _layout(options),
         options.records_per_shard,
@@ -58,7 +72,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def reembed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write an existing training set again with another encoder."""
-    config, run = _config(options), _run(options)
+    config, run = _config(spark, options), _run(options)
     shards = reembed_tfrecords(shards_in_folder(spark, options.input), run, config, _quarantine(options))
     logger.info("Run %s is complete with %d shards", run.stamp, shards)
 
@@ -77,19 +91,22 @@ def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Verify every run in a folder. The exit status is 1 if a shard is missing or damaged."""
+    """Verify every run in a folder. The exit status is 1 if there is none, or a shard is missing or bad."""
     runs = checkpoint(audit_runs(shards_in_folder(spark, options.input)))
     runs.orderBy("is_sound", "run_stamp").show(_ROWS_SHOWN, truncate=60)
-    return 0 if runs.where(~F.col("is_sound")).isEmpty() else 1
+    return 0 if runs.agg(F.bool_and("is_sound")).first()[0] else 1
 
 
-def _config(options: argparse.Namespace) -> EncoderConfig:
+def _config(spark: SparkSession, options: argparse.Namespace) -> EncoderConfig:
+    """The encoder is tried in one task, so that a bad model fails before any input is read."""
     if options.encoder.endswith(".onnx"):
         encoder = OnnxEncoder.from_file(options.encoder, options.output_name)
     else:
         encoder = PieceSumEncoder.from_table(options.encoder, options.model_name)
     vocabulary = Vocabulary.load(options.vocabulary)
-    return EncoderConfig(encoder, vocabulary, options.width, options.max_seq_len, options.chunk_size)
+    config = EncoderConfig(encoder, vocabulary, options.width, options.max_seq_len, options.chunk_size)
+    spark.range(1, numPartitions=1).select(text_embedding(F.lit("A test."), config)).first()
+    return config
 
 
 def _run(options: argparse.Namespace) -> Run:

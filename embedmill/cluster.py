@@ -3,6 +3,8 @@
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of known size for broadcast; a large one is joined by shuffle instead."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -74,3 +76,19 @@ def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embedmill.cluster import broadcast_if_small, measured_checkpoint, task_count
 from embedmill.functions.embeddings import (
     embedding_per_field,
     embedding_per_model,
@@ -105,37 +106,45 @@ def embed_tokenized(
     document of one part is finished where it is encoded. The parts of a longer one are encoded in
     different tasks, and only their sums are shuffled.
     """
-    parted = rows.withColumn("_part", F.floor(F.col("sent_idx") / sentences_per_part))
-    continued = (
-        parted.where(~F.col("sent_idx").between(0, sentences_per_part - 1))
-        .select("doc_id", F.lit(0).cast("long").alias("_part"), F.lit(True).alias("_continued"))
-        .distinct()
-    )
-    parts = (
-        parted.groupBy("doc_id", "_part")
+    in_first_part = F.col("sent_idx").between(0, sentences_per_part - 1)
+    rows = rows.select("doc_id", "sent_idx", "token_ids")
+    first_parts, later_parts = rows.where(in_first_part), rows.where(~in_first_part)
+    long_ids, found = measured_checkpoint(later_parts.groupBy("doc_id").count(), sentences=F.sum("count"))
+    if found["count"] == 0:
+        return _embed_whole(rows, rows.count(), config)
+
+    long_ids = broadcast_if_small(long_ids, found["count"])
+    short_documents = first_parts.join(long_ids, "doc_id", "anti")
+    long_documents = first_parts.join(long_ids, "doc_id", "semi").unionByName(later_parts)
+    parts = long_documents.withColumn("_part", F.floor(F.col("sent_idx") / sentences_per_part))
+    embedded = _embed_whole(short_documents, rows.count() - found["sentences"], config)
+    return embedded.unionByName(_embed_in_parts(parts, found["sentences"], config))
+
+
+def _gather_tokens(rows: DataFrame, keys: list[str], n_rows: int, config: EncoderConfig) -> DataFrame:
+    return (
+        rows.repartition(task_count(rows.sparkSession, n_rows), *keys)
+        .groupBy(keys)
         .agg(
             F.count("*").alias("num_sentences"),
             F.count_if(token_count("token_ids") > config.max_pieces).alias("n_truncated"),
             F.collect_list(F.coalesce("token_ids", F.array().cast("array<int>"))).alias("_tokens"),
         )
-        .join(continued, ["doc_id", "_part"], "left")
-    )
-    is_whole = (F.col("_part") == 0) & F.col("_continued").isNull()
-    short_documents = parts.where(is_whole).select(
-        "doc_id",
-        "num_sentences",
-        "n_truncated",
-        mean_of_sentence_vectors("_tokens", config).alias("embedding"),
     )
-    return short_documents.unionByName(_embed_in_parts(parts.where(~is_whole), config))
 
 
-def _embed_in_parts(parts: DataFrame, config: EncoderConfig) -> DataFrame:
+def _embed_whole(rows: DataFrame, n_rows: int, config: EncoderConfig) -> DataFrame:
+    documents = _gather_tokens(rows, ["doc_id"], n_rows, config)
+    return documents.withColumn("embedding", mean_of_sentence_vectors("_tokens", config)).drop("_tokens")
+
+
+def _embed_in_parts(rows: DataFrame, n_rows: int, config: EncoderConfig) -> DataFrame:
     counts = ["num_sentences", "n_truncated"]
     components = F.posexplode(sum_of_sentence_vectors("_tokens", config)).alias("_dim", "_sum")
     mean = (F.col("_sum") / F.col("num_sentences")).cast("float")
     return (
-        parts.select("doc_id", *counts, components)
+        _gather_tokens(rows, ["doc_id", "_part"], n_rows, config)
+        .select("doc_id", *counts, components)
         .groupBy("doc_id", "_dim")
         .agg(*(F.sum(name).alias(name) for name in [*counts, "_sum"]))
         .groupBy("doc_id", *counts)

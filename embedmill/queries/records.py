@@ -56,8 +56,9 @@ def verify_tfrecords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_shard_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which earlier runs are complete and undamaged."""
-    return shard_reports.audit_runs(FilmData(spark, data_dir).shards())
+    """Which earlier batch runs are complete and undamaged."""
+    runs = shard_reports.audit_runs(FilmData(spark, data_dir).shards())
+    return runs.where(F.col("prefix") == "").drop("prefix")
 
 
 def profile_example_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,15 @@ from embedmill.sources.tfrecord_reader import (
     verify_shards,
 )
 
-_RUN = ["run_stamp", "num_shards"]
+_RUN = ["prefix", "run_stamp", "num_shards"]
 _INDEXES_PER_BLOCK = 4096
 
 
 def audit_runs(shards: DataFrame) -> DataFrame:
     """Per run, which shards are missing or damaged. Files that are not named as shards are ignored.
 
-    Indexes are compared in blocks, so only the faulty ones of a large run are ever gathered.
+    Each delivery of a stream has a `prefix`, and so a row, of its own. Indexes are compared in
+    blocks, so only the faulty ones of a large run are ever gathered.
     """
     name_parts = parse_shard_name(F.col("file_name"))
     named = shards.where(name_parts["shard_id"] < name_parts["num_shards"])

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from embedmill import storage
-from embedmill.functions.fields import literal_pattern
 from embedmill.operators.sharding import RECORDS_PER_SHARD
 
 # The run stamp is a UTC time. Index and count are padded to five digits.
@@ -74,14 +73,16 @@ def shard_name(prefix: str, shard_id: Column, num_shards: Column, run_stamp: Col
     return F.format_string(_NAME_FORMAT, F.lit(prefix), shard_id, num_shards, run_stamp)
 
 
-def parse_shard_name(file_name: Column, prefix: str = "") -> dict[str, Column]:
-    """`shard_id`, `num_shards` and `run_stamp` of a shard's name; null for any other name."""
-    pattern = rf"\A{literal_pattern(prefix)}{_NAME}\z"
-    index, count, stamp = (F.regexp_extract(file_name, pattern, group) for group in (1, 2, 3))
+def parse_shard_name(file_name: Column) -> dict[str, Column]:
+    """`prefix`, `shard_id`, `num_shards` and `run_stamp`. The numbers are null for any other name."""
+    prefix, index, count, stamp = (
+        F.regexp_extract(file_name, rf"\A(.*){_NAME}\z", group) for group in range(1, 5)
+    )
     return {
+        "prefix": prefix,
         "shard_id": index.try_cast("long"),
         "num_shards": count.try_cast("long"),
-        "run_stamp": F.nullif(stamp, F.lit("")),
+        "run_stamp": stamp,
     }
 
 

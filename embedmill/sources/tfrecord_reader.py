@@ -13,13 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from embedmill import storage
-from embedmill.cluster import checkpoint
+from embedmill.cluster import checkpoint, temporary_settings
 from embedmill.formats import example_reader, framing
 from embedmill.schemas import TRAINING_SCHEMA
 from embedmill.sources.quarantine import quarantine
@@ -29,7 +30,7 @@ from embedmill.tasks import Batches, map_batches
 MALFORMED = "malformed_example"
 
 _TASK_BYTES = 128 << 20
-_MIN_SPLIT_BYTES = 16 << 20
+_MIN_SPLIT_BYTES = 8 << 20
 _OPEN_COST_BYTES = 128 << 10
 _BATCH_BYTES = 2 << 20
 
@@ -62,24 +63,20 @@ def shards_in_folder(
 ) -> DataFrame:
     """The files in a folder whose names end in `suffix`, including empty ones.
 
-    A file that would keep one task busy for long is divided into ranges of about `split_bytes`.
+    A file of over twice `split_bytes` is divided into ranges, which takes an extra pass over it. By
+    default that is a file with more than half of one core's share of the bytes.
     """
     uri = storage.qualified(folder)
-    sizes = {f.base_name: f.size for f in storage.list_files(uri) if f.base_name.endswith(suffix)}
+    found = [file for file in storage.list_files(uri) if file.base_name.endswith(suffix)]
     parent = posixpath.dirname(uri) if storage.is_file(uri) else uri
-    cores = spark.sparkContext.defaultParallelism
-    cost = sum(sizes.values()) + len(sizes) * _OPEN_COST_BYTES
-    split_bytes = split_bytes or min(_TASK_BYTES, max(_MIN_SPLIT_BYTES, cost // (2 * cores)))
-    tasks = cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
-
-    files = spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=_FILES))
-    is_large = F.col("n_bytes") > 2 * split_bytes
-    shards = _whole(files.where(~is_large))
-    if max(sizes.values(), default=0) > 2 * split_bytes:
-        divided = _divide(files.where(is_large), parent, split_bytes, tasks)
-        shards = shards.unionByName(checkpoint(divided)).repartition(tasks)
-    elif tasks > cores:
-        shards = shards.repartition(tasks)
+    bytes_per_core = sum(file.size for file in found) // spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or max(_MIN_SPLIT_BYTES, bytes_per_core // 4)
+
+    shards = _whole(_file_table(spark, [file for file in found if file.size <= 2 * split_bytes]))
+    if large := [file for file in found if file.size > 2 * split_bytes]:
+        tasks = _task_count(spark, large)
+        ranges = _divide(_file_table(spark, large), parent, split_bytes, tasks)
+        shards = shards.unionByName(checkpoint(ranges).repartition(tasks))
     return shards.withColumn("folder", F.lit(parent))
 
 
@@ -174,13 +171,13 @@ def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> Da
     `num_shards` is the number of files found.
     """
     shards = shards_in_folder(spark, run.folder, suffix=run.stamp + SUFFIX)
-    shard_id = parse_shard_name(F.col("file_name"), run.prefix)["shard_id"]
+    name = parse_shard_name(F.col("file_name"))
     complaint = F.format_string("%s at record %d of %s", "fault", "record_idx", "file_name")
     return (
-        scan_examples(shards.where(shard_id.isNotNull()), schema)
+        scan_examples(shards.where(name["shard_id"].isNotNull() & (name["prefix"] == run.prefix)), schema)
         .where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
         .select(
-            shard_id.alias("shard_id"),
+            name["shard_id"].alias("shard_id"),
             F.lit(len(run.finished_shards())).cast("long").alias("num_shards"),
             "example.*",
             "payload_length",
@@ -190,6 +187,24 @@ def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> Da
     )
 
 
+def _task_count(spark: SparkSession, files: list[FileInfo]) -> int:
+    """Whole waves of tasks, each with a bounded share of the bytes and of the files to open."""
+    cores = spark.sparkContext.defaultParallelism
+    cost = sum(file.size + _OPEN_COST_BYTES for file in files)
+    return cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
+
+
+def _file_table(spark: SparkSession, files: list[FileInfo]) -> DataFrame:
+    """`file_name` and `n_bytes`, dealt out by size into partitions that are a task's worth each."""
+    tasks = _task_count(spark, files)
+    rows = [{"file_name": f.base_name, "n_bytes": f.size} for f in sorted(files, key=lambda f: f.size)]
+    table = pa.concat_tables(pa.Table.from_pylist(rows[task::tasks], _FILES) for task in range(tasks))
+    # Spark knows the size of a local relation. It would take the records read through such a list to
+    # be just as small, and broadcast them in a join.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
+        return spark.createDataFrame(table)
+
+
 def _whole(files: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return files.withColumns({"start": zero, "stop": F.col("n_bytes"), "first_record": zero})

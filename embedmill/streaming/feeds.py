@@ -1,13 +1,13 @@
 """How a streaming job follows a folder."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from embedmill.cluster import temporary_settings
+
 # A repeat may come at any time, so state never expires. It has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,21 +52,6 @@ class Feed:
         settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _temporarily(conf, settings):
+        # A starting query takes its own copy of the session's settings.
+        with temporary_settings(rows.sparkSession, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _temporarily(conf: RuntimeConfig, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to take its own copy of them."""
-    previous = {name: conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                conf.unset(name)
-            else:
-                conf.set(name, value)

@@ -1,6 +1,7 @@
 """Run Python over Arrow batches in Spark tasks, on executors that need not have this package."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from embedmill import storage
 from embedmill.arrays import steps
-from embedmill.cluster import new_folder
+from embedmill.cluster import shared_folder
 
 STEP_ROWS = 1000
 
@@ -68,7 +69,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(__package__), __package__):
             archive.writestr(name, module.read_bytes())
-    path = f"{new_folder(spark, 'code')}/{__package__}-tasks.zip"
+    path = f"{shared_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
     storage.write_bytes(path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)

@@ -60,13 +60,14 @@ def test_audit_of_a_large_run_among_stray_files(spark):
         "-00000-of-00001250401-000000.tfrecord": b"",
         "-00001-of-00001250401-000000.tfrecord": b"",
         "-000000-of-00001250401-000000.tfrecord": b"",
-        "tmp-00000-of-00001250402-000000.tfrecord": b"",
+        "stream.7-00000-of-00001250402-000000.tfrecord": b"",
     }
     assert_same_rows(
         audit_runs(as_shards(spark, files)),
         [
-            ("250401-000000", 100_001, 2, [0, *range(2, 100_000)], [100_000], 0, 1, False),
-            ("250401-000000", 1, 1, [], [], 1, 0, True),
+            ("", "250401-000000", 100_001, 2, [0, *range(2, 100_000)], [100_000], 0, 1, False),
+            ("", "250401-000000", 1, 1, [], [], 1, 0, True),
+            ("stream.7", "250402-000000", 1, 1, [], [], 1, 0, True),
         ],
     )
 

@@ -143,6 +143,12 @@ def test_large_files_are_divided_without_changing_the_result(spark, tmp_path):
     )
 
 
+def test_records_are_not_broadcast_on_the_strength_of_a_short_file_list(spark, tmp_path):
+    write_tfrecords(labels(spark, 5), Run.at(tmp_path), ["label"], ["id"])
+    joined = labels(spark, 10**9).join(read_tfrecords(spark, tmp_path), "label")
+    assert "BroadcastExchange" not in plan_nodes(joined)
+
+
 def test_compaction_keeps_every_intact_record_in_its_run(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "out"
     write_tfrecords(labels(spark, 2500), Run.at(source, STAMP), ["label"], ["id"])
