@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from embedmill.models import EncoderConfig, OrderProbeEncoder, Vocabulary
+from tests.built_tables import build_tables
 
 PIECES = "[PAD] [UNK] [CLS] [SEP] . ! the cat play ##s ##ing cafe it run".split()
 
@@ -29,11 +30,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def data_dir(request, data_root) -> str:
-    """A film data folder: the smallest, and one with extra nulls and repeats or else a larger one."""
-    folder = data_root / request.param
-    return str(folder if folder.exists() else data_root / "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "built"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    """A film data folder: a given one, and a small one that is built to hold extreme values."""
+    if request.param == "built":
+        return build_tables(tmp_path_factory.mktemp("built"), like=data_root / "sf0.001")
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="session")
