@@ -1,4 +1,4 @@
-"""Conversions between Arrow list arrays and NumPy, for use inside tasks."""
+"""Small helpers for Arrow and NumPy arrays, for use inside tasks."""
 
 from collections.abc import Iterator
 
@@ -48,3 +48,9 @@ def from_matrix(matrix: np.ndarray, null_rows: np.ndarray | None = None) -> pa.L
     offsets = pa.array(np.arange(count + 1) * width, pa.int32())
     mask = None if null_rows is None else pa.array(null_rows)
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)
+
+
+def normalized(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, in single precision. A row of zeros stays as it is."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))[:, None]
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1), out=np.empty(matrix.shape, np.float32))

@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import steps, to_matrix
+from embedmill.arrays import normalized, steps, to_matrix
 
 _SCORES_PER_STEP = 1 << 18
 _CELLS_PER_STEP = 32
@@ -22,12 +22,7 @@ _TOLERANCE = 1e-5
 
 def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors scaled to length 1, in single precision."""
-    return _normalized(to_matrix(vectors, width))
-
-
-def _normalized(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))[:, None]
-    return np.divide(matrix, np.where(lengths > 0, lengths, 1), out=np.empty(matrix.shape, np.float32))
+    return normalized(to_matrix(vectors, width))
 
 
 def score_steps(count: int, scores_per_row: int) -> Iterator[slice]:
@@ -84,7 +79,7 @@ class Cells:
         self, visitors: np.ndarray, reach: np.ndarray, members: np.ndarray, cell: np.ndarray, k: int
     ) -> np.ndarray:
         """For each visitor the rows of its `k` closest `members` in reach, or -1 if there are fewer."""
-        visitors = _normalized(visitors)
+        visitors = normalized(visitors)
         best = np.full((len(visitors), k), -1)
         best_scores = np.full((len(visitors), k), -np.inf, np.float32)
         numbers, sizes = np.unique(cell, return_counts=True)
@@ -92,7 +87,7 @@ class Cells:
         for group in steps(len(numbers), _CELLS_PER_STEP):
             in_reach = self.centres[self.position_of(numbers[group])] @ visitors.T >= reach
             for rows, probing in zip(rows_by_cell[group], map(np.flatnonzero, in_reach)):
-                residents = _normalized(members[rows])
+                residents = normalized(members[rows])
                 for step in score_steps(len(probing), len(rows)):
                     scores = visitors[probing[step]] @ residents.T
                     _keep_best(best, best_scores, probing[step], scores, rows)

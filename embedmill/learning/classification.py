@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embedmill.arrays import from_matrix, struct_of, to_matrix
-from embedmill.cluster import measured_checkpoint
+from embedmill.arrays import from_matrix, normalized, struct_of, to_matrix
+from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.functions.vectors import is_finite
 from embedmill.learning.moments import moments
 from embedmill.learning.side_input import SideInput
@@ -22,13 +22,15 @@ HOLD_OUT_EVERY = 5
 _MODEL_SCHEMA = "label string, weights array<double>, bias double"
 # Scores are compared at this precision, so that a tie does not hinge on the order of a sum.
 _SCORE_DECIMALS = 9
+_PRIOR_ROWS_PER_DIMENSION = 10
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
     """Linear discriminant analysis: each label is a Gaussian, and all share one covariance.
 
-    Training takes two passes and no iterations. The model is a table with one row per label.
+    It looks only at the directions of vectors, since an embedding's length mostly reflects the
+    length of its text. Training needs no iterations. The model is a table with one row per label.
     """
 
     classes: DataFrame
@@ -37,7 +39,13 @@ class LinearClassifier:
     @classmethod
     def fit(cls, rows: DataFrame, label_col: str, vector_col: str, width: int) -> "LinearClassifier":
         """Learn from the rows that have a label and a finite vector."""
-        training = _labelled_vectors(rows, label_col, vector_col, width)
+
+        def scale_to_unit_length(vectors: pa.Array) -> pa.Array:
+            return from_matrix(normalized(to_matrix(vectors, width)))
+
+        direction = arrow_column(scale_to_unit_length, "array<float>", "vector")
+        labelled = _labelled_vectors(rows, label_col, vector_col, width)
+        training = checkpoint(labelled.withColumn("vector", direction))
         means, found = measured_checkpoint(
             centroids(training, "label", "vector", width), vectors=F.sum("n_vectors")
         )
@@ -74,7 +82,7 @@ class LinearClassifier:
         width = self.width
 
         def linear_scores(vectors: np.ndarray, classes: pa.RecordBatch) -> np.ndarray:
-            return vectors @ to_matrix(classes["weights"], width).T + classes["bias"].to_numpy()
+            return normalized(vectors) @ to_matrix(classes["weights"], width).T + classes["bias"].to_numpy()
 
         finite = F.when(is_finite(vector_col, width), F.col(vector_col))
         best = _best_label(finite, SideInput(self.classes, width), width, linear_scores)
@@ -115,7 +123,8 @@ def _shrunk_precision(scatter: np.ndarray, degrees_of_freedom: int) -> np.ndarra
     width = len(scatter)
     covariance = scatter / max(degrees_of_freedom, 1)
     variance = max(np.trace(covariance) / width, 1e-9)
-    shrinkage = max(width / (width + degrees_of_freedom), 1e-4)
+    prior_rows = _PRIOR_ROWS_PER_DIMENSION * width
+    shrinkage = max(prior_rows / (prior_rows + degrees_of_freedom), 1e-4)
     return np.linalg.inv((1 - shrinkage) * covariance + shrinkage * variance * np.eye(width))
 
 

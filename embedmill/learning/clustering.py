@@ -12,6 +12,8 @@ from embedmill.functions.vectors import is_finite
 from embedmill.operators.pooling import centroids
 from embedmill.tasks import arrow_column
 
+_FEW_ROWS_PER_CLUSTER = 200
+
 
 def cluster(
     rows: DataFrame, vector_col: str, width: int, k: int, max_iterations: int = 20, seed: int = 0
@@ -22,12 +24,16 @@ def cluster(
     iteration behind that.
     """
     taken = rows.where(is_finite(vector_col, width))
-    if taken.isEmpty():
+    features = taken.select(array_to_vector(F.col(vector_col)).alias("features"))
+    n_seen = taken.limit(k * _FEW_ROWS_PER_CLUSTER).count()
+    if n_seen == 0:
         return taken.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
+    # Among few rows, k-means|| tends to leave clusters stuck on outliers, so a random start competes.
+    starts = ["k-means||", "random"] if n_seen < k * _FEW_ROWS_PER_CLUSTER else ["k-means||"]
     # The default block solver fails on a partition that holds only a few rows.
     k_means = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="row")
-    model = k_means.fit(taken.select(array_to_vector(F.col(vector_col)).alias("features")))
-    centres = np.array(model.clusterCenters())
+    models = [k_means.setInitMode(start).fit(features) for start in starts]
+    centres = np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
     assigned = taken.withColumn("cluster_id", _placement(vector_col, centres, centres)["cluster_id"])
     found = centroids(assigned, "cluster_id", vector_col, width).toArrow()
