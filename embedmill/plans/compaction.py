@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill import storage
-from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint
+from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
 from embedmill.operators.sharding import deal_into_shards
 from embedmill.sources.quarantine import quarantine
-from embedmill.sources.runs import run_stamp_of, shard_name
+from embedmill.sources.runs import SUFFIX, file_names_in, parse_shard_name, run_stamp_of, shard_name
 from embedmill.sources.tfrecord_reader import scan_records, shards_in_folder, verify_shards
-from embedmill.sources.tfrecord_writer import FILE_COL, PAYLOAD_COL, write_empty_files, write_files
+from embedmill.sources.tfrecord_writer import FILE_COL, PAYLOAD_COL, not_yet_written, write_files
 
 RECORDS_PER_COMPACT_SHARD = 1000
 
+_RECORD_KEY = ["file_name", "record_idx"]
+
 
 def compact_tfrecords(
     spark: SparkSession,
@@ -24,11 +25,10 @@ def compact_tfrecords(
     """Copy the intact records of every run, byte for byte, into larger shards with the same stamp.
 
     All runs share one shuffle, and none mixes with another. Damaged files are listed in the
-    quarantine. The result has one row per run: `n_files_before`, and `n_files_after`, `n_records`,
-    `n_bytes` and `crc_sum` as found by verifying the new files.
+    quarantine. A compaction that stopped can be started again. The result has one row per run:
+    `n_files_before`, and `n_files_after`, `n_records`, `n_bytes` and `crc_sum` as found by verifying
+    the new files.
     """
-    if storage.qualified(source) == storage.qualified(destination):
-        raise ValueError("Compacted shards need a folder of their own.")
     shards = shards_in_folder(spark, source)
     files = checkpoint(verify_shards(shards))
     quarantine(files.where(~F.col("status").isin("ok", "empty")), quarantine_folder)
@@ -38,27 +38,35 @@ def compact_tfrecords(
         records=F.sum("n_records"),
         shards=F.sum("num_shards"),
     )
-
-    records = (
-        scan_records(shards)
-        .where(F.col("fault").isNull())
-        .withColumn("run_stamp", run_stamp_of("file_name"))
-        .join(broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"]), "run_stamp")
-    )
-    key = ["file_name", "record_idx"]
+    sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"])
     name = shard_name("", F.col("shard_id"), F.col("num_shards"), F.col("run_stamp")).alias(FILE_COL)
-    dealt = deal_into_shards(records, key, records_per_shard, totals["records"] or 0, ["run_stamp"])
-    in_order = dealt.sortWithinPartitions("run_stamp", "shard_id", *key)
-    written = write_files(in_order.select(name, F.col("payload").alias(PAYLOAD_COL)), destination)
-    if written < (totals["shards"] or 0):
-        shard_ids = F.explode(F.sequence(F.lit(0), F.col("num_shards") - 1))
-        write_empty_files(runs.withColumn("shard_id", shard_ids).select(name), destination)
+
+    n_records = totals["records"] or 0
+    intact = scan_records(shards).where(F.col("fault").isNull())
+    records = intact.withColumn("run_stamp", run_stamp_of("file_name")).join(sizes, "run_stamp")
+    dealt = deal_into_shards(records, _RECORD_KEY, records_per_shard, n_records, per=["run_stamp"])
+    named = dealt.select(name, *_RECORD_KEY, F.col("payload").alias(PAYLOAD_COL))
+    if any(file_name.endswith(SUFFIX) for file_name in file_names_in(destination)):
+        _reject_other_layouts(shards_in_folder(spark, destination), sizes)
+        named = not_yet_written(named, destination).repartition(task_count(spark, n_records), FILE_COL)
+    in_order = named.sortWithinPartitions(FILE_COL, *_RECORD_KEY).drop(*_RECORD_KEY)
+    if write_files(in_order, destination) < (totals["shards"] or 0):
+        all_shards = runs.withColumn("shard_id", F.explode(F.sequence(F.lit(0), F.col("num_shards") - 1)))
+        write_files(not_yet_written(all_shards.select(name), destination), destination)
 
     before = runs.select("run_stamp", F.col("n_files").alias("n_files_before"))
     after = _per_run(verify_shards(shards_in_folder(spark, destination)))
     return before.join(after.withColumnRenamed("n_files", "n_files_after"), "run_stamp", "left")
 
 
+def _reject_other_layouts(present: DataFrame, sizes: DataFrame) -> None:
+    """Writing a run beside its own files of another shard count would double its records."""
+    parts = parse_shard_name(F.col("file_name"))
+    found = present.select(parts["run_stamp"].alias("run_stamp"), parts["num_shards"].alias("found"))
+    if clash := found.join(sizes, "run_stamp").where(F.col("found") != F.col("num_shards")).first():
+        raise ValueError(f"The destination already holds run {clash.run_stamp} in {clash.found} shards.")
+
+
 def _per_run(files: DataFrame) -> DataFrame:
     return files.groupBy(run_stamp_of("file_name").alias("run_stamp")).agg(
         F.count("*").alias("n_files"),

@@ -72,8 +72,7 @@ class DocumentEmbeddingTable:
         """
         changes, found = measured_checkpoint(_as_rows(_latest_per_document(revisions)))
         if self.stored.exists():
-            touched = broadcast_if_small(changes.select("doc_id"), found["count"])
-            changes = _improving(changes, self.stored.read().join(touched, "doc_id", "semi"))
+            changes = _improving(changes, found["count"], self.stored.read())
         tasks = task_count(revisions.sparkSession, found["count"])
         self._store(changes.repartition(tasks), config)
 
@@ -105,13 +104,14 @@ def _latest_per_document(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy("doc_id").agg(latest.alias("_latest")).select("doc_id", "_latest.*")
 
 
-def _improving(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _improving(rows: DataFrame, n_rows: int, stored: DataFrame) -> DataFrame:
     """The rows that are newer than the stored ones. Those with the same text become patches."""
     recency, content = F.struct(_RECENCY), F.struct("deleted", _DIGEST)
-    old = stored.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
+    touched = stored.join(broadcast_if_small(rows.select("doc_id"), n_rows), "doc_id", "semi")
+    old = touched.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
     same_text = content.eqNullSafe(F.col("_old_content"))
     return (
-        rows.join(old, "doc_id", "left")
+        rows.join(broadcast_if_small(old, n_rows), "doc_id", "left")
         .where(F.col("_old_recency.revision_id").isNull() | (recency > F.col("_old_recency")))
         .withColumns({PATCH_COL: same_text, "summary": F.when(~same_text, F.col("summary"))})
         .select(rows.columns)

@@ -4,7 +4,6 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +49,21 @@ class BatchFolder:
         return self.get(name)
 
     def get(self, name: str) -> Batch:
-        marker = json.loads(storage.read_bytes(self._marker(name)))
-        reader = self.spark.read.schema(StructType.fromJson(marker["schema"]))
-        return Batch(reader.parquet(f"{self.path}/{marker['folder']}"), marker["figures"])
+        marker = self._read_marker(name)
+        return Batch(self._rows([marker]), marker["figures"])
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
+        """The rows of all batches, which must have one schema."""
         if not (names := self.names()):
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
-        return reduce(DataFrame.unionByName, (self.get(name).rows for name in names))
+        return self._rows([self._read_marker(name) for name in names])
+
+    def _rows(self, markers: list[dict]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(markers[0]["schema"]))
+        return reader.parquet(*(f"{self.path}/{marker['folder']}" for marker in markers))
+
+    def _read_marker(self, name: str) -> dict:
+        return json.loads(storage.read_bytes(self._marker(name)))
 
     def _marker(self, name: str) -> str:
         return f"{self.path}/_{name}.committed"

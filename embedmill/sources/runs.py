@@ -42,8 +42,8 @@ class Run:
         uri = storage.qualified(folder)
         return cls(uri, stamp or new_run_stamp(uri), records_per_shard, prefix)
 
-    def finished_shards(self, num_shards: int | None = None) -> list[int]:
-        """The indexes of the shards published so far, which must be of `num_shards` if given."""
+    def count_finished(self, num_shards: int | None = None) -> int:
+        """How many shards have been published so far. They must be of `num_shards` if given."""
         matches = map(re.compile(re.escape(self.prefix) + _NAME).fullmatch, file_names_in(self.folder))
         own = [match for match in matches if match and match[3] == self.stamp]
         if num_shards is not None and any(int(match[2]) != num_shards for match in own):
@@ -51,7 +51,7 @@ class Run:
                 f"Run {self.stamp} in {self.folder} was not begun with {num_shards} shards, so its "
                 "input or settings have changed. Use a new run stamp."
             )
-        return [int(match[1]) for match in own]
+        return len(own)
 
 
 def new_run_stamp(folder: str) -> str:

@@ -178,7 +178,7 @@ def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> Da
         .where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
         .select(
             name["shard_id"].alias("shard_id"),
-            F.lit(len(run.finished_shards())).cast("long").alias("num_shards"),
+            F.lit(run.count_finished()).cast("long").alias("num_shards"),
             "example.*",
             "payload_length",
             "length_crc",

@@ -70,18 +70,18 @@ def write_shards(
     rather than vectors, and a restarted run does not encode finished shards again.
     """
     spark, num_shards = sharded.sparkSession, shard_count(total_rows, run.records_per_shard)
-    finished = run.finished_shards(num_shards)
-    n_missing = num_shards - len(finished)
+    n_missing = num_shards - run.count_finished(num_shards)
     if n_missing == 0:
         return num_shards
-    if finished:
-        tasks = task_count(spark, n_missing * run.records_per_shard)
-        sharded = _excluding(sharded, "shard_id", pa.array(finished)).repartition(tasks, "shard_id")
-
     name = shard_name(run.prefix, F.col("shard_id"), F.lit(num_shards), F.lit(run.stamp)).alias(FILE_COL)
+    if n_missing < num_shards:
+        pending = not_yet_written(sharded.withColumn(FILE_COL, name), run.folder)
+        sharded = pending.repartition(task_count(spark, n_missing * run.records_per_shard), "shard_id")
+
     records = sharded.sortWithinPartitions("shard_id", *order).select(name, *features)
     if write_files(records, run.folder, transforms) < n_missing:
-        write_empty_files(spark.range(num_shards).toDF("shard_id").select(name), run.folder)
+        all_names = spark.range(num_shards).toDF("shard_id").select(name)
+        write_files(not_yet_written(all_names, run.folder), run.folder)
     return num_shards
 
 
@@ -108,9 +108,12 @@ def write_files(records: DataFrame, folder: str, transforms: Transforms | None =
         return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def write_empty_files(names: DataFrame, folder: str) -> None:
-    """Create an empty file for each name in `FILE_COL` that the folder does not hold yet."""
-    write_files(_excluding(names, FILE_COL, pa.array(file_names_in(folder), pa.string())), folder)
+def not_yet_written(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows whose `FILE_COL` names a file that the folder does not hold."""
+    if not (names := file_names_in(folder)):
+        return rows
+    present = rows.sparkSession.createDataFrame(pa.table({FILE_COL: names}))
+    return rows.join(broadcast_if_small(present, len(names)), FILE_COL, "anti")
 
 
 def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[str, bytes]]:
@@ -124,8 +127,3 @@ def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[
         payloads = columns[PAYLOAD_COL] if PAYLOAD_COL in columns else example_writer.serialize(columns)
         for step in steps(len(batch), _RECORDS_PER_STEP):
             yield from zip(file_names[step], framing.frame(payloads[step].to_pylist()))
-
-
-def _excluding(rows: DataFrame, column: str, values: pa.Array) -> DataFrame:
-    excluded = rows.sparkSession.createDataFrame(pa.table({column: values}))
-    return rows.join(broadcast_if_small(excluded, len(values)), column, "anti")

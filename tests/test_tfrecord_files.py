@@ -172,6 +172,18 @@ def test_compaction_keeps_every_intact_record_in_its_run(spark, tmp_path):
     assert rows_of(read_quarantine(spark, tmp_path / "quarantine").select("status")) == [("truncated",)]
 
 
+def test_compaction_can_be_finished_but_never_doubles_a_run(spark, tmp_path):
+    source, target, quarantine = tmp_path / "in", tmp_path / "out", tmp_path / "quarantine"
+    write_tfrecords(labels(spark, 500), Run.at(source, STAMP), ["label"], ["id"])
+    compact_tfrecords(spark, source, target, quarantine, records_per_shard=200)
+    complete = files_in(target)
+    min(target.iterdir()).unlink()
+    compact_tfrecords(spark, source, target, quarantine, records_per_shard=200)
+    assert files_in(target) == complete
+    with pytest.raises(ValueError, match="already holds run"):
+        compact_tfrecords(spark, source, source, quarantine)
+
+
 def stored_examples(data_dir):
     rows = rows_of(pq.read_table(f"{data_dir}/embedded_summaries.parquet"))
     return {
