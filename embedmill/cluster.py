@@ -64,18 +64,9 @@ def task_count(spark: SparkSession, row_count: int) -> int:
 
     Adaptive execution sizes tasks by bytes, which says little about the time an encoder needs.
     """
-    to_use_all_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
-    return max(1, to_use_all_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
-
-
-def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
-    """Give every core a share of a small scan; a scan with plenty of splits is left as it is.
-
-    A Parquet row group cannot be divided, so a small table often yields one busy task, whatever
-    its number of splits. Rows that are equal in `by` stay together.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
+    return max(1, min(cores * waves, row_count // MIN_ROWS_PER_TASK))
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.functions.fields import DELIMITER, split_fields
@@ -52,14 +52,18 @@ class TextLayout:
     skip_header_lines: int = 1
     delimiter: str = DELIMITER
 
+    def is_record(self) -> Column:
+        """Whether a numbered line lies below the header and holds the delimiter."""
+        return self._is_below_header() & F.col("line_text").contains(self.delimiter)
+
     def records(self, lines: DataFrame) -> DataFrame:
         """`genre` and `summary` of the well-formed lines below the header."""
-        return parse_records(self._body(lines), delimiter=self.delimiter, on_malformed="drop")
+        return parse_records(lines.where(self._is_below_header()), "line_text", self.delimiter, "drop")
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The other lines below the header, with their file and number."""
-        rejected = malformed_lines(self._body(lines), delimiter=self.delimiter)
+        rejected = malformed_lines(lines.where(self._is_below_header()), "line_text", self.delimiter)
         return rejected.select("file_name", "line_no", "line_text")
 
-    def _body(self, lines: DataFrame) -> DataFrame:
-        return lines.where(F.col("line_no") > self.skip_header_lines)
+    def _is_below_header(self) -> Column:
+        return F.col("line_no") > self.skip_header_lines

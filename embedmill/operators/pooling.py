@@ -29,36 +29,29 @@ def mean_pool(
     single aggregate, and so can also run on a stream.
     """
     usable = rows.select(*keys, F.when(is_complete(vector_col, width), rows[vector_col]).alias("_v"))
-    if width <= _COMPONENTS_PER_AGGREGATE:
-        sums = _sum_vectors(usable, keys, width)
-    else:
-        sums = _sum_in_slices(usable, keys, width)
-    n_vectors = F.col("n_vectors")
-    mean = F.transform("_sums", lambda total: (total / n_vectors).cast("float"))
+    average = _average if width <= _COMPONENTS_PER_AGGREGATE else _average_in_slices
     row_count = [F.col("_rows").alias(count_col)] if count_col else []
-    return sums.select(*keys, *row_count, n_vectors, F.when(n_vectors > 0, mean).alias("mean_vector"))
+    mean = F.when(F.col("n_vectors") > 0, F.col("_means")).alias("mean_vector")
+    return average(usable, keys, width).select(*keys, *row_count, "n_vectors", mean)
 
 
-def _sum_vectors(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    sums = ", ".join(f"sum(get(_v, {component}))" for component in range(width))
+def _average(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    means = ", ".join(f"float(avg(get(_v, {component})))" for component in range(width))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("_rows"),
         F.count("_v").alias("n_vectors"),
-        F.expr(f"array({sums})").alias("_sums"),
+        F.expr(f"array({means})").alias("_means"),
     )
 
 
-def _sum_in_slices(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Spark compiles only narrow aggregates, so a wide vector is summed as several short ones."""
+def _average_in_slices(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Hundreds of aggregates take Spark long to compile, so a wide vector is treated as several."""
     step = _COMPONENTS_PER_AGGREGATE
     slices = F.array(*(F.slice("_v", first + 1, step) for first in range(0, width, step)))
     sliced = rows.select(*keys, F.posexplode(slices).alias("_slice", "_v"))
-    joined = F.slice(F.flatten(in_order("_sums", by="_slice")), 1, width)
-    return (
-        _sum_vectors(sliced, [*keys, "_slice"], step)
-        .groupBy(*keys, "_rows", "n_vectors")
-        .agg(joined.alias("_sums"))
-    )
+    joined = F.slice(F.flatten(in_order("_means", by="_slice")), 1, width)
+    means = _average(sliced, [*keys, "_slice"], step)
+    return means.groupBy(*keys, "_rows", "n_vectors").agg(joined.alias("_means"))
 
 
 def in_order(value: Column | str, by: str) -> Column:

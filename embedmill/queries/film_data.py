@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import spread
 from embedmill.functions.fields import without_carriage_return
 from embedmill.models import EncoderConfig, PieceSumEncoder, Vocabulary
 from embedmill.operators.parsing import TextLayout
 from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA, TRAINING_SCHEMA
+from embedmill.sources.parquet import read_spread
 from embedmill.sources.runs import SUFFIX
 from embedmill.sources.tfrecord_reader import shards_in_table
 
@@ -42,15 +42,14 @@ class FilmData:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread_table(self, name: str) -> DataFrame:
+    def spread_table(self, name: str, *by: Column | str) -> DataFrame:
         """A table for work that is heavy per row, shared among all cores even if it is small."""
-        return spread(self.table(name))
+        return read_spread(self.spark, self.path(name), SCHEMAS[name], *by)
 
     def lines(self, heavy_work: bool = False) -> DataFrame:
         """The raw corpus as the text reader gives it: `file_name`, `line_no` and `line_text`."""
-        rows = self.table("corpus_lines")
-        if heavy_work:
-            rows = spread(rows, "file_name", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
+        passage = ["file_name", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER)]
+        rows = self.spread_table("corpus_lines", *passage) if heavy_work else self.table("corpus_lines")
         line_text = without_carriage_return(F.col("line_text"))
         return rows.select("file_name", "line_no", line_text.alias("line_text"))
 

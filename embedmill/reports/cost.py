@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from embedmill.cluster import task_count
+from embedmill.functions.fields import split_fields
 from embedmill.functions.sentences import sentences
 from embedmill.functions.tokens import input_length, token_count, token_count_per_sentence
 from embedmill.functions.vectors import sum_over
@@ -97,7 +98,7 @@ def estimate_run_size(
     layout: TextLayout = TextLayout(),
     records_per_shard: int = RECORDS_PER_SHARD,
     max_seq_len: int = MAX_SEQ_LEN,
-    sample_lines: int = 8000,
+    sample_lines: int = 15_000,
     max_relative_error: float = 0.01,
 ) -> DataFrame:
     """One row with a run's exact line, shard, record and byte counts, and its estimated encoder work.
@@ -130,9 +131,11 @@ def estimate_run_size(
 
 def _exact_sizes(lines: DataFrame, layout: TextLayout) -> Row:
     """The number and bytes of all lines, then the number of records and the bytes of their texts."""
-    line_sizes = lines.select(F.octet_length("line_text").alias("line"))
-    text_sizes = layout.records(lines).select(F.octet_length("summary").alias("text"))
-    sizes = line_sizes.unionByName(text_sizes, allowMissingColumns=True)
+    summary = F.element_at(split_fields("line_text", layout.delimiter), -1)
+    sizes = lines.select(
+        F.octet_length("line_text").alias("line"),
+        F.when(layout.is_record(), F.octet_length(summary)).alias("text"),
+    )
     return sizes.agg(F.count("line"), F.sum("line"), F.count("text"), F.sum("text")).fillna(0).first()
 
 

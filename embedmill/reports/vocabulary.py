@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small
+from embedmill.cluster import broadcast_if_small, checkpoint, temporary_settings
 from embedmill.functions import tokens
 from embedmill.models import Vocabulary
 from embedmill.models.wordpiece import MAX_WORD_LENGTH, count_words
@@ -12,6 +12,7 @@ from embedmill.tasks import Batches, map_batches
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
+_GROUPS_PER_TASK_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def vocabulary_usage(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,6 +48,9 @@ def approx_distinct_words(
             F.hll_sketch_agg("_unlisted", _SKETCH_BITS).alias("distinct_unlisted"),
         )
     )
+    # By default a task that meets over 128 groups stops updating sketches and sorts its rows instead.
+    with temporary_settings(records.sparkSession, {_GROUPS_PER_TASK_SETTING: "2048"}):
+        sketches = checkpoint(sketches)
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
         for name in ("distinct_words", "distinct_unlisted")

@@ -4,6 +4,8 @@ import pytest
 
 from embedmill import storage
 from embedmill.cluster import shared_folder
+from embedmill.sources.parquet import read_spread
+from tests.compare import plan_nodes
 
 
 def test_paths_are_qualified_and_located(spark, tmp_path):
@@ -36,3 +38,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("many_files", [False, True])
+def test_only_a_table_that_splits_badly_is_shuffled(spark, tmp_path, many_files):
+    n_files = 4 * spark.sparkContext.defaultParallelism if many_files else 1
+    spark.range(1000, numPartitions=n_files).write.parquet(str(tmp_path / "table"))
+    rows = read_spread(spark, str(tmp_path / "table"), "id long")
+    assert rows.count() == 1000 and ("Exchange" in plan_nodes(rows)) != many_files
