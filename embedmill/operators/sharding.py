@@ -1,7 +1,10 @@
 """Spread rows evenly over a fixed number of shards, with one shuffle and no global ordering.
 
 A row's shard depends on the data alone. It stays the same when a task is retried, or when a run is
-restarted on another cluster. Every function here leaves each shard within one partition.
+restarted on another cluster.
+
+Rows on their way to a writer keep the column `TASK_COL`, by which they are partitioned. All rows of
+a shard share its value, so grouping by it and by shard takes no further shuffle.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from embedmill.cluster import task_count
 
 RECORDS_PER_SHARD = 50
+TASK_COL = "_task"
 
 # A group is meant to get at least this many rows. The chance that hashing gives it twice its share,
 # and its shards twice theirs, is below 1e-33.
@@ -38,10 +42,9 @@ def assign_shards(
     the caller does not know them.
     """
     total_rows = rows.count() if total_rows is None else total_rows
+    dealt = deal_into_shards(rows, key, records_per_shard, total_rows)
     num_shards = F.lit(shard_count(total_rows, records_per_shard)).cast("long")
-    sized = rows.withColumn("num_shards", num_shards)
-    dealt = deal_into_shards(sized, key, records_per_shard, total_rows)
-    return dealt.select(*rows.columns, "shard_id", "num_shards")
+    return dealt.select(*rows.columns, "shard_id", num_shards.alias("num_shards"))
 
 
 def cut_into_shards(rows: DataFrame, position: Column, records_per_shard: int, total_rows: int) -> DataFrame:
@@ -52,8 +55,11 @@ def cut_into_shards(rows: DataFrame, position: Column, records_per_shard: int, t
     """
     num_shards = shard_count(total_rows, records_per_shard)
     tasks = min(task_count(rows.sparkSession, total_rows), num_shards)
-    cut = rows.withColumn("shard_id", F.floor(position / records_per_shard))
-    return cut.repartitionById(tasks, F.floor(F.col("shard_id") * tasks / num_shards).cast("int"))
+    return (
+        rows.withColumn("shard_id", F.floor(position / records_per_shard))
+        .withColumn(TASK_COL, F.floor(F.col("shard_id") * tasks / num_shards).cast("int"))
+        .repartitionById(tasks, TASK_COL)
+    )
 
 
 def deal_into_shards(
@@ -63,23 +69,25 @@ def deal_into_shards(
     total_rows: int,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `shard_id` to rows that carry their `num_shards`, separately for each value of `per`.
+    """Add `shard_id` to rows that the `key` columns identify.
 
     A row's key is hashed to a group of a few shards, and each group deals its rows out in key order.
+    With `per`, each value of those columns has its own shards, as many as its column `num_shards` says.
     """
     shards_per_group = shard_count(_MIN_GROUP_ROWS, records_per_shard)
-    num_shards, group = F.col("num_shards"), F.col("_group")
+    num_shards = F.col("num_shards") if per else F.lit(shard_count(total_rows, records_per_shard))
+    group = F.col("_group")
     num_groups = F.greatest(F.floor(num_shards / shards_per_group), F.lit(1))
     # Group g owns the shards g, g + num_groups, g + 2 * num_groups and so on.
     shards_in_group = F.ceil((num_shards - group) / num_groups)
 
     tasks = min(task_count(rows.sparkSession, total_rows), _MAX_ALL_TO_ALL_TASKS)
     first_task = F.hash(*per) if per else F.lit(0)
-    turn = F.row_number().over(Window.partitionBy("_task", *per, group).orderBy(*key)) - 1
+    turn = F.row_number().over(Window.partitionBy(TASK_COL, *per, group).orderBy(*key)) - 1
     return (
         rows.withColumn("_group", F.pmod(F.xxhash64(*key), num_shards) % num_groups)
-        .withColumn("_task", F.pmod(first_task + group, F.lit(tasks)).cast("int"))
-        .repartitionById(tasks, "_task")
+        .withColumn(TASK_COL, F.pmod(first_task + group, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, TASK_COL)
         .withColumn("shard_id", group + num_groups * (turn % shards_in_group))
-        .drop("_group", "_task")
+        .drop("_group")
     )

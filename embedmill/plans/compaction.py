@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
+from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint
 from embedmill.operators.sharding import deal_into_shards
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import SUFFIX, file_names_in, parse_shard_name, run_stamp_of, shard_name
 from embedmill.sources.tfrecord_reader import scan_records, shards_in_folder, verify_shards
-from embedmill.sources.tfrecord_writer import FILE_COL, PAYLOAD_COL, not_yet_written, write_files
+from embedmill.sources.tfrecord_writer import (
+    FILE_COL,
+    PAYLOAD_COL,
+    not_yet_written,
+    write_empty_files,
+    write_files,
+)
 
 RECORDS_PER_COMPACT_SHARD = 1000
 
@@ -41,18 +47,17 @@ def compact_tfrecords(
     sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"])
     name = shard_name("", F.col("shard_id"), F.col("num_shards"), F.col("run_stamp")).alias(FILE_COL)
 
-    n_records = totals["records"] or 0
+    n_records, n_shards = totals["records"] or 0, totals["shards"] or 0
     intact = scan_records(shards).where(F.col("fault").isNull())
     records = intact.withColumn("run_stamp", run_stamp_of("file_name")).join(sizes, "run_stamp")
     dealt = deal_into_shards(records, _RECORD_KEY, records_per_shard, n_records, per=["run_stamp"])
-    named = dealt.select(name, *_RECORD_KEY, F.col("payload").alias(PAYLOAD_COL))
+    named = dealt.withColumn(FILE_COL, name).withColumnRenamed("payload", PAYLOAD_COL)
     if any(file_name.endswith(SUFFIX) for file_name in file_names_in(destination)):
         _reject_other_layouts(shards_in_folder(spark, destination), sizes)
-        named = not_yet_written(named, destination).repartition(task_count(spark, n_records), FILE_COL)
-    in_order = named.sortWithinPartitions(FILE_COL, *_RECORD_KEY).drop(*_RECORD_KEY)
-    if write_files(in_order, destination) < (totals["shards"] or 0):
+        named = not_yet_written(named, destination, n_records)
+    if write_files(named, destination, [PAYLOAD_COL], _RECORD_KEY) < n_shards:
         all_shards = runs.withColumn("shard_id", F.explode(F.sequence(F.lit(0), F.col("num_shards") - 1)))
-        write_files(not_yet_written(all_shards.select(name), destination), destination)
+        write_empty_files(all_shards.select(name), destination, n_shards)
 
     before = runs.select("run_stamp", F.col("n_files").alias("n_files_before"))
     after = _per_run(verify_shards(shards_in_folder(spark, destination)))

@@ -79,13 +79,9 @@ def export_missing_records(
     label_col: str = "genre",
     id_col: str = "doc_id",
 ) -> int:
-    """Write the catalogue rows whose exact text and label are in no intact record of `shards`.
-
-    The run's own files are ignored, so that it finds the same rows again if it is restarted.
-    """
+    """Write the catalogue rows whose exact text and label are in no intact record of `shards`."""
     require_text_columns(catalogue, text_col, label_col)
-    earlier = shards.where(run_stamp_of("file_name") != run.stamp)
-    written = good_examples(scan_examples(earlier, TEXT_SCHEMA))
+    written = good_examples(_texts_of_other_runs(shards, run))
     missing = without_match(
         catalogue.withColumn("_digest", content_digest(text_col, label_col)),
         written.select(content_digest("summary", "label").alias("_digest")),
@@ -96,21 +92,24 @@ def export_missing_records(
     return table_to_tfrecords(missing, run, config, text_col, label_col, [id_col], found["count"])
 
 
-def reembed_tfrecords(
-    shards: DataFrame, run: Run, config: EncoderConfig, quarantine_folder: str
-) -> int:
+def reembed_tfrecords(shards: DataFrame, run: Run, config: EncoderConfig, quarantine_folder: str) -> int:
     """Write the texts and labels of an existing training set with vectors from a new encoder.
 
     The old files are read once. Damage and malformed payloads are recorded in the quarantine.
     """
-    scanned, found = measured_checkpoint(
-        scan_examples(shards, TEXT_SCHEMA), faults=F.count("fault")
-    )
+    scanned, found = measured_checkpoint(_texts_of_other_runs(shards, run), faults=F.count("fault"))
     quarantine(faults(scanned), quarantine_folder, run.prefix + run.stamp)
     key, total = ["file_name", "record_idx"], found["count"] - found["faults"]
     return table_to_tfrecords(good_examples(scanned), run, config, "summary", "label", key, total)
 
 
+def _texts_of_other_runs(shards: DataFrame, run: Run) -> DataFrame:
+    """A run that writes beside its input ignores its own files, so a restart finds the same input."""
+    if "folder" in shards.columns:
+        shards = shards.where((F.col("folder") != run.folder) | (run_stamp_of("file_name") != run.stamp))
+    return scan_examples(shards, TEXT_SCHEMA)
+
+
 def _features(text_col: str, label_col: str) -> list[Column]:
     """A record's columns. The embedding's holds the sentences until `_encoding` replaces them."""
     text, label = F.col(text_col).alias("summary"), F.col(label_col).alias("label")

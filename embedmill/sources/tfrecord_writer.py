@@ -6,11 +6,11 @@ publishes the same file again, and a restarted run only has to write the shards
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill import storage
@@ -18,12 +18,13 @@ from embedmill.arrays import steps
 from embedmill.cluster import broadcast_if_small, measured_checkpoint, shared_folder, task_count
 from embedmill.formats import example_writer, framing
 from embedmill.functions.examples import check_feature_types
-from embedmill.operators.sharding import assign_shards, shard_count
+from embedmill.operators.sharding import TASK_COL, deal_into_shards, shard_count
 from embedmill.sources.runs import Run, file_names_in, shard_name
 from embedmill.tasks import Batches, map_batches, short_batches
 
 FILE_COL = "_shard_file"
 PAYLOAD_COL = "_payload"
+_IS_LAST = "_is_last"
 
 # Few enough records to stay in the processor's cache while they are checksummed.
 _RECORDS_PER_STEP = 250
@@ -51,7 +52,7 @@ def write_tfrecords(
         rows, found = measured_checkpoint(rows.withColumn(*key, F.monotonically_increasing_id()))
         total_rows = found["count"] if total_rows is None else total_rows
     total_rows = rows.count() if total_rows is None else total_rows
-    sharded = assign_shards(rows, key, run.records_per_shard, total_rows)
+    sharded = deal_into_shards(rows, key, run.records_per_shard, total_rows)
     return write_shards(sharded, run, features, key, total_rows, transforms)
 
 
@@ -74,56 +75,78 @@ def write_shards(
     if n_missing == 0:
         return num_shards
     name = shard_name(run.prefix, F.col("shard_id"), F.lit(num_shards), F.lit(run.stamp)).alias(FILE_COL)
+    named = sharded.withColumn(FILE_COL, name)
     if n_missing < num_shards:
-        pending = not_yet_written(sharded.withColumn(FILE_COL, name), run.folder)
-        sharded = pending.repartition(task_count(spark, n_missing * run.records_per_shard), "shard_id")
-
-    records = sharded.sortWithinPartitions("shard_id", *order).select(name, *features)
-    if write_files(records, run.folder, transforms) < n_missing:
-        all_names = spark.range(num_shards).toDF("shard_id").select(name)
-        write_files(not_yet_written(all_names, run.folder), run.folder)
+        named = not_yet_written(named, run.folder, n_missing * run.records_per_shard)
+    if write_files(named, run.folder, features, order, transforms) < n_missing:
+        write_empty_files(spark.range(num_shards).toDF("shard_id").select(name), run.folder, num_shards)
     return num_shards
 
 
-def write_files(records: DataFrame, folder: str, transforms: Transforms | None = None) -> int:
-    """Write each row to the file that `FILE_COL` names, and return the number of files.
+def write_files(
+    rows: DataFrame,
+    folder: str,
+    content: Sequence[Column | str],
+    order: Sequence[str],
+    transforms: Transforms | None = None,
+) -> int:
+    """Write each row to the file that its `FILE_COL` names, and return the number of files.
 
-    The rows of a file must be adjacent within one partition. The other columns are the features of
-    an Example, or just `PAYLOAD_COL` with finished payloads. Without any, the files are empty.
+    `content` is the features of an Example, or just `PAYLOAD_COL` with finished payloads.
     """
+    # To Python, input that breaks off looks like input that ends. So each file's last row says so.
+    same_file = [name for name in (TASK_COL, FILE_COL) if name in rows.columns]
+    is_last = F.lead(F.lit(False), default=True).over(Window.partitionBy(same_file).orderBy(*order))
+    marked = rows.withColumn(_IS_LAST, is_last).sortWithinPartitions(*same_file, *order)
+
     folder = storage.qualified(folder)
     storage.make_folder(folder)
-    with storage.staging_folder(folder, shared_folder(records.sparkSession)) as staging:
+    with storage.staging_folder(folder, shared_folder(rows.sparkSession)) as staging:
 
         def write_partition(batches: Batches) -> Batches:
-            n_files = 0
-            for file_name, framed in groupby(_framed_records(batches, transforms or {}), itemgetter(0)):
-                with storage.atomic_output(f"{folder}/{file_name}", staging) as stream:
-                    for _, record in framed:
-                        stream.write(record)
-                n_files += 1
+            n_files = _publish(_framed_records(batches, transforms or {}), folder, staging)
             yield pa.record_batch({"n_files": [n_files]})
 
-        written = map_batches(records, write_partition, "n_files long")
+        written = map_batches(marked.select(FILE_COL, _IS_LAST, *content), write_partition, "n_files long")
         return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def not_yet_written(rows: DataFrame, folder: str) -> DataFrame:
-    """The rows whose `FILE_COL` names a file that the folder does not hold."""
-    if not (names := file_names_in(folder)):
-        return rows
-    present = rows.sparkSession.createDataFrame(pa.table({FILE_COL: names}))
-    return rows.join(broadcast_if_small(present, len(names)), FILE_COL, "anti")
+def write_empty_files(names: DataFrame, folder: str, n_names: int) -> None:
+    """Create an empty file for each name in `FILE_COL` that the folder does not hold yet."""
+    write_files(not_yet_written(names, folder, n_names), folder, content=[], order=[FILE_COL])
+
+
+def not_yet_written(rows: DataFrame, folder: str, expected_rows: int) -> DataFrame:
+    """The rows whose `FILE_COL` names a file that the folder does not hold, shared out anew."""
+    spark, names = rows.sparkSession, pa.array(file_names_in(folder), pa.string())
+    present = broadcast_if_small(spark.createDataFrame(pa.table({FILE_COL: names})), len(names))
+    pending = rows.join(present, FILE_COL, "anti").drop(TASK_COL)
+    return pending.repartition(task_count(spark, expected_rows), FILE_COL)
+
+
+def _publish(records: Iterator[tuple[str, bool, bytes]], folder: str, staging: str) -> int:
+    n_files = 0
+    for file_name, records_of_file in groupby(records, itemgetter(0)):
+        with storage.atomic_output(f"{folder}/{file_name}", staging) as stream:
+            for _, is_last, record in records_of_file:
+                stream.write(record)
+                if is_last:
+                    break
+            else:
+                raise EOFError(f"The input for {file_name} broke off.")
+        n_files += 1
+    return n_files
 
 
-def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[str, bytes]]:
+def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[str, bool, bytes]]:
     for batch in short_batches(batches):
         columns = dict(zip(batch.column_names, batch.columns))
         file_names = columns.pop(FILE_COL).to_numpy(zero_copy_only=False)
+        is_last = columns.pop(_IS_LAST).to_numpy(zero_copy_only=False)
         if not columns:
-            yield from ((file_name, b"") for file_name in file_names)
+            yield from zip(file_names, is_last, repeat(b""))
             continue
         columns |= {name: transform(columns[name]) for name, transform in transforms.items()}
         payloads = columns[PAYLOAD_COL] if PAYLOAD_COL in columns else example_writer.serialize(columns)
         for step in steps(len(batch), _RECORDS_PER_STEP):
-            yield from zip(file_names[step], framing.frame(payloads[step].to_pylist()))
+            yield from zip(file_names[step], is_last[step], framing.frame(payloads[step].to_pylist()))

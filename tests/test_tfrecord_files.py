@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from embedmill.operators.examples import to_examples
 from embedmill.operators.sharding import assign_shards, shard_count
@@ -70,6 +71,15 @@ def test_empty_shards_are_written_too(spark, tmp_path, count, total_rows, n_file
     assert (len(files_in(tmp_path)), len(payloads_in(tmp_path))) == (n_files, count)
 
 
+def test_a_shard_whose_input_breaks_off_is_not_published(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    rows = spark.range(40).selectExpr("id", "repeat('x', 200000) AS label")
+    failing = F.when(F.col("id") < 30, F.col("label")).otherwise(F.raise_error("lost input")).alias("label")
+    with pytest.raises(PySparkException, match="lost input"):
+        write_tfrecords(rows, Run.at(tmp_path), [failing], ["id"])
+    assert not files_in(tmp_path)
+
+
 def test_runs_accumulate_under_their_own_stamps(spark, tmp_path):
     first = Run.at(tmp_path)
     write_tfrecords(labels(spark, 5), first, ["label"], ["id"])
