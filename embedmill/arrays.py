@@ -27,6 +27,13 @@ def regroup(items: pa.Array, like: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(list_offsets(like), items)
 
 
+def pack_lists(items: np.ndarray, offsets: np.ndarray, valid: np.ndarray | None = None) -> pa.Array:
+    """The raw bytes of the stretches of `items` that `offsets` mark, null where not `valid`."""
+    validity = None if valid is None else pa.py_buffer(np.packbits(valid, bitorder="little"))
+    buffers = [validity, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def unpack_lists(packed: list[bytes | None], item_type: str) -> pa.ListArray:
     """Lists of numbers from their raw bytes in the NumPy `item_type`."""
     items = np.frombuffer(b"".join(filter(None, packed)), item_type)
@@ -35,6 +42,12 @@ def unpack_lists(packed: list[bytes | None], item_type: str) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items, mask=is_null)
 
 
+def first_occurrences(lists: pa.ListArray) -> np.ndarray:
+    """For each list of numbers, the index of the first list that equals it."""
+    codes = pack_lists(lists.flatten().to_numpy(), list_offsets(lists)).dictionary_encode().indices.to_numpy()
+    return np.unique(codes, return_index=True)[1][codes]
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Non-null vectors of one width as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -21,8 +21,8 @@ from embedmill.plans.training_set import reembed_tfrecords, text_to_tfrecords
 from embedmill.reports.cost import estimate_run_size
 from embedmill.reports.shards import audit_runs
 from embedmill.sources.runs import Run
+from embedmill.sources.shards import shards_in_folder
 from embedmill.sources.text import read_lines
-from embedmill.sources.tfrecord_reader import shards_in_folder
 from embedmill.streaming.feeds import Feed
 from embedmill.streaming.training_set import stream_text_to_tfrecords
 

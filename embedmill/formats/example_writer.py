@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from embedmill.arrays import list_offsets
+from embedmill.arrays import list_offsets, pack_lists
 
 # The fields of a Feature message that hold a list of byte strings and a list of floats.
 _BYTES_LIST = 1
@@ -40,9 +40,7 @@ def _pack_floats(vectors: pa.ListArray) -> pa.Array:
     floats = components.to_numpy(zero_copy_only=False).astype("<f4", copy=False)
     if (is_nan := np.isnan(floats)).any():
         floats = np.where(is_nan, np.float32("nan"), floats)
-    buffers = [np.packbits(valid, bitorder="little"), offsets.astype(np.int64) * 4, floats]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(valid), [*map(pa.py_buffer, buffers)])
-    return packed.cast(pa.binary())
+    return pack_lists(floats, offsets, valid)
 
 
 def _content(values: pa.Array) -> tuple[int, pa.Array]:

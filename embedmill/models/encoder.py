@@ -8,7 +8,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import from_matrix, list_offsets, steps, to_matrix
+from embedmill.arrays import first_occurrences, from_matrix, list_offsets, steps, to_matrix
 from embedmill.models.vocabulary import Vocabulary
 from embedmill.models.wordpiece import tokenizer_for
 
@@ -62,17 +62,24 @@ class EncoderConfig:
 
 
 def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
-    """One vector per list of token ids. Sentences of similar length share a call of the model."""
+    """One vector per list of token ids.
+
+    Within a batch, equal sentences are encoded once, and those of similar length share a call.
+    """
     offsets = list_offsets(sentences)
     token_ids = sentences.flatten().to_numpy()
-    lengths = np.minimum(np.diff(offsets), config.max_pieces)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), config.max_pieces)
     vectors = np.empty((len(sentences), config.width), np.float32)
     for batch in steps(len(sentences), config.batch_size):
-        longest_first = batch.start + np.argsort(-lengths[batch], kind="stable")
+        rows = np.arange(*batch.indices(len(sentences)))
+        originals = rows[first_occurrences(sentences[batch])]
+        is_copy = originals != rows
+        longest_first = rows[~is_copy][np.argsort(-lengths[batch][~is_copy], kind="stable")]
         for step in steps(len(longest_first), config.chunk_size):
             chunk = longest_first[step]
-            inputs = _pack(token_ids, offsets[chunk], lengths[chunk], config.vocabulary)
+            inputs = _pack(token_ids, starts[chunk], lengths[chunk], config.vocabulary)
             vectors[chunk] = _call_model(inputs, config)
+        vectors[rows[is_copy]] = vectors[originals[is_copy]]
     return vectors
 
 
@@ -130,7 +137,7 @@ def _call_model(inputs: Sequence[np.ndarray], config: EncoderConfig) -> np.ndarr
     return output
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _load(loader: EncoderLoader) -> Encoder:
     return loader.load()
 

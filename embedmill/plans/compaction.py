@@ -7,7 +7,8 @@ from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoin
 from embedmill.operators.sharding import deal_into_shards
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import SUFFIX, file_names_in, parse_shard_name, run_stamp_of, shard_name
-from embedmill.sources.tfrecord_reader import scan_records, shards_in_folder, verify_shards
+from embedmill.sources.shards import shards_in_folder, verify_shards
+from embedmill.sources.tfrecord_reader import scan_records
 from embedmill.sources.tfrecord_writer import (
     FILE_COL,
     PAYLOAD_COL,

@@ -17,6 +17,7 @@ from embedmill.operators.joins import content_digest, without_match
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import cut_into_shards
 from embedmill.schemas import EMBEDDING, TEXT_SCHEMA
+from embedmill.sources.batches import BatchFolder
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import Run, run_stamp_of
 from embedmill.sources.text import NumberedLines, read_numbered_lines
@@ -48,7 +49,13 @@ def lines_to_tfrecords(
     layout: TextLayout = TextLayout(),
 ) -> int:
     """`text_to_tfrecords` for lines that are already numbered."""
-    quarantine(layout.malformed(lines.rows), quarantine_folder, run.prefix + run.stamp)
+    # The quarantine entry is written before any shard, so its name tells what input a run began with.
+    entry = f"{run.name}.{lines.fingerprint}"
+    entries = BatchFolder(lines.rows.sparkSession, quarantine_folder).names()
+    if entry not in entries and any(name.startswith(run.name) for name in entries) and run.count_finished():
+        raise ValueError(f"Run {run.name} was begun with other input files. Use a new run stamp.")
+    quarantine(layout.malformed(lines.rows), quarantine_folder, entry)
+
     records = layout.records(lines.rows)
     sharded = cut_into_shards(records, F.col("position"), run.records_per_shard, lines.total)
     features = _features("summary", "genre")
@@ -98,7 +105,7 @@ def reembed_tfrecords(shards: DataFrame, run: Run, config: EncoderConfig, quaran
     The old files are read once. Damage and malformed payloads are recorded in the quarantine.
     """
     scanned, found = measured_checkpoint(_texts_of_other_runs(shards, run), faults=F.count("fault"))
-    quarantine(faults(scanned), quarantine_folder, run.prefix + run.stamp)
+    quarantine(faults(scanned), quarantine_folder, run.name)
     key, total = ["file_name", "record_idx"], found["count"] - found["faults"]
     return table_to_tfrecords(good_examples(scanned), run, config, "summary", "label", key, total)
 

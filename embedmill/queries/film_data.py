@@ -12,7 +12,7 @@ from embedmill.operators.parsing import TextLayout
 from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA, TRAINING_SCHEMA
 from embedmill.sources.parquet import read_spread
 from embedmill.sources.runs import SUFFIX
-from embedmill.sources.tfrecord_reader import shards_in_table
+from embedmill.sources.shards import shards_in_table
 
 SCHEMAS = {
     "corpus_lines": "file_name string, line_no long, line_text string, landed_at timestamp_ntz",

@@ -11,7 +11,8 @@ from embedmill.reports import shards as shard_reports
 from embedmill.schemas import FEATURES
 from embedmill.sources import tfrecord_writer
 from embedmill.sources.runs import Run
-from embedmill.sources.tfrecord_reader import read_run, verify_shards
+from embedmill.sources.shards import verify_shards
+from embedmill.sources.tfrecord_reader import read_run
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of written training sets. `shards` is as in `embedmill.sources.tfrecord_reader`."""
+"""Audits of written training sets. `shards` is as in `embedmill.sources.shards`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from embedmill.operators.joins import content_digest
 from embedmill.schemas import TEXT_SCHEMA
 from embedmill.sources.runs import parse_shard_name, run_stamp_of
-from embedmill.sources.tfrecord_reader import (
-    good_examples,
-    scan_examples,
-    scan_feature_shapes,
-    verify_shards,
-)
+from embedmill.sources.shards import verify_shards
+from embedmill.sources.tfrecord_reader import good_examples, scan_examples, scan_feature_shapes
 
 _RUN = ["prefix", "run_stamp", "num_shards"]
 _INDEXES_PER_BLOCK = 4096

@@ -42,6 +42,10 @@ class Run:
         uri = storage.qualified(folder)
         return cls(uri, stamp or new_run_stamp(uri), records_per_shard, prefix)
 
+    @property
+    def name(self) -> str:
+        return f"{self.prefix}-{self.stamp}" if self.prefix else self.stamp
+
     def count_finished(self, num_shards: int | None = None) -> int:
         """How many shards have been published so far. They must be of `num_shards` if given."""
         matches = map(re.compile(re.escape(self.prefix) + _NAME).fullmatch, file_names_in(self.folder))

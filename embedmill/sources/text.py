@@ -24,11 +24,13 @@ class NumberedLines(NamedTuple):
     """The lines of some files, and how many there are in `total`.
 
     `rows` has `file_name`, `line_no` (from 1 in each file), `line_text` and `position`, which counts
-    from 0 through all the files in an order that depends only on their paths.
+    from 0 through all the files in an order that depends only on their paths. The
+    `fingerprint` changes if a file is added, removed, moved or resized.
     """
 
     rows: DataFrame
     total: int
+    fingerprint: str
 
 
 def read_lines(
@@ -54,6 +56,7 @@ def _locate_lines(scan: DataFrame) -> DataFrame:
     """The lines of a text scan, each with the file and the split that it came from."""
     return scan.select(
         F.col("_metadata.file_path"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.col("_metadata.file_block_length").alias("_split_length"),
         without_carriage_return(F.col("value")).alias("line_text"),
@@ -68,7 +71,10 @@ def number_lines(located: DataFrame) -> NumberedLines:
     """
     lines = located.withColumn("_row_id", F.monotonically_increasing_id())
     sums = ", ".join(f"sum(if(_group = {group}, _n_lines, 0))" for group in range(_FILE_GROUPS))
-    splits, found = measured_checkpoint(_count_splits(lines), group_lines=F.expr(f"array({sums})"))
+    file_hash = F.when(F.col("_split_start") == 0, F.xxhash64("file_path", "file_size"))
+    splits, found = measured_checkpoint(
+        _count_splits(lines), group_lines=F.expr(f"array({sums})"), files=F.hex(F.bit_xor(file_hash))
+    )
     *group_starts, total = accumulate((count or 0 for count in found["group_lines"]), initial=0)
     group_start = F.expr(f"array({', '.join(f'{start}L' for start in group_starts)})[_group]")
     splits = splits.withColumn("_position", group_start + F.col("_before_in_group"))
@@ -86,7 +92,7 @@ def number_lines(located: DataFrame) -> NumberedLines:
         "line_text",
         counted_from(F.col("_position")).alias("position"),
     )
-    return NumberedLines(rows, total)
+    return NumberedLines(rows, total, found["files"] or "0")
 
 
 def _count_splits(lines: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _count_splits(lines: DataFrame) -> DataFrame:
         return F.sum("_n_lines").over(up_to_split) - F.col("_n_lines")
 
     return (
-        lines.groupBy(_SPLIT)
+        lines.groupBy(*_SPLIT, "file_size")
         .agg(F.min("_row_id").alias("_first_id"), F.count("*").alias("_n_lines"))
         .withColumn("_group", F.pmod(F.hash("file_path"), F.lit(_FILE_GROUPS)))
         .withColumn("_before_in_group", lines_before("_group"))

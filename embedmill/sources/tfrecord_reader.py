@@ -1,40 +1,30 @@
-"""Read TFRecord files, checking every checksum and salvaging what is intact.
+"""Read records and Examples from TFRecord files, checking every checksum and salvaging what is intact.
 
-Readers work on a DataFrame of *shards*: byte ranges of files that each start at a record. Get one
-from a folder with `shards_in_folder`, or from a table of file contents with `shards_in_table`, and
-filter it by `file_name` to read only some files.
+The `shards` that the scans take come from `embedmill.sources.shards`.
 """
 
-import math
-import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from embedmill import storage
-from embedmill.cluster import checkpoint, temporary_settings
 from embedmill.formats import example_reader, framing
 from embedmill.schemas import TRAINING_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import SUFFIX, Run, parse_shard_name
+from embedmill.sources.shards import open_shards, shards_in_folder
 from embedmill.tasks import Batches, map_batches
 
 MALFORMED = "malformed_example"
 
-_TASK_BYTES = 128 << 20
-_MIN_SPLIT_BYTES = 8 << 20
-_OPEN_COST_BYTES = 128 << 10
 _BATCH_BYTES = 2 << 20
 
-_FILES = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
         "file_name": pa.string(),
@@ -45,64 +35,6 @@ _RECORDS = pa.schema(
         "fault": pa.string(),
     }
 )
-_TOTALS = pa.schema(
-    {
-        "file_name": pa.string(),
-        "n_bytes": pa.int64(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "n_records": pa.int64(),
-        "crc_sum": pa.int64(),
-        "fault": pa.string(),
-    }
-)
-
-
-def shards_in_folder(
-    spark: SparkSession, folder: str, suffix: str = SUFFIX, split_bytes: int | None = None
-) -> DataFrame:
-    """The files in a folder whose names end in `suffix`, including empty ones.
-
-    A file of over twice `split_bytes` is divided into ranges, which takes an extra pass over it. By
-    default that is a file with more than half of one core's share of the bytes.
-    """
-    uri = storage.qualified(folder)
-    found = [file for file in storage.list_files(uri) if file.base_name.endswith(suffix)]
-    parent = posixpath.dirname(uri) if storage.is_file(uri) else uri
-    bytes_per_core = sum(file.size for file in found) // spark.sparkContext.defaultParallelism
-    split_bytes = split_bytes or max(_MIN_SPLIT_BYTES, bytes_per_core // 4)
-
-    shards = _whole(_file_table(spark, [file for file in found if file.size <= 2 * split_bytes]))
-    if large := [file for file in found if file.size > 2 * split_bytes]:
-        tasks = _task_count(spark, large)
-        ranges = _divide(_file_table(spark, large), parent, split_bytes, tasks)
-        shards = shards.unionByName(checkpoint(ranges).repartition(tasks))
-    return shards.withColumn("folder", F.lit(parent))
-
-
-def shards_in_table(files: DataFrame, suffix: str = SUFFIX) -> DataFrame:
-    """The files of a table with `file_name` and `file_bytes` whose names end in `suffix`."""
-    chosen = files.where(F.col("file_name").endswith(suffix)).select("file_name", "file_bytes")
-    return _whole(chosen.withColumn("n_bytes", F.octet_length("file_bytes").cast("long")))
-
-
-def verify_shards(shards: DataFrame) -> DataFrame:
-    """One row per file with its `status`: `ok`, `empty` or the first fault in it.
-
-    `n_records` and `valid_bytes` cover the intact records before the fault, and `crc_sum` adds up
-    their payload checksums modulo 2^32.
-    """
-    is_empty = F.col("n_bytes") == 0
-    return (
-        _totals(shards)
-        .groupBy("file_name", "n_bytes")
-        .agg(
-            F.coalesce(F.max("fault"), F.when(is_empty, "empty").otherwise("ok")).alias("status"),
-            F.sum("n_records").alias("n_records"),
-            F.max("end").alias("valid_bytes"),
-            (F.sum("crc_sum") % 2**32).alias("crc_sum"),
-        )
-    )
 
 
 def scan_records(shards: DataFrame) -> DataFrame:
@@ -187,79 +119,6 @@ def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> Da
     )
 
 
-def _task_count(spark: SparkSession, files: list[FileInfo]) -> int:
-    """Whole waves of tasks, each with a bounded share of the bytes and of the files to open."""
-    cores = spark.sparkContext.defaultParallelism
-    cost = sum(file.size + _OPEN_COST_BYTES for file in files)
-    return cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
-
-
-def _file_table(spark: SparkSession, files: list[FileInfo]) -> DataFrame:
-    """`file_name` and `n_bytes`, dealt out by size into partitions that are a task's worth each."""
-    tasks = _task_count(spark, files)
-    rows = [{"file_name": f.base_name, "n_bytes": f.size} for f in sorted(files, key=lambda f: f.size)]
-    table = pa.concat_tables(pa.Table.from_pylist(rows[task::tasks], _FILES) for task in range(tasks))
-    # Spark knows the size of a local relation. It would take the records read through such a list to
-    # be just as small, and broadcast them in a join.
-    with temporary_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
-        return spark.createDataFrame(table)
-
-
-def _whole(files: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    return files.withColumns({"start": zero, "stop": F.col("n_bytes"), "first_record": zero})
-
-
-def _divide(files: DataFrame, folder: str, split_bytes: int, tasks: int) -> DataFrame:
-    """Cut large files at record boundaries, which the format does not index.
-
-    Each split guesses its first boundary from a header checksum and walks its records. A guess is
-    confirmed if the confirmed split before it ended there. The last confirmed range extends to the
-    end of the file, so a wrong guess can cost parallelism but never a record.
-    """
-    starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes)))
-    splits = files.withColumn("start", starts).withColumns(
-        {"stop": F.least(F.col("start") + split_bytes, "n_bytes"), "folder": F.lit(folder)}
-    )
-    in_file = Window.partitionBy("file_name").orderBy("start")
-    return (
-        _totals(splits.repartition(tasks), guess_start=True)
-        .withColumn("_follows", F.col("start") == F.lag("end", default=0).over(in_file))
-        .withColumn("_confirmed", F.bool_and("_follows").over(in_file))
-        .where("_confirmed")
-        .select(
-            "file_name",
-            "n_bytes",
-            "start",
-            F.coalesce(F.lead("start").over(in_file), "n_bytes").alias("stop"),
-            (F.sum("n_records").over(in_file) - F.col("n_records")).alias("first_record"),
-        )
-    )
-
-
-def _totals(shards: DataFrame, guess_start: bool = False) -> DataFrame:
-    def walk(shard: dict, file: pa.NativeFile) -> dict | None:
-        start = shard["start"]
-        if guess_start and start > 0:
-            start = framing.find_header(file, start, shard["stop"])
-        if start is None:
-            return None
-        totals = {"file_name": shard["file_name"], "n_bytes": shard["n_bytes"]}
-        totals.update(start=start, end=start, n_records=0, crc_sum=0)
-        for records in framing.read_records(file, start, shard["stop"]):
-            totals.update(end=records.end, fault=records.fault)
-            totals["n_records"] += len(records.payloads)
-            totals["crc_sum"] = (totals["crc_sum"] + int(records.payload_crcs.sum())) % 2**32
-        return totals
-
-    def check_shards(batches: Batches) -> Batches:
-        for batch in batches:
-            walked = [walk(shard, file) for shard, file in _opened([batch])]
-            yield pa.RecordBatch.from_pylist([row for row in walked if row], _TOTALS)
-
-    return map_batches(shards, check_shards, from_arrow_schema(_TOTALS))
-
-
 def _scan_and_decode(
     shards: DataFrame, decode: Callable[[pa.Array], pa.Array], decoded_type: DataType
 ) -> DataFrame:
@@ -282,7 +141,7 @@ def _scan_and_decode(
 
 def _record_batches(batches: Batches) -> Batches:
     pending, size = [], 0
-    for shard, file in _opened(batches):
+    for shard, file in open_shards(batches):
         record_idx = shard["first_record"]
         for records in framing.read_records(file, shard["start"], shard["stop"]):
             pending.append(_record_rows(shard["file_name"], record_idx, records))
@@ -295,18 +154,6 @@ def _record_batches(batches: Batches) -> Batches:
         yield pa.concat_batches(pending)
 
 
-def _opened(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
-    for batch in batches:
-        for row in range(len(batch)):
-            [shard] = batch.slice(row, 1).to_pylist()
-            if "file_bytes" in shard:
-                yield shard, pa.BufferReader(shard["file_bytes"])
-                continue
-            filesystem, path = storage.locate(f"{shard['folder']}/{shard['file_name']}")
-            with filesystem.open_input_file(path) as file:
-                yield shard, file
-
-
 def _record_rows(file_name: str, first_idx: int, records: framing.Records) -> pa.RecordBatch:
     count = len(records.payloads)
     columns = [

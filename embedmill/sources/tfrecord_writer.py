@@ -42,12 +42,14 @@ def write_tfrecords(
 ) -> int:
     """Write each row's `features` as one Example, and return the number of shards.
 
-    The `key` columns must identify a row; without them the rows are checkpointed to give them ids.
-    Shards are sized for `total_rows`, by default the number of rows. For `transforms`, see
-    `write_shards`.
+    The `key` columns must identify a row. Without them the rows are checkpointed to give them ids,
+    and the run cannot be restarted. Shards are sized for `total_rows`, by default the number of rows.
+    For `transforms`, see `write_shards`.
     """
     check_feature_types(rows.select(*features).schema, exempt=transforms or ())
     if key is None:
+        if run.count_finished():
+            raise ValueError(f"Run {run.name} has begun, and only rows with a key can be matched to it.")
         key = ["_row_id"]
         rows, found = measured_checkpoint(rows.withColumn(*key, F.monotonically_increasing_id()))
         total_rows = found["count"] if total_rows is None else total_rows

@@ -91,7 +91,7 @@ def test_batch_and_chunk_sizes_change_no_vector(config, docs, max_seq_len, chunk
     assert found.tolist() == np.float32(expected).tolist()
 
 
-def test_the_encoder_gets_sorted_chunks_padded_to_their_longest(config):
+def test_the_encoder_gets_distinct_sentences_in_sorted_and_padded_chunks(config):
     calls = []
 
     def recording_encoder(word_ids, mask, type_ids):
@@ -99,7 +99,7 @@ def test_the_encoder_gets_sorted_chunks_padded_to_their_longest(config):
         calls.append((word_ids.tolist(), mask.tolist()))
         return np.zeros((len(word_ids), 4))
 
-    sentences = pa.array([[7], [7, 8, 9, 10], None], TOKEN_LISTS)
+    sentences = pa.array([[7], [7, 8, 9, 10], None, [7], []], TOKEN_LISTS)
     encode(sentences, replace(config, encoder=recording_encoder, chunk_size=2, max_seq_len=5))
     assert calls == [
         ([[2, 7, 8, 9, 3], [2, 7, 3, 0, 0]], [[1, 1, 1, 1, 1], [1, 1, 1, 0, 0]]),

@@ -14,11 +14,14 @@ from embedmill.plans.training_set import text_to_tfrecords
 from embedmill.sources.runs import Run
 from tests.brute_force import files_in
 
+N_LINES = 5000
+
 
 def export_with_dying_workers(folder: Path) -> None:
     """Export twice. The second time, each task's first worker dies after it has written some shards."""
     spark = SparkSession.builder.master("local[2, 2]").config("spark.ui.enabled", "false").getOrCreate()
-    config = EncoderConfig(OrderProbeEncoder(2), Vocabulary(("[PAD]", "[UNK]", "[CLS]", "[SEP]")), width=2)
+    vocabulary = Vocabulary(("[PAD]", "[UNK]", "[CLS]", "[SEP]", *map(str, range(N_LINES))))
+    config = EncoderConfig(OrderProbeEncoder(2), vocabulary, width=2)
     calls = []
 
     def dying_encoder(*inputs):
@@ -34,7 +37,7 @@ def export_with_dying_workers(folder: Path) -> None:
 
 
 def test_retried_tasks_write_the_same_files(tmp_path):
-    (tmp_path / "input.txt").write_text("".join(f"genre ::: Film {number}.\n" for number in range(5000)))
+    (tmp_path / "input.txt").write_text("".join(f"genre ::: Film {number}.\n" for number in range(N_LINES)))
     # Retries are a setting of the Spark context, so this needs a process of its own.
     command = [sys.executable, "-m", __name__, tmp_path]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)

@@ -7,7 +7,7 @@ import pytest
 
 from embedmill.queries import records
 from embedmill.reports.shards import audit_runs, reconcile
-from embedmill.sources.tfrecord_reader import shards_in_table
+from embedmill.sources.shards import shards_in_table
 from tests.brute_force import decode, example, record, training_rows, walk
 from tests.compare import assert_same_rows, rows_of
 

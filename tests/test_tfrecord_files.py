@@ -12,13 +12,8 @@ from embedmill.plans.compaction import compact_tfrecords
 from embedmill.queries import records
 from embedmill.sources.quarantine import read_quarantine
 from embedmill.sources.runs import Run
-from embedmill.sources.tfrecord_reader import (
-    read_run,
-    read_tfrecords,
-    scan_records,
-    shards_in_folder,
-    verify_shards,
-)
+from embedmill.sources.shards import shards_in_folder, verify_shards
+from embedmill.sources.tfrecord_reader import read_run, read_tfrecords, scan_records
 from embedmill.sources.tfrecord_writer import write_tfrecords
 from tests.brute_force import example, files_in, masked_crc, record, walk
 from tests.compare import assert_same_rows, plan_nodes, rows_of
@@ -94,6 +89,8 @@ def test_a_stamp_cannot_be_reused_for_other_input(spark, tmp_path):
     write_tfrecords(labels(spark, 5), Run.at(tmp_path, STAMP), ["label"], ["id"])
     with pytest.raises(ValueError, match="Use a new run stamp"):
         write_tfrecords(labels(spark, 500), Run.at(tmp_path, STAMP), ["label"], ["id"])
+    with pytest.raises(ValueError, match="only rows with a key"):
+        write_tfrecords(labels(spark, 5), Run.at(tmp_path, STAMP), ["label"])
 
 
 def test_unsupported_features_are_rejected_before_any_work(spark, tmp_path):
