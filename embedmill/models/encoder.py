@@ -1,6 +1,6 @@
 """What a sentence encoder is, and how a task feeds one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Protocol
@@ -15,6 +15,7 @@ from embedmill.models.wordpiece import tokenizer_for
 MAX_SEQ_LEN = 512
 CHUNK_SIZE = 50
 SPECIAL_TOKENS_PER_SENTENCE = 2
+_HARMLESS_PADDING = 32
 
 Encoder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Maps word ids, mask and type ids, each `int32[sentences, length]`, to `[sentences, width]`."""
@@ -75,7 +76,7 @@ def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
         originals = rows[first_occurrences(sentences[batch])]
         is_copy = originals != rows
         longest_first = rows[~is_copy][np.argsort(-lengths[batch][~is_copy], kind="stable")]
-        for step in steps(len(longest_first), config.chunk_size):
+        for step in _chunks(lengths[longest_first], config.chunk_size):
             chunk = longest_first[step]
             inputs = _pack(token_ids, starts[chunk], lengths[chunk], config.vocabulary)
             vectors[chunk] = _call_model(inputs, config)
@@ -126,6 +127,16 @@ def embed(documents: pa.ListArray, config: EncoderConfig) -> pa.ListArray:
     return encode_and_average(tokens, config)
 
 
+def _chunks(falling_lengths: np.ndarray, chunk_size: int) -> Iterator[slice]:
+    """A chunk ends early rather than pad much shorter sentences to the length of an outlier."""
+    start = 0
+    while start < len(falling_lengths):
+        candidates = falling_lengths[start : start + chunk_size]
+        size = np.count_nonzero(candidates[0] - candidates <= np.maximum(candidates, _HARMLESS_PADDING))
+        yield slice(start, start + size)
+        start += size
+
+
 def _call_model(inputs: Sequence[np.ndarray], config: EncoderConfig) -> np.ndarray:
     model = config.encoder if callable(config.encoder) else _load(config.encoder)
     output = model(*inputs)

@@ -107,6 +107,18 @@ def test_the_encoder_gets_distinct_sentences_in_sorted_and_padded_chunks(config)
     ]
 
 
+def test_one_long_sentence_does_not_pad_a_whole_chunk(config):
+    shapes = []
+
+    def recording_encoder(word_ids, mask, type_ids):
+        shapes.append(word_ids.shape)
+        return np.zeros((len(word_ids), 4))
+
+    sentences = pa.array([[7] * 600, *([token] * 10 for token in range(60))], TOKEN_LISTS)
+    encode(sentences, replace(config, encoder=recording_encoder))
+    assert shapes == [(1, 512), (50, 12), (10, 12)]
+
+
 def test_a_wrong_output_width_fails_the_job(documents, config):
     with pytest.raises(PythonException, match="configured width is 5"):
         embed_documents(documents, replace(config, width=5)).collect()
