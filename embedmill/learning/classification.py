@@ -91,9 +91,7 @@ class LinearClassifier:
         )
 
 
-def nearest_centroid_confusion(
-    rows: DataFrame, label_col: str, vector_col: str, width: int
-) -> DataFrame:
+def nearest_centroid_confusion(rows: DataFrame, label_col: str, vector_col: str, width: int) -> DataFrame:
     """For each label, count which label's mean vector lies nearest to its rows."""
     taken = _labelled_vectors(rows, label_col, vector_col, width)
     means = SideInput(centroids(taken, "label", "vector", width).select("label", "centroid"), width)

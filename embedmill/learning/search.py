@@ -20,9 +20,7 @@ _SCORE_SCALE = 1_000_000
 _BATCH_ROWS = 1000
 
 
-def search_texts(
-    documents: DataFrame, phrases: DataFrame, config: EncoderConfig, k: int = 10
-) -> DataFrame:
+def search_texts(documents: DataFrame, phrases: DataFrame, config: EncoderConfig, k: int = 10) -> DataFrame:
     """For each `phrase_id` and `phrase`, the `k` documents whose `summary` embeds most alike."""
     corpus = documents.select("doc_id", sentences("summary"))
     queries = phrases.select("phrase_id", text_embedding("phrase", config))

@@ -70,9 +70,7 @@ def embed_with_models(
     return embedded.select(*documents.columns, F.inline(F.array(*map(row_for, configs))))
 
 
-def encode_sentences(
-    rows: DataFrame, config: EncoderConfig, tokens_col: str = "token_ids"
-) -> DataFrame:
+def encode_sentences(rows: DataFrame, config: EncoderConfig, tokens_col: str = "token_ids") -> DataFrame:
     """Add `pooled_output`, the encoder's vector for each row's token ids."""
     return rows.withColumn("pooled_output", sentence_vector(tokens_col, config))
 
@@ -83,9 +81,7 @@ def encode_packed_inputs(packed: DataFrame, config: EncoderConfig) -> DataFrame:
     return packed.withColumn("pooled_output", packed_sentence_vector(*inputs, config)).drop(*inputs)
 
 
-def embed_sentences(
-    documents: DataFrame, config: EncoderConfig, text_col: str = "summary"
-) -> DataFrame:
+def embed_sentences(documents: DataFrame, config: EncoderConfig, text_col: str = "summary") -> DataFrame:
     """One row per sentence, with its full `n_tokens`, `truncated` and `pooled_output`."""
     split = split_sentences(documents, text_col)
     return split.withColumn("_result", sentence_embedding("sentence", config)).select(

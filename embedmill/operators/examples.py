@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from embedmill.functions.examples import check_feature_types, serialized_example
 
 
-def to_examples(
-    rows: DataFrame, feature_cols: Sequence[str], output_col: str = "example"
-) -> DataFrame:
+def to_examples(rows: DataFrame, feature_cols: Sequence[str], output_col: str = "example") -> DataFrame:
     """Add a binary column that holds the feature columns as one Example, with reproducible bytes."""
     check_feature_types(rows.select(*feature_cols).schema)
     features = {name: rows[name] for name in feature_cols}

@@ -38,9 +38,7 @@ def parse_records(
     )
 
 
-def malformed_lines(
-    lines: DataFrame, line_col: str = "line_text", delimiter: str = DELIMITER
-) -> DataFrame:
+def malformed_lines(lines: DataFrame, line_col: str = "line_text", delimiter: str = DELIMITER) -> DataFrame:
     """The lines that `parse_records` cannot parse."""
     return lines.where(F.col(line_col).isNull() | ~F.col(line_col).contains(delimiter))
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from embedmill.functions.vectors import is_complete, is_finite
 from embedmill.operators.joins import without_match
+from embedmill.operators.repeats import drop_repeats
 
 _COMPONENTS_PER_AGGREGATE = 64
+_SENTENCE = ["doc_id", "sent_idx"]
 
 
 def mean_pool(
@@ -62,8 +64,7 @@ def in_order(value: Column | str, by: str) -> Column:
 
 def distinct_sentences(sentence_vectors: DataFrame) -> DataFrame:
     """One row per `doc_id` and `sent_idx` of a log or stream that is delivered at least once."""
-    needed = sentence_vectors.select("doc_id", "sent_idx", "pooled_output")
-    return needed.dropDuplicates(["doc_id", "sent_idx"])
+    return drop_repeats(sentence_vectors.select(*_SENTENCE, "pooled_output"), _SENTENCE)
 
 
 def pool_sentence_vectors(sentence_vectors: DataFrame, width: int) -> DataFrame:

@@ -28,9 +28,7 @@ def unknown_words(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.select("word", reason.alias("reason"), "n_occurrences", "n_records")
 
 
-def approx_distinct_words(
-    records: DataFrame, vocabulary: Vocabulary, per: str = "file_name"
-) -> DataFrame:
+def approx_distinct_words(records: DataFrame, vocabulary: Vocabulary, per: str = "file_name") -> DataFrame:
     """Words per value of `per`, and overall under null: all, different, and not in the vocabulary.
 
     `n_words` is exact. The distinct counts are HyperLogLog estimates, so only sketches are

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from embedmill.cluster import broadcast_if_small, measured_checkpoint
+from embedmill.cluster import broadcast_if_small, is_single_machine, measured_checkpoint
 from embedmill.functions.fields import DELIMITER, is_blank, split_fields, without_carriage_return
 
 _SPLIT = ["file_path", "_split_start", "_split_length"]
@@ -33,9 +33,7 @@ class NumberedLines(NamedTuple):
     fingerprint: str
 
 
-def read_lines(
-    spark: SparkSession, path: str | Sequence[str], skip_header_lines: int = 0
-) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], skip_header_lines: int = 0) -> DataFrame:
     """The numbered lines of text files, without the first `skip_header_lines` of each file."""
     lines = read_numbered_lines(spark, path).rows.drop("position")
     return lines.where(F.col("line_no") > skip_header_lines)
@@ -144,5 +142,5 @@ def _file_name(uri: Column) -> Column:
 def _pin_file_splits(spark: SparkSession) -> None:
     """Keep Spark's default split size from following the executor count between two passes."""
     setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
+    if not is_single_machine(spark) and spark.conf.get(setting, None) is None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)

@@ -12,6 +12,7 @@ from embedmill.functions.vectors import sum_over
 from embedmill.models import EncoderConfig, Vocabulary
 from embedmill.models.encoder import MAX_SEQ_LEN
 from embedmill.operators.pooling import distinct_sentences, mean_pool
+from embedmill.operators.repeats import drop_repeats
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable
 from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 from embedmill.sources.keyed_table import KeyedTable
@@ -57,7 +58,7 @@ def stream_daily_encoder_load(
     The key is `revised_on`. A repeated revision counts once and a late one updates its own day.
     `n_late` counts those that took more than 24 hours to arrive.
     """
-    revisions = feed.read_parquet(spark, REVISION_SCHEMA).dropDuplicates(["revision_id"])
+    revisions = drop_repeats(feed.read_parquet(spark, REVISION_SCHEMA), ["revision_id"])
     text = F.when(~F.col("deleted"), F.col("summary"))
     is_late = F.col("received_at") > F.col("revised_at") + F.expr("INTERVAL 24 HOURS")
     daily = (

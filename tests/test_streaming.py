@@ -117,3 +117,15 @@ def test_means_follow_vectors_that_trickle_in(spark, tmp_path, feed, follow):
         [(1, 3, 3, [3.0, 2.0]), (2, 1, 0, None), (3, 2, 1, [nan, 1.0])],
     )
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_copies_of_one_row_are_thinned_before_the_shuffle(spark, tmp_path, feed):
+    copies = spark.range(30_000, numPartitions=1).selectExpr(
+        "1L AS doc_id", "0 AS sent_idx", "array(float(2)) AS pooled_output"
+    )
+    copies.write.mode("append").parquet(feed.folder)
+    query = stream_mean_pool(spark, feed, str(tmp_path / "table"), width=1)
+    query.awaitTermination()
+    operators = {each.operatorName: each for each in query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(KeyedTable(spark, tmp_path / "table", "doc_id").read(), [(1, 1, 1, [2.0])])
