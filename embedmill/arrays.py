@@ -34,12 +34,13 @@ def pack_lists(items: np.ndarray, offsets: np.ndarray, valid: np.ndarray | None
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def unpack_lists(packed: list[bytes | None], item_type: str) -> pa.ListArray:
-    """Lists of numbers from their raw bytes in the NumPy `item_type`."""
-    items = np.frombuffer(b"".join(filter(None, packed)), item_type)
-    ends = np.cumsum([0, *(len(each or b"") for each in packed)]) // items.itemsize
-    is_null = pa.array([each is None for each in packed], pa.bool_())
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items, mask=is_null)
+def unpack_lists(packed: pa.LargeBinaryArray, item_type: str) -> pa.ListArray:
+    """Lists of numbers from their raw bytes in the NumPy `item_type`, without copying them."""
+    _, bounds, content = packed.buffers()
+    ends = np.frombuffer(bounds, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+    offsets = ends // np.dtype(item_type).itemsize
+    items = np.frombuffer(content, item_type, offsets[-1])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items, mask=packed.is_null())
 
 
 def first_occurrences(lists: pa.ListArray) -> np.ndarray:

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from embedmill import storage
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 100 << 20
 MIN_ROWS_PER_TASK = 200
 MAX_ROWS_PER_TASK = 100_000
 
+# What a row of a broadcast hash table takes, apart from its texts.
+_ROW_BYTES = 40
+_FIELD_BYTES = 8
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own JVM rather than on a cluster's executors."""
@@ -59,9 +63,19 @@ def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table of known size for broadcast; a large one is joined by shuffle instead."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark a table of known size for broadcast; a large one is joined by shuffle instead.
+
+    `extra_bytes` is the total size of its texts and of any other values that are not plain numbers.
+    """
+    size = row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns)) + extra_bytes
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
+def text_bytes(rows: DataFrame, *names: str) -> Column:
+    """How many bytes a row has in those of the named columns that hold text or binary data."""
+    texts = [name for name, kind in rows.dtypes if name in names and kind in ("string", "binary")]
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:

@@ -7,9 +7,12 @@ import pyarrow.compute as pc
 import pyarrow.dataset as ds
 
 from embedmill import storage
-from embedmill.arrays import to_matrix
+from embedmill.arrays import steps, to_matrix
 from embedmill.models.encoder import Encoder
 
+# Few enough weights to stay in the processor's cache while they are added up.
+_COMPONENTS_PER_STEP = 1 << 16
+
 
 @dataclass(frozen=True)
 class PieceSumEncoder:
@@ -34,11 +37,11 @@ class PieceSumEncoder:
 
         def encoder(word_ids: np.ndarray, mask: np.ndarray, type_ids: np.ndarray) -> np.ndarray:
             counts = (mask != 0) & (word_ids >= 0) & (word_ids < zero_row)
+            rows_by_position = np.where(counts, word_ids, zero_row).T
             total = np.zeros((len(word_ids), weights.shape[1]), np.float32)
-            # Sentences arrive longest first, so each position concerns only the first few of them.
-            active = len(counts) - counts[::-1].argmax(axis=0)
-            for rows, end in zip(np.where(counts, word_ids, zero_row).T, active.tolist()):
-                total[:end] += weights.take(rows[:end], axis=0)
+            for positions in steps(len(rows_by_position), max(1, _COMPONENTS_PER_STEP // total.size)):
+                vectors = weights.take(rows_by_position[positions], axis=0)
+                total += vectors.sum(axis=0) if len(vectors) > 1 else vectors[0]
             return np.clip(total, -1, 1, out=total)
 
         return encoder

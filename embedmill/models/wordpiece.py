@@ -1,18 +1,19 @@
 """Uncased WordPiece tokenization (Wu et al. 2016; Devlin et al. 2019) of Arrow string arrays.
 
 Running text repeats its words, so a worker works out each space-separated span only once and
-remembers the answer as raw bytes. A text's result is the concatenation of those answers.
+remembers the answer as raw bytes. Python sees just a batch's distinct spans; Arrow cuts the texts up
+and joins their answers.
 """
 
 import string
 import unicodedata
 from array import array
-from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from embedmill.arrays import list_offsets, regroup, unpack_lists
 from embedmill.models.vocabulary import Vocabulary
@@ -57,8 +58,10 @@ _VISIBLE = _CharacterTable(_drop_invisible)
 _FOLDED = _CharacterTable(_fold_or_isolate)
 
 
-def _normalized_words(span: str) -> list[str]:
+def _words_of_span(span: str) -> list[str]:
     """In lower case and without accents. Each punctuation mark or ideograph is a word alone."""
+    if span.isascii() and span.isalnum():
+        return [span.lower()]
     return unicodedata.normalize("NFD", span.translate(_VISIBLE)).translate(_FOLDED).split()
 
 
@@ -72,33 +75,36 @@ class _SpanMemo(dict):
         self._function = function
 
     def __missing__(self, span: bytes) -> bytes:
-        answer = self._function(_normalized_words(span.decode(errors="replace")))
+        answer = self._function(_words_of_span(span.decode(errors="replace")))
         if len(span) <= self.MAX_SPAN_BYTES:
             if len(self) >= self.MAX_ENTRIES:
                 self.clear()
             self[span] = answer
         return answer
 
-    def per_text(self, texts: pa.Array) -> list[bytes]:
+    def per_text(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The joined answers for the spans of each text. A null text counts as empty."""
-        answer = self.__getitem__
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        return [b"".join(map(answer, text.split(b" "))) for text in raw]
+        spans = pc.split_pattern(texts.cast(pa.large_binary()).fill_null(b""), b" ")
+        coded = spans.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        answers = pa.array([self[span] for span in distinct], pa.large_binary())
+        return pc.binary_join(regroup(answers.take(coded.indices), spans), pa.scalar(b"", answers.type))
 
 
 def _spaced(words: list[str]) -> bytes:
-    return "".join([f"{word} " for word in words]).encode()
+    return " ".join(["", *words]).encode()
+
+
+def _unspaced(joined: pa.Array) -> pa.ListArray:
+    return pc.list_slice(pc.split_pattern(joined.cast(pa.string()), " "), 1)
 
 
 _words = _SpanMemo(_spaced)
 
 
-def count_words(texts: pa.Array) -> Counter[bytes]:
-    """How often each normalized word occurs in all the texts together."""
-    counts = Counter()
-    for words in _words.per_text(texts):
-        counts.update(words.split())
-    return counts
+def normalized_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, as the tokenizer sees them before it looks for pieces."""
+    return _unspaced(_words.per_text(texts))
 
 
 class Tokenizer:
@@ -111,10 +117,9 @@ class Tokenizer:
         self._later_pieces = continuing, max(map(len, continuing), default=0)
         self._starts_word = np.array([not piece.startswith("##") for piece in vocabulary.pieces])
         self._unknown = ids["[UNK]"]
-        cover = lru_cache(maxsize=1 << 17)(self._cover)
-        self._token_ids = _SpanMemo(lambda words: b"".join(map(cover, words)))
+        self._token_ids = _SpanMemo(lambda words: b"".join(map(self._cover, words)))
         self._unknown_words = _SpanMemo(
-            lambda words: _spaced([word for word in words if cover(word) == self._unknown])
+            lambda words: _spaced([word for word in words if self._cover(word) == self._unknown])
         )
 
     def token_ids(self, texts: pa.Array) -> pa.ListArray:
@@ -132,8 +137,7 @@ class Tokenizer:
 
     def unknown_words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text that become the unknown token, once per occurrence."""
-        found = [words.split() for words in self._unknown_words.per_text(texts)]
-        return pa.array(found, pa.list_(pa.string()))
+        return _unspaced(self._unknown_words.per_text(texts))
 
     def _cover(self, word: str) -> bytes:
         if len(word) > MAX_WORD_LENGTH:

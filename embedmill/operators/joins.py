@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small, measured_checkpoint
+from embedmill.cluster import broadcast_if_small, measured_checkpoint, text_bytes
 
 _SALTS = 4096
 
@@ -19,9 +19,9 @@ def without_match(rows: DataFrame, others: DataFrame, on: str, salt: Sequence[st
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt), F.lit(_SALTS)))
     unmatched = salted.select(on, "_salt").distinct().join(others.select(on).distinct(), on, "anti")
-    unmatched, found = measured_checkpoint(unmatched)
-    kept = salted.join(broadcast_if_small(unmatched, found["count"]), [on, "_salt"], "semi")
-    return kept.select(rows.columns)
+    unmatched, found = measured_checkpoint(unmatched, key_bytes=F.sum(text_bytes(unmatched, on)))
+    unmatched = broadcast_if_small(unmatched, found["count"], found["key_bytes"] or 0)
+    return salted.join(unmatched, [on, "_salt"], "semi").select(rows.columns)
 
 
 def content_digest(*texts: Column | str) -> Column:

@@ -44,8 +44,9 @@ def compact_tfrecords(
         _per_run(files).withColumn("num_shards", num_shards),
         records=F.sum("n_records"),
         shards=F.sum("num_shards"),
+        stamps=F.sum(F.octet_length("run_stamp")),
     )
-    sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"])
+    sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"], totals["stamps"] or 0)
     name = shard_name("", F.col("shard_id"), F.col("num_shards"), F.col("run_stamp")).alias(FILE_COL)
 
     n_records, n_shards = totals["records"] or 0, totals["shards"] or 0

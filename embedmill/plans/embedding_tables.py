@@ -14,6 +14,7 @@ from embedmill.sources.keyed_table import PATCH_COL, KeyedTable
 
 _RECENCY = ["revised_at", "revision_id"]
 _DIGEST = "summary_digest"
+_RECENCY_AND_DIGEST_BYTES = 80
 
 
 class LineEmbeddingTable:
@@ -111,7 +112,7 @@ def _improving(rows: DataFrame, n_rows: int, stored: DataFrame) -> DataFrame:
     old = touched.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
     same_text = content.eqNullSafe(F.col("_old_content"))
     return (
-        rows.join(broadcast_if_small(old, n_rows), "doc_id", "left")
+        rows.join(broadcast_if_small(old, n_rows, n_rows * _RECENCY_AND_DIGEST_BYTES), "doc_id", "left")
         .where(F.col("_old_recency.revision_id").isNull() | (recency > F.col("_old_recency")))
         .withColumns({PATCH_COL: same_text, "summary": F.when(~same_text, F.col("summary"))})
         .select(rows.columns)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from embedmill.cluster import broadcast_if_small, checkpoint, temporary_settings
 from embedmill.functions import tokens
 from embedmill.models import Vocabulary
-from embedmill.models.wordpiece import MAX_WORD_LENGTH, count_words
-from embedmill.tasks import Batches, map_batches
+from embedmill.models.wordpiece import MAX_WORD_LENGTH, normalized_words
+from embedmill.tasks import Batches, map_batches, short_batches
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -35,9 +35,10 @@ def approx_distinct_words(records: DataFrame, vocabulary: Vocabulary, per: str =
     shuffled, and the overall row is the union of the others.
     """
     listed = _pieces(records.sparkSession, vocabulary).withColumnRenamed("piece", "word")
+    piece_bytes = len("".join(vocabulary.pieces).encode())
     sketches = (
         _partial_word_counts(records, per)
-        .join(broadcast_if_small(listed, len(vocabulary.pieces)), "word", "left")
+        .join(broadcast_if_small(listed, len(vocabulary.pieces), piece_bytes), "word", "left")
         .withColumn("_unlisted", F.when(F.col("piece_no").isNull(), F.col("word")))
         .groupBy(per)
         .agg(
@@ -60,12 +61,11 @@ def _partial_word_counts(records: DataFrame, per: str) -> DataFrame:
     """`per`, `word` and `count` within each batch, so that a frequent word leaves Python only once."""
 
     def count_per_group(batches: Batches) -> Batches:
-        for batch in batches:
-            groups = pa.table(batch).group_by(per, use_threads=False).aggregate([("summary", "list")])
-            for group, texts in zip(groups[per], groups["summary_list"]):
-                counts = count_words(texts.values)
-                words, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
-                yield pa.record_batch({per: pa.repeat(group, len(words)), "word": words, "count": numbers})
+        for batch in short_batches(batches):
+            words = normalized_words(batch["summary"])
+            pairs = pa.table({per: batch[per].take(words.value_parent_indices()), "word": words.flatten()})
+            counts = pairs.group_by([per, "word"], use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns([per, "word", "count"]).to_batches()
 
     schema = records.select(per).schema.add("word", "string").add("count", "long")
     return map_batches(records.select(per, "summary"), count_per_group, schema)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small
+from embedmill.cluster import broadcast_if_small, text_bytes
 from embedmill.sources.batches import BatchFolder
 
 PATCH_COL = "is_patch"
@@ -70,7 +70,10 @@ class KeyedTable:
         return live
 
     def _add(self, span: _Span, rows: DataFrame) -> None:
-        self._folder.add(_name(span), rows, keys=F.approx_count_distinct(self.key))
+        """Each batch records how large a list of its keys and patch columns would be."""
+        keys = F.approx_count_distinct(self.key)
+        widest = F.zeroifnull(F.max(text_bytes(rows, self.key, *self.patch_cols)))
+        self._folder.add(_name(span), rows, keys=keys, key_bytes=keys * widest)
 
     def _fold(self, spans: list[_Span]) -> None:
         merged = self._merge(spans)
@@ -96,7 +99,8 @@ class KeyedTable:
                 F.max_by(F.struct(version, *self.patch_cols), version).alias("_last"),
             )
         )
-        n_changed = sum(batch.figures["keys"] for first, batch in batches.items() if first > 0)
+        figures = [batch.figures for first, batch in batches.items() if first > 0]
+        n_keys, key_bytes = (sum(each[name] for each in figures) for name in ("keys", "key_bytes"))
         # A key that has only been patched rests on the first batch. Without that, its last patch stays.
         fallback = F.lit(0) if 0 in batches else F.col("_last._version")
         patched = {
@@ -104,7 +108,7 @@ class KeyedTable:
             for name in self.patch_cols
         }
         return (
-            rows.join(broadcast_if_small(changes, n_changed), F.equal_null(self.key, "_key"), "left")
+            rows.join(broadcast_if_small(changes, n_keys, key_bytes), F.equal_null(self.key, "_key"), "left")
             .where(version == F.coalesce("_last_whole", fallback))
             .withColumns(patched)
             .drop("_version", *changes.columns)

@@ -65,7 +65,8 @@ def number_lines(located: DataFrame) -> NumberedLines:
     """Number each file's lines without bringing them together.
 
     A first pass counts the lines of every split. That gives one row per split, with the number of
-    lines before it; a line's number is that offset plus its place in the split.
+    lines before it; a line's number is that offset plus its place in the split. These rows hold only
+    numbers, so those of 100 TB of text in splits of 128 MB can still be broadcast.
     """
     lines = located.withColumn("_row_id", F.monotonically_increasing_id())
     sums = ", ".join(f"sum(if(_group = {group}, _n_lines, 0))" for group in range(_FILE_GROUPS))
@@ -75,20 +76,25 @@ def number_lines(located: DataFrame) -> NumberedLines:
     )
     *group_starts, total = accumulate((count or 0 for count in found["group_lines"]), initial=0)
     group_start = F.expr(f"array({', '.join(f'{start}L' for start in group_starts)})[_group]")
-    splits = splits.withColumn("_position", group_start + F.col("_before_in_group"))
+    split_hash = F.xxhash64(*_SPLIT)
+    offsets = splits.select(
+        split_hash.alias("_split_hash"),
+        "_first_id",
+        "_n_lines",
+        "_before_in_file",
+        (group_start + F.col("_before_in_group")).alias("_position"),
+    )
 
+    # No two splits share a row id, so a line finds only its own split even if hashes collide.
     place = F.col("_row_id") - F.col("_first_id")
-
-    def counted_from(first: Column) -> Column:
-        # The check encloses the whole sum. Otherwise a filter on it would make the join an inner one.
-        changed = F.raise_error("The text files, or the way they are split, changed after they were counted.")
-        return F.when(place.between(0, F.col("_n_lines") - 1), first + place).otherwise(changed)
-
-    rows = lines.join(broadcast_if_small(splits, found["count"]), _SPLIT, "left").select(
-        "file_name",
-        counted_from(F.col("_before_in_file") + 1).alias("line_no"),
+    in_split = (split_hash == F.col("_split_hash")) & place.between(0, F.col("_n_lines") - 1)
+    changed = F.raise_error("The text files, or the way they are split, changed after they were counted.")
+    # Each check encloses its whole sum. Otherwise a filter on it would make the join an inner one.
+    rows = lines.join(broadcast_if_small(offsets, found["count"]), in_split, "left").select(
+        _file_name(F.col("file_path")).alias("file_name"),
+        F.coalesce(F.col("_before_in_file") + place + 1, changed).alias("line_no"),
         "line_text",
-        counted_from(F.col("_position")).alias("position"),
+        F.coalesce(F.col("_position") + place, changed).alias("position"),
     )
     return NumberedLines(rows, total, found["files"] or "0")
 
@@ -106,7 +112,6 @@ def _count_splits(lines: DataFrame) -> DataFrame:
         .withColumn("_group", F.pmod(F.hash("file_path"), F.lit(_FILE_GROUPS)))
         .withColumn("_before_in_group", lines_before("_group"))
         .withColumn("_before_in_file", lines_before("_group", "file_path"))
-        .withColumn("file_name", _file_name(F.col("file_path")))
     )
 
 
@@ -136,7 +141,9 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 def _file_name(uri: Column) -> Column:
     """The last part of a URI, in which only percent signs escape and a plus is just a plus."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(uri, "/", -1)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _pin_file_splits(spark: SparkSession) -> None:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 from embedmill.formats import example_reader, framing
 from embedmill.schemas import TRAINING_SCHEMA
@@ -91,9 +91,11 @@ def read_tfrecords(
 
     With a `quarantine_folder`, a pass of its own first records all damage and malformed payloads.
     """
-    scanned = scan_examples(shards_in_folder(spark, folder), schema)
+    shards = shards_in_folder(spark, folder)
+    scanned = scan_examples(shards, schema)
     if quarantine_folder is not None:
-        quarantine(faults(scanned), quarantine_folder)
+        without_values = _scan_and_decode(shards, example_reader.count_features, IntegerType())
+        quarantine(faults(without_values), quarantine_folder)
     return good_examples(scanned)
 
 

@@ -121,7 +121,8 @@ def write_empty_files(names: DataFrame, folder: str, n_names: int) -> None:
 def not_yet_written(rows: DataFrame, folder: str, expected_rows: int) -> DataFrame:
     """The rows whose `FILE_COL` names a file that the folder does not hold, shared out anew."""
     spark, names = rows.sparkSession, pa.array(file_names_in(folder), pa.string())
-    present = broadcast_if_small(spark.createDataFrame(pa.table({FILE_COL: names})), len(names))
+    present = spark.createDataFrame(pa.table({FILE_COL: names}))
+    present = broadcast_if_small(present, len(names), names.nbytes)
     pending = rows.join(present, FILE_COL, "anti").drop(TASK_COL)
     return pending.repartition(task_count(spark, expected_rows), FILE_COL)
 

@@ -3,9 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from embedmill import storage
-from embedmill.cluster import shared_folder
+from embedmill.cluster import MAX_BROADCAST_BYTES, broadcast_if_small, shared_folder, text_bytes
 from embedmill.sources.parquet import read_spread
-from tests.compare import plan_nodes
+from tests.compare import plan_nodes, rows_of
 
 
 def test_paths_are_qualified_and_located(spark, tmp_path):
@@ -46,3 +46,17 @@ def test_only_a_table_that_splits_badly_is_shuffled(spark, tmp_path, many_files)
     spark.range(1000, numPartitions=n_files).write.parquet(str(tmp_path / "table"))
     rows = read_spread(spark, str(tmp_path / "table"), "id long")
     assert rows.count() == 1000 and ("Exchange" in plan_nodes(rows)) != many_files
+
+
+@pytest.mark.parametrize(
+    ("row_count", "extra_bytes", "join"),
+    [(10, 0, "BroadcastHashJoin"), (10**8, 0, "SortMergeJoin"), (10, MAX_BROADCAST_BYTES, "SortMergeJoin")],
+)
+def test_many_rows_or_long_texts_are_not_broadcast(spark, row_count, extra_bytes, join):
+    side = broadcast_if_small(spark.range(10), row_count, extra_bytes)
+    assert join in plan_nodes(spark.range(100).join(side, "id"))
+
+
+def test_text_bytes_counts_only_the_named_texts(spark):
+    rows = spark.createDataFrame([(1, "é", b"abc", "x"), (2, None, b"", "x")], ["n", "text", "raw", "other"])
+    assert rows_of(rows.select(text_bytes(rows, "n", "text", "raw"))) == [(5,), (0,)]

@@ -27,13 +27,13 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
 
 
 @pytest.mark.parametrize("skip", [0, 1, 40])
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, cluster.MAX_BROADCAST_BYTES])
 def test_numbers_do_not_depend_on_how_files_are_split(
-    spark, tmp_path, configure, monkeypatch, skip, max_broadcast_rows
+    spark, tmp_path, configure, monkeypatch, skip, max_broadcast_bytes
 ):
     configure("spark.sql.files.maxPartitionBytes", 200)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(cluster, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     uneven_lines = ["é" * (n % 17) + "x" * 450 * (n == 30) for n in range(120)]
     files = {"long.txt": uneven_lines, "short.txt": ["a", "a"]}
     for name, lines in files.items():

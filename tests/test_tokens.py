@@ -51,6 +51,12 @@ def test_long_words_and_literal_special_tokens():
     assert unknown.to_pylist() == [["ze", "z"], [], ["a" * 101]]
 
 
+def test_words_are_found_in_a_slice_of_an_array():
+    texts = pa.array(["left out", "Café,  中文", None, " ", "IT\truns"])[1:]
+    expected = [["cafe", ",", "中", "文"], [], [], ["it", "runs"]]
+    assert wordpiece.normalized_words(texts).to_pylist() == expected
+
+
 def test_tokenize_adds_ids_words_and_counts(spark, vocabulary):
     texts = ["The cat plays.", "Café playing", "dog", "\N{ZERO WIDTH SPACE}", None]
     frame = spark.createDataFrame([(text,) for text in texts], "sentence string")
