@@ -1,5 +1,6 @@
 """Number rows within groups, even when one group is too large for a task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from embedmill.cluster import task_count
 
 MAX_WINDOW_ROWS = 20_000
-_PARTS = 1000
+MAX_LISTED_GROUPS = 1000
+MAX_UNLISTED_ROWS = 2_000_000
 
 
 def number_within(
@@ -25,26 +27,37 @@ def number_within(
     document. Ordinary groups take one window. Large ones are cut into stretches of that column,
     which are numbered side by side and offset by the sizes of the stretches before them.
 
+    Only the largest groups are listed and set apart. If that could leave one of more than
+    `MAX_UNLISTED_ROWS` to a window, all groups are numbered in stretches.
+
     `then` is applied before the two kinds of group are united, so that it can reuse the window's
     partitioning by group.
     """
     large = _largest_groups(rows, group, max_window_rows)
+    stretch_rows = max(max_window_rows // 4, _balanced_stretch(max(large.values(), default=0)), 1)
+    if len(large) == MAX_LISTED_GROUPS and min(large.values()) > MAX_UNLISTED_ROWS:
+        tasks = task_count(rows.sparkSession, rows.count())
+        return then(_number_by_stretch(rows, group, order, stretch_rows, tasks))
+
     is_large = F.coalesce(F.col(group).isin(list(large)), F.lit(None in large))
     in_group = Window.partitionBy(group).orderBy(*order)
     ordinary = rows.where(~is_large) if large else rows
     result = then(ordinary.withColumn("position", F.row_number().over(in_group).cast("long") - 1))
     if not large:
         return result
-    stretch_rows = max(max_window_rows // 4, max(large.values()) // _PARTS, 1)
     tasks = task_count(rows.sparkSession, sum(large.values()))
     numbered = _number_by_stretch(rows.where(is_large), group, order, stretch_rows, tasks)
     return result.unionByName(then(numbered))
 
 
 def _largest_groups(rows: DataFrame, group: str, min_rows: int) -> dict:
-    """The sizes of at most `_PARTS` groups. Any other holds under a thousandth of all rows."""
     sizes = rows.groupBy(group).count().where(F.col("count") > min_rows)
-    return dict(sizes.orderBy(F.desc("count")).take(_PARTS))
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS))
+
+
+def _balanced_stretch(group_rows: int) -> int:
+    """Both a stretch and the list of a group's stretches go through one task, so each grows as a root."""
+    return min(group_rows // 1000, 32 * math.isqrt(group_rows))
 
 
 def _number_by_stretch(

@@ -14,6 +14,7 @@ from embedmill.operators.joins import without_match
 from embedmill.operators.repeats import drop_repeats
 
 _COMPONENTS_PER_AGGREGATE = 64
+_SENTENCES_KEPT_TOGETHER = 256
 _SENTENCE = ["doc_id", "sent_idx"]
 
 
@@ -38,7 +39,8 @@ def mean_pool(
 
 
 def _average(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    means = ", ".join(f"float(avg(get(_v, {component})))" for component in range(width))
+    """The sums share one count, which halves what `avg` would shuffle or keep as a stream's state."""
+    means = ", ".join(f"float(sum(get(_v, {component})) / count(_v))" for component in range(width))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("_rows"),
         F.count("_v").alias("n_vectors"),
@@ -68,8 +70,20 @@ def distinct_sentences(sentence_vectors: DataFrame) -> DataFrame:
 
 
 def pool_sentence_vectors(sentence_vectors: DataFrame, width: int) -> DataFrame:
-    """`mean_pool` of `pooled_output` per `doc_id`, counting a repeated sentence once."""
-    return mean_pool(distinct_sentences(sentence_vectors), ["doc_id"], "pooled_output", width)
+    """`mean_pool` of `pooled_output` per `doc_id`, counting a repeated sentence once.
+
+    The shuffle that brings repeats together also keeps a bounded passage of each document together.
+    So vectors move once, and after that only one sum per passage does.
+    """
+    passage = F.floor(F.col("sent_idx") / _SENTENCES_KEPT_TOGETHER)
+    delivered = F.sort_array(F.collect_set(F.struct("sent_idx", "pooled_output"))).alias("_delivered")
+
+    def is_first_delivery(sentence: Column, index: Column) -> Column:
+        return (index == 0) | (sentence["sent_idx"] != F.get("_delivered", index - 1)["sent_idx"])
+
+    passages = sentence_vectors.groupBy("doc_id", passage).agg(delivered)
+    sentences = passages.select("doc_id", F.inline(F.filter("_delivered", is_first_delivery)))
+    return mean_pool(sentences, ["doc_id"], "pooled_output", width)
 
 
 def attach_pooled_vectors(

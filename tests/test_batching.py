@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from embedmill.operators import numbering
 from embedmill.operators.batching import batch_by_id_range, batch_by_length, pack_inputs
 from embedmill.operators.numbering import number_within
 from embedmill.reports.cost import padding_cost
@@ -107,3 +108,13 @@ def test_numbering_is_the_same_on_either_path(spark, max_window_rows):
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY group ORDER BY kind, id) - 1")
     numbered = number_within(rows, "group", ["kind", "id"], max_window_rows=max_window_rows)
     assert_same_rows(numbered, rows_of(expected))
+
+
+def test_no_large_group_is_left_to_one_window_when_there_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "MAX_LISTED_GROUPS", 2)
+    monkeypatch.setattr(numbering, "MAX_UNLISTED_ROWS", 20)
+    rows = spark.range(301).selectExpr("id div 60 AS group", "id % 3 AS kind", "id")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY group ORDER BY kind, id) - 1")
+    numbered = number_within(rows, "group", ["kind", "id"], max_window_rows=8)
+    assert "Union" not in plan_nodes(numbered)
+    assert_same_rows(numbered, rows_of(expected))

@@ -43,6 +43,20 @@ def test_repeats_count_once_and_bad_values_stay_where_they_are(log):
     assert_same_rows(pool_sentence_vectors(log, 2), expected)
 
 
+def test_a_long_and_often_repeated_document_is_pooled_exactly(spark):
+    log = spark.range(30_000, numPartitions=5).selectExpr(
+        "7L AS doc_id",
+        "int(if(id < 10000, 0, id % 1000) - 300) AS sent_idx",
+        "array(float(sent_idx), float('nan')) AS pooled_output",
+    )
+    assert_same_rows(pool_sentence_vectors(log, 2), [(7, 1000, [199.5, nan])])
+
+
+def test_deliveries_of_one_sentence_count_once_even_if_they_differ(spark):
+    log = spark.createDataFrame([(1, 0, [1.5]), (1, 1, [3.0]), (1, 0, [1.0])], LOG)
+    assert rows_of(pool_sentence_vectors(log, 1)) == [(1, 2, [2.0])]
+
+
 def test_rejected_vectors_say_why(spark, log):
     rejected = rejected_vectors(log, 2, spark.createDataFrame([(1,), (4,)], "doc_id long"))
     assert_same_rows(
