@@ -4,26 +4,32 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from embedmill import storage
 from embedmill.cluster import checkpoint
 from embedmill.functions.embeddings import text_embedding
 from embedmill.functions.fields import DELIMITER
+from embedmill.functions.sentences import parse_prefixes
 from embedmill.models import EncoderConfig, OnnxEncoder, PieceSumEncoder, Vocabulary
-from embedmill.models.encoder import CHUNK_SIZE, MAX_SEQ_LEN
+from embedmill.models.encoder import CHUNK_SIZE, MAX_SEQ_LEN, EncoderLoader
+from embedmill.models.saved_model import GRAPH_FILE, SavedModelEncoder
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import RECORDS_PER_SHARD
 from embedmill.plans.compaction import RECORDS_PER_COMPACT_SHARD, compact_tfrecords
-from embedmill.plans.training_set import reembed_tfrecords, text_to_tfrecords
+from embedmill.plans.training_set import reembed_tfrecords, table_to_tfrecords, text_to_tfrecords
 from embedmill.reports.cost import estimate_run_size
+from embedmill.reports.lines import FAULTY_CLASSES, validate_files
 from embedmill.reports.shards import audit_runs
 from embedmill.sources.runs import Run
 from embedmill.sources.shards import shards_in_folder
 from embedmill.sources.text import read_lines
 from embedmill.streaming.feeds import Feed
+from embedmill.streaming.tables import stream_upsert_embeddings
 from embedmill.streaming.training_set import stream_text_to_tfrecords
 
 logger = logging.getLogger(__name__)
@@ -56,12 +62,18 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
     logger.info("Run %s is complete with %d shards", run.stamp, shards)
 
 
+def export_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Embed a text column of a Parquet table and write it as a TFRecord training set."""
+    rows, config, run = spark.read.parquet(options.input), _config(spark, options), _run(options)
+    shards = table_to_tfrecords(rows, run, config, options.text_column, options.label_column, options.key)
+    logger.info("Run %s is complete with %d shards", run.stamp, shards)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Embed text files as they land in a folder and append them to a training set."""
-    feed = Feed(options.input, options.checkpoint, options.interval, options.max_files_per_trigger)
     stream_text_to_tfrecords(
         spark,
-        feed,
+        _feed(options),
         options.output,
         _config(spark, options),
         _quarantine(options),
@@ -70,6 +82,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge Parquet files of edits and removals into an embedding table as they land in a folder."""
+    stream_upsert_embeddings(spark, _feed(options), options.table, _config(spark, options)).awaitTermination()
+
+
 def reembed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write an existing training set again with another encoder."""
     config, run = _config(spark, options), _run(options)
@@ -84,6 +101,14 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     ).show(_ROWS_SHOWN)
 
 
+def validate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check text files before a run. The exit status is 1 if a line would be lost or misread."""
+    files = checkpoint(validate_files(read_lines(spark, options.input), options.quarantine, options.delimiter))
+    n_faults = sum(F.col(f"n_{name}") for name in FAULTY_CLASSES) + F.col("first_line_is_record").cast("int")
+    files.orderBy(n_faults.desc(), "file_name").show(_ROWS_SHOWN, truncate=60)
+    return 0 if files.where(n_faults > 0).isEmpty() else 1
+
+
 def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Size an export without running it."""
     lines, vocabulary = read_lines(spark, options.input), Vocabulary.load(options.vocabulary)
@@ -99,16 +124,24 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _config(spark: SparkSession, options: argparse.Namespace) -> EncoderConfig:
     """The encoder is tried in one task, so that a bad model fails before any input is read."""
-    if options.encoder.endswith(".onnx"):
-        encoder = OnnxEncoder.from_file(options.encoder, options.output_name)
-    else:
-        encoder = PieceSumEncoder.from_table(options.encoder, options.model_name)
-    vocabulary = Vocabulary.load(options.vocabulary)
+    encoder, vocabulary = _encoder(options), Vocabulary.load(options.vocabulary)
     config = EncoderConfig(encoder, vocabulary, options.width, options.max_seq_len, options.chunk_size)
+    config = replace(config, name=options.model_name)
+    if options.prefixes:
+        prefixes, numeric = parse_prefixes(storage.read_bytes(storage.qualified(options.prefixes)).decode())
+        config = replace(config, prefixes=prefixes, numeric_prefixes=numeric)
     spark.range(1, numPartitions=1).select(text_embedding(F.lit("A test."), config)).first()
     return config
 
 
+def _encoder(options: argparse.Namespace) -> EncoderLoader:
+    if options.encoder.endswith(".onnx"):
+        return OnnxEncoder.from_file(options.encoder, options.output_name)
+    if storage.is_file(f"{storage.qualified(options.encoder)}/{GRAPH_FILE}"):
+        return SavedModelEncoder.from_folder(options.encoder, options.output_name)
+    return PieceSumEncoder.from_table(options.encoder, options.model_name)
+
+
 def _run(options: argparse.Namespace) -> Run:
     run = Run.at(options.output, options.run_stamp, options.records_per_shard)
     logger.info("If this run stops, finish it with --run-stamp %s", run.stamp)
@@ -119,6 +152,10 @@ def _layout(options: argparse.Namespace) -> TextLayout:
     return TextLayout(options.skip_header_lines, options.delimiter)
 
 
+def _feed(options: argparse.Namespace) -> Feed:
+    return Feed(options.input, options.checkpoint, options.interval, options.max_files_per_trigger)
+
+
 def _quarantine(options: argparse.Namespace) -> str:
     return options.quarantine or f"{options.output}/_quarantine/{options.command}"
 
@@ -129,15 +166,18 @@ def _parser() -> argparse.ArgumentParser:
     embedding = [_output_options, _tokenizer_options, _encoder_options]
     option_groups = {
         export: [*embedding, _layout_options, _restart_options],
+        export_table: [*embedding, _column_options, _restart_options],
         stream: [*embedding, _layout_options, _feed_options],
+        upsert: [_table_options, _tokenizer_options, _encoder_options, _feed_options],
         reembed: [*embedding, _restart_options],
         compact: [_output_options],
+        validate: [_validation_options],
         estimate: [_layout_options, _tokenizer_options],
         audit: [],
     }
     for action, groups in option_groups.items():
         command = commands.add_parser(
-            action.__name__,
+            action.__name__.replace("_", "-"),
             help=action.__doc__,
             description=action.__doc__,
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
@@ -156,6 +196,21 @@ def _output_options(add) -> None:
     add("--records-per-shard", type=int, default=RECORDS_PER_SHARD, help="average size of a shard")
 
 
+def _table_options(add) -> None:
+    add("--table", required=True, help="folder of the embedding table")
+
+
+def _column_options(add) -> None:
+    add("--text-column", default="summary", help="column to embed")
+    add("--label-column", default="genre", help="column to write as the label")
+    add("--key", nargs="+", help="columns that identify a row; needed to finish a stopped run")
+
+
+def _validation_options(add) -> None:
+    add("--quarantine", required=True, help="folder for the faulty lines")
+    add("--delimiter", default=DELIMITER, help="separator of the fields of a line")
+
+
 def _restart_options(add) -> None:
     add("--run-stamp", help="yymmdd-HHMMSS of a run to finish; a new run takes the UTC time")
 
@@ -171,11 +226,12 @@ def _tokenizer_options(add) -> None:
 
 
 def _encoder_options(add) -> None:
-    add("--encoder", required=True, help="an .onnx model, or a Parquet table of piece weights")
-    add("--output-name", default="pooled_output", help="which output of an ONNX model to keep")
-    add("--model-name", default="base", help="which model of a weights table to use")
+    add("--encoder", required=True, help="an .onnx file, a SavedModel folder or a Parquet table of weights")
+    add("--output-name", default="pooled_output", help="which output of an ONNX model or SavedModel to keep")
+    add("--model-name", default="base", help="the model's name, which also selects it in a weights table")
     add("--width", type=int, default=768, help="length of the encoder's vectors")
     add("--chunk-size", type=int, default=CHUNK_SIZE, help="most sentences per encoder call")
+    add("--prefixes", help="file of abbreviations that end no sentence, one per line")
 
 
 def _feed_options(add) -> None:

@@ -24,12 +24,17 @@ from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
 
+def sentences_to_encode(text: Column | str, config: EncoderConfig) -> Column:
+    """The sentences of a text, given the configuration's abbreviations."""
+    return sentences(text, config.prefixes, config.numeric_prefixes)
+
+
 def text_embedding(text: Column | str, config: EncoderConfig) -> Column:
     """The unweighted mean of the vectors of a text's sentences; null for a text without any.
 
     The document stays in its row, so neither tokens nor sentence vectors leave the task.
     """
-    return arrow_column(partial(embed, config=config), "array<float>", sentences(text))
+    return arrow_column(partial(embed, config=config), "array<float>", sentences_to_encode(text, config))
 
 
 def embedding_per_field(split_texts: Mapping[str, Column | str], config: EncoderConfig) -> Column:
@@ -45,6 +50,8 @@ def embedding_per_field(split_texts: Mapping[str, Column | str], config: Encoder
 
 def embedding_per_model(text: Column | str, configs: Sequence[EncoderConfig]) -> Column:
     """A struct that has, under each configuration's name, `token_lens` and `embedding` of a text."""
+    if len({(config.prefixes, config.numeric_prefixes) for config in configs}) > 1:
+        raise ValueError("The text is split once, so all configurations need the same abbreviations.")
 
     def embed_with_each_model(documents: pa.Array) -> pa.Array:
         vocabularies = {config.vocabulary for config in configs}
@@ -60,7 +67,7 @@ def embedding_per_model(text: Column | str, configs: Sequence[EncoderConfig]) ->
 
     per_model = "struct<token_lens: array<int>, embedding: array<float>>"
     result_type = ", ".join(f"`{config.name}` {per_model}" for config in configs)
-    return arrow_column(embed_with_each_model, result_type, sentences(text))
+    return arrow_column(embed_with_each_model, result_type, sentences_to_encode(text, configs[0]))
 
 
 def sentence_embedding(sentence: Column | str, config: EncoderConfig) -> Column:

@@ -39,6 +39,19 @@ def has_sentence(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).rlike(r"[^ \t\r\n]")
 
 
+def parse_prefixes(listing: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The prefixes and numeric prefixes in a list of non-breaking prefixes, as Moses formats it.
+
+    Each line holds an abbreviation without its last period. `#NUMERIC_ONLY#` behind it makes it a
+    numeric prefix, and any other `#` starts a comment.
+    """
+    prefixes, numeric_prefixes = [], []
+    for line in listing.splitlines():
+        if word := line.partition("#")[0].strip():
+            (numeric_prefixes if "#NUMERIC_ONLY#" in line else prefixes).append(word)
+    return tuple(prefixes), tuple(numeric_prefixes)
+
+
 def _sentence_pattern(prefixes: Iterable[str], numeric_prefixes: Iterable[str]) -> str:
     """Matches one trimmed sentence. Its loop is possessive, so it needs no stack on long texts."""
     closers = f"[{literal_pattern(CLOSERS)}]*+"

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.arrays import to_matrix
-from embedmill.functions.embeddings import text_embedding
-from embedmill.functions.sentences import sentences
+from embedmill.functions.embeddings import sentences_to_encode, text_embedding
 from embedmill.learning.side_input import SideInput
 from embedmill.models.encoder import EncoderConfig, embed
 from embedmill.tasks import Batches, map_batches, short_batches
@@ -22,7 +21,7 @@ _BATCH_ROWS = 1000
 
 def search_texts(documents: DataFrame, phrases: DataFrame, config: EncoderConfig, k: int = 10) -> DataFrame:
     """For each `phrase_id` and `phrase`, the `k` documents whose `summary` embeds most alike."""
-    corpus = documents.select("doc_id", sentences("summary"))
+    corpus = documents.select("doc_id", sentences_to_encode("summary", config))
     queries = phrases.select("phrase_id", text_embedding("phrase", config))
     hits = top_matches(corpus, queries, config.width, k, to_vectors=partial(embed, config=config))
     return hits.toDF("phrase_id", "hit_rank", "doc_id", "cosine")

@@ -4,6 +4,7 @@ from embedmill.models.encoder import Encoder, EncoderConfig, EncoderLoader
 from embedmill.models.onnx import OnnxEncoder
 from embedmill.models.piece_sum import PieceSumEncoder
 from embedmill.models.probe import OrderProbeEncoder
+from embedmill.models.saved_model import SavedModelEncoder
 from embedmill.models.vocabulary import Vocabulary
 
 __all__ = [
@@ -13,5 +14,6 @@ __all__ = [
     "OnnxEncoder",
     "OrderProbeEncoder",
     "PieceSumEncoder",
+    "SavedModelEncoder",
     "Vocabulary",
 ]

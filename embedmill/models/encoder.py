@@ -7,14 +7,17 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from embedmill.arrays import first_occurrences, from_matrix, list_offsets, steps, to_matrix
+from embedmill.functions.sentences import NUMERIC_PREFIXES, PREFIXES
 from embedmill.models.vocabulary import Vocabulary
 from embedmill.models.wordpiece import tokenizer_for
 
 MAX_SEQ_LEN = 512
 CHUNK_SIZE = 50
 SPECIAL_TOKENS_PER_SENTENCE = 2
+INPUT_NAMES = ("input_word_ids", "input_mask", "input_type_ids")
 _HARMLESS_PADDING = 32
 
 Encoder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -39,7 +42,9 @@ class EncoderConfig:
         chunk_size: The most sentences in one call of the model.
         batch_size: How many sentences a task sorts by length before cutting them into chunks.
             More means less padding and more memory. Like `chunk_size`, it changes no vector.
-        name: Tells the results apart when a job uses several configurations.
+        name: Tells models apart, in a job that uses several and in a stored table.
+        prefixes: Abbreviations whose period never ends a sentence.
+        numeric_prefixes: Abbreviations whose period does not end a sentence before a digit.
     """
 
     encoder: Encoder | EncoderLoader
@@ -49,6 +54,8 @@ class EncoderConfig:
     chunk_size: int = CHUNK_SIZE
     batch_size: int = 2500
     name: str = "encoder"
+    prefixes: tuple[str, ...] = PREFIXES
+    numeric_prefixes: tuple[str, ...] = NUMERIC_PREFIXES
 
     def __post_init__(self):
         if min(self.width, self.chunk_size, self.batch_size) < 1:
@@ -62,6 +69,12 @@ class EncoderConfig:
         return self.max_seq_len - SPECIAL_TOKENS_PER_SENTENCE
 
 
+def task_threads() -> int:
+    """How many threads a model may use: as many as Spark gives a task."""
+    task = TaskContext.get()
+    return task.cpus() if task else 1
+
+
 def encode(sentences: pa.ListArray, config: EncoderConfig) -> np.ndarray:
     """One vector per list of token ids.
 

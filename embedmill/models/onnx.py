@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import TaskContext
 
 from embedmill import storage
-from embedmill.models.encoder import Encoder
+from embedmill.models.encoder import Encoder, task_threads
 
 # What exported BERT-style models call the word ids, the mask and the type ids.
 _INPUT_NAMES = (
@@ -58,9 +57,8 @@ class OnnxEncoder:
             import onnxruntime
         except ImportError as error:
             raise ImportError("ONNX encoders need onnxruntime on every executor.") from error
-        task = TaskContext.get()
         options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = task.cpus() if task else 1
+        options.intra_op_num_threads = task_threads()
         options.inter_op_num_threads = 1
         return onnxruntime.InferenceSession(storage.read_bytes(self.uri), options, self.providers)
 

@@ -13,11 +13,12 @@ from embedmill.functions.embeddings import (
     packed_sentence_vector,
     sentence_embedding,
     sentence_vector,
+    sentences_to_encode,
     sum_of_sentence_vectors,
 )
-from embedmill.functions.sentences import sentences
 from embedmill.functions.tokens import token_count
 from embedmill.models import EncoderConfig
+from embedmill.models.encoder import INPUT_NAMES
 from embedmill.operators.features import require_text_columns, split_sentences
 from embedmill.operators.pooling import in_order
 
@@ -39,7 +40,7 @@ def embed_documents(
         results[f"{name}_num_sentences"] = F.array_size(split[name])
         results[f"{name}_average_embeddings"] = F.col("_embeddings")[name]
     return (
-        documents.withColumns({split[name]: sentences(name) for name in text_cols})
+        documents.withColumns({split[name]: sentences_to_encode(name, config) for name in text_cols})
         .withColumn("_embeddings", embedding_per_field(split, config))
         .withColumns(results)
         .drop("_embeddings", *split.values())
@@ -77,13 +78,12 @@ def encode_sentences(rows: DataFrame, config: EncoderConfig, tokens_col: str = "
 
 def encode_packed_inputs(packed: DataFrame, config: EncoderConfig) -> DataFrame:
     """Replace the three arrays that `pack_inputs` builds by the encoder's `pooled_output`."""
-    inputs = ["input_word_ids", "input_mask", "input_type_ids"]
-    return packed.withColumn("pooled_output", packed_sentence_vector(*inputs, config)).drop(*inputs)
+    return packed.withColumn("pooled_output", packed_sentence_vector(*INPUT_NAMES, config)).drop(*INPUT_NAMES)
 
 
 def embed_sentences(documents: DataFrame, config: EncoderConfig, text_col: str = "summary") -> DataFrame:
     """One row per sentence, with its full `n_tokens`, `truncated` and `pooled_output`."""
-    split = split_sentences(documents, text_col)
+    split = split_sentences(documents, text_col, config.prefixes, config.numeric_prefixes)
     return split.withColumn("_result", sentence_embedding("sentence", config)).select(
         *split.columns,
         "_result.n_tokens",

@@ -1,8 +1,15 @@
-"""Stored tables of embeddings that are kept current without encoding everything again."""
+"""Stored tables of embeddings that are kept current without encoding everything again.
+
+A table remembers the name and settings of its first encoder configuration and refuses any other, since
+their vectors could not be compared. Give each model a name of its own.
+"""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embedmill import storage
 from embedmill.cluster import broadcast_if_small, measured_checkpoint, task_count
 from embedmill.functions.embeddings import text_embedding
 from embedmill.models import EncoderConfig
@@ -24,11 +31,13 @@ class LineEmbeddingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = storage.qualified(path)
         self.records = KeyedTable(spark, f"{path}/records", key="file_name")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", key="file_name")
 
     def load(self, lines: DataFrame, config: EncoderConfig, layout: TextLayout = TextLayout()) -> None:
         """Embed the numbered lines of whole files, replacing all that is stored for those files."""
+        _claim_for_encoder(self.path, config, is_empty=not self.records.exists())
         lines = lines.select("file_name", "line_no", "line_text")
         embedded = embed_documents(layout.records(lines).withColumnRenamed("genre", "label"), config)
         # A row without a line number names each file, so that one with nothing to store is cleared.
@@ -47,11 +56,11 @@ class DocumentEmbeddingTable:
     """Embeddings of documents, kept current from a feed of edits and removals.
 
     A document's revision with the greatest `revised_at`, then `revision_id`, wins whenever it
-    arrives. A removed document stays as a marker, so that a late, older edit cannot revive it. One
-    table must always be used with the same encoder.
+    arrives. A removed document stays as a marker, so that a late, older edit cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = storage.qualified(path)
         self.stored = KeyedTable(spark, path, key="doc_id", patch_cols=[*_RECENCY, "label"])
 
     def create(self, documents: DataFrame, config: EncoderConfig) -> None:
@@ -82,9 +91,28 @@ class DocumentEmbeddingTable:
         return rows if include_removed else rows.where(~F.col("deleted"))
 
     def _store(self, rows: DataFrame, config: EncoderConfig) -> None:
+        _claim_for_encoder(self.path, config, is_empty=not self.stored.exists())
         self.stored.replace(rows.withColumn(EMBEDDING, text_embedding("summary", config)))
 
 
+def _claim_for_encoder(folder: str, config: EncoderConfig, is_empty: bool) -> None:
+    """Record the settings that shape an empty table's vectors, or check them against the record."""
+    path = f"{folder}/_encoder.json"
+    settings = {
+        "name": config.name,
+        "vocabulary": config.vocabulary.digest,
+        "max_seq_len": config.max_seq_len,
+        "prefixes": sorted(config.prefixes),
+        "numeric_prefixes": sorted(config.numeric_prefixes),
+    }
+    if is_empty:
+        storage.make_folder(folder)
+        storage.write_bytes(path, json.dumps(settings).encode())
+    recorded = json.loads(storage.read_bytes(path))
+    if changed := [name for name in settings if settings[name] != recorded[name]]:
+        raise ValueError(f"The table in {folder} was embedded with another {' and '.join(changed)}.")
+
+
 def _as_rows(revisions: DataFrame) -> DataFrame:
     label, summary = (F.when(~F.col("deleted"), F.col(name)) for name in ("genre", "summary"))
     return revisions.select(

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import measured_checkpoint
-from embedmill.functions.sentences import sentences
+from embedmill.functions.embeddings import sentences_to_encode
 from embedmill.models.encoder import EncoderConfig, embed
 from embedmill.operators.features import require_text_columns
 from embedmill.operators.joins import content_digest, without_match
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import cut_into_shards
+from embedmill.plans.restarts import require_same_encoder, require_same_input
 from embedmill.schemas import EMBEDDING, TEXT_SCHEMA
-from embedmill.sources.batches import BatchFolder
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import Run, run_stamp_of
 from embedmill.sources.text import NumberedLines, read_numbered_lines
@@ -49,16 +49,14 @@ def lines_to_tfrecords(
     layout: TextLayout = TextLayout(),
 ) -> int:
     """`text_to_tfrecords` for lines that are already numbered."""
-    # The quarantine entry is written before any shard, so its name tells what input a run began with.
-    entry = f"{run.name}.{lines.fingerprint}"
-    entries = BatchFolder(lines.rows.sparkSession, quarantine_folder).names()
-    if entry not in entries and any(name.startswith(run.name) for name in entries) and run.count_finished():
-        raise ValueError(f"Run {run.name} was begun with other input files. Use a new run stamp.")
+    entry = f"{run.name}.{lines.fingerprint}.{layout.skip_header_lines}.{layout.delimiter.encode().hex()}"
+    require_same_input(lines.rows.sparkSession, run, quarantine_folder, entry)
+    require_same_encoder(lines.rows.sparkSession, run, config)
     quarantine(layout.malformed(lines.rows), quarantine_folder, entry)
 
     records = layout.records(lines.rows)
     sharded = cut_into_shards(records, F.col("position"), run.records_per_shard, lines.total)
-    features = _features("summary", "genre")
+    features = _features("summary", "genre", config)
     return write_shards(sharded, run, features, ["position"], lines.total, _encoding(config))
 
 
@@ -73,8 +71,10 @@ def table_to_tfrecords(
 ) -> int:
     """Write one record per row of any table. `key` and `total_rows` are as in `write_tfrecords`."""
     require_text_columns(rows, text_col, label_col)
+    require_same_encoder(rows.sparkSession, run, config)
     needed = rows.select(*dict.fromkeys([text_col, label_col, *(key or [])]))
-    return write_tfrecords(needed, run, _features(text_col, label_col), key, total_rows, _encoding(config))
+    features = _features(text_col, label_col, config)
+    return write_tfrecords(needed, run, features, key, total_rows, _encoding(config))
 
 
 def export_missing_records(
@@ -117,10 +117,10 @@ def _texts_of_other_runs(shards: DataFrame, run: Run) -> DataFrame:
     return scan_examples(shards, TEXT_SCHEMA)
 
 
-def _features(text_col: str, label_col: str) -> list[Column]:
+def _features(text_col: str, label_col: str, config: EncoderConfig) -> list[Column]:
     """A record's columns. The embedding's holds the sentences until `_encoding` replaces them."""
     text, label = F.col(text_col).alias("summary"), F.col(label_col).alias("label")
-    return [text, label, sentences(text_col).alias(EMBEDDING)]
+    return [text, label, sentences_to_encode(text_col, config).alias(EMBEDDING)]
 
 
 def _encoding(config: EncoderConfig) -> Transforms:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.arrays import list_offsets, struct_of, to_matrix
+from embedmill.functions.embeddings import sentences_to_encode
 from embedmill.functions.sentences import has_sentence, sentences
 from embedmill.functions.tokens import (
     token_count_per_sentence,
@@ -136,7 +137,7 @@ def truncation_drift(documents: DataFrame, config: EncoderConfig, lower_limit: i
         return _drift(tokenizer_for(config.vocabulary).token_ids_per_sentence(split), config, lowered)
 
     result_type = "n_tokens_dropped long, distance double, cosine double"
-    drift = arrow_column(measure_drift, result_type, sentences("summary"))
+    drift = arrow_column(measure_drift, result_type, sentences_to_encode("summary", config))
     with_text = documents.where(has_sentence("summary"))
     return with_text.withColumn("_drift", drift).select(*documents.columns, "_drift.*")
 

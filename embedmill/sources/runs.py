@@ -48,14 +48,22 @@ class Run:
 
     def count_finished(self, num_shards: int | None = None) -> int:
         """How many shards have been published so far. They must be of `num_shards` if given."""
-        matches = map(re.compile(re.escape(self.prefix) + _NAME).fullmatch, file_names_in(self.folder))
-        own = [match for match in matches if match and match[3] == self.stamp]
-        if num_shards is not None and any(int(match[2]) != num_shards for match in own):
+        planned = self._shard_counts_in_names()
+        if num_shards is not None and any(count != num_shards for count in planned):
             raise ValueError(
                 f"Run {self.stamp} in {self.folder} was not begun with {num_shards} shards, so its "
                 "input or settings have changed. Use a new run stamp."
             )
-        return len(own)
+        return len(planned)
+
+    def is_half_written(self) -> bool:
+        """Whether some of the run's shards have been published, but not all."""
+        planned = self._shard_counts_in_names()
+        return len(planned) < max(planned, default=0)
+
+    def _shard_counts_in_names(self) -> list[int]:
+        matches = map(re.compile(re.escape(self.prefix) + _NAME).fullmatch, file_names_in(self.folder))
+        return [int(match[2]) for match in matches if match and match[3] == self.stamp]
 
 
 def new_run_stamp(folder: str) -> str:

@@ -1,5 +1,7 @@
 import random
+import sys
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +11,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from embedmill.models import EncoderConfig, OnnxEncoder, OrderProbeEncoder, PieceSumEncoder, Vocabulary
+from embedmill.models import (
+    EncoderConfig,
+    OnnxEncoder,
+    OrderProbeEncoder,
+    PieceSumEncoder,
+    SavedModelEncoder,
+    Vocabulary,
+)
 from embedmill.models.encoder import encode, encode_and_average
 from embedmill.operators.embedding import (
     embed_documents,
+    embed_sentences,
     embed_tokenized,
     embed_with_models,
     encode_sentences,
@@ -45,6 +55,17 @@ def test_a_document_is_the_mean_of_its_sentences(spark, config):
     ]
 
 
+def test_every_operator_uses_the_configured_abbreviations(spark, config):
+    own = replace(config, prefixes=("plays",), name="own")
+    documents = spark.createDataFrame([("The cat plays. It runs!",)], "summary string")
+    vector = list(probe_vector([2, 6, 7, 8, 9, 4, 12, 13, 9, 5, 3], 4))
+    results = [embed_documents(documents, own), embed_sentences(documents, own)]
+    results.append(embed_with_models(documents, [own]))
+    assert [row[-1] for result in results for row in rows_of(result)] == [vector] * 3
+    with pytest.raises(ValueError, match="same abbreviations"):
+        embed_with_models(documents, [config, own])
+
+
 def test_embedding_is_one_python_step_without_a_shuffle(documents, config):
     nodes = plan_nodes(embed_documents(documents, config))
     assert nodes.count("ArrowEvalPython") == 1 and "Exchange" not in nodes
@@ -179,3 +200,21 @@ def test_an_onnx_model_with_unknown_inputs_is_rejected(spark, tmp_path):
     (tmp_path / "m.onnx").write_bytes(masked_sum_model(np.zeros((2, 2), "f4"), "pixels", "input_mask"))
     with pytest.raises(ValueError, match="wants an input 'pixels'"):
         OnnxEncoder.from_file(tmp_path / "m.onnx").load()
+
+
+def test_a_saved_model_gets_named_inputs_in_inference_mode(spark, config, tmp_path, monkeypatch):
+    def model(feed, training):
+        assert training is False
+        inputs = feed["input_word_ids"], feed["input_mask"], feed["input_type_ids"]
+        return {"pooled_output": config.encoder(*inputs), "sequence_output": None}
+
+    # A stand-in for TensorFlow, so this checks the adapter but no real model.
+    tensorflow = Mock(constant=np.array, **{"saved_model.load.return_value": model})
+    monkeypatch.setitem(sys.modules, "tensorflow", tensorflow)
+    with pytest.raises(FileNotFoundError):
+        SavedModelEncoder.from_folder(tmp_path)
+    (tmp_path / "saved_model.pb").touch()
+    saved = replace(config, encoder=SavedModelEncoder.from_folder(tmp_path), chunk_size=2)
+    sentences = pa.array([[7], [7, 8, 9], None], TOKEN_LISTS)
+    assert encode(sentences, saved).tolist() == encode(sentences, config).tolist()
+    tensorflow.saved_model.load.assert_called_once_with(str(tmp_path))

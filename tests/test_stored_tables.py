@@ -80,6 +80,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, config, table):
     assert (3, 1, "war", RUNS) in rows_of(state(table))
 
 
+def test_a_table_refuses_another_encoder_configuration(spark, config, table):
+    before, edit = rows_of(state(table)), revisions(spark, (1, 3, 1, False, "war", "It runs!"))
+    with pytest.raises(ValueError, match="another name and max_seq_len"):
+        table.merge(edit, replace(config, name="newer", max_seq_len=64, chunk_size=7))
+    assert_same_rows(state(table), before)
+
+
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
     stored = LineEmbeddingTable(spark, tmp_path)
 
