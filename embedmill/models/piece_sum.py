@@ -11,7 +11,9 @@ from embedmill.arrays import steps, to_matrix
 from embedmill.models.encoder import Encoder
 
 # Few enough weights to stay in the processor's cache while they are added up.
-_COMPONENTS_PER_STEP = 1 << 16
+_BYTES_PER_STEP = 1 << 19
+# So many 8-bit weights cannot overflow a 16-bit sum.
+_MAX_POSITIONS_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,17 @@ class PieceSumEncoder:
         return cls(uri, model_name, storage.fingerprint(uri))
 
     def load(self) -> Encoder:
-        weights = self._read_weights()
-        zero_row = len(weights) - 1
+        weights, unit = _in_bytes_if_exact(self._read_weights())
+        zero_row, sum_type = len(weights) - 1, np.promote_types(weights.dtype, np.int16)
 
         def encoder(word_ids: np.ndarray, mask: np.ndarray, type_ids: np.ndarray) -> np.ndarray:
             counts = (mask != 0) & (word_ids >= 0) & (word_ids < zero_row)
             rows_by_position = np.where(counts, word_ids, zero_row).T
             total = np.zeros((len(word_ids), weights.shape[1]), np.float32)
-            for positions in steps(len(rows_by_position), max(1, _COMPONENTS_PER_STEP // total.size)):
-                vectors = weights.take(rows_by_position[positions], axis=0)
-                total += vectors.sum(axis=0) if len(vectors) > 1 else vectors[0]
+            at_once = min(1 + _BYTES_PER_STEP // (total.size * weights.itemsize), _MAX_POSITIONS_PER_STEP)
+            for positions in steps(len(rows_by_position), at_once):
+                total += weights.take(rows_by_position[positions], axis=0).sum(axis=0, dtype=sum_type)
+            total *= unit
             return np.clip(total, -1, 1, out=total)
 
         return encoder
@@ -59,3 +62,18 @@ class PieceSumEncoder:
                 weights = np.zeros((last_piece + 2, len(batch["weights"][0])), np.float32)
             weights[batch["piece_no"]] = to_matrix(batch["weights"], weights.shape[1])
         return weights
+
+
+def _in_bytes_if_exact(weights: np.ndarray) -> tuple[np.ndarray, np.float32]:
+    """Quantized weights as 8-bit multiples of a unit; any others unchanged, with a unit of 1.
+
+    Fetching weights from memory takes most of the encoder's time, and bytes are a quarter of floats.
+    """
+    _, exponent = np.frexp(max(weights.max(), -weights.min()))
+    unit = np.ldexp(np.float32(1), exponent - 7)
+    multiples = np.empty(weights.shape, np.int8)
+    for rows in steps(len(weights), 256):
+        multiples[rows] = weights[rows] / unit
+        if not np.array_equal(multiples[rows] * unit, weights[rows]):
+            return weights, np.float32(1)
+    return multiples, unit

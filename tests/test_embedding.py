@@ -158,6 +158,16 @@ def test_piece_sums_skip_padding_and_unknown_ids_and_are_clipped(spark, tmp_path
     assert (vectors * 16).tolist() == [[7, -2], [16, -4], [9, -3]]
 
 
+@pytest.mark.parametrize("largest_multiple", [127, 129, 4001])
+def test_long_piece_sums_are_exact_whether_or_not_weights_fit_a_byte(tmp_path, vocabulary, largest_multiple):
+    weights = np.float32([[largest_multiple, -largest_multiple, number] for number in range(14)]) / 2**22
+    write_weights(tmp_path / "w", weights)
+    config = EncoderConfig(PieceSumEncoder.from_table(tmp_path / "w", "m"), vocabulary, width=3)
+    sentences = [[7] * 510, [9, 11] * 150, [5]]
+    expected = [weights[[2, *ids, 3]].sum(axis=0, dtype=float).tolist() for ids in sentences]
+    assert encode(pa.array(sentences, TOKEN_LISTS), config).tolist() == expected
+
+
 def test_a_rewritten_model_file_is_loaded_anew(spark, tmp_path, vocabulary):
     for width in (2, 3):
         write_weights(tmp_path / "w", np.zeros((14, width), np.float32))
