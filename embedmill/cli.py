@@ -103,7 +103,8 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check text files before a run. The exit status is 1 if a line would be lost or misread."""
-    files = checkpoint(validate_files(read_lines(spark, options.input), options.quarantine, options.delimiter))
+    lines = read_lines(spark, options.input)
+    files = checkpoint(validate_files(lines, options.quarantine, options.delimiter))
     n_faults = sum(F.col(f"n_{name}") for name in FAULTY_CLASSES) + F.col("first_line_is_record").cast("int")
     files.orderBy(n_faults.desc(), "file_name").show(_ROWS_SHOWN, truncate=60)
     return 0 if files.where(n_faults > 0).isEmpty() else 1

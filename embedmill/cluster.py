@@ -14,6 +14,8 @@ from embedmill import storage
 MAX_BROADCAST_BYTES = 100 << 20
 MIN_ROWS_PER_TASK = 200
 MAX_ROWS_PER_TASK = 100_000
+# Each map task of a shuffle keeps an entry per reduce task, so beyond this it is the tasks that grow.
+MAX_TASKS = 50_000
 
 # What a row of a broadcast hash table takes, apart from its texts.
 _ROW_BYTES = 40
@@ -85,7 +87,7 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
-    return max(1, min(cores * waves, row_count // MIN_ROWS_PER_TASK))
+    return max(1, min(cores * waves, row_count // MIN_ROWS_PER_TASK, MAX_TASKS))
 
 
 @contextmanager

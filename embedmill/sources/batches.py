@@ -52,6 +52,10 @@ class BatchFolder:
         marker = self._read_marker(name)
         return Batch(self._rows([marker]), marker["figures"])
 
+    def figures(self, name: str) -> dict:
+        """A batch's figures alone, for which its files need not be listed."""
+        return self._read_marker(name)["figures"]
+
     def read(self) -> DataFrame:
         """The rows of all batches, which must have one schema."""
         if not (names := self.names()):

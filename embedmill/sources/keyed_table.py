@@ -19,7 +19,7 @@ class KeyedTable:
 
     A change writes only the changed rows and touches no existing file, so its cost does not grow
     with the table, and readers keep the previous state until it has succeeded. Once there are
-    `max_batches` batches, all but the first are folded into one.
+    `max_batches` batches, the newest are folded into one.
 
     With `patch_cols`, rows carry the flag `is_patch`. A patch changes just those columns of a stored
     row, so the row's bulky columns need not be read or written again.
@@ -48,7 +48,7 @@ class KeyedTable:
         """Store `rows` in place of all rows that share a key with them."""
         spans = self._live_spans()
         if len(spans) >= self.max_batches:
-            self._fold(spans[1:])
+            self._fold(self._worth_folding(spans))
         version = spans[-1][1] + 1 if spans else 0
         self._add((version, version), rows)
 
@@ -75,6 +75,18 @@ class KeyedTable:
         widest = F.zeroifnull(F.max(text_bytes(rows, self.key, *self.patch_cols)))
         self._folder.add(_name(span), rows, keys=keys, key_bytes=keys * widest)
 
+    def _worth_folding(self, spans: list[_Span]) -> list[_Span]:
+        """The last two batches, and each earlier one that is no larger than all later ones together.
+
+        A large batch is thus left alone until as many rows have followed it, and a long-running
+        stream rewrites each row only a few times.
+        """
+        sizes = [self._folder.figures(_name(span))["count"] for span in spans]
+        first = len(spans) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return spans[first:]
+
     def _fold(self, spans: list[_Span]) -> None:
         merged = self._merge(spans)
         self._add((spans[0][0], spans[-1][1]), merged)

@@ -120,3 +120,16 @@ def test_patches_survive_folding_and_compaction(spark, tmp_path):
     assert_same_rows(stored.read(), expected)
     stored.compact()
     assert_same_rows(stored.read(), expected)
+
+
+def test_small_changes_are_folded_without_rewriting_large_batches(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, "id", patch_cols=["light"], max_batches=4)
+    changes = [(0, 100, False), (0, 40, False), (39, 41, True), (0, 1, False), (1, 2, True), (2, 3, True)]
+    expected = {}
+    for version, (first, end, is_patch) in enumerate(changes):
+        columns = f"{version} AS light", f"{version} AS bulky", f"{is_patch} AS is_patch"
+        stored.replace(spark.range(first, end).selectExpr("id", *columns))
+        for key in range(first, end):
+            expected[key] = (key, version, expected[key][2] if is_patch else version)
+    assert_same_rows(stored.read(), list(expected.values()))
+    assert min(stored.superseded()) == "00000002-00000002"
