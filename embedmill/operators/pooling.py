@@ -1,7 +1,7 @@
 """Element-wise means and statistics of groups of vectors.
 
-Everything here is a partial aggregate followed by a final one, so no task ever holds a group. Sums
-are kept in double precision, and a NaN stays in its own component and group.
+Everything here is a partial aggregate followed by a final one, so no task ever holds a large group.
+Sums are kept in double precision, and a NaN stays in its own component and group.
 """
 
 from collections.abc import Sequence

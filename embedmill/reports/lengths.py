@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embedmill.arrays import list_offsets, struct_of, to_matrix
+from embedmill.cluster import measured_checkpoint
 from embedmill.functions.embeddings import sentences_to_encode
 from embedmill.functions.sentences import has_sentence, sentences
 from embedmill.functions.tokens import (
@@ -77,7 +78,6 @@ def sentence_length_quantiles(
 
 def label_profile(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Records, sentences, pieces and unknown pieces per label."""
-    total = documents.count()
     ids = F.flatten("_tokens")
     sizes = documents.withColumn(
         "_tokens", token_ids_per_sentence(sentences("summary"), vocabulary)
@@ -88,9 +88,8 @@ def label_profile(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.array_size(F.array_remove(ids, vocabulary.unk_id)).alias("known"),
         F.array_max(F.transform("_tokens", F.array_size)).alias("longest"),
     )
-    return sizes.groupBy("label").agg(
+    per_label = sizes.groupBy("label").agg(
         F.count("*").alias("n_records"),
-        (F.count("*") / total).alias("record_share"),
         F.count_if(F.col("sentences") == 0).alias("n_without_sentences"),
         F.sum("sentences").alias("n_sentences"),
         F.sum("tokens").alias("n_tokens"),
@@ -98,6 +97,9 @@ def label_profile(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.max("sentences").alias("max_sentences"),
         F.coalesce(F.max("longest"), F.lit(0)).alias("max_tokens"),
     )
+    profile, found = measured_checkpoint(per_label, records=F.sum("n_records"))
+    share = (F.col("n_records") / (found["records"] or 1)).alias("record_share")
+    return profile.select("label", "n_records", share, *profile.drop("label", "n_records").columns)
 
 
 def truncation_loss(
