@@ -13,7 +13,7 @@ from embedmill.sources.runs import Run
 from embedmill.sources.tfrecord_reader import read_run
 
 _RECORDS_COMPARED = 50
-# As a share of a vector's largest component. Other hardware stays below this, another model does not.
+# As a share of a vector's largest component. It leaves room for the arithmetic of other hardware.
 _TOLERANCE = 0.02
 
 
@@ -40,6 +40,8 @@ def require_same_encoder(spark: SparkSession, run: Run, config: EncoderConfig) -
 
 
 def _differ(written: str, again: str) -> Column:
+    """In Spark a NaN equals itself and exceeds every number, so it matches only another NaN."""
     gaps = F.zip_with(written, again, lambda a, b: F.when(a == b, 0.0).otherwise(F.abs(a - b)))
-    largest_gap = F.when(F.array_size(written) == F.array_size(again), F.array_max(gaps)).otherwise(math.inf)
-    return largest_gap > _TOLERANCE * F.greatest(F.array_max(written), -F.array_min(written))
+    finite_sizes = F.filter(F.transform(written, F.abs), lambda size: size < math.inf)
+    same_width = F.array_size(written).eqNullSafe(F.array_size(again))
+    return ~same_width | (F.array_max(gaps) > _TOLERANCE * F.zeroifnull(F.array_max(finite_sizes)))
