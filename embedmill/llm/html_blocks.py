@@ -55,6 +55,7 @@ class Text:
 class Element:
     """A block element. Its `label` is its tag with its class, id and role, less any serial numbers."""
 
+    depth: int
     tag: str
     label: str
     is_furniture: bool = False
@@ -87,7 +88,7 @@ class _Nesting:
     """The open tags, each with the element that takes its text. Missing end tags are supplied."""
 
     def __init__(self) -> None:
-        self.tags, self.elements, self.open_count = [""], [Element("", "")], Counter()
+        self.tags, self.elements, self.open_count = [""], [Element(0, "", "")], Counter()
 
     def add_text(self, text: str) -> None:
         element = self.elements[-1]
@@ -103,15 +104,15 @@ class _Nesting:
                 self.close(tag)
             # Inline furniture gets an element that is attached nowhere, so the text around it stays one block.
             is_furniture = _describe(tag, attributes)[1]
-            self._push(tag, Element(tag, tag) if is_furniture else self.elements[-1])
+            self._push(tag, Element(0, tag, tag) if is_furniture else self.elements[-1])
         elif tag not in _IGNORED:
             self.close("p")
             while (innermost := self.elements[-1].tag) in _ENDED_BY.get(tag, ()):
                 self.close(innermost)
             element = self.elements[-1]
             element.end_text()
-            if len(self.tags) < MAX_DEPTH:
-                element = Element(tag, *_describe(tag, attributes))
+            if element.depth < MAX_DEPTH:
+                element = Element(element.depth + 1, tag, *_describe(tag, attributes))
             self._push(tag, element)
 
     def close(self, tag: str) -> None:
