@@ -37,6 +37,17 @@ def text_embedding(text: Column | str, config: EncoderConfig) -> Column:
     return arrow_column(partial(embed, config=config), "array<float>", sentences_to_encode(text, config))
 
 
+def tokens_and_embedding(text: Column | str, config: EncoderConfig) -> Column:
+    """A struct of a text's `tokens` per sentence, uncut, and its `embedding`."""
+
+    def tokenize_and_embed(documents: pa.Array) -> pa.Array:
+        tokens = tokenizer_for(config.vocabulary).token_ids_per_sentence(documents)
+        return struct_of(tokens=tokens, embedding=encode_and_average(tokens, config))
+
+    result_type = "tokens array<array<int>>, embedding array<float>"
+    return arrow_column(tokenize_and_embed, result_type, sentences_to_encode(text, config))
+
+
 def embedding_per_field(split_texts: Mapping[str, Column | str], config: EncoderConfig) -> Column:
     """A struct with the embedding of each of several arrays of sentences, under the given names."""
     names = list(split_texts)

@@ -1,6 +1,7 @@
 """Rule-based English sentence splitting (after Koehn 2005), evaluated in the JVM."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ OPENERS = "\"'([“‘«¿¡"
 _CODE_POINT_MODE = "(?:\N{DESERET CAPITAL LETTER LONG I}){0}"
 
 
+class Abbreviations(NamedTuple):
+    """Both lists that `sentences` takes. Steps agree on the sentences if they get the same lists."""
+
+    prefixes: tuple[str, ...] = PREFIXES
+    numeric_prefixes: tuple[str, ...] = NUMERIC_PREFIXES
+
+    def plus(self, prefixes: Iterable[str] = (), numeric_prefixes: Iterable[str] = ()) -> "Abbreviations":
+        return Abbreviations((*self.prefixes, *prefixes), (*self.numeric_prefixes, *numeric_prefixes))
+
+
 def sentences(
     text: Column | str,
     prefixes: Iterable[str] = PREFIXES,
@@ -39,7 +50,7 @@ def has_sentence(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).rlike(r"[^ \t\r\n]")
 
 
-def parse_prefixes(listing: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+def parse_prefixes(listing: str) -> Abbreviations:
     """The prefixes and numeric prefixes in a list of non-breaking prefixes, as Moses formats it.
 
     Each line holds an abbreviation without its last period. `#NUMERIC_ONLY#` behind it makes it a
@@ -49,7 +60,7 @@ def parse_prefixes(listing: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
     for line in listing.splitlines():
         if word := line.partition("#")[0].strip():
             (numeric_prefixes if "#NUMERIC_ONLY#" in line else prefixes).append(word)
-    return tuple(prefixes), tuple(numeric_prefixes)
+    return Abbreviations(tuple(prefixes), tuple(numeric_prefixes))
 
 
 def _sentence_pattern(prefixes: Iterable[str], numeric_prefixes: Iterable[str]) -> str:

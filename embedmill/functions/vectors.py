@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def has_width(vector: Column | str, width: int) -> Column:
+def has_width(vector: Column | str, width: Column | int) -> Column:
     """Whether the vector has exactly `width` components; false for null."""
     return F.array_size(vector).eqNullSafe(width)
 
@@ -19,7 +19,7 @@ def is_complete(vector: Column | str, width: int) -> Column:
     return has_width(vector, width) & F.array_contains(F.array_remove(vector, _nan()), _nan()).isNotNull()
 
 
-def is_finite(vector: Column | str, width: int) -> Column:
+def is_finite(vector: Column | str, width: Column | int) -> Column:
     """Whether the vector is complete and holds neither NaN nor an infinity."""
     all_numbers = F.array_contains(vector, _nan()).eqNullSafe(False)
     bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from embedmill.arrays import first_occurrences, from_matrix, list_offsets, steps, to_matrix
-from embedmill.functions.sentences import NUMERIC_PREFIXES, PREFIXES
-from embedmill.models.vocabulary import Vocabulary
+from embedmill.functions.sentences import NUMERIC_PREFIXES, PREFIXES, Abbreviations
+from embedmill.models.vocabulary import Vocabulary, tokenizer_settings
 from embedmill.models.wordpiece import tokenizer_for
 
 MAX_SEQ_LEN = 512
@@ -19,13 +19,19 @@ CHUNK_SIZE = 50
 SPECIAL_TOKENS_PER_SENTENCE = 2
 INPUT_NAMES = ("input_word_ids", "input_mask", "input_type_ids")
 _HARMLESS_PADDING = 32
+# Tokenizers without a length limit state an astronomical one.
+_UNLIMITED_LENGTH = 1 << 31
 
 Encoder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Maps word ids, mask and type ids, each `int32[sentences, length]`, to `[sentences, width]`."""
 
 
 class EncoderLoader(Protocol):
-    """A hashable description of a model that each Python worker loads once."""
+    """A hashable description of a model that each Python worker loads once.
+
+    A loader or a function may have a `digest`, a text that changes whenever its vectors would. Runs
+    and stored tables recognize their encoder by it.
+    """
 
     def load(self) -> Encoder: ...
 
@@ -63,12 +69,27 @@ class EncoderConfig:
         if self.max_pieces < 0:
             raise ValueError("max_seq_len must leave room for [CLS] and [SEP].")
 
+    @classmethod
+    def with_tokenizer(cls, encoder: Encoder | EncoderLoader, tokenizer: str, **settings) -> "EncoderConfig":
+        """Take the pieces, their casing and the length limit from a path that `Vocabulary.load` reads."""
+        return cls(encoder, Vocabulary.load(tokenizer), **{"max_seq_len": length_limit(tokenizer), **settings})
+
+    @property
+    def abbreviations(self) -> Abbreviations:
+        return Abbreviations(self.prefixes, self.numeric_prefixes)
+
     @property
     def max_pieces(self) -> int:
         """How many pieces of a sentence reach the model."""
         return self.max_seq_len - SPECIAL_TOKENS_PER_SENTENCE
 
 
+def length_limit(tokenizer: str) -> int:
+    """The `max_seq_len` that a tokenizer's folder states, or else the usual one."""
+    limit = tokenizer_settings(tokenizer).get("model_max_length", MAX_SEQ_LEN)
+    return int(limit) if limit < _UNLIMITED_LENGTH else MAX_SEQ_LEN
+
+
 def task_threads() -> int:
     """How many threads a model may use: as many as Spark gives a task."""
     task = TaskContext.get()

@@ -1,5 +1,7 @@
 """A pretrained sentence encoder in an ONNX model file."""
 
+import posixpath
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,20 +16,23 @@ _INPUT_NAMES = (
     ("input_type_ids", "token_type_ids", "segment_ids"),
 )
 _INPUT_TYPES = {"tensor(int32)": np.int32, "tensor(int64)": np.int64, "tensor(float)": np.float32}
+# How a tensor names the file that holds its data: the key "location", then a length and the name.
+_WEIGHT_FILE_ENTRY = re.compile(rb"\n\x08location\x12(?=([\x01-\x7f])(.{1,127}))", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class OnnxEncoder:
     """Runs a model file with ONNX Runtime and takes one of its outputs as the sentence vector.
 
-    The model must accept any batch size and sequence length. Each worker reads the file itself and
-    uses as many threads as Spark gives a task.
+    The model must accept any batch size and sequence length. Its weights may lie in other files
+    beside it. Each worker reads the files itself and uses as many threads as Spark gives a task.
     """
 
     uri: str
     output_name: str
     providers: tuple[str, ...]
-    file_version: tuple
+    weight_files: tuple[str, ...]
+    digest: str
 
     @classmethod
     def from_file(
@@ -37,7 +42,10 @@ class OnnxEncoder:
         providers: tuple[str, ...] = ("CPUExecutionProvider",),
     ) -> "OnnxEncoder":
         uri = storage.qualified(path)
-        return cls(uri, output_name, tuple(providers), storage.fingerprint(uri))
+        entries = _WEIGHT_FILE_ENTRY.findall(storage.read_bytes(uri))
+        weight_files = sorted({name[: length[0]].decode() for length, name in entries})
+        digest = storage.content_digest(uri, *(_beside(uri, name) for name in weight_files))
+        return cls(uri, output_name, tuple(providers), tuple(weight_files), f"{output_name}:{digest}")
 
     def load(self) -> Encoder:
         session = self._open_session()
@@ -60,9 +68,19 @@ class OnnxEncoder:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = task_threads()
         options.inter_op_num_threads = 1
+        weights = [storage.read_bytes(_beside(self.uri, name)) for name in self.weight_files]
+        if weights:
+            sizes = [len(content) for content in weights]
+            options.add_external_initializers_from_files_in_memory(self.weight_files, weights, sizes)
         return onnxruntime.InferenceSession(storage.read_bytes(self.uri), options, self.providers)
 
 
+def _beside(uri: str, name: str) -> str:
+    if ".." in name.split("/"):
+        raise ValueError(f"The model {uri} wants weights from outside its folder: {name}")
+    return f"{posixpath.dirname(uri)}/{name}"
+
+
 def _input_position(name: str) -> int:
     for position, names in enumerate(_INPUT_NAMES):
         if name in names:

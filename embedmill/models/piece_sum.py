@@ -26,12 +26,12 @@ class PieceSumEncoder:
 
     uri: str
     model_name: str
-    file_version: tuple
+    digest: str
 
     @classmethod
     def from_table(cls, path: str, model_name: str) -> "PieceSumEncoder":
         uri = storage.qualified(path)
-        return cls(uri, model_name, storage.fingerprint(uri))
+        return cls(uri, model_name, f"{model_name}:{storage.content_digest(uri)}")
 
     def load(self) -> Encoder:
         weights, unit = _in_bytes_if_exact(self._read_weights())

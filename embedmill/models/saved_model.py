@@ -8,6 +8,7 @@ from embedmill import storage
 from embedmill.models.encoder import INPUT_NAMES, Encoder, task_threads
 
 GRAPH_FILE = "saved_model.pb"
+_WEIGHTS_FOLDER = "variables"
 
 
 @dataclass(frozen=True)
@@ -20,12 +21,14 @@ class SavedModelEncoder:
 
     uri: str
     output_name: str
-    file_version: tuple
+    digest: str
 
     @classmethod
     def from_folder(cls, path: str, output_name: str = "pooled_output") -> "SavedModelEncoder":
         uri = storage.qualified(path)
-        return cls(uri, output_name, storage.fingerprint(f"{uri}/{GRAPH_FILE}"))
+        weights = filter(storage.exists, [f"{uri}/{_WEIGHTS_FOLDER}"])
+        digest = storage.content_digest(f"{uri}/{GRAPH_FILE}", *weights)
+        return cls(uri, output_name, f"{output_name}:{digest}")
 
     def load(self) -> Encoder:
         try:

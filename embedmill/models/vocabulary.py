@@ -1,6 +1,7 @@
 """The word pieces that a model knows."""
 
 import hashlib
+import json
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -10,16 +11,24 @@ from embedmill import storage
 
 SPECIAL_PIECES = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 MAX_PIECES = 1 << 20
+# The files of a tokenizer's folder.
+PIECES_FILE = "vocab.txt"
+SETTINGS_FILE = "tokenizer_config.json"
+
+# A vocabulary with more capitalized pieces than this share cannot be meant for lower-case text.
+_MAX_CAPITALIZED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Uncased word pieces in id order; a piece that continues a word starts with `##`.
+    """Word pieces in id order; a piece that continues a word starts with `##`.
 
+    With `lower_case`, texts lose their capitals and accents before they are covered with pieces.
     Every task gets a copy, so the size is limited to `MAX_PIECES`. Published models stay far below.
     """
 
     pieces: tuple[str, ...] = field(repr=False, compare=False)
+    lower_case: bool = True
     digest: str = field(init=False)
 
     def __post_init__(self):
@@ -27,15 +36,23 @@ class Vocabulary:
             raise ValueError(f"A vocabulary may have at most {MAX_PIECES} pieces.")
         if missing := [piece for piece in SPECIAL_PIECES if piece not in self.pieces]:
             raise ValueError(f"The vocabulary lacks {', '.join(missing)}.")
+        capitalized = sum(piece != piece.lower() for piece in self.pieces if not piece.startswith("["))
+        if self.lower_case and capitalized > _MAX_CAPITALIZED_SHARE * len(self.pieces):
+            raise ValueError(f"The vocabulary is cased. Load its folder with a {SETTINGS_FILE} that says so.")
         # Workers look their tokenizer up by vocabulary for every batch, so comparing must be cheap.
         object.__setattr__(self, "digest", hashlib.sha256(repr(self.pieces).encode()).hexdigest())
 
     @classmethod
-    def load(cls, path: str) -> "Vocabulary":
-        """Read a `.txt` file with one piece per line, or a Parquet table of `piece`, `piece_no`."""
+    def load(cls, path: str, lower_case: bool = True) -> "Vocabulary":
+        """Read a `.txt` file with one piece per line, or a Parquet table of `piece`, `piece_no`.
+
+        `path` may also be a tokenizer's folder, whose `do_lower_case` then overrides `lower_case`.
+        """
         uri = storage.qualified(path)
         if uri.endswith(".txt"):
-            return cls(tuple(line.decode() for line in storage.read_bytes(uri).splitlines()))
+            return cls(tuple(line.decode() for line in storage.read_bytes(uri).splitlines()), lower_case)
+        if storage.is_file(f"{uri}/{PIECES_FILE}"):
+            return cls.load(f"{uri}/{PIECES_FILE}", tokenizer_settings(uri).get("do_lower_case", lower_case))
         filesystem, location = storage.locate(uri)
         dataset = ds.dataset(location, filesystem=filesystem)
         if dataset.count_rows() > MAX_PIECES:
@@ -43,7 +60,7 @@ class Vocabulary:
         table = dataset.to_table(["piece", "piece_no"]).sort_by("piece_no")
         if table["piece_no"].to_pylist() != list(range(len(table))):
             raise ValueError(f"piece_no must count from 0 without gaps in {path}.")
-        return cls(tuple(table["piece"].to_pylist()))
+        return cls(tuple(table["piece"].to_pylist()), lower_case)
 
     @cached_property
     def pad_id(self) -> int:
@@ -60,3 +77,9 @@ class Vocabulary:
     @cached_property
     def sep_id(self) -> int:
         return self.pieces.index("[SEP]")
+
+
+def tokenizer_settings(path: str) -> dict:
+    """The content of the `SETTINGS_FILE` in a tokenizer's folder; empty if there is none."""
+    uri = f"{storage.qualified(path)}/{SETTINGS_FILE}"
+    return json.loads(storage.read_bytes(uri)) if storage.is_file(uri) else {}

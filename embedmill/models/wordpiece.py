@@ -1,4 +1,4 @@
-"""Uncased WordPiece tokenization (Wu et al. 2016; Devlin et al. 2019) of Arrow string arrays.
+"""WordPiece tokenization (Wu et al. 2016; Devlin et al. 2019) of Arrow string arrays.
 
 Running text repeats its words, so a worker works out each space-separated span only once and
 remembers the answer as raw bytes. Python sees just a batch's distinct spans; Arrow cuts the texts up
@@ -46,23 +46,28 @@ def _drop_invisible(char: str) -> str:
     return "" if is_invisible and char not in "\t\n\r" else char
 
 
-def _fold_or_isolate(char: str) -> str:
-    category = unicodedata.category(char)
+def _isolate(char: str) -> str:
     is_ideograph = any(first <= ord(char) <= last for first, last in _IDEOGRAPHS)
-    if category.startswith("P") or char in string.punctuation or is_ideograph:
-        return f" {char} "
-    return "" if category == "Mn" else char.lower()
+    stands_alone = unicodedata.category(char).startswith("P") or char in string.punctuation or is_ideograph
+    return f" {char} " if stands_alone else char
+
+
+def _fold_and_isolate(char: str) -> str:
+    return "" if unicodedata.category(char) == "Mn" else _isolate(char).lower()
 
 
 _VISIBLE = _CharacterTable(_drop_invisible)
-_FOLDED = _CharacterTable(_fold_or_isolate)
+_ISOLATED = _CharacterTable(_isolate)
+_FOLDED = _CharacterTable(_fold_and_isolate)
 
 
-def _words_of_span(span: str) -> list[str]:
-    """In lower case and without accents. Each punctuation mark or ideograph is a word alone."""
+def _words_of_span(span: str, lower_case: bool) -> list[str]:
+    """Each punctuation mark or ideograph is a word alone. Lower case also means without accents."""
     if span.isascii() and span.isalnum():
-        return [span.lower()]
-    return unicodedata.normalize("NFD", span.translate(_VISIBLE)).translate(_FOLDED).split()
+        return [span.lower() if lower_case else span]
+    if lower_case:
+        return unicodedata.normalize("NFD", span.translate(_VISIBLE)).translate(_FOLDED).split()
+    return span.translate(_VISIBLE).translate(_ISOLATED).split()
 
 
 class _SpanMemo(dict):
@@ -71,11 +76,12 @@ class _SpanMemo(dict):
     MAX_ENTRIES = 1 << 19
     MAX_SPAN_BYTES = 32
 
-    def __init__(self, function: Callable[[list[str]], bytes]):
+    def __init__(self, function: Callable[[list[str]], bytes], lower_case: bool):
         self._function = function
+        self._lower_case = lower_case
 
     def __missing__(self, span: bytes) -> bytes:
-        answer = self._function(_words_of_span(span.decode(errors="replace")))
+        answer = self._function(_words_of_span(span.decode(errors="replace"), self._lower_case))
         if len(span) <= self.MAX_SPAN_BYTES:
             if len(self) >= self.MAX_ENTRIES:
                 self.clear()
@@ -99,12 +105,12 @@ def _unspaced(joined: pa.Array) -> pa.ListArray:
     return pc.list_slice(pc.split_pattern(joined.cast(pa.string()), " "), 1)
 
 
-_words = _SpanMemo(_spaced)
+_words = {lower_case: _SpanMemo(_spaced, lower_case) for lower_case in (True, False)}
 
 
-def normalized_words(texts: pa.Array) -> pa.ListArray:
+def normalized_words(texts: pa.Array, lower_case: bool = True) -> pa.ListArray:
     """The words of each text, as the tokenizer sees them before it looks for pieces."""
-    return _unspaced(_words.per_text(texts))
+    return _unspaced(_words[lower_case].per_text(texts))
 
 
 class Tokenizer:
@@ -117,9 +123,10 @@ class Tokenizer:
         self._later_pieces = continuing, max(map(len, continuing), default=0)
         self._starts_word = np.array([not piece.startswith("##") for piece in vocabulary.pieces])
         self._unknown = ids["[UNK]"]
-        self._token_ids = _SpanMemo(lambda words: b"".join(map(self._cover, words)))
+        self._token_ids = _SpanMemo(lambda words: b"".join(map(self._cover, words)), vocabulary.lower_case)
         self._unknown_words = _SpanMemo(
-            lambda words: _spaced([word for word in words if self._cover(word) == self._unknown])
+            lambda words: _spaced([word for word in words if self._cover(word) == self._unknown]),
+            vocabulary.lower_case,
         )
 
     def token_ids(self, texts: pa.Array) -> pa.ListArray:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from embedmill.functions.sentences import NUMERIC_PREFIXES, PREFIXES, sentences
+from embedmill.functions.sentences import NUMERIC_PREFIXES, PREFIXES, Abbreviations, sentences
 from embedmill.functions.tokens import token_and_word_ids, token_ids_per_sentence
 from embedmill.models import Vocabulary
 
@@ -47,6 +47,7 @@ def document_features(
     vocabulary: Vocabulary,
     text_col: str = "summary",
     label_col: str = "genre",
+    abbreviations: Abbreviations = Abbreviations(),
 ) -> DataFrame:
     """Add each text's `_tokens` per sentence, their `_token_lens` and `_num_sentences`.
 
@@ -55,7 +56,8 @@ def document_features(
     require_text_columns(documents, text_col)
     tokens = f"{text_col}_tokens"
     others = [name for name in documents.columns if name != label_col]
-    tokenized = documents.withColumn(tokens, token_ids_per_sentence(sentences(text_col), vocabulary))
+    split = sentences(text_col, *abbreviations)
+    tokenized = documents.withColumn(tokens, token_ids_per_sentence(split, vocabulary))
     return tokenized.select(
         *others,
         tokens,

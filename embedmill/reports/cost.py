@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import task_count
 from embedmill.functions.fields import split_fields
-from embedmill.functions.sentences import sentences
+from embedmill.functions.sentences import Abbreviations, sentences
 from embedmill.functions.tokens import input_length, token_count, token_count_per_sentence
 from embedmill.functions.vectors import sum_over
 from embedmill.models import Vocabulary
@@ -100,6 +100,7 @@ def estimate_run_size(
     max_seq_len: int = MAX_SEQ_LEN,
     sample_lines: int = 15_000,
     max_relative_error: float = 0.01,
+    abbreviations: Abbreviations = Abbreviations(),
 ) -> DataFrame:
     """One row with a run's exact line, shard, record and byte counts, and its estimated encoder work.
 
@@ -108,10 +109,11 @@ def estimate_run_size(
     grows until the standard errors are below `max_relative_error`.
     """
     n_lines, line_bytes, n_records, n_bytes = _exact_sizes(lines, layout)
+    lengths = token_count_per_sentence(sentences("summary", *abbreviations), vocabulary)
     while True:
         tasks = task_count(lines.sparkSession, min(sample_lines, n_lines))
         sample = layout.records(_draw_by_size(lines, sample_lines / max(line_bytes, 1)))
-        found = _estimate(sample.repartition(tasks), vocabulary, max_seq_len)
+        found = _estimate(sample.repartition(tasks), lengths, max_seq_len)
         # A sample without a sentence says nothing, unless it had to include every line.
         errors = (found[f"{name}_variance"] ** 0.5 / found[name] for name in _ESTIMATED if found[name])
         error = max(errors, default=1.0)
@@ -146,9 +148,9 @@ def _draw_by_size(lines: DataFrame, chance_per_byte: float) -> DataFrame:
     return lines.withColumn("_chance", chance).where(draw < F.col("_chance"))
 
 
-def _estimate(records: DataFrame, vocabulary: Vocabulary, max_seq_len: int) -> Row:
+def _estimate(records: DataFrame, lengths: Column, max_seq_len: int) -> Row:
     sample = (
-        records.withColumn("_lengths", token_count_per_sentence(sentences("summary"), vocabulary))
+        records.withColumn("_lengths", lengths)
         .withColumn("sentences", F.array_size("_lengths"))
         .withColumn("slots", sum_over("_lengths", lambda n: input_length(n, max_seq_len)))
     )

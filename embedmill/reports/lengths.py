@@ -1,6 +1,7 @@
 """Sentence lengths in word pieces, and what a length limit would cost.
 
-The input has one row per document, with `summary` and, where results are per label, `label`.
+The input has one row per document, with `summary` and, where results are per label, `label`. To
+describe an export, pass the `abbreviations` of its encoder configuration.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from embedmill.arrays import list_offsets, struct_of, to_matrix
 from embedmill.cluster import measured_checkpoint
 from embedmill.functions.embeddings import sentences_to_encode
-from embedmill.functions.sentences import has_sentence, sentences
+from embedmill.functions.sentences import Abbreviations, has_sentence, sentences
 from embedmill.functions.tokens import (
     token_count_per_sentence,
     token_ids_per_sentence,
@@ -27,10 +28,12 @@ from embedmill.models.wordpiece import tokenizer_for
 from embedmill.tasks import arrow_column
 
 
-def sentence_length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def sentence_length_histogram(
+    documents: DataFrame, vocabulary: Vocabulary, abbreviations: Abbreviations = Abbreviations()
+) -> DataFrame:
     """How many sentences have each length, and the shares of sentences and pieces up to it."""
     histogram = (
-        documents.select(F.explode(_lengths(vocabulary)).alias("n_tokens"))
+        documents.select(F.explode(_lengths(vocabulary, abbreviations)).alias("n_tokens"))
         .groupBy("n_tokens")
         .agg(F.count("*").alias("n_sentences"))
     )
@@ -50,14 +53,17 @@ def sentence_length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> D
 
 
 def sentence_length_quantiles(
-    documents: DataFrame, vocabulary: Vocabulary, permilles: Sequence[int] = (500, 900, 990, 999)
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    permilles: Sequence[int] = (500, 900, 990, 999),
+    abbreviations: Abbreviations = Abbreviations(),
 ) -> DataFrame:
     """Length quantiles per label, and over all sentences under a null label.
 
     Lengths are small integers, so their histogram merges as cheaply as a sketch and has no error.
     """
     histogram = (
-        documents.select("label", F.explode(_lengths(vocabulary)).alias("n_tokens"))
+        documents.select("label", F.explode(_lengths(vocabulary, abbreviations)).alias("n_tokens"))
         .groupingSets([["label", "n_tokens"], ["n_tokens"]], "label", "n_tokens")
         .agg(F.count("*").alias("_count"), F.grouping("label").alias("_overall"))
     )
@@ -76,11 +82,13 @@ def sentence_length_quantiles(
     )
 
 
-def label_profile(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def label_profile(
+    documents: DataFrame, vocabulary: Vocabulary, abbreviations: Abbreviations = Abbreviations()
+) -> DataFrame:
     """Records, sentences, pieces and unknown pieces per label."""
     ids = F.flatten("_tokens")
     sizes = documents.withColumn(
-        "_tokens", token_ids_per_sentence(sentences("summary"), vocabulary)
+        "_tokens", token_ids_per_sentence(sentences("summary", *abbreviations), vocabulary)
     ).select(
         "label",
         F.array_size("_tokens").alias("sentences"),
@@ -103,13 +111,16 @@ def label_profile(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def truncation_loss(
-    documents: DataFrame, vocabulary: Vocabulary, limits: Sequence[int] = (32, 64, 128, 256, 512)
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    limits: Sequence[int] = (32, 64, 128, 256, 512),
+    abbreviations: Abbreviations = Abbreviations(),
 ) -> DataFrame:
     """Per label and `max_seq_len`, the documents, sentences and pieces that the limit would cut."""
     losses = F.transform("_lengths", lambda n_tokens: tokens_cut(n_tokens, F.col("max_seq_len")))
     n_cut = F.array_size("_losses")
     return (
-        documents.select("label", _lengths(vocabulary).alias("_lengths"))
+        documents.select("label", _lengths(vocabulary, abbreviations).alias("_lengths"))
         .withColumn("_n_tokens", sum_over("_lengths"))
         .withColumn("max_seq_len", F.explode(F.lit(list(limits))))
         .withColumn("_losses", F.array_remove(losses, 0))
@@ -158,5 +169,5 @@ def _drift(token_lists: pa.ListArray, full: EncoderConfig, lowered: EncoderConfi
     return struct_of(n_tokens_dropped=n_dropped, distance=np.vecdot(shift, shift) ** 0.5, cosine=cosine)
 
 
-def _lengths(vocabulary: Vocabulary) -> Column:
-    return token_count_per_sentence(sentences("summary"), vocabulary)
+def _lengths(vocabulary: Vocabulary, abbreviations: Abbreviations) -> Column:
+    return token_count_per_sentence(sentences("summary", *abbreviations), vocabulary)

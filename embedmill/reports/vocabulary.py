@@ -37,7 +37,7 @@ def approx_distinct_words(records: DataFrame, vocabulary: Vocabulary, per: str =
     listed = _pieces(records.sparkSession, vocabulary).withColumnRenamed("piece", "word")
     piece_bytes = len("".join(vocabulary.pieces).encode())
     sketches = (
-        _partial_word_counts(records, per)
+        _partial_word_counts(records, per, vocabulary.lower_case)
         .join(broadcast_if_small(listed, len(vocabulary.pieces), piece_bytes), "word", "left")
         .withColumn("_unlisted", F.when(F.col("piece_no").isNull(), F.col("word")))
         .groupBy(per)
@@ -57,12 +57,12 @@ def approx_distinct_words(records: DataFrame, vocabulary: Vocabulary, per: str =
     return sketches.rollup(per).agg(F.sum("n_words").alias("n_words"), *estimates)
 
 
-def _partial_word_counts(records: DataFrame, per: str) -> DataFrame:
+def _partial_word_counts(records: DataFrame, per: str, lower_case: bool) -> DataFrame:
     """`per`, `word` and `count` within each batch, so that a frequent word leaves Python only once."""
 
     def count_per_group(batches: Batches) -> Batches:
         for batch in short_batches(batches):
-            words = normalized_words(batch["summary"])
+            words = normalized_words(batch["summary"], lower_case)
             pairs = pa.table({per: batch[per].take(words.value_parent_indices()), "word": words.flatten()})
             counts = pairs.group_by([per, "word"], use_threads=False).aggregate([([], "count_all")])
             yield from counts.rename_columns([per, "word", "count"]).to_batches()

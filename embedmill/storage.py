@@ -4,6 +4,7 @@ Paths are spelled as Spark spells them. `qualified` pins a path to Spark's defau
 that the application and its tasks all mean the same file by it.
 """
 
+import hashlib
 import os
 import posixpath
 import uuid
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkContext
 
-_WRITE_BUFFER_BYTES = 1 << 20
+_BUFFER_BYTES = 1 << 20
 
 
 def qualified(path: str) -> str:
@@ -56,9 +57,17 @@ def list_files(uri: str) -> list[fs.FileInfo]:
     return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.path)
 
 
-def fingerprint(uri: str) -> tuple:
-    """A value that changes whenever the file, or a file in the folder, is rewritten."""
-    return tuple((entry.base_name, entry.size, entry.mtime_ns) for entry in list_files(uri))
+def content_digest(*uris: str) -> str:
+    """A SHA-256 of the bytes of some files, or of all files below some folders, wherever they lie."""
+    digest = hashlib.sha256()
+    for filesystem, path in map(locate, uris):
+        info = filesystem.get_file_info(path)
+        entries = [info] if info.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=True))
+        for file_path in sorted(entry.path for entry in entries if entry.is_file):
+            with filesystem.open_input_stream(file_path, compression=None) as stream:
+                while block := stream.read(_BUFFER_BYTES):
+                    digest.update(block)
+    return digest.hexdigest()
 
 
 def is_file(uri: str) -> bool:
@@ -96,7 +105,7 @@ def atomic_output(uri: str, staging: str) -> Iterator[pa.NativeFile]:
     """
     filesystem, path = locate(uri)
     _, draft = locate(f"{staging}/_{uuid.uuid4().hex}.draft")
-    with filesystem.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as stream:
+    with filesystem.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
         yield stream
     filesystem.move(draft, path)
 

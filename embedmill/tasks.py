@@ -79,5 +79,5 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _modules(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
+        elif entry.name.endswith(".py") and not entry.name.endswith("_sql.py"):
             yield f"{prefix}/{entry.name}", entry

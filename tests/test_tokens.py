@@ -12,6 +12,7 @@ from tests.compare import rows_of
 LETTERS = Vocabulary(
     tuple("a [SEP] [PAD] b ab ##a ##b ##ab [UNK] σ ##σ i ##i [CLS] 中 . [ ] # $ — ß".split())
 )
+CASED_PIECES = "A B ##A ##B á ##á Å Σ ς İ 각 ##\N{COMBINING ACUTE ACCENT}".split()
 # Cases, accents, a final sigma, symbols, ideographs, Hangul, and invisible and white-space characters.
 ALPHABET = "aAbBáÅΣσςİß.[]#$€—中丁각😀  \t\n\r\f\0" + "".join(
     map(chr, [0x85, 0xA0, 0xAD, 0x301, 0x200B, 0x2028, 0x3000, 0xE000, 0xF900, 0xFFFD, 0x20000])
@@ -21,7 +22,7 @@ ALPHABET = "aAbBáÅΣσςİß.[]#$€—中丁각😀  \t\n\r\f\0" + "".join(
 def standard_tokenizer(vocabulary: Vocabulary) -> Tokenizer:
     ids = {piece: number for number, piece in enumerate(vocabulary.pieces)}
     tokenizer = Tokenizer(models.WordPiece(ids, unk_token="[UNK]"))
-    tokenizer.normalizer = normalizers.BertNormalizer()
+    tokenizer.normalizer = normalizers.BertNormalizer(lowercase=vocabulary.lower_case)
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     return tokenizer
 
@@ -38,6 +39,12 @@ def assert_standard_tokens(vocabulary: Vocabulary, texts: list[str]) -> None:
 @given(st.lists(st.text(ALPHABET, max_size=20), max_size=10))
 def test_odd_texts_tokenize_like_the_tokenizers_library(texts):
     assert_standard_tokens(LETTERS, texts)
+    assert_standard_tokens(Vocabulary((*LETTERS.pieces, *CASED_PIECES), lower_case=False), texts)
+
+
+def test_a_cased_vocabulary_is_not_used_for_lower_case_text():
+    with pytest.raises(ValueError, match="is cased"):
+        Vocabulary((*LETTERS.pieces, *CASED_PIECES))
 
 
 def test_catalogue_tokenizes_like_the_tokenizers_library(data_dir):
