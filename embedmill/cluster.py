@@ -70,8 +70,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int, extra_bytes: int = 0) ->
 
     `extra_bytes` is the total size of its texts and of any other values that are not plain numbers.
     """
-    size = row_count * (_ROW_BYTES + _FIELD_BYTES * len(rows.columns)) + extra_bytes
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    is_small = broadcast_share(row_count, len(rows.columns), extra_bytes) <= 1
+    return F.broadcast(rows) if is_small else rows.hint("merge")
+
+
+def broadcast_share(row_count: int, n_columns: int, extra_bytes: int = 0) -> float:
+    """The size of such a table, as a multiple of the largest that may be broadcast."""
+    return (row_count * (_ROW_BYTES + _FIELD_BYTES * n_columns) + extra_bytes) / MAX_BROADCAST_BYTES
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows and partitions, without a size from which Spark could infer that of later steps."""
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
 def text_bytes(rows: DataFrame, *names: str) -> Column:

@@ -51,12 +51,6 @@ def describe(payloads: pa.Array) -> pa.ListArray:
     return pa.array(shapes, pa.list_(_SHAPE))
 
 
-def count_features(payloads: pa.Array) -> pa.Array:
-    """The number of each payload's features; null for a malformed payload."""
-    counts = [None if features is None else len(features) for features in _feature_maps(payloads)]
-    return pa.array(counts, pa.int32())
-
-
 def _first_bytes(feature) -> bytes | None:
     values = feature.bytes.value
     return values[0] if values else None

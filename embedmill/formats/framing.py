@@ -30,10 +30,10 @@ class Records(NamedTuple):
     fault: str | None
 
 
-def frame(payloads: Sequence[bytes]) -> list[bytes]:
-    """Each payload as a complete record."""
+def frame(payloads: Sequence[bytes], checksums: Sequence[Sequence[int]] | None = None) -> list[bytes]:
+    """Each payload as a complete record. Known `checksums`, of lengths and of payloads, are reused."""
     lengths = [_LENGTH.pack(len(payload)) for payload in payloads]
-    length_crcs, payload_crcs = masked_crc32c([*lengths, *payloads]).reshape(2, -1).tolist()
+    length_crcs, payload_crcs = checksums or masked_crc32c([*lengths, *payloads]).reshape(2, -1).tolist()
     fields = zip(lengths, map(_CRC.pack, length_crcs), payloads, map(_CRC.pack, payload_crcs))
     return [b"".join(record) for record in fields]
 

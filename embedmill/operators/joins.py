@@ -30,3 +30,11 @@ def content_digest(*texts: Column | str) -> Column:
     Nulls equal each other and differ from the empty string.
     """
     return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
+def rows_digest(rows: DataFrame) -> Column:
+    """An aggregate that changes if a row is added, removed or edited, but not with the rows' order."""
+    values = [F.to_json(rows[f"`{name}`"]) if "map<" in kind else rows[f"`{name}`"] for name, kind in rows.dtypes]
+    # Hashing skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28)")))

@@ -54,6 +54,10 @@ class TextLayout:
         """Whether a numbered line lies below the header and holds the delimiter."""
         return self._is_below_header() & F.col("line_text").contains(self.delimiter)
 
+    def lacks_delimiter(self) -> Column:
+        """Whether a line is malformed, unless it turns out to be a header."""
+        return ~F.col("line_text").contains(self.delimiter)
+
     def records(self, lines: DataFrame) -> DataFrame:
         """`genre` and `summary` of the well-formed lines below the header."""
         return parse_records(lines.where(self._is_below_header()), "line_text", self.delimiter, "drop")

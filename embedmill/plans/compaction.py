@@ -1,21 +1,18 @@
 """Rewrite many small shards as a few large ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint
+from embedmill import storage
+from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
+from embedmill.formats.framing import FRAMING_BYTES
+from embedmill.operators.joins import rows_digest
 from embedmill.operators.sharding import deal_into_shards
 from embedmill.sources.quarantine import quarantine
-from embedmill.sources.runs import SUFFIX, file_names_in, parse_shard_name, run_stamp_of, shard_name
-from embedmill.sources.shards import shards_in_folder, verify_shards
+from embedmill.sources.runs import Run, run_stamp_of, shard_name
+from embedmill.sources.shards import shards_in_folder, shards_named, verify_shards
 from embedmill.sources.tfrecord_reader import scan_records
-from embedmill.sources.tfrecord_writer import (
-    FILE_COL,
-    PAYLOAD_COL,
-    not_yet_written,
-    write_empty_files,
-    write_files,
-)
+from embedmill.sources.tfrecord_writer import FILE_COL, RECORD_COLS, PlannedFiles
 
 RECORDS_PER_COMPACT_SHARD = 1000
 
@@ -31,53 +28,60 @@ def compact_tfrecords(
 ) -> DataFrame:
     """Copy the intact records of every run, byte for byte, into larger shards with the same stamp.
 
-    All runs share one shuffle, and none mixes with another. Damaged files are listed in the
-    quarantine. A compaction that stopped can be started again. The result has one row per run:
-    `n_files_before`, and `n_files_after`, `n_records`, `n_bytes` and `crc_sum` as found by verifying
-    the new files.
+    The old files are read and verified once, and records keep their checksums. All runs share one
+    shuffle, and none mixes with another. Damaged files are listed in the quarantine. A compaction that
+    stopped can be started again, unless the records of a run that it began have changed. The result has
+    one row per run: `n_files_before`, and `n_files_after`, `n_records`, `n_bytes` and `crc_sum` as found
+    by verifying the new files.
     """
-    shards = shards_in_folder(spark, source)
-    files = checkpoint(verify_shards(shards))
-    quarantine(files.where(~F.col("status").isin("ok", "empty")), quarantine_folder)
-    num_shards = F.greatest(F.ceil(F.col("n_records") / records_per_shard), F.lit(1))
+    shards, destination = shards_in_folder(spark, source), storage.qualified(destination)
+    scanned = checkpoint(scan_records(shards))
+    files = checkpoint(_per_file(shards, scanned))
+    quarantine(files.where(F.col("status").isNotNull()).drop("digest"), quarantine_folder)
+
+    num_shards = F.greatest(F.ceil(F.sum("n_records") / records_per_shard), F.lit(1)).alias("num_shards")
     runs, totals = measured_checkpoint(
-        _per_run(files).withColumn("num_shards", num_shards),
-        records=F.sum("n_records"),
-        shards=F.sum("num_shards"),
-        stamps=F.sum(F.octet_length("run_stamp")),
+        _per_run(files, num_shards, rows_digest(files).alias("digest")),
+        records=F.zeroifnull(F.sum("n_records")),
+        shards=F.zeroifnull(F.sum("num_shards")),
+        stamps=F.zeroifnull(F.sum(F.octet_length("run_stamp"))),
     )
-    sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"], totals["stamps"] or 0)
-    name = shard_name("", F.col("shard_id"), F.col("num_shards"), F.col("run_stamp")).alias(FILE_COL)
+    is_new = True
+    for run in runs.toLocalIterator():
+        target = Run(destination, run.run_stamp, records_per_shard)
+        is_new &= target.begin(spark, run.num_shards, {"input": run.digest})
 
-    n_records, n_shards = totals["records"] or 0, totals["shards"] or 0
-    intact = scan_records(shards).where(F.col("fault").isNull())
-    records = intact.withColumn("run_stamp", run_stamp_of("file_name")).join(sizes, "run_stamp")
-    dealt = deal_into_shards(records, _RECORD_KEY, records_per_shard, n_records, per=["run_stamp"])
-    named = dealt.withColumn(FILE_COL, name).withColumnRenamed("payload", PAYLOAD_COL)
-    if any(file_name.endswith(SUFFIX) for file_name in file_names_in(destination)):
-        _reject_other_layouts(shards_in_folder(spark, destination), sizes)
-        named = not_yet_written(named, destination, n_records)
-    if write_files(named, destination, [PAYLOAD_COL], _RECORD_KEY) < n_shards:
-        all_shards = runs.withColumn("shard_id", F.explode(F.sequence(F.lit(0), F.col("num_shards") - 1)))
-        write_empty_files(all_shards.select(name), destination, n_shards)
+    sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"], totals["stamps"])
+    intact = scanned.where(F.col("fault").isNull()).withColumn("run_stamp", run_stamp_of("file_name"))
+    records = intact.join(sizes, "run_stamp")
+    dealt = deal_into_shards(records, _RECORD_KEY, records_per_shard, totals["records"], per=["run_stamp"])
+    name = shard_name("", F.col("shard_id"), F.col("num_shards"), F.col("run_stamp"))
+    named = dealt.withColumn(FILE_COL, name)
+    named = named.withColumnsRenamed(dict(zip(["payload", "length_crc", "payload_crc"], RECORD_COLS)))
+    all_shards = runs.withColumn("shard_id", F.explode(F.sequence(F.lit(0), F.col("num_shards") - 1)))
+    names = all_shards.select(name).repartition(task_count(spark, totals["shards"]))
+    planned = PlannedFiles(destination, names, totals["shards"], records_per_shard)
+    planned.write(named, RECORD_COLS, _RECORD_KEY, is_new=is_new)
 
-    before = runs.select("run_stamp", F.col("n_files").alias("n_files_before"))
-    after = _per_run(verify_shards(shards_in_folder(spark, destination)))
-    return before.join(after.withColumnRenamed("n_files", "n_files_after"), "run_stamp", "left")
+    written, _ = shards_named(names, destination)
+    content = F.sum("n_bytes").alias("n_bytes"), (F.sum("crc_sum") % 2**32).alias("crc_sum")
+    after = _per_run(verify_shards(written), *content).withColumnRenamed("n_files", "n_files_after")
+    return runs.select("run_stamp", F.col("n_files").alias("n_files_before")).join(after, "run_stamp", "left")
 
 
-def _reject_other_layouts(present: DataFrame, sizes: DataFrame) -> None:
-    """Writing a run beside its own files of another shard count would double its records."""
-    parts = parse_shard_name(F.col("file_name"))
-    found = present.select(parts["run_stamp"].alias("run_stamp"), parts["num_shards"].alias("found"))
-    if clash := found.join(sizes, "run_stamp").where(F.col("found") != F.col("num_shards")).first():
-        raise ValueError(f"The destination already holds run {clash.run_stamp} in {clash.found} shards.")
+def _per_file(shards: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Every file, even an empty one, with the fault that is its `status` and a digest of its records."""
+    records = scanned.groupBy("file_name").agg(
+        F.max("fault").alias("status"),
+        F.count("payload").alias("n_records"),
+        F.sum(F.octet_length("payload") + FRAMING_BYTES).alias("valid_bytes"),
+        F.bit_xor(F.xxhash64("record_idx", "length_crc", "payload_crc")).alias("digest"),
+    )
+    files = shards.select("file_name", "n_bytes").distinct().join(records, "file_name", "left")
+    return files.fillna(0, ["n_records", "valid_bytes"])
 
 
-def _per_run(files: DataFrame) -> DataFrame:
+def _per_run(files: DataFrame, *aggregates: Column) -> DataFrame:
     return files.groupBy(run_stamp_of("file_name").alias("run_stamp")).agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_records").alias("n_records"),
-        F.sum("n_bytes").alias("n_bytes"),
-        (F.sum("crc_sum") % 2**32).alias("crc_sum"),
+        F.count("*").alias("n_files"), F.sum("n_records").alias("n_records"), *aggregates
     )

@@ -1,47 +1,37 @@
-"""Checks that keep a stopped run from being finished with something other than it began with."""
+"""What must stay the same when a stopped run is finished, or a stored table is extended."""
 
-import math
-
-from pyspark.sql import Column, SparkSession
+import numpy as np
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.functions.embeddings import text_embedding
+from embedmill.functions.embeddings import sentence_vector
 from embedmill.models import EncoderConfig
-from embedmill.schemas import EMBEDDING
-from embedmill.sources.batches import BatchFolder
-from embedmill.sources.runs import Run
-from embedmill.sources.tfrecord_reader import read_run
-
-_RECORDS_COMPARED = 50
-# As a share of a vector's largest component. It leaves room for the arithmetic of other hardware.
-_TOLERANCE = 0.02
-
 
-def require_same_input(spark: SparkSession, run: Run, quarantine_folder: str, entry: str) -> None:
-    """A run's quarantine `entry` is named after its input, and is written before any shard."""
-    entries = BatchFolder(spark, quarantine_folder).names()
-    if entry not in entries and any(name.startswith(run.name) for name in entries) and run.count_finished():
-        raise ValueError(f"Run {run.name} was begun with other input files or layout. Use a new run stamp.")
+_TRIAL_SENTENCES = 8
 
 
-def require_same_encoder(spark: SparkSession, run: Run, config: EncoderConfig) -> None:
-    """Embed a few records of a half-written run again, and compare them with what was written.
+def encoder_facts(spark: SparkSession, config: EncoderConfig) -> dict:
+    """Everything in a configuration that shapes a vector, for a manifest.
 
-    That needs no saved settings, and works for any encoder. Being a spot check, it can miss a change
-    that affects few texts, such as another length limit.
+    A model from files is known by the `digest` of their content. Code without a `digest` has no
+    stable identity, and is known by its vectors for some fixed sentences instead.
     """
-    if not run.is_half_written():
-        return
-    written = read_run(spark, run).select("summary", EMBEDDING).dropna()
-    sample = spark.createDataFrame(written.take(_RECORDS_COMPARED), written.schema).coalesce(1)
-    again = sample.withColumn("_again", text_embedding("summary", config))
-    if again.agg(F.bool_or(_differ(EMBEDDING, "_again"))).first()[0]:
-        raise ValueError(f"Run {run.name} was begun with another encoder. Use a new run stamp.")
-
-
-def _differ(written: str, again: str) -> Column:
-    """In Spark a NaN equals itself and exceeds every number, so it matches only another NaN."""
-    gaps = F.zip_with(written, again, lambda a, b: F.when(a == b, 0.0).otherwise(F.abs(a - b)))
-    finite_sizes = F.filter(F.transform(written, F.abs), lambda size: size < math.inf)
-    same_width = F.array_size(written).eqNullSafe(F.array_size(again))
-    return ~same_width | (F.array_max(gaps) > _TOLERANCE * F.zeroifnull(F.array_max(finite_sizes)))
+    return {
+        "name": config.name,
+        "encoder": getattr(config.encoder, "digest", None) or _trial_vectors(spark, config),
+        "width": config.width,
+        "vocabulary": config.vocabulary.digest,
+        "lower_case": config.vocabulary.lower_case,
+        "max_seq_len": config.max_seq_len,
+        "prefixes": sorted(config.prefixes),
+        "numeric_prefixes": sorted(config.numeric_prefixes),
+    }
+
+
+def _trial_vectors(spark: SparkSession, config: EncoderConfig) -> np.ndarray:
+    """Sentences of random pieces are encoded in a task, since only executors need be able to."""
+    n_pieces = F.lit(len(config.vocabulary.pieces))
+    places = F.sequence(F.lit(0), 4 * F.col("id"))
+    token_ids = F.transform(places, lambda place: F.pmod(F.hash("id", place), n_pieces))
+    vectors = spark.range(_TRIAL_SENTENCES, numPartitions=1).select(sentence_vector(token_ids, config))
+    return np.array([row[0] for row in vectors.collect()], float)

@@ -1,22 +1,24 @@
 """Jobs that embed labelled text and write it as a TFRecord training set.
 
 Every record has the features `summary`, `label` and `summary_average_embeddings`. Each job returns
-its number of shards. Calling it again with the same `Run` finishes whatever is missing.
+its number of shards. Calling it again with the same `Run` finishes whatever is missing, and is
+refused if the input, its layout, the encoder or its settings have changed in any way.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import measured_checkpoint
+from embedmill.cluster import checkpoint
 from embedmill.functions.embeddings import sentences_to_encode
 from embedmill.models.encoder import EncoderConfig, embed
 from embedmill.operators.features import require_text_columns
 from embedmill.operators.joins import content_digest, without_match
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import cut_into_shards
-from embedmill.plans.restarts import require_same_encoder, require_same_input
+from embedmill.plans.restarts import encoder_facts
 from embedmill.schemas import EMBEDDING, TEXT_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import Run, run_stamp_of
@@ -37,7 +39,7 @@ def text_to_tfrecords(
 
     Shards are sized by the count of all lines. Lines without the delimiter are quarantined.
     """
-    lines = read_numbered_lines(spark, source)
+    lines = read_numbered_lines(spark, source, set_aside=layout.lacks_delimiter())
     return lines_to_tfrecords(lines, run, config, quarantine_folder, layout)
 
 
@@ -48,16 +50,14 @@ def lines_to_tfrecords(
     quarantine_folder: str,
     layout: TextLayout = TextLayout(),
 ) -> int:
-    """`text_to_tfrecords` for lines that are already numbered."""
-    entry = f"{run.name}.{lines.fingerprint}.{layout.skip_header_lines}.{layout.delimiter.encode().hex()}"
-    require_same_input(lines.rows.sparkSession, run, quarantine_folder, entry)
-    require_same_encoder(lines.rows.sparkSession, run, config)
-    quarantine(layout.malformed(lines.rows), quarantine_folder, entry)
-
+    """`text_to_tfrecords` for lines that were numbered with those that lack the delimiter set aside."""
+    facts = {"input": lines.digest, "layout": asdict(layout), **encoder_facts(lines.rows.sparkSession, config)}
     records = layout.records(lines.rows)
     sharded = cut_into_shards(records, F.col("position"), run.records_per_shard, lines.total)
     features = _features("summary", "genre", config)
-    return write_shards(sharded, run, features, ["position"], lines.total, _encoding(config))
+    num_shards = write_shards(sharded, run, features, ["position"], lines.total, facts, _encoding(config))
+    quarantine(layout.malformed(lines.set_aside), quarantine_folder, f"{run.name}.{lines.digest}")
+    return num_shards
 
 
 def table_to_tfrecords(
@@ -71,10 +71,10 @@ def table_to_tfrecords(
 ) -> int:
     """Write one record per row of any table. `key` and `total_rows` are as in `write_tfrecords`."""
     require_text_columns(rows, text_col, label_col)
-    require_same_encoder(rows.sparkSession, run, config)
     needed = rows.select(*dict.fromkeys([text_col, label_col, *(key or [])]))
     features = _features(text_col, label_col, config)
-    return write_tfrecords(needed, run, features, key, total_rows, _encoding(config))
+    facts = {"columns": [text_col, label_col], **encoder_facts(rows.sparkSession, config)}
+    return write_tfrecords(needed, run, features, key, total_rows, _encoding(config), facts)
 
 
 def export_missing_records(
@@ -95,8 +95,8 @@ def export_missing_records(
         on="_digest",
         salt=[id_col],
     )
-    missing, found = measured_checkpoint(missing.select(id_col, text_col, label_col))
-    return table_to_tfrecords(missing, run, config, text_col, label_col, [id_col], found["count"])
+    missing = checkpoint(missing.select(id_col, text_col, label_col))
+    return table_to_tfrecords(missing, run, config, text_col, label_col, [id_col])
 
 
 def reembed_tfrecords(shards: DataFrame, run: Run, config: EncoderConfig, quarantine_folder: str) -> int:
@@ -104,10 +104,10 @@ def reembed_tfrecords(shards: DataFrame, run: Run, config: EncoderConfig, quaran
 
     The old files are read once. Damage and malformed payloads are recorded in the quarantine.
     """
-    scanned, found = measured_checkpoint(_texts_of_other_runs(shards, run), faults=F.count("fault"))
+    scanned, key = checkpoint(_texts_of_other_runs(shards, run)), ["file_name", "record_idx"]
+    num_shards = table_to_tfrecords(good_examples(scanned), run, config, "summary", "label", key)
     quarantine(faults(scanned), quarantine_folder, run.name)
-    key, total = ["file_name", "record_idx"], found["count"] - found["faults"]
-    return table_to_tfrecords(good_examples(scanned), run, config, "summary", "label", key, total)
+    return num_shards
 
 
 def _texts_of_other_runs(shards: DataFrame, run: Run) -> DataFrame:

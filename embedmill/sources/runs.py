@@ -1,14 +1,21 @@
-"""Runs and the names of their shards: `<prefix>-<index>-of-<count><run stamp>.tfrecord`."""
+"""Runs and the names of their shards: `<prefix>-<index>-of-<count><run stamp>.tfrecord`.
+
+Before its first shard, a run stores a manifest under `_runs` in its folder. That gives the names of
+all its shards, so a folder of millions of files need not be listed to write, finish or read a run.
+"""
 
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill import storage
+from embedmill.cluster import task_count
 from embedmill.operators.sharding import RECORDS_PER_SHARD
+from embedmill.sources.files import present_files
+from embedmill.sources.manifests import differences, read_manifest, write_manifest
 
 # The run stamp is a UTC time. Index and count are padded to five digits.
 STAMP_FORMAT = "%y%m%d-%H%M%S"
@@ -17,6 +24,7 @@ _NAME_FORMAT = "%s-%05d-of-%05d%s" + SUFFIX
 _STAMP = "[0-9]{6}-[0-9]{6}"
 _NUMBER = "[0-9]{5}|[1-9][0-9]{5,17}"
 _NAME = rf"-({_NUMBER})-of-({_NUMBER})({_STAMP})\.tfrecord"
+MANIFESTS = "_runs"
 
 
 @dataclass(frozen=True)
@@ -46,39 +54,69 @@ class Run:
     def name(self) -> str:
         return f"{self.prefix}-{self.stamp}" if self.prefix else self.stamp
 
-    def count_finished(self, num_shards: int | None = None) -> int:
-        """How many shards have been published so far. They must be of `num_shards` if given."""
-        planned = self._shard_counts_in_names()
-        if num_shards is not None and any(count != num_shards for count in planned):
+    def begin(self, spark: SparkSession, num_shards: int, facts: dict) -> bool:
+        """Record the `facts` that determine the run's records, and return whether it starts afresh.
+
+        A run that has any shard is only ever continued with the facts that it began with.
+        """
+        facts = {"num_shards": num_shards, "records_per_shard": self.records_per_shard, **facts}
+        if (recorded := read_manifest(self._manifest)) is None:
+            if self.name in _runs_without_manifest(self.folder, remember=True):
+                raise ValueError(f"{self.folder} already holds run {self.name}. Use a new run stamp.")
+        elif not (changed := differences(recorded, facts)):
+            return False
+        elif self.has_shards(spark):
             raise ValueError(
-                f"Run {self.stamp} in {self.folder} was not begun with {num_shards} shards, so its "
-                "input or settings have changed. Use a new run stamp."
+                f"{self.folder} already holds run {self.name}, which was begun with another "
+                f"{' and '.join(changed)}. Use a new run stamp."
             )
-        return len(planned)
+        write_manifest(self._manifest, facts)
+        return True
+
+    def planned_shards(self) -> int | None:
+        """The number of shards that the run has when it is complete; None if it has no manifest."""
+        return (read_manifest(self._manifest) or {}).get("num_shards")
+
+    def has_shards(self, spark: SparkSession) -> bool:
+        """Whether any of the planned shards has been published."""
+        planned = self.planned_shards()
+        return planned is not None and not present_files(self.file_names(spark, planned), self.folder).isEmpty()
 
-    def is_half_written(self) -> bool:
-        """Whether some of the run's shards have been published, but not all."""
-        planned = self._shard_counts_in_names()
-        return len(planned) < max(planned, default=0)
+    def file_name(self, shard_id: Column, num_shards: int) -> Column:
+        return shard_name(self.prefix, shard_id, F.lit(num_shards), F.lit(self.stamp))
 
-    def _shard_counts_in_names(self) -> list[int]:
-        matches = map(re.compile(re.escape(self.prefix) + _NAME).fullmatch, file_names_in(self.folder))
-        return [int(match[2]) for match in matches if match and match[3] == self.stamp]
+    def file_names(self, spark: SparkSession, num_shards: int) -> DataFrame:
+        """The `file_name` of every shard."""
+        shard_ids = spark.range(num_shards, numPartitions=task_count(spark, num_shards))
+        return shard_ids.select(self.file_name(F.col("id"), num_shards).alias("file_name"))
+
+    @property
+    def _manifest(self) -> str:
+        return f"{self.folder}/{MANIFESTS}/{self.name}.json"
 
 
 def new_run_stamp(folder: str) -> str:
     """The current UTC time, or the next second that no run in the folder has used."""
-    names, moment = file_names_in(folder), datetime.now(UTC)
+    uri, moment = storage.qualified(folder), datetime.now(UTC)
+    others = _runs_without_manifest(uri)
     while True:
         stamp = moment.strftime(STAMP_FORMAT)
-        if not any(name.endswith(stamp + SUFFIX) for name in names):
+        if stamp not in others and Run(uri, stamp).planned_shards() is None:
             return stamp
         moment += timedelta(seconds=1)
 
 
-def file_names_in(folder: str) -> list[str]:
-    uri = storage.qualified(folder)
-    return [file.base_name for file in storage.list_files(uri)] if storage.exists(uri) else []
+def _runs_without_manifest(folder: str, remember: bool = False) -> set[str]:
+    """The runs that other programs left in a folder, which is listed until that is remembered."""
+    path = f"{folder}/{MANIFESTS}/_found.json"
+    if found := read_manifest(path):
+        return set(found["runs"])
+    files = storage.list_files(folder) if storage.exists(folder) else []
+    matches = (re.fullmatch(f"(.*){_NAME}", file.base_name) for file in files)
+    names = {Run(folder, match[4], prefix=match[1]).name for match in matches if match}
+    if remember:
+        write_manifest(path, {"runs": sorted(names)})
+    return names
 
 
 def shard_name(prefix: str, shard_id: Column, num_shards: Column, run_stamp: Column) -> Column:

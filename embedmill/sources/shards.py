@@ -2,22 +2,23 @@
 
 Readers work on a DataFrame of *shards*: byte ranges of files that each start at a record. Get one
 from a folder with `shards_in_folder`, or from a table of file contents with `shards_in_table`, and
-filter it by `file_name` to read only some files.
+filter it by `file_name` to read only some files. If the names are known, `shards_named` lists nothing.
 """
 
 import math
 import posixpath
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from embedmill import storage
-from embedmill.cluster import checkpoint, temporary_settings
+from embedmill.cluster import checkpoint, measured_checkpoint, of_unknown_size, temporary_settings
 from embedmill.formats import framing
+from embedmill.sources.files import present_files
 from embedmill.sources.runs import SUFFIX
 from embedmill.tasks import Batches, map_batches
 
@@ -50,15 +51,21 @@ def shards_in_folder(
     uri = storage.qualified(folder)
     found = [file for file in storage.list_files(uri) if file.base_name.endswith(suffix)]
     parent = posixpath.dirname(uri) if storage.is_file(uri) else uri
-    bytes_per_core = sum(file.size for file in found) // spark.sparkContext.defaultParallelism
-    split_bytes = split_bytes or max(_MIN_SPLIT_BYTES, bytes_per_core // 4)
+    files = pa.table([[file.base_name for file in found], [file.size for file in found]], schema=_FILES)
+    sizes = files["n_bytes"].to_numpy()
+    tasks = _task_count(spark, len(sizes), int(sizes.sum()))
+    dealt = _file_table(spark, files, tasks)
+    return _as_shards(dealt, parent, tasks, int(sizes.sum()), int(sizes.max(initial=0)), split_bytes)
 
-    shards = _whole(_file_table(spark, [file for file in found if file.size <= 2 * split_bytes]))
-    if large := [file for file in found if file.size > 2 * split_bytes]:
-        tasks = _task_count(spark, large)
-        ranges = _divide(_file_table(spark, large), parent, split_bytes, tasks)
-        shards = shards.unionByName(checkpoint(ranges).repartition(tasks))
-    return shards.withColumn("folder", F.lit(parent))
+
+def shards_named(names: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """The shards of those of the `names` that a folder holds, and the number of these files."""
+    sizes = {"total": F.zeroifnull(F.sum("n_bytes")), "largest": F.zeroifnull(F.max("n_bytes"))}
+    files, found = measured_checkpoint(present_files(names, folder), **sizes)
+    tasks = _task_count(names.sparkSession, found["count"], found["total"])
+    # The list is far smaller than the records read through it, which must not be broadcast in a join.
+    dealt = of_unknown_size(files).repartition(tasks)
+    return _as_shards(dealt, storage.qualified(folder), tasks, found["total"], found["largest"]), found["count"]
 
 
 def shards_in_table(files: DataFrame, suffix: str = SUFFIX) -> DataFrame:
@@ -99,18 +106,30 @@ def open_shards(batches: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
                 yield shard, file
 
 
-def _task_count(spark: SparkSession, files: list[FileInfo]) -> int:
+def _as_shards(
+    files: DataFrame, folder: str, tasks: int, total_bytes: int, largest: int, split_bytes: int | None = None
+) -> DataFrame:
+    bytes_per_core = total_bytes // files.sparkSession.sparkContext.defaultParallelism
+    split_bytes = split_bytes or max(_MIN_SPLIT_BYTES, bytes_per_core // 4)
+    is_large = F.col("n_bytes") > 2 * split_bytes
+    shards = _whole(files.where(~is_large))
+    if largest > 2 * split_bytes:
+        ranges = _divide(files.where(is_large), folder, split_bytes, tasks)
+        shards = shards.unionByName(checkpoint(ranges).repartition(tasks))
+    return shards.withColumn("folder", F.lit(folder))
+
+
+def _task_count(spark: SparkSession, n_files: int, total_bytes: int) -> int:
     """Whole waves of tasks, each with a bounded share of the bytes and of the files to open."""
     cores = spark.sparkContext.defaultParallelism
-    cost = sum(file.size + _OPEN_COST_BYTES for file in files)
+    cost = total_bytes + n_files * _OPEN_COST_BYTES
     return cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
 
 
-def _file_table(spark: SparkSession, files: list[FileInfo]) -> DataFrame:
+def _file_table(spark: SparkSession, files: pa.Table, tasks: int) -> DataFrame:
     """`file_name` and `n_bytes`, dealt out by size into partitions that are a task's worth each."""
-    tasks = _task_count(spark, files)
-    rows = [{"file_name": f.base_name, "n_bytes": f.size} for f in sorted(files, key=lambda f: f.size)]
-    table = pa.concat_tables(pa.Table.from_pylist(rows[task::tasks], _FILES) for task in range(tasks))
+    by_size = np.argsort(files["n_bytes"].to_numpy(), kind="stable")
+    table = pa.concat_tables(files.take(by_size[task::tasks]) for task in range(tasks))
     # Spark knows the size of a local relation. It would take the records read through such a list to
     # be just as small, and broadcast them in a join.
     with temporary_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):

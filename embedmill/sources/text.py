@@ -13,24 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from embedmill.cluster import broadcast_if_small, is_single_machine, measured_checkpoint
+from embedmill.cluster import broadcast_if_small, checkpoint, is_single_machine, measured_checkpoint
 from embedmill.functions.fields import DELIMITER, is_blank, split_fields, without_carriage_return
 
 _SPLIT = ["file_path", "_split_start", "_split_length"]
 _FILE_GROUPS = 32
+# A digest is a few sums modulo this prime, which is small enough that their terms cannot overflow.
+_PRIME = 2**31 - 1
+_DIGEST_SUMS = range(2)
 
 
 class NumberedLines(NamedTuple):
     """The lines of some files, and how many there are in `total`.
 
     `rows` has `file_name`, `line_no` (from 1 in each file), `line_text` and `position`, which counts
-    from 0 through all the files in an order that depends only on their paths. The
-    `fingerprint` changes if a file is added, removed, moved or resized.
+    from 0 through all the files in an order that depends only on their paths. The `digest` changes
+    if any line is added, removed, edited or moved. `set_aside` has `file_name`, `line_no` and
+    `line_text` of the lines that were picked out while counting, and does not read the files again.
     """
 
     rows: DataFrame
     total: int
-    fingerprint: str
+    digest: str | None = None
+    set_aside: DataFrame | None = None
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], skip_header_lines: int = 0) -> DataFrame:
@@ -39,10 +44,11 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], skip_header_lines
     return lines.where(F.col("line_no") > skip_header_lines)
 
 
-def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> NumberedLines:
+def read_numbered_lines(
+    spark: SparkSession, path: str | Sequence[str], set_aside: Column | None = None
+) -> NumberedLines:
     """All lines of text files. They are counted now and read again when the rows are used."""
-    _pin_file_splits(spark)
-    return number_lines(_locate_lines(spark.read.text(path, lineSep="\n")))
+    return number_lines(_locate_lines(_with_fixed_splits(spark).read.text(path, lineSep="\n")), set_aside)
 
 
 def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
@@ -54,62 +60,93 @@ def _locate_lines(scan: DataFrame) -> DataFrame:
     """The lines of a text scan, each with the file and the split that it came from."""
     return scan.select(
         F.col("_metadata.file_path"),
-        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.col("_metadata.file_block_length").alias("_split_length"),
         without_carriage_return(F.col("value")).alias("line_text"),
     )
 
 
-def number_lines(located: DataFrame) -> NumberedLines:
+def number_lines(located: DataFrame, set_aside: Column | None = None) -> NumberedLines:
     """Number each file's lines without bringing them together.
 
     A first pass counts the lines of every split. That gives one row per split, with the number of
     lines before it; a line's number is that offset plus its place in the split. These rows hold only
-    numbers, so those of 100 TB of text in splits of 128 MB can still be broadcast.
+    numbers, so those of 100 TB of text in splits of 128 MB can still be broadcast. Given `set_aside`,
+    a condition on `line_text`, the same pass also keeps those lines and takes the digest.
     """
     lines = located.withColumn("_row_id", F.monotonically_increasing_id())
     sums = ", ".join(f"sum(if(_group = {group}, _n_lines, 0))" for group in range(_FILE_GROUPS))
-    file_hash = F.when(F.col("_split_start") == 0, F.xxhash64("file_path", "file_size"))
-    splits, found = measured_checkpoint(
-        _count_splits(lines), group_lines=F.expr(f"array({sums})"), files=F.hex(F.bit_xor(file_hash))
-    )
+    figures = {"group_lines": F.expr(f"array({sums})")}
+    if set_aside is None:
+        counted = lines.groupBy(_SPLIT).agg(F.min("_row_id").alias("_first_id"), F.count("*").alias("_n_lines"))
+    else:
+        counted, picked = _inspect_splits(lines, set_aside)
+        figures["digest"] = _digest()
+    splits, found = measured_checkpoint(_place_splits(counted), **figures)
     *group_starts, total = accumulate((count or 0 for count in found["group_lines"]), initial=0)
     group_start = F.expr(f"array({', '.join(f'{start}L' for start in group_starts)})[_group]")
-    split_hash = F.xxhash64(*_SPLIT)
     offsets = splits.select(
-        split_hash.alias("_split_hash"),
+        F.xxhash64(*_SPLIT).alias("_split_hash"),
         "_first_id",
         "_n_lines",
         "_before_in_file",
         (group_start + F.col("_before_in_group")).alias("_position"),
     )
+    offsets = broadcast_if_small(offsets, found["count"])
+    if set_aside is None:
+        return NumberedLines(_number(lines, offsets), total)
+    return NumberedLines(_number(lines, offsets), total, found["digest"], _number(picked, offsets).drop("position"))
+
 
+def _number(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     # No two splits share a row id, so a line finds only its own split even if hashes collide.
     place = F.col("_row_id") - F.col("_first_id")
-    in_split = (split_hash == F.col("_split_hash")) & place.between(0, F.col("_n_lines") - 1)
+    in_split = (F.xxhash64(*_SPLIT) == F.col("_split_hash")) & place.between(0, F.col("_n_lines") - 1)
     changed = F.raise_error("The text files, or the way they are split, changed after they were counted.")
     # Each check encloses its whole sum. Otherwise a filter on it would make the join an inner one.
-    rows = lines.join(broadcast_if_small(offsets, found["count"]), in_split, "left").select(
+    return lines.join(offsets, in_split, "left").select(
         _file_name(F.col("file_path")).alias("file_name"),
         F.coalesce(F.col("_before_in_file") + place + 1, changed).alias("line_no"),
         "line_text",
         F.coalesce(F.col("_position") + place, changed).alias("position"),
     )
-    return NumberedLines(rows, total, found["files"] or "0")
 
 
-def _count_splits(lines: DataFrame) -> DataFrame:
-    """One row per split, with the lines before it in its file and in its hashed group of files."""
+def _inspect_splits(lines: DataFrame, set_aside: Column) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the counts and hash sums of every split, and the lines to set aside."""
+    terms = {"_n_lines": "1"}
+    for n in _DIGEST_SUMS:
+        line_hash = f"pmod(xxhash64({n}, line_text), {_PRIME})"
+        terms |= {f"_plain{n}": line_hash, f"_weighted{n}": f"{line_hash} * (_row_id % {_PRIME}) % {_PRIME}"}
+    # Each line that is set aside is a group of its own, and all others of a split make one.
+    picked = F.when(set_aside, F.col("_row_id")).alias("_picked"), F.when(set_aside, F.col("line_text")).alias("_text")
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    parts = checkpoint(lines.groupBy(*_SPLIT, *picked).agg(F.min("_row_id").alias("_first_id"), *sums))
+    totals = [F.min("_first_id").alias("_first_id"), *(F.sum(name).alias(name) for name in terms)]
+    aside = parts.where("_picked IS NOT NULL").selectExpr(*_SPLIT, "_picked AS _row_id", "_text AS line_text")
+    return parts.groupBy(_SPLIT).agg(*totals), aside
+
+
+def _digest() -> Column:
+    """Over all splits, sums of file hash times line hash times line number, however the files were split."""
+    to_line_no = f"pmod(_before_in_file + 1 - _first_id, {_PRIME})"
+    sums = [
+        f"sum((_weighted{n} % {_PRIME} + _plain{n} % {_PRIME} * {to_line_no}) % {_PRIME}"
+        f" * pmod(xxhash64({n}, file_path), {_PRIME}) % {_PRIME}) % {_PRIME}"
+        for n in _DIGEST_SUMS
+    ]
+    return F.expr(f"concat_ws('-', sum(_n_lines), {', '.join(sums)})")
+
+
+def _place_splits(splits: DataFrame) -> DataFrame:
+    """Add the lines before each split in its file and in its hashed group of files."""
 
     def lines_before(*within: str) -> Column:
         up_to_split = Window.partitionBy(*within).orderBy("file_path", "_split_start")
         return F.sum("_n_lines").over(up_to_split) - F.col("_n_lines")
 
     return (
-        lines.groupBy(*_SPLIT, "file_size")
-        .agg(F.min("_row_id").alias("_first_id"), F.count("*").alias("_n_lines"))
-        .withColumn("_group", F.pmod(F.hash("file_path"), F.lit(_FILE_GROUPS)))
+        splits.withColumn("_group", F.pmod(F.hash("file_path"), F.lit(_FILE_GROUPS)))
         .withColumn("_before_in_group", lines_before("_group"))
         .withColumn("_before_in_file", lines_before("_group", "file_path"))
     )
@@ -146,8 +183,16 @@ def _file_name(uri: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Keep Spark's default split size from following the executor count between two passes."""
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session whose split size does not follow the executor count between two passes.
+
+    If the given one is not like that, this is a copy, so that the caller's settings stay as they are.
+    """
     setting = "spark.sql.files.minPartitionNum"
-    if not is_single_machine(spark) and spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    if is_single_machine(spark) or spark.conf.get(setting, None) is not None:
+        return spark
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {setting: spark.sparkContext.defaultParallelism}).items():
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    return copy

@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DataType, IntegerType, StructType
+from pyspark.sql.types import DataType, StructType
 
+from embedmill.cluster import checkpoint
 from embedmill.formats import example_reader, framing
 from embedmill.schemas import TRAINING_SCHEMA
 from embedmill.sources.quarantine import quarantine
 from embedmill.sources.runs import SUFFIX, Run, parse_shard_name
-from embedmill.sources.shards import open_shards, shards_in_folder
+from embedmill.sources.shards import open_shards, shards_in_folder, shards_named
 from embedmill.tasks import Batches, map_batches
 
 MALFORMED = "malformed_example"
@@ -89,30 +90,35 @@ def read_tfrecords(
 ) -> DataFrame:
     """The well-formed Examples in a folder as typed columns, with `file_name` and `record_idx`.
 
-    With a `quarantine_folder`, a pass of its own first records all damage and malformed payloads.
+    With a `quarantine_folder`, all damage and malformed payloads are recorded there first. The files
+    are still decoded only once, into the shared folder.
     """
-    shards = shards_in_folder(spark, folder)
-    scanned = scan_examples(shards, schema)
+    scanned = scan_examples(shards_in_folder(spark, folder), schema)
     if quarantine_folder is not None:
-        without_values = _scan_and_decode(shards, example_reader.count_features, IntegerType())
-        quarantine(faults(without_values), quarantine_folder)
+        scanned = checkpoint(scanned)
+        quarantine(faults(scanned), quarantine_folder)
     return good_examples(scanned)
 
 
 def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> DataFrame:
     """The records of one run, with their `shard_id` and framing. Any fault fails the read.
 
-    `num_shards` is the number of files found.
+    `num_shards` is the number of files found. Only for a run without a manifest is the folder listed.
     """
-    shards = shards_in_folder(spark, run.folder, suffix=run.stamp + SUFFIX)
     name = parse_shard_name(F.col("file_name"))
+    if planned := run.planned_shards():
+        names = run.file_names(spark, planned)
+    else:
+        listed = shards_in_folder(spark, run.folder, suffix=run.stamp + SUFFIX).select("file_name").distinct()
+        names = listed.where(name["shard_id"].isNotNull() & (name["prefix"] == run.prefix))
+    shards, n_files = shards_named(names, run.folder)
     complaint = F.format_string("%s at record %d of %s", "fault", "record_idx", "file_name")
     return (
-        scan_examples(shards.where(name["shard_id"].isNotNull() & (name["prefix"] == run.prefix)), schema)
+        scan_examples(shards, schema)
         .where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
         .select(
             name["shard_id"].alias("shard_id"),
-            F.lit(run.count_finished()).cast("long").alias("num_shards"),
+            F.lit(n_files).cast("long").alias("num_shards"),
             "example.*",
             "payload_length",
             "length_crc",

@@ -3,9 +3,11 @@
 Each task writes a shard to a staging folder and renames it when it is complete, so a final name
 never shows a partial file. A shard's content depends on the data alone. A retried task therefore
 publishes the same file again, and a restarted run only has to write the shards that are missing.
+The run's manifest makes sure that the data are still the same.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby, repeat
 from operator import itemgetter
 
@@ -18,12 +20,14 @@ from embedmill.arrays import steps
 from embedmill.cluster import broadcast_if_small, measured_checkpoint, shared_folder, task_count
 from embedmill.formats import example_writer, framing
 from embedmill.functions.examples import check_feature_types
+from embedmill.operators.joins import rows_digest
 from embedmill.operators.sharding import TASK_COL, deal_into_shards, shard_count
-from embedmill.sources.runs import Run, file_names_in, shard_name
+from embedmill.sources.files import missing_files
+from embedmill.sources.runs import Run
 from embedmill.tasks import Batches, map_batches, short_batches
 
 FILE_COL = "_shard_file"
-PAYLOAD_COL = "_payload"
+RECORD_COLS = ["_payload", "_length_crc", "_payload_crc"]
 _IS_LAST = "_is_last"
 
 # Few enough records to stay in the processor's cache while they are checksummed.
@@ -39,23 +43,28 @@ def write_tfrecords(
     key: Sequence[str] | None = None,
     total_rows: int | None = None,
     transforms: Transforms | None = None,
+    facts: dict | None = None,
 ) -> int:
     """Write each row's `features` as one Example, and return the number of shards.
 
     The `key` columns must identify a row. Without them the rows are checkpointed to give them ids,
     and the run cannot be restarted. Shards are sized for `total_rows`, by default the number of rows.
-    For `transforms`, see `write_shards`.
+    For `transforms` and `facts`, see `write_shards`; a digest of the rows is added to the facts.
     """
-    check_feature_types(rows.select(*features).schema, exempt=transforms or ())
+    described = rows.select(*features).schema
+    check_feature_types(described, exempt=transforms or ())
+    facts = {"features": described.simpleString(), **(facts or {})}
     if key is None:
-        if run.count_finished():
+        if run.has_shards(rows.sparkSession):
             raise ValueError(f"Run {run.name} has begun, and only rows with a key can be matched to it.")
         key = ["_row_id"]
         rows, found = measured_checkpoint(rows.withColumn(*key, F.monotonically_increasing_id()))
-        total_rows = found["count"] if total_rows is None else total_rows
-    total_rows = rows.count() if total_rows is None else total_rows
+    else:
+        found = rows.agg(F.count("*").alias("count"), rows_digest(rows).alias("digest")).collect()[0]
+        facts |= {"input": found["digest"], "key": list(key)}
+    total_rows = found["count"] if total_rows is None else total_rows
     sharded = deal_into_shards(rows, key, run.records_per_shard, total_rows)
-    return write_shards(sharded, run, features, key, total_rows, transforms)
+    return write_shards(sharded, run, features, key, total_rows, facts, transforms)
 
 
 def write_shards(
@@ -64,38 +73,66 @@ def write_shards(
     features: Sequence[Column | str],
     order: Sequence[str],
     total_rows: int,
+    facts: dict,
     transforms: Transforms | None = None,
 ) -> int:
     """Write the run's missing shards, empty ones included, from rows that have their `shard_id`.
 
-    A feature named in `transforms` passes through that function in the writing task: after the
-    shuffle, and only for shards that are still missing. If it is the encoder, text is shuffled
-    rather than vectors, and a restarted run does not encode finished shards again.
+    `facts` name all that determines the records; a restart with other facts is refused. A feature
+    named in `transforms` passes through that function in the writing task: after the shuffle, and
+    only for shards that are still missing. If it is the encoder, text is shuffled rather than
+    vectors, and a restarted run does not encode finished shards again.
     """
     spark, num_shards = sharded.sparkSession, shard_count(total_rows, run.records_per_shard)
-    n_missing = num_shards - run.count_finished(num_shards)
-    if n_missing == 0:
-        return num_shards
-    name = shard_name(run.prefix, F.col("shard_id"), F.lit(num_shards), F.lit(run.stamp)).alias(FILE_COL)
-    named = sharded.withColumn(FILE_COL, name)
-    if n_missing < num_shards:
-        named = not_yet_written(named, run.folder, n_missing * run.records_per_shard)
-    if write_files(named, run.folder, features, order, transforms) < n_missing:
-        write_empty_files(spark.range(num_shards).toDF("shard_id").select(name), run.folder, num_shards)
+    is_new = run.begin(spark, num_shards, facts)
+    named = sharded.withColumn(FILE_COL, run.file_name(F.col("shard_id"), num_shards))
+    files = PlannedFiles(run.folder, run.file_names(spark, num_shards), num_shards, run.records_per_shard)
+    files.write(named, features, order, transforms, is_new)
     return num_shards
 
 
-def write_files(
+@dataclass(frozen=True)
+class PlannedFiles:
+    """The `count` files that a job is to leave in a folder; `names` is a table of one column."""
+
+    folder: str
+    names: DataFrame
+    count: int
+    records_per_file: int
+
+    def write(
+        self,
+        rows: DataFrame,
+        content: Sequence[Column | str],
+        order: Sequence[str],
+        transforms: Transforms | None = None,
+        is_new: bool = False,
+    ) -> None:
+        """Write each row to the file that its `FILE_COL` names, and leave the other files empty.
+
+        `content` is the features of an Example, or the `RECORD_COLS` of finished records. Files that
+        exist already are skipped, unless `is_new` says that there can be none.
+        """
+        names, n_missing = self.names.toDF(FILE_COL), self.count
+        if not is_new:
+            missing = missing_files(names, self.folder)
+            names, found = measured_checkpoint(missing, name_bytes=F.sum(F.octet_length(FILE_COL)))
+            if (n_missing := found["count"]) == 0:
+                return
+            rows = rows.join(broadcast_if_small(names, n_missing, found["name_bytes"]), FILE_COL, "semi")
+            tasks = task_count(rows.sparkSession, n_missing * self.records_per_file)
+            rows = rows.drop(TASK_COL).repartition(tasks, FILE_COL)
+        if _write_files(rows, self.folder, content, order, transforms) < n_missing:
+            _write_files(missing_files(names, self.folder), self.folder, content=[], order=[FILE_COL])
+
+
+def _write_files(
     rows: DataFrame,
     folder: str,
     content: Sequence[Column | str],
     order: Sequence[str],
     transforms: Transforms | None = None,
 ) -> int:
-    """Write each row to the file that its `FILE_COL` names, and return the number of files.
-
-    `content` is the features of an Example, or just `PAYLOAD_COL` with finished payloads.
-    """
     # To Python, input that breaks off looks like input that ends. So each file's last row says so.
     same_file = [name for name in (TASK_COL, FILE_COL) if name in rows.columns]
     is_last = F.lead(F.lit(False), default=True).over(Window.partitionBy(same_file).orderBy(*order))
@@ -113,20 +150,6 @@ def write_files(
         return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def write_empty_files(names: DataFrame, folder: str, n_names: int) -> None:
-    """Create an empty file for each name in `FILE_COL` that the folder does not hold yet."""
-    write_files(not_yet_written(names, folder, n_names), folder, content=[], order=[FILE_COL])
-
-
-def not_yet_written(rows: DataFrame, folder: str, expected_rows: int) -> DataFrame:
-    """The rows whose `FILE_COL` names a file that the folder does not hold, shared out anew."""
-    spark, names = rows.sparkSession, pa.array(file_names_in(folder), pa.string())
-    present = spark.createDataFrame(pa.table({FILE_COL: names}))
-    present = broadcast_if_small(present, len(names), names.nbytes)
-    pending = rows.join(present, FILE_COL, "anti").drop(TASK_COL)
-    return pending.repartition(task_count(spark, expected_rows), FILE_COL)
-
-
 def _publish(records: Iterator[tuple[str, bool, bytes]], folder: str, staging: str) -> int:
     n_files = 0
     for file_name, records_of_file in groupby(records, itemgetter(0)):
@@ -149,7 +172,11 @@ def _framed_records(batches: Batches, transforms: Transforms) -> Iterator[tuple[
         if not columns:
             yield from zip(file_names, is_last, repeat(b""))
             continue
+        if list(columns) == RECORD_COLS:
+            payloads, *checksums = (column.to_pylist() for column in columns.values())
+            yield from zip(file_names, is_last, framing.frame(payloads, checksums))
+            continue
         columns |= {name: transform(columns[name]) for name, transform in transforms.items()}
-        payloads = columns[PAYLOAD_COL] if PAYLOAD_COL in columns else example_writer.serialize(columns)
+        payloads = example_writer.serialize(columns)
         for step in steps(len(batch), _RECORDS_PER_STEP):
             yield from zip(file_names[step], is_last[step], framing.frame(payloads[step].to_pylist()))

@@ -9,7 +9,9 @@ from embedmill import storage
 from embedmill.models import EncoderConfig
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import RECORDS_PER_SHARD
+from embedmill.plans.restarts import encoder_facts
 from embedmill.plans.training_set import lines_to_tfrecords
+from embedmill.sources.manifests import require_same
 from embedmill.sources.runs import Run, new_run_stamp
 from embedmill.sources.text import number_lines, stream_lines
 from embedmill.streaming.feeds import Feed
@@ -28,23 +30,25 @@ def stream_text_to_tfrecords(
     """Embed each delivery of text files and append its records, each exactly once.
 
     Every micro-batch is a restartable run, named after the stream and the batch number. A replayed
-    batch finds its own shards and quarantine entry, and writes only what is missing.
+    batch finds its own shards and quarantine entry, and writes only what is missing. The stream refuses
+    to resume with another encoder.
     """
-    stream_id, stamp = _identity(feed.checkpoint, output)
+    progress = storage.qualified(feed.checkpoint)
+    require_same(f"{progress}/encoder.json", encoder_facts(spark, config))
+    stream_id, stamp = _identity(progress, output)
     ship_package(spark)
 
     def export(delivery: DataFrame, batch_id: int) -> None:
         run = Run.at(output, stamp, records_per_shard, prefix=f"{stream_id}.{batch_id:06d}")
-        lines_to_tfrecords(number_lines(delivery), run, config, quarantine_folder, layout)
+        lines = number_lines(delivery, set_aside=layout.lacks_delimiter())
+        lines_to_tfrecords(lines, run, config, quarantine_folder, layout)
 
     return feed.start(stream_lines(feed.reader(spark), feed.folder), export)
 
 
-def _identity(checkpoint: str, output: str) -> list[str]:
+def _identity(progress: str, output: str) -> list[str]:
     """An id and a run stamp that are chosen at the stream's first start and kept with its progress."""
-    folder = storage.qualified(checkpoint)
-    path = f"{folder}/shard-identity"
+    path = f"{progress}/shard-identity"
     if not storage.is_file(path):
-        storage.make_folder(folder)
         storage.write_bytes(path, f"{uuid.uuid4().hex[:8]} {new_run_stamp(output)}".encode())
     return storage.read_bytes(path).decode().split()

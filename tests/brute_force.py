@@ -12,22 +12,22 @@ NUMERIC_PREFIXES = ["No", "Art", "pp"]
 DIGITS = set("0123456789")
 
 
-def sentences(text: str | None) -> list[str]:
+def sentences(text: str | None, prefixes=PREFIXES, numeric_prefixes=NUMERIC_PREFIXES) -> list[str]:
     chars = list(" ".join(filter(None, (text or "").split(" "))))
     text = "".join(chars)
     for at, char in enumerate(text):
-        if char == " " and _breaks(text[:at], text[at + 1 :]):
+        if char == " " and _breaks(text[:at], text[at + 1 :], prefixes, numeric_prefixes):
             chars[at] = "\n"
     return [part for line in "".join(chars).split("\n") if (part := line.strip(" \t\r"))]
 
 
-def _breaks(before: str, after: str) -> bool:
+def _breaks(before: str, after: str, prefixes: list[str], numeric_prefixes: list[str]) -> bool:
     mark, first = before.rstrip("\"')]”’»")[-1:], after.lstrip("\"'([“‘«¿¡")[:1]
     if not first or mark not in {".", "?", "!"}:
         return False
     if unicodedata.category(first) not in {"Lu", "Lt", "Lo"} and not (mark == "." and first in DIGITS):
         return False
-    prefixes = PREFIXES + (NUMERIC_PREFIXES if after[0] in DIGITS else [])
+    prefixes = prefixes + (numeric_prefixes if after[0] in DIGITS else [])
     prefixes += [char for char in before[-2:-1] if unicodedata.category(char) == "Lu"]
     for prefix in prefixes:
         previous = before[: -len(prefix) - 1][-1:]
@@ -147,3 +147,7 @@ def training_rows(files: dict[str, bytes]) -> list[tuple]:
 
 def files_in(folder: Path) -> dict[str, bytes]:
     return {path.name: path.read_bytes() for path in folder.iterdir() if path.is_file()}
+
+
+def folders_in(folder: Path) -> list[str]:
+    return [path.name for path in folder.iterdir() if path.is_dir()]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from embedmill.models import EncoderConfig, OrderProbeEncoder, Vocabulary
 from embedmill.plans.training_set import text_to_tfrecords
 from embedmill.sources.runs import Run
-from tests.brute_force import files_in
+from tests.brute_force import files_in, folders_in
 
 N_LINES = 5000
 
@@ -42,7 +42,7 @@ def test_retried_tasks_write_the_same_files(tmp_path):
     command = [sys.executable, "-m", __name__, tmp_path]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
     assert len(list(tmp_path.glob("death-*"))) == 2
-    assert len(list((tmp_path / "stormy").iterdir())) == 100
+    assert len(files_in(tmp_path / "stormy")) == 100 and folders_in(tmp_path / "stormy") == ["_runs"]
     assert files_in(tmp_path / "stormy") == files_in(tmp_path / "calm")
 
 

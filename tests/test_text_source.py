@@ -2,9 +2,11 @@ import gzip
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from embedmill import cluster
 from embedmill.operators.parsing import malformed_lines, parse_records
+from embedmill.sources import text
 from embedmill.sources.text import read_delimited, read_lines, read_numbered_lines
 from tests.compare import assert_same_rows, plan_nodes, rows_of
 
@@ -42,6 +44,28 @@ def test_numbers_do_not_depend_on_how_files_are_split(
     assert_same_rows(lines_in(spark, tmp_path, skip), [row for row in expected if row[1] > skip])
 
 
+def test_the_counting_pass_takes_the_digest_and_sets_lines_aside(spark, tmp_path, configure):
+    (tmp_path / "a.txt").write_text("".join(f"{'odd' * (n % 40 == 0)}line {n}\n" for n in range(1, 100)))
+    results = []
+    for split_bytes in (100, 10_000):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        results.append(read_numbered_lines(spark, str(tmp_path), F.col("line_text").startswith("odd")))
+    (tmp_path / "a.txt").unlink()
+    assert results[0].digest == results[1].digest
+    for lines in results:
+        assert_same_rows(lines.set_aside, [("a.txt", 40, "oddline 40"), ("a.txt", 80, "oddline 80")])
+
+
+def test_reading_on_a_cluster_leaves_the_sessions_settings_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "is_single_machine", lambda spark: False)
+    (tmp_path / "a.txt").write_text("head\nline\n")
+    lines = lines_in(spark, tmp_path, 1)
+    assert rows_of(lines) == [("a.txt", 2, "line")]
+    assert lines.sparkSession.conf.get("spark.sql.files.minPartitionNum")
+    assert lines.sparkSession.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
     (tmp_path / "a.txt").write_text("one\ntwo\n")
     assert "Exchange" not in plan_nodes(lines_in(spark, tmp_path, 1))

@@ -50,7 +50,7 @@ def test_files_do_not_depend_on_partitioning(spark, tmp_path):
         assert write_tfrecords(rows, Run.at(tmp_path / name, STAMP), ["label"], key=["id"]) == 20
     assert files_in(tmp_path / "a") == files_in(tmp_path / "b")
     names = sorted(path.name for path in (tmp_path / "a").iterdir())
-    assert names == [f"-{index:05d}-of-00020{STAMP}.tfrecord" for index in range(20)]
+    assert names == [f"-{index:05d}-of-00020{STAMP}.tfrecord" for index in range(20)] + ["_runs"]
     assert payloads_in(tmp_path / "a") == sorted(example(label=str(n % 3)) for n in range(999))
 
 
@@ -151,9 +151,10 @@ def test_large_files_are_divided_without_changing_the_result(spark, tmp_path):
 
 
 def test_records_are_not_broadcast_on_the_strength_of_a_short_file_list(spark, tmp_path):
-    write_tfrecords(labels(spark, 5), Run.at(tmp_path), ["label"], ["id"])
-    joined = labels(spark, 10**9).join(read_tfrecords(spark, tmp_path), "label")
-    assert "BroadcastExchange" not in plan_nodes(joined)
+    run = Run.at(tmp_path)
+    write_tfrecords(labels(spark, 5), run, ["label"], ["id"])
+    for found in (read_tfrecords(spark, tmp_path), read_run(spark, run)):
+        assert "BroadcastExchange" not in plan_nodes(labels(spark, 10**9).join(found, "label"))
 
 
 def test_compaction_keeps_every_intact_record_in_its_run(spark, tmp_path):
@@ -189,6 +190,23 @@ def test_compaction_can_be_finished_but_never_doubles_a_run(spark, tmp_path):
     assert files_in(target) == complete
     with pytest.raises(ValueError, match="already holds run"):
         compact_tfrecords(spark, source, source, quarantine)
+    first = min(source.iterdir())
+    first.write_bytes(b"".join(map(record, sorted(walk(first.read_bytes())[0]))))
+    with pytest.raises(ValueError, match="another input"):
+        compact_tfrecords(spark, source, target, quarantine, records_per_shard=200)
+
+
+def test_a_run_that_another_program_wrote_is_not_added_to(spark, tmp_path):
+    (tmp_path / f"-00003-of-00009{STAMP}.tfrecord").touch()
+    with pytest.raises(ValueError, match="already holds run"):
+        write_tfrecords(labels(spark, 5), Run.at(tmp_path, STAMP), ["label"], ["id"])
+
+
+def test_reading_with_a_quarantine_decodes_the_files_once(spark, tmp_path):
+    (tmp_path / "a.tfrecord").write_bytes(record(example(label="kept")))
+    found = read_tfrecords(spark, tmp_path, "label string", quarantine_folder=tmp_path / "quarantine")
+    (tmp_path / "a.tfrecord").unlink()
+    assert rows_of(found) == [("a.tfrecord", 0, "kept")]
 
 
 def stored_examples(data_dir):
