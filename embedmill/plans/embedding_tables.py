@@ -1,11 +1,9 @@
 """Stored tables of embeddings that are kept current without encoding everything again.
 
-A table remembers the name and settings of its first encoder configuration and refuses any other, since
-their vectors could not be compared. Give each model a name of its own.
+A table remembers its first encoder configuration, the model's weights included, and refuses any other,
+since their vectors could not be compared.
 """
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,14 @@ from embedmill.models import EncoderConfig
 from embedmill.operators.embedding import embed_documents
 from embedmill.operators.joins import content_digest
 from embedmill.operators.parsing import TextLayout
+from embedmill.plans.restarts import encoder_facts
 from embedmill.schemas import EMBEDDING
 from embedmill.sources.keyed_table import PATCH_COL, KeyedTable
+from embedmill.sources.manifests import read_manifest, require_same
+
+BUCKETS = 16
 
+_MANIFEST = "_table.json"
 _RECENCY = ["revised_at", "revision_id"]
 _DIGEST = "summary_digest"
 _RECENCY_AND_DIGEST_BYTES = 80
@@ -37,7 +40,8 @@ class LineEmbeddingTable:
 
     def load(self, lines: DataFrame, config: EncoderConfig, layout: TextLayout = TextLayout()) -> None:
         """Embed the numbered lines of whole files, replacing all that is stored for those files."""
-        _claim_for_encoder(self.path, config, is_empty=not self.records.exists())
+        facts = encoder_facts(lines.sparkSession, config)
+        require_same(f"{self.path}/{_MANIFEST}", facts, may_change=not self.records.exists())
         lines = lines.select("file_name", "line_no", "line_text")
         embedded = embed_documents(layout.records(lines).withColumnRenamed("genre", "label"), config)
         # A row without a line number names each file, so that one with nothing to store is cleared.
@@ -57,11 +61,14 @@ class DocumentEmbeddingTable:
 
     A document's revision with the greatest `revised_at`, then `revision_id`, wins whenever it
     arrives. A removed document stays as a marker, so that a late, older edit cannot revive it.
+
+    A new table is divided into `buckets` by `doc_id` and keeps that number; aim at a few gigabytes each.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = storage.qualified(path)
-        self.stored = KeyedTable(spark, path, key="doc_id", patch_cols=[*_RECENCY, "label"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._manifest = f"{storage.qualified(path)}/{_MANIFEST}"
+        buckets = (read_manifest(self._manifest) or {}).get("buckets", buckets)
+        self.stored = KeyedTable(spark, path, "doc_id", patch_cols=[*_RECENCY, "label"], buckets=buckets)
 
     def create(self, documents: DataFrame, config: EncoderConfig) -> None:
         """Start from `doc_id`, `genre` and `summary` of documents that any revision will beat."""
@@ -72,45 +79,28 @@ class DocumentEmbeddingTable:
             "revision_id": F.lit(None).cast("long"),
             "deleted": F.lit(False),
         }
-        self._store(_as_rows(documents.withColumns(unrevised)), config)
+        self._store(_as_rows(documents.withColumns(unrevised)), documents.count(), config)
 
     def merge(self, revisions: DataFrame, config: EncoderConfig) -> None:
         """Apply a batch of revisions. Repeating a batch, or changing their order, makes no difference.
 
         Only revisions that beat the stored row are written, and of those only the ones that bring
-        a new text are encoded. Stored texts and vectors are not even read.
+        a new text are encoded. Only their buckets are opened, and no stored text or vector is read.
         """
         changes, found = measured_checkpoint(_as_rows(_latest_per_document(revisions)))
         if self.stored.exists():
-            changes = _improving(changes, found["count"], self.stored.read())
-        tasks = task_count(revisions.sparkSession, found["count"])
-        self._store(changes.repartition(tasks), config)
+            changes = _improving(changes, found["count"], self.stored.read(keys=changes))
+        self._store(changes, found["count"], config)
 
     def read(self, include_removed: bool = False) -> DataFrame:
         rows = self.stored.read().drop(_DIGEST)
         return rows if include_removed else rows.where(~F.col("deleted"))
 
-    def _store(self, rows: DataFrame, config: EncoderConfig) -> None:
-        _claim_for_encoder(self.path, config, is_empty=not self.stored.exists())
-        self.stored.replace(rows.withColumn(EMBEDDING, text_embedding("summary", config)))
-
-
-def _claim_for_encoder(folder: str, config: EncoderConfig, is_empty: bool) -> None:
-    """Record the settings that shape an empty table's vectors, or check them against the record."""
-    path = f"{folder}/_encoder.json"
-    settings = {
-        "name": config.name,
-        "vocabulary": config.vocabulary.digest,
-        "max_seq_len": config.max_seq_len,
-        "prefixes": sorted(config.prefixes),
-        "numeric_prefixes": sorted(config.numeric_prefixes),
-    }
-    if is_empty:
-        storage.make_folder(folder)
-        storage.write_bytes(path, json.dumps(settings).encode())
-    recorded = json.loads(storage.read_bytes(path))
-    if changed := [name for name in settings if settings[name] != recorded[name]]:
-        raise ValueError(f"The table in {folder} was embedded with another {' and '.join(changed)}.")
+    def _store(self, rows: DataFrame, n_rows: int, config: EncoderConfig) -> None:
+        facts = {"buckets": self.stored.buckets, **encoder_facts(rows.sparkSession, config)}
+        require_same(self._manifest, facts, may_change=not self.stored.exists())
+        dealt = self.stored.deal(rows, task_count(rows.sparkSession, n_rows))
+        self.stored.replace(dealt.withColumn(EMBEDDING, text_embedding("summary", config)))
 
 
 def _as_rows(revisions: DataFrame) -> DataFrame:

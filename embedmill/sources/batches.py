@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,15 +41,24 @@ class BatchFolder:
 
     def add(self, name: str, rows: DataFrame, **aggregates: Column) -> Batch:
         """Write `rows` under `name`, unless a batch of that name is already there."""
-        if not storage.is_file(self._marker(name)):
-            folder, observation = f"{name}-{uuid.uuid4().hex[:12]}", Observation()
-            figures = {"count": F.count("*"), **aggregates}
-            observed = rows.observe(observation, *(figures[key].alias(key) for key in figures))
-            observed.write.parquet(f"{self.path}/{folder}")
-            marker = {"folder": folder, "schema": rows.schema.jsonValue(), "figures": observation.get}
-            storage.write_bytes(self._marker(name), json.dumps(marker).encode())
+        self.add_in_parts(name, [rows], **aggregates)
         return self.get(name)
 
+    def add_in_parts(
+        self, name: str, parts: Iterable[DataFrame], partition_by: Sequence[str] = (), **aggregates: Column
+    ) -> None:
+        """`add` for rows that are written by one job after another. Their figures are added up."""
+        if storage.is_file(self._marker(name)):
+            return
+        folder, figures = f"{name}-{uuid.uuid4().hex[:12]}", Counter()
+        named = [column.alias(key) for key, column in {"count": F.count("*"), **aggregates}.items()]
+        for part in parts:
+            observation = Observation()
+            part.observe(observation, *named).write.parquet(f"{self.path}/{folder}", "append", list(partition_by))
+            figures.update(observation.get)
+        marker = {"folder": folder, "schema": part.schema.jsonValue(), "figures": figures}
+        storage.write_bytes(self._marker(name), json.dumps(marker).encode())
+
     def get(self, name: str) -> Batch:
         marker = self._read_marker(name)
         return Batch(self._rows([marker]), marker["figures"])

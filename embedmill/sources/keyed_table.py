@@ -1,15 +1,18 @@
 """A stored table in which new rows replace the older rows of the same key."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small, text_bytes
+from embedmill.cluster import broadcast_if_small, broadcast_share, text_bytes
 from embedmill.sources.batches import BatchFolder
 
 PATCH_COL = "is_patch"
+_BUCKET_COL = "key_bucket"
+_CHANGE_COLUMNS = 3
 
 _Span = tuple[int, int]
 
@@ -23,6 +26,11 @@ class KeyedTable:
 
     With `patch_cols`, rows carry the flag `is_patch`. A patch changes just those columns of a stored
     row, so the row's bulky columns need not be read or written again.
+
+    With several `buckets`, which must be as many at every use, batches are divided by a hash of the key.
+    A read of some keys then opens only their buckets. A fold takes as many buckets at a time as have
+    few enough changed keys to broadcast, and the table is compacted once all its changed keys are too
+    many for that. So neither reads nor folds shuffle its rows.
     """
 
     def __init__(
@@ -32,8 +40,10 @@ class KeyedTable:
         key: str,
         patch_cols: Sequence[str] = (),
         max_batches: int = 16,
+        buckets: int = 1,
     ):
         self.key = key
+        self.buckets = buckets
         self.patch_cols = list(patch_cols)
         self.max_batches = max(max_batches, 3)
         self._folder = BatchFolder(spark, path)
@@ -41,8 +51,17 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._folder.names())
 
-    def read(self) -> DataFrame:
-        return self._merge(self._live_spans()).drop(PATCH_COL)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the buckets that hold the key column of `keys`."""
+        wanted = F.lit(True)
+        if keys is not None and self.buckets > 1:
+            wanted = F.col(_BUCKET_COL).isin([row[0] for row in keys.select(self._bucket).distinct().collect()])
+        return self._merge(self._live_spans(), wanted).drop(PATCH_COL)
+
+    def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Share rows among `tasks`, such that storing them makes few files per bucket."""
+        part = F.pmod(F.hash(self.key), F.lit(math.ceil(4 * tasks / self.buckets)))
+        return rows.repartition(tasks, self._bucket, part)
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of all rows that share a key with them."""
@@ -50,7 +69,9 @@ class KeyedTable:
         if len(spans) >= self.max_batches:
             self._fold(self._worth_folding(spans))
         version = spans[-1][1] + 1 if spans else 0
-        self._add((version, version), rows)
+        self._add((version, version), [rows])
+        if self.buckets > 1 and self._change_share(self._live_spans()) > 1:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, which is read without a join."""
@@ -60,6 +81,10 @@ class KeyedTable:
         """The names of batches that are no longer read. Their owner may delete them."""
         return sorted(set(self._folder.names()) - set(map(_name, self._live_spans())))
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.buckets))
+
     def _live_spans(self) -> list[_Span]:
         """First and last version of every batch that no folded batch covers, oldest first."""
         spans = [tuple(map(int, name.split("-"))) for name in self._folder.names()]
@@ -69,11 +94,22 @@ class KeyedTable:
                 live.append((first, last))
         return live
 
-    def _add(self, span: _Span, rows: DataFrame) -> None:
+    def _add(self, span: _Span, parts: list[DataFrame]) -> None:
         """Each batch records how large a list of its keys and patch columns would be."""
         keys = F.approx_count_distinct(self.key)
-        widest = F.zeroifnull(F.max(text_bytes(rows, self.key, *self.patch_cols)))
-        self._folder.add(_name(span), rows, keys=keys, key_bytes=keys * widest)
+        widest = F.zeroifnull(F.max(text_bytes(parts[0], self.key, *self.patch_cols)))
+        buckets = {_BUCKET_COL: self._bucket} if self.buckets > 1 else {}
+        divided = (part.withColumns(buckets) for part in parts)
+        self._folder.add_in_parts(_name(span), divided, list(buckets), keys=keys, key_bytes=keys * widest)
+
+    def _changed_keys(self, spans: list[_Span]) -> tuple[int, int]:
+        """The number and the bytes of the keys in all batches but the table's first."""
+        figures = [self._folder.figures(_name(span)) for span in spans if span[0] > 0]
+        return sum(each["keys"] for each in figures), sum(each["key_bytes"] for each in figures)
+
+    def _change_share(self, spans: list[_Span]) -> float:
+        n_keys, key_bytes = self._changed_keys(spans)
+        return broadcast_share(n_keys, _CHANGE_COLUMNS, key_bytes)
 
     def _worth_folding(self, spans: list[_Span]) -> list[_Span]:
         """The last two batches, and each earlier one that is no larger than all later ones together.
@@ -88,16 +124,20 @@ class KeyedTable:
         return spans[first:]
 
     def _fold(self, spans: list[_Span]) -> None:
-        merged = self._merge(spans)
-        self._add((spans[0][0], spans[-1][1]), merged)
+        groups = min(self.buckets, 1 + math.floor(self._change_share(spans)))
+        conditions = [F.col(_BUCKET_COL) % groups == n for n in range(groups)] if groups > 1 else [F.lit(True)]
+        self._add((spans[0][0], spans[-1][1]), [self._merge(spans, wanted, groups) for wanted in conditions])
+
+    def _merge(self, spans: list[_Span], wanted: Column, groups: int = 1) -> DataFrame:
+        """The rows of the `wanted` buckets, which are at most one of several equal `groups`.
 
-    def _merge(self, spans: list[_Span]) -> DataFrame:
-        """Only the keys of changes are shuffled, as long as they are few enough to broadcast."""
+        Only the keys of changes are shuffled, as long as they are few enough to broadcast.
+        """
         if not spans:
             raise FileNotFoundError(f"There is no table at {self._folder.path}.")
         batches = {first: self._folder.get(_name((first, last))) for first, last in spans}
         numbered = [batch.rows.withColumn("_version", F.lit(first)) for first, batch in batches.items()]
-        rows = reduce(DataFrame.unionByName, numbered)
+        rows = reduce(DataFrame.unionByName, numbered).where(wanted).drop(_BUCKET_COL)
         if len(batches) == 1:
             return rows.drop("_version")
 
@@ -111,8 +151,7 @@ class KeyedTable:
                 F.max_by(F.struct(version, *self.patch_cols), version).alias("_last"),
             )
         )
-        figures = [batch.figures for first, batch in batches.items() if first > 0]
-        n_keys, key_bytes = (sum(each[name] for each in figures) for name in ("keys", "key_bytes"))
+        n_keys, key_bytes = (figure // groups for figure in self._changed_keys(spans))
         # A key that has only been patched rests on the first batch. Without that, its last patch stays.
         fallback = F.lit(0) if 0 in batches else F.col("_last._version")
         patched = {

@@ -3,12 +3,15 @@ from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from embedmill import cluster
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable, LineEmbeddingTable
 from embedmill.sources.keyed_table import KeyedTable
 from embedmill.sources.quarantine import quarantine, read_quarantine
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_nodes, rows_of
+from tests.encoders import disguised
 
 REVISIONS = (
     "revision_id long, doc_id long, revised_at timestamp_ntz, deleted boolean, genre string, summary string"
@@ -22,6 +25,11 @@ def revisions(spark, *rows):
     return spark.createDataFrame(dated, REVISIONS)
 
 
+@pytest.fixture
+def config(config):
+    return disguised(config)
+
+
 @pytest.fixture
 def table(spark, tmp_path, config):
     films = [(1, "drama", "It runs!"), (2, "comedy", "It runs!"), (3, None, None)]
@@ -65,7 +73,7 @@ def test_order_and_repeats_of_batches_do_not_matter(spark, config, table, order)
 
 
 def test_only_changed_texts_are_encoded(spark, config, table):
-    marking = replace(config, encoder=lambda word_ids, *_: np.ones((len(word_ids), 4)))
+    marking = disguised(config, lambda word_ids, *_: np.ones((len(word_ids), 4)))
     edits = revisions(spark, (1, 1, 1, False, "war", "It runs!"), (2, 2, 1, False, "war", "New"))
     table.merge(edits, marking)
     assert_same_rows(state(table), [(1, 1, "war", RUNS), (2, 2, "war", [1.0] * 4), (3, None, None, None)])
@@ -74,7 +82,7 @@ def test_only_changed_texts_are_encoded(spark, config, table):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, config, table):
     before, edit = rows_of(state(table)), revisions(spark, (1, 3, 1, False, "war", "It runs!"))
     with pytest.raises(Exception, match="configured width"):
-        table.merge(edit, replace(config, width=5))
+        table.merge(edit, disguised(config, lambda word_ids, *_: np.ones((len(word_ids), 5))))
     assert_same_rows(state(table), before)
     table.merge(edit, config)
     assert (3, 1, "war", RUNS) in rows_of(state(table))
@@ -84,9 +92,43 @@ def test_a_table_refuses_another_encoder_configuration(spark, config, table):
     before, edit = rows_of(state(table)), revisions(spark, (1, 3, 1, False, "war", "It runs!"))
     with pytest.raises(ValueError, match="another name and max_seq_len"):
         table.merge(edit, replace(config, name="newer", max_seq_len=64, chunk_size=7))
+    with pytest.raises(ValueError, match="another encoder and width"):
+        table.merge(edit, replace(config, encoder=replace(config.encoder, digest="new weights"), width=5))
     assert_same_rows(state(table), before)
 
 
+def test_a_small_merge_opens_only_its_buckets(spark, tmp_path, config):
+    films = spark.range(400).selectExpr("id AS doc_id", "'drama' AS genre", "'It runs!' AS summary")
+    DocumentEmbeddingTable(spark, tmp_path, buckets=8).create(films, config)
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    [bucket] = {path.parent for path in files if 7 in pq.ParquetFile(path).read()["doc_id"].to_pylist()}
+    others = {path: content for path, content in files.items() if path.parent != bucket}
+    assert len({path.parent for path in others}) == 7
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    stored = DocumentEmbeddingTable(spark, tmp_path)
+    stored.merge(revisions(spark, (1, 7, 1, False, "war", "The cat plays.")), config)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same_rows(state(stored), [(7, 1, "war", PLAYS), *((n, None, "drama", RUNS) for n in range(400) if n != 7)])
+
+
+def test_rows_are_not_shuffled_when_the_changed_keys_outgrow_a_broadcast(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 10_000)
+    stored, merge, plans = KeyedTable(spark, tmp_path, "id", buckets=8), KeyedTable._merge, []
+
+    def watched(*arguments):
+        plans.append(plan_nodes(merged := merge(*arguments)))
+        return merged
+
+    monkeypatch.setattr(KeyedTable, "_merge", watched)
+    for version, count in enumerate([1000, 100, 400, 20]):
+        stored.replace(spark.range(count).selectExpr("id", f"{version} AS version"))
+    assert_same_rows(stored.read(), [(n, 3 if n < 20 else 2 if n < 400 else 0) for n in range(1000)])
+    assert len(plans) > 3 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
     stored = LineEmbeddingTable(spark, tmp_path)
 
@@ -101,6 +143,9 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
         stored.read(), [("a", 2, "x", "The cat plays.", 1, PLAYS), ("b", 2, "z", "It runs!", 1, RUNS)]
     )
     assert rows_of(stored.malformed()) == [("c", 2, "malformed")]
+    config = replace(config, encoder=replace(config.encoder, digest="new weights"))
+    with pytest.raises(ValueError, match="another encoder"):
+        load(d=["x ::: It runs!"])
 
 
 def test_patches_survive_folding_and_compaction(spark, tmp_path):
