@@ -28,34 +28,41 @@ def mean_pool(
     """One row per key with `n_vectors` and `mean_vector`, the unweighted mean.
 
     Only vectors with exactly `width` components, none of them null, take part; a key without any
-    gets 0 and null. `count_col` adds a count of all the key's rows. Up to a width of 64 this is a
-    single aggregate, and so can also run on a stream.
+    gets 0 and null. `count_col` adds a count of all the key's rows.
     """
-    usable = rows.select(*keys, F.when(is_complete(vector_col, width), rows[vector_col]).alias("_v"))
-    average = _average if width <= _COMPONENTS_PER_AGGREGATE else _average_in_slices
-    row_count = [F.col("_rows").alias(count_col)] if count_col else []
-    mean = F.when(F.col("n_vectors") > 0, F.col("_means")).alias("mean_vector")
-    return average(usable, keys, width).select(*keys, *row_count, "n_vectors", mean)
-
-
-def _average(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """The sums share one count, which halves what `avg` would shuffle or keep as a stream's state."""
-    means = ", ".join(f"float(sum(get(_v, {component})) / count(_v))" for component in range(width))
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("_rows"),
-        F.count("_v").alias("n_vectors"),
-        F.expr(f"array({means})").alias("_means"),
+    return join_slices(pool_slices(rows, keys, vector_col, width, count_col), width)
+
+
+def pool_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    vector_col: str,
+    width: int,
+    count_col: str | None = None,
+) -> DataFrame:
+    """The first half of `mean_pool`: a single aggregate, which can therefore run on a stream.
+
+    Hundreds of sums take Spark long to compile, so it has one row per key and slice of the vector.
+    The sums share one count, which halves what `avg` would shuffle or keep as a stream's state.
+    """
+    step = min(width, _COMPONENTS_PER_AGGREGATE)
+    sliced = rows.select(*keys, F.when(is_complete(vector_col, width), rows[vector_col]).alias("_v"))
+    if step < width:
+        slices = F.array(*(F.slice("_v", first + 1, step) for first in range(0, width, step)))
+        sliced = sliced.select(*keys, F.posexplode(slices).alias("_slice", "_v"))
+    means = ", ".join(f"float(sum(get(_v, {component})) / count(_v))" for component in range(step))
+    row_count = [F.count("*").alias(count_col)] if count_col else []
+    return sliced.groupBy(sliced.columns[:-1]).agg(
+        *row_count, F.count("_v").alias("n_vectors"), F.expr(f"array({means})").alias("_means")
     )
 
 
-def _average_in_slices(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Hundreds of aggregates take Spark long to compile, so a wide vector is treated as several."""
-    step = _COMPONENTS_PER_AGGREGATE
-    slices = F.array(*(F.slice("_v", first + 1, step) for first in range(0, width, step)))
-    sliced = rows.select(*keys, F.posexplode(slices).alias("_slice", "_v"))
-    joined = F.slice(F.flatten(in_order("_means", by="_slice")), 1, width)
-    means = _average(sliced, [*keys, "_slice"], step)
-    return means.groupBy(*keys, "_rows", "n_vectors").agg(joined.alias("_means"))
+def join_slices(slices: DataFrame, width: int) -> DataFrame:
+    """The second half of `mean_pool`. It needs all slices of a key, as every update of a stream has."""
+    if "_slice" in slices.columns:
+        joined = F.slice(F.flatten(in_order("_means", by="_slice")), 1, width)
+        slices = slices.groupBy(slices.drop("_slice", "_means").columns).agg(joined.alias("_means"))
+    return slices.withColumn("mean_vector", F.when(F.col("n_vectors") > 0, F.col("_means"))).drop("_means")
 
 
 def in_order(value: Column | str, by: str) -> Column:

@@ -15,6 +15,9 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark ignores a file that is this much older than the newest it has seen, by default seven days. A
+# file that is delivered by a rename keeps its time, so the limit has to lie before any real one.
+_MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class Feed:
     """A folder in which files land, and how one job follows it.
 
     Attributes:
-        folder: Files must appear in it whole, for instance by a rename.
+        folder: Files must appear in it whole, for instance by a rename. Their age does not matter.
         checkpoint: Where the job saves its progress, on storage that all executors share.
         interval: How often to look for files, such as `"1 minute"`. Without it, the job handles
             what has landed and stops.
@@ -39,7 +42,7 @@ class Feed:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.max_files_per_trigger} if self.max_files_per_trigger else {}
-        return spark.readStream.options(**limit)
+        return spark.readStream.options(maxFileAge=_MAX_FILE_AGE, **limit)
 
     def read_parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         return self.reader(spark).schema(schema).parquet(self.folder)

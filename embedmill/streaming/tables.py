@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from embedmill.functions.sentences import sentences
+from embedmill.functions.sentences import Abbreviations, sentences
 from embedmill.functions.tokens import input_length, token_count_per_sentence
 from embedmill.functions.vectors import sum_over
 from embedmill.models import EncoderConfig, Vocabulary
 from embedmill.models.encoder import MAX_SEQ_LEN
-from embedmill.operators.pooling import distinct_sentences, mean_pool
+from embedmill.operators.pooling import distinct_sentences, join_slices, pool_slices
 from embedmill.operators.repeats import drop_repeats
-from embedmill.plans.embedding_tables import DocumentEmbeddingTable
+from embedmill.plans.embedding_tables import BUCKETS, DocumentEmbeddingTable
 from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 from embedmill.sources.keyed_table import KeyedTable
 from embedmill.streaming.feeds import Feed
@@ -21,7 +21,7 @@ from embedmill.tasks import ship_package
 
 
 def stream_upsert_embeddings(
-    spark: SparkSession, feed: Feed, table_path: str, config: EncoderConfig
+    spark: SparkSession, feed: Feed, table_path: str, config: EncoderConfig, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Merge a feed of edits and removals into a `DocumentEmbeddingTable`.
 
@@ -30,7 +30,7 @@ def stream_upsert_embeddings(
     ship_package(spark)
 
     def merge(revisions: DataFrame, batch_id: int) -> None:
-        DocumentEmbeddingTable(revisions.sparkSession, table_path).merge(revisions, config)
+        DocumentEmbeddingTable(revisions.sparkSession, table_path, buckets).merge(revisions, config)
 
     return feed.start(feed.read_parquet(spark, REVISION_SCHEMA), merge)
 
@@ -42,8 +42,9 @@ def stream_mean_pool(spark: SparkSession, feed: Feed, table_path: str, width: in
     vectors. Each delivery stores only the documents that it changed.
     """
     vectors = distinct_sentences(feed.read_parquet(spark, SENTENCE_VECTOR_SCHEMA))
-    means = mean_pool(vectors, ["doc_id"], "pooled_output", width, count_col="n_sentences")
-    return feed.start(means, _replacing(table_path, "doc_id"))
+    slices = pool_slices(vectors, ["doc_id"], "pooled_output", width, count_col="n_sentences")
+    store = _replacing(table_path, "doc_id")
+    return feed.start(slices, lambda updated, batch_id: store(join_slices(updated, width), batch_id))
 
 
 def stream_daily_encoder_load(
@@ -52,6 +53,7 @@ def stream_daily_encoder_load(
     table_path: str,
     vocabulary: Vocabulary,
     max_seq_len: int = MAX_SEQ_LEN,
+    abbreviations: Abbreviations = Abbreviations(),
 ) -> StreamingQuery:
     """Keep the sentences and token slots that each day's edits cost in a `KeyedTable`.
 
@@ -61,8 +63,9 @@ def stream_daily_encoder_load(
     revisions = drop_repeats(feed.read_parquet(spark, REVISION_SCHEMA), ["revision_id"])
     text = F.when(~F.col("deleted"), F.col("summary"))
     is_late = F.col("received_at") > F.col("revised_at") + F.expr("INTERVAL 24 HOURS")
+    lengths = token_count_per_sentence(sentences(text, *abbreviations), vocabulary)
     daily = (
-        revisions.withColumn("_lengths", token_count_per_sentence(sentences(text), vocabulary))
+        revisions.withColumn("_lengths", lengths)
         .groupBy(F.col("revised_at").cast("date").alias("revised_on"))
         .agg(
             F.count("*").alias("n_revisions"),

@@ -1,8 +1,15 @@
+import os
+import time
+from dataclasses import replace
 from datetime import date, datetime
 from math import nan
+from pathlib import Path
 
 import pytest
 
+from embedmill import storage
+from embedmill.functions.sentences import Abbreviations
+from embedmill.operators.pooling import mean_pool
 from embedmill.plans.embedding_tables import DocumentEmbeddingTable
 from embedmill.schemas import REVISION_SCHEMA, SENTENCE_VECTOR_SCHEMA
 from embedmill.sources.keyed_table import KeyedTable
@@ -15,11 +22,17 @@ from embedmill.streaming.tables import (
 )
 from embedmill.streaming.training_set import stream_text_to_tfrecords
 from tests.brute_force import files_in, training_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 RUNS = [0.2890625, -0.4296875, 0.859375, 0.140625]
 
 
+def backdate(paths, delivery: int) -> None:
+    """Each delivery's files look 40 days older than those of the one before."""
+    for path in paths:
+        os.utime(path, (time.time() - delivery * 40 * 86400,) * 2)
+
+
 @pytest.fixture
 def feed(tmp_path):
     (tmp_path / "landing").mkdir()
@@ -40,11 +53,13 @@ def forget_last_commit(tmp_path):
 
 @pytest.fixture
 def follow(spark, feed, forget_last_commit):
-    """Deliver batches of rows, restarting the job for each and replaying the second."""
+    """Deliver ever older files of rows, restarting the job for each and replaying the second."""
 
     def run(start, schema, deliveries):
         for number, rows in enumerate(deliveries):
+            before = set(Path(feed.folder).iterdir())
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed.folder)
+            backdate(set(Path(feed.folder).iterdir()) - before, number)
             start().awaitTermination()
             if number == 1:
                 forget_last_commit()
@@ -64,17 +79,23 @@ REVISION_DELIVERIES = [
 ]
 
 
-def test_each_line_is_written_once_across_restarts(spark, tmp_path, feed, config, forget_last_commit):
+def test_each_line_is_written_once_across_restarts(spark, tmp_path, feed, config, forget_last_commit, monkeypatch):
     output, quarantine = tmp_path / "out", tmp_path / "quarantine"
     for number in range(3):
         (tmp_path / f"landing/{number}.txt").write_text("head\n" + f"g{number} ::: It runs!\n" * 60 + "bad")
+        backdate([tmp_path / f"landing/{number}.txt"], number)
         stream_text_to_tfrecords(spark, feed, output, config, quarantine).awaitTermination()
+        # From here on, listing a folder would fail.
+        monkeypatch.setattr(storage, "list_files", None)
         if number == 1:
             forget_last_commit()
-            max(output.iterdir()).unlink()
+            max(output.glob("*.tfrecord")).unlink()
+    monkeypatch.undo()
     found = [row[2:] for row in training_rows(files_in(output))]
     assert_same_rows(found, [("It runs!", f"g{number}", RUNS) for number in range(3)] * 60)
     assert_same_rows(read_quarantine(spark, quarantine), [(f"{n}.txt", 62, "bad") for n in range(3)])
+    with pytest.raises(ValueError, match="another max_seq_len"):
+        stream_text_to_tfrecords(spark, feed, output, replace(config, max_seq_len=9), quarantine)
 
 
 def test_the_latest_revision_wins_whenever_it_arrives(spark, tmp_path, feed, config, follow):
@@ -119,6 +140,22 @@ def test_means_follow_vectors_that_trickle_in(spark, tmp_path, feed, follow):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("width", [65, 768])
+def test_wide_means_equal_batch_pooling_across_a_restart(spark, tmp_path, feed, follow, width):
+    path, now = str(tmp_path / "table"), datetime(2025, 1, 1)
+    rows = [(n % 3, n, now, [float(n * dim % 7) for dim in range(width)]) for n in range(8)] + [(5, 0, now, None)]
+    follow(lambda: stream_mean_pool(spark, feed, path, width), SENTENCE_VECTOR_SCHEMA, [rows[:7], rows[6:]])
+    batch = mean_pool(spark.createDataFrame(rows, SENTENCE_VECTOR_SCHEMA), ["doc_id"], "pooled_output", width, "n")
+    assert_same_rows(KeyedTable(spark, path, "doc_id").read(), rows_of(batch))
+
+
+def test_the_daily_load_takes_abbreviations(spark, tmp_path, feed, vocabulary, follow):
+    path, own = str(tmp_path / "table"), Abbreviations().plus(["Capt"])
+    deliveries = [[revision(1, 7, 5, 0, "Capt. Cat plays. It runs!")]]
+    follow(lambda: stream_daily_encoder_load(spark, feed, path, vocabulary, 512, own), REVISION_SCHEMA, deliveries)
+    assert KeyedTable(spark, path, "revised_on").read().first().n_sentences == 2
+
+
 def test_copies_of_one_row_are_thinned_before_the_shuffle(spark, tmp_path, feed):
     copies = spark.range(30_000, numPartitions=1).selectExpr(
         "1L AS doc_id", "0 AS sent_idx", "array(float(2)) AS pooled_output"
