@@ -1,108 +1,68 @@
-"""The cells of an inverted-file index, and the tasks that search them.
+"""What tasks compute for the neighbour search: exact comparisons within bounded groups of rows.
 
-The cells are laid end to end and cut into blocks of equal size, whatever the sizes of the cells. A
-row travels once to each block in which it probes a cell. A block with many such visitors is served
-by several tasks, so neither side of a task is ever large.
+All functions give *hits*: for a row's `id`, lists of other `ids` and of its `cosines` with them.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import normalized, steps, to_matrix
-
-_SCORES_PER_STEP = 1 << 18
-_CELLS_PER_STEP = 32
-# Covers the difference between two single-precision computations of the same cosine.
-_TOLERANCE = 1e-5
-
-
-def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors scaled to length 1, in single precision."""
-    return normalized(to_matrix(vectors, width))
-
-
-def score_steps(count: int, scores_per_row: int) -> Iterator[slice]:
-    """Slices of `count` rows that keep a matrix of scores small."""
-    return steps(count, max(1, _SCORES_PER_STEP // scores_per_row))
-
-
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = score_steps(len(points), len(centres))
-    return np.concatenate([(points[part] @ centres.T).argmax(axis=1) for part in parts])
-
-
-@dataclass(frozen=True)
-class Cells:
-    """The occupied cells in order of `numbers`, with their centres and their numbers of members."""
-
-    numbers: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-    block_rows: int
-
-    @cached_property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.sizes) - self.sizes
-
-    @property
-    def n_blocks(self) -> int:
-        return -(-int(self.sizes.sum()) // self.block_rows)
-
-    def position_of(self, numbers: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.numbers, numbers)
-
-    def home_blocks(self, numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The block that stores each member. Its hash places it within its cell."""
-        cell = self.position_of(numbers)
-        return (self.starts[cell] + hashes % self.sizes[cell]) // self.block_rows
-
-    def probe(self, points: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's reach, and a boolean matrix of the blocks that it visits.
-
-        A point probes the cells whose centres have a cosine with it of at least its reach. That
-        one number is all a visitor has to carry.
-        """
-        scores = points @ self.centres.T
-        reach = np.partition(scores, -probes, axis=1)[:, -probes] - _TOLERANCE
-        probed_before = np.zeros((len(points), len(self.centres) + 1), np.int32)
-        np.cumsum(scores >= reach[:, None], axis=1, out=probed_before[:, 1:])
-        block_starts = np.arange(self.n_blocks) * self.block_rows
-        first_cell = np.searchsorted(self.starts, block_starts, side="right") - 1
-        end_cell = np.searchsorted(self.starts, block_starts + self.block_rows)
-        return reach, probed_before[:, end_cell] > probed_before[:, first_cell]
-
-    def search(
-        self, visitors: np.ndarray, reach: np.ndarray, members: np.ndarray, cell: np.ndarray, k: int
-    ) -> np.ndarray:
-        """For each visitor the rows of its `k` closest `members` in reach, or -1 if there are fewer."""
-        visitors = normalized(visitors)
-        best = np.full((len(visitors), k), -1)
-        best_scores = np.full((len(visitors), k), -np.inf, np.float32)
-        numbers, sizes = np.unique(cell, return_counts=True)
-        rows_by_cell = np.split(np.argsort(cell), np.cumsum(sizes))
-        for group in steps(len(numbers), _CELLS_PER_STEP):
-            in_reach = self.centres[self.position_of(numbers[group])] @ visitors.T >= reach
-            for rows, probing in zip(rows_by_cell[group], map(np.flatnonzero, in_reach)):
-                residents = normalized(members[rows])
-                for step in score_steps(len(probing), len(rows)):
-                    scores = visitors[probing[step]] @ residents.T
-                    _keep_best(best, best_scores, probing[step], scores, rows)
-        return best
-
-
-def _keep_best(
-    best: np.ndarray, best_scores: np.ndarray, visitors: np.ndarray, scores: np.ndarray, members: np.ndarray
-) -> None:
-    """Merge the scores of some visitors and members into the running best, whose weakest come first."""
-    k = best.shape[1]
-    improves = scores.max(axis=1) > best_scores[visitors, 0]
-    visitors = visitors[improves]
-    merged = np.hstack([best_scores[visitors], scores[improves]])
-    chosen = np.argpartition(merged, -k, axis=1)[:, -k:]
-    earlier = np.take_along_axis(best[visitors], np.minimum(chosen, k - 1), axis=1)
-    best[visitors] = np.where(chosen < k, earlier, members[np.maximum(chosen - k, 0)])
-    best_scores[visitors] = np.take_along_axis(merged, chosen, axis=1)
+from embedmill.arrays import from_matrix, list_offsets, steps, struct_of, to_matrix
+from embedmill.tasks import Batches
+
+HIT_LISTS = "ids array<long>, cosines array<double>"
+HITS = f"id long, {HIT_LISTS}"
+
+_SCORES_PER_STEP = 1 << 19
+
+
+def search_cell(visitors: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
+    """Each visitor's `count` closest residents, chosen in single precision and scored in double."""
+    stored, count = _directions(residents["vector"], width), min(count, len(residents))
+    visitors = visitors if count else visitors[:0]
+    rough = stored.astype(np.float32).T
+    best, cosines = np.empty((len(visitors), count), np.intp), np.empty((len(visitors), count))
+    for step in steps(len(visitors), max(1, _SCORES_PER_STEP // max(len(stored), count * width, 1))):
+        visiting = _directions(visitors["vector"][step], width)
+        best[step] = np.argpartition(visiting.astype(np.float32) @ rough, -count, axis=1)[:, -count:]
+        cosines[step] = np.vecdot(visiting[:, None], stored[best[step]])
+    ids = residents["id"].to_numpy()[best]
+    return pa.table({"id": visitors["id"], "ids": from_matrix(ids), "cosines": from_matrix(cosines)})
+
+
+def introduce(circles: pa.ListArray, width: int) -> Batches:
+    """Compare the rows of each list with each other, and give the hits that beat a row's `floor`."""
+    longest = max(1, np.diff(list_offsets(circles)).max(initial=0))
+    for step in steps(len(circles), max(1, _SCORES_PER_STEP // (longest * width))):
+        members, offsets = circles[step].flatten(), list_offsets(circles[step])
+        ids, floors = members.field("id").to_numpy(), members.field("floor").to_numpy()
+        points, found = _directions(members.field("vector"), width), []
+        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+            circle = points[start:end]
+            scores = circle @ circle.T
+            np.fill_diagonal(scores, -np.inf)
+            rows, others = np.nonzero(scores > floors[start:end, None])
+            found.append((rows + start, others + start, np.vecdot(circle[rows], circle[others])))
+        rows, others, cosines = map(np.concatenate, zip(*found))
+        gaining, bounds = np.unique(rows, return_index=True)
+        lists = [pa.ListArray.from_arrays(np.append(bounds, len(rows)), items) for items in (ids[others], cosines)]
+        yield pa.record_batch([pa.array(ids[gaining]), *lists], ["id", "ids", "cosines"])
+
+
+def best_hits(id_lists: pa.ListArray, cosine_lists: pa.ListArray, count: int) -> pa.StructArray:
+    """The `count` best different hits of each row, in order, with ties to the smaller id."""
+    offsets = list_offsets(id_lists)
+    rows = np.repeat(np.arange(len(id_lists)), np.diff(offsets))
+    ids, cosines = id_lists.flatten().to_numpy(), cosine_lists.flatten().to_numpy().clip(-1, 1)
+    distinct_ids, ranks = np.unique(ids, return_inverse=True)
+    _, by_id = np.unique(rows * len(distinct_ids) + ranks, return_index=True)
+    order = by_id[np.lexsort((-cosines[by_id], rows[by_id]))]
+    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
+    bounds = np.searchsorted(rows[order], np.arange(len(offsets)))
+    return struct_of(
+        ids=pa.ListArray.from_arrays(bounds, ids[order]), cosines=pa.ListArray.from_arrays(bounds, cosines[order])
+    )
+
+
+def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = to_matrix(vectors, width).astype(np.float64)
+    return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]

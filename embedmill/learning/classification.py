@@ -19,7 +19,7 @@ from embedmill.tasks import arrow_column
 
 HOLD_OUT_EVERY = 5
 
-_MODEL_SCHEMA = "label string, weights array<double>, bias double"
+_MODEL_SCHEMA = "label string, weights array<double>, bias double, by_direction boolean"
 # Scores are compared at this precision, so that a tie does not hinge on the order of a sum.
 _SCORE_DECIMALS = 9
 _PRIOR_ROWS_PER_DIMENSION = 10
@@ -27,10 +27,11 @@ _PRIOR_ROWS_PER_DIMENSION = 10
 
 @dataclass(frozen=True)
 class LinearClassifier:
-    """Linear discriminant analysis: each label is a Gaussian, and all share one covariance.
+    """Scores that are linear in a vector, or in its direction, as a table with one row per label.
 
-    It looks only at the directions of vectors, since an embedding's length mostly reflects the
-    length of its text. Training needs no iterations. The model is a table with one row per label.
+    Training needs no iterations. It fits linear discriminant analysis to the vectors' directions, since
+    an embedding's length mostly reflects the length of its text. Where the length does matter, the
+    plain nearest mean gets more training rows right, and is kept instead.
     """
 
     classes: DataFrame
@@ -39,33 +40,12 @@ class LinearClassifier:
     @classmethod
     def fit(cls, rows: DataFrame, label_col: str, vector_col: str, width: int) -> "LinearClassifier":
         """Learn from the rows that have a label and a finite vector."""
-
-        def scale_to_unit_length(vectors: pa.Array) -> pa.Array:
-            return from_matrix(normalized(to_matrix(vectors, width)))
-
-        direction = arrow_column(scale_to_unit_length, "array<float>", "vector")
-        labelled = _labelled_vectors(rows, label_col, vector_col, width)
-        training = checkpoint(labelled.withColumn("vector", direction))
-        means, found = measured_checkpoint(
-            centroids(training, "label", "vector", width), vectors=F.sum("n_vectors")
-        )
-        # The scatter within labels is that of the rows less that of their label means.
-        signed = training.select("vector", F.lit(1).alias("weight")).union(
-            means.select("centroid", -F.col("n_vectors"))
-        )
-        scatter = moments(signed, "vector", width, F.col("weight")).products
-        precision = _shrunk_precision(scatter, (found["vectors"] or 0) - found["count"])
-
-        def discriminants(centroid: pa.Array, n_vectors: pa.Array) -> pa.Array:
-            centres = to_matrix(centroid, width)
-            weights = centres @ precision
-            bias = np.log(n_vectors.to_numpy()) - np.vecdot(weights, centres) / 2
-            return struct_of(weights=from_matrix(weights), bias=bias)
-
-        terms = arrow_column(
-            discriminants, "weights array<double>, bias double", "centroid", "n_vectors"
-        )
-        return cls(means.withColumn("_terms", terms).select("label", "_terms.*"), width)
+        training = checkpoint(_labelled_vectors(rows, label_col, vector_col, width))
+        models = [cls(checkpoint(fit(training, width)), width) for fit in (_discriminants, _nearest_means)]
+        guesses = [model._best("vector")["label"].alias(f"guess{n}") for n, model in enumerate(models)]
+        guessed = training.select("label", *guesses)
+        hits = guessed.select([F.count_if(F.col(name) == F.col("label")) for name in guessed.columns[1:]])
+        return models[np.argmax(hits.first())]
 
     def save(self, path: str) -> None:
         self.classes.write.parquet(path)
@@ -79,16 +59,19 @@ class LinearClassifier:
 
         Both are null for a vector that is not finite, and if there were no training rows.
         """
+        best = self._best(F.when(is_finite(vector_col, self.width), F.col(vector_col)))
+        return rows.withColumn("_best", best).select(
+            *rows.columns, F.col("_best.label").alias("predicted_label"), "_best.confidence"
+        )
+
+    def _best(self, vector: Column | str) -> Column:
         width = self.width
 
         def linear_scores(vectors: np.ndarray, classes: pa.RecordBatch) -> np.ndarray:
-            return normalized(vectors) @ to_matrix(classes["weights"], width).T + classes["bias"].to_numpy()
+            inputs = normalized(vectors) if classes["by_direction"][0].as_py() else vectors
+            return inputs @ to_matrix(classes["weights"], width).T + classes["bias"].to_numpy()
 
-        finite = F.when(is_finite(vector_col, width), F.col(vector_col))
-        best = _best_label(finite, SideInput(self.classes, width), width, linear_scores)
-        return rows.withColumn("_best", best).select(
-            *rows.columns, F.col("_best.label").alias("predicted_label"), "_best.confidence"
-        )
+        return _best_label(vector, SideInput(self.classes, width), width, linear_scores)
 
 
 def nearest_centroid_confusion(rows: DataFrame, label_col: str, vector_col: str, width: int) -> DataFrame:
@@ -116,6 +99,43 @@ def _labelled_vectors(rows: DataFrame, label_col: str, vector_col: str, width: i
     return taken.select(label.alias("label"), F.col(vector_col).alias("vector"))
 
 
+def _discriminants(training: DataFrame, width: int) -> DataFrame:
+    """The model in which each label's directions are a Gaussian, and all share one covariance."""
+
+    def scale_to_unit_length(vectors: pa.Array) -> pa.Array:
+        return from_matrix(normalized(to_matrix(vectors, width)))
+
+    directions = checkpoint(training.withColumn("vector", arrow_column(scale_to_unit_length, "array<float>", "vector")))
+    means, found = measured_checkpoint(centroids(directions, "label", "vector", width), vectors=F.sum("n_vectors"))
+    # The scatter within labels is that of the rows less that of their label means.
+    signed = directions.select("vector", F.lit(1).alias("weight")).union(means.select("centroid", -F.col("n_vectors")))
+    scatter = moments(signed, "vector", width, F.col("weight")).products
+    precision = _shrunk_precision(scatter, (found["vectors"] or 0) - found["count"])
+
+    def discriminants(centroid: pa.Array, n_vectors: pa.Array) -> pa.Array:
+        centres = to_matrix(centroid, width)
+        weights = centres @ precision
+        bias = np.log(n_vectors.to_numpy()) - np.vecdot(weights, centres) / 2
+        return struct_of(weights=from_matrix(weights), bias=bias)
+
+    terms = arrow_column(discriminants, "weights array<double>, bias double", "centroid", "n_vectors")
+    return means.withColumn("_terms", terms).select("label", "_terms.*", F.lit(True).alias("by_direction"))
+
+
+def _nearest_means(training: DataFrame, width: int) -> DataFrame:
+    """The model in which all labels are equally likely, and are round Gaussians of one size."""
+    variance = F.sum(F.col("n_vectors") * F.col("mean_sq_distance")) / F.sum("n_vectors") / width
+    means, found = measured_checkpoint(centroids(training, "label", "vector", width), variance=variance)
+    precision = 1 / (found["variance"] or 1)
+    sq_length = F.aggregate("centroid", F.lit(0.0), lambda total, component: total + component * component)
+    return means.select(
+        "label",
+        F.transform("centroid", lambda component: component * precision).alias("weights"),
+        (-sq_length * precision / 2).alias("bias"),
+        F.lit(False).alias("by_direction"),
+    )
+
+
 def _shrunk_precision(scatter: np.ndarray, degrees_of_freedom: int) -> np.ndarray:
     """The inverse covariance, drawn towards a sphere the fewer rows there are per dimension."""
     width = len(scatter)

@@ -1,5 +1,7 @@
 """Group vectors into themes."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -12,24 +14,28 @@ from embedmill.functions.vectors import is_finite
 from embedmill.operators.pooling import centroids
 from embedmill.tasks import arrow_column
 
-_FEW_ROWS_PER_CLUSTER = 200
+# k-means|| alone can leave clusters stuck on outliers, so a random start competes with it.
+STARTS = ("k-means||", "random")
 
 
 def cluster(
-    rows: DataFrame, vector_col: str, width: int, k: int, max_iterations: int = 20, seed: int = 0
+    rows: DataFrame,
+    vector_col: str,
+    width: int,
+    k: int,
+    max_iterations: int = 20,
+    seed: int = 0,
+    starts: Sequence[str] = STARTS,
 ) -> DataFrame:
     """k-means over the rows with a finite vector; adds `cluster_id` and `sq_distance`.
 
-    The distance is to the mean of the cluster's final members. The model's own centres lag one
-    iteration behind that.
+    Each of the `starts` is fitted to all rows, and the tightest result is kept. The distance is to the
+    mean of the cluster's final members. The model's own centres lag one iteration behind that.
     """
     taken = rows.where(is_finite(vector_col, width))
     features = taken.select(array_to_vector(F.col(vector_col)).alias("features"))
-    n_seen = taken.limit(k * _FEW_ROWS_PER_CLUSTER).count()
-    if n_seen == 0:
+    if taken.isEmpty():
         return taken.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)})
-    # Among few rows, k-means|| tends to leave clusters stuck on outliers, so a random start competes.
-    starts = ["k-means||", "random"] if n_seen < k * _FEW_ROWS_PER_CLUSTER else ["k-means||"]
     # The default block solver fails on a partition that holds only a few rows.
     k_means = KMeans(k=k, maxIter=max_iterations, seed=seed, solver="row")
     models = [k_means.setInitMode(start).fit(features) for start in starts]

@@ -1,30 +1,29 @@
-"""Approximate nearest neighbours of every row, by an inverted-file index (Jégou et al. 2011).
+"""Approximate nearest neighbours of every row, in passes whose cost is linear in the number of rows.
 
-k-means divides the vectors into cells, and each row searches only the cells nearest to it. How many
-it needs depends on the data, so that number is measured: a sample of rows is searched exactly, and
-enough cells are probed to find the wanted share of their true neighbours.
+A *search* uses cluster pruning (Chierichetti et al. 2007). One row in `block_rows` is drawn as a leader,
+every row lives in the block of its nearest leader, and it visits the blocks of a fixed number of nearest
+leaders. Those leaders are found in the same way, one level up. A *refinement* compares the neighbours
+of each row with each other (Dong et al. 2011). The two alternate until enough neighbours are right.
 """
 
-import math
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedmill.arrays import to_matrix
 from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
 from embedmill.functions.vectors import is_finite, is_zero
-from embedmill.learning.cells import Cells, directions, nearest_centre, score_steps
+from embedmill.learning.cells import HIT_LISTS, HITS, best_hits, introduce, search_cell
 from embedmill.learning.search import top_matches
-from embedmill.operators.pooling import centroids
-from embedmill.tasks import Batches, arrow_column, map_batches
+from embedmill.tasks import Batches, arrow_column, map_batches, ship_package
 
-MAX_CENTRE_COMPONENTS = 1 << 23
-BLOCK_COMPONENTS = 1 << 24
-_TRAINING_ROWS_PER_CELL = 50
-_TRAINING_ITERATIONS = 2
-_CALIBRATION_ROWS = 500
+# A hit is right if it is no further than this below the last of the true best.
+_TIE = 1e-6
+# A task holds about this many blocks' worth of residents, and of visitors, at most.
+_BLOCKS_PER_TILE = 4
 
 
 def approximate_neighbours(
@@ -34,152 +33,149 @@ def approximate_neighbours(
     width: int,
     k: int = 10,
     recall: float = 0.95,
-    block_rows: int | None = None,
+    block_rows: int = 1024,
+    probes: int = 12,
+    check_rows: int = 500,
 ) -> DataFrame:
     """`k` other rows for every row with a finite, non-zero vector, by true cosine similarity.
 
-    Returns the id, `hit_rank`, `neighbour_id` and `cosine`. About `recall` of the neighbours are
-    among the true best `k`. Ids must be unique integers.
+    Returns the id, `hit_rank`, `neighbour_id` and `cosine`. Ids must be unique integers. A row visits
+    `probes` blocks, but at least `k + 1`, however many there are. Passes go on until the share `recall`
+    of the neighbours is among the true best `k`. That is measured on `check_rows` rows, which are
+    searched exactly for this purpose alone; 500 rows measure it to about half a percent.
     """
+    if block_rows < 2 or not 0 < recall < 1:
+        raise ValueError("block_rows must be at least 2, and recall between 0 and 1.")
     taken = rows.where(is_finite(vector_col, width) & ~is_zero(vector_col))
-    points, found = measured_checkpoint(
-        taken.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    points = taken.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    points = checkpoint(points.withColumn("digest", F.xxhash64("vector")))
+    # Ties go to the smaller id, so of many copies of a vector only the first k + 1 can ever be hit.
+    copy_number = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    numbered = points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
+    members, found = measured_checkpoint(numbered, copied=F.count_if(F.col("copy") == k + 1))
+
+    graph = _Graph(members.select("id", "vector"), found["count"], width, k, block_rows, max(probes, k + 1))
+    hits = graph.converge(recall, check_rows).unionByName(_hits_of_copies(points, members, found["copied"], k))
+    others = F.filter(F.arrays_zip("ids", "cosines"), lambda hit: hit["ids"] != F.col("id"))
+    return hits.select("id", F.posexplode(F.slice(others, 1, k))).select(
+        F.col("id").alias(id_col),
+        (F.col("pos") + 1).alias("hit_rank"),
+        F.col("col.ids").alias("neighbour_id"),
+        F.col("col.cosines").alias("cosine"),
     )
-    n_points = found["count"]
-    if n_points < 2:
-        hits = rows.sparkSession.createDataFrame([], "id long, neighbour_id long, cosine double")
-    else:
-        index, cells = _build_index(points, width, k, block_rows or BLOCK_COMPONENTS // width)
-        sample = _pick(points, _CALIBRATION_ROWS, "calibration")
-        probes = _probes_needed(index, cells, sample, k, recall)
-        tasks = _tasks_per_block(index, cells, sample, probes, n_points)
-        hits = _search(points, index, cells, probes, tasks, k)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour_id"))
-    ranked = hits.select(F.col("id").alias(id_col), rank.alias("hit_rank"), "neighbour_id", "cosine")
-    return ranked.where(F.col("hit_rank") <= k)
-
-
-def _build_index(points: DataFrame, width: int, k: int, block_rows: int) -> tuple[DataFrame, Cells]:
-    """The points that can be someone's neighbour, each with its `cell`.
-
-    Ties go to the smaller id, so of many copies of a vector only the first `k + 1` can ever be hit.
-    """
-    copy_number = F.row_number().over(Window.partitionBy("_digest").orderBy("id"))
-    members, found = measured_checkpoint(
-        points.withColumn("_digest", F.xxhash64("vector"))
-        .withColumn("_copy", copy_number)
-        .where(F.col("_copy") <= k + 1)
-        .select("id", "vector")
-    )
-    n_cells = min(2 * math.isqrt(found["count"]), MAX_CENTRE_COMPONENTS // width)
-    draw = F.pmod(F.xxhash64("id"), F.lit(found["count"]))
-    training = members.where(draw < n_cells * _TRAINING_ROWS_PER_CELL)
-    centres = _fit_centres(checkpoint(training), n_cells, width)
-    index = checkpoint(_with_cell(members, centres))
-    numbers, sizes = map(np.array, index.groupBy("cell").count().toArrow().sort_by("cell").columns)
-    return index, Cells(numbers, centres[numbers], sizes, block_rows)
-
-
-def _pick(points: DataFrame, count: int, purpose: str) -> pa.Table:
-    """At most `count` pseudo-random points, for choosing parameters. No result comes from a sample."""
-    return points.orderBy(F.xxhash64("id", F.lit(purpose))).limit(count).toArrow()
-
-
-def _fit_centres(training: DataFrame, n_cells: int, width: int) -> np.ndarray:
-    centres = directions(_pick(training, n_cells, "seeds")["vector"], width)
-    for _ in range(_TRAINING_ITERATIONS):
-        means = centroids(_with_cell(training, centres), "cell", "vector", width)
-        ordered = means.select("cell", "centroid").toArrow().sort_by("cell")
-        centres = directions(ordered["centroid"], width)
-    return centres
-
-
-def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    shared, width = points.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
-
-    def nearest_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_centre(directions(vectors, width), shared.value))
-
-    return points.withColumn("cell", arrow_column(nearest_cell, "long", "vector"))
 
 
-def _probes_needed(index: DataFrame, cells: Cells, sample: pa.Table, k: int, recall: float) -> int:
-    """How many of its nearest cells hold the share `recall` of a point's true neighbours."""
-    width = cells.centres.shape[1]
-    queries = index.sparkSession.createDataFrame(sample)
-    truth = top_matches(index.select("id", "vector"), queries, width, k + 1)
-    others = broadcast_if_small(truth.where(F.col("query_id") != F.col("match_id")), len(sample) * (k + 1))
-    found = index.join(others, F.col("id") == F.col("match_id")).select("query_id", "cell").toArrow()
-
-    sample = sample.sort_by("id")
-    scores = directions(sample["vector"], width) @ cells.centres.T
-    queried = np.searchsorted(sample["id"].to_numpy(), found["query_id"].to_numpy())
-    wanted = scores[queried, cells.position_of(found["cell"].to_numpy())]
-    ranks = [np.count_nonzero(scores[row] >= score) for row, score in zip(queried, wanted)]
-    # No cell is empty, so k + 1 cells always hold k points other than the searching one.
-    return min(max(math.ceil(np.quantile(ranks, recall)), k + 1), len(cells.centres))
-
-
-def _tasks_per_block(
-    index: DataFrame, cells: Cells, sample: pa.Table, probes: int, n_points: int
-) -> np.ndarray:
-    """More tasks for the blocks that the sample visits most, as where a vector has many copies."""
-    _, visits = cells.probe(directions(sample["vector"], cells.centres.shape[1]), probes)
-    visitors = n_points * np.maximum(visits.mean(axis=0), visits.mean())
-    all_tasks = task_count(index.sparkSession, int(visitors.sum()))
-    return np.ceil(all_tasks * (visitors / visitors.sum())).astype(np.int32)
-
-
-def _search(
-    points: DataFrame, index: DataFrame, cells: Cells, probes: int, tasks: np.ndarray, k: int
-) -> DataFrame:
-    """The best candidates that each point finds in each block it visits."""
-    shared, width = points.sparkSession.sparkContext.broadcast(cells), cells.centres.shape[1]
-    first_task = np.cumsum(tasks, dtype=np.int32) - tasks
-
-    def tasks_of_home_block(cell: pa.Array, hashes: pa.Array) -> pa.Array:
-        block = shared.value.home_blocks(cell.to_numpy(), hashes.to_numpy())
-        bounds = [first_task[block], first_task[block] + tasks[block] - 1]
-        return pa.StructArray.from_arrays(bounds, ["first", "last"])
-
-    def route_visitors(batches: Batches) -> Batches:
-        for batch in batches:
-            for step in score_steps(len(batch), max(len(shared.value.centres), len(tasks))):
-                part = batch[step]
-                reach, visits = shared.value.probe(directions(part["vector"], width), probes)
-                point, block = np.nonzero(visits)
-                task = first_task[block] + part["hash"].to_numpy()[point] % tasks[block]
-                routed = part.drop_columns("hash").take(point).append_column("reach", reach[point])
-                yield routed.append_column("task", task.astype(np.int32))
-
-    def search_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _search_block(shared.value, visitors, members, k)
-
-    home = arrow_column(tasks_of_home_block, "first int, last int", "cell", F.xxhash64("id"))
-    stored = index.withColumn("_home", home).select(
-        "id", "vector", "cell", F.explode(F.sequence("_home.first", "_home.last")).alias("task")
-    )
-    visiting = map_batches(
-        points.withColumn("hash", F.xxhash64("id")),
-        route_visitors,
-        f"id long, vector {points.schema['vector'].dataType.simpleString()}, reach float, task int",
-    )
-    left, right = (
-        side.repartitionById(int(tasks.sum()), "task").groupBy("task") for side in (visiting, stored)
-    )
-    return left.cogroup(right).applyInArrow(search_block, "id long, neighbour_id long, cosine double")
-
-
-def _search_block(cells: Cells, visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Choose candidates in single precision, then compute their cosines in double."""
-    width = cells.centres.shape[1]
-    visiting, stored = to_matrix(visitors["vector"], width), to_matrix(members["vector"], width)
-    best = cells.search(visiting, visitors["reach"].to_numpy(), stored, members["cell"].to_numpy(), k + 1)
-    visitor, member = np.nonzero(best >= 0)[0], best[best >= 0]
-    cosines = np.empty(len(member))
-    for step in score_steps(len(member), width):
-        a, b = visiting[visitor[step]].astype(np.float64), stored[member[step]].astype(np.float64)
-        cosines[step] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
-    ids, neighbour_ids = visitors["id"].to_numpy()[visitor], members["id"].to_numpy()[member]
-    hits = pa.table({"id": ids, "neighbour_id": neighbour_ids, "cosine": cosines.clip(-1, 1)})
-    return hits.filter(ids != neighbour_ids)
+def _hits_of_copies(points: DataFrame, members: DataFrame, n_copied: int, k: int) -> DataFrame:
+    """The later copies of a vector need no search: their neighbours are its first copies."""
+    first = members.groupBy("digest").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    first = broadcast_if_small(first.where(F.size("ids") > k), n_copied, 8 * (k + 3) * n_copied)
+    later = points.join(first, "digest").where(F.col("id") > F.col("ids")[k])
+    return later.select("id", "ids", F.array_repeat(F.lit(1.0), k + 1).alias("cosines"))
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """The passes over `points`, which have `id` and `vector`. A row's hits include the row itself."""
+
+    points: DataFrame
+    n_points: int
+    width: int
+    k: int
+    block_rows: int
+    probes: int
+
+    @property
+    def n_kept(self) -> int:
+        """More hits than are wanted are kept, because they lead to better ones."""
+        return 2 * self.k + 1
+
+    def converge(self, recall: float, check_rows: int) -> DataFrame:
+        hits = self.keep_best(self.search(seed=0), self.n_kept)
+        if self.n_points <= self.block_rows:
+            return hits
+        checked = self.points.orderBy(F.xxhash64("id")).limit(check_rows)
+        truth = top_matches(self.points, checked, self.width, self.k + 1)
+        floors = checkpoint(truth.groupBy(F.col("query_id").alias("id")).agg(F.min("cosine").alias("floor")))
+        wrong = F.size(F.filter(F.slice("cosines", 1, self.k + 1), lambda cosine: cosine < F.col("floor") - _TIE))
+        for number in count(1):
+            [(mean_wrong,)] = hits.join(broadcast_if_small(floors, check_rows), "id").agg(F.avg(wrong)).collect()
+            if mean_wrong <= (1 - recall) * self.k:
+                return hits
+            more = self.refine(hits) if number % 2 else self.search(seed=number)
+            hits = self.keep_best(hits.unionByName(more), self.n_kept)
+
+    def search(self, seed: int) -> DataFrame:
+        """Descend from a single block through ever more leaders, of which the last are all the points."""
+        draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1) / 2.0**63
+        lowest_draw = self.points.agg(F.min(draw)).first()[0]
+        levels = next(level for level in count() if self.block_rows ** (level + 1) >= self.n_points)
+        root = F.lit(0).cast("long")
+        placed = self.points.withColumns({"home": root, "visited": F.array(root)})
+        for level in range(levels, 0, -1):
+            is_leader = draw <= max(self.block_rows**-level, lowest_draw)
+            nearest = self.keep_best(self.visit(placed, placed.where(is_leader), self.probes), self.probes)
+            # A leader lives in its own block, so none is empty and k + 1 of them hold enough neighbours.
+            home = F.when(is_leader, F.col("id")).otherwise(F.col("ids")[0]).alias("home")
+            visited = F.col("ids").alias("visited")
+            placed = checkpoint(self.points.join(nearest, "id").select("id", "vector", home, visited))
+        return self.visit(placed, placed, self.n_kept)
+
+    def visit(self, placed: DataFrame, targets: DataFrame, n_hits: int) -> DataFrame:
+        """Each placed row's hits among the `targets` that are at home in the blocks it visits.
+
+        A block with too many residents or visitors is cut into tiles, so neither side of a task is large.
+        """
+        visitors = placed.select("id", "vector", F.explode("visited").alias("block"))
+        residents = targets.select("id", "vector", F.col("home").alias("block"))
+        parts = F.ceil(F.count("*") / (_BLOCKS_PER_TILE * self.block_rows))
+        sizes = visitors.groupBy("block").agg(parts.alias("rows"))
+        sizes, found = measured_checkpoint(sizes.join(residents.groupBy("block").agg(parts.alias("columns")), "block"))
+        tasks, width = task_count(placed.sparkSession, self.n_points * self.probes), self.width
+
+        def in_tiles(side: DataFrame, **coordinates: Column):
+            tiled = side.join(broadcast_if_small(sizes, found["count"]), "block").withColumns(coordinates)
+            # Naming the columns anew tells Spark that the two sides are different tables.
+            tiled = tiled.select("id", "vector", F.xxhash64("block", "row", "column")).toDF("id", "vector", "tile")
+            return tiled.repartition(tasks, "tile").groupBy("tile")
+
+        def search_tile(visiting: pa.Table, stored: pa.Table) -> pa.Table:
+            return search_cell(visiting, stored, width, n_hits)
+
+        ship_package(placed.sparkSession)
+        left = in_tiles(visitors, row=_one_of("rows"), column=_each_of("columns"))
+        right = in_tiles(residents, row=_each_of("rows"), column=_one_of("columns"))
+        return left.cogroup(right).applyInArrow(search_tile, HITS)
+
+    def refine(self, hits: DataFrame) -> DataFrame:
+        """Better hits from each row's circle: the closest of the rows that it hits or is hit by."""
+        links = hits.select("id", F.inline(F.arrays_zip("ids", "cosines"))).toDF("centre", "id", "cosine")
+        links = links.union(links.select("id", "centre", "cosine")).distinct()
+        closeness = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("cosine"), "id"))
+        circles = links.withColumn("closeness", closeness).where(F.col("closeness") <= 2 * self.n_kept)
+        floor = F.coalesce(F.get("cosines", self.n_kept - 1), F.lit(-2.0)).alias("floor")
+        described = self.points.join(hits.select("id", floor), "id")
+        members = circles.select("centre", "id").join(checkpoint(described), "id")
+        dealt = members.repartition(task_count(hits.sparkSession, self.n_points * self.n_kept), "centre")
+        gathered = dealt.groupBy("centre").agg(F.collect_list(F.struct(described.columns)).alias("circle"))
+        width = self.width
+
+        def compare_circles(batches: Batches) -> Batches:
+            for batch in batches:
+                yield from introduce(batch["circle"], width)
+
+        return map_batches(gathered, compare_circles, HITS)
+
+    def keep_best(self, hits: DataFrame, n_hits: int) -> DataFrame:
+        """One row per id with its best hits."""
+        dealt = hits.repartition(task_count(hits.sparkSession, self.n_points), "id")
+        gathered = dealt.groupBy("id").agg(F.collect_list(F.struct("ids", "cosines")).alias("all"))
+        best = arrow_column(partial(best_hits, count=n_hits), HIT_LISTS, F.flatten("all.ids"), F.flatten("all.cosines"))
+        return checkpoint(gathered.select("id", best.alias("best")).select("id", "best.*"))
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.hash("id"), F.col(parts))
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))

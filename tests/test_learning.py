@@ -1,11 +1,13 @@
+import shutil
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from embedmill.learning import side_input
+from embedmill.learning import neighbours, side_input
 from embedmill.learning.classification import LinearClassifier, nearest_centroid_confusion
 from embedmill.learning.clustering import cluster
 from embedmill.learning.neighbours import approximate_neighbours
@@ -15,7 +17,8 @@ from embedmill.operators.embedding import embed_documents
 from embedmill.plans.classifier import train_classifier
 from embedmill.queries import learning
 from embedmill.queries.film_data import FilmData
-from tests.brute_force import training_rows
+from embedmill.sources.shards import shards_in_table
+from tests.brute_force import example, record, training_rows
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -99,6 +102,35 @@ def test_the_classifier_copes_with_next_to_no_training(spark, training, predicti
     assert [row[3:] for row in rows_of(predicted)] == [prediction] * 2
 
 
+def test_labels_that_differ_only_by_the_length_of_their_vectors(spark):
+    generator, is_long = np.random.default_rng(0), np.arange(1000) % 2 == 0
+    vectors = np.float32((1 + generator.normal(0, 0.2, (1000, 32))) * np.where(is_long, 3, 1)[:, None])
+    labels = np.where(is_long, "long", "short").tolist()
+    rows = frame(spark, vectors, label=labels)
+    predicted = LinearClassifier.fit(rows.where("id % 5 > 0"), "label", "v", 32).predict(rows, "v")
+    assert [row[3] for row in sorted(rows_of(predicted))] == labels
+
+
+def test_held_out_labels_change_no_prediction(spark, data_root, tmp_path):
+    for name in ("wordpiece_vocab", "encoder_weights"):
+        shutil.copyfile(data_root / f"sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    films = FilmData(spark, str(data_root / "sf0.001")).table("film_summaries")
+    relabelled = films.withColumn("genre", F.expr("if(doc_id % 5 = 0, concat('not ', genre), genre)"))
+    relabelled.write.parquet(str(tmp_path / "film_summaries.parquet"))
+    before, after = (learning.predict_missing_genres(spark, str(at)) for at in (data_root / "sf0.001", tmp_path))
+    assert_same_rows(after.drop("genre"), rows_of(before.drop("genre")))
+
+    def predictions(suffix):
+        payloads = [
+            example(label=label + suffix * (n % 5 == 0), summary_average_embeddings=vector.tolist())
+            for n, (vector, label) in enumerate(zip(*blobs(100, 4, 3)))
+        ]
+        files = spark.createDataFrame([("a.tfrecord", b"".join(map(record, payloads)))], ["file_name", "file_bytes"])
+        return train_classifier(shards_in_table(files), 4, str(tmp_path / f"model{suffix}")).drop("label")
+
+    assert_same_rows(predictions("x"), rows_of(predictions("")))
+
+
 def test_nearest_centroids_among_many_labels_with_ties(spark, either_side_input):
     vectors = [[float(n // 2), 1.0] for n in range(1200)]
     labels = [f"{'éz'[n % 2]}{n // 2}" for n in range(1200)]
@@ -129,8 +161,9 @@ def test_a_classifier_is_trained_from_written_records(spark, data_dir, tmp_path)
     assert_rivals_nearest_mean(*zip(*scored))
 
 
-def test_clusters_are_as_tight_as_plain_k_means(spark, data_root):
-    folder = data_root / "sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_clusters_are_as_tight_as_plain_k_means(spark, data_root, scale):
+    folder = data_root / scale
     rows = rows_of(pq.read_table(folder / "embedded_summaries.parquet").sort_by("doc_id"))
     vectors = np.array([row[3] for row in rows if is_finite(row[3], 64)])
     found = sorted(rows_of(learning.cluster_embeddings(spark, str(folder))))
@@ -189,7 +222,7 @@ def test_neighbours_of_the_embedded_summaries(spark, data_dir, stored):
     assert_good_neighbours(hits, np.array(ids)[non_zero].tolist(), vectors[non_zero])
 
 
-@pytest.mark.parametrize("block_rows", [None, 150])
+@pytest.mark.parametrize("block_rows", [4096, 150, 20])
 def test_neighbours_when_a_third_of_the_rows_are_copies(spark, block_rows):
     vectors, _ = blobs(3000, 12, 10)
     vectors[::3] = vectors[0]
@@ -203,5 +236,27 @@ def test_neighbours_among_very_few_different_rows(spark, vectors):
     assert_good_neighbours(rows_of(hits), list(range(len(vectors))), vectors)
 
 
+def test_copies_per_row_stay_level_when_the_rows_grow(spark, monkeypatch):
+    copies_per_row, search_cell, search = [], neighbours.search_cell, neighbours._Graph.search
+    for n_rows in (2000, 8000):
+        copies, searches = spark.sparkContext.accumulator(0), []
+
+        def counting_cell(visitors, residents, *settings):
+            copies.add(len(visitors) + len(residents))
+            return search_cell(visitors, residents, *settings)
+
+        def counting_search(graph, seed):
+            searches.append(seed)
+            return search(graph, seed)
+
+        monkeypatch.setattr(neighbours, "search_cell", counting_cell)
+        monkeypatch.setattr(neighbours._Graph, "search", counting_search)
+        vectors, _ = blobs(n_rows, 24, 2)
+        hits = approximate_neighbours(frame(spark, vectors), "id", "v", 24, block_rows=100)
+        assert_good_neighbours(rows_of(hits), list(range(n_rows)), vectors)
+        copies_per_row.append(copies.value / n_rows / len(searches))
+    assert 12 < copies_per_row[1] < 1.25 * copies_per_row[0]
+
+
 def test_a_lone_row_has_no_neighbours(spark):
     assert approximate_neighbours(frame(spark, [[1.0]]), "id", "v", 1).count() == 0
