@@ -4,23 +4,23 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill import storage
-from embedmill.cluster import checkpoint
+from embedmill.cluster import checkpoint, new_folder
 from embedmill.functions.embeddings import text_embedding
 from embedmill.functions.fields import DELIMITER
-from embedmill.functions.sentences import parse_prefixes
+from embedmill.functions.sentences import Abbreviations, parse_prefixes
 from embedmill.models import EncoderConfig, OnnxEncoder, PieceSumEncoder, Vocabulary
-from embedmill.models.encoder import CHUNK_SIZE, MAX_SEQ_LEN, EncoderLoader
+from embedmill.models.encoder import CHUNK_SIZE, EncoderLoader, length_limit
 from embedmill.models.saved_model import GRAPH_FILE, SavedModelEncoder
 from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import RECORDS_PER_SHARD
 from embedmill.plans.compaction import RECORDS_PER_COMPACT_SHARD, compact_tfrecords
+from embedmill.plans.embedding_tables import BUCKETS
 from embedmill.plans.training_set import reembed_tfrecords, table_to_tfrecords, text_to_tfrecords
 from embedmill.reports.cost import estimate_run_size
 from embedmill.reports.lines import FAULTY_CLASSES, validate_files
@@ -84,7 +84,8 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge Parquet files of edits and removals into an embedding table as they land in a folder."""
-    stream_upsert_embeddings(spark, _feed(options), options.table, _config(spark, options)).awaitTermination()
+    config = _config(spark, options)
+    stream_upsert_embeddings(spark, _feed(options), options.table, config, options.buckets).awaitTermination()
 
 
 def reembed(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,9 +97,8 @@ def reembed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite every run in a folder as fewer, larger shards."""
-    compact_tfrecords(
-        spark, options.input, options.output, _quarantine(options), options.records_per_shard
-    ).show(_ROWS_SHOWN)
+    runs = compact_tfrecords(spark, options.input, options.output, _quarantine(options), options.records_per_shard)
+    _report(checkpoint(runs).orderBy("run_stamp"), options)
 
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -106,35 +106,57 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
     lines = read_lines(spark, options.input)
     files = checkpoint(validate_files(lines, options.quarantine, options.delimiter))
     n_faults = sum(F.col(f"n_{name}") for name in FAULTY_CLASSES) + F.col("first_line_is_record").cast("int")
-    files.orderBy(n_faults.desc(), "file_name").show(_ROWS_SHOWN, truncate=60)
+    _report(files.orderBy(n_faults.desc(), "file_name"), options)
     return 0 if files.where(n_faults > 0).isEmpty() else 1
 
 
 def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Size an export without running it."""
     lines, vocabulary = read_lines(spark, options.input), Vocabulary.load(options.vocabulary)
-    estimate_run_size(lines, vocabulary, _layout(options), max_seq_len=options.max_seq_len).show()
+    settings = {"max_seq_len": _max_seq_len(options), "abbreviations": _abbreviations(options)}
+    estimate_run_size(lines, vocabulary, _layout(options), **settings).show()
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Verify every run in a folder. The exit status is 1 if there is none, or a shard is missing or bad."""
     runs = checkpoint(audit_runs(shards_in_folder(spark, options.input)))
-    runs.orderBy("is_sound", "run_stamp").show(_ROWS_SHOWN, truncate=60)
+    _report(runs.orderBy("is_sound", "run_stamp"), options)
     return 0 if runs.agg(F.bool_and("is_sound")).first()[0] else 1
 
 
+def _report(rows: DataFrame, options: argparse.Namespace) -> None:
+    """Store a whole report as JSON lines, and show how it begins."""
+    folder = options.report or f"{new_folder(rows.sparkSession, options.command)}/report"
+    rows.write.json(folder, ignoreNullFields=False)
+    rows.show(_ROWS_SHOWN, truncate=60)
+    print(f"The whole report is in {folder}")
+
+
 def _config(spark: SparkSession, options: argparse.Namespace) -> EncoderConfig:
     """The encoder is tried in one task, so that a bad model fails before any input is read."""
-    encoder, vocabulary = _encoder(options), Vocabulary.load(options.vocabulary)
-    config = EncoderConfig(encoder, vocabulary, options.width, options.max_seq_len, options.chunk_size)
-    config = replace(config, name=options.model_name)
-    if options.prefixes:
-        prefixes, numeric = parse_prefixes(storage.read_bytes(storage.qualified(options.prefixes)).decode())
-        config = replace(config, prefixes=prefixes, numeric_prefixes=numeric)
+    config = EncoderConfig(
+        _encoder(options),
+        Vocabulary.load(options.vocabulary),
+        options.width,
+        _max_seq_len(options),
+        options.chunk_size,
+        name=options.model_name,
+        **_abbreviations(options)._asdict(),
+    )
     spark.range(1, numPartitions=1).select(text_embedding(F.lit("A test."), config)).first()
     return config
 
 
+def _max_seq_len(options: argparse.Namespace) -> int:
+    return options.max_seq_len or length_limit(options.vocabulary)
+
+
+def _abbreviations(options: argparse.Namespace) -> Abbreviations:
+    if options.prefixes is None:
+        return Abbreviations()
+    return parse_prefixes(storage.read_bytes(storage.qualified(options.prefixes)).decode())
+
+
 def _encoder(options: argparse.Namespace) -> EncoderLoader:
     if options.encoder.endswith(".onnx"):
         return OnnxEncoder.from_file(options.encoder, options.output_name)
@@ -171,10 +193,10 @@ def _parser() -> argparse.ArgumentParser:
         stream: [*embedding, _layout_options, _feed_options],
         upsert: [_table_options, _tokenizer_options, _encoder_options, _feed_options],
         reembed: [*embedding, _restart_options],
-        compact: [_output_options],
-        validate: [_validation_options],
+        compact: [_output_options, _report_options],
+        validate: [_validation_options, _report_options],
         estimate: [_layout_options, _tokenizer_options],
-        audit: [],
+        audit: [_report_options],
     }
     for action, groups in option_groups.items():
         command = commands.add_parser(
@@ -199,6 +221,11 @@ def _output_options(add) -> None:
 
 def _table_options(add) -> None:
     add("--table", required=True, help="folder of the embedding table")
+    add("--buckets", type=int, default=BUCKETS, help="parts that a new table is divided into")
+
+
+def _report_options(add) -> None:
+    add("--report", help="new folder for the whole report, if not one in the shared folder")
 
 
 def _column_options(add) -> None:
@@ -222,8 +249,9 @@ def _layout_options(add) -> None:
 
 
 def _tokenizer_options(add) -> None:
-    add("--vocabulary", required=True, help="vocab.txt, or a Parquet table of piece and piece_no")
-    add("--max-seq-len", type=int, default=MAX_SEQ_LEN, help="longest encoder input in tokens")
+    add("--vocabulary", required=True, help="a tokenizer's folder, an uncased vocab.txt or a Parquet table")
+    add("--max-seq-len", type=int, help="longest encoder input in tokens, if not the tokenizer's or 512")
+    add("--prefixes", help="file of abbreviations that end no sentence, one per line")
 
 
 def _encoder_options(add) -> None:
@@ -232,7 +260,6 @@ def _encoder_options(add) -> None:
     add("--model-name", default="base", help="the model's name, which also selects it in a weights table")
     add("--width", type=int, default=768, help="length of the encoder's vectors")
     add("--chunk-size", type=int, default=CHUNK_SIZE, help="most sentences per encoder call")
-    add("--prefixes", help="file of abbreviations that end no sentence, one per line")
 
 
 def _feed_options(add) -> None:

@@ -19,8 +19,9 @@ from embedmill.functions.embeddings import (
 from embedmill.functions.tokens import token_count
 from embedmill.models import EncoderConfig
 from embedmill.models.encoder import INPUT_NAMES
+from embedmill.operators.batching import pack_inputs
 from embedmill.operators.features import require_text_columns, split_sentences
-from embedmill.operators.pooling import in_order
+from embedmill.operators.pooling import in_order, mean_pool
 
 SENTENCES_PER_PART = 1024
 
@@ -81,6 +82,23 @@ def encode_packed_inputs(packed: DataFrame, config: EncoderConfig) -> DataFrame:
     return packed.withColumn("pooled_output", packed_sentence_vector(*INPUT_NAMES, config)).drop(*INPUT_NAMES)
 
 
+def embed_features(
+    features: DataFrame, config: EncoderConfig, text_col: str = "summary", in_steps: bool = False
+) -> DataFrame:
+    """Add `<text>_average_embeddings` to rows of `document_features`, from their tokens alone.
+
+    Nothing is shuffled, unless `in_steps` asks for the sentences to be packed, encoded and pooled as
+    tables of their own, which needs a unique `doc_id`. The embeddings are the same either way.
+    """
+    tokens, output = f"{text_col}_tokens", f"{text_col}_average_embeddings"
+    if not in_steps:
+        return features.withColumn(output, mean_of_sentence_vectors(tokens, config))
+    sentences = features.select("doc_id", F.posexplode(tokens).alias("sent_idx", "token_ids"))
+    packed = pack_inputs(sentences, config.vocabulary, None, config.chunk_size, config.max_seq_len)
+    pooled = mean_pool(encode_packed_inputs(packed, config), ["doc_id"], "pooled_output", config.width)
+    return features.join(pooled.select("doc_id", F.col("mean_vector").alias(output)), "doc_id", "left")
+
+
 def embed_sentences(documents: DataFrame, config: EncoderConfig, text_col: str = "summary") -> DataFrame:
     """One row per sentence, with its full `n_tokens`, `truncated` and `pooled_output`."""
     split = split_sentences(documents, text_col, config.prefixes, config.numeric_prefixes)

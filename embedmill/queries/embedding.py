@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint, new_folder
-from embedmill.models import EncoderConfig, OrderProbeEncoder
+from embedmill.functions.embeddings import tokens_and_embedding
+from embedmill.models import EncoderConfig, OnnxEncoder, OrderProbeEncoder
 from embedmill.operators import batching, embedding, features, pooling
 from embedmill.queries.film_data import FilmData
 from embedmill.schemas import EMBEDDING
@@ -38,6 +39,27 @@ def embed_documents_stepwise(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embed_stored_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every film's document features, then embed the stored tokens with the small model."""
+    data = FilmData(spark, data_dir)
+    films = data.films().select("doc_id", "summary", "label")
+    featurized = features.document_features(films, data.vocabulary, label_col="label")
+    path = f"{output or new_folder(spark, 'document-features')}/features"
+    featurized.write.parquet(path)
+    stored = spark.read.schema(featurized.schema).parquet(path)
+    return embedding.embed_features(stored, data.encoder("small"), in_steps=True)
+
+
+def embed_with_model_tokenizer(
+    spark: SparkSession, data_dir: str, tokenizer: str, encoder: str, width: int
+) -> DataFrame:
+    """Every film's tokens and embedding under an ONNX `encoder` and the folder of its `tokenizer`."""
+    config = EncoderConfig.with_tokenizer(OnnxEncoder.from_file(encoder), tokenizer, width=width)
+    films = FilmData(spark, data_dir).films()
+    embedded = films.withColumn("_result", tokens_and_embedding("summary", config))
+    return embedded.select("doc_id", "label", "_result.*").toDF("doc_id", "label", "summary_tokens", EMBEDDING)
+
+
 def embed_title_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's title and summary, each embedded on its own under the small model."""
     data = FilmData(spark, data_dir)

@@ -9,6 +9,7 @@ from embedmill.queries.steps_sql import (
     embeddings,
     input_ids,
 )
+from embedmill.queries.text_sql import DOCUMENT_FEATURES
 
 _SENTENCE_VECTORS = """(
     SELECT key, sent_idx, list(value::FLOAT ORDER BY dim) AS pooled_output
@@ -25,6 +26,11 @@ EMBED_DOCUMENTS = f"WITH RECURSIVE {FILM_TEXTS}, {TOKENS}, {embeddings('base')}
 
 EMBED_DOCUMENTS_STEPWISE = f"WITH RECURSIVE {FILM_TEXTS}, {TOKENS}, {embeddings('small')} {_EMBEDDED_FILMS}"
 
+EMBED_STORED_FEATURES = f"""
+SELECT features.*, summary_average_embeddings
+FROM ({DOCUMENT_FEATURES}) AS features JOIN ({EMBED_DOCUMENTS_STEPWISE}) USING (doc_id)
+"""
+
 EMBED_TITLE_AND_SUMMARY = f"""
 WITH RECURSIVE texts AS (
     SELECT 'movie' || doc_id AS key, movie AS text FROM film_summaries

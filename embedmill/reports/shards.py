@@ -9,6 +9,8 @@ from embedmill.sources.runs import parse_shard_name, run_stamp_of
 from embedmill.sources.shards import verify_shards
 from embedmill.sources.tfrecord_reader import good_examples, scan_examples, scan_feature_shapes
 
+MAX_MISSING_SHARDS = 10_000_000
+
 _RUN = ["prefix", "run_stamp", "num_shards"]
 _INDEXES_PER_BLOCK = 4096
 
@@ -17,16 +19,20 @@ def audit_runs(shards: DataFrame) -> DataFrame:
     """Per run, which shards are missing or damaged. Files that are not named as shards are ignored.
 
     Each delivery of a stream has a `prefix`, and so a row, of its own. Indexes are compared in
-    blocks, so only the faulty ones of a large run are ever gathered.
+    blocks, so only the faulty ones of a large run are ever gathered. A run that lacks more than
+    `MAX_MISSING_SHARDS`, as a stray file name can claim, is an error.
     """
     name_parts = parse_shard_name(F.col("file_name"))
     named = shards.where(name_parts["shard_id"] < name_parts["num_shards"])
     last_index, block = F.col("num_shards") - 1, F.col("_block")
+    complaint = F.format_string("Names of run %s claim %d shards: too many to list.", "run_stamp", "num_shards")
+    is_listable = F.col("num_shards") - F.col("count") <= MAX_MISSING_SHARDS
+    listed_index = F.when(is_listable, last_index).otherwise(F.raise_error(complaint))
     expected = (
         named.withColumns(name_parts)
-        .select(_RUN)
-        .distinct()
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), last_index, F.lit(_INDEXES_PER_BLOCK))))
+        .groupBy(_RUN)
+        .count()
+        .select(*_RUN, F.explode(F.sequence(F.lit(0), listed_index, F.lit(_INDEXES_PER_BLOCK))).alias("_block"))
     )
     shard_id, status = F.col("shard_id"), F.col("status")
     blocks = (

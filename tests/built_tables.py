@@ -95,7 +95,7 @@ class _Maker(random.Random):
 
 def build_tables(folder: Path, like: Path, seed: int = 0, empty: bool = False) -> str:
     """Fill `folder` with tables that have the schemas and the models of the folder `like`."""
-    for name in ("wordpiece_vocab", "encoder_weights"):
+    for name in ("wordpiece_vocab", "encoder_weights", "model_files"):
         shutil.copyfile(like / f"{name}.parquet", folder / f"{name}.parquet")
     maker = _Maker(seed)
     for path in sorted(like.glob("*.parquet")):

@@ -8,6 +8,8 @@ from embedmill.operators import numbering
 from embedmill.operators.batching import batch_by_id_range, batch_by_length, pack_inputs
 from embedmill.operators.numbering import number_within
 from embedmill.reports.cost import padding_cost
+from embedmill.queries import text
+from embedmill.queries.film_data import FilmData
 from tests.compare import assert_same_rows, plan_nodes, rows_of
 
 SCHEMA = "doc_id long, sent_idx int, token_ids array<int>"
@@ -118,3 +120,15 @@ def test_no_large_group_is_left_to_one_window_when_there_are_too_many_to_list(sp
     numbered = number_within(rows, "group", ["kind", "id"], max_window_rows=8)
     assert "Union" not in plan_nodes(numbered)
     assert_same_rows(numbered, rows_of(expected))
+
+
+def test_the_stored_sentences_are_chunked_longest_first(spark, data_dir):
+    stored = {row[:2]: len(row[2] or []) for row in rows_of(FilmData(spark, data_dir).table("sentence_tokens"))}
+    rows = text.batch_by_length(spark, data_dir).collect()
+    assert sorted(((row.doc_id, row.sent_idx), row.n_tokens) for row in rows) == sorted(stored.items())
+    assert len({(row.doc_id, row.batch_id) for row in rows}) == len({row.doc_id for row in rows})
+    for batch_id in {row.batch_id for row in rows}:
+        batch = sorted((row for row in rows if row.batch_id == batch_id), key=lambda row: (-row.n_tokens, *row[:2]))
+        assert len({row.doc_id for row in batch}) <= 1000
+        expected = [(place // 50, batch[place - place % 50].n_tokens) for place in range(len(batch))]
+        assert [(row.chunk_id, row.chunk_max_tokens) for row in batch] == expected

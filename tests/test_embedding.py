@@ -22,12 +22,13 @@ from embedmill.models import (
 from embedmill.models.encoder import encode, encode_and_average
 from embedmill.operators.embedding import (
     embed_documents,
+    embed_features,
     embed_sentences,
     embed_tokenized,
     embed_with_models,
     encode_sentences,
 )
-from embedmill.operators.features import split_sentences, tokenize
+from embedmill.operators.features import document_features, split_sentences, tokenize
 from embedmill.operators.pooling import mean_pool
 from tests.brute_force import field, probe_vector
 from tests.compare import assert_same_rows, plan_nodes, rows_of
@@ -175,6 +176,14 @@ def test_a_rewritten_model_file_is_loaded_anew(spark, tmp_path, vocabulary):
         assert encode(pa.array([[7]], TOKEN_LISTS), config).shape == (1, width)
 
 
+@pytest.mark.parametrize("in_steps", [False, True])
+def test_stored_features_embed_like_their_texts(documents, config, in_steps):
+    features = document_features(documents.selectExpr("*", "'x' AS genre"), config.vocabulary).drop("summary")
+    columns = ["doc_id", "summary_average_embeddings"]
+    embedded = embed_features(features, config, in_steps=in_steps)
+    assert_same_rows(embedded.select(columns), rows_of(embed_documents(documents, config).select(columns)))
+
+
 def masked_sum_model(weights: np.ndarray, ids: str, mask: str) -> bytes:
     """An ONNX model with 64-bit inputs that adds up the rows of `weights` where the mask is set."""
 

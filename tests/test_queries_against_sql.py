@@ -28,6 +28,7 @@ STATEMENTS = {
     text.pack_inputs: text_sql.PACK_INPUTS,
     embedding.embed_documents: embedding_sql.EMBED_DOCUMENTS,
     embedding.embed_documents_stepwise: embedding_sql.EMBED_DOCUMENTS_STEPWISE,
+    embedding.embed_stored_features: embedding_sql.EMBED_STORED_FEATURES,
     embedding.embed_title_and_summary: embedding_sql.EMBED_TITLE_AND_SUMMARY,
     embedding.embed_with_two_models: embedding_sql.EMBED_WITH_TWO_MODELS,
     embedding.embed_with_custom_encoder: embedding_sql.EMBED_WITH_CUSTOM_ENCODER,

@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from embedmill.queries import records
+from embedmill.reports.drift import run_drift
 from embedmill.reports.shards import audit_runs, reconcile
 from embedmill.sources.shards import shards_in_table
 from tests.brute_force import decode, example, record, training_rows, walk
@@ -100,3 +102,32 @@ def test_reconciliation_tells_null_from_empty_text(spark):
     catalogue = spark.createDataFrame([(None, None), (None, "null")], "genre string, summary string")
     shards = as_shards(spark, {"a.tfrecord": record(example()) * 2 + record(example(summary=""))})
     assert rows_of(reconcile(catalogue, shards)) == [(None, 2, 3, 1, 1, 1, 1)]
+
+
+def test_a_stray_name_with_a_huge_shard_count_is_a_clear_error(spark):
+    stray = as_shards(spark, {f"-00000-of-{10**17}250101-000000.tfrecord": b""})
+    with pytest.raises(PySparkException, match="too many to list"):
+        audit_runs(stray).collect()
+
+
+def test_drift_equals_comparing_each_run_with_all_earlier_records(spark, files):
+    runs = defaultdict(list)
+    for name, _, _, label, vector in training_rows(files):
+        if vector and np.isfinite(vector).all():
+            runs[name[-22:-9], len(vector)].append((label, vector))
+
+    def profile(rows):
+        vectors = np.array([vector for _, vector in rows])
+        return Counter(label for label, _ in rows), vectors.mean(axis=0), float(vectors.var(axis=0).sum())
+
+    expected = []
+    for (stamp, width), rows in runs.items():
+        earlier = [row for key in runs if key[1] == width and key[0] < stamp for row in runs[key]]
+        labels, mean, spread = profile(rows)
+        label_shift = mean_shift = old_spread = None
+        if earlier:
+            old_labels, old_mean, old_spread = profile(earlier)
+            gaps = [labels[label] / len(rows) - old_labels[label] / len(earlier) for label in labels | old_labels]
+            label_shift, mean_shift = sum(map(abs, gaps)) / 2, float(np.linalg.norm(mean - old_mean))
+        expected.append((stamp, width, len(rows), len(earlier), label_shift, mean_shift, spread, old_spread))
+    assert_same_rows(run_drift(as_shards(spark, files)), expected)
