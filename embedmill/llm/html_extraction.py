@@ -1,7 +1,7 @@
 """Extract the main text of web pages with a wrapper that is inferred from all pages of their host."""
 
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.llm.html_blocks import Element, parse_page
-from embedmill.llm.main_text import main_text
+from embedmill.llm.main_text import MIN_PAGES, main_text
 from embedmill.llm.shuffles import lookup
 from embedmill.llm.texts import text_or_empty, text_steps
 from embedmill.llm.wrappers import Term
@@ -39,17 +39,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` and its `wrapper`, which `Term.from_json` reads; null if it has no common template.
+    """Each `host` and its `wrapper`, which `Term.from_bytes` reads; null if it has no common template.
 
     Every task aligns the pages that it reads, and the partial wrappers are aligned with each other in
     two steps, so pages are not shuffled and no task gets more than a share of a large host.
     """
     rows = pages.select(url_host("url").alias("host"), text_or_empty("html")).where(F.col("host") != "")
-    partial = map_batches(rows, _align_pages, "host string, wrapper string")
-    for share in (F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_FAN_IN)), F.lit(0)):
-        dealt = partial.repartition("host", share).sortWithinPartitions("host", "wrapper")
-        partial = map_batches(dealt, _align_wrappers, partial.schema)
-    return partial
+    wrappers = map_batches(rows, _align_pages, "host string, wrapper binary")
+    for share, min_pages in [(F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_FAN_IN)), 0), (F.lit(0), MIN_PAGES)]:
+        dealt = wrappers.repartition("host", share).sortWithinPartitions("host", "wrapper")
+        wrappers = map_batches(dealt, partial(_align_wrappers, min_pages), wrappers.schema)
+    return wrappers
 
 
 def url_host(url: Column | str) -> Column:
@@ -68,9 +68,9 @@ class _HostWrapper:
         if self.root and page.children:
             self._grow(self.root.add_page(page))
 
-    def add_json(self, wrapper: str | None) -> None:
+    def add_wrapper(self, wrapper: bytes | None) -> None:
         if self.root:
-            self._grow(self.root.merge(Term.from_json(wrapper)) if wrapper else MAX_TERMS + 1)
+            self._grow(self.root.merge(Term.from_bytes(wrapper)) if wrapper else MAX_TERMS + 1)
 
     def _grow(self, terms: int) -> None:
         self.terms += terms
@@ -79,8 +79,8 @@ class _HostWrapper:
 
 
 def _as_batch(wrappers: dict[str, _HostWrapper]) -> pa.RecordBatch:
-    written = [wrapper.root and wrapper.root.to_json() for wrapper in wrappers.values()]
-    return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": pa.array(written, pa.string())})
+    written = [wrapper.root and wrapper.root.to_bytes() for wrapper in wrappers.values()]
+    return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": pa.array(written, pa.binary())})
 
 
 def _align_pages(batches: Batches) -> Batches:
@@ -96,17 +96,19 @@ def _align_pages(batches: Batches) -> Batches:
     yield _as_batch(wrappers)
 
 
-def _align_wrappers(batches: Batches) -> Batches:
+def _align_wrappers(min_pages: int, batches: Batches) -> Batches:
     rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"]))
     for host, partial in groupby(rows, itemgetter(0)):
         merged = _HostWrapper()
         for _, wrapper in partial:
-            merged.add_json(wrapper.as_py())
+            merged.add_wrapper(wrapper.as_py())
+        if merged.root:
+            merged.root.forget_constants(min_pages)
         yield _as_batch({host: merged})
 
 
 def _extract(batches: Batches) -> Batches:
-    read_wrapper = lru_cache(_HOSTS_PER_TASK)(Term.from_json)
+    read_wrapper = lru_cache(_HOSTS_PER_TASK)(Term.from_bytes)
     for batch in text_steps(batches, "html"):
         texts = []
         for html, stored in zip(batch["html"].to_pylist(), batch["wrapper"]):

@@ -7,7 +7,7 @@ from embedmill.llm.wrappers import Term, part_label
 
 # A text is part of the template once this many pages, all that have its slot, agree on it. Texts in
 # a repeated group get more chances to agree by accident.
-_MIN_PAGES = 3
+MIN_PAGES = 3
 _MIN_PAGES_IF_REPEATED = 8
 
 _PROSE_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
@@ -58,10 +58,11 @@ def _match(element: Element, term: Term, in_group: bool, in_article: bool) -> _R
 
 
 def _fill_slot(text: Text, slot: Term, tag: str, in_group: bool) -> _Region:
-    is_constant = slot.pages >= (_MIN_PAGES_IF_REPEATED if in_group else _MIN_PAGES) and text.content in slot.constants
+    is_constant = slot.pages >= (_MIN_PAGES_IF_REPEATED if in_group else MIN_PAGES) and text.content in slot.constants
     is_menu = tag not in HEADINGS and 4 * slot.link_chars > 3 * slot.chars and 2 * text.link_chars > len(text.content)
     is_template = is_constant or is_menu
-    return _Region(Text.label, text=text.content, is_template=is_template, weight=0 if is_template else len(text.content))
+    weight = 0 if is_template else len(text.content)
+    return _Region(Text.label, text=text.content, is_template=is_template, weight=weight)
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:

@@ -12,6 +12,7 @@ not grow with the number of pages, and two wrappers can be aligned with each oth
 """
 
 import json
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -91,21 +92,28 @@ class Term:
             start = end + 1
         return "".join(written)
 
-    def to_json(self) -> str:
+    def forget_constants(self, min_pages: int) -> None:
+        """Drop the constants of slots that fewer than `min_pages` pages have; they are just those pages' data."""
+        if self.pages < min_pages:
+            self.constants = set()
+        for part in self.parts.values():
+            part.forget_constants(min_pages)
+
+    def to_bytes(self) -> bytes:
         def plain(value: "Term | set") -> dict | list:
             return sorted(value) if isinstance(value, set) else {key: getattr(value, key) for key in Term.__slots__}
 
-        return json.dumps(self, default=plain)
+        return zlib.compress(json.dumps(self, default=plain).encode())
 
     @classmethod
-    def from_json(cls, text: str) -> "Term":
+    def from_bytes(cls, stored: bytes) -> "Term":
         def restore(fields: dict) -> Term:
             term = cls(**fields)
             term.parts = {label: restore(part) for label, part in fields["parts"].items()}
             term.loops, term.constants = set(map(tuple, term.loops)), set(term.constants)
             return term
 
-        return restore(json.loads(text))
+        return restore(json.loads(zlib.decompress(stored)))
 
     def _add_element(self, element: Element, slots: dict) -> int:
         labels = [part_label(child) for child in element.children]

@@ -66,7 +66,7 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     expected = "<h1>Books of</h1>(<h2>New</h2>)?<p>#text</p><dl>(<dt>#text</dt><dd>#text</dd>)+</dl>"
     assert Term.of(parse_page(first), parse_page(second)).expression() == expected
     merged = Term.of(parse_page(first))
-    merged.merge(Term.from_json(Term.of(parse_page(second)).to_json()))
+    merged.merge(Term.from_bytes(Term.of(parse_page(second)).to_bytes()))
     assert merged.expression() == expected
 
 
