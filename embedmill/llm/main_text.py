@@ -1,5 +1,6 @@
 """Pick a page's article out of the slots of a wrapper that matches the page."""
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from embedmill.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, Element, Text
@@ -11,21 +12,30 @@ MIN_PAGES = 3
 _MIN_PAGES_IF_REPEATED = 8
 
 _PROSE_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
+# Shares of a region's weight from which one part is taken for the article, without and with the title.
 _DOMINANT_SHARE = 0.6
 _TITLED_SHARE = 0.2
+# Repeated boxes of blocks are mostly comments or teasers, and seldom an article's own sections.
+_RECORD_DISCOUNT = 0.25
+_MENU_LINK_SHARE = 0.75
+_MIN_DATA_SHARE = 0.25
 
 
 @dataclass(slots=True)
 class _Region:
-    """A node of the page as its wrapper sees it. `weight` counts the characters that are data."""
+    """An element of the page, or one of its texts, together with the `term` that matches it.
+
+    `weight` is how much data the host's pages usually have in the slots that the region fills. So a
+    page with a very short article is read like the others.
+    """
 
     tag: str
-    is_repeated: bool = False
-    is_furniture: bool = False
+    term: Term
     parts: list["_Region"] = field(default_factory=list)
     text: str = ""
+    is_furniture: bool = False
     is_template: bool = False
-    weight: int = 0
+    weight: float = 0
     has_title: bool = False
     has_landmark: bool = False
 
@@ -33,36 +43,39 @@ class _Region:
 def main_text(page: Element, wrapper: Term) -> str:
     """The blocks of the region that holds the page's data, one per line.
 
-    Within it, furniture, constants of the template and repeated groups of links are left out. If
-    those are most of it, the host's pages are more likely copies of one article, and nothing is.
+    Furniture is left out, and so are the template's constants and slots of links. But if those are
+    most of the region, the host's pages are more likely copies of one article, and they stay.
     """
     whole = _match(page, wrapper, in_group=False, in_article=False)
+    _weigh(whole)
     _drop_furniture(whole, whole.weight)
+    _summarize(whole)
     blocks = _blocks(_main_region(whole))
     data = [block.text for block in blocks if not block.is_template]
     everything = [block.text for block in blocks]
-    return "\n".join(data if 4 * sum(map(len, data)) >= sum(map(len, everything)) else everything)
+    return "\n".join(data if sum(map(len, data)) >= _MIN_DATA_SHARE * sum(map(len, everything)) else everything)
 
 
 def _match(element: Element, term: Term, in_group: bool, in_article: bool) -> _Region:
-    region = _Region(element.tag, term.is_repeated, _is_furniture(element, in_article))
+    region = _Region(element.tag, term, is_furniture=_is_furniture(element, in_article))
     in_group, in_article = in_group or term.is_repeated, in_article or element.tag == "article"
     for child in element.children:
         part = term.parts[part_label(child)]
         if isinstance(child, Text):
-            region.parts.append(_fill_slot(child, part, element.tag, in_group or part.is_repeated))
+            is_template = _is_constant(child, part, in_group) or element.tag not in HEADINGS and _is_link(child, part)
+            region.parts.append(_Region(child.label, part, text=child.content, is_template=is_template))
         else:
             region.parts.append(_match(child, part, in_group, in_article))
-    _summarize(region)
     return region
 
 
-def _fill_slot(text: Text, slot: Term, tag: str, in_group: bool) -> _Region:
-    is_constant = slot.pages >= (_MIN_PAGES_IF_REPEATED if in_group else MIN_PAGES) and text.content in slot.constants
-    is_menu = tag not in HEADINGS and 4 * slot.link_chars > 3 * slot.chars and 2 * text.link_chars > len(text.content)
-    is_template = is_constant or is_menu
-    weight = 0 if is_template else len(text.content)
-    return _Region(Text.label, text=text.content, is_template=is_template, weight=weight)
+def _is_constant(text: Text, slot: Term, in_group: bool) -> bool:
+    enough = _MIN_PAGES_IF_REPEATED if in_group or slot.is_repeated else MIN_PAGES
+    return slot.pages >= enough and text.content in slot.constants
+
+
+def _is_link(text: Text, slot: Term) -> bool:
+    return slot.link_chars > _MENU_LINK_SHARE * slot.chars and 2 * text.link_chars > len(text.content)
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -72,16 +85,31 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     return element.is_furniture or in_article and element.tag == "article"
 
 
+def _weigh(whole: _Region) -> None:
+    """Share each slot's mean number of characters per page among this page's texts in it."""
+    data = [block for block in _blocks(whole) if not block.is_template]
+    in_slot = Counter(id(block.term) for block in data)
+    for block in data:
+        block.weight = block.term.chars / block.term.pages / in_slot[id(block.term)]
+    _summarize(whole)
+
+
 def _summarize(region: _Region) -> None:
     region.weight, region.has_title, region.has_landmark = 0, False, region.tag in ("article", "main")
+    is_box = False
     for part in region.parts:
+        if not part.text:
+            _summarize(part)
+            region.has_title |= part.has_title
+            region.has_landmark |= part.has_landmark
+            is_box = True
         region.weight += part.weight
-        region.has_title |= part.has_title
-        region.has_landmark |= part.has_landmark
     region.has_title |= region.tag == "h1" and region.weight > 0
+    if is_box and region.term.is_repeated and not region.has_title and region.tag not in _PROSE_TAGS:
+        region.weight *= _RECORD_DISCOUNT
 
 
-def _drop_furniture(region: _Region, page_weight: int) -> None:
+def _drop_furniture(region: _Region, page_weight: float) -> None:
     """What has the title and most of the data is only named like furniture, as in `has-sidebar`."""
     region.parts = [
         part for part in region.parts if not part.is_furniture or part.has_title and 2 * part.weight > page_weight
@@ -89,11 +117,10 @@ def _drop_furniture(region: _Region, page_weight: int) -> None:
     for part in region.parts:
         if part.parts:
             _drop_furniture(part, page_weight)
-    _summarize(region)
 
 
 def _main_region(region: _Region) -> _Region:
-    """Descend while one part is marked as the article, or has the title and a body, or dominates."""
+    """Descend while one part has the title and a body, or is marked as the article, or dominates."""
     while region.tag != "article":
         containers = [part for part in region.parts if part.parts and part.tag not in _PROSE_TAGS]
         marked = [part for part in containers if part.has_landmark]
@@ -105,7 +132,7 @@ def _main_region(region: _Region) -> _Region:
         elif region.has_title:
             choices = []
         else:
-            single = marked or [part for part in containers if not part.is_repeated]
+            single = marked or [part for part in containers if not part.term.is_repeated]
             choices = [part for part in single if part.weight > _DOMINANT_SHARE * region.weight]
         if not choices:
             break

@@ -26,6 +26,8 @@ LAYOUTS = {
     "anonymous": """<div><ul>{menu}</ul></div><div><p>{noise}</p></div>
         <div><h1>{title}</h1>{body}<p>Subscribe to our weekly letter.</p><ol>{menu}</ol></div>
         <div><h3>Readers say</h3><div><p>{comment}</p></div><div><p>{noise}</p></div></div><div>© Site</div>""",
+    "untitled": """<div class=a>{menu}</div><div class=b><p>{title}</p>{body}</div><div class=c>{noise}</div>
+        <div class=d><div><h4>Reader {n}</h4><p>{comment}</p></div><div><h4>Guest</h4><p>{comment}</p></div></div>""",
     "table": """<table><tr><td><ul>{menu}</ul><td><h2>{title}</h2>{body}<td>{noise}</table>""",
 }
 SCRAPS = [*"<p> </p> <a> </a> <li> <td> <div> </div> <h1> <h2> </i> < x &".split(), "<i class=ad>"]
@@ -121,6 +123,12 @@ def test_articles_of_sites_with_different_templates(spark, either_join):
     assert_same_rows(found, [(n, "\n".join(article(n))) for n in range(len(rows))])
 
 
+def test_a_very_short_article_is_found_where_the_hosts_others_are():
+    short = parse_page(page("anonymous", 0).replace(article(0)[1], "Soon."))
+    wrapper = Term.of(short, *(parse_page(page("anonymous", n)) for n in range(1, 12)))
+    assert main_text(short, wrapper) == f"{article(0)[0]}\nSoon."
+
+
 def test_copies_odd_rows_and_a_host_without_a_template(spark):
     text, long = "\n".join(article(1)), prose(1, 50)
     names = sorted({word.strip(".") for word in prose(2, 2 * MAX_TERMS).split()})
