@@ -86,22 +86,25 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     """The connected components of the distinct `sets`, as `connected_components` gives them."""
     roots = F.lit(scramble(np.arange(join.trees)).view(np.int64).tolist()).alias("nodes")
     members = _shared_children(sets.select("doc_id", "tokens", roots), join)
+    # Most documents share no node with another one, and take no further part.
+    sets = checkpoint(sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id"))
     pieces = members.select(F.xxhash64("node", _piece("size", join)).alias("tile"), "doc_id")
     pieces = pieces.withColumn("component", F.col("doc_id"))
     forests = _compare_tiles(pieces, sets, join, only_forest=True)
     components = connected_components(_confirm(forests, sets, texts, join))
     known = join_side(components.toDF("doc_id", "component"))
 
-    tiles = []
+    leaves = []
     for depth in range(join.levels, join.max_depth + join.levels, join.levels):
         is_leaf = (F.col("outsiders") <= join.leaf_size) | F.lit(depth >= join.max_depth)
         members, found = measured_checkpoint(_unsettled(members, known), branching=F.count_if(~is_leaf))
-        tiles.append(_tiles(members.where(is_leaf), join))
+        leaves.append(members.where(is_leaf))
         if not found["branching"]:
             break
         branching = members.where(~is_leaf).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         members = _shared_children(branching.join(sets.select("doc_id", "tokens"), "doc_id"), join)
-    candidates = _compare_tiles(reduce(DataFrame.unionByName, tiles), sets, join, only_forest=False)
+    tiles = _tiles(_merge_leaves(reduce(DataFrame.unionByName, leaves), join), join)
+    candidates = _compare_tiles(tiles, sets, join, only_forest=False)
     return connected_components(components.unionByName(_confirm(candidates, sets, texts, join)))
 
 
@@ -131,6 +134,21 @@ def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(members, nodes.where(F.col("outsiders") > 0), "node", salt="doc_id")
 
 
+def _merge_leaves(leaves: DataFrame, join: ChosenPath) -> DataFrame:
+    """Make one leaf of all those with the same largest component, if that means fewer rows in tiles.
+
+    Every tree finds the documents around a component anew, and they need be compared only once.
+    """
+    rows_in_tiles = F.sum(_piece_count("outsiders", join)).alias("rows")
+    documents = leaves.groupBy("largest", "doc_id", "component").agg(rows_in_tiles)
+    size, outsiders = F.count("*"), F.count_if(F.col("component") != F.col("largest"))
+    merged = F.struct(F.xxhash64("largest").alias("node"), size.alias("size"), outsiders.alias("outsiders"))
+    if_cheaper = F.when(size * _piece_count(outsiders, join) <= F.sum("rows"), merged).alias("merged")
+    offers = lookup(leaves, documents.groupBy("largest").agg(if_cheaper), "largest", salt="doc_id", nested_bytes=32)
+    chosen = {name: F.coalesce(f"merged.{name}", name) for name in ("node", "size", "outsiders")}
+    return offers.withColumns(chosen).drop("merged").distinct()
+
+
 def _piece(size: Column | str, join: ChosenPath) -> Column:
     """Deal `size` members of a node into pieces of about `leaf_size`, differently in each node."""
     return F.pmod(F.xxhash64("node", "doc_id"), _piece_count(size, join))
@@ -158,8 +176,8 @@ def _tiles(members: DataFrame, join: ChosenPath) -> DataFrame:
 def _compare_tiles(tiles: DataFrame, sets: DataFrame, join: ChosenPath, only_forest: bool) -> DataFrame:
     """Compare the tokens of all members of each tile, and return `doc_ids` that need an exact check.
 
-    These are pairs from different components. Where such pairs outnumber their documents, the documents
-    are returned as one list instead, so a tile never returns more than twice the ids that it has.
+    Only likely pairs from different components count. A tile gives one list of all documents in such
+    pairs, or the pairs of a spanning forest, so what it returns is in proportion to its size.
     """
 
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
@@ -169,13 +187,7 @@ def _compare_tiles(tiles: DataFrame, sets: DataFrame, join: ChosenPath, only_for
             weights = equal_token_counts(tokens[tile])
             weights *= (weights >= join.min_equal_tokens) & (components[tile, None] != components[tile])
             involved = np.flatnonzero(weights.any(axis=0))
-            if len(involved) <= 2:
-                groups = [involved]
-            elif only_forest:
-                groups = map(sorted, heaviest_forest(weights))
-            else:
-                pairs = np.argwhere(np.triu(weights))
-                groups = pairs if len(pairs) <= len(involved) else [involved]
+            groups = map(sorted, heaviest_forest(weights)) if only_forest and len(involved) > 2 else [involved]
             candidates.update(tuple(ids[tile][group].tolist()) for group in groups)
         yield pa.record_batch({"doc_ids": pa.array(candidates - {()}, pa.list_(pa.int64()))})
 
