@@ -13,12 +13,12 @@ from embedmill.arrays import list_offsets, unpack_lists
 from embedmill.cluster import MAX_TASKS, checkpoint
 from embedmill.llm.gru import Gru, GruShape
 from embedmill.llm.lexicon import ENCODED_COLUMNS, SMOOTHING, Lexicon, build_lexicon, count_tokens
-from embedmill.llm.shuffles import lookup, map_groups
+from embedmill.llm.shuffles import join_side, lookup, map_groups
 from embedmill.llm.texts import text_or_empty, text_steps
 from embedmill.tasks import Batches, map_batches
 
 _SCORED_BYTES = 4 << 20
-_ROUND_GROWTH = 8
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Training:
     """The network's size, and how the one pass over the training texts is made.
 
     Each task learns from a shard of about `shard_tokens` tokens. The counts of at most `lexicon_tokens`
-    frequent tokens are sent to the tasks and all others are joined, so that number changes no result.
+    frequent tokens are sent to the tasks and all others are joined, so every count is exact.
     """
 
     shape: GruShape = GruShape()
@@ -54,9 +54,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every token of every row of `docs`; without rows the network stays untrained.
 
-    Documents are dealt into shards by a hash. Shards are taken in rounds of growing size: each trains
-    a copy of the current network, and the copies are averaged. Neither the order nor the partitioning
-    of the rows matters. A null text is just an end, and repeated rows all count.
+    Documents are dealt into shards by a hash. Shards are taken in waves of growing size: each trains
+    a copy of the current network, and the copies are averaged. The order and partitioning of distinct
+    rows do not matter. A null text is just an end, and repeated rows all count.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("rank"), text_or_empty())
     counts = count_tokens(texts, training.shape.symbols)
@@ -64,13 +64,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     shared_lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     shard_count = max(1, math.ceil(lexicon.total / training.shard_tokens))
-    shard = F.pmod("rank", F.lit(shard_count)).alias("shard")
-    encoded = checkpoint(_encode(texts, shared_lexicon).select(shard, "rank", "symbols"))
+    encoded = _deal(_encode(texts, shared_lexicon), shard_count, training.shard_tokens)
     network, first = Gru.from_frequencies(training.shape, lexicon.masses), 0
     while first < shard_count:
-        last = min(first * _ROUND_GROWTH, shard_count - 1)
+        last = min(first * _WAVE_GROWTH, shard_count - 1)
         shards = encoded.where(F.col("shard").between(first, last))
-        network, first = _train_round(network, shards, last - first + 1, training), last + 1
+        network, first = _train_wave(network, shards, last - first + 1, training), last + 1
     return LanguageModel(network, shared_lexicon, counts)
 
 
@@ -116,7 +115,16 @@ def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
     return map_batches(texts, encode, f"{others.toDDL()}, {ENCODED_COLUMNS}")
 
 
-def _train_round(network: Gru, shards: DataFrame, shard_count: int, training: Training) -> Gru:
+def _deal(encoded: DataFrame, shard_count: int, shard_tokens: int) -> DataFrame:
+    """Each row's `shard`, `rank` and `symbols`. Equal rows share a shard unless they would overfill it."""
+    stored = checkpoint(encoded.select("rank", "n_tokens", "symbols", F.monotonically_increasing_id().alias("row_no")))
+    overfills = (F.sum("n_tokens") - F.max("n_tokens") > shard_tokens).alias("overfills")
+    frequent = join_side(stored.groupBy("rank").agg(overfills).where("overfills"))
+    draw = F.when(F.col("overfills"), F.xxhash64("row_no")).otherwise(F.col("rank"))
+    return stored.join(frequent, "rank", "left").select(F.pmod(draw, shard_count).alias("shard"), "rank", "symbols")
+
+
+def _train_wave(network: Gru, shards: DataFrame, shard_count: int, training: Training) -> Gru:
     """The mean, weighted by tokens, of the copies of `network` that are trained on one shard each."""
 
     def train(batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from embedmill.llm import queries
+from embedmill.llm import language_model, queries
 from embedmill.llm.gru import END, Gru, GruShape
 from embedmill.llm.language_model import Training, score_documents, train_language_model
 from tests.compare import assert_same_rows, rows_of
@@ -100,6 +100,18 @@ def test_an_untrained_network_is_a_normalized_unigram_model(spark):
         assert row.base_score * 1.0001 < row.score < row.base_score
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark, monkeypatch):
+    sizes = []
+
+    def measure(network, shards, *_):
+        sizes.extend(count for _, count in rows_of(shards.groupBy("shard").count()))
+        return network
+
+    monkeypatch.setattr(language_model, "_train_wave", measure)
+    train_language_model(documents(spark, ["the same row"] * 2000, [None] * 2000), Training(shard_tokens=800))
+    assert sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
