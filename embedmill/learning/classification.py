@@ -123,7 +123,7 @@ def _discriminants(training: DataFrame, width: int) -> DataFrame:
 
 
 def _nearest_means(training: DataFrame, width: int) -> DataFrame:
-    """The model in which all labels are equally likely, and are round Gaussians of one size."""
+    """The model in which all labels are equally likely, and are spherical Gaussians of one size."""
     variance = F.sum(F.col("n_vectors") * F.col("mean_sq_distance")) / F.sum("n_vectors") / width
     means, found = measured_checkpoint(centroids(training, "label", "vector", width), variance=variance)
     precision = 1 / (found["variance"] or 1)
