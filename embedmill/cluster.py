@@ -76,7 +76,7 @@ def broadcast_if_small(rows: DataFrame, row_count: int, extra_bytes: int = 0) ->
 
 def broadcast_share(row_count: int, n_columns: int, extra_bytes: int = 0) -> float:
     """The size of such a table, as a multiple of the largest that may be broadcast."""
-    return (row_count * (_ROW_BYTES + _FIELD_BYTES * n_columns) + extra_bytes) / MAX_BROADCAST_BYTES
+    return (row_count * (_ROW_BYTES + _FIELD_BYTES * n_columns) + extra_bytes) / max(MAX_BROADCAST_BYTES, 1)
 
 
 def of_unknown_size(rows: DataFrame) -> DataFrame:
