@@ -23,6 +23,9 @@ from embedmill.llm.shuffles import join_side, lookup, map_groups, without_docume
 from embedmill.llm.texts import scramble, stretches, text_or_empty, text_steps
 from embedmill.tasks import Batches, map_batches, short_batches
 
+# Candidates' texts are shuffled into their groups in any case, so a broadcast of them saves little.
+_MAX_BROADCAST_TEXT_BYTES = 1 << 20
+
 
 def find_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -201,7 +204,7 @@ def _confirm(candidates: DataFrame, sets: DataFrame, texts: DataFrame, join: Cho
     members = numbered.select("group", F.explode("doc_ids").alias("doc_id"))
     needed = join_side(sets.select("doc_id", "text_hash").join(members.select("doc_id").distinct(), "doc_id"))
     needed_texts = texts.join(needed, ["doc_id", "text_hash"], "semi").select("doc_id", "text").distinct()
-    with_texts = lookup(members, needed_texts, "doc_id", salt="group")
+    with_texts = lookup(members, needed_texts, "doc_id", salt="group", max_broadcast_bytes=_MAX_BROADCAST_TEXT_BYTES)
     return map_groups(with_texts, "group", ["doc_id"], partial(_link_similar, join), "left long, right long")
 
 

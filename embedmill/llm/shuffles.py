@@ -28,20 +28,26 @@ def join_side(table: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
 
     `nested_bytes` is what a row holds in arrays and structs.
     """
-    table, is_small = _stored(table, nested_bytes)
-    return F.broadcast(table) if is_small else table.hint("merge")
+    table, size = _stored(table, nested_bytes)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str, salt: str, how: str = "inner", nested_bytes: Column | int = 0
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    salt: str,
+    how: str = "inner",
+    nested_bytes: Column | int = 0,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join `rows` to a `table` on a key of fixed size that may be very frequent among the rows.
 
     A small table is broadcast. Otherwise the rows of each frequent key are divided by their `salt`
     column, in proportion to their number, and the table's rows are repeated for each part.
     """
-    table, is_small = _stored(table, nested_bytes)
-    if is_small:
+    table, size = _stored(table, nested_bytes)
+    if size <= min(max_broadcast_bytes, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), on, how)
     parts = rows.groupBy(F.col(on).alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
     frequent = checkpoint(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_SALTED_KEYS))
@@ -92,8 +98,8 @@ def map_groups(
     return map_batches(dealt.sortWithinPartitions(key, *order), by_group, schema)
 
 
-def _stored(table: DataFrame, nested_bytes: Column | int) -> tuple[DataFrame, bool]:
+def _stored(table: DataFrame, nested_bytes: Column | int) -> tuple[DataFrame, int]:
     fixed_bytes = _ROW_BYTES + _FIELD_BYTES * len(table.columns)
     row_bytes = text_bytes(table, *table.columns) + nested_bytes + fixed_bytes
     table, measured = measured_checkpoint(table, size=F.sum(row_bytes))
-    return table, (measured["size"] or 0) <= MAX_BROADCAST_BYTES
+    return table, measured["size"] or 0
