@@ -94,7 +94,7 @@ def test_each_line_is_written_once_across_restarts(spark, tmp_path, feed, config
     found = [row[2:] for row in training_rows(files_in(output))]
     assert_same_rows(found, [("It runs!", f"g{number}", RUNS) for number in range(3)] * 60)
     assert_same_rows(read_quarantine(spark, quarantine), [(f"{n}.txt", 62, "bad") for n in range(3)])
-    with pytest.raises(ValueError, match="another max_seq_len"):
+    with pytest.raises(ValueError, match="another .*max_seq_len"):
         stream_text_to_tfrecords(spark, feed, output, replace(config, max_seq_len=9), quarantine)
 
 
