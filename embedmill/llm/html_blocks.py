@@ -1,6 +1,7 @@
 """Turn a page's markup into a well-nested stream of block tags and texts, however broken it is."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,11 +28,13 @@ _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor"
-    " sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies disqus footer gdpr header hidden masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond share"
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names that tell an element's topic or what stands beside it, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]+")
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -151,12 +154,18 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+", _DESCRIPTIVE_NAME.sub("", names))]
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is furniture by its tag or its names."""
-    values = dict(_ATTRIBUTE.findall(attributes))
-    names = " ".join(value for key, value in values.items() if key.lower() in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+", names) if word.isalpha()}
+    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
+    classes, ids, roles = (_name_words(values.get(key, "")) for key in ("class", "id", "role"))
+    words = {stem for word in classes + ids + roles if (stem := word.rstrip(string.digits)).isalpha()}
+    # Short numbers in a class, as in `col2`, tell a template's boxes apart. Long ones count its pages.
+    words |= {word for word in classes if not re.search(r"^[0-9]+$|[0-9]{3}", word)}
     if "hidden" in values or re.search(r"display:\s*none", values.get("style", "")):
         words.add("hidden")
     return ".".join([tag, *sorted(words)]), tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)

@@ -1,7 +1,9 @@
 """Pick a page's article out of the slots of a wrapper that matches the page."""
 
+import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from embedmill.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, Element, Text
 from embedmill.llm.wrappers import Term, part_label
@@ -11,6 +13,7 @@ from embedmill.llm.wrappers import Term, part_label
 MIN_PAGES = 3
 _MIN_PAGES_IF_REPEATED = 8
 
+_LANDMARKS = {"article", "main"}
 _PROSE_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Shares of a region's weight from which one part is taken for the article, without and with the title.
 _DOMINANT_SHARE = 0.6
@@ -20,6 +23,19 @@ _RECORD_DISCOUNT = 0.25
 _MENU_LINK_SHARE = 0.75
 _MIN_DATA_SHARE = 0.25
 
+_BOX_TAGS = {"div", "section"}
+# Words in a header's name that make it the article's and not the site's.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Captions with which a box says that it is no part of the article.
+_INSERT_CAPTION = re.compile(
+    r"[\W\d]*(?:ads?|advert(?:isement)?s?|sponsored(?: content| links)?|(?:reader |user )?comments?|replies"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
+# A box holds stock texts if they are new this much less often than the article's.
+_STOCK_NOVELTY = 1 / 3
+_MAX_BYLINE_CHARS = 40
+
 
 @dataclass(slots=True)
 class _Region:
@@ -43,29 +59,32 @@ class _Region:
 def main_text(page: Element, wrapper: Term) -> str:
     """The blocks of the region that holds the page's data, one per line.
 
-    Furniture is left out, and so are the template's constants and slots of links. But if those are
-    most of the region, the host's pages are more likely copies of one article, and they stay.
+    Furniture and inserted boxes are left out, and so are the template's constants and slots of links.
+    But if the last two are most of the region, the host's pages are more likely copies of one article,
+    and they stay.
     """
-    whole = _match(page, wrapper, in_group=False, in_article=False)
+    whole = _match(page, wrapper, in_group=False, landmark=None)
     _weigh(whole)
     _drop_furniture(whole, whole.weight)
     _summarize(whole)
-    blocks = _blocks(_main_region(whole))
+    region = _main_region(whole)
+    _drop_inserts(region, max((block.term.novelty for block in _blocks(region)), default=0), region.weight)
+    blocks = _blocks(region)
     data = [block.text for block in blocks if not block.is_template]
     everything = [block.text for block in blocks]
     return "\n".join(data if sum(map(len, data)) >= _MIN_DATA_SHARE * sum(map(len, everything)) else everything)
 
 
-def _match(element: Element, term: Term, in_group: bool, in_article: bool) -> _Region:
-    region = _Region(element.tag, term, is_furniture=_is_furniture(element, in_article))
-    in_group, in_article = in_group or term.is_repeated, in_article or element.tag == "article"
+def _match(element: Element, term: Term, in_group: bool, landmark: str | None) -> _Region:
+    region = _Region(element.tag, term, is_furniture=_is_furniture(element, landmark))
+    in_group, landmark = in_group or term.is_repeated, element.tag if element.tag in _LANDMARKS else landmark
     for child in element.children:
         part = term.parts[part_label(child)]
         if isinstance(child, Text):
             is_template = _is_constant(child, part, in_group) or element.tag not in HEADINGS and _is_link(child, part)
             region.parts.append(_Region(child.label, part, text=child.content, is_template=is_template))
         else:
-            region.parts.append(_match(child, part, in_group, in_article))
+            region.parts.append(_match(child, part, in_group, landmark))
     return region
 
 
@@ -78,11 +97,13 @@ def _is_link(text: Text, slot: Term) -> bool:
     return slot.link_chars > _MENU_LINK_SHARE * slot.chars and 2 * text.link_chars > len(text.content)
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
+def _is_furniture(element: Element, landmark: str | None) -> bool:
     """An article's own header belongs to it, and an article within it is a reader's comment."""
-    if in_article and element.is_furniture:
-        return set(element.label.split(".")) & (FURNITURE_TAGS | FURNITURE_WORDS) != {"header"}
-    return element.is_furniture or in_article and element.tag == "article"
+    if not element.is_furniture:
+        return element.tag == landmark == "article"
+    words = set(element.label.split("."))
+    is_header = words & (FURNITURE_TAGS | FURNITURE_WORDS) == {"header"}
+    return not (is_header and (landmark or words & _ARTICLE_WORDS))
 
 
 def _weigh(whole: _Region) -> None:
@@ -95,7 +116,7 @@ def _weigh(whole: _Region) -> None:
 
 
 def _summarize(region: _Region) -> None:
-    region.weight, region.has_title, region.has_landmark = 0, False, region.tag in ("article", "main")
+    region.weight, region.has_title, region.has_landmark = 0, False, region.tag in _LANDMARKS
     is_box = False
     for part in region.parts:
         if not part.text:
@@ -110,15 +131,53 @@ def _summarize(region: _Region) -> None:
 
 
 def _drop_furniture(region: _Region, page_weight: float) -> None:
-    """What has the title and most of the data is only named like furniture, as in `has-sidebar`."""
-    region.parts = [
-        part for part in region.parts if not part.is_furniture or part.has_title and 2 * part.weight > page_weight
-    ]
+    region.parts = [part for part in region.parts if not part.is_furniture or _is_frame(part, page_weight)]
     for part in region.parts:
         if part.parts:
             _drop_furniture(part, page_weight)
 
 
+def _is_frame(part: _Region, page_weight: float) -> bool:
+    """Whether something that is named like furniture encloses the article, as a form around a page does."""
+    is_page_form = part.tag == "form" and any(inner.is_furniture or inner.has_landmark for inner in part.parts)
+    return (part.has_title or is_page_form) and 2 * part.weight > page_weight
+
+
+def _drop_inserts(region: _Region, novelty: float, weight: float) -> None:
+    """Take adverts, notices and comments out of an article of the given `novelty` and `weight`.
+
+    Their names say nothing, so they are known by a caption or by what the host's pages have in them.
+    """
+
+    def is_insert(box: _Region) -> bool:
+        blocks = _blocks(box)
+        if box.tag not in _BOX_TAGS or box.has_title or not blocks:
+            return False
+        if _INSERT_CAPTION.fullmatch(blocks[0].text) and box.weight <= (1 - _TITLED_SHARE) * weight:
+            return True
+        is_stock = all(block.term.novelty < _STOCK_NOVELTY * novelty for block in blocks)
+        return 2 * box.weight < weight and (is_stock or box is region.parts[-1] and _is_thread(box))
+
+    region.parts = [part for part in region.parts if not is_insert(part)]
+    for part in region.parts:
+        if part.tag not in _PROSE_TAGS:
+            _drop_inserts(part, novelty, weight)
+
+
+def _is_thread(box: _Region) -> bool:
+    """Whether a box, apart from headings, is a repeated group of texts that each begin with a byline."""
+
+    def is_signed(record: _Region) -> bool:
+        blocks = _blocks(record)
+        if record.tag != "div" or not record.term.is_repeated or len(blocks) < 2:
+            return False
+        has_own_slot = record.parts[0].tag not in HEADINGS and blocks[0].term is not blocks[1].term
+        return has_own_slot and len(blocks[0].text) <= _MAX_BYLINE_CHARS
+
+    records = [part for part in box.parts if part.tag not in HEADINGS]
+    return bool(records) and all(map(is_signed, records))
+
+
 def _main_region(region: _Region) -> _Region:
     """Descend while one part has the title and a body, or is marked as the article, or dominates."""
     while region.tag != "article":
@@ -136,9 +195,17 @@ def _main_region(region: _Region) -> _Region:
             choices = [part for part in single if part.weight > _DOMINANT_SHARE * region.weight]
         if not choices:
             break
-        region = choices[0]
+        region = _with_title(choices[0], region)
     return region
 
 
+def _with_title(chosen: _Region, parent: _Region) -> _Region:
+    """An article that has no title takes the one that stands right before it."""
+    for before, part in pairwise(parent.parts):
+        if part is chosen and part.tag == "article" and before.tag == "h1" and before.has_title and not part.has_title:
+            return replace(part, parts=[before, *part.parts], has_title=True)
+    return chosen
+
+
 def _blocks(region: _Region) -> list[_Region]:
     return [region] if region.text else [block for part in region.parts for block in _blocks(part)]

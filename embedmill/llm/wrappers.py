@@ -16,11 +16,14 @@ import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import xxhash
+
 from embedmill.llm.html_blocks import Element, Text
 
 # Without a class or id, these say nothing by themselves and are told apart by how they begin.
 _GENERIC_LABELS = {"div", "section", "table", "td", "tr"}
 _LOOKAHEAD = 2
+_SKETCH_SIZE = 32
 
 
 def part_label(node: Element | Text, lookahead: int = _LOOKAHEAD) -> str:
@@ -35,7 +38,7 @@ class Term:
     """A pair of tags around a sequence of `parts`, or else a text slot with what was seen in it.
 
     `loops` are the first and last labels of repeated groups. `constants` are the texts that all of
-    the slot's `pages` have in it.
+    the slot's `pages` have in it, and `least_hashes` is a sketch of how many different texts they have.
     """
 
     parts: dict[str, "Term"] = field(default_factory=dict)
@@ -47,6 +50,15 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     constants: set[str] = field(default_factory=set)
+    least_hashes: list[int] = field(default_factory=list)
+
+    @property
+    def novelty(self) -> float:
+        """About what share of the slot's pages bring a new text; low where a few adverts take turns."""
+        distinct = len(self.least_hashes)
+        if distinct == _SKETCH_SIZE:
+            distinct = (_SKETCH_SIZE - 1) * 2**32 / self.least_hashes[-1]
+        return min(1, distinct / self.pages)
 
     @classmethod
     def of(cls, *pages: Element) -> "Term":
@@ -62,6 +74,7 @@ class Term:
         for slot, texts in slots.values():
             contents = [text.content for text in texts]
             slot._add_texts(1, sum(map(len, contents)), sum(text.link_chars for text in texts), contents)
+            slot._add_hashes(xxhash.xxh32_intdigest(content.encode()) for content in contents)
         return gained
 
     def merge(self, other: "Term") -> int:
@@ -71,6 +84,7 @@ class Term:
             self._step(self.order.index(last) + 1, first)
         if other.pages:
             self._add_texts(other.pages, other.chars, other.link_chars, other.constants)
+            self._add_hashes(other.least_hashes)
         for label, theirs in other.parts.items():
             ours = self.parts[label]
             ours.is_optional |= theirs.is_optional
@@ -159,6 +173,9 @@ class Term:
         self.constants = self.constants.intersection(contents) if self.pages else set(contents)
         self.pages, self.chars, self.link_chars = self.pages + pages, self.chars + chars, self.link_chars + link_chars
 
+    def _add_hashes(self, hashes: Iterable[int]) -> None:
+        self.least_hashes = sorted({*self.least_hashes, *hashes})[:_SKETCH_SIZE]
+
     def _write(self, label: str, may_be_skipped: bool) -> str:
         part = self.parts[label]
         if label == Text.label:

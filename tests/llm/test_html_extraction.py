@@ -29,6 +29,17 @@ LAYOUTS = {
     "untitled": """<div class=a>{menu}</div><div class=b><p>{title}</p>{body}</div><div class=c>{noise}</div>
         <div class=d><div><h4>Reader {n}</h4><p>{comment}</p></div><div><h4>Guest</h4><p>{comment}</p></div></div>""",
     "table": """<table><tr><td><ul>{menu}</ul><td><h2>{title}</h2>{body}<td>{noise}</table>""",
+    "numbered": """<div class=c1>{menu}</div><div class=c2><p>{title}</p>{body}</div><div class=c3><p>{noise}</div>""",
+    "form": """<form><div class=menu>{menu}</div><div><h2>{title}</h2>{body}</div><div id=footer2>{noise}</form>""",
+    "blog": """<div class="page with-sidebar"><div class="post post{n}000 category-social tag-cookies">
+        <div class="entry-header"><h1>{title}</h1></div><div class="entry-content">{body}</div>
+        <div class=ad300>{noise}</div></div></div>""",
+    "main": """<header>{noise}</header><main><header><h1>{title}</h1></header>{body}</main>""",
+    "outer-title": """<main><h1>{title}</h1><article>{body}</article><p>{noise}</p></main>""",
+    "inserts": """<article><h1>{title}</h1><div class=k>{stock}</div>
+        <div class=q><small>Advertisement</small><p>{noise}</p></div>{body}
+        <section><h2>{n} Comments</h2><p>{noise}</p></section>
+        <div class=y><div><b>Reader {n}</b><p>{comment}</p></div><div><b>Guest</b><p>{noise}</p></div></div>""",
 }
 SCRAPS = [*"<p> </p> <a> </a> <li> <td> <div> </div> <h1> <h2> </i> < x &".split(), "<i class=ad>"]
 
@@ -41,7 +52,7 @@ def page(layout, n):
     title, *paragraphs = article(n)
     menu = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(f"menu{n}", 3 + n % 3).split())
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    parts = {"noise": prose(f"noise{n}", 8), "comment": prose(f"comment{n}", 60)}
+    parts = {"noise": prose(f"noise{n}", 8), "comment": prose(f"comment{n}", 60), "stock": prose(n % 3, 9)}
     return LAYOUTS[layout].format(n=n, title=title, menu=menu, body=body, **parts)
 
 
@@ -129,6 +140,24 @@ def test_a_very_short_article_is_found_where_the_hosts_others_are():
     assert main_text(short, wrapper) == f"{article(0)[0]}\nSoon."
 
 
+def test_an_articles_own_boxes_stay():
+    def blocks(n):
+        return [prose(f"{n}.{k}", size) for k, size in enumerate([5, 200, 9, 2, 30, 2, 30])]
+
+    layout = """<article><h1>{}</h1><p>{}</p><div class=quote>{}</div>
+        <div><div class=part><h2>{}</h2><p>{}</p></div><div class=part><h2>{}</h2><p>{}</p></div></div></article>"""
+    parsed = [parse_page(layout.format(*blocks(n))) for n in [*range(12), *[0] * 100]]
+    assert main_text(parsed[0], Term.of(*parsed)) == "\n".join(blocks(0))
+
+
+def test_a_slots_novelty_does_not_depend_on_how_pages_are_divided():
+    parsed = [parse_page(f"<h1>{n}</h1><p>{n % 200}</p>") for n in range(2000)]
+    whole, merged = Term.of(*parsed), Term.of(*parsed[700:])
+    merged.merge(Term.from_bytes(Term.of(*parsed[:700]).to_bytes()))
+    assert merged == whole
+    assert [whole.parts[tag].parts["#text"].novelty for tag in ("h1", "p")] == pytest.approx([1, 0.1], rel=0.4)
+
+
 def test_copies_odd_rows_and_a_host_without_a_template(spark):
     text, long = "\n".join(article(1)), prose(1, 50)
     names = sorted({word.strip(".") for word in prose(2, 2 * MAX_TERMS).split()})
