@@ -1,8 +1,9 @@
 """Remove boilerplate lines by mining their templates, as log parsers do (He et al., 2017).
 
 A tree of fixed depth sorts lines into leaves by their token count and leading tokens. Within a leaf,
-tokens that many lines have in the same place are constant and the others are variable fields. A log
-parser settles this line by line; here it is settled by counts, so the order of rows plays no part.
+tokens that many lines have in the same place are constant and the others are variable fields. A rare
+variant then joins the frequent template that it resembles. A log parser settles this line by line; here
+it is settled by counts, so the order of rows plays no part.
 """
 
 from dataclasses import dataclass
@@ -72,12 +73,13 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("n_lines"), F.first("leaf").alias("leaf"), F.first("masked").alias("masked")
     )
     generalized = checkpoint(_generalize(checkpoint(shapes), tree))
+    frequent = checkpoint(_frequent_templates(generalized, tree))
     places = lines.select("document", "line_no", "shape")
-    places = lookup(places, generalized.select("shape", "template_id"), "shape", salt="document")
+    places = lookup(places, _assign_templates(generalized, frequent, tree), "shape", salt="document")
     usage = places.groupBy("template_id").agg(
         F.count_distinct("document").alias("n_documents"), F.min("document.doc_id").alias("first_doc_id")
     )
-    spellings = generalized.select("template_id", "template").distinct()
+    spellings = frequent.select("template_id", "template").hint("merge")
     return places, usage.where(F.col("n_documents") >= tree.min_documents).join(spellings, "template_id")
 
 
@@ -107,7 +109,8 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A token's support is the number of lines in the leaf that have it in the same place. The line's
     best-supported tokens, as many as `similarity` asks for, set the level of its template; tokens
-    with less than half of that support are variable. So one leaf can hold several templates.
+    with less than half of that support are variable. So one leaf can hold several templates. The
+    `anchor` is the line's least supported constant field, which best tells it from those others.
     """
     fields = shapes.select("shape", "leaf", "n_lines", F.posexplode(F.split("masked", " ")))
     fields = fields.select("shape", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
@@ -117,14 +120,55 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     supports = lookup(fields, common, "field", salt="shape", how="left")
     supports = supports.groupBy("shape").agg(in_order["support"].alias("supports"))
 
-    needed = F.ceil(F.round(F.size("supports") * tree.similarity, 6)).cast("int")
+    needed = _needed("supports", tree)
     levelled = supports.withColumn("level", F.element_at(F.sort_array("supports", asc=False), needed))
     tokens = F.zip_with(
         F.split("masked", " "),
         "supports",
         lambda token, support: F.when(2 * support >= F.col("level"), token).otherwise(WILDCARD),
     )
-    templates = levelled.where(F.col("level") > 0).join(shapes, "shape").select("shape", tokens.alias("tokens"))
+    templates = levelled.where(F.col("level") > 0).join(shapes, "shape").withColumn("tokens", tokens)
     templates = templates.where(F.exists("tokens", lambda token: token != WILDCARD))
-    template = F.array_join("tokens", " ")
-    return templates.select("shape", template.alias("template"), F.xxhash64(template).alias("template_id"))
+
+    def if_constant(token: Column, pos: Column) -> Column:
+        field = F.xxhash64("leaf", pos, token).alias("field")
+        return F.when(token != WILDCARD, F.struct(F.get("supports", pos), field))
+
+    anchor = F.array_min(F.transform("tokens", if_constant))["field"].alias("anchor")
+    template = F.array_join("tokens", " ").alias("template")
+    templates = templates.select("shape", "leaf", "n_lines", anchor, template)
+    return templates.withColumn("template_id", F.xxhash64("template"))
+
+
+def _frequent_templates(generalized: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The templates that have enough lines to recur."""
+    templates = generalized.groupBy("template_id").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("leaf").alias("leaf"), F.first("template").alias("template")
+    )
+    return templates.where(F.col("n_lines") >= tree.min_documents)
+
+
+def _assign_templates(generalized: DataFrame, frequent: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `template_id` of each `shape` that has a frequent template or is a variant of one.
+
+    A variant is compared only with the commonest template that has its anchor, so the work is linear
+    however many templates a leaf holds. It joins if the share `similarity` of its tokens agrees.
+    """
+    fields = frequent.select("template_id", "leaf", "n_lines", F.posexplode(F.split("template", " ")))
+    commonest = F.max(F.struct("n_lines", "template_id"))["template_id"].alias("leader_id")
+    leaders = fields.groupBy(F.xxhash64("leaf", "pos", "col").alias("anchor")).agg(commonest)
+    known = frequent.select("template_id", F.col("template_id").alias("own_id"))
+    shapes = lookup(generalized, known, "template_id", salt="shape", how="left")
+    shapes = lookup(shapes, leaders, "anchor", salt="shape", how="left")
+    shapes = shapes.select("shape", "template", F.coalesce("own_id", "leader_id").alias("template_id"))
+
+    spellings = frequent.select("template_id", F.col("template").alias("leader"))
+    paired = lookup(shapes, spellings, "template_id", salt="shape")
+    agreement = F.zip_with(F.split("template", " "), F.split("leader", " "), lambda own, other: own == other)
+    agreeing = F.size(F.filter(agreement, lambda agrees: agrees))
+    return paired.where(agreeing >= _needed(agreement, tree)).select("shape", "template_id")
+
+
+def _needed(tokens: Column | str, tree: TemplateTree) -> Column:
+    """How many of a line's tokens make the share `similarity`."""
+    return F.ceil(F.round(F.size(tokens) * tree.similarity, 6)).cast("int")

@@ -1,7 +1,7 @@
 from embedmill.llm import queries
 from embedmill.llm.line_templates import drop_template_lines, recurring_templates
 from tests.compare import assert_same_rows, plan_nodes, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_words_replaced
 
 
 def name(n):
@@ -43,6 +43,17 @@ def test_recurring_lines_go_and_all_else_stays(spark, either_join):
     assert_same_rows(result.select("doc_id", "text", "n_dropped_lines"), expected)
 
 
+def test_rare_variants_join_the_template_that_they_resemble(spark, either_join):
+    # Both notices lie in one leaf, and every variant differs from its notice in another place.
+    common, rarer = (f"Please note {prose(seed, 18)}" for seed in ("common", "rarer"))
+    variants = [with_words_replaced(notice, [n], name(n)) for notice in (common, rarer) for n in range(2, 8)]
+    too_different = with_words_replaced(common, range(2, 9))
+    docs = documents(spark, [*variants, too_different, *[common] * 15, *[rarer] * 10])
+    assert_same_rows(recurring_templates(docs), [(common, 21, 0), (rarer, 16, 6)])
+    left = drop_template_lines(docs).where("text != ''").select("doc_id", "text")
+    assert_same_rows(left, [(0, variants[0]), (6, variants[6]), (12, too_different)])
+
+
 def test_the_first_of_many_copies_keeps_its_text(spark):
     text, other, ids = prose(1, 20), prose(2, 20), [None, 3, 3, *range(4, 14)]
     docs = documents(spark, [text] * len(ids) + [other] * 12, ids + [99] * 12)
