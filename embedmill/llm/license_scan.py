@@ -36,10 +36,16 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# How notices and licence texts begin. A copyright claim on the same line ends there.
+_LICENCE_OPENING = (
+    r"(?<=[.,;|] )(?:this work is )?(?:licen[cs]ed|released|distributed) under|spdx-license-identifier"
+    r"|permission (?:is hereby|to use)|redistribution and use|this program is free|this source code form"
+)
 # A lower-case line that claims a copyright, as opposed to a wrapped line that starts with the word.
 _COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}\n©(]*+"
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*+[0-9]{4}).*+"
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*+[0-9]{4})"
+    rf".*?(?=$|{_LICENCE_OPENING})"
     r"(?:(\n)[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
 )
 
@@ -49,7 +55,7 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Case, punctuation, white space, copyright lines and `EQUIVALENT_SPELLINGS` do not matter; any other
     difference does. A document's entire text is looked up, and so is each entire paragraph and line,
-    which finds headers and one-line notices. Only digests are joined.
+    which finds headers and one-line notices, also after a copyright claim. Only digests are joined.
 
     Returns one row per match: `doc_id`, `license_id`, `scope` ('text', 'paragraph' or 'line') and
     `position`, the number of that paragraph or line from 0. A text without letters or digits matches

@@ -32,6 +32,18 @@ def test_headers_and_notices_are_found_within_long_texts(spark):
     )
 
 
+def test_a_licence_on_the_same_line_as_a_copyright_claim(spark):
+    texts = [
+        "// Copyright (c) 2021 Nobody Ltd. All rights reserved. Licensed under the MIT License.",
+        "/*! (c) 2019 A. Nobody | Released under CC BY-SA 4.0 */",
+        " ".join(f"Copyright 2004 The Nobody Project {BSD_3_CLAUSE}".split()),
+        "Copyright 2021 A. Nobody. Not licensed under the MIT License.",
+        f"Copyright 2021 {prose(1, 200_000)}",
+    ]
+    found = find_licenses(documents(spark, texts), builtin_catalogue(spark)).select("doc_id", "license_id")
+    assert_same_rows(found.distinct(), [(0, "MIT"), (1, "CC-BY-SA-4.0"), (2, "BSD-3-Clause")])
+
+
 def test_odd_rows_and_a_catalogue_of_ones_own(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Do as you\nplease.")
     (tmp_path / "Blank.txt").write_text("...")
