@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import checkpoint
+from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.llm.shuffles import document_key, join_side, lookup
 
 WILDCARD = "<*>"
@@ -25,13 +25,15 @@ class TemplateTree:
 
     Tokens with a digit are always variable. A line has a template if the share `similarity` of its
     tokens agrees with other lines of its leaf. A template recurs if `min_documents` documents have
-    it. Lines of fewer than `min_tokens` tokens, or of numbers only, recur by chance and are left alone.
+    it. Lines of up to `short_tokens` tokens also recur by chance, so they must be in `chance_factor` times
+    as many documents as the frequencies of their words predict. Lines of numbers only are left alone.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 10
-    min_tokens: int = 3
+    short_tokens: int = 2
+    chance_factor: float = 5
 
 
 def drop_template_lines(
@@ -68,7 +70,8 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines that have a template, and the templates that recur."""
-    lines = checkpoint(_lines_in_busy_leaves(docs, tree))
+    index = _index_lines(docs, tree)
+    lines = checkpoint(_lines_in_busy_leaves(docs, index, tree))
     shapes = lines.groupBy("shape").agg(
         F.count("*").alias("n_lines"), F.first("leaf").alias("leaf"), F.first("masked").alias("masked")
     )
@@ -80,26 +83,64 @@ def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
         F.count_distinct("document").alias("n_documents"), F.min("document.doc_id").alias("first_doc_id")
     )
     spellings = frequent.select("template_id", "template").hint("merge")
-    return places, usage.where(F.col("n_documents") >= tree.min_documents).join(spellings, "template_id")
+    templates = usage.where(F.col("n_documents") >= tree.min_documents).join(spellings, "template_id")
+    return places, _beyond_chance(templates, docs, index, tree)
 
 
-def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Lines with their numbers `masked`. A leaf of few lines cannot hold a recurring template."""
-    tokens = F.col("tokens")
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
+def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = (
         docs.select(document_key(docs).alias("document"), F.split("text", "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "line"))
-        .select("document", "line_no", F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("tokens"))
+        .select("document", "line_no", _tokens("line").alias("tokens"))
     )
-    leaf = F.xxhash64(F.size(tokens), _mask_numbers(F.slice(tokens, 1, tree.leading_tokens)))
-    lines = lines.withColumn("leaf", leaf)
-    sizes = lines.groupBy("leaf").agg(F.count_if(F.size(tokens) >= tree.min_tokens).alias("n_lines"))
-    busy = sizes.where(F.col("n_lines") >= tree.min_documents).select("leaf")
-    masked = F.array_join(_mask_numbers(tokens), " ").alias("masked")
-    lines = lookup(lines, busy, "leaf", salt="document").select("document", "line_no", "leaf", masked)
+    leaf = F.xxhash64(F.size("tokens"), _mask_numbers(F.slice("tokens", 1, tree.leading_tokens)))
+    return lines.withColumn("leaf", leaf)
+
+
+def _index_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that are not blank, with `n_tokens` in place of their text."""
+    index = checkpoint(_lines(docs, tree).withColumn("n_tokens", F.size("tokens")).drop("tokens"))
+    return index.where(F.col("n_tokens") > 0)
+
+
+def _lines_in_busy_leaves(docs: DataFrame, index: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Lines with their numbers `masked`. A leaf of few lines cannot hold a recurring template."""
+    busy = index.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
+    masked = F.array_join(_mask_numbers(F.col("tokens")), " ").alias("masked")
+    lines = lookup(_lines(docs, tree), busy, "leaf", salt="document").select("document", "line_no", "leaf", masked)
     return lines.withColumn("shape", F.xxhash64("masked"))
 
 
+def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `templates` less the short ones that lines of randomly drawn words would give about as often."""
+    templates = templates.withColumn("n_tokens", F.size(F.split("template", " ")))
+    is_short = F.col("n_tokens") <= tree.short_tokens
+    templates, found = measured_checkpoint(templates, short=F.count_if(is_short))
+    if not found["short"]:
+        return templates
+    spellings = docs.select(F.explode_outer(_tokens("text")).alias("token")).dropna().groupBy("token").count()
+    words = spellings.groupBy(_word("token")).agg(F.sum("count").alias("uses"))
+    words, corpus = measured_checkpoint(words, tokens=F.sum("uses"))
+
+    fields = templates.where(is_short).withColumn("token", F.explode(F.split("template", " ")))
+    constants = fields.where(F.col("token") != WILDCARD).select("*", _word("token")).join(words.hint("merge"), "word")
+    chances = constants.groupBy(templates.columns).agg(F.product(F.col("uses") / corpus["tokens"]).alias("chance"))
+    draws = F.broadcast(index.where(is_short).groupBy("n_tokens").count())
+    is_boilerplate = F.col("n_documents") >= tree.chance_factor * F.col("chance") * F.col("count")
+    short = chances.join(draws, "n_tokens").where(is_boilerplate).select(templates.columns)
+    return templates.where(~is_short).union(short)
+
+
+def _word(token: str) -> Column:
+    """A hash that ignores case and punctuation, as these tell a token's place in its sentence."""
+    letters = F.regexp_replace(F.lower(token), r"[^\p{L}\p{M}\p{N}]+", "")
+    return F.xxhash64(F.when(letters != "", letters).otherwise(F.col(token))).alias("word")
+
+
 def _mask_numbers(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
 

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 from embedmill.llm import queries
 from embedmill.llm.line_templates import drop_template_lines, recurring_templates
 from tests.compare import assert_same_rows, plan_nodes, rows_of
@@ -15,7 +18,7 @@ def page(n):
 
 
 def without_boilerplate(text):
-    return "\n".join(line for line in text.split("\n") if not line.startswith(("Page", "Posted", "Share")))
+    return "\n".join(line for line in text.split("\n") if not line.startswith(("Page", "Posted", "Yes.", "Share")))
 
 
 def test_variable_fields_are_generalized(spark):
@@ -26,6 +29,7 @@ def test_variable_fields_are_generalized(spark):
             ("Posted by <*> in the <*> forum today", 20, 1),
             ("Posted by <*> and nobody else but <*>", 20, 0),
             ("Share this with your friends", 40, 0),
+            ("Yes.", 40, 0),
         ],
     )
 
@@ -38,11 +42,18 @@ def test_recurring_lines_go_and_all_else_stays(spark, either_join):
     result = drop_template_lines(docs, keep_first=False)
     assert result.columns == [*docs.columns, "n_dropped_lines"]
     cleaned = [text and without_boilerplate(text) for text in texts]
-    dropped = [3] * 40 + [0] * (len(texts) - 41) + [1]
+    dropped = [4] * 40 + [0] * (len(texts) - 41) + [1]
     expected = list(zip(range(len(texts)), cleaned, dropped))
     assert_same_rows(result.select("doc_id", "text", "n_dropped_lines"), expected)
 
 
+def test_short_lines_go_unless_their_words_are_common_enough_to_explain_them(spark, either_join):
+    bodies = [f"{prose(n, 30).replace(' ', ' the ')}\nThe.\n\n{n}" for n in range(12)]
+    texts = [f"Advertisement\n{body}\nRead more\n-----\nPage {n}" for n, body in enumerate(bodies)]
+    result = drop_template_lines(documents(spark, texts)).select("doc_id", "text")
+    assert_same_rows(result, list(enumerate([texts[0], *bodies[1:]])))
+
+
 def test_rare_variants_join_the_template_that_they_resemble(spark, either_join):
     # Both notices lie in one leaf, and every variant differs from its notice in another place.
     common, rarer = (f"Please note {prose(seed, 18)}" for seed in ("common", "rarer"))
@@ -67,13 +78,24 @@ def test_the_boilerplate_of_the_given_documents(spark, corpus_dir):
     for doc_id, text in texts.items():
         for line in (text or "").split("\n"):
             owners.setdefault(line, set()).add(doc_id)
+
+    def words(text):
+        return ["".join(filter(str.isalnum, token.lower())) or token for token in text.split()]
+
+    lines = [words(line) for text in texts.values() for line in (text or "").split("\n")]
+    uses, lengths = Counter(word for line in lines for word in line), Counter(map(len, lines))
+
+    def is_chance(line):
+        expected = lengths[len(line.split())] * math.prod(uses[word] / uses.total() for word in words(line))
+        return len(line.split()) < 3 and len(owners[line]) < 5 * expected
+
     result = queries.deduplicate_lines(spark, corpus_dir)
     assert not [node for node in plan_nodes(result) if "Python" in node or "Arrow" in node]
     found, lost_lines = rows_of(result), 0
     assert len(found) == len(texts)
     for doc_id, text, _ in found:
         kept = (text or "").split("\n")
-        frequent = [line for line in kept if len(line.split()) >= 3 and len(owners[line]) >= 10]
+        frequent = [line for line in kept if line.strip() and len(owners[line]) >= 10 and not is_chance(line)]
         assert all(doc_id == min(owners[line]) for line in frequent)
         lost_lines += sum(len(owners[line]) == 1 for line in set((texts[doc_id] or "").split("\n")) - set(kept))
     assert lost_lines <= len(owners) / 500
