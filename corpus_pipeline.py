@@ -4,13 +4,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 `labels` and `benchmark` tables. All stages but the last return the columns that they were given.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embedmill.cluster import new_folder
 from embedmill.llm.byte_bpe import BytePairCodec, encode_documents
 from embedmill.llm.decontamination import find_contamination
-from embedmill.llm.line_templates import drop_template_lines
+from embedmill.llm.line_templates import drop_repeated_passages, drop_template_lines
 from embedmill.llm.near_duplicates import drop_near_duplicates
 from embedmill.llm.quality_classifier import classify_quality
 from embedmill.llm.queries import read_table
@@ -26,15 +29,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that had nothing else. `n_chars` follows the text."""
-    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    cleaned = drop_template_lines(packed).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select([changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+    return _without_lines(docs, partial(drop_template_lines, passages=False))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of exact and near copies, then one copy of each passage that these share.
+
+    Passages go last, as a near copy without them no longer resembles its original. Texts without words all stay.
+    """
+    return _without_lines(drop_near_duplicates(docs), drop_repeated_passages)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +53,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", n_tokens, "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _without_lines(docs: DataFrame, drop_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    cleaned = drop_lines(packed).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select([changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("line_dedup", deduplicate_lines),

@@ -4,6 +4,8 @@ A tree of fixed depth sorts lines into leaves by their token count and leading t
 tokens that many lines have in the same place are constant and the others are variable fields. A rare
 variant then joins the frequent template that it resembles. A log parser settles this line by line; here
 it is settled by counts, so the order of rows plays no part.
+
+A long line needs less evidence: it is a copied passage once a few texts have it word for word.
 """
 
 from dataclasses import dataclass
@@ -26,7 +28,10 @@ class TemplateTree:
     Tokens with a digit are always variable. A line has a template if the share `similarity` of its
     tokens agrees with other lines of its leaf. A template recurs if `min_documents` documents have
     it. Lines of up to `short_tokens` tokens also recur by chance, so they must be in `chance_factor` times
-    as many documents as the frequencies of their words predict. Lines of numbers only are left alone.
+    as many documents as the frequencies of their words predict. Numbers alone make no template.
+
+    A line of over `passage_tokens` tokens is a passage if two different texts have it word for word.
+    Shorter lines need more texts in proportion, until they need as many as a template does.
     """
 
     leading_tokens: int = 2
@@ -34,20 +39,49 @@ class TemplateTree:
     min_documents: int = 10
     short_tokens: int = 2
     chance_factor: float = 5
+    passage_tokens: int = 50
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, passages: bool = True
 ) -> DataFrame:
-    """Every row of `docs` with the lines of recurring templates removed from its `text`.
+    """Every row of `docs` with the lines of recurring templates, and repeated `passages`, removed from its `text`.
 
     With `keep_first`, the document with the smallest `doc_id` keeps its lines of a template, so a
     much-copied text survives once. Other columns pass through, and `n_dropped_lines` is added or
     replaced. A null text stays null. Copies of a row count as one document and all get its result; a
     row without a `doc_id` is never the first.
     """
-    lines, templates = _mine(docs, tree)
-    recurring = lookup(lines, templates.select("template_id", "first_doc_id"), "template_id", salt="document")
+    index = _index_lines(docs, tree)
+    recurring = _occurrences(*_mine(docs, index, tree), "template_id")
+    if passages:
+        recurring = recurring.union(_occurrences(index, _passages(index, tree), "wording"))
+    return _drop_lines(docs, recurring, keep_first)
+
+
+def drop_repeated_passages(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+    """Like `drop_template_lines`, but for passages alone."""
+    index = _index_lines(docs, tree)
+    return _drop_lines(docs, _occurrences(index, _passages(index, tree), "wording"), keep_first)
+
+
+def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """What `drop_template_lines` removes: each `template` or passage, its `n_documents` and its `first_doc_id`."""
+    index = _index_lines(docs, tree)
+    places, templates = _mine(docs, index, tree)
+    copied = lookup(_lines(docs, tree), _passages(index, tree), "wording", salt="document")
+    copied = copied.join(_occurrences(places, templates, "template_id"), ["document", "line_no"], "anti")
+    passages = copied.groupBy(F.array_join("tokens", " ").alias("template"), "first_doc_id")
+    passages = passages.agg(F.count_distinct("document").alias("n_documents"))
+    return templates.select("template", "n_documents", "first_doc_id").unionByName(passages)
+
+
+def _occurrences(lines: DataFrame, repeats: DataFrame, key: str) -> DataFrame:
+    found = lookup(lines, repeats.select(key, "first_doc_id"), key, salt="document")
+    return found.select("document", "line_no", "first_doc_id")
+
+
+def _drop_lines(docs: DataFrame, recurring: DataFrame, keep_first: bool) -> DataFrame:
     if keep_first:
         is_later = F.col("document.doc_id") != F.col("first_doc_id")
         recurring = recurring.where(F.coalesce(is_later, F.lit(True)))
@@ -63,14 +97,18 @@ def drop_template_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What `drop_template_lines` removes: each `template`, its `n_documents` and its `first_doc_id`."""
-    return _mine(docs, tree)[1].select("template", "n_documents", "first_doc_id")
+def _passages(index: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `wording` and `first_doc_id` of the lines that enough different texts have for their length."""
+    needed = F.greatest(F.floor(2 * tree.passage_tokens / F.col("n_tokens")) + 1, F.lit(2))
+    long = index.where(F.col("n_tokens").cast("long") * (tree.min_documents - 1) > 2 * tree.passage_tokens)
+    usage = long.groupBy("wording", "n_tokens").agg(
+        F.count_distinct("document.text_hash").alias("n_texts"), F.min("document.doc_id").alias("first_doc_id")
+    )
+    return usage.where(F.col("n_texts") >= needed).select("wording", "first_doc_id")
 
 
-def _mine(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+def _mine(docs: DataFrame, index: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines that have a template, and the templates that recur."""
-    index = _index_lines(docs, tree)
     lines = checkpoint(_lines_in_busy_leaves(docs, index, tree))
     shapes = lines.groupBy("shape").agg(
         F.count("*").alias("n_lines"), F.first("leaf").alias("leaf"), F.first("masked").alias("masked")
@@ -98,7 +136,7 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("document", "line_no", _tokens("line").alias("tokens"))
     )
     leaf = F.xxhash64(F.size("tokens"), _mask_numbers(F.slice("tokens", 1, tree.leading_tokens)))
-    return lines.withColumn("leaf", leaf)
+    return lines.withColumns({"leaf": leaf, "wording": F.xxhash64("tokens")})
 
 
 def _index_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:

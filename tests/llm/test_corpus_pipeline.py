@@ -37,6 +37,15 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert dict(rows_of(docs.select("doc_id", "decoded_sha256"))) == digests
 
 
+def test_shared_passages_go_and_near_copies_leave_no_fragments(spark):
+    lines, own = [prose(n, 60) for n in range(4)], prose("own", 100)
+    original = "\n".join(lines)
+    docs = documents(spark, [original, with_words_replaced(original, [30]), f"{own}\n{lines[1]}", lines[2]])
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = stage(spark, docs, "").checkpoint()
+    assert dict(rows_of(docs.select("doc_id", "text"))) == {0: original, 2: own}
+
+
 @pytest.mark.parametrize(("texts", "ids"), [([], []), ([*ODD_TEXTS, "a b", "a b", "c"], [*range(6), 6, 6, None])])
 def test_empty_and_odd_tables(spark, tmp_path, texts, ids):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, texts, ids), []))

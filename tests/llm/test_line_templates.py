@@ -65,6 +65,20 @@ def test_rare_variants_join_the_template_that_they_resemble(spark, either_join):
     assert_same_rows(left, [(0, variants[0]), (6, variants[6]), (12, too_different)])
 
 
+def test_longer_lines_need_fewer_texts(spark, either_join):
+    cases = [(51, 2, True), (50, 2, False), (50, 3, True), (20, 5, False), (20, 6, True), (60, 12, True)]
+    texts, cleaned, repeats = [prose("copies", 60)] * 2, [prose("copies", 60)] * 2, []
+    for n_words, n_texts, goes in cases:
+        line, first = prose(f"{n_words}.{n_texts}", n_words), len(texts)
+        own = [prose(first + n, 8) for n in range(n_texts)]
+        texts += [f"{text}\n{line}" for text in own]
+        cleaned += [texts[first], *own[1:]] if goes else texts[first:]
+        repeats += [(line, n_texts, first)] * goes
+    docs = documents(spark, texts)
+    assert_same_rows(drop_template_lines(docs).select("doc_id", "text"), list(enumerate(cleaned)))
+    assert_same_rows(recurring_templates(docs), repeats)
+
+
 def test_the_first_of_many_copies_keeps_its_text(spark):
     text, other, ids = prose(1, 20), prose(2, 20), [None, 3, 3, *range(4, 14)]
     docs = documents(spark, [text] * len(ids) + [other] * 12, ids + [99] * 12)
@@ -96,6 +110,7 @@ def test_the_boilerplate_of_the_given_documents(spark, corpus_dir):
     for doc_id, text, _ in found:
         kept = (text or "").split("\n")
         frequent = [line for line in kept if line.strip() and len(owners[line]) >= 10 and not is_chance(line)]
-        assert all(doc_id == min(owners[line]) for line in frequent)
+        long = [line for line in kept if len(line.split()) > 50 and len({texts[n] for n in owners[line]}) > 1]
+        assert all(doc_id == min(owners[line]) for line in frequent + long)
         lost_lines += sum(len(owners[line]) == 1 for line in set((texts[doc_id] or "").split("\n")) - set(kept))
     assert lost_lines <= len(owners) / 500
