@@ -1,5 +1,6 @@
 """Extract the main text of web pages with a wrapper that is inferred from all pages of their host."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from itertools import groupby
@@ -9,16 +10,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embedmill.cluster import measured_checkpoint
 from embedmill.llm.html_blocks import Element, parse_page
-from embedmill.llm.main_text import MIN_PAGES, main_text
+from embedmill.llm.main_text import MIN_PAGES, generalize_labels, main_text
 from embedmill.llm.shuffles import lookup
 from embedmill.llm.texts import text_or_empty, text_steps
-from embedmill.llm.wrappers import Term
+from embedmill.llm.wrappers import Term, label_key
 from embedmill.tasks import Batches, map_batches
 
-# A host that needs more terms has no common template, and each of its pages is its own wrapper.
+# A wrapper that needs more terms is inferred anew from what the host's pages have in common.
 MAX_TERMS = 2000
 
+# The shares of such a host's pages that a label must be on to keep its names, and a term to be stored.
+# Being shares, they keep the wrapper from growing with the number of pages.
+_LABEL_SHARE = 0.01
+_TERM_SHARE = 0.001
+
 _HOSTS_PER_TASK = 256
 _MERGE_FAN_IN = 256
 
@@ -39,12 +46,32 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` and its `wrapper`, which `Term.from_bytes` reads; null if it has no common template.
+    """Each `host` and its `wrapper`, which `Term.from_bytes` reads.
 
     Every task aligns the pages that it reads, and the partial wrappers are aligned with each other in
     two steps, so pages are not shuffled and no task gets more than a share of a large host.
+
+    Names such as heading anchors make a wrapper grow with every page. Past `MAX_TERMS`, the host's rare
+    labels become bare tags and all its pages are aligned again, keeping the terms that they share.
     """
     rows = pages.select(url_host("url").alias("host"), text_or_empty("html")).where(F.col("host") != "")
+    is_outgrown = F.col("wrapper").isNull()
+    wrappers, found = measured_checkpoint(_infer(rows), outgrown=F.count_if(is_outgrown))
+    if not found["outgrown"]:
+        return wrappers
+    host_key = F.xxhash64("host").alias("host_key")
+    rows = lookup(rows.select("*", host_key), wrappers.where(is_outgrown).select(host_key), "host_key", salt="html")
+    rows = _with_shared(rows, "labels", lambda row: _labels(parse_page(row["html"])), _LABEL_SHARE)
+    rows = _with_shared(rows, "paths", lambda row: _general_wrapper(row).paths(), _TERM_SHARE)
+    return wrappers.where(~is_outgrown).union(_infer(rows))
+
+
+def url_host(url: Column | str) -> Column:
+    """The lower-case host of a URL; empty if it has none."""
+    return F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
+
+
+def _infer(rows: DataFrame) -> DataFrame:
     wrappers = map_batches(rows, _align_pages, "host string, wrapper binary")
     for share, min_pages in [(F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_FAN_IN)), 0), (F.lit(0), MIN_PAGES)]:
         dealt = wrappers.repartition("host", share).sortWithinPartitions("host", "wrapper")
@@ -52,14 +79,48 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers
 
 
-def url_host(url: Column | str) -> Column:
-    """The lower-case host of a URL; empty if it has none."""
-    return F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
+def _with_shared(rows: DataFrame, name: str, keys_of: Callable[[dict], Iterator[int]], share: float) -> DataFrame:
+    """Give each page the keys that at least the `share` of its host's pages have, as the column `name`."""
+
+    def list_keys(batches: Batches) -> Batches:
+        for batch in text_steps(batches, "html"):
+            keys = pa.array([list(set(keys_of(row))) for row in _rows(batch)], pa.list_(pa.int64()))
+            yield pa.record_batch({"host_key": batch["host_key"], "keys": keys})
+
+    keys = map_batches(rows, list_keys, "host_key long, keys array<long>")
+    counts = keys.select("host_key", F.explode("keys").alias("key")).groupBy("host_key", "key").count()
+    counts = lookup(counts, rows.groupBy("host_key").agg(F.count("*").alias("pages")), "host_key", salt="key")
+    needed = F.greatest(F.least("pages", F.lit(MIN_PAGES)), share * F.col("pages"))
+    shared = counts.where(F.col("count") >= needed).groupBy("host_key")
+    shared = shared.agg(F.sort_array(F.collect_list("key")).alias(name))
+    rows = lookup(rows, shared, "host_key", salt="html", how="left", nested_bytes=8 * F.size(name))
+    return rows.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """One row at a time, as each may carry long lists of its host's keys."""
+    return (batch.slice(place, 1).to_pylist()[0] for place in range(len(batch)))
+
+
+def _labels(element: Element) -> Iterator[int]:
+    for child in element.children:
+        if isinstance(child, Element):
+            yield label_key(child.label)
+            yield from _labels(child)
+
+
+def _general_wrapper(row: dict) -> Term:
+    wrapper = Term.of(generalize_labels(parse_page(row["html"]), set(row["labels"])))
+    wrapper.shared_labels = row["labels"]
+    return wrapper
 
 
 @dataclass
 class _HostWrapper:
-    """A wrapper that is given up once it has too many terms, which does not depend on the pages' order."""
+    """A wrapper that is given up once it has too many terms, which does not depend on the pages' order.
+
+    One that holds shared terms only is never given up.
+    """
 
     root: Term | None = field(default_factory=Term)
     terms: int = 0
@@ -68,13 +129,16 @@ class _HostWrapper:
         if self.root and page.children:
             self._grow(self.root.add_page(page))
 
-    def add_wrapper(self, wrapper: bytes | None) -> None:
-        if self.root:
-            self._grow(self.root.merge(Term.from_bytes(wrapper)) if wrapper else MAX_TERMS + 1)
+    def add_wrapper(self, wrapper: Term | None) -> None:
+        if self.root and wrapper:
+            self.root.shared_labels = wrapper.shared_labels
+            self._grow(self.root.merge(wrapper))
+        else:
+            self.root = None
 
     def _grow(self, terms: int) -> None:
         self.terms += terms
-        if self.terms > MAX_TERMS:
+        if self.terms > MAX_TERMS and self.root.shared_labels is None:
             self.root = None
 
 
@@ -86,10 +150,14 @@ def _as_batch(wrappers: dict[str, _HostWrapper]) -> pa.RecordBatch:
 def _align_pages(batches: Batches) -> Batches:
     wrappers: dict[str, _HostWrapper] = {}
     for batch in text_steps(batches, "html"):
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            if host not in wrappers:
-                wrappers[host] = _HostWrapper()
-            wrappers[host].add_page(parse_page(html))
+        for row in _rows(batch):
+            wrapper = wrappers.setdefault(row["host"], _HostWrapper())
+            if "paths" in row:
+                shared = _general_wrapper(row)
+                shared.restrict(set(row["paths"]))
+                wrapper.add_wrapper(shared)
+            elif wrapper.root:
+                wrapper.add_page(parse_page(row["html"]))
         if len(wrappers) > _HOSTS_PER_TASK:
             yield _as_batch(wrappers)
             wrappers = {}
@@ -101,7 +169,7 @@ def _align_wrappers(min_pages: int, batches: Batches) -> Batches:
     for host, partial in groupby(rows, itemgetter(0)):
         merged = _HostWrapper()
         for _, wrapper in partial:
-            merged.add_wrapper(wrapper.as_py())
+            merged.add_wrapper(Term.from_bytes(wrapper.as_py()) if wrapper.is_valid else None)
         if merged.root:
             merged.root.forget_constants(min_pages)
         yield _as_batch({host: merged})

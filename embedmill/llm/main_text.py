@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from embedmill.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, Element, Text
-from embedmill.llm.wrappers import Term, part_label
+from embedmill.llm.wrappers import Term, label_key, part_label
 
 # A text is part of the template once this many pages, all that have its slot, agree on it. Texts in
 # a repeated group get more chances to agree by accident.
@@ -63,6 +63,8 @@ def main_text(page: Element, wrapper: Term) -> str:
     But if the last two are most of the region, the host's pages are more likely copies of one article,
     and they stay.
     """
+    if wrapper.shared_labels is not None:
+        page = generalize_labels(page, set(wrapper.shared_labels))
     whole = _match(page, wrapper, in_group=False, landmark=None)
     _weigh(whole)
     _drop_furniture(whole, whole.weight)
@@ -75,11 +77,25 @@ def main_text(page: Element, wrapper: Term) -> str:
     return "\n".join(data if sum(map(len, data)) >= _MIN_DATA_SHARE * sum(map(len, everything)) else everything)
 
 
+def generalize_labels(element: Element, shared: set[int]) -> Element:
+    """A copy in which labels that are not `shared` are bare tags. Furniture keeps the words that tell its kind."""
+    label = element.label
+    if label_key(label) not in shared:
+        telling = FURNITURE_TAGS | FURNITURE_WORDS | _ARTICLE_WORDS if element.is_furniture else ()
+        label = ".".join([element.tag, *(word for word in label.split(".")[1:] if word in telling)])
+    children = [child if isinstance(child, Text) else generalize_labels(child, shared) for child in element.children]
+    return Element(element.depth, element.tag, label, element.is_furniture, children)
+
+
 def _match(element: Element, term: Term, in_group: bool, landmark: str | None) -> _Region:
+    """Parts that the wrapper has no term for are described by this page alone."""
     region = _Region(element.tag, term, is_furniture=_is_furniture(element, landmark))
     in_group, landmark = in_group or term.is_repeated, element.tag if element.tag in _LANDMARKS else landmark
-    for child in element.children:
-        part = term.parts[part_label(child)]
+    labels, terms = [part_label(child) for child in element.children], term.parts
+    if unmatched := [child for child, label in zip(element.children, labels) if label not in terms]:
+        terms = terms | Term.of(replace(element, children=unmatched)).parts
+    for child, label in zip(element.children, labels):
+        part = terms[label]
         if isinstance(child, Text):
             is_template = _is_constant(child, part, in_group) or element.tag not in HEADINGS and _is_link(child, part)
             region.parts.append(_Region(child.label, part, text=child.content, is_template=is_template))

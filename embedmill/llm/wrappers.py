@@ -13,7 +13,7 @@ not grow with the number of pages, and two wrappers can be aligned with each oth
 
 import json
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import xxhash
@@ -33,12 +33,18 @@ def part_label(node: Element | Text, lookahead: int = _LOOKAHEAD) -> str:
     return node.label
 
 
+def label_key(label: str, parent: int = 0) -> int:
+    """A hash of a label, or of the path that leads to it through `parent`, that fits a signed long."""
+    return xxhash.xxh64_intdigest(label.encode(), parent) >> 1
+
+
 @dataclass(slots=True)
 class Term:
     """A pair of tags around a sequence of `parts`, or else a text slot with what was seen in it.
 
     `loops` are the first and last labels of repeated groups. `constants` are the texts that all of
     the slot's `pages` have in it, and `least_hashes` is a sketch of how many different texts they have.
+    A root with `shared_labels` describes pages in which all other labels were generalized.
     """
 
     parts: dict[str, "Term"] = field(default_factory=dict)
@@ -51,6 +57,7 @@ class Term:
     link_chars: int = 0
     constants: set[str] = field(default_factory=set)
     least_hashes: list[int] = field(default_factory=list)
+    shared_labels: list[int] | None = None
 
     @property
     def novelty(self) -> float:
@@ -113,6 +120,20 @@ class Term:
         for part in self.parts.values():
             part.forget_constants(min_pages)
 
+    def paths(self, parent: int = 0) -> Iterator[int]:
+        """A key for each term within this one."""
+        for label, part in self.parts.items():
+            yield (path := label_key(label, parent))
+            yield from part.paths(path)
+
+    def restrict(self, paths: set[int], parent: int = 0) -> None:
+        """Keep only the terms whose keys are among `paths`."""
+        self.order = [label for label in self.order if label_key(label, parent) in paths]
+        self.parts = {label: self.parts[label] for label in self.order}
+        self.loops = {(first, last) for first, last in self.loops if first in self.parts and last in self.parts}
+        for label, part in self.parts.items():
+            part.restrict(paths, label_key(label, parent))
+
     def to_bytes(self) -> bytes:
         def plain(value: "Term | set") -> dict | list:
             return sorted(value) if isinstance(value, set) else {key: getattr(value, key) for key in Term.__slots__}

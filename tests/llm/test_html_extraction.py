@@ -134,6 +134,26 @@ def test_articles_of_sites_with_different_templates(spark, either_join):
     assert_same_rows(found, [(n, "\n".join(article(n))) for n in range(len(rows))])
 
 
+@pytest.mark.parametrize("heading", ['<h2 id="{0}">{0}</h2>', "<h2><x-{0}>{0}</x-{0}></h2>"], ids=["anchors", "tags"])
+def test_a_host_with_names_of_its_own_on_every_page_keeps_its_template(spark, either_join, heading):
+    rows, expected = [], []
+    for n in range(MAX_TERMS // 20):
+        names = ["q" + "".join(filter(str.isalpha, prose(f"name{n}.{k}", 3))) for k in range(15)]
+        inserted = f"</h1><div class=k>{prose(n % 3, 9)}</div>{''.join(map(heading.format, names))}"
+        rows.append((n, f"https://docs.example.com/{n}", page("anonymous", n).replace("</h1>", inserted)))
+        title, *paragraphs = article(n)
+        expected.append((n, "\n".join([title, *names, *paragraphs])))
+    assert_same_rows(extract_main_text(pages(spark, rows).repartition(5)).select("page_id", "text"), expected)
+
+
+def test_one_huge_page_does_not_change_how_its_hosts_others_are_read(spark):
+    names = sorted({word.strip(".") for word in prose(2, 2 * MAX_TERMS).split()})
+    markups = [*(page("anonymous", n) for n in range(12)), "".join(f"<p id=x{name}>{name}</p>" for name in names)]
+    texts = ["\n".join(blocks) for blocks in [*map(article, range(12)), names]]
+    table = pages(spark, [(n, "https://docs.example.com", markup) for n, markup in enumerate(markups)])
+    assert_same_rows(extract_main_text(table).select("page_id", "text"), list(enumerate(texts)))
+
+
 def test_a_very_short_article_is_found_where_the_hosts_others_are():
     short = parse_page(page("anonymous", 0).replace(article(0)[1], "Soon."))
     wrapper = Term.of(short, *(parse_page(page("anonymous", n)) for n in range(1, 12)))
@@ -168,7 +188,9 @@ def test_copies_odd_rows_and_a_host_without_a_template(spark):
     cases += [(23, "http://wild.example", f"<p class=x{name}>{name}</p>", name) for name in names]
     table = pages(spark, [case[:3] for case in cases])
     assert_same_rows(extract_main_text(table), [(n, url, text, len(text)) for n, url, _, text in cases])
-    assert [host for host, wrapper in rows_of(infer_wrappers(table)) if wrapper is None] == ["wild.example"]
+    wrappers = {host: Term.from_bytes(wrapper) for host, wrapper in rows_of(infer_wrappers(table))}
+    general = {host: wrapper.expression() for host, wrapper in wrappers.items() if wrapper.shared_labels is not None}
+    assert general == {"wild.example": "<p>#text</p>"}
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
