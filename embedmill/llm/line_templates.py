@@ -188,8 +188,7 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A token's support is the number of lines in the leaf that have it in the same place. The line's
     best-supported tokens, as many as `similarity` asks for, set the level of its template; tokens
-    with less than half of that support are variable. So one leaf can hold several templates. The
-    `anchor` is the line's least supported constant field, which best tells it from those others.
+    with less than half of that support are variable. So one leaf can hold several templates.
     """
     fields = shapes.select("shape", "leaf", "n_lines", F.posexplode(F.split("masked", " ")))
     fields = fields.select("shape", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
@@ -208,14 +207,8 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     templates = levelled.where(F.col("level") > 0).join(shapes, "shape").withColumn("tokens", tokens)
     templates = templates.where(F.exists("tokens", lambda token: token != WILDCARD))
-
-    def if_constant(token: Column, pos: Column) -> Column:
-        field = F.xxhash64("leaf", pos, token).alias("field")
-        return F.when(token != WILDCARD, F.struct(F.get("supports", pos), field))
-
-    anchor = F.array_min(F.transform("tokens", if_constant))["field"].alias("anchor")
     template = F.array_join("tokens", " ").alias("template")
-    templates = templates.select("shape", "leaf", "n_lines", anchor, template)
+    templates = templates.select("shape", "leaf", "n_lines", template)
     return templates.withColumn("template_id", F.xxhash64("template"))
 
 
@@ -230,22 +223,41 @@ def _frequent_templates(generalized: DataFrame, tree: TemplateTree) -> DataFrame
 def _assign_templates(generalized: DataFrame, frequent: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template_id` of each `shape` that has a frequent template or is a variant of one.
 
-    A variant is compared only with the commonest template that has its anchor, so the work is linear
-    however many templates a leaf holds. It joins if the share `similarity` of its tokens agrees.
+    A variant joins the template with which most of its tokens agree, and of several the commonest. These
+    tokens must make the share `similarity` and include a constant.
     """
-    fields = frequent.select("template_id", "leaf", "n_lines", F.posexplode(F.split("template", " ")))
-    commonest = F.max(F.struct("n_lines", "template_id"))["template_id"].alias("leader_id")
-    leaders = fields.groupBy(F.xxhash64("leaf", "pos", "col").alias("anchor")).agg(commonest)
-    known = frequent.select("template_id", F.col("template_id").alias("own_id"))
+    known = frequent.select("template_id", F.lit(True).alias("is_frequent"))
     shapes = lookup(generalized, known, "template_id", salt="shape", how="left")
-    shapes = lookup(shapes, leaders, "anchor", salt="shape", how="left")
-    shapes = shapes.select("shape", "template", F.coalesce("own_id", "leader_id").alias("template_id"))
-
-    spellings = frequent.select("template_id", F.col("template").alias("leader"))
-    paired = lookup(shapes, spellings, "template_id", salt="shape")
-    agreement = F.zip_with(F.split("template", " "), F.split("leader", " "), lambda own, other: own == other)
-    agreeing = F.size(F.filter(agreement, lambda agrees: agrees))
-    return paired.where(agreeing >= _needed(agreement, tree)).select("shape", "template_id")
+    variants = shapes.where(F.col("is_frequent").isNull()).select("shape", "leaf", "template")
+    paired = _candidates(variants, frequent, tree).join(variants.hint("merge"), "shape")
+    spellings = frequent.select("template_id", "n_lines", F.col("template").alias("leader"))
+    paired = lookup(paired, spellings, "template_id", salt="shape")
+
+    equal = F.zip_with(F.split("template", " "), F.split("leader", " "), lambda own, other: F.when(own == other, own))
+    paired = paired.withColumn("agreeing", F.array_compact(equal))
+    is_similar = F.size("agreeing") >= _needed(F.split("template", " "), tree)
+    similar = paired.where(is_similar & F.exists("agreeing", lambda token: token != WILDCARD))
+    best = F.max(F.struct(F.size("agreeing"), "n_lines", "template_id"))["template_id"].alias("template_id")
+    return shapes.where("is_frequent").select("shape", "template_id").union(similar.groupBy("shape").agg(best))
+
+
+def _candidates(variants: DataFrame, frequent: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant's `shape` with the `template_id` of every template that it might resemble.
+
+    A template that may differ in k places has one of any k + 1 fields of the variant. So looking up only
+    those that the fewest templates have misses none.
+    """
+
+    def fields(templates: DataFrame, key: str) -> DataFrame:
+        tokens = templates.select(key, "leaf", F.posexplode(F.split("template", " ")))
+        return tokens.select(key, F.xxhash64("leaf", "pos", "col").alias("field"))
+
+    offered = fields(frequent, "template_id")
+    own = lookup(fields(variants, "shape"), offered.groupBy("field").count(), "field", salt="shape", how="left")
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "field")))["field"].alias("fields")
+    rarest = F.slice("fields", 1, F.size("fields") - _needed("fields", tree) + 1)
+    probes = own.groupBy("shape").agg(by_rarity).select("shape", F.explode(rarest).alias("field"))
+    return lookup(probes, offered, "field", salt="shape").select("shape", "template_id").distinct()
 
 
 def _needed(tokens: Column | str, tree: TemplateTree) -> Column:

@@ -65,6 +65,13 @@ def test_rare_variants_join_the_template_that_they_resemble(spark, either_join):
     assert_same_rows(left, [(0, variants[0]), (6, variants[6]), (12, too_different)])
 
 
+def test_a_variant_with_a_token_of_another_template_joins_its_own(spark, either_join):
+    common, rarer = (f"Please note {prose(seed, 8)}" for seed in ("common", "rarer"))
+    variant = " ".join([*common.split()[:-1], rarer.split()[-1]])
+    docs = documents(spark, [*[common] * 20, *[rarer] * 12, variant])
+    assert_same_rows(recurring_templates(docs), [(common, 21, 0), (rarer, 12, 20)])
+
+
 def test_longer_lines_need_fewer_texts(spark, either_join):
     cases = [(51, 2, True), (50, 2, False), (50, 3, True), (20, 5, False), (20, 6, True), (60, 12, True)]
     texts, cleaned, repeats = [prose("copies", 60)] * 2, [prose("copies", 60)] * 2, []
