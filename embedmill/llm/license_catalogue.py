@@ -1,6 +1,7 @@
 """Wordings of well-known licences and of their standard notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ NOTICE_OPENINGS = ["Licensed under", "Released under", "Distributed under", "Thi
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """Rows of `license_id` and `text` for the licences above."""
+    """Rows of `license_id` and `text` for the licences above and the full texts in the folder `licenses`."""
     ids, texts = (F.lit(list(values)) for values in zip(*_wordings()))
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(ids, texts))).toDF("license_id", "text")
 
@@ -118,7 +119,19 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
 
 
+def full_texts() -> dict[str, str]:
+    """The texts of the long licences that come with the package, by their identifiers."""
+    stored = sorted((files(__package__) / "licenses").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+
+
 def _wordings() -> Iterator[tuple[str, str]]:
+    for license_id, text in full_texts().items():
+        yield license_id, text
+        # Copies often leave out the appendix on how to apply the licence.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield license_id, terms + end
     for license_id, texts in TEXTS.items():
         titles = ["", *NAMES.get(license_id, [])]
         yield from ((license_id, f"{title}\n{text}") for title in titles for text in texts)

@@ -1,6 +1,6 @@
 import textwrap
 
-from embedmill.llm import queries
+from embedmill.llm import license_catalogue, queries
 from embedmill.llm.license_catalogue import APACHE_HEADER, BSD_3_CLAUSE, MIT, builtin_catalogue, read_catalogue
 from embedmill.llm.license_scan import find_licenses
 from tests.compare import assert_same_rows, plan_nodes
@@ -22,6 +22,17 @@ def test_entire_texts_match_in_any_layout_but_not_with_other_words(spark, either
     assert_same_rows(found.select("doc_id", "license_id").distinct(), expected)
 
 
+def test_the_entire_texts_of_long_licences_are_recognized(spark, tmp_path):
+    ids = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [textwrap.indent(license_catalogue.full_texts()[name].upper(), "# ") for name in ids]
+    # The last text is altered for the test, and is no real licence.
+    texts += [texts[0].partition("APPENDIX: HOW")[0], texts[0].replace("ROYALTY-FREE", "PAID")]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.scan_licenses(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.is_license_text for row in found] == [True] * (len(texts) - 1) + [False]
+    assert all(name in row.licenses.split(",") for name, row in zip([*ids, "Apache-2.0"], found))
+
+
 def test_headers_and_notices_are_found_within_long_texts(spark):
     header = APACHE_HEADER.partition("\n\n")[0]
     text = f"(c) 2020 Nobody\n{prose(1, 200_000)}\n\n{header}\n\nMore.\nreleased under CC BY-SA 4.0"
