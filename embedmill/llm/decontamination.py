@@ -5,8 +5,10 @@ position leaves the hash as it was (Ma et al., 2002). Seeds of both sides are jo
 verified by comparing the words around it.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from embedmill.tasks import Batches, map_batches
 # Wherever 13 of 17 consecutive words agree, at least one of these masks lies on agreeing words only.
 MASKS = ("111111", "111010011", "1110010101", "10110001011", "11001010011")
 
+_VERBATIM_WORDS = 5
+_PHRASE_WORDS = 2
 _PASSAGE_WORDS = 64
 _PASSAGES = "array<struct<first long, words array<long>, seeds array<struct<position long, seed long>>>>"
 
@@ -33,14 +37,35 @@ _PASSAGES = "array<struct<first long, words array<long>, seeds array<struct<posi
 class OverlapRule:
     """An overlap is a stretch of at most `window` words of which `min_matches` equal a benchmark item's.
 
-    A shorter item overlaps only where all its words do, and an item with fewer words than the shortest
-    mask is too common a phrase to count. Other numbers need other masks to keep every overlap found.
+    An item that is shorter than the window needs the same share of its words, and one of up to five words
+    needs them all. One or two words turn up in any prose, so they count where they are an entire line.
+    Other numbers need other masks to keep every overlap found.
     """
 
     min_matches: int = 13
     window: int = 17
     masks: tuple[str, ...] = MASKS
 
+    def needed(self, length: int) -> int:
+        """How many words of an item of this `length` must be equal."""
+        share = length if length <= _VERBATIM_WORDS else math.ceil(length * self.min_matches / self.window)
+        return min(share, self.min_matches)
+
+    def light_masks(self) -> dict[str, list[int]]:
+        """Masks for the items that need fewer than `min_matches` words, each with the lengths that it serves.
+
+        Of k + 2 equal blocks of an item, k replaced words leave two whole, so a mask is a pair of blocks.
+        """
+        served = {}
+        for length in range(1, self.window):
+            if self.needed(length) < self.min_matches:
+                spare = length - self.needed(length)
+                block = length // (spare + 2)
+                pairs = ["1" * block + "0" * block * gap + "1" * block for gap in range(spare + 1)]
+                for mask in pairs if spare else ["1" * length]:
+                    served.setdefault(mask, []).append(length)
+        return served
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Compare all texts with a `benchmark` of `item_id` and `text`, ignoring case and punctuation.
@@ -49,10 +74,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     (exclusive) in words of the document, and `item_id`. Empty texts and items overlap nothing. Rows are
     independent, so they may repeat or lack an id; copies of an item are reported once.
     """
-    items = _cut_passages(benchmark.select("item_id", text_or_empty()), rule, None)
+    items = _cut_passages(benchmark.select("item_id", text_or_empty()), rule, rule.light_masks(), None)
     item_seeds = checkpoint(_seeds(items).toDF("item_passage", "item_position", "seed"))
     wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds, "seed"))
-    texts = _cut_passages(docs.select("doc_id", text_or_empty()), rule, wanted)
+    lengths = set(items.where(F.col("n_words") < rule.window).agg(F.collect_set("n_words")).first()[0])
+    light = {mask: served for mask, served in rule.light_masks().items() if lengths.intersection(served)}
+    texts = _cut_passages(docs.select("doc_id", text_or_empty()), rule, light, wanted)
 
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     hits = lookup(_seeds(texts), item_seeds, "seed", salt="passage").select("passage", "item_passage", shift)
@@ -72,13 +99,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     )
 
 
-def _cut_passages(rows: DataFrame, rule: OverlapRule, wanted: Broadcast | None) -> DataFrame:
+def _cut_passages(rows: DataFrame, rule: OverlapRule, light: dict, wanted: Broadcast | None) -> DataFrame:
     """A numbered row for each stretch of a text that has seeds, and at least one row per text.
 
     With a filter, only the seeds that it lets through count, so nearly no words are stored or shuffled.
     """
     schema = f"{rows.drop('text').schema.toDDL()}, n_words long, passages {_PASSAGES}"
-    cut = map_batches(rows, partial(_with_passages, rule, wanted), schema)
+    cut = map_batches(rows, partial(_with_passages, rule, light, wanted), schema)
     numbered = cut.withColumn("row_no", F.monotonically_increasing_id())
     flat = numbered.select("*", F.posexplode_outer("passages").alias("place", "one"))
     flat = flat.select("*", "one.*", (F.zeroifnull("place") == 0).alias("is_first"))
@@ -92,7 +119,8 @@ def _seeds(passages: DataFrame) -> DataFrame:
 def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with a window of enough equal words, and add the `start` and `end` of those."""
     lead = F.col("first") - F.col("shift") - F.col("item_first")
-    needed = F.least("item_length", F.lit(rule.min_matches))
+    by_length = F.lit([rule.needed(length) for length in range(rule.window + 1)])
+    needed = F.get(by_length, F.least("item_length", F.lit(rule.window)).cast("int"))
 
     def position_if_equal(word, index):
         return F.when(word == F.get("item_words", (index + lead).cast("int")), F.col("first") + index)
@@ -106,11 +134,16 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     return matched.select("row_no", "item_id", "shift", F.inline(dense))
 
 
-def _with_passages(rule: OverlapRule, wanted: Broadcast | None, batches: Batches) -> Batches:
+def _with_passages(rule: OverlapRule, light: dict, wanted: Broadcast | None, batches: Batches) -> Batches:
     for batch in text_steps(batches):
         words = normalized_words(batch["text"])
         hashes = words.hashes()
-        positions, seeds = _find_seeds(hashes, words.offsets, rule.masks, wanted and wanted.value)
+        scopes = {mask: (words.offsets, None if wanted else served) for mask, served in light.items()}
+        if wanted and (phrases := [mask for mask, served in light.items() if max(served) <= _PHRASE_WORDS]):
+            lines = normalized_words(pc.split_pattern(batch["text"], "\n").flatten())
+            scopes |= {mask: (lines.offsets, light[mask]) for mask in phrases}
+        scopes |= dict.fromkeys(rule.masks, (words.offsets, None))
+        positions, seeds = _find_seeds(hashes, scopes, wanted and wanted.value)
         passages = _passages(hashes.view(np.int64), words.offsets, positions, seeds, rule.window)
         counted = batch.drop_columns("text").append_column("n_words", pa.array(words.counts))
         yield counted.append_column("passages", passages)
@@ -126,14 +159,21 @@ def normalized_words(texts: pa.Array) -> Words:
 
 
 def _find_seeds(
-    hashes: np.ndarray, offsets: np.ndarray, masks: tuple[str, ...], wanted: BloomFilter | None
+    hashes: np.ndarray, scopes: dict[str, tuple[np.ndarray, list[int] | None]], wanted: BloomFilter | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending positions and the hashes of all seeds that lie within one text."""
+    """The ascending positions and the hashes of all seeds that lie within their mask's scope.
+
+    A scope is the offsets of texts or lines, and the lengths that these must have if not all will do.
+    """
     found_positions, found_seeds = [], []
-    for number, mask in enumerate(masks):
-        seeds = hash_windows(hashes, [place for place, mark in enumerate(mask) if mark == "1"], number)
+    for mask, (offsets, lengths) in scopes.items():
+        seeds = hash_windows(hashes, [place for place, mark in enumerate(mask) if mark == "1"], crc32(mask.encode()))
         positions = np.arange(len(seeds)) if wanted is None else wanted.find(seeds)
-        positions = positions[positions + len(mask) <= offsets[np.searchsorted(offsets, positions, "right")]]
+        after = np.searchsorted(offsets, positions, "right")
+        fits = positions + len(mask) <= offsets[after]
+        if lengths:
+            fits &= np.isin(offsets[after] - offsets[after - 1], lengths)
+        positions = positions[fits]
         found_positions.append(positions)
         found_seeds.append(seeds[positions].view(np.int64))
     positions, seeds = np.concatenate(found_positions), np.concatenate(found_seeds)

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import combinations
@@ -16,10 +17,11 @@ def benchmark(spark, *items):
 
 def overlaps(words, item):
     """Try every alignment."""
+    needed = len(item) if len(item) < 6 else min(13, math.ceil(len(item) * 13 / 17))
     for shift in range(-len(item), len(words)):
         places = range(max(0, -shift), min(len(item), len(words) - shift))
         equal = [place for place in places if words[place + shift] == item[place]]
-        if any(last - first < 17 for first, last in zip(equal, equal[12:])):
+        if any(last - first < 17 for first, last in zip(equal, equal[needed - 1 :])):
             return True
     return False
 
@@ -52,7 +54,7 @@ def test_spans_short_items_and_odd_rows(spark, either_join):
     texts = [f"{prose(1, 100_000)} {disguised}", f"So: {short.title()}? {item}", short.replace("moon", "sun")]
     texts += [" ".join(item.split()[:12]), " ".join(item.split()[12:24]), item, item, *ODD_TEXTS]
     ids = [0, None, 2, 3, 4, 5, 5, *range(6, 12)]
-    spans = {0: [(100_000, 100_150, 1)], None: [(1, 8, None), (8, 158, 1)], 5: [(0, 150, 1)]}
+    spans = {0: [(100_000, 100_150, 1)], None: [(1, 8, None), (8, 158, 1)], 2: [(0, 6, None)], 5: [(0, 150, 1)]}
     found = rows_of(find_contamination(documents(spark, texts, ids), items))
     assert_same_rows(
         [(doc_id, verdict, [tuple(span.values()) for span in its]) for doc_id, verdict, its in found],
@@ -60,6 +62,21 @@ def test_spans_short_items_and_odd_rows(spark, either_join):
     )
 
 
+def test_short_items_are_found_wherever_words_are_replaced(spark):
+    spare = {3: 0, 4: 0, 5: 0, 6: 1, 7: 1, 8: 1, 9: 2, 10: 2, 11: 2, 12: 2, 13: 3, 14: 3, 15: 3, 16: 3}
+    items = [(length, prose(f"item{length}", length)) for length in spare]
+    cases = [("Quiz:\n\nDefine entropy!\nNext", True), ("We define entropy here", False), ("Define\nentropy", False)]
+    cases += [("Photosynthesis?", True), ("On photosynthesis", False)]
+    for length, item in items:
+        for places in [*combinations(range(length), spare[length]), range(spare[length] + 1)]:
+            text = f"{prose(len(cases), 60)} {with_words_replaced(item, places)} end"
+            cases.append((text, len(places) == spare[length]))
+    texts, verdicts = map(list, zip(*cases))
+    table = benchmark(spark, (1, "photosynthesis"), (2, "define entropy"), *items)
+    found = find_contamination(documents(spark, texts), table)
+    assert_same_rows(found.select("doc_id", "contaminated"), list(enumerate(verdicts)))
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, (1, prose(1, 20)))).count() == 0
     assert rows_of(find_contamination(documents(spark, [prose(1, 20)]), benchmark(spark))) == [(0, False, [])]
@@ -74,7 +91,7 @@ def test_the_passages_in_the_given_documents(spark, corpus_dir):
     for doc_id, text in stored_texts(corpus_dir).items():
         its = words(text)
         pairs = set(zip(its, its[1:]))
-        # Thirteen equal words among seventeen include at least eight equal neighbours.
+        # Thirteen equal words among seventeen include at least eight equal neighbours, as do twelve among fifteen.
         near = [item for item in items if sum(pair in pairs for pair in zip(item, item[1:])) >= 8]
         expected.append((doc_id, any(overlaps(its, item) for item in near)))
     assert any(verdict for _, verdict in expected)
