@@ -1,4 +1,6 @@
-"""The corpus operators over a folder of `documents`, `labels`, `benchmark` and `pages` tables."""
+"""The corpus operators over a folder of `documents`, `labels`, `benchmark`, `pages` and `embeddings` tables."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from embedmill.llm.byte_bpe import BytePairCodec, encode_documents
 from embedmill.llm.chosen_path import ChosenPath
 from embedmill.llm.decontamination import find_contamination
+from embedmill.llm.fill_in_middle import fill_in_middle
 from embedmill.llm.html_extraction import extract_main_text
 from embedmill.llm.language_model import score_documents, train_language_model
 from embedmill.llm.license_catalogue import builtin_catalogue
@@ -16,6 +19,8 @@ from embedmill.llm.quality_classifier import classify_quality
 from embedmill.llm.quality_rules import MEASURES, apply_quality_rules
 from embedmill.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from embedmill.llm.text_classifier import train_text_classifier
+from embedmill.llm.token_counts import TokenCounter, count_tokens
+from embedmill.llm.vector_codes import compress_vectors, train_codebooks, with_label_errors
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -108,6 +113,27 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir), ChosenPath(shingle_words=4))
 
 
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in BPE tokens, and whether it exceeds a context of 1,024 tokens."""
+    return count_tokens(read_table(spark, data_dir), TokenCounter.load())
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form and cuts, with digests of the rearranged text and of what that restores to."""
+    arranged = fill_in_middle(read_table(spark, data_dir), round_trip=True)
+    return arranged.drop("text").withColumnsRenamed({"n_units": "n", "sha256": "output_sha256"})
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code in hex, its error and that of its label, with a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return with_label_errors(compress_vectors(vectors, codebooks)).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _for_every_document(docs: DataFrame, found: DataFrame) -> DataFrame:
     found = found.withColumnRenamed("doc_id", "found_id")
     return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")

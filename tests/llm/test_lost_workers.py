@@ -23,6 +23,9 @@ QUERIES = [
     queries.find_benchmark_passages,
     queries.judge_by_rules,
     queries.group_near_duplicates,
+    queries.count_document_tokens,
+    queries.rearrange_for_infilling,
+    queries.compress_embeddings,
 ]
 
 
