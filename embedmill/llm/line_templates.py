@@ -1,9 +1,9 @@
 """Remove boilerplate lines by mining their templates, as log parsers do (He et al., 2017).
 
 A tree of fixed depth sorts lines into leaves by their token count and leading tokens. Within a leaf,
-tokens that many lines have in the same place are constant and the others are variable fields. A rare
-variant then joins the frequent template that it resembles. A log parser settles this line by line; here
-it is settled by counts, so the order of rows plays no part.
+tokens that many lines have in the same place are constant and the others are variable fields. Variants
+then join the commonest template that they resemble. A log parser settles this line by line; here it is
+settled by counts, so the order of rows plays no part.
 
 A long line needs less evidence: it is a copied passage once a few texts have it word for word.
 """
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.llm.shuffles import document_key, join_side, lookup
-
-WILDCARD = "<*>"
+from embedmill.llm.template_families import WILDCARD, FamilyRule, assign_leaders
 
 _KEY_BYTES = 32
 
@@ -41,6 +40,10 @@ class TemplateTree:
     chance_factor: float = 5
     passage_tokens: int = 50
 
+    @property
+    def families(self) -> FamilyRule:
+        return FamilyRule(self.similarity, min_lines=self.min_documents)
+
 
 def drop_template_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, passages: bool = True
@@ -50,7 +53,8 @@ def drop_template_lines(
     With `keep_first`, the document with the smallest `doc_id` keeps its lines of a template, so a
     much-copied text survives once. Other columns pass through, and `n_dropped_lines` is added or
     replaced. A null text stays null. Copies of a row count as one document and all get its result; a
-    row without a `doc_id` is never the first.
+    row without a `doc_id` is never the first. A line that resembles two equally common templates counts
+    for the one whose spelling has the smaller `xxhash64`.
     """
     index = _index_lines(docs, tree)
     recurring = _occurrences(*_mine(docs, index, tree), "template_id")
@@ -114,13 +118,17 @@ def _mine(docs: DataFrame, index: DataFrame, tree: TemplateTree) -> tuple[DataFr
         F.count("*").alias("n_lines"), F.first("leaf").alias("leaf"), F.first("masked").alias("masked")
     )
     generalized = checkpoint(_generalize(checkpoint(shapes), tree))
-    frequent = checkpoint(_frequent_templates(generalized, tree))
-    places = lines.select("document", "line_no", "shape")
-    places = lookup(places, _assign_templates(generalized, frequent, tree), "shape", salt="document")
+    variants = generalized.groupBy("template_id").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("leaf").alias("leaf"), F.first("template").alias("template")
+    )
+    variants = checkpoint(variants)
+    led = lookup(generalized, assign_leaders(variants, tree.families), "template_id", salt="shape")
+    led = led.select("shape", F.col("leader_id").alias("template_id"))
+    places = lookup(lines.select("document", "line_no", "shape"), led, "shape", salt="document")
     usage = places.groupBy("template_id").agg(
         F.count_distinct("document").alias("n_documents"), F.min("document.doc_id").alias("first_doc_id")
     )
-    spellings = frequent.select("template_id", "template").hint("merge")
+    spellings = variants.where(F.col("n_lines") >= tree.min_documents).select("template_id", "template").hint("merge")
     templates = usage.where(F.col("n_documents") >= tree.min_documents).join(spellings, "template_id")
     return places, _beyond_chance(templates, docs, index, tree)
 
@@ -198,7 +206,7 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     supports = lookup(fields, common, "field", salt="shape", how="left")
     supports = supports.groupBy("shape").agg(in_order["support"].alias("supports"))
 
-    needed = _needed("supports", tree)
+    needed = tree.families.needed("supports")
     levelled = supports.withColumn("level", F.element_at(F.sort_array("supports", asc=False), needed))
     tokens = F.zip_with(
         F.split("masked", " "),
@@ -210,56 +218,3 @@ def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     template = F.array_join("tokens", " ").alias("template")
     templates = templates.select("shape", "leaf", "n_lines", template)
     return templates.withColumn("template_id", F.xxhash64("template"))
-
-
-def _frequent_templates(generalized: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The templates that have enough lines to recur."""
-    templates = generalized.groupBy("template_id").agg(
-        F.sum("n_lines").alias("n_lines"), F.min("leaf").alias("leaf"), F.first("template").alias("template")
-    )
-    return templates.where(F.col("n_lines") >= tree.min_documents)
-
-
-def _assign_templates(generalized: DataFrame, frequent: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template_id` of each `shape` that has a frequent template or is a variant of one.
-
-    A variant joins the template with which most of its tokens agree, and of several the commonest. These
-    tokens must make the share `similarity` and include a constant.
-    """
-    known = frequent.select("template_id", F.lit(True).alias("is_frequent"))
-    shapes = lookup(generalized, known, "template_id", salt="shape", how="left")
-    variants = shapes.where(F.col("is_frequent").isNull()).select("shape", "leaf", "template")
-    paired = _candidates(variants, frequent, tree).join(variants.hint("merge"), "shape")
-    spellings = frequent.select("template_id", "n_lines", F.col("template").alias("leader"))
-    paired = lookup(paired, spellings, "template_id", salt="shape")
-
-    equal = F.zip_with(F.split("template", " "), F.split("leader", " "), lambda own, other: F.when(own == other, own))
-    paired = paired.withColumn("agreeing", F.array_compact(equal))
-    is_similar = F.size("agreeing") >= _needed(F.split("template", " "), tree)
-    similar = paired.where(is_similar & F.exists("agreeing", lambda token: token != WILDCARD))
-    best = F.max(F.struct(F.size("agreeing"), "n_lines", "template_id"))["template_id"].alias("template_id")
-    return shapes.where("is_frequent").select("shape", "template_id").union(similar.groupBy("shape").agg(best))
-
-
-def _candidates(variants: DataFrame, frequent: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each variant's `shape` with the `template_id` of every template that it might resemble.
-
-    A template that may differ in k places has one of any k + 1 fields of the variant. So looking up only
-    those that the fewest templates have misses none.
-    """
-
-    def fields(templates: DataFrame, key: str) -> DataFrame:
-        tokens = templates.select(key, "leaf", F.posexplode(F.split("template", " ")))
-        return tokens.select(key, F.xxhash64("leaf", "pos", "col").alias("field"))
-
-    offered = fields(frequent, "template_id")
-    own = lookup(fields(variants, "shape"), offered.groupBy("field").count(), "field", salt="shape", how="left")
-    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "field")))["field"].alias("fields")
-    rarest = F.slice("fields", 1, F.size("fields") - _needed("fields", tree) + 1)
-    probes = own.groupBy("shape").agg(by_rarity).select("shape", F.explode(rarest).alias("field"))
-    return lookup(probes, offered, "field", salt="shape").select("shape", "template_id").distinct()
-
-
-def _needed(tokens: Column | str, tree: TemplateTree) -> Column:
-    """How many of a line's tokens make the share `similarity`."""
-    return F.ceil(F.round(F.size(tokens) * tree.similarity, 6)).cast("int")

@@ -1,7 +1,11 @@
 import math
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
-from embedmill.llm import queries
+import xxhash
+
+from embedmill.llm import queries, template_families
 from embedmill.llm.line_templates import drop_template_lines, recurring_templates
 from tests.compare import assert_same_rows, plan_nodes, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_words_replaced
@@ -21,6 +25,73 @@ def without_boilerplate(text):
     return "\n".join(line for line in text.split("\n") if not line.startswith(("Page", "Posted", "Yes.", "Share")))
 
 
+def mined_line_by_line(texts):
+    """Each recurring template with the documents that have it, for texts of one line of at least three tokens."""
+    leaves, holders = defaultdict(list), defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        tokens = ["<*>" if re.search("[0-9]", token) else token for token in text.split()]
+        leaves[len(tokens), *tokens[:2]].append((doc_id, tokens))
+    for (size, *_), lines in leaves.items():
+        needed, templates, leaders = math.ceil(7 * size / 10), defaultdict(set), []
+        support = Counter(field for _, tokens in lines for field in enumerate(tokens))
+        for doc_id, tokens in lines:
+            counts = [support[field] * (support[field] >= 10) for field in enumerate(tokens)]
+            if level := sorted(counts)[-needed]:
+                templates[" ".join(token if 2 * n >= level else "<*>" for token, n in zip(tokens, counts))].add(doc_id)
+        for template in sorted(templates, key=lambda it: (-len(templates[it]), signed_hash(it))):
+            for leader in [*leaders, *[template] * (len(templates[template]) >= 10)]:
+                agreeing = [own for own, other in zip(template.split(), leader.split()) if own == other]
+                if len(agreeing) >= needed and set(agreeing) != {"<*>"}:
+                    leaders += [template] * (leader == template)
+                    holders[leader] |= templates[template]
+                    break
+    return holders
+
+
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True)
+
+
+def edited_copies(line, count):
+    generator, size = random.Random(line), len(line.split())
+    return [with_words_replaced(line, generator.sample(range(2, size), 1 + n % 2), name(n)) for n in range(count)]
+
+
+def test_templates_equal_those_of_a_plain_parser(spark, either_join):
+    generator, words = random.Random(0), prose("chain", 12).split()
+    table = [f"Row of {' '.join(generator.choices(['yes', 'no', '7'], [5, 4, 3], k=4))}" for _ in range(1000)]
+    chain = [" ".join(["In", "turn", *words[:n], *map(str.upper, words[n:])]) for n in range(0, 13, 2)] * 10
+    copies = [copy for n in range(3) for copy in edited_copies(f"Please note {prose(n, 10)}", 300 - 100 * n)]
+    texts = [*table, *chain, *copies]
+    holders, docs = mined_line_by_line(texts), documents(spark, texts)
+    assert len(holders) > 8
+    assert_same_rows(recurring_templates(docs), [(template, len(its), min(its)) for template, its in holders.items()])
+    emptied = drop_template_lines(docs, passages=False).where("text = ''").select("doc_id")
+    assert_same_rows(emptied, [(n,) for its in holders.values() for n in its - {min(its)}])
+
+
+def test_a_line_between_two_equally_common_templates_counts_for_the_smaller_hash(spark):
+    notices = ["Please note a b c d e f g h", "Please note a b c d E F G H"]
+    winner, loser = sorted(notices, key=signed_hash)
+    docs = documents(spark, ["Please note a b c d e f G H", *[winner] * 10, *[loser] * 10])
+    assert_same_rows(recurring_templates(docs), [(winner, 11, 0), (loser, 10, 11)])
+
+
+def test_join_rows_grow_with_the_edited_copies_and_not_with_their_square(spark, monkeypatch):
+    lookup, joined = template_families.lookup, Counter()
+
+    def counting(*arguments, **options):
+        rows = lookup(*arguments, **options)
+        joined[count] += rows.count()
+        return rows
+
+    monkeypatch.setattr(template_families, "lookup", counting)
+    for count in (2000, 8000):
+        texts = [copy for seed in "ab" for copy in edited_copies(f"Please note {prose(seed, 22)}", count)]
+        assert sorted(row[1] for row in rows_of(recurring_templates(documents(spark, texts)))) == [count, count]
+    assert joined[8000] <= 4 * joined[2000] and joined[8000] < 3 * len(texts)
+
+
 def test_variable_fields_are_generalized(spark):
     assert_same_rows(
         recurring_templates(documents(spark, [page(n) for n in range(40)])),
