@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint, measured_checkpoint
-from embedmill.llm.shuffles import document_key, join_side, lookup
+from embedmill.llm.shuffles import count_listed, document_key, join_side, lookup
 from embedmill.llm.template_families import WILDCARD, FamilyRule, assign_leaders
 
 _KEY_BYTES = 32
+_LETTER, _SIGN = r"[\p{L}\p{M}\p{N}]", r"[^a-z\s\p{L}\p{M}\p{N}]"
+_SIGNS_IN_A_WORD = rf"{_SIGN}(?:(?<={_LETTER}{_SIGN}){_SIGN}*+|(?<!{_SIGN}{_SIGN}){_SIGN}*+(?={_LETTER}))"
 
 
 @dataclass(frozen=True)
@@ -168,23 +170,21 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
     templates, found = measured_checkpoint(templates, short=F.count_if(is_short))
     if not found["short"]:
         return templates
-    spellings = docs.select(F.explode_outer(_tokens("text")).alias("token")).dropna().groupBy("token").count()
-    words = spellings.groupBy(_word("token")).agg(F.sum("count").alias("uses"))
-    words, corpus = measured_checkpoint(words, tokens=F.sum("uses"))
-
-    fields = templates.where(is_short).withColumn("token", F.explode(F.split("template", " ")))
-    constants = fields.where(F.col("token") != WILDCARD).select("*", _word("token")).join(words.hint("merge"), "word")
-    chances = constants.groupBy(templates.columns).agg(F.product(F.col("uses") / corpus["tokens"]).alias("chance"))
+    fields = templates.where(is_short).withColumn("word", F.explode(_words("template")))
+    constants = fields.where(F.col("word") != WILDCARD).withColumn("word", F.xxhash64("word"))
+    words = docs.select(F.explode_outer(_words("text")).alias("word")).select(F.xxhash64("word").alias("word"))
+    counted = constants.join(count_listed(words, constants.select("word").distinct()).hint("merge"), "word")
+    all_tokens = index.agg(F.sum("n_tokens")).first()[0]
+    chances = counted.groupBy(templates.columns).agg(F.product(F.col("count") / all_tokens).alias("chance"))
     draws = F.broadcast(index.where(is_short).groupBy("n_tokens").count())
     is_boilerplate = F.col("n_documents") >= tree.chance_factor * F.col("chance") * F.col("count")
     short = chances.join(draws, "n_tokens").where(is_boilerplate).select(templates.columns)
     return templates.where(~is_short).union(short)
 
 
-def _word(token: str) -> Column:
-    """A hash that ignores case and punctuation, as these tell a token's place in its sentence."""
-    letters = F.regexp_replace(F.lower(token), r"[^\p{L}\p{M}\p{N}]+", "")
-    return F.xxhash64(F.when(letters != "", letters).otherwise(F.col(token))).alias("word")
+def _words(text: str) -> Column:
+    """Tokens without case and punctuation, which tell their place in a sentence. One of signs alone stays whole."""
+    return F.split(F.regexp_replace(F.regexp_replace(F.lower(text), _SIGNS_IN_A_WORD, ""), r"[\t-\r]", " "), " ")
 
 
 def _mask_numbers(tokens: Column) -> Column:

@@ -62,6 +62,17 @@ def lookup(
     return divided.join(repeated.hint("merge"), [on, "_part"], how).drop("_part")
 
 
+def count_listed(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """How often each of the `listed` values occurs among the `keys`; both have the same single column.
+
+    If the list is small, no other value is counted or shuffled. Otherwise all are counted before the join.
+    """
+    [key], (listed, size) = keys.columns, _stored(listed, 0)
+    if size <= MAX_BROADCAST_BYTES:
+        return keys.join(F.broadcast(listed), key, "semi").groupBy(key).count()
+    return keys.groupBy(key).count().join(listed.hint("merge"), key)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is not in `rejected`."""
     ids = join_side(rejected.select("doc_id").distinct()).alias("rejected")
