@@ -27,7 +27,7 @@ from embedmill.reports.lines import FAULTY_CLASSES, validate_files
 from embedmill.reports.shards import audit_runs
 from embedmill.sources.runs import Run
 from embedmill.sources.shards import shards_in_folder
-from embedmill.sources.text import read_lines
+from embedmill.sources.text import read_numbered_lines
 from embedmill.streaming.feeds import Feed
 from embedmill.streaming.tables import stream_upsert_embeddings
 from embedmill.streaming.training_set import stream_text_to_tfrecords
@@ -103,7 +103,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check text files before a run. The exit status is 1 if a line would be lost or misread."""
-    lines = read_lines(spark, options.input)
+    lines = read_numbered_lines(spark, options.input).rows
     files = checkpoint(validate_files(lines, options.quarantine, options.delimiter))
     n_faults = sum(F.col(f"n_{name}") for name in FAULTY_CLASSES) + F.col("first_line_is_record").cast("int")
     _report(files.orderBy(n_faults.desc(), "file_name"), options)
@@ -112,7 +112,7 @@ def validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Size an export without running it."""
-    lines, vocabulary = read_lines(spark, options.input), Vocabulary.load(options.vocabulary)
+    lines, vocabulary = read_numbered_lines(spark, options.input).rows, Vocabulary.load(options.vocabulary)
     settings = {"max_seq_len": _max_seq_len(options), "abbreviations": _abbreviations(options)}
     estimate_run_size(lines, vocabulary, _layout(options), **settings).show()
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from embedmill.cluster import broadcast_if_small, checkpoint, is_single_machine, measured_checkpoint
+from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint
 from embedmill.functions.fields import DELIMITER, is_blank, split_fields, without_carriage_return
+from embedmill.sources.splits import repeatable_scan, scan_with_headers
 
 _SPLIT = ["file_path", "_split_start", "_split_length"]
 _FILE_GROUPS = 32
@@ -39,16 +40,26 @@ class NumberedLines(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str], skip_header_lines: int = 0) -> DataFrame:
-    """The numbered lines of text files, without the first `skip_header_lines` of each file."""
-    lines = read_numbered_lines(spark, path).rows.drop("position")
-    return lines.where(F.col("line_no") > skip_header_lines)
+    """`file_name` and `line_text` of all lines but the first `skip_header_lines` of each file.
+
+    The files are scanned once, in the JVM, with no join or shuffle, and a large one by many tasks. To
+    skip a header, each file takes at least one task. For line numbers, see `read_numbered_lines`.
+    """
+    if skip_header_lines > 0:
+        scan, is_header = scan_with_headers(spark, path, skip_header_lines)
+        scan = scan.where(~is_header)
+    else:
+        scan = spark.read.text(path, lineSep="\n")
+    lines = _locate_lines(scan).select(_file_name(F.col("file_path")), "line_text")
+    # A union belongs to the session of its first part, which Spark then drops for being empty.
+    return spark.sql("SELECT '' AS file_name, '' AS line_text LIMIT 0").union(lines)
 
 
 def read_numbered_lines(
     spark: SparkSession, path: str | Sequence[str], set_aside: Column | None = None
 ) -> NumberedLines:
     """All lines of text files. They are counted now and read again when the rows are used."""
-    return number_lines(_locate_lines(_with_fixed_splits(spark).read.text(path, lineSep="\n")), set_aside)
+    return number_lines(_locate_lines(repeatable_scan(spark, path)), set_aside)
 
 
 def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
@@ -181,18 +192,3 @@ def _file_name(uri: Column) -> Column:
     name = F.substring_index(uri, "/", -1)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)
-
-
-def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A session whose split size does not follow the executor count between two passes.
-
-    If the given one is not like that, this is a copy, so that the caller's settings stay as they are.
-    """
-    setting = "spark.sql.files.minPartitionNum"
-    if is_single_machine(spark) or spark.conf.get(setting, None) is not None:
-        return spark
-    copy = spark.newSession()
-    for name, value in (spark.conf.getAll | {setting: spark.sparkContext.defaultParallelism}).items():
-        if copy.conf.isModifiable(name) or not name.startswith("spark."):
-            copy.conf.set(name, value)
-    return copy

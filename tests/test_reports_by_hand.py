@@ -12,7 +12,7 @@ from embedmill.reports import lengths
 from embedmill.reports.cost import estimate_run_size
 from embedmill.reports.lines import reader_disagreements
 from embedmill.reports.vocabulary import unknown_words, vocabulary_usage
-from embedmill.sources.text import read_lines
+from embedmill.sources.text import read_numbered_lines
 from tests.compare import assert_same_rows, rows_of
 
 RUNS = [0.2890625, -0.4296875, 0.859375, 0.140625]
@@ -85,4 +85,5 @@ def test_all_steps_count_the_same_sentences_under_own_abbreviations(spark, tmp_p
     assert_same_rows(lengths.sentence_length_histogram(exported, vocabulary, own).select("n_tokens"), [(4,), (9,)])
     assert lengths.sentence_length_quantiles(exported, vocabulary, [900], own).first()[2:] == (4, 9)
     assert lengths.truncation_loss(exported, vocabulary, [512], own).first().n_sentences == 4
-    assert estimate_run_size(read_lines(spark, str(tmp_path)), vocabulary, abbreviations=own).first().est_sentences == 4
+    lines = read_numbered_lines(spark, str(tmp_path)).rows
+    assert estimate_run_size(lines, vocabulary, abbreviations=own).first().est_sentences == 4

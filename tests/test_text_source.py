@@ -1,3 +1,4 @@
+import bz2
 import gzip
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from embedmill import cluster
 from embedmill.operators.parsing import malformed_lines, parse_records
-from embedmill.sources import text
+from embedmill.sources import splits
 from embedmill.sources.text import read_delimited, read_lines, read_numbered_lines
 from tests.compare import assert_same_rows, plan_nodes, rows_of
 
@@ -14,7 +15,13 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def lines_in(spark, folder, skip):
-    return read_lines(spark, str(folder), skip).select("file_name", "line_no", "line_text")
+    numbered = read_numbered_lines(spark, str(folder)).rows
+    return numbered.where(F.col("line_no") > skip).select("file_name", "line_no", "line_text")
+
+
+def assert_both_readers_give(spark, folder, skip, expected):
+    assert_same_rows(lines_in(spark, folder, skip), expected)
+    assert_same_rows(read_lines(spark, str(folder), skip), [(name, line) for name, _, line in expected])
 
 
 def test_only_a_line_feed_ends_a_line(spark, tmp_path):
@@ -24,7 +31,7 @@ def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"head\nzipped\n"))
     texts = ["x\ry\r", "", "head", " last "]
     expected = [("a b+%.txt", number, text) for number, text in enumerate(texts, 2)]
-    assert_same_rows(lines_in(spark, tmp_path, 1), [*expected, ("packed.txt.gz", 2, "zipped")])
+    assert_both_readers_give(spark, tmp_path, 1, [*expected, ("packed.txt.gz", 2, "zipped")])
     assert read_numbered_lines(spark, str(tmp_path)).total == 8
 
 
@@ -41,7 +48,31 @@ def test_numbers_do_not_depend_on_how_files_are_split(
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(line + "\n" for line in lines))
     expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
-    assert_same_rows(lines_in(spark, tmp_path, skip), [row for row in expected if row[1] > skip])
+    assert_both_readers_give(spark, tmp_path, skip, [row for row in expected if row[1] > skip])
+
+
+@pytest.mark.parametrize("skip", [0, 1, 3])
+def test_headers_are_skipped_in_one_scan_by_many_tasks(spark, tmp_path, configure, skip):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.files.maxPartitionNum", 6)
+    files = {"large +%.txt": ["x" * 600, *map(str, range(2000))], **{f"small{n}.txt": ["a"] * n for n in range(9)}}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines))
+    found = read_lines(spark, str(tmp_path), skip)
+    assert set(plan_nodes(found)) <= {"Project", "Filter", "FileScan"} and plan_nodes(found).count("FileScan") == 1
+    assert found.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+    assert_same_rows(found, [(name, line) for name, lines in files.items() for line in lines[skip:]])
+    assert found.where("line_text = '5'").count() == 1
+    assert found.where("file_name LIKE 'large%'").select(F.spark_partition_id()).distinct().count() >= 5
+
+
+def test_a_header_may_span_the_blocks_of_a_compressed_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    (tmp_path / "a.bz2").write_bytes(bz2.compress("".join(f"{n * n}\n" for n in range(60_000)).encode(), 1))
+    for skip in (1, 12_000):
+        numbers = read_lines(spark, [str(tmp_path / "a.bz2")], skip).selectExpr("min(bigint(line_text))", "count(*)")
+        assert rows_of(numbers) == [(skip * skip, 60_000 - skip)]
 
 
 def test_the_counting_pass_takes_the_digest_and_sets_lines_aside(spark, tmp_path, configure):
@@ -57,7 +88,7 @@ def test_the_counting_pass_takes_the_digest_and_sets_lines_aside(spark, tmp_path
 
 
 def test_reading_on_a_cluster_leaves_the_sessions_settings_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text, "is_single_machine", lambda spark: False)
+    monkeypatch.setattr(splits, "is_single_machine", lambda spark: False)
     (tmp_path / "a.txt").write_text("head\nline\n")
     lines = lines_in(spark, tmp_path, 1)
     assert rows_of(lines) == [("a.txt", 2, "line")]
