@@ -24,6 +24,17 @@ def without_match(rows: DataFrame, others: DataFrame, on: str, salt: Sequence[st
     return salted.join(unmatched, [on, "_salt"], "semi").select(rows.columns)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, salt: Sequence[str]) -> DataFrame:
+    """Left-join `rows` to a `table` of any size that has each value of `on` once. Nulls match each other.
+
+    A row of the table is repeated for each salt bucket in which its value occurs, as in `without_match`.
+    """
+    bucket = F.pmod(F.xxhash64(*salt), F.lit(_SALTS)).alias("bucket")
+    salted = rows.withColumn("_slot", F.struct(F.col(on).alias("value"), bucket))
+    slots = salted.select("_slot").distinct().join(table, F.equal_null("_slot.value", on)).drop(on)
+    return salted.join(slots.hint("merge"), "_slot", "left").drop("_slot")
+
+
 def content_digest(*texts: Column | str) -> Column:
     """A SHA-256 that stands in for long texts as a join or grouping key.
 

@@ -35,8 +35,8 @@ class LineEmbeddingTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = storage.qualified(path)
-        self.records = KeyedTable(spark, f"{path}/records", key="file_name")
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", key="file_name")
+        self.records = KeyedTable(spark, f"{path}/records", key="file_name", spread_by=["line_no"])
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", key="file_name", spread_by=["line_no"])
 
     def load(self, lines: DataFrame, config: EncoderConfig, layout: TextLayout = TextLayout()) -> None:
         """Embed the numbered lines of whole files, replacing all that is stored for those files."""
@@ -89,7 +89,7 @@ class DocumentEmbeddingTable:
         """
         changes, found = measured_checkpoint(_as_rows(_latest_per_document(revisions)))
         if self.stored.exists():
-            changes = _improving(changes, found["count"], self.stored.read(keys=changes))
+            changes = _improving(changes, found["count"], self.stored.read_keys(changes))
         self._store(changes, found["count"], config)
 
     def read(self, include_removed: bool = False) -> DataFrame:
@@ -126,8 +126,7 @@ def _latest_per_document(revisions: DataFrame) -> DataFrame:
 def _improving(rows: DataFrame, n_rows: int, stored: DataFrame) -> DataFrame:
     """The rows that are newer than the stored ones. Those with the same text become patches."""
     recency, content = F.struct(_RECENCY), F.struct("deleted", _DIGEST)
-    touched = stored.join(broadcast_if_small(rows.select("doc_id"), n_rows), "doc_id", "semi")
-    old = touched.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
+    old = stored.select("doc_id", recency.alias("_old_recency"), content.alias("_old_content"))
     same_text = content.eqNullSafe(F.col("_old_content"))
     return (
         rows.join(broadcast_if_small(old, n_rows, n_rows * _RECENCY_AND_DIGEST_BYTES), "doc_id", "left")

@@ -1,16 +1,19 @@
 """A stored table in which new rows replace the older rows of the same key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embedmill.cluster import broadcast_if_small, broadcast_share, text_bytes
+from embedmill.cluster import broadcast_if_small, broadcast_share, measured_checkpoint, text_bytes
+from embedmill.operators.joins import salted_lookup
 from embedmill.sources.batches import BatchFolder
 
 PATCH_COL = "is_patch"
+MAX_BROADCASTS_AT_ONCE = 4
+
 _BUCKET_COL = "key_bucket"
 _CHANGE_COLUMNS = 3
 
@@ -20,17 +23,19 @@ _Span = tuple[int, int]
 class KeyedTable:
     """Numbered Parquet batches, of which the newest that mentions a key decides that key's rows.
 
-    A change writes only the changed rows and touches no existing file, so its cost does not grow
-    with the table, and readers keep the previous state until it has succeeded. Once there are
-    `max_batches` batches, the newest are folded into one.
+    A change writes only the changed rows and touches no existing file, so readers keep the previous
+    state until it has succeeded. Once there are `max_batches` batches, the newest are folded into one.
+    The first batch is only rewritten after changes of at least `max_changed_share` of its rows, so over
+    time the cost of a changed row does not grow with the table.
 
     With `patch_cols`, rows carry the flag `is_patch`. A patch changes just those columns of a stored
     row, so the row's bulky columns need not be read or written again.
 
     With several `buckets`, which must be as many at every use, batches are divided by a hash of the key.
-    A read of some keys then opens only their buckets. A fold takes as many buckets at a time as have
-    few enough changed keys to broadcast, and the table is compacted once all its changed keys are too
-    many for that. So neither reads nor folds shuffle its rows.
+    A read of some keys then opens only their buckets. Other reads and folds take the buckets in groups
+    that have few enough changed keys to broadcast, so they need not shuffle the rows.
+
+    If a key may have very many rows, `spread_by` names columns that vary among them.
     """
 
     def __init__(
@@ -41,22 +46,48 @@ class KeyedTable:
         patch_cols: Sequence[str] = (),
         max_batches: int = 16,
         buckets: int = 1,
+        max_changed_share: float = 0.25,
+        spread_by: Sequence[str] = (),
     ):
         self.key = key
         self.buckets = buckets
         self.patch_cols = list(patch_cols)
         self.max_batches = max(max_batches, 3)
+        self.max_changed_share = max_changed_share
+        self.spread_by = list(spread_by)
         self._folder = BatchFolder(spark, path)
 
     def exists(self) -> bool:
         return bool(self._folder.names())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of the buckets that hold the key column of `keys`."""
-        wanted = F.lit(True)
-        if keys is not None and self.buckets > 1:
-            wanted = F.col(_BUCKET_COL).isin([row[0] for row in keys.select(self._bucket).distinct().collect()])
-        return self._merge(self._live_spans(), wanted).drop(PATCH_COL)
+    def read(self) -> DataFrame:
+        """The current rows.
+
+        One plan holds at most `MAX_BROADCASTS_AT_ONCE` groups of buckets. With more changed keys than that,
+        the rows are shuffled, which `read_in_groups` or `compact` avoids.
+        """
+        spans = self._live_spans()
+        groups = self._group_count(spans)
+        parts = self._merge_groups(spans, groups if groups <= MAX_BROADCASTS_AT_ONCE else 1)
+        return reduce(DataFrame.unionByName, parts).drop(PATCH_COL)
+
+    def read_in_groups(self) -> Iterator[DataFrame]:
+        """The current rows in disjoint parts, to be used by one job after another."""
+        spans = self._live_spans()
+        return (part.drop(PATCH_COL) for part in self._merge_groups(spans, self._group_count(spans)))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows for the key column of `keys`. The changes to other keys are not gathered."""
+        sizes = {"buckets": F.collect_set(self._bucket), "bytes": F.zeroifnull(F.sum(text_bytes(keys, self.key)))}
+        keys, found = measured_checkpoint(keys.select(self.key), **sizes)
+        spans = self._live_spans()
+        rows = self._versions(spans)
+        if self.buckets > 1:
+            rows = rows.where(F.col(_BUCKET_COL).isin(list(found["buckets"])))
+        wanted = broadcast_if_small(keys.toDF("_key"), found["count"], found["bytes"])
+        rows = rows.join(wanted, F.equal_null(self.key, "_key"), "semi")
+        n_keys, widest = self._changed_keys(spans)
+        return self._merge(rows, spans, min(n_keys, found["count"]), widest).drop(PATCH_COL)
 
     def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Share rows among `tasks`, such that storing them makes few files per bucket."""
@@ -70,7 +101,7 @@ class KeyedTable:
             self._fold(self._worth_folding(spans))
         version = spans[-1][1] + 1 if spans else 0
         self._add((version, version), [rows])
-        if self.buckets > 1 and self._change_share(self._live_spans()) > 1:
+        if self._is_worth_compacting(self._live_spans()):
             self.compact()
 
     def compact(self) -> None:
@@ -103,13 +134,23 @@ class KeyedTable:
         self._folder.add_in_parts(_name(span), divided, list(buckets), keys=keys, key_bytes=keys * widest)
 
     def _changed_keys(self, spans: list[_Span]) -> tuple[int, int]:
-        """The number and the bytes of the keys in all batches but the table's first."""
+        """The number of keys in all batches but the table's first, and the bytes of the widest."""
         figures = [self._folder.figures(_name(span)) for span in spans if span[0] > 0]
-        return sum(each["keys"] for each in figures), sum(each["key_bytes"] for each in figures)
+        widths = [each["key_bytes"] // each["keys"] for each in figures if each["keys"]]
+        return sum(each["keys"] for each in figures), max(widths, default=0)
 
-    def _change_share(self, spans: list[_Span]) -> float:
-        n_keys, key_bytes = self._changed_keys(spans)
-        return broadcast_share(n_keys, _CHANGE_COLUMNS, key_bytes)
+    def _broadcasts_needed(self, spans: list[_Span]) -> int:
+        n_keys, widest = self._changed_keys(spans)
+        return 1 + math.floor(broadcast_share(n_keys, _CHANGE_COLUMNS, n_keys * widest))
+
+    def _group_count(self, spans: list[_Span]) -> int:
+        """The fewest groups of whole buckets of which even the largest has no more changes than fit a broadcast."""
+        return math.ceil(self.buckets / max(self.buckets // self._broadcasts_needed(spans), 1))
+
+    def _is_worth_compacting(self, spans: list[_Span]) -> bool:
+        """Changes that fit one broadcast hardly slow a read, however large a share they are."""
+        first, *changes = (self._folder.figures(_name(span))["count"] for span in spans)
+        return sum(changes) >= self.max_changed_share * first and self._broadcasts_needed(spans) > 1
 
     def _worth_folding(self, spans: list[_Span]) -> list[_Span]:
         """The last two batches, and each earlier one that is no larger than all later ones together.
@@ -124,21 +165,29 @@ class KeyedTable:
         return spans[first:]
 
     def _fold(self, spans: list[_Span]) -> None:
-        groups = min(self.buckets, 1 + math.floor(self._change_share(spans)))
-        conditions = [F.col(_BUCKET_COL) % groups == n for n in range(groups)] if groups > 1 else [F.lit(True)]
-        self._add((spans[0][0], spans[-1][1]), [self._merge(spans, wanted, groups) for wanted in conditions])
+        parts = self._merge_groups(spans, self._group_count(spans))
+        self._add((spans[0][0], spans[-1][1]), parts)
+
+    def _versions(self, spans: list[_Span]) -> DataFrame:
+        """All rows of the batches, each with the `_version` of its batch."""
+        if not spans:
+            raise FileNotFoundError(f"There is no table at {self._folder.path}.")
+        batches = (self._folder.get(_name(span)).rows.withColumn("_version", F.lit(span[0])) for span in spans)
+        return reduce(DataFrame.unionByName, batches)
 
-    def _merge(self, spans: list[_Span], wanted: Column, groups: int = 1) -> DataFrame:
-        """The rows of the `wanted` buckets, which are at most one of several equal `groups`.
+    def _merge_groups(self, spans: list[_Span], groups: int) -> list[DataFrame]:
+        rows, (n_keys, widest) = self._versions(spans), self._changed_keys(spans)
+        parts = [rows.where(F.col(_BUCKET_COL) % groups == n) for n in range(groups)] if groups > 1 else [rows]
+        keys_per_group = n_keys * math.ceil(self.buckets / groups) // self.buckets
+        return [self._merge(part, spans, keys_per_group, widest) for part in parts]
+
+    def _merge(self, rows: DataFrame, spans: list[_Span], n_keys: int, widest: int) -> DataFrame:
+        """The current ones among `rows`, which hold all versions of their keys, `n_keys` of them changed.
 
         Only the keys of changes are shuffled, as long as they are few enough to broadcast.
         """
-        if not spans:
-            raise FileNotFoundError(f"There is no table at {self._folder.path}.")
-        batches = {first: self._folder.get(_name((first, last))) for first, last in spans}
-        numbered = [batch.rows.withColumn("_version", F.lit(first)) for first, batch in batches.items()]
-        rows = reduce(DataFrame.unionByName, numbered).where(wanted).drop(_BUCKET_COL)
-        if len(batches) == 1:
+        rows = rows.drop(_BUCKET_COL)
+        if len(spans) == 1:
             return rows.drop("_version")
 
         version = F.col("_version")
@@ -151,19 +200,19 @@ class KeyedTable:
                 F.max_by(F.struct(version, *self.patch_cols), version).alias("_last"),
             )
         )
-        n_keys, key_bytes = (figure // groups for figure in self._changed_keys(spans))
+        if self.spread_by and broadcast_share(n_keys, _CHANGE_COLUMNS, n_keys * widest) > 1:
+            joined = salted_lookup(rows, changes.withColumnRenamed("_key", self.key), self.key, self.spread_by)
+        else:
+            side = broadcast_if_small(changes, n_keys, n_keys * widest)
+            joined = rows.join(side, F.equal_null(self.key, "_key"), "left")
         # A key that has only been patched rests on the first batch. Without that, its last patch stays.
-        fallback = F.lit(0) if 0 in batches else F.col("_last._version")
+        fallback = F.lit(0) if spans[0][0] == 0 else F.col("_last._version")
         patched = {
             name: F.when(F.col("_last").isNull(), F.col(name)).otherwise(F.col("_last")[name])
             for name in self.patch_cols
         }
-        return (
-            rows.join(broadcast_if_small(changes, n_keys, key_bytes), F.equal_null(self.key, "_key"), "left")
-            .where(version == F.coalesce("_last_whole", fallback))
-            .withColumns(patched)
-            .drop("_version", *changes.columns)
-        )
+        current = joined.where(version == F.coalesce("_last_whole", fallback))
+        return current.withColumns(patched).drop("_version", *changes.columns)
 
 
 def _name(span: _Span) -> str:

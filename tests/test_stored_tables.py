@@ -129,7 +129,42 @@ def test_rows_are_not_shuffled_when_the_changed_keys_outgrow_a_broadcast(spark,
     assert len(plans) > 3 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
 
 
-def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config):
+def test_the_first_batch_is_rewritten_by_the_changed_share_and_not_by_a_count(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 6400)
+    stored, expected = KeyedTable(spark, tmp_path, "id", buckets=8), {}
+
+    def change(version, first, end):
+        stored.replace(spark.range(first, end, numPartitions=1).selectExpr("id", f"{version} AS version"))
+        expected.update(dict.fromkeys(range(first, end), version))
+        assert_same_rows(stored.read(), list(expected.items()))
+
+    change(0, 0, 4000)
+    change(1, 0, 250)
+    assert plan_nodes(stored.read()).count("BroadcastHashJoin") == 4
+    change(2, 200, 600)
+    assert stored.superseded() == [] and "BroadcastHashJoin" not in plan_nodes(stored.read())
+    *groups, some = [*stored.read_in_groups(), stored.read_keys(spark.range(190, 610, 10))]
+    assert all("SortMergeJoin" not in plan_nodes(part) for part in [*groups, some])
+    assert_same_rows([row for part in groups for row in rows_of(part)], list(expected.items()))
+    assert_same_rows(some, [(key, expected[key]) for key in range(190, 610, 10)])
+    change(3, 3800, 4200)
+    assert len(stored.superseded()) == 4 and not [node for node in plan_nodes(stored.read()) if "Join" in node]
+
+
+def test_a_small_merge_leaves_the_first_batch_live_if_nothing_can_be_broadcast(spark, tmp_path, config, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
+    stored = DocumentEmbeddingTable(spark, tmp_path, buckets=2)
+    stored.create(spark.range(40).selectExpr("id AS doc_id", "'drama' AS genre", "'It runs!' AS summary"), config)
+    stored.merge(revisions(spark, (1, 0, 1, False, "war", "The cat plays."), (2, 1, 2, True, None, None)), config)
+    stored.merge(revisions(spark, (3, 0, 2, False, "new", "The cat plays."), (4, 1, 1, False, "late", "")), config)
+    assert stored.stored.superseded() == []
+    assert_same_rows(state(stored), [(0, 3, "new", PLAYS), *((n, None, "drama", RUNS) for n in range(2, 40))])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, cluster.MAX_BROADCAST_BYTES])
+def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, config, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     stored = LineEmbeddingTable(spark, tmp_path)
 
     def load(**files):
