@@ -14,6 +14,7 @@ from embedmill.cluster import checkpoint, new_folder
 from embedmill.functions.embeddings import text_embedding
 from embedmill.functions.fields import DELIMITER
 from embedmill.functions.sentences import Abbreviations, parse_prefixes
+from embedmill.learning.search import search_texts
 from embedmill.models import EncoderConfig, OnnxEncoder, PieceSumEncoder, Vocabulary
 from embedmill.models.encoder import CHUNK_SIZE, EncoderLoader, length_limit
 from embedmill.models.saved_model import GRAPH_FILE, SavedModelEncoder
@@ -21,6 +22,8 @@ from embedmill.operators.parsing import TextLayout
 from embedmill.operators.sharding import RECORDS_PER_SHARD
 from embedmill.plans.compaction import RECORDS_PER_COMPACT_SHARD, compact_tfrecords
 from embedmill.plans.embedding_tables import BUCKETS
+from embedmill.plans.pruning import prune_stale_records
+from embedmill.plans.recovery import recover_embeddings
 from embedmill.plans.training_set import reembed_tfrecords, table_to_tfrecords, text_to_tfrecords
 from embedmill.reports.cost import estimate_run_size
 from embedmill.reports.lines import FAULTY_CLASSES, validate_files
@@ -101,6 +104,29 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(checkpoint(runs).orderBy("run_stamp"), options)
 
 
+def prune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the records that match no current document out of a training set, rewriting its shards in place."""
+    catalogue = spark.read.parquet(options.catalogue)
+    revisions = spark.read.parquet(options.revisions) if options.revisions else None
+    quarantine = options.quarantine or f"{options.input}/_quarantine/{options.command}"
+    files = prune_stale_records(spark, options.input, catalogue, quarantine, revisions, options.dry_run)
+    _report(files.orderBy("file_name"), options)
+
+
+def recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make a table of a catalogue's embeddings from a training set, without encoding anything."""
+    catalogue, shards = spark.read.parquet(options.catalogue), shards_in_folder(spark, options.input)
+    table = recover_embeddings(catalogue, shards, options.width, options.table)
+    table.agg(F.count("*").alias("n_documents"), F.count("file_name").alias("n_recovered")).show()
+
+
+def search(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find the documents of a Parquet table of doc_id and summary that are closest to some phrases."""
+    phrases = spark.createDataFrame(list(enumerate(options.phrase)), "phrase_id long, phrase string")
+    hits = search_texts(spark.read.parquet(options.input), phrases, _config(spark, options), options.hits)
+    _report(checkpoint(phrases.join(hits, "phrase_id")).orderBy("phrase_id", "hit_rank"), options)
+
+
 def validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check text files before a run. The exit status is 1 if a line would be lost or misread."""
     lines = read_numbered_lines(spark, options.input).rows
@@ -194,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         upsert: [_table_options, _tokenizer_options, _encoder_options, _feed_options],
         reembed: [*embedding, _restart_options],
         compact: [_output_options, _report_options],
+        prune: [_catalogue_options, _pruning_options, _report_options],
+        recover: [_catalogue_options, _recovery_options],
+        search: [_search_options, _tokenizer_options, _encoder_options, _report_options],
         validate: [_validation_options, _report_options],
         estimate: [_layout_options, _tokenizer_options],
         audit: [_report_options],
@@ -224,6 +253,26 @@ def _table_options(add) -> None:
     add("--buckets", type=int, default=BUCKETS, help="parts that a new table is divided into")
 
 
+def _catalogue_options(add) -> None:
+    add("--catalogue", required=True, help="Parquet table of doc_id, genre and summary")
+
+
+def _pruning_options(add) -> None:
+    add("--revisions", help="Parquet table of edits and removals that the catalogue does not show yet")
+    add("--quarantine", help="folder for damaged bytes, if not _quarantine inside the input")
+    add("--dry-run", action="store_true", help="report what would go, and change nothing")
+
+
+def _recovery_options(add) -> None:
+    add("--table", required=True, help="new folder for the embeddings")
+    add("--width", type=int, default=768, help="length of the vectors to recover")
+
+
+def _search_options(add) -> None:
+    add("--phrase", required=True, nargs="+", help="what to look for")
+    add("--hits", type=int, default=10, help="documents per phrase")
+
+
 def _report_options(add) -> None:
     add("--report", help="new folder for the whole report, if not one in the shared folder")
 

@@ -11,6 +11,7 @@ from embedmill.learning.clustering import cluster
 from embedmill.learning.neighbours import approximate_neighbours
 from embedmill.learning.projection import Projection
 from embedmill.learning.search import search_texts
+from embedmill.models import EncoderConfig, OnnxEncoder
 from embedmill.queries.film_data import STORED_WIDTH, FilmData
 from embedmill.schemas import EMBEDDING
 
@@ -67,6 +68,15 @@ def search_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_texts(data.films(), data.table("search_phrases"), data.encoder("base"), k=10)
 
 
+def search_with_model_tokenizer(
+    spark: SparkSession, data_dir: str, tokenizer: str, encoder: str, width: int
+) -> DataFrame:
+    """The ten films closest to each search phrase under an ONNX `encoder` and the folder of its `tokenizer`."""
+    data = FilmData(spark, data_dir)
+    config = EncoderConfig.with_tokenizer(OnnxEncoder.from_file(encoder), tokenizer, width=width)
+    return search_texts(data.films(), data.table("search_phrases"), config, k=10)
+
+
 def similar_summaries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten most similar others for every embedded summary."""
     summaries = FilmData(spark, data_dir).table("embedded_summaries")

@@ -27,6 +27,15 @@ _NAME = rf"-({_NUMBER})-of-({_NUMBER})({_STAMP})\.tfrecord"
 MANIFESTS = "_runs"
 
 
+class ChangedRunError(ValueError):
+    """A stopped run cannot be finished, because the facts that are named in `changed` differ from its manifest."""
+
+    def __init__(self, run: "Run", changed: list[str]):
+        begun = f"which was begun with another {' and '.join(changed)}"
+        super().__init__(f"{run.folder} already holds run {run.name}, {begun}. Use a new run stamp.")
+        self.changed = changed
+
+
 @dataclass(frozen=True)
 class Run:
     """Where one run's shards go, how they are named and how large they are."""
@@ -66,10 +75,7 @@ class Run:
         elif not (changed := differences(recorded, facts)):
             return False
         elif self.has_shards(spark):
-            raise ValueError(
-                f"{self.folder} already holds run {self.name}, which was begun with another "
-                f"{' and '.join(changed)}. Use a new run stamp."
-            )
+            raise ChangedRunError(self, changed)
         write_manifest(self._manifest, facts)
         return True
 

@@ -82,6 +82,12 @@ def faults(scanned: DataFrame) -> DataFrame:
     return faulty.select("file_name", "record_idx", "fault", "payload")
 
 
+def without_faults(scanned: DataFrame) -> DataFrame:
+    """The same rows, for a read that is to fail on any fault."""
+    complaint = F.format_string("%s at record %d of %s", "fault", "record_idx", "file_name")
+    return scanned.where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
+
+
 def read_tfrecords(
     spark: SparkSession,
     folder: str,
@@ -112,18 +118,13 @@ def read_run(spark: SparkSession, run: Run, schema: str = TRAINING_SCHEMA) -> Da
         listed = shards_in_folder(spark, run.folder, suffix=run.stamp + SUFFIX).select("file_name").distinct()
         names = listed.where(name["shard_id"].isNotNull() & (name["prefix"] == run.prefix))
     shards, n_files = shards_named(names, run.folder)
-    complaint = F.format_string("%s at record %d of %s", "fault", "record_idx", "file_name")
-    return (
-        scan_examples(shards, schema)
-        .where(F.assert_true(F.col("fault").isNull(), complaint).isNull())
-        .select(
-            name["shard_id"].alias("shard_id"),
-            F.lit(n_files).cast("long").alias("num_shards"),
-            "example.*",
-            "payload_length",
-            "length_crc",
-            "payload_crc",
-        )
+    return without_faults(scan_examples(shards, schema)).select(
+        name["shard_id"].alias("shard_id"),
+        F.lit(n_files).cast("long").alias("num_shards"),
+        "example.*",
+        "payload_length",
+        "length_crc",
+        "payload_crc",
     )
 
 
