@@ -237,7 +237,7 @@ def test_neighbours_among_very_few_different_rows(spark, vectors):
 
 
 def test_copies_per_row_stay_level_when_the_rows_grow(spark, monkeypatch):
-    copies_per_row, search_cell, search = [], neighbours.search_cell, neighbours._Graph.search
+    copies_per_row, passes, search_cell, search = [], [], neighbours.search_cell, neighbours._Graph.search
     for n_rows in (2000, 8000):
         copies, searches = spark.sparkContext.accumulator(0), []
 
@@ -255,7 +255,9 @@ def test_copies_per_row_stay_level_when_the_rows_grow(spark, monkeypatch):
         hits = approximate_neighbours(frame(spark, vectors), "id", "v", 24, block_rows=100)
         assert_good_neighbours(rows_of(hits), list(range(n_rows)), vectors)
         copies_per_row.append(copies.value / n_rows / len(searches))
+        passes.append(len(searches))
     assert 12 < copies_per_row[1] < 1.25 * copies_per_row[0]
+    assert copies_per_row[1] * passes[1] < 1.25 * copies_per_row[0] * passes[0]
 
 
 def test_a_lone_row_has_no_neighbours(spark):
