@@ -2,7 +2,8 @@
 
 A spaced seed hashes only the marked positions of a window of words, so replacing a word at any other
 position leaves the hash as it was (Ma et al., 2002). Seeds of both sides are joined, and each hit is
-verified by comparing the words around it.
+verified by comparing the words around it. A seed that many items have, as in the stem of a question, is
+joined together with a rare word near it.
 """
 
 import math
@@ -14,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.arrays import struct_of
-from embedmill.cluster import checkpoint
+from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.llm.bloom_filter import BloomFilter
 from embedmill.llm.shuffles import lookup
 from embedmill.llm.texts import Words, hash_windows, text_or_empty, text_steps
@@ -27,8 +28,13 @@ from embedmill.tasks import Batches, map_batches
 # Wherever 13 of 17 consecutive words agree, at least one of these masks lies on agreeing words only.
 MASKS = ("111111", "111010011", "1110010101", "10110001011", "11001010011")
 
-_VERBATIM_WORDS = 5
-_PHRASE_WORDS = 2
+# A seed that the benchmark has more often than this is joined with a further word.
+MAX_SEED_USES = 8
+
+# Until the corpus outweighs this many words of general text, each byte of a phrase is taken to make it
+# this many times rarer.
+_PRIOR_WORDS = 4_000_000
+_RARITY_PER_BYTE = 5
 _PASSAGE_WORDS = 64
 _PASSAGES = "array<struct<first long, words array<long>, seeds array<struct<position long, seed long>>>>"
 
@@ -37,19 +43,25 @@ _PASSAGES = "array<struct<first long, words array<long>, seeds array<struct<posi
 class OverlapRule:
     """An overlap is a stretch of at most `window` words of which `min_matches` equal a benchmark item's.
 
-    An item that is shorter than the window needs the same share of its words, and one of up to five words
-    needs them all. One or two words turn up in any prose, so they count where they are an entire line.
-    Other numbers need other masks to keep every overlap found.
+    Other numbers need other masks to keep every overlap found. An item that is shorter than the window needs
+    the same share of its words, but `min_tolerant` or all of them. One of up to `line_words` must fill a line.
+
+    Few words may just be a common phrase. So they count only while the other texts that have them are at
+    most one in `evidence_per_word` ** m words of the corpus, m being the words that they lack of
+    `min_matches`. For three words, that is about one in a million.
     """
 
     min_matches: int = 13
     window: int = 17
     masks: tuple[str, ...] = MASKS
+    min_tolerant: int = 5
+    line_words: int = 2
+    evidence_per_word: float = 4
 
     def needed(self, length: int) -> int:
         """How many words of an item of this `length` must be equal."""
-        share = length if length <= _VERBATIM_WORDS else math.ceil(length * self.min_matches / self.window)
-        return min(share, self.min_matches)
+        share = math.ceil(length * self.min_matches / self.window)
+        return min(max(share, self.min_tolerant), length, self.min_matches)
 
     def light_masks(self) -> dict[str, list[int]]:
         """Masks for the items that need fewer than `min_matches` words, each with the lengths that it serves.
@@ -74,21 +86,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     (exclusive) in words of the document, and `item_id`. Empty texts and items overlap nothing. Rows are
     independent, so they may repeat or lack an id; copies of an item are reported once.
     """
-    items = _cut_passages(benchmark.select("item_id", text_or_empty()), rule, rule.light_masks(), None)
-    item_seeds = checkpoint(_seeds(items).toDF("item_passage", "item_position", "seed"))
-    wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds, "seed"))
+    n_bytes = F.octet_length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")).alias("n_bytes")
+    items = _cut_passages(benchmark.select("item_id", n_bytes, text_or_empty()), rule, rule.light_masks(), None)
+    wanted = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(_seeds(items), "seed"))
     lengths = set(items.where(F.col("n_words") < rule.window).agg(F.collect_set("n_words")).first()[0])
     light = {mask: served for mask, served in rule.light_masks().items() if lengths.intersection(served)}
-    texts = _cut_passages(docs.select("doc_id", text_or_empty()), rule, light, wanted)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty())
+    texts = _cut_passages(texts, rule, light, wanted)
 
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
-    hits = lookup(_seeds(texts), item_seeds, "seed", salt="passage").select("passage", "item_passage", shift)
-    item_words = items.select("passage", "item_id", "n_words", "first", "words")
-    item_words = item_words.toDF("item_passage", "item_id", "item_length", "item_first", "item_words")
-    aligned = hits.distinct().join(texts.select("passage", "row_no", "first", "words"), "passage")
+    item_words = items.select("passage", "row_no", "item_id", "n_words", "n_bytes", "first", "words").toDF(
+        "item_passage", "item_no", "item_id", "item_length", "item_bytes", "item_first", "item_words"
+    )
+    text_words = texts.select("passage", "row_no", "text_hash", "first", "words")
+    aligned = _hits(texts, items, rule).distinct().join(text_words, "passage")
     aligned = lookup(aligned, item_words, "item_passage", salt="passage", nested_bytes=8 * F.size("item_words"))
 
-    spans = _verify(aligned, rule).groupBy("row_no", "item_id", "shift")
+    spans = _verify(aligned, rule)
+    if light:
+        corpus_words = texts.where("is_first").agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+        spans = _without_common_phrases(spans, corpus_words, rule)
+    spans = spans.groupBy("row_no", "item_id", "shift")
     spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     overlaps = F.sort_array(F.collect_set(F.struct("start", "end", "item_id"))).alias("overlaps")
     found = spans.groupBy("row_no").agg(overlaps)
@@ -116,11 +133,51 @@ def _seeds(passages: DataFrame) -> DataFrame:
     return passages.select("passage", F.inline("seeds"))
 
 
+def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A `passage`, an `item_passage` and the `shift` between them for every key that they share."""
+    text_keys, item_keys = _seeds(texts), _seeds(items)
+    frequent, found = measured_checkpoint(item_keys.groupBy("seed").count().where(F.col("count") > MAX_SEED_USES))
+    if found["count"]:
+        text_keys, text_contexts = _with_contexts(texts, frequent, rule)
+        item_keys, item_contexts = _with_contexts(items, frequent, rule)
+        text_keys = text_keys.union(text_contexts.select("passage", "position", "key"))
+        item_keys = item_keys.union(_rarest_contexts(checkpoint(item_contexts), rule))
+    joined = lookup(text_keys, item_keys.toDF("item_passage", "item_position", "seed"), "seed", salt="passage")
+    return joined.select("passage", "item_passage", (F.col("position") - F.col("item_position")).alias("shift"))
+
+
+def _with_contexts(passages: DataFrame, frequent: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The seeds that are not `frequent`, and for the others a `key` with each word that a window might hold."""
+    seeds = lookup(_seeds(passages), frequent, "seed", salt="passage", how="left")
+    shared = seeds.where(F.col("count").isNotNull()).join(passages.drop("seeds").hint("merge"), "passage")
+    at = (F.col("position") - F.col("first")).cast("int")
+    near = F.sequence(F.greatest(-at, F.lit(1 - rule.window)), F.least(F.size("words") - at, F.lit(rule.window)) - 1)
+    keys = F.transform(near, lambda offset: F.xxhash64("seed", offset, F.get("words", at + offset)))
+    contexts = shared.select("passage", "position", "seed", "n_words", F.posexplode(keys).alias("place", "key"))
+    return seeds.where(F.col("count").isNull()).select("passage", "position", "seed"), contexts
+
+
+def _rarest_contexts(contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Of each window around an item's seed, the keys that the fewest items have.
+
+    An overlap that may differ in k words of a window has one of any k + 1, so no more are needed.
+    """
+    counted = lookup(contexts, contexts.groupBy("key").count(), "key", salt="passage")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("count", "key").alias("word"))))["word"]
+    around = counted.groupBy("passage", "position", "seed", "n_words").agg(in_order.alias("near"))
+    width = F.least(F.size("near"), F.lit(rule.window))
+
+    def rarest(start: Column) -> Column:
+        return F.slice(F.sort_array(F.slice("near", start, width)), 1, width - _needed("n_words", rule) + 1)["key"]
+
+    keys = F.flatten(F.transform(F.sequence(F.lit(1), F.size("near") - width + 1), rarest))
+    return around.select("passage", "position", F.explode(F.array_distinct(keys)))
+
+
 def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with a window of enough equal words, and add the `start` and `end` of those."""
     lead = F.col("first") - F.col("shift") - F.col("item_first")
-    by_length = F.lit([rule.needed(length) for length in range(rule.window + 1)])
-    needed = F.get(by_length, F.least("item_length", F.lit(rule.window)).cast("int"))
+    needed = _needed("item_length", rule)
 
     def position_if_equal(word, index):
         return F.when(word == F.get("item_words", (index + lead).cast("int")), F.col("first") + index)
@@ -131,7 +188,24 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
 
     matched = aligned.withColumn("matches", F.array_compact(F.transform("words", position_if_equal)))
     dense = F.array_compact(F.transform("matches", span_if_dense))
-    return matched.select("row_no", "item_id", "shift", F.inline(dense))
+    return matched.select("*", F.inline(dense)).drop("words", "item_words", "matches")
+
+
+def _needed(item_length: str, rule: OverlapRule) -> Column:
+    by_length = F.lit([rule.needed(length) for length in range(rule.window + 1)])
+    return F.get(by_length, F.least(item_length, F.lit(rule.window)).cast("int"))
+
+
+def _without_common_phrases(spans: DataFrame, corpus_words: int, rule: OverlapRule) -> DataFrame:
+    """The `spans` less those of the items that are too frequent for their few words. Copies of a text count once."""
+    spans = checkpoint(spans)
+    lacking = (rule.min_matches - _needed("item_length", rule)).alias("lacking")
+    uses = spans.where(lacking > 0).groupBy("item_no", "item_bytes", lacking)
+    uses = uses.agg((F.count_distinct("text_hash") - 1).alias("other_texts"))
+    prior_texts = _PRIOR_WORDS * F.pow(F.lit(_RARITY_PER_BYTE), -F.col("item_bytes"))
+    rate = (F.col("other_texts") + prior_texts) / (corpus_words + _PRIOR_WORDS)
+    common = uses.where(rate * F.pow(F.lit(rule.evidence_per_word), "lacking") > 1).select("item_no", "lacking")
+    return lookup(spans, common, "item_no", salt="row_no", how="left").where(F.col("lacking").isNull())
 
 
 def _with_passages(rule: OverlapRule, light: dict, wanted: Broadcast | None, batches: Batches) -> Batches:
@@ -139,7 +213,7 @@ def _with_passages(rule: OverlapRule, light: dict, wanted: Broadcast | None, bat
         words = normalized_words(batch["text"])
         hashes = words.hashes()
         scopes = {mask: (words.offsets, None if wanted else served) for mask, served in light.items()}
-        if wanted and (phrases := [mask for mask, served in light.items() if max(served) <= _PHRASE_WORDS]):
+        if wanted and (phrases := [mask for mask, served in light.items() if max(served) <= rule.line_words]):
             lines = normalized_words(pc.split_pattern(batch["text"], "\n").flatten())
             scopes |= {mask: (lines.offsets, light[mask]) for mask in phrases}
         scopes |= dict.fromkeys(rule.masks, (words.offsets, None))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from embedmill.llm import bloom_filter, queries
+from embedmill.llm import bloom_filter, decontamination, queries
 from embedmill.llm.decontamination import OverlapRule, find_contamination
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_words_replaced
@@ -77,6 +77,49 @@ def test_short_items_are_found_wherever_words_are_replaced(spark):
     assert_same_rows(found.select("doc_id", "contaminated"), list(enumerate(verdicts)))
 
 
+def test_a_common_phrase_removes_nothing_and_a_rare_one_does(spark):
+    common, rare = "on the other hand", "name three moons"
+    texts = [f"{prose(n, 20)} {common} {prose(-n, 5)}" for n in range(30)]
+    texts += [f"{prose(1, 20)} one of the {prose(2, 5)}\nYes.", f"Now {rare}.", *[f"Please {rare}!"] * 20]
+    found = find_contamination(documents(spark, texts), benchmark(spark, *enumerate([common, rare, "Yes", "one of the"])))
+    assert_same_rows(found.select("doc_id", "contaminated"), [(n, rare in text) for n, text in enumerate(texts)])
+
+
+def test_further_words_of_frequent_seeds_lose_no_overlap(spark, monkeypatch):
+    generator, stem = random.Random(1), prose("stem", 12).split()
+    items = [[*prose(-n, n % 3 * 30).split(), *stem[n % 7 :], *prose(n + 100, n % 11).split()] for n in range(40)]
+    texts = []
+    for n in range(300):
+        passage = generator.choice(items)[-generator.randint(12, 24) :]
+        edited = with_words_replaced(" ".join(passage), generator.sample(range(len(passage)), n % 6))
+        texts.append(f"{prose(f'before{n}', n % 70)} {edited} {prose(f'after{n}', n % 4)}")
+    # Without a growing weight of evidence, no item is dismissed as a common phrase.
+    docs, table, results = documents(spark, texts), benchmark(spark, *enumerate(map(" ".join, items))), []
+    for max_uses in (0, decontamination.MAX_SEED_USES, 10**6):
+        monkeypatch.setattr(decontamination, "MAX_SEED_USES", max_uses)
+        results.append(sorted(rows_of(find_contamination(docs, table, OverlapRule(evidence_per_word=1)))))
+    assert results[0] == results[1] == results[2]
+    expected = [{k for k, item in enumerate(items) if overlaps(text.split(), item)} for text in texts]
+    assert [{span["item_id"] for span in spans} for _, _, spans in results[0]] == expected
+
+
+@pytest.mark.parametrize("stem_words", [6, 12])
+def test_a_shared_stem_does_not_pair_all_documents_with_all_items(spark, monkeypatch, stem_words):
+    hits, joined, stem = decontamination._hits, [], prose("stem", stem_words)
+
+    def counting(*arguments):
+        joined.append((rows := hits(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    for count in (200, 400):
+        items = [" ".join([stem, *(f"item{n}word{k}" for k in range(20))]) for n in range(count)]
+        texts = [f"{prose(n, 30)} {stem if n % 10 else items[n]} {prose(-n, 30)}" for n in range(count)]
+        found = find_contamination(documents(spark, texts), benchmark(spark, *enumerate(items)))
+        assert_same_rows(found.where("contaminated").select("doc_id"), [(n,) for n in range(0, count, 10)])
+    assert joined[1] <= 2.1 * joined[0]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, (1, prose(1, 20)))).count() == 0
     assert rows_of(find_contamination(documents(spark, [prose(1, 20)]), benchmark(spark))) == [(0, False, [])]
