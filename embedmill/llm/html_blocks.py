@@ -1,15 +1,14 @@
-"""Turn a page's markup into a well-nested stream of block tags and texts, however broken it is."""
+"""Turn a page's markup into a well-nested stream of block tags and texts, however broken or deep it is."""
 
 import re
-import string
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
-from typing import ClassVar
+from typing import NamedTuple
 
-# Deeper elements are merged into their ancestor at this depth; their text is kept.
-MAX_DEPTH = 100
+from embedmill.llm.html_names import HEADINGS, Marking, describe
+
+TEXT = "#text"
 
 # Groups of HTML elements, by how they are treated here.
 _UNREAD = "script|style|title|textarea|noscript|template|svg|iframe|select|button"
@@ -20,62 +19,43 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp"
     " small span strike strong sub sup time tt u var".split()
 )
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Open elements that a start tag ends. Any block ends an open paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies disqus footer gdpr header hidden masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Names that tell an element's topic or what stands beside it, and not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]+")
-
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|({_UNREAD})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-
-
-@dataclass(slots=True)
-class Text:
-    """One block of text, with character references decoded and white space collapsed."""
+_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
 
-    label: ClassVar[str] = "#text"
-    content: str
-    link_chars: int
 
+class Node(NamedTuple):
+    """A block element, or one block of `text` with character references decoded and white space collapsed.
 
-@dataclass(slots=True)
-class Element:
-    """A block element. Its `label` is its tag with its class, id and role, less any serial numbers."""
+    `parent` is the place in the page of the element around it.
+    """
 
-    depth: int
+    parent: int
     tag: str
     label: str
-    is_furniture: bool = False
-    children: list["Element | Text"] = field(default_factory=list)
-    unfinished: list[str] = field(default_factory=list)
+    marking: int = 0
+    text: str = ""
     link_chars: int = 0
 
-    def end_text(self) -> None:
-        if self.unfinished:
-            if content := " ".join("".join(self.unfinished).split()):
-                self.children.append(Text(content, min(self.link_chars, len(content))))
-            self.unfinished, self.link_chars = [], 0
 
+Page = list[Node]
+
+
+def parse_page(html: str) -> Page:
+    """In page order, the texts and the block elements that hold any, after a root with the page's title.
 
-def parse_page(html: str) -> Element:
-    """The page's block elements that hold any text. Scripts, styles, comments and inline tags vanish."""
-    nesting, parts = _Nesting(), _MARKUP.split(html)
+    Scripts, styles, comments and inline tags vanish.
+    """
+    title, parts = _TITLE.search(html), _MARKUP.split(html)
+    nesting = _Nesting(title[1] if title else "")
     nesting.add_text(parts[0])
     for name, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         if name and name[0] == "/":
@@ -87,11 +67,26 @@ def parse_page(html: str) -> Element:
     return nesting.finish()
 
 
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An open element. It gets its `place` in the page with its first text; one that `is_lost` never does."""
+
+    outer: "_Element | None"
+    tag: str
+    label: str = ""
+    marking: int = 0
+    place: int | None = None
+    is_lost: bool = False
+    unfinished: list[str] = field(default_factory=list)
+    link_chars: int = 0
+
+
 class _Nesting:
     """The open tags, each with the element that takes its text. Missing end tags are supplied."""
 
-    def __init__(self) -> None:
-        self.tags, self.elements, self.open_count = [""], [Element(0, "", "")], Counter()
+    def __init__(self, title: str) -> None:
+        self.page = [Node(-1, "", "", text=title)]
+        self.tags, self.elements, self.open_count = [""], [_Element(None, "", place=0)], Counter()
 
     def add_text(self, text: str) -> None:
         element = self.elements[-1]
@@ -101,22 +96,21 @@ class _Nesting:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS:
-            self.elements[-1].end_text()
+            self._end_text(self.elements[-1])
         elif tag in _INLINE:
             if tag == "a":
                 self.close(tag)
-            # Inline furniture gets an element that is attached nowhere, so the text around it stays one block.
-            is_furniture = _describe(tag, attributes)[1]
-            self._push(tag, Element(0, tag, tag) if is_furniture else self.elements[-1])
+            # Inline furniture gets an element of its own, so the text around it stays one block.
+            is_furniture = describe(tag, attributes)[1] == Marking.CERTAIN
+            self._push(tag, _Element(None, tag, is_lost=True) if is_furniture else self.elements[-1])
         elif tag not in _IGNORED:
             self.close("p")
             while (innermost := self.elements[-1].tag) in _ENDED_BY.get(tag, ()):
                 self.close(innermost)
-            element = self.elements[-1]
-            element.end_text()
-            if element.depth < MAX_DEPTH:
-                element = Element(element.depth + 1, tag, *_describe(tag, attributes))
-            self._push(tag, element)
+            self._end_text(outer := self.elements[-1])
+            # Names within code are those of its syntax.
+            label, marking = describe(tag, "" if self.open_count.get("pre") else attributes)
+            self._push(tag, _Element(outer, tag, label, marking, is_lost=outer.is_lost))
 
     def close(self, tag: str) -> None:
         if not self.open_count.get(tag):
@@ -128,13 +122,13 @@ class _Nesting:
         while self._pop() != tag and len(self.tags) > 1:
             continue
 
-    def finish(self) -> Element:
+    def finish(self) -> Page:
         while len(self.tags) > 1:
             self._pop()
-        self.elements[0].end_text()
-        return self.elements[0]
+        self._end_text(self.elements[0])
+        return self.page
 
-    def _push(self, tag: str, element: Element) -> None:
+    def _push(self, tag: str, element: _Element) -> None:
         self.tags.append(tag)
         self.elements.append(element)
         self.open_count[tag] += 1
@@ -143,29 +137,25 @@ class _Nesting:
         tag, element = self.tags.pop(), self.elements.pop()
         self.open_count[tag] = max(0, self.open_count[tag] - 1)
         if tag not in _INLINE:
-            element.end_text()
-            if element.children and element is not self.elements[-1]:
-                self.elements[-1].children.append(element)
+            self._end_text(element)
         return tag
 
+    def _end_text(self, element: _Element) -> None:
+        if element.unfinished:
+            if not element.is_lost and (text := " ".join("".join(element.unfinished).split())):
+                self.page.append(Node(self._place(element), TEXT, TEXT, 0, text, min(element.link_chars, len(text))))
+            element.unfinished, element.link_chars = [], 0
+
+    def _place(self, element: _Element) -> int:
+        unplaced = [element]
+        while unplaced[-1].place is None:
+            unplaced.append(unplaced[-1].outer)
+        for inner in reversed(unplaced[:-1]):
+            inner.place = len(self.page)
+            self.page.append(Node(inner.outer.place, inner.tag, inner.label, inner.marking))
+        return element.place
+
 
 def _decode(text: str) -> str:
     """Python refuses to convert numbers of thousands of digits, which name no character anyway."""
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
-
-
-def _name_words(names: str) -> list[str]:
-    return [word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+", _DESCRIPTIVE_NAME.sub("", names))]
-
-
-@lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether it is furniture by its tag or its names."""
-    values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    classes, ids, roles = (_name_words(values.get(key, "")) for key in ("class", "id", "role"))
-    words = {stem for word in classes + ids + roles if (stem := word.rstrip(string.digits)).isalpha()}
-    # Short numbers in a class, as in `col2`, tell a template's boxes apart. Long ones count its pages.
-    words |= {word for word in classes if not re.search(r"^[0-9]+$|[0-9]{3}", word)}
-    if "hidden" in values or re.search(r"display:\s*none", values.get("style", "")):
-        words.add("hidden")
-    return ".".join([tag, *sorted(words)]), tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)

@@ -1,33 +1,37 @@
-"""Extract the main text of web pages with a wrapper that is inferred from all pages of their host."""
+"""Extract the main text of web pages with a wrapper that is inferred from all pages of their host.
 
+No task holds a whole wrapper, so it needs no limit. Its elements and slots are merged apart from each other,
+and a page is only given the terms that its own layout uses.
+"""
+
+import json
+import marshal
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache, partial
-from itertools import groupby
+from functools import lru_cache, reduce
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from embedmill.cluster import measured_checkpoint
-from embedmill.llm.html_blocks import Element, parse_page
-from embedmill.llm.main_text import MIN_PAGES, generalize_labels, main_text
+from embedmill.cluster import checkpoint
+from embedmill.llm.html_blocks import Node, parse_page
+from embedmill.llm.main_text import main_text
 from embedmill.llm.shuffles import lookup
-from embedmill.llm.texts import text_or_empty, text_steps
-from embedmill.llm.wrappers import Term, label_key
-from embedmill.tasks import Batches, map_batches
-
-# A wrapper that needs more terms is inferred anew from what the host's pages have in common.
-MAX_TERMS = 2000
+from embedmill.llm.slots import Slot, SlotSums
+from embedmill.llm.texts import text_or_empty
+from embedmill.llm.wrappers import Outline, Part, Term, Wrapper, align, path_of
+from embedmill.tasks import Batches, map_batches, short_batches
 
-# The shares of such a host's pages that a label must be on to keep its names, and a term to be stored.
-# Being shares, they keep the wrapper from growing with the number of pages.
-_LABEL_SHARE = 0.01
-_TERM_SHARE = 0.001
-
-_HOSTS_PER_TASK = 256
+_LAYOUTS_PER_FLUSH = 512
 _MERGE_FAN_IN = 256
+_STEP_ROWS = 128
+
+Rows = Iterator[tuple]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -35,35 +39,54 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
     left out. Character references are decoded, white space within a block becomes one space, and
-    blocks are joined by line feeds. Null or empty markup gives an empty text. A page whose URL has no
-    host is read on its own. Rows may repeat or lack a `page_id`; each gets its result.
+    blocks are joined by line feeds. Pages may be of any length and depth, and hosts of any size. Null or
+    empty markup gives an empty text. A page whose URL has no host is read on its own. Rows may repeat or
+    lack a `page_id`; each gets its result.
     """
-    wrappers = infer_wrappers(pages).select(F.xxhash64("host").alias("host_key"), "wrapper")
-    host_key = F.xxhash64(url_host("url")).alias("host_key")
-    rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host_key)
-    wrapped = lookup(rows, wrappers, "host_key", salt="page_id", how="left").drop("host_key")
-    return map_batches(wrapped, _extract, "page_id long, url string, text string, n_chars long")
+    rows = pages.select(F.col("page_id").cast("long"), "url", url_host("url").alias("host"), text_or_empty("html"))
+    parsed = _map_rows(rows, _parse, "page_id long, url string, layout long, page binary")
+    wrapped = lookup(parsed, infer_wrappers(pages), "layout", salt="page_id", how="left")
+    return _map_rows(wrapped.drop("layout"), _extract, "page_id long, url string, text string, n_chars long")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` and its `wrapper`, which `Term.from_bytes` reads.
+    """For each `layout` of a host's pages, the `terms` of the host's wrapper that it uses, for `read_terms`.
 
-    Every task aligns the pages that it reads, and the partial wrappers are aligned with each other in
-    two steps, so pages are not shuffled and no task gets more than a share of a large host.
-
-    Names such as heading anchors make a wrapper grow with every page. Past `MAX_TERMS`, the host's rare
-    labels become bare tags and all its pages are aligned again, keeping the terms that they share.
+    Pages are not shuffled. A task sums up those of one layout, and the layouts are then aligned element by
+    element, in two steps and in an order that does not depend on how the pages are partitioned. A name that
+    only one page of its host has, such as an anchor, is aligned as its bare tag.
     """
     rows = pages.select(url_host("url").alias("host"), text_or_empty("html")).where(F.col("host") != "")
-    is_outgrown = F.col("wrapper").isNull()
-    wrappers, found = measured_checkpoint(_infer(rows), outgrown=F.count_if(is_outgrown))
-    if not found["outgrown"]:
-        return wrappers
-    host_key = F.xxhash64("host").alias("host_key")
-    rows = lookup(rows.select("*", host_key), wrappers.where(is_outgrown).select(host_key), "host_key", salt="html")
-    rows = _with_shared(rows, "labels", lambda row: _labels(parse_page(row["html"])), _LABEL_SHARE)
-    rows = _with_shared(rows, "paths", lambda row: _general_wrapper(row).paths(), _TERM_SHARE)
-    return wrappers.where(~is_outgrown).union(_infer(rows))
+    schema = "host string, layout long, pages long, names array<string>, wrapper string"
+    layouts = checkpoint(_map_rows(rows, _sum_layouts, schema))
+    names = layouts.select("host", "layout", "pages", F.explode("names").alias("name")).groupBy("host", "name")
+    names = names.agg(F.sum("pages").alias("pages"), F.min("layout").alias("layout")).where(F.col("pages") == 1)
+    own_names = names.groupBy("layout").agg(F.to_json(F.collect_list("name")).alias("own_names"))
+    layouts = lookup(layouts.select("layout", "host", "wrapper"), own_names, "layout", salt="wrapper", how="left")
+    schema = "layout long, own_path long, host string, path long, piece string"
+    pieces = checkpoint(_map_rows(layouts, _cut_pieces, schema))
+
+    merged = pieces.dropna(subset="piece").groupBy("host", "path", "piece").count()
+    for share in (F.pmod(F.xxhash64("piece"), F.lit(_MERGE_FAN_IN)), F.lit(0)):
+        dealt = merged.withColumn("share", share).repartition("host", "path", "share")
+        dealt = dealt.sortWithinPartitions("host", "path", "share", -F.length("piece"), "piece")
+        merged = _map_rows(dealt, _merge_pieces, "host string, path long, piece string, count long")
+    key = F.xxhash64("host", "path").alias("key")
+    facts = _map_rows(merged, _list_facts, "host string, path long, fact string").select(key, "fact")
+    used = lookup(pieces.select("layout", "own_path", key).distinct(), facts, "key", salt="layout")
+    return used.groupBy("layout").agg(F.to_json(F.collect_list(F.struct("own_path", "key", "fact"))).alias("terms"))
+
+
+def read_terms(stored: str) -> dict[int, Term]:
+    """One layout's terms by its own paths. Paths that differ only by a page's own names share a term."""
+    entries, facts = json.loads(stored), defaultdict(dict)
+    for entry in entries:
+        facts[entry["key"]] |= json.loads(entry["fact"])
+    terms = {
+        key: Term(Part(*fact["part"]), fact["place"], Slot(*fact["slot"]) if "slot" in fact else None)
+        for key, fact in facts.items()
+    }
+    return {entry["own_path"]: terms[entry["key"]] for entry in entries}
 
 
 def url_host(url: Column | str) -> Column:
@@ -71,117 +94,86 @@ def url_host(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
 
 
-def _infer(rows: DataFrame) -> DataFrame:
-    wrappers = map_batches(rows, _align_pages, "host string, wrapper binary")
-    for share, min_pages in [(F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_FAN_IN)), 0), (F.lit(0), MIN_PAGES)]:
-        dealt = wrappers.repartition("host", share).sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(dealt, partial(_align_wrappers, min_pages), wrappers.schema)
-    return wrappers
-
-
-def _with_shared(rows: DataFrame, name: str, keys_of: Callable[[dict], Iterator[int]], share: float) -> DataFrame:
-    """Give each page the keys that at least the `share` of its host's pages have, as the column `name`."""
-
-    def list_keys(batches: Batches) -> Batches:
-        for batch in text_steps(batches, "html"):
-            keys = pa.array([list(set(keys_of(row))) for row in _rows(batch)], pa.list_(pa.int64()))
-            yield pa.record_batch({"host_key": batch["host_key"], "keys": keys})
-
-    keys = map_batches(rows, list_keys, "host_key long, keys array<long>")
-    counts = keys.select("host_key", F.explode("keys").alias("key")).groupBy("host_key", "key").count()
-    counts = lookup(counts, rows.groupBy("host_key").agg(F.count("*").alias("pages")), "host_key", salt="key")
-    needed = F.greatest(F.least("pages", F.lit(MIN_PAGES)), share * F.col("pages"))
-    shared = counts.where(F.col("count") >= needed).groupBy("host_key")
-    shared = shared.agg(F.sort_array(F.collect_list("key")).alias(name))
-    rows = lookup(rows, shared, "host_key", salt="html", how="left", nested_bytes=8 * F.size(name))
-    return rows.withColumn(name, F.coalesce(name, F.array()))
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    """One row at a time, as each may carry long lists of its host's keys."""
-    return (batch.slice(place, 1).to_pylist()[0] for place in range(len(batch)))
-
-
-def _labels(element: Element) -> Iterator[int]:
-    for child in element.children:
-        if isinstance(child, Element):
-            yield label_key(child.label)
-            yield from _labels(child)
+def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], ddl: str) -> DataFrame:
+    """Apply a function of tuples, of which only a few are Python objects at a time."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def in_batches(batches: Batches) -> Batches:
+        steps = short_batches(batches, _STEP_ROWS)
+        results = function(row for step in steps for row in zip(*(column.to_pylist() for column in step.columns)))
+        while step := list(islice(results, _STEP_ROWS)):
+            yield pa.record_batch([list(column) for column in zip(*step)], schema=arrow_schema)
+
+    return map_batches(rows, in_batches, schema)
+
+
+def _sum_layouts(rows: Rows) -> Rows:
+    wrappers, pages = defaultdict(Wrapper), Counter()
+
+    def flush() -> Rows:
+        while wrappers:
+            key, wrapper = wrappers.popitem()
+            stored = json.dumps([list(wrapper.expressions.items()), list(wrapper.slots.items())])
+            yield *key, pages.pop(key), sorted(wrapper.names()), stored
+
+    for host, html in rows:
+        outline = Outline(page := parse_page(html))
+        wrappers[key := (host, outline.layout(host))].add_page(page, outline)
+        pages[key] += 1
+        if len(wrappers) >= _LAYOUTS_PER_FLUSH:
+            yield from flush()
+    yield from flush()
+
+
+def _cut_pieces(rows: Rows) -> Rows:
+    """A piece is the expression of one element or the sums of one slot."""
+    for layout, host, stored, own_names in rows:
+        elements, slots = json.loads(stored)
+        wrapper = Wrapper({path: _parts(its) for path, its in elements}, {path: SlotSums(*its) for path, its in slots})
+        moved = {path: path for path in (*wrapper.expressions, *wrapper.slots)}
+        if own_names:
+            wrapper, moved = wrapper.without_names(set(json.loads(own_names)))
+        pieces = {path: json.dumps({"parts": parts}) for path, parts in wrapper.expressions.items()}
+        pieces |= {path: json.dumps({"sums": sums}) for path, sums in wrapper.slots.items()}
+        yield from ((layout, own_path, host, path, pieces.pop(path, None)) for own_path, path in moved.items())
+
+
+def _merge_pieces(rows: Rows) -> Rows:
+    for (host, path, _), group in groupby(rows, itemgetter(0, 1, 4)):
+        pieces = ((json.loads(piece), count) for _, _, piece, count, _ in group)
+        pieces = chain([first := next(pieces)], pieces)
+        if "parts" in first[0]:
+            merged = {"parts": align(_parts(piece["parts"]) for piece, _ in pieces)}
+        else:
+            merged = {"sums": reduce(SlotSums.plus, (SlotSums(*piece["sums"]).times(count) for piece, count in pieces))}
+        yield host, path, json.dumps(merged), 1
 
 
-def _general_wrapper(row: dict) -> Term:
-    wrapper = Term.of(generalize_labels(parse_page(row["html"]), set(row["labels"])))
-    wrapper.shared_labels = row["labels"]
-    return wrapper
+def _list_facts(rows: Rows) -> Rows:
+    """An element's expression tells of its parts, and a slot's sums of the slot itself."""
+    for host, path, stored, _ in rows:
+        piece = json.loads(stored)
+        if "sums" in piece:
+            yield host, path, json.dumps({"slot": SlotSums(*piece["sums"]).summary()})
+        for place, part in enumerate(_parts(piece.get("parts", []))):
+            yield host, path_of(path, part.label), json.dumps({"part": part, "place": place})
 
 
-@dataclass
-class _HostWrapper:
-    """A wrapper that is given up once it has too many terms, which does not depend on the pages' order.
+def _parts(stored: list[list]) -> tuple[Part, ...]:
+    return tuple(map(Part._make, stored))
 
-    One that holds shared terms only is never given up.
-    """
 
-    root: Term | None = field(default_factory=Term)
-    terms: int = 0
+def _parse(rows: Rows) -> Rows:
+    """A page travels on as its blocks, which are far smaller than its markup."""
+    for page_id, url, host, html in rows:
+        page = parse_page(html)
+        yield page_id, url, Outline(page).layout(host), marshal.dumps(list(map(tuple, page)))
 
-    def add_page(self, page: Element) -> None:
-        if self.root and page.children:
-            self._grow(self.root.add_page(page))
 
-    def add_wrapper(self, wrapper: Term | None) -> None:
-        if self.root and wrapper:
-            self.root.shared_labels = wrapper.shared_labels
-            self._grow(self.root.merge(wrapper))
-        else:
-            self.root = None
-
-    def _grow(self, terms: int) -> None:
-        self.terms += terms
-        if self.terms > MAX_TERMS and self.root.shared_labels is None:
-            self.root = None
-
-
-def _as_batch(wrappers: dict[str, _HostWrapper]) -> pa.RecordBatch:
-    written = [wrapper.root and wrapper.root.to_bytes() for wrapper in wrappers.values()]
-    return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": pa.array(written, pa.binary())})
-
-
-def _align_pages(batches: Batches) -> Batches:
-    wrappers: dict[str, _HostWrapper] = {}
-    for batch in text_steps(batches, "html"):
-        for row in _rows(batch):
-            wrapper = wrappers.setdefault(row["host"], _HostWrapper())
-            if "paths" in row:
-                shared = _general_wrapper(row)
-                shared.restrict(set(row["paths"]))
-                wrapper.add_wrapper(shared)
-            elif wrapper.root:
-                wrapper.add_page(parse_page(row["html"]))
-        if len(wrappers) > _HOSTS_PER_TASK:
-            yield _as_batch(wrappers)
-            wrappers = {}
-    yield _as_batch(wrappers)
-
-
-def _align_wrappers(min_pages: int, batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"]))
-    for host, partial in groupby(rows, itemgetter(0)):
-        merged = _HostWrapper()
-        for _, wrapper in partial:
-            merged.add_wrapper(Term.from_bytes(wrapper.as_py()) if wrapper.is_valid else None)
-        if merged.root:
-            merged.root.forget_constants(min_pages)
-        yield _as_batch({host: merged})
-
-
-def _extract(batches: Batches) -> Batches:
-    read_wrapper = lru_cache(_HOSTS_PER_TASK)(Term.from_bytes)
-    for batch in text_steps(batches, "html"):
-        texts = []
-        for html, stored in zip(batch["html"].to_pylist(), batch["wrapper"]):
-            page = parse_page(html)
-            wrapper = read_wrapper(stored.as_py()) if stored.is_valid else Term.of(page)
-            texts.append(main_text(page, wrapper))
-        columns = {"text": pa.array(texts, pa.string()), "n_chars": [len(text) for text in texts]}
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **columns})
+def _extract(rows: Rows) -> Rows:
+    terms_of = lru_cache(_STEP_ROWS)(read_terms)
+    for page_id, url, blocks, stored in rows:
+        page = list(map(Node._make, marshal.loads(blocks)))
+        text = main_text(page, terms_of(stored) if stored else Wrapper.of(page).terms())
+        yield page_id, url, text, len(text)

@@ -1,227 +1,193 @@
-"""Pick a page's article out of the slots of a wrapper that matches the page."""
+"""Pick a page's article out of the varying slots of a wrapper that matches the page."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field, replace
-from itertools import pairwise
+from collections.abc import Iterable
 
-from embedmill.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, Element, Text
-from embedmill.llm.wrappers import Term, label_key, part_label
+from embedmill.llm.html_blocks import Page
+from embedmill.llm.html_names import HEADINGS
+from embedmill.llm.regions import SECTION_HEADINGS, Region, read_regions
+from embedmill.llm.wrappers import Term
 
-# A text is part of the template once this many pages, all that have its slot, agree on it. Texts in
-# a repeated group get more chances to agree by accident.
-MIN_PAGES = 3
-_MIN_PAGES_IF_REPEATED = 8
-
-_LANDMARKS = {"article", "main"}
-_PROSE_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
-# Shares of a region's weight from which one part is taken for the article, without and with the title.
+# Shares of a region's weight from which some parts are taken for the article, without and with the title.
 _DOMINANT_SHARE = 0.6
 _TITLED_SHARE = 0.2
-# Repeated boxes of blocks are mostly comments or teasers, and seldom an article's own sections.
-_RECORD_DISCOUNT = 0.25
-_MENU_LINK_SHARE = 0.75
-_MIN_DATA_SHARE = 0.25
-
-_BOX_TAGS = {"div", "section"}
-# Words in a header's name that make it the article's and not the site's.
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# Blocks of this length are paragraphs, however long the article's other ones are.
+_PARAGRAPH_CHARS = 150
+# A slot's constants are a notice if together they are shorter than this share of its usual paragraph.
+_NOTICE_SHARE = 2 / 3
+_MENU_ITEM_WORDS = 2
+_LABEL_WORDS = 4
+
+_INSERT_TAGS = {"div", "section"}
+# What stands in these is part of a structure, even where every page has the same.
+_CELL_TAGS = HEADINGS | {"caption", "dd", "dt", "legend", "li", "pre", "summary", "td", "th"}
 # Captions with which a box says that it is no part of the article.
 _INSERT_CAPTION = re.compile(
-    r"[\W\d]*(?:ads?|advert(?:isement)?s?|sponsored(?: content| links)?|(?:reader |user )?comments?|replies"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*",
+    r"[\W\d]*+(?:ads?|advert(?:isement)?s?|sponsored(?: content| links)?|(?:reader |user )?comments?|replies"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*+",
     re.IGNORECASE,
 )
-# A box holds stock texts if they are new this much less often than the article's.
-_STOCK_NOVELTY = 1 / 3
-_MAX_BYLINE_CHARS = 40
-
-
-@dataclass(slots=True)
-class _Region:
-    """An element of the page, or one of its texts, together with the `term` that matches it.
-
-    `weight` is how much data the host's pages usually have in the slots that the region fills. So a
-    page with a very short article is read like the others.
-    """
 
-    tag: str
-    term: Term
-    parts: list["_Region"] = field(default_factory=list)
-    text: str = ""
-    is_furniture: bool = False
-    is_template: bool = False
-    weight: float = 0
-    has_title: bool = False
-    has_landmark: bool = False
 
-
-def main_text(page: Element, wrapper: Term) -> str:
-    """The blocks of the region that holds the page's data, one per line.
-
-    Furniture and inserted boxes are left out, and so are the template's constants and slots of links.
-    But if the last two are most of the region, the host's pages are more likely copies of one article,
-    and they stay.
+def main_text(page: Page, terms: dict[int, Term]) -> str:
+    """The blocks of the page's article, one per line."""
+    region = whole = read_regions(page, terms)
+    while region and region.node.tag != "article":
+        region = _narrow(region)
+    _drop_inserts(whole)
+    blocks = _without_notices(_without_menus(whole.blocks()))
+    return "\n".join(block.node.text for block in blocks)
+
+
+def _narrow(region: Region) -> Region | None:
+    """Cut a region down to the article's body and the data next to it; returns the part to look into next."""
+    if (body := _find_body(region)) is None:
+        return None
+    parts, at = region.parts, region.parts.index(body)
+    title = None if body.has_title else _find_title(parts[:at], body)
+    if body.has_landmark:
+        first, last = at, at
+    else:
+        first = at if body.has_title else at - _reach(reversed(parts[:at]), body)
+        last = at + _reach(parts[at + 1 :], body)
+    kept = parts[first if title is None else title : last + 1]
+    is_known = body.has_title or body.has_landmark
+    if not is_known and title is None and sum(part.weight for part in kept) <= _DOMINANT_SHARE * region.weight:
+        return None
+    region.parts = kept
+    return body if is_known or len(kept) == 1 and not body.term.part.is_repeated else None
+
+
+def _find_body(region: Region) -> Region | None:
+    """The box with the title and a text, or that is marked as the article, or that has the most data.
+
+    There is none if the region itself is the article.
     """
-    if wrapper.shared_labels is not None:
-        page = generalize_labels(page, set(wrapper.shared_labels))
-    whole = _match(page, wrapper, in_group=False, landmark=None)
-    _weigh(whole)
-    _drop_furniture(whole, whole.weight)
-    _summarize(whole)
-    region = _main_region(whole)
-    _drop_inserts(region, max((block.term.novelty for block in _blocks(region)), default=0), region.weight)
-    blocks = _blocks(region)
-    data = [block.text for block in blocks if not block.is_template]
-    everything = [block.text for block in blocks]
-    return "\n".join(data if sum(map(len, data)) >= _MIN_DATA_SHARE * sum(map(len, everything)) else everything)
-
-
-def generalize_labels(element: Element, shared: set[int]) -> Element:
-    """A copy in which labels that are not `shared` are bare tags. Furniture keeps the words that tell its kind."""
-    label = element.label
-    if label_key(label) not in shared:
-        telling = FURNITURE_TAGS | FURNITURE_WORDS | _ARTICLE_WORDS if element.is_furniture else ()
-        label = ".".join([element.tag, *(word for word in label.split(".")[1:] if word in telling)])
-    children = [child if isinstance(child, Text) else generalize_labels(child, shared) for child in element.children]
-    return Element(element.depth, element.tag, label, element.is_furniture, children)
-
-
-def _match(element: Element, term: Term, in_group: bool, landmark: str | None) -> _Region:
-    """Parts that the wrapper has no term for are described by this page alone."""
-    region = _Region(element.tag, term, is_furniture=_is_furniture(element, landmark))
-    in_group, landmark = in_group or term.is_repeated, element.tag if element.tag in _LANDMARKS else landmark
-    labels, terms = [part_label(child) for child in element.children], term.parts
-    if unmatched := [child for child, label in zip(element.children, labels) if label not in terms]:
-        terms = terms | Term.of(replace(element, children=unmatched)).parts
-    for child, label in zip(element.children, labels):
-        part = terms[label]
-        if isinstance(child, Text):
-            is_template = _is_constant(child, part, in_group) or element.tag not in HEADINGS and _is_link(child, part)
-            region.parts.append(_Region(child.label, part, text=child.content, is_template=is_template))
-        else:
-            region.parts.append(_match(child, part, in_group, landmark))
-    return region
-
-
-def _is_constant(text: Text, slot: Term, in_group: bool) -> bool:
-    enough = _MIN_PAGES_IF_REPEATED if in_group or slot.is_repeated else MIN_PAGES
-    return slot.pages >= enough and text.content in slot.constants
-
-
-def _is_link(text: Text, slot: Term) -> bool:
-    return slot.link_chars > _MENU_LINK_SHARE * slot.chars and 2 * text.link_chars > len(text.content)
-
-
-def _is_furniture(element: Element, landmark: str | None) -> bool:
-    """An article's own header belongs to it, and an article within it is a reader's comment."""
-    if not element.is_furniture:
-        return element.tag == landmark == "article"
-    words = set(element.label.split("."))
-    is_header = words & (FURNITURE_TAGS | FURNITURE_WORDS) == {"header"}
-    return not (is_header and (landmark or words & _ARTICLE_WORDS))
-
-
-def _weigh(whole: _Region) -> None:
-    """Share each slot's mean number of characters per page among this page's texts in it."""
-    data = [block for block in _blocks(whole) if not block.is_template]
-    in_slot = Counter(id(block.term) for block in data)
-    for block in data:
-        block.weight = block.term.chars / block.term.pages / in_slot[id(block.term)]
-    _summarize(whole)
-
-
-def _summarize(region: _Region) -> None:
-    region.weight, region.has_title, region.has_landmark = 0, False, region.tag in _LANDMARKS
-    is_box = False
-    for part in region.parts:
-        if not part.text:
-            _summarize(part)
-            region.has_title |= part.has_title
-            region.has_landmark |= part.has_landmark
-            is_box = True
-        region.weight += part.weight
-    region.has_title |= region.tag == "h1" and region.weight > 0
-    if is_box and region.term.is_repeated and not region.has_title and region.tag not in _PROSE_TAGS:
-        region.weight *= _RECORD_DISCOUNT
-
-
-def _drop_furniture(region: _Region, page_weight: float) -> None:
-    region.parts = [part for part in region.parts if not part.is_furniture or _is_frame(part, page_weight)]
-    for part in region.parts:
-        if part.parts:
-            _drop_furniture(part, page_weight)
-
-
-def _is_frame(part: _Region, page_weight: float) -> bool:
-    """Whether something that is named like furniture encloses the article, as a form around a page does."""
-    is_page_form = part.tag == "form" and any(inner.is_furniture or inner.has_landmark for inner in part.parts)
-    return (part.has_title or is_page_form) and 2 * part.weight > page_weight
-
-
-def _drop_inserts(region: _Region, novelty: float, weight: float) -> None:
-    """Take adverts, notices and comments out of an article of the given `novelty` and `weight`.
-
-    Their names say nothing, so they are known by a caption or by what the host's pages have in them.
+    boxes, enough = [part for part in region.parts if part.is_box], _TITLED_SHARE * region.weight
+    titled = [part for part in region.parts if part.has_title]
+    marked = [box for box in boxes if box.has_landmark and (box.weight >= enough or not titled)]
+    is_loose = any(not part.is_box for part in titled)
+    is_header = titled == region.parts[:1] and any(_is_header(part) for part in titled)
+    if len(titled) == 1 and not (is_loose or _is_header(titled[0])) and titled[0].weight >= enough:
+        return titled[0]
+    if len(marked) == 1:
+        return marked[0]
+    if is_loose or is_header or len(titled) > 1 or not boxes:
+        return None
+    heaviest = max(marked or boxes, key=lambda box: box.weight)
+    loose = [part for part in region.parts if not part.is_box]
+    is_headed = region.parts[0].node.tag in SECTION_HEADINGS and region.parts[0].varies
+    return None if is_headed or heaviest.weight <= sum(part.weight for part in loose) else heaviest
+
+
+def _is_header(part: Region) -> bool:
+    return len(part.first_blocks) == 1 or "header" in part.node.label.split(".")
+
+
+def _find_title(before: list[Region], body: Region) -> int | None:
+    """The place of the part with the body's title: the last `h1`, or else the nearest varying heading.
+
+    A box with nothing but an `h1` may name the site. A body that has a heading only takes it if it varies.
     """
-
-    def is_insert(box: _Region) -> bool:
-        blocks = _blocks(box)
-        if box.tag not in _BOX_TAGS or box.has_title or not blocks:
-            return False
-        if _INSERT_CAPTION.fullmatch(blocks[0].text) and box.weight <= (1 - _TITLED_SHARE) * weight:
-            return True
-        is_stock = all(block.term.novelty < _STOCK_NOVELTY * novelty for block in blocks)
-        return 2 * box.weight < weight and (is_stock or box is region.parts[-1] and _is_thread(box))
-
-    region.parts = [part for part in region.parts if not is_insert(part)]
-    for part in region.parts:
-        if part.tag not in _PROSE_TAGS:
-            _drop_inserts(part, novelty, weight)
-
-
-def _is_thread(box: _Region) -> bool:
-    """Whether a box, apart from headings, is a repeated group of texts that each begin with a byline."""
-
-    def is_signed(record: _Region) -> bool:
-        blocks = _blocks(record)
-        if record.tag != "div" or not record.term.is_repeated or len(blocks) < 2:
-            return False
-        has_own_slot = record.parts[0].tag not in HEADINGS and blocks[0].term is not blocks[1].term
-        return has_own_slot and len(blocks[0].text) <= _MAX_BYLINE_CHARS
-
-    records = [part for part in box.parts if part.tag not in HEADINGS]
-    return bool(records) and all(map(is_signed, records))
-
-
-def _main_region(region: _Region) -> _Region:
-    """Descend while one part has the title and a body, or is marked as the article, or dominates."""
-    while region.tag != "article":
-        containers = [part for part in region.parts if part.parts and part.tag not in _PROSE_TAGS]
-        marked = [part for part in containers if part.has_landmark]
-        titled = [part for part in containers if part.has_title and len(_blocks(part)) > 1]
-        if len(titled) == 1 and titled[0].weight >= _TITLED_SHARE * region.weight:
-            choices = titled
-        elif len(marked) == 1:
-            choices = marked
-        elif region.has_title:
-            choices = []
-        else:
-            single = marked or [part for part in containers if not part.term.is_repeated]
-            choices = [part for part in single if part.weight > _DOMINANT_SHARE * region.weight]
-        if not choices:
+    titles = [place for place, part in enumerate(before) if part.has_title]
+    if not titles and not body.heading and before and before[-1].heading in SECTION_HEADINGS:
+        titles = [len(before) - 1] * before[-1].first_blocks[0].varies
+    if not titles:
+        return None
+    box = before[titles[-1]]
+    may_name_site = box.is_box and len(box.first_blocks) == 1 and not box.first_blocks[0].term.slot.is_shared
+    return None if may_name_site and body.has_landmark and body.heading else titles[-1]
+
+
+def _reach(neighbours: Iterable[Region], body: Region) -> int:
+    """How many of the body's `neighbours` on one side lie within the article."""
+    reach = 0
+    for distance, part in enumerate(neighbours, 1):
+        if part.has_title or part.is_thread(SECTION_HEADINGS):
             break
-        region = _with_title(choices[0], region)
-    return region
-
-
-def _with_title(chosen: _Region, parent: _Region) -> _Region:
-    """An article that has no title takes the one that stands right before it."""
-    for before, part in pairwise(parent.parts):
-        if part is chosen and part.tag == "article" and before.tag == "h1" and before.has_title and not part.has_title:
-            return replace(part, parts=[before, *part.parts], has_title=True)
-    return chosen
-
-
-def _blocks(region: _Region) -> list[_Region]:
-    return [region] if region.text else [block for part in region.parts for block in _blocks(part)]
+        if _continues(part, body):
+            reach = distance
+    return reach
+
+
+def _continues(part: Region, body: Region) -> bool:
+    """Whether the wrapper repeats a part together with the body, or has more of the same data in it."""
+    own, bodys = part.term.part, body.term.part
+    if own.is_repeated and bodys.is_repeated and own.group == bodys.group and not body.has_title:
+        return True
+    if part.block_chars < min(body.block_chars / 2, _PARAGRAPH_CHARS) or _is_caption(part.first_blocks[0]):
+        return False
+    if not part.is_box or part.node.tag == "section" or part.heading == "h2" or not body.has_running_text:
+        return True
+    # An article that is whole without it does not go on in a box that other pages lack.
+    is_more = part.has_running_text or body.has_title and part.chars > 2 * body.chars
+    return is_more and not part.node.marking and own.is_optional <= bodys.is_optional
+
+
+def _drop_inserts(article: Region) -> None:
+    """Take out the adverts, notices and comments whose names do not say what they are."""
+    blocks = list(article.blocks())
+    chars, has_template = sum(block.chars for block in blocks), _has_template(blocks)
+
+    def is_insert(box: Region, is_last: bool) -> bool:
+        is_hinted = box.node.marking and box.node.tag not in HEADINGS
+        if box.has_title or box.node.tag not in _INSERT_TAGS and not is_hinted:
+            return False
+        if _is_caption(box.first_blocks[0]):
+            return box.chars <= (1 - _TITLED_SHARE) * chars
+        if not box.varies:
+            is_label = len(box.first_blocks) == 1 and not _is_sentence(box.first_blocks[0])
+            return has_template and (is_hinted or not is_label)
+        is_linked = is_hinted and box.first_blocks[-1].is_link and box.block_chars < _PARAGRAPH_CHARS / 2
+        return 2 * box.chars < chars and (is_linked or (is_last or is_hinted) and box.is_thread())
+
+    pending = [article]
+    while pending:
+        region = pending.pop()
+        region.parts = [part for part in region.parts if not is_insert(part, part is region.parts[-1])]
+        pending += (part for part in region.parts if part.is_box)
+
+
+def _has_template(blocks: list[Region]) -> bool:
+    """Whether what the host's pages share in an article is their template, and not the text of its revisions."""
+    shared = [block for block in blocks if not block.varies and not block.is_link and _is_sentence(block)]
+    slots = (block.term.slot for block in shared)
+    has_paragraphs = any(0 < _NOTICE_SHARE * slot.block_chars <= slot.constant_chars for slot in slots)
+    return not has_paragraphs and sum(len(block.node.text) for block in shared) < sum(block.chars for block in blocks)
+
+
+def _without_menus(blocks: Iterable[Region]) -> list[Region]:
+    """Links go if all pages have them, if they are single words under no heading, or if their caption says so."""
+    kept, above = [], None
+    for block in blocks:
+        if not block.is_link:
+            kept.append(above := block)
+        elif above and _is_caption(above):
+            if kept and kept[-1] is above:
+                kept.pop()
+        elif block.varies and (block.term.slot.block_words >= _MENU_ITEM_WORDS or above and above.heading):
+            kept.append(block)
+    return kept
+
+
+def _without_notices(blocks: list[Region]) -> list[Region]:
+    """Sentences that all articles have go. Their common headings and labels stay where they introduce data."""
+    if not _has_template(blocks):
+        return blocks
+    data = [place for place, block in enumerate(blocks) if not block.is_constant]
+    start = data[0] if blocks[data[0]].outer_tag == "h1" else 0
+
+    def is_notice(place: int, block: Region) -> bool:
+        is_outside = place < start or place > data[-1] and block.outer_tag not in _CELL_TAGS - HEADINGS
+        return block.is_constant and (is_outside or _is_sentence(block) or _is_caption(block))
+
+    return [block for place, block in enumerate(blocks) if not is_notice(place, block)]
+
+
+def _is_sentence(block: Region) -> bool:
+    text = block.node.text
+    return block.outer_tag not in _CELL_TAGS and (text.count(" ") >= _LABEL_WORDS or " " in text and text[-1] in ".!?")
+
+
+def _is_caption(block: Region) -> bool:
+    return bool(_INSERT_CAPTION.fullmatch(block.node.text))

@@ -7,201 +7,223 @@ mismatch, it is generalized just enough to match both:
 - a tag that the wrapper has already passed closes a repeated group, `( )+`;
 - texts that differ become a slot, `#text`, while texts that all pages share stay constants.
 
-A label occurs only once among the parts of a term, so alignment needs no backtracking, a wrapper does
-not grow with the number of pages, and two wrappers can be aligned with each other in the same way.
+A label occurs only once among the parts of an element, so neither alignment nor matching backtracks. An
+element is known by a hash of the labels on its path. That makes a wrapper a flat table, in which each
+element can be aligned apart from all others and nothing is walked recursively.
 """
 
-import json
-import zlib
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import xxhash
 
-from embedmill.llm.html_blocks import Element, Text
+from embedmill.llm.html_blocks import TEXT, Page
+from embedmill.llm.html_names import HEADINGS, bare_label
+from embedmill.llm.slots import Slot, SlotSums, text_key
+
+ROOT = 0
 
 # Without a class or id, these say nothing by themselves and are told apart by how they begin.
 _GENERIC_LABELS = {"div", "section", "table", "td", "tr"}
 _LOOKAHEAD = 2
-_SKETCH_SIZE = 32
+_START, _END = "<", ">"
+
 
+class Part(NamedTuple):
+    """One label within an element. Consecutive parts with one `group` other than 0 are repeated together.
 
-def part_label(node: Element | Text, lookahead: int = _LOOKAHEAD) -> str:
-    """The name under which a page's node is aligned."""
-    if lookahead and node.label in _GENERIC_LABELS:
-        return f"{node.label}/{part_label(node.children[0], lookahead - 1)}"
-    return node.label
+    Pages that merely order parts differently also make a group; `is_repeated` says that one page repeats it.
+    """
 
+    label: str
+    group: int = 0
+    is_optional: bool = False
+    is_repeated: bool = False
 
-def label_key(label: str, parent: int = 0) -> int:
-    """A hash of a label, or of the path that leads to it through `parent`, that fits a signed long."""
+
+class Term(NamedTuple):
+    """What a wrapper says of one path: its `part`, that part's `place` in its element, and any text `slot`."""
+
+    part: Part
+    place: int = 0
+    slot: Slot | None = None
+
+
+def align(sequences: Iterable[Sequence[Part]]) -> tuple[Part, ...]:
+    """Generalize the first of some `sequences` of parts, one mismatch after another, until it matches them all."""
+    following, steps, optional, repeated = {_START: _END}, set(), set(), set()
+    for parts in sequences:
+        labels = [_START, *(part.label for part in parts)]
+        for cursor, label in pairwise(dict.fromkeys(labels)):
+            if label not in following:
+                following[label], following[cursor] = following[cursor], label
+        steps.update(pairwise([*labels, _END]))
+        for group, members in groupby(parts, attrgetter("group")):
+            if group:
+                members = list(members)
+                steps.add((members[-1].label, members[0].label))
+        optional.update(part.label for part in parts if part.is_optional)
+        repeated.update(part.label for part in parts if part.is_repeated)
+
+    order = list(accumulate(following, lambda label, _: following[label], initial=_START))
+    places = {label: place for place, label in enumerate(order)}
+    groups, is_skipped = _resolve([(places[cursor], places[label]) for cursor, label in steps], len(order))
+    found = zip(order[1:-1], groups[1:], is_skipped[1:])
+    return tuple(Part(label, group, skipped or label in optional, label in repeated) for label, group, skipped in found)
+
+
+def _resolve(steps: list[tuple[int, int]], size: int) -> tuple[list[int], list[bool]]:
+    """For each place, the start of the group that backward `steps` put it in, and whether any step skips it."""
+    groups, ends, start, end = [0] * size, {}, 0, 0
+    for first, last in sorted((target, source) for source, target in steps if target <= source):
+        start = start if first <= end else first
+        for place in range(max(first, end), last + 1):
+            groups[place] = start
+        end = ends[start] = max(end, last)
+    changes = [0] * (size + 1)
+    for source, target in steps:
+        around = [(source + 1, ends.get(groups[source], 0) + 1), (groups[target], target)]
+        for first, stop in around if target <= source else [(source + 1, target)]:
+            changes[first] += 1
+            changes[stop] -= 1
+    return groups, [count > 0 for count in accumulate(changes)]
+
+
+def path_of(parent: int, label: str) -> int:
+    """A hash of the path that leads to a label through `parent`. It fits a signed long."""
     return xxhash.xxh64_intdigest(label.encode(), parent) >> 1
 
 
-@dataclass(slots=True)
-class Term:
-    """A pair of tags around a sequence of `parts`, or else a text slot with what was seen in it.
+def part_labels(page: Page) -> list[str]:
+    """The names under which the nodes of a page are aligned."""
+    labels = [node.label for node in page]
+    for _ in range(_LOOKAHEAD):
+        inner = zip(page, [*labels[1:], ""])
+        labels = [f"{node.label}/{first}" if node.label in _GENERIC_LABELS else node.label for node, first in inner]
+    return labels
 
-    `loops` are the first and last labels of repeated groups. `constants` are the texts that all of
-    the slot's `pages` have in it, and `least_hashes` is a sketch of how many different texts they have.
-    A root with `shared_labels` describes pages in which all other labels were generalized.
-    """
 
-    parts: dict[str, "Term"] = field(default_factory=dict)
-    order: list[str] = field(default_factory=list)
-    loops: set[tuple[str, str]] = field(default_factory=set)
-    is_optional: bool = False
-    is_repeated: bool = False
-    pages: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    constants: set[str] = field(default_factory=set)
-    least_hashes: list[int] = field(default_factory=list)
-    shared_labels: list[int] | None = None
-
-    @property
-    def novelty(self) -> float:
-        """About what share of the slot's pages bring a new text; low where a few adverts take turns."""
-        distinct = len(self.least_hashes)
-        if distinct == _SKETCH_SIZE:
-            distinct = (_SKETCH_SIZE - 1) * 2**32 / self.least_hashes[-1]
-        return min(1, distinct / self.pages)
+class Outline:
+    """The structure of one page: the `paths` of its nodes and the `expressions` of its elements alone."""
+
+    def __init__(self, page: Page) -> None:
+        self.paths, children = [ROOT], defaultdict(list)
+        for node, label in zip(page[1:], part_labels(page)[1:]):
+            self.paths.append(path_of(self.paths[node.parent], label))
+            children[node.parent].append(label)
+        sequences = defaultdict(dict)
+        for parent, labels in children.items():
+            sequences[self.paths[parent]][tuple(labels)] = None
+        self.expressions = {path: _own_expression(tuple(its)) for path, its in sequences.items()}
+
+    def layout(self, host: str) -> int:
+        """A hash that the pages of a host share if they need the same terms of its wrapper."""
+        return path_of(ROOT, repr((host, list(self.expressions.values()))))
+
+
+@lru_cache(maxsize=1024)
+def _own_expression(sequences: tuple[tuple[str, ...], ...]) -> tuple[Part, ...]:
+    parts = align([Part(label) for label in labels] for labels in sequences)
+    return tuple(part._replace(is_repeated=part.group > 0) for part in parts)
+
+
+@dataclass
+class Wrapper:
+    """By their paths, the `expressions` of elements, each after that of its parent, and the sums of text `slots`."""
+
+    expressions: dict[int, tuple[Part, ...]] = field(default_factory=dict)
+    slots: dict[int, SlotSums] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, *pages: Element) -> "Term":
+    def of(cls, *pages: Page) -> "Wrapper":
         wrapper = cls()
         for page in pages:
-            wrapper.add_page(page)
+            wrapper.add_page(page, Outline(page))
         return wrapper
 
-    def add_page(self, page: Element) -> int:
-        """Generalize this wrapper to match `page` too, and return the number of terms that it gained."""
-        slots: dict[int, tuple[Term, list[Text]]] = {}
-        gained = self._add_element(page, slots)
-        for slot, texts in slots.values():
-            contents = [text.content for text in texts]
-            slot._add_texts(1, sum(map(len, contents)), sum(text.link_chars for text in texts), contents)
-            slot._add_hashes(xxhash.xxh32_intdigest(content.encode()) for content in contents)
-        return gained
-
-    def merge(self, other: "Term") -> int:
-        """Generalize this wrapper to match all that `other` does, and return the number of terms gained."""
-        gained = self._align(other.order)
-        for first, last in other.loops:
-            self._step(self.order.index(last) + 1, first)
-        if other.pages:
-            self._add_texts(other.pages, other.chars, other.link_chars, other.constants)
-            self._add_hashes(other.least_hashes)
-        for label, theirs in other.parts.items():
-            ours = self.parts[label]
-            ours.is_optional |= theirs.is_optional
-            ours.is_repeated |= theirs.is_repeated
-            gained += ours.merge(theirs)
-        return gained
-
-    def expression(self) -> str:
-        """The wrapper as text, such as `<ul>(<li>#text</li>)+</ul>(<p>Thanks</p>)?`."""
-        spans = sorted((self.order.index(first), self.order.index(last)) for first, last in self.loops)
-        written, start = [], 0
-        while start < len(self.order):
-            end, loops = start, 0
-            while spans and spans[0][0] <= end:
-                end, loops = max(end, spans.pop(0)[1]), loops + 1
-            # Overlapping loops make one group, which can then be entered and left at any part.
-            group = "".join(self._write(label, loops > 1) for label in self.order[start : end + 1])
-            written.append(f"({group})+" if loops else group)
-            start = end + 1
-        return "".join(written)
-
-    def forget_constants(self, min_pages: int) -> None:
-        """Drop the constants of slots that fewer than `min_pages` pages have; they are just those pages' data."""
-        if self.pages < min_pages:
-            self.constants = set()
-        for part in self.parts.values():
-            part.forget_constants(min_pages)
-
-    def paths(self, parent: int = 0) -> Iterator[int]:
-        """A key for each term within this one."""
-        for label, part in self.parts.items():
-            yield (path := label_key(label, parent))
-            yield from part.paths(path)
-
-    def restrict(self, paths: set[int], parent: int = 0) -> None:
-        """Keep only the terms whose keys are among `paths`."""
-        self.order = [label for label in self.order if label_key(label, parent) in paths]
-        self.parts = {label: self.parts[label] for label in self.order}
-        self.loops = {(first, last) for first, last in self.loops if first in self.parts and last in self.parts}
-        for label, part in self.parts.items():
-            part.restrict(paths, label_key(label, parent))
-
-    def to_bytes(self) -> bytes:
-        def plain(value: "Term | set") -> dict | list:
-            return sorted(value) if isinstance(value, set) else {key: getattr(value, key) for key in Term.__slots__}
-
-        return zlib.compress(json.dumps(self, default=plain).encode())
-
-    @classmethod
-    def from_bytes(cls, stored: bytes) -> "Term":
-        def restore(fields: dict) -> Term:
-            term = cls(**fields)
-            term.parts = {label: restore(part) for label, part in fields["parts"].items()}
-            term.loops, term.constants = set(map(tuple, term.loops)), set(term.constants)
-            return term
-
-        return restore(json.loads(zlib.decompress(stored)))
-
-    def _add_element(self, element: Element, slots: dict) -> int:
-        labels = [part_label(child) for child in element.children]
-        gained, seen = self._align(labels), set()
-        for label, child in zip(labels, element.children):
-            part = self.parts[label]
-            part.is_repeated |= label in seen
-            seen.add(label)
-            if isinstance(child, Text):
-                slots.setdefault(id(part), (part, []))[1].append(child)
-            else:
-                gained += part._add_element(child, slots)
-        return gained
-
-    def _align(self, labels: list[str]) -> int:
-        """Walk along the parts and `labels` together, resolving each mismatch. Returns the parts gained."""
-        if labels == self.order:
-            return 0
-        known, cursor = len(self.order), 0
-        for label in labels:
-            if label not in self.parts:
-                self.parts[label] = Term(is_optional=known > 0 or cursor < len(self.order))
-                self.order.insert(cursor, label)
-            cursor = self._step(cursor, label)
-        self._skip(cursor, len(self.order))
-        return len(self.order) - known
-
-    def _step(self, cursor: int, label: str) -> int:
-        """Let `label` follow the part before `cursor`, and return the place after it."""
-        if cursor < len(self.order) and self.order[cursor] == label:
-            return cursor + 1
-        place = self.order.index(label)
-        if place < cursor:
-            self.loops.add((label, self.order[cursor - 1]))
-        self._skip(cursor, place)
-        return place + 1
-
-    def _skip(self, start: int, end: int) -> None:
-        for label in self.order[start:end]:
-            self.parts[label].is_optional = True
-
-    def _add_texts(self, pages: int, chars: int, link_chars: int, contents: Iterable[str]) -> None:
-        self.constants = self.constants.intersection(contents) if self.pages else set(contents)
-        self.pages, self.chars, self.link_chars = self.pages + pages, self.chars + chars, self.link_chars + link_chars
-
-    def _add_hashes(self, hashes: Iterable[int]) -> None:
-        self.least_hashes = sorted({*self.least_hashes, *hashes})[:_SKETCH_SIZE]
-
-    def _write(self, label: str, may_be_skipped: bool) -> str:
-        part = self.parts[label]
-        if label == Text.label:
-            is_constant = len(part.constants) == 1 and part.chars == part.pages * len(*part.constants)
-            written = next(iter(part.constants)) if is_constant else label
-        else:
-            written = f"<{label}>{part.expression()}</{label}>"
-        return f"({written})?" if part.is_optional or may_be_skipped else written
+    def add_page(self, page: Page, outline: Outline) -> None:
+        """Generalize this wrapper to match a page too."""
+        blocks, subject = defaultdict(list), _subject(page)
+        for node, path in zip(page, outline.paths):
+            if node.tag == TEXT:
+                blocks[path].append(node)
+        self.merge(Wrapper(outline.expressions, {path: SlotSums.of(its, subject) for path, its in blocks.items()}))
+
+    def merge(self, other: "Wrapper") -> None:
+        """Generalize this wrapper to match all that `other` does."""
+        for path, parts in other.expressions.items():
+            if (ours := self.expressions.setdefault(path, parts)) != parts:
+                self.expressions[path] = align([ours, parts])
+        for path, sums in other.slots.items():
+            self.slots[path] = self.slots[path].plus(sums) if path in self.slots else sums
+
+    def names(self) -> set[str]:
+        """The labels in it that are more than a tag."""
+        labels = (label for parts in self.expressions.values() for part in parts for label in part.label.split("/"))
+        return {label for label in labels if label not in (TEXT, bare_label(label))}
+
+    def without_names(self, names: Collection[str]) -> tuple["Wrapper", dict[int, int]]:
+        """This wrapper of a single page with bare tags for some `names`, and the new path for each old one."""
+        general, moved = Wrapper(), {ROOT: ROOT}
+        for path, parts in self.expressions.items():
+            renamed = [part._replace(label=_without_names(part.label, names)) for part in parts]
+            moved |= {path_of(path, old.label): path_of(moved[path], new.label) for old, new in zip(parts, renamed)}
+            aligned = tuple(part._replace(is_repeated=part.group > 0) for part in align([renamed]))
+            general.merge(Wrapper({moved[path]: aligned}))
+        for path, sums in self.slots.items():
+            if known := general.slots.get(moved[path]):
+                sums = sums.plus(known)._replace(pages=1, constants=sorted({*sums.constants, *known.constants}))
+            general.slots[moved[path]] = sums
+        return general, moved
+
+    def terms(self) -> dict[int, Term]:
+        """All that it takes to match pages."""
+        slots, terms = {path: sums.summary() for path, sums in self.slots.items()}, {}
+        for parent, parts in self.expressions.items():
+            paths = (path_of(parent, part.label) for part in parts)
+            terms |= {path: Term(parts[place], place, slots.get(path)) for place, path in enumerate(paths)}
+        return terms
+
+    def expression(self, *pages: Page) -> str:
+        """The wrapper as text, such as `<ul>(<li>#text</li>)+</ul>(<p>Thanks</p>)?`; `pages` spell its constants."""
+        spellings, written = {text_key(node.text): node.text for page in pages for node in page}, {}
+        for path, sums in self.slots.items():
+            is_constant = len(sums.constants) == 1 and sums.blocks == sums.pages
+            written[path] = spellings.get(sums.constants[0], TEXT) if is_constant else TEXT
+
+        def write(parent: int, part: Part) -> str:
+            inner = written.pop(path_of(parent, part.label))
+            whole = inner if part.label == TEXT else f"<{part.label}>{inner}</{part.label}>"
+            return f"({whole})?" if part.is_optional else whole
+
+        for path, parts in reversed(self.expressions.items()):
+            groups = groupby(parts, attrgetter("group"))
+            runs = ((group, "".join(write(path, part) for part in members)) for group, members in groups)
+            written[path] = "".join(f"({run})+" if group else run for group, run in runs)
+        return written.get(ROOT, "")
+
+
+def match(page: Page, terms: dict[int, Term]) -> Iterator[tuple[Term, bool]]:
+    """Read a page by the wrapper's `terms`: each node's term, and whether it begins a turn of a repeated group."""
+    paths, cursors, root = [ROOT], {}, Term(Part(""))
+    yield root, False
+    for node, label in zip(page[1:], part_labels(page)[1:]):
+        paths.append(path_of(paths[node.parent], label))
+        term, cursor = terms[paths[-1]], cursors.get(node.parent, root)
+        cursors[node.parent] = term
+        yield term, term.part.is_repeated and (term.part.group != cursor.part.group or term.place <= cursor.place)
+
+
+def _without_names(label: str, names: Collection[str]) -> str:
+    return "/".join(bare_label(name) if name in names else name for name in label.split("/"))
+
+
+def _subject(page: Page) -> str:
+    """What tells an article from others but not from its own copies: its title and headings, or its longest text."""
+    headings = [node.text for node in page if node.tag == TEXT and page[node.parent].tag in HEADINGS]
+    return "".join([page[0].text, *headings]) or max((node.text for node in page), key=len)

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from embedmill.llm import queries
-from embedmill.llm.html_blocks import Text, parse_page
-from embedmill.llm.html_extraction import MAX_TERMS, extract_main_text, infer_wrappers
+from embedmill.llm.html_blocks import TEXT, parse_page
+from embedmill.llm.html_extraction import extract_main_text, infer_wrappers, read_terms
 from embedmill.llm.main_text import main_text
-from embedmill.llm.wrappers import Term, part_label
+from embedmill.llm.wrappers import Outline, Part, Wrapper, part_labels
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose
 
@@ -61,15 +61,21 @@ def pages(spark, rows):
     return table.selectExpr("*", "1 AS host", "2 AS text")
 
 
+def on_one_host(markups):
+    parsed = [parse_page(markup) for markup in markups]
+    terms = Wrapper.of(*parsed).terms()
+    return [main_text(one, terms) for one in parsed]
+
+
 def alone(markup):
-    parsed = parse_page(markup)
-    return main_text(parsed, Term.of(parsed))
+    return on_one_host([markup])[0]
 
 
-def token_stream(element):
+def token_stream(parsed, parent=0):
     return "".join(
-        child.label if isinstance(child, Text) else f"<{part_label(child)}>{token_stream(child)}</{part_label(child)}>"
-        for child in element.children
+        TEXT if node.tag == TEXT else f"<{label}>{token_stream(parsed, place)}</{label}>"
+        for place, (node, label) in enumerate(zip(parsed, part_labels(parsed)))
+        if node.parent == parent
     )
 
 
@@ -77,10 +83,11 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     first = "<h1>Books of</h1><p>Ann</p><dl><dt>One<dd>1999</dl>"
     second = "<h1>Books of</h1><h2>New</h2><p>Bob</p><dl><dt>Two<dd>2001<dt>Three<dd>2005</dl>"
     expected = "<h1>Books of</h1>(<h2>New</h2>)?<p>#text</p><dl>(<dt>#text</dt><dd>#text</dd>)+</dl>"
-    assert Term.of(parse_page(first), parse_page(second)).expression() == expected
-    merged = Term.of(parse_page(first))
-    merged.merge(Term.from_bytes(Term.of(parse_page(second)).to_bytes()))
-    assert merged.expression() == expected
+    first, second = parse_page(first), parse_page(second)
+    assert Wrapper.of(first, second).expression(first, second) == expected
+    merged = Wrapper.of(first)
+    merged.merge(Wrapper.of(second))
+    assert merged.expression(first, second) == expected
 
 
 TAGS = st.sampled_from(["ul", "ol", "pre", "dl"])
@@ -94,9 +101,9 @@ TREES = st.recursive(
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(TREES, min_size=1, max_size=3), min_size=1, max_size=3))
 def test_a_merged_wrapper_matches_every_page_that_it_came_from(tasks):
-    merged = Term()
+    merged = Wrapper()
     for markups in tasks:
-        merged.merge(Term.of(*map(parse_page, markups)))
+        merged.merge(Wrapper.of(*map(parse_page, markups)))
     for markup in sum(tasks, []):
         assert re.fullmatch(merged.expression(), token_stream(parse_page(markup)))
 
@@ -137,7 +144,7 @@ def test_articles_of_sites_with_different_templates(spark, either_join):
 @pytest.mark.parametrize("heading", ['<h2 id="{0}">{0}</h2>', "<h2><x-{0}>{0}</x-{0}></h2>"], ids=["anchors", "tags"])
 def test_a_host_with_names_of_its_own_on_every_page_keeps_its_template(spark, either_join, heading):
     rows, expected = [], []
-    for n in range(MAX_TERMS // 20):
+    for n in range(100):
         names = ["q" + "".join(filter(str.isalpha, prose(f"name{n}.{k}", 3))) for k in range(15)]
         inserted = f"</h1><div class=k>{prose(n % 3, 9)}</div>{''.join(map(heading.format, names))}"
         rows.append((n, f"https://docs.example.com/{n}", page("anonymous", n).replace("</h1>", inserted)))
@@ -147,7 +154,7 @@ def test_a_host_with_names_of_its_own_on_every_page_keeps_its_template(spark, ei
 
 
 def test_one_huge_page_does_not_change_how_its_hosts_others_are_read(spark):
-    names = sorted({word.strip(".") for word in prose(2, 2 * MAX_TERMS).split()})
+    names = sorted({word.strip(".") for word in prose(2, 4000).split()})
     markups = [*(page("anonymous", n) for n in range(12)), "".join(f"<p id=x{name}>{name}</p>" for name in names)]
     texts = ["\n".join(blocks) for blocks in [*map(article, range(12)), names]]
     table = pages(spark, [(n, "https://docs.example.com", markup) for n, markup in enumerate(markups)])
@@ -155,9 +162,8 @@ def test_one_huge_page_does_not_change_how_its_hosts_others_are_read(spark):
 
 
 def test_a_very_short_article_is_found_where_the_hosts_others_are():
-    short = parse_page(page("anonymous", 0).replace(article(0)[1], "Soon."))
-    wrapper = Term.of(short, *(parse_page(page("anonymous", n)) for n in range(1, 12)))
-    assert main_text(short, wrapper) == f"{article(0)[0]}\nSoon."
+    short = page("anonymous", 0).replace(article(0)[1], "Soon.")
+    assert on_one_host([short, *(page("anonymous", n) for n in range(1, 12))])[0] == f"{article(0)[0]}\nSoon."
 
 
 def test_an_articles_own_boxes_stay():
@@ -166,21 +172,20 @@ def test_an_articles_own_boxes_stay():
 
     layout = """<article><h1>{}</h1><p>{}</p><div class=quote>{}</div>
         <div><div class=part><h2>{}</h2><p>{}</p></div><div class=part><h2>{}</h2><p>{}</p></div></div></article>"""
-    parsed = [parse_page(layout.format(*blocks(n))) for n in [*range(12), *[0] * 100]]
-    assert main_text(parsed[0], Term.of(*parsed)) == "\n".join(blocks(0))
+    assert on_one_host([layout.format(*blocks(n)) for n in [*range(12), *[0] * 100]])[0] == "\n".join(blocks(0))
 
 
 def test_a_slots_novelty_does_not_depend_on_how_pages_are_divided():
     parsed = [parse_page(f"<h1>{n}</h1><p>{n % 200}</p>") for n in range(2000)]
-    whole, merged = Term.of(*parsed), Term.of(*parsed[700:])
-    merged.merge(Term.from_bytes(Term.of(*parsed[:700]).to_bytes()))
+    whole, merged = Wrapper.of(*parsed), Wrapper.of(*parsed[700:])
+    merged.merge(Wrapper.of(*parsed[:700]))
     assert merged == whole
-    assert [whole.parts[tag].parts["#text"].novelty for tag in ("h1", "p")] == pytest.approx([1, 0.1], rel=0.4)
+    assert [sums.summary().novelty for sums in whole.slots.values()] == pytest.approx([1, 0.1], rel=0.4)
 
 
 def test_copies_odd_rows_and_a_host_without_a_template(spark):
     text, long = "\n".join(article(1)), prose(1, 50)
-    names = sorted({word.strip(".") for word in prose(2, 2 * MAX_TERMS).split()})
+    names = sorted({word.strip(".") for word in prose(2, 4000).split()})
     cases = [(n, "http://copies.example", page("semantic", 1), text) for n in [None, 1, 1, *range(2, 12)]]
     cases += [(20, url, page("named", 1), text) for url in (None, "", "no url", "//user@Odd.example:80")]
     cases += [(21, "http://copies.example", markup, "") for markup in (None, "", " ")]
@@ -188,9 +193,8 @@ def test_copies_odd_rows_and_a_host_without_a_template(spark):
     cases += [(23, "http://wild.example", f"<p class=x{name}>{name}</p>", name) for name in names]
     table = pages(spark, [case[:3] for case in cases])
     assert_same_rows(extract_main_text(table), [(n, url, text, len(text)) for n, url, _, text in cases])
-    wrappers = {host: Term.from_bytes(wrapper) for host, wrapper in rows_of(infer_wrappers(table))}
-    general = {host: wrapper.expression() for host, wrapper in wrappers.items() if wrapper.shared_labels is not None}
-    assert general == {"wild.example": "<p>#text</p>"}
+    wild = dict(rows_of(infer_wrappers(table)))[Outline(parse_page(cases[-1][2])).layout("wild.example")]
+    assert sorted(term.part for term in read_terms(wild).values()) == [Part(TEXT), Part("p")]
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
