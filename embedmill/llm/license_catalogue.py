@@ -100,7 +100,10 @@ NAMES = {
     "GPL-3.0-only": ["GNU General Public License, version 3", "GPLv3"],
     "GPL-3.0-or-later": ["GNU General Public License, version 3 or later"],
     "ISC": ["ISC License"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-2.1-or-later": ["GNU Lesser General Public License, version 2.1 or later"],
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "LGPL-3.0-or-later": ["GNU Lesser General Public License, version 3 or later"],
     "MIT": ["MIT License", "The MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
 }
@@ -135,7 +138,8 @@ def _wordings() -> Iterator[tuple[str, str]]:
     for license_id, texts in TEXTS.items():
         titles = ["", *NAMES.get(license_id, [])]
         yield from ((license_id, f"{title}\n{text}") for title in titles for text in texts)
-    for license_id, names in NAMES.items():
+    for license_id in sorted({*full_texts(), *NAMES}):
+        names = NAMES.get(license_id, [])
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         called = [license_id, *(f"{article} {name}" for name in names for article in ("", "a", "the"))]
         yield from ((license_id, f"{opening} {name}") for opening in NOTICE_OPENINGS for name in called)

@@ -1,5 +1,7 @@
 """Recognize licences by the digest of their canonical wording."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,23 @@ _LICENCE_OPENING = (
     r"(?<=[.,;|] )(?:this work is )?(?:licen[cs]ed|released|distributed) under|spdx-license-identifier"
     r"|permission (?:is hereby|to use)|redistribution and use|this program is free|this source code form"
 )
-# A lower-case line that claims a copyright, as opposed to a wrapped line that starts with the word.
+# Words that follow "copyright" within the terms of licences, and so name no holder.
+_NO_HOLDER = (
+    "also|and|as|claims?|disclaimers?|for|holders?|in|information|infringement|interests?|is|laws?|licen[cs]es?"
+    "|notices?|of|on|or|owners?|ownership|permission|protection|statements?|that|the (?:library|software)|to"
+    "|treaty|treaties|under"
+)
+_RESERVED = "all rights reserved"
+# A lower-case line that claims a copyright, as opposed to a wrapped line that starts with the word. The
+# groups are a reservation of rights in it, and the line feed and reservation that may follow it.
 _COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n©(]*+"
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)[ \t]*+[0-9]{4})"
-    rf".*?(?=$|{_LICENCE_OPENING})"
-    r"(?:(\n)[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
+    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:©|\(c\)[ \t]*+[0-9]{4}|copyright(?:[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])"
+    rf"|[ \t:]++(?!(?:{_NO_HOLDER})\b|the\W*$)\p{{L}}))"
+    rf".*?(?:({_RESERVED}).*?)?(?=$|{_LICENCE_OPENING})"
+    rf"(?:(\n)[^\p{{L}}\p{{N}}\n]*+({_RESERVED})[^\p{{L}}\p{{N}}\n]*+$)?"
 )
+# Canonical text is in lower case, so capitals can mark a claim, and one that reserves all rights.
+_CLAIM, _RESERVING_CLAIM = "C", "R"
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -55,36 +67,53 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Case, punctuation, white space, copyright lines and `EQUIVALENT_SPELLINGS` do not matter; any other
     difference does. A document's entire text is looked up, and so is each entire paragraph and line,
-    which finds headers and one-line notices, also after a copyright claim. Only digests are joined.
+    which finds headers and one-line notices, also after a copyright claim. Only digests are joined. A claim
+    that reserves all rights counts as a line that says so. If the entire text matches, its parts are not
+    reported, as they may quote other notices.
 
     Returns one row per match: `doc_id`, `license_id`, `scope` ('text', 'paragraph' or 'line') and
     `position`, the number of that paragraph or line from 0. A text without letters or digits matches
     nothing. Rows are independent, so they may repeat or lack a `doc_id`.
     """
-    wordings = catalogue.select("license_id", F.replace(_canonical_lines("text"), F.lit("\n")).alias("wording"))
+    wordings = catalogue.select("license_id", _without(_canonical_lines("text"), _RESERVING_CLAIM, "\n"))
+    wordings = wordings.toDF("license_id", "wording")
     known = wordings.where(F.col("wording") != "").select("license_id", _digest("wording")).dropna().distinct()
 
-    lines = F.col("lines")
+    def spelled_out(line: Column) -> Column:
+        return F.when(line == _RESERVING_CLAIM, _RESERVED.replace(" ", "")).otherwise(_without(line, _RESERVING_CLAIM))
+
     scopes = F.create_map(
-        *(F.lit("text"), F.array(lines)),
-        *(F.lit("paragraph"), F.split(F.btrim(lines, F.lit("\n")), "\n\n+")),
-        *(F.lit("line"), F.split(lines, "\n")),
+        *(F.lit("text"), F.array(F.lit(None).cast("string"))),
+        *(F.lit("paragraph"), F.split(F.btrim("terms", F.lit("\n")), "\n\n+")),
+        *(F.lit("line"), F.transform(F.split("lines", "\n"), spelled_out)),
     )
+    digest = F.coalesce(_digest(_without("unit", "\n")), "entire").alias("digest")
     units = (
         docs.select("doc_id", _canonical_lines("text").alias("lines"))
-        .select("doc_id", F.explode(scopes).alias("scope", "units"))
-        .select("doc_id", "scope", F.posexplode("units").alias("position", "unit"))
-        .select("doc_id", "scope", "position", _digest(F.replace("unit", F.lit("\n"))))
+        .withColumn("terms", _without("lines", _RESERVING_CLAIM))
+        .withColumn("entire", _digest(_without("terms", "\n")))
+        .select("doc_id", "entire", F.explode(scopes).alias("scope", "units"))
+        .select("doc_id", "entire", "scope", F.posexplode("units").alias("position", "unit"))
+        .select("doc_id", "entire", "scope", "position", digest)
     )
-    return lookup(units, known, "digest", salt="doc_id").select("doc_id", "license_id", "scope", "position")
+    found = lookup(units, known, "digest", salt="doc_id")
+    entire = known.select(F.col("digest").alias("entire"), F.lit(True).alias("is_known")).distinct()
+    found = lookup(found, entire, "entire", salt="doc_id", how="left")
+    outermost = found.where((F.col("scope") == "text") | F.col("is_known").isNull())
+    return outermost.select("doc_id", "license_id", "scope", "position")
 
 
 def _canonical_lines(name: str) -> Column:
     """The letters, digits and line feeds of a text, in canonical case and spelling."""
-    text = F.regexp_replace(F.lower(name), _COPYRIGHT_LINE, "$1")
+    text = F.regexp_replace(F.lower(name), _COPYRIGHT_LINE, f"{_CLAIM}$1$2{_CLAIM}$3")
     for variant, canonical in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(canonical))
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(text, r"[^a-z\p{L}\p{N}\n]+", "")
+    return _without(F.replace(text, F.lit(_CLAIM + _RESERVED.replace(" ", "")), F.lit(_RESERVING_CLAIM)), _CLAIM)
+
+
+def _without(text: Column | str, *marks: str) -> Column:
+    return reduce(F.replace, map(F.lit, marks), text)
 
 
 def _digest(wording: Column | str) -> Column:

@@ -28,7 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licences, joined by commas, and whether its entire text is one of them."""
+    """Each document's licences, joined by commas, and whether its entire text is one of them.
+
+    Rows that share a `doc_id`, or lack one, are one document, and each of them gets the findings of all.
+    """
     docs = read_table(spark, data_dir)
     found = find_licenses(docs, builtin_catalogue(spark)).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("license_id")).alias("ids"), F.bool_or(F.col("scope") == "text").alias("entire")
@@ -66,7 +69,10 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those of the base rules."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those of the base rules.
+
+    Rows that share a `doc_id`, or lack one, are one document, and each of them gets the findings of all.
+    """
     docs = read_table(spark, data_dir)
     rank = F.array_position(F.lit([rule.kind for rule in DEFAULT_RULES]), F.col("kind")).alias("rank")
     span = F.struct("start", rank, "kind", F.concat_ws(":", "kind", "start", "end").alias("written"))

@@ -1,8 +1,10 @@
+import random
+import re
 import textwrap
 
 from embedmill.llm import license_catalogue, queries
 from embedmill.llm.license_catalogue import APACHE_HEADER, BSD_3_CLAUSE, MIT, builtin_catalogue, read_catalogue
-from embedmill.llm.license_scan import find_licenses
+from embedmill.llm.license_scan import EQUIVALENT_SPELLINGS, find_licenses
 from tests.compare import assert_same_rows, plan_nodes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts
 
@@ -55,6 +57,61 @@ def test_a_licence_on_the_same_line_as_a_copyright_claim(spark):
     assert_same_rows(found.distinct(), [(0, "MIT"), (1, "CC-BY-SA-4.0"), (2, "BSD-3-Clause")])
 
 
+def test_claims_without_a_year_reserved_rights_identifiers_and_appendices(spark):
+    full, reserved = license_catalogue.full_texts(), "LicenseRef-All-Rights-Reserved"
+    cases = [
+        (f"Copyright Acme Inc.\n\n{MIT}", "MIT"),
+        ("Copyright 2020 Acme. All rights reserved.", reserved),
+        (f"{prose(1, 20)}\n(c) 2020 Acme\nAll Rights Reserved\n{prose(2, 20)}", reserved),
+        *((f"// SPDX-License-Identifier: {name}\ncode", name) for name in full),
+        *((text, name) for name, text in full.items()),
+    ]
+    found = find_licenses(documents(spark, [text for text, _ in cases]), builtin_catalogue(spark))
+    assert_same_rows(found.select("doc_id", "license_id"), [(n, name) for n, (_, name) in enumerate(cases)])
+
+
+def test_generated_layouts_of_entire_texts_match_as_a_plain_normalizer_says(spark):
+    claims = ["Copyright (c) 2021 A. Nobody", "Copyright Acme Inc.", "© Nobody. All rights reserved."]
+    claims += ["COPYRIGHT: The Nobody Authors"]
+
+    def is_claim(line):
+        return re.match(r"\W*copyright (\(c\)|\[)", line, re.I) or any(it.lower() in line.lower() for it in claims)
+
+    def normalized(text):
+        terms = "\n".join(line for line in text.lower().split("\n") if not is_claim(line))
+        for variant, canonical in EQUIVALENT_SPELLINGS.items():
+            terms = terms.replace(variant, canonical)
+        return "".join(filter(str.isalnum, terms))
+
+    def laid_out(text):
+        width, mark = generator.choice([1, 20, 45, 200]), generator.choice(["", "# ", " * ", "\t// "])
+        text = text.replace(" and ", generator.choice([" and ", " & "])).replace("License", "Licence", 3)
+        lines = [*generator.sample(claims, generator.randrange(3)), *text.split("\n")]
+        wrap = textwrap.TextWrapper(width, break_long_words=False).fill
+        wrapped = (line if is_claim(line) or "(C)" in line else wrap(line) for line in lines)
+        text = generator.choice([str, str.upper, str.title])(textwrap.indent("\n".join(wrapped), mark))
+        return text.replace("\n", generator.choice(["\n", "\r\n"]))
+
+    generator, licences = random.Random(0), license_catalogue.full_texts() | {"MIT": MIT, "BSD-3-Clause": BSD_3_CLAUSE}
+    # A fifth of the texts are altered for the test, and are no real licences.
+    texts = [laid_out(text if n else text.replace(" of ", " or ")) for text in licences.values() for n in range(5)]
+    known = {normalized(text): name for name, text in licences.items()}
+    expected = [(n, known[wording]) for n, wording in enumerate(map(normalized, texts)) if wording in known]
+    assert len(expected) == 4 * len(licences)
+    found = find_licenses(documents(spark, texts), builtin_catalogue(spark)).where("scope = 'text'")
+    assert_same_rows(found.select("doc_id", "license_id"), expected)
+
+
+def test_rows_that_share_an_id_share_their_findings(spark, tmp_path):
+    # The password is made up for the test.
+    texts = ["Released under the MIT License.\npassword=abcdefgh", "All rights reserved.\nMore.", "Nothing."]
+    documents(spark, texts * 2, [1, 1, 2, None, None, 2]).write.parquet(f"{tmp_path}/documents.parquet")
+    both = "LicenseRef-All-Rights-Reserved,MIT"
+    licences, secrets = queries.scan_licenses(spark, str(tmp_path)), queries.scan_secrets(spark, str(tmp_path))
+    assert_same_rows(licences.select("doc_id", "licenses"), [(1, both), (None, both), (2, "")] * 2)
+    assert_same_rows(secrets.select("doc_id", "n_assign"), [(1, 1), (None, 1), (2, 0)] * 2)
+
+
 def test_odd_rows_and_a_catalogue_of_ones_own(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Do as you\nplease.")
     (tmp_path / "Blank.txt").write_text("...")
