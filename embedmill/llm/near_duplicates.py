@@ -3,10 +3,12 @@
 Only connectivity is wanted, which keeps large groups of copies cheap. Equal sets collapse first. Then
 every node is compared in pieces, and only a spanning forest of its likeliest pairs is checked on the
 full sets. That settles most nodes. The rest are compared exhaustively if small and branch further if
-large, skipping pairs that are already connected.
+large, skipping pairs that are already connected. Pages from one template stay together to any depth
+without being similar enough, so what is still large there is thinned out by exact filters.
 """
 
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from embedmill.arrays import to_matrix, unpack_lists
 from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.llm.chosen_path import TOKENS, ChosenPath, equal_token_counts, heaviest_forest, minwise_tokens
 from embedmill.llm.components import connected_components
+from embedmill.llm.prefix_filter import prefix_entries, with_possible_partners
 from embedmill.llm.shuffles import join_side, lookup, map_groups, without_documents
 from embedmill.llm.texts import scramble, stretches, text_or_empty, text_steps
 from embedmill.tasks import Batches, map_batches, short_batches
@@ -97,13 +100,16 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     components = connected_components(_confirm(forests, sets, texts, join))
     known = join_side(components.toDF("doc_id", "component"))
 
-    leaves = []
-    for depth in range(join.levels, join.max_depth + join.levels, join.levels):
-        is_leaf = (F.col("outsiders") <= join.leaf_size) | F.lit(depth >= join.max_depth)
+    leaves, is_leaf = [], F.col("outsiders") <= join.leaf_size
+    for depth in count(join.levels, join.levels):
         members, found = measured_checkpoint(_unsettled(members, known), branching=F.count_if(~is_leaf))
         leaves.append(members.where(is_leaf))
         if not found["branching"]:
             break
+        if depth >= join.max_depth:
+            crowds = members.where(~is_leaf)
+            leaves.append(_thin_out(crowds, _texts_of(crowds, sets, texts), known, join))
+            break
         branching = members.where(~is_leaf).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         members = _shared_children(branching.join(sets.select("doc_id", "tokens"), "doc_id"), join)
     tiles = _tiles(_merge_leaves(reduce(DataFrame.unionByName, leaves), join), join)
@@ -128,15 +134,35 @@ def _shared_children(parents: DataFrame, join: ChosenPath) -> DataFrame:
 
 def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
     """The members of nodes that span several components; `outsiders` are those outside the `largest`."""
-    members = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    members = members.drop("size").join(known, "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
     parts = members.groupBy("node", "component").count()
     nodes = parts.groupBy("node").agg(
+        F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max(F.struct("count", "component"))["component"].alias("largest"),
     )
     return lookup(members, nodes.where(F.col("outsiders") > 0), "node", salt="doc_id")
 
 
+def _thin_out(crowds: DataFrame, texts: DataFrame, known: DataFrame, join: ChosenPath) -> DataFrame:
+    """Leaves that hold every similar pair of the large nodes `crowds`, but few others.
+
+    Such a pair meets at a rare shingle. Where many documents meet at one, they are either compared there
+    or stay in their crowds, whichever takes fewer rows.
+    """
+    entries = checkpoint(_unsettled(prefix_entries(texts, join), known))
+    entries = with_possible_partners(entries, is_inside=F.col("component") == F.col("largest"))
+    is_large = F.col("outsiders") > join.leaf_size
+    rows = F.zeroifnull(F.sum(F.when(is_large, _piece_count("outsiders", join))))
+    meetings, met = measured_checkpoint(_unsettled(entries.select("node", "doc_id"), known), tiled=rows)
+    if not met["tiled"]:
+        return meetings
+    staying = crowds.select("node", "doc_id").join(meetings.where(is_large).select("doc_id").distinct(), "doc_id")
+    staying, stayed = measured_checkpoint(_unsettled(staying, known), tiled=rows)
+    return meetings if met["tiled"] <= stayed["tiled"] else meetings.where(~is_large).unionByName(staying)
+
+
 def _merge_leaves(leaves: DataFrame, join: ChosenPath) -> DataFrame:
     """Make one leaf of all those with the same largest component, if that means fewer rows in tiles.
 
@@ -202,12 +228,17 @@ def _confirm(candidates: DataFrame, sets: DataFrame, texts: DataFrame, join: Cho
     """Links, `left` and `right`, that span the truly similar documents of each list of candidates."""
     numbered = checkpoint(candidates.withColumn("group", F.monotonically_increasing_id()))
     members = numbered.select("group", F.explode("doc_ids").alias("doc_id"))
-    needed = join_side(sets.select("doc_id", "text_hash").join(members.select("doc_id").distinct(), "doc_id"))
-    needed_texts = texts.join(needed, ["doc_id", "text_hash"], "semi").select("doc_id", "text").distinct()
+    needed_texts = _texts_of(members, sets, texts)
     with_texts = lookup(members, needed_texts, "doc_id", salt="group", max_broadcast_bytes=_MAX_BROADCAST_TEXT_BYTES)
     return map_groups(with_texts, "group", ["doc_id"], partial(_link_similar, join), "left long, right long")
 
 
+def _texts_of(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of each document that is among the `members`."""
+    needed = join_side(sets.select("doc_id", "text_hash").join(members.select("doc_id").distinct(), "doc_id"))
+    return texts.join(needed, ["doc_id", "text_hash"], "semi").select("doc_id", "text").distinct()
+
+
 def _link_similar(join: ChosenPath, batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
     ids, links = batch["doc_id"].to_numpy(), []
     sets = (shingles for step in text_steps([batch]) for shingles in join.shingle_sets(step["text"]))

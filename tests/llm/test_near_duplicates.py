@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from embedmill.llm import near_duplicates, queries
 from embedmill.llm.chosen_path import ChosenPath, equal_token_counts, minwise_tokens
 from embedmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from embedmill.llm.prefix_filter import prefix_entries, with_possible_partners
 from embedmill.llm.texts import scramble
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, stored_texts, with_words_replaced
@@ -69,6 +72,43 @@ def test_large_groups_around_the_threshold_are_exact_without_all_pairs(spark, mo
     assert sum(checked) < 600 * 599 / 10
 
 
+def pages_of_one_template(count):
+    """Pages that are about 0.74 alike. A few have so little text of their own that they link, some only just."""
+    template = prose("template", 140)
+    sizes = [10 if n < 2 else 24 if n % 50 == 0 else 25 for n in range(count)]
+    pages = [" ".join([template, *(f"own{n}.{k}" for k in range(size))]) for n, size in enumerate(sizes)]
+    return [*pages, with_words_replaced(pages[7], [10, 60, 150])]
+
+
+def test_pages_of_one_template_are_exact_in_linear_work(spark, monkeypatch):
+    compare_tiles, rows_in_tiles = near_duplicates._compare_tiles, Counter()
+
+    def counting(tiles, *arguments, **options):
+        rows_in_tiles[count] += tiles.count()
+        return compare_tiles(tiles, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", counting)
+    for count in (1200, 300):
+        texts = pages_of_one_template(count)
+        found = rows_of(find_near_duplicates(documents(spark, texts), ChosenPath(leaf_size=8)))
+        assert {row[0] for row in found if not row[3]} == {1, *range(50, count, 50), count}
+    assert_same_rows(found, compare_all_pairs(dict(enumerate(texts)), 5))
+    assert rows_in_tiles[1200] < 4.4 * rows_in_tiles[300]
+
+
+def test_the_filters_leave_every_similar_pair_a_node(spark, either_join):
+    generator, join = random.Random(3), ChosenPath(shingle_words=1)
+    sets = [set(generator.sample(range(14), generator.randint(1, 12))) | {n % 90 + 20} for n in range(150)]
+    docs = documents(spark, [" ".join(map(str, its)) for its in sets]).select("doc_id", "text")
+    nodes = defaultdict(list)
+    for node, doc_id, *_ in rows_of(with_possible_partners(prefix_entries(docs, join), F.col("doc_id") < 40)):
+        nodes[node].append(doc_id)
+    met = {pair for members in nodes.values() for pair in combinations(sorted(members), 2)}
+    pairs = [(a, b) for a, b in combinations(range(150), 2) if b >= 40]
+    similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert similar and similar <= met and len(met) < len(pairs) / 4
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     first, second = prose(1, 50), prose(2, 50)
     docs = documents(spark, [first, first, first + " more", second, prose(3, 9), first], [1, 1, 2, 3, 3, None])
