@@ -36,8 +36,8 @@ def classify_quality(
     """
     rows = docs.select("doc_id", host, path, text_or_empty()).toDF("doc_id", "host", "path", "text")
     places = [F.col(name).cast("string") for name in ("host", "path")]
-    rows = rows.select(F.col("doc_id").cast("long"), *places, "text")
-    schema = "doc_id long, host string, path string, evidence double"
+    rows = rows.select("doc_id", *places, "text")
+    schema = f"{rows.drop('text').schema.toDDL()}, evidence double"
     scored = checkpoint(map_batches(rows, partial(_weigh, classifier), schema))
     scored = scored.withColumn("section", F.xxhash64(F.xxhash64("host"), "path"))
     own = _probability(F.col("evidence"))

@@ -73,6 +73,16 @@ def count_listed(keys: DataFrame, listed: DataFrame) -> DataFrame:
     return keys.groupBy(key).count().join(listed.hint("merge"), key)
 
 
+def without_rejected(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs`, with all their columns, but for those whose `doc_id` an operator returns.
+
+    The operator sees the `document_key` as the id, so rows that share an id, or lack one, are judged apart.
+    """
+    rejected = reject(docs.withColumn("doc_id", document_key(docs))).select("doc_id").distinct()
+    keys = join_side(rejected.toDF("key"), nested_bytes=3 * _FIELD_BYTES)
+    return docs.join(keys, document_key(docs) == keys["key"], "anti")
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is not in `rejected`."""
     ids = join_side(rejected.select("doc_id").distinct()).alias("rejected")

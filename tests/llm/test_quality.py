@@ -1,5 +1,6 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -28,6 +29,63 @@ def measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+class SpelledOutEvidence:
+    def evidence(self, texts):
+        return np.array([float(text or 0) for text in texts.to_pylist()])
+
+
+def prior_by_moments(families):
+    """The mean and strength of a beta prior, from families of groups of outcomes between 0 and 1."""
+    outcomes = [outcome for family in families for group in family for outcome in group]
+    mean, scatter, freedom, weight = (sum(outcomes) + 0.5) / (len(outcomes) + 1), 0, 0, 0
+    for family in families:
+        size = sum(map(len, family))
+        scatter += sum(len(group) * (np.mean(group) - sum(map(sum, family)) / size) ** 2 for group in family)
+        freedom, weight = freedom + len(family) - 1, weight + size - sum(len(group) ** 2 for group in family) / size
+    correlation = (scatter / mean / (1 - mean) - freedom) / (weight - freedom)
+    return mean, min(max(1 / correlation - 1, 2), 1000) if correlation > 0 else 1000
+
+
+def test_host_verdicts_equal_plain_shrinking(spark):
+    generator = random.Random(5)
+    rates = {f"host{n}": generator.betavariate(2, 2) for n in range(30)}
+    failed = {host: [generator.random() < p for _ in range(generator.randint(1, 25))] for host, p in rates.items()}
+    mean, strength = prior_by_moments([list(failed.values())])
+    shrunk = {host: (sum(its) + mean * strength) / (len(its) + strength) for host, its in failed.items()}
+    assert 2 < strength < 20 and 3 < sum(rate > 0.6 for rate in shrunk.values()) < 27
+    rows = [(host, fails) for host, its in failed.items() for fails in its]
+    texts = [prose(n, 10 if fails else 60) for n, (_, fails) in enumerate(rows)]
+    judged = apply_quality_rules(documents(spark, texts, source=[host for host, _ in rows]))
+    expected = [(n, shrunk[host], bool(shrunk[host] <= 0.6 and not fails)) for n, (host, fails) in enumerate(rows)]
+    assert_same_rows(judged.select("doc_id", "host_failure_rate", "kept"), expected)
+
+
+def test_posteriors_equal_a_plain_calculation(spark):
+    generator, rows, hosts = random.Random(6), [], defaultdict(lambda: defaultdict(list))
+    for host, level in zip([None, *"abcdefghijk"], np.linspace(-2, 3, 12)):
+        for path in generator.sample([None, "x", "y"], generator.randint(1, 3)):
+            centre = generator.gauss(level, 2)
+            rows += [(host, path, float(generator.gauss(centre, 3))) for _ in range(generator.randint(1, 30))]
+    for host, path, evidence in rows:
+        hosts[host][path].append(1 / (1 + math.exp(-evidence)))
+    mean, host_strength = prior_by_moments([[sum(paths.values(), []) for paths in hosts.values()]])
+    _, path_strength = prior_by_moments([list(paths.values()) for paths in hosts.values()])
+    assert 2 < host_strength < 1000 and 2 < path_strength < 1000
+
+    def posterior(host, path, evidence):
+        others = [share for name, shares in hosts[host].items() if name != path for share in shares]
+        centre = (sum(others) + mean * host_strength) / (len(others) + host_strength)
+        here, own = hosts[host][path], 1 / (1 + math.exp(-evidence))
+        prior = (sum(here) - own + centre * path_strength) / (len(here) - 1 + path_strength)
+        quality = prior * own / (prior * own + (1 - prior) * (1 - own))
+        return prior, quality, bool(quality >= 0.5)
+
+    sources, paths, evidence = zip(*rows)
+    docs = documents(spark, list(map(str, evidence)), source=sources, lang=paths)
+    found = classify_quality(docs, SpelledOutEvidence()).select("doc_id", "path_quality", "quality", "kept")
+    assert_same_rows(found, [(n, *posterior(*row)) for n, row in enumerate(rows)])
+
+
 def test_measures_equal_plain_counting(spark):
     generator = random.Random(2)
     texts = ["".join(generator.choices(["a ", "a ", "A\n", "b\n", " \n", "é|<", "\t"], k=n % 40)) for n in range(300)]
@@ -66,10 +124,6 @@ def test_the_prior_recovers_the_spread_of_rates(spark):
 
 
 def test_places_decide_doubtful_documents_only(spark, either_join):
-    class SpelledOutEvidence:
-        def evidence(self, texts):
-            return np.array([float(text or 0) for text in texts.to_pylist()])
-
     shares = {(f"host{n}", path): 0.9 for n in range(6) for path in "ab"}
     shares |= {("spam", "a"): 0.05, ("spam", "b"): 0.05, ("host0", "forum"): 0.05}
     rows = [(*place, 6 if n < 40 * share else -6) for place, share in shares.items() for n in range(40)]
