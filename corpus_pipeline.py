@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds the
-`labels` and `benchmark` tables. All stages but the last return the columns that they were given.
+`documents`, `labels` and `benchmark` tables. All stages but the last return the columns that they were
+given, whatever their names. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -17,37 +18,57 @@ from embedmill.llm.line_templates import drop_repeated_passages, drop_template_l
 from embedmill.llm.near_duplicates import drop_near_duplicates
 from embedmill.llm.quality_classifier import classify_quality
 from embedmill.llm.queries import read_table
-from embedmill.llm.shuffles import without_documents
+from embedmill.llm.remnants import find_remnants
+from embedmill.llm.shuffles import without_documents, without_rejected
 from embedmill.llm.text_classifier import train_text_classifier
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without usable labels, it rejects none."""
+    """Drop the documents that the quality classifier rejects. Without usable labels, it rejects none.
+
+    A null text is judged as an empty one, and a null source or language is a place of its own. Rows with
+    one id and text stay or go together; all others, with or without an id, are judged apart.
+    """
     classifier = train_text_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return without_documents(docs, classify_quality(docs, classifier).where(~F.col("kept")))
+    return without_rejected(docs, lambda rows: classify_quality(rows, classifier).where(~F.col("kept")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, and the documents that had nothing else. `n_chars` follows the text."""
+    """Remove boilerplate lines, and the documents that had nothing else. `n_chars` follows the text.
+
+    The smallest id keeps a repeated line, and a row without an id never does. Repeated rows count once and
+    all get the same result. Null and empty texts stay as they are.
+    """
     return _without_lines(docs, partial(drop_template_lines, passages=False))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies, then one copy of each passage that these share.
+    """Keep the smallest id of each group of exact and near copies, then one copy of each passage that these share.
 
-    Passages go last, as a near copy without them no longer resembles its original. Texts without words all stay.
+    Copies are also sought among the folder's uncut `documents`, unless no folder is given, so that what the
+    line stage left of them goes too. Passages go last, as a near copy without them no longer resembles its
+    original. Texts without words all stay. One row stays of those that share an id, and none without an id.
     """
-    return _without_lines(drop_near_duplicates(docs), drop_repeated_passages)
+    distinct = drop_near_duplicates(docs)
+    if sf_dir:
+        distinct = without_documents(distinct, find_remnants(distinct, read_table(spark, sf_dir)))
+    return _without_lines(distinct, drop_repeated_passages)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    checked = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_documents(docs, checked.where("contaminated"))
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return without_rejected(docs, lambda rows: find_contamination(rows, benchmark).where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids` and their number, with a digest of the bytes that they decode to."""
+    """Each document's `token_ids` and their number, with a digest of the bytes that they decode to.
+
+    Every row gives one, even if its id is null or repeated. A null or empty text has no tokens.
+    """
     encoded = encode_documents(docs, BytePairCodec.load(), round_trip=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
