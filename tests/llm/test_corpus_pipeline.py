@@ -3,7 +3,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_words_replaced
 from tests.llm.test_quality import junk
 
@@ -46,6 +46,37 @@ def test_shared_passages_go_and_near_copies_leave_no_fragments(spark):
     assert dict(rows_of(docs.select("doc_id", "text"))) == {0: original, 2: own}
 
 
+def test_many_near_copies_leave_one_whole_document_but_pages_that_share_only_boilerplate_stay(spark, tmp_path):
+    words, footer = "\n".join(prose(n, 40) for n in range(5)).split(" "), prose("footer", 400)
+    copies = [" ".join([*words[:place], "inserted", *words[place:]]) for place in range(5, 185, 9)]
+    pages = [f"{prose(f'own{n}', 20)}\n{footer}" for n in range(12)]
+    docs = documents(spark, copies + pages)
+    folder = write_tables(spark, tmp_path, docs, [])
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = stage(spark, docs, folder).checkpoint()
+    own_texts = {20 + n: page.partition("\n")[0] for n, page in enumerate(pages)}
+    assert dict(rows_of(docs.select("doc_id", "text"))) == own_texts | {0: copies[0], 20: pages[0]}
+
+
+def test_rows_that_share_an_id_or_lack_one_are_judged_apart(spark, tmp_path):
+    labelled = [(n, junk(n) if n % 2 else prose(n, 80)) for n in range(20)]
+    good, leaking = prose("good", 80), f"{prose('leak', 60)} {ITEM}"
+    odd = [(doc_id, text) for doc_id in (None, 99) for text in (good, good, leaking, junk("bad"))]
+    ids, texts = map(list, zip(*labelled, *odd))
+    docs = documents(spark, texts, ids).selectExpr("*", "1 AS key")
+    folder = write_tables(spark, tmp_path, docs, [(n, 1 - n % 2) for n in range(20)])
+    for stage in (corpus_pipeline.filter_quality, corpus_pipeline.decontaminate):
+        docs = stage(spark, docs, folder).checkpoint()
+    assert_same_rows(docs.select("doc_id", "text"), labelled[::2] + [(None, good), (99, good)] * 2)
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    long, other = prose(1, 150_000), prose(2, 150_000)
+    docs = documents(spark, [long, long + " more", f"{other} {ITEM}"])
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, []))
+    assert rows_of(result.select("doc_id", "decoded_sha256")) == [(0, hashlib.sha256(long.encode()).hexdigest())]
+
+
 @pytest.mark.parametrize(("texts", "ids"), [([], []), ([*ODD_TEXTS, "a b", "a b", "c"], [*range(6), 6, 6, None])])
 def test_empty_and_odd_tables(spark, tmp_path, texts, ids):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, texts, ids), []))
