@@ -12,6 +12,9 @@ _BLOCK_TAGS = HEADINGS | set(
     " form header hgroup legend li main menu nav ol p pre section summary table td tfoot th thead tr ul".split()
 )
 
+# Elements whose names tell what they hold, and not where on the page they are.
+CONTENT_TAGS = HEADINGS | {"blockquote", "caption", "dd", "dt", "figcaption", "pre", "table", "td", "th", "tr"}
+
 # Elements, and words in a class, id or role, that mark what surrounds an article. The first words mean
 # nothing else in a class. The others are also topics, as in `market-share` or `related-work`.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -38,8 +41,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 class Marking(IntEnum):
     """How surely an element is furniture.
 
-    A `HINT` is a telling word among others, and only ever supports other evidence. An `ANCHOR` is a section's
-    id that would be `NAMED` unless it repeats the section's heading. Only the `CERTAIN` counts within a sentence.
+    A `HINT` is a telling word among others, and only ever supports other evidence. An `ANCHOR` is an id
+    that would be `NAMED` unless it repeats its element's heading. Only the `CERTAIN` counts within a sentence.
     """
 
     NONE = 0
@@ -62,9 +65,10 @@ def describe(tag: str, attributes: str) -> tuple[str, int]:
     # Short numbers in a class, as in `col2`, tell a template's boxes apart. Long ones count its pages.
     words |= {word for name in classes for word in name if not re.search(r"^[0-9]+$|[0-9]{3}", word)}
     markings = [Marking.NAMED * (tag in FURNITURE_TAGS), *map(_marking, classes + roles)]
-    markings += [min(_marking(name), Marking.ANCHOR if tag == "section" else Marking.NAMED) for name in ids]
-    markings += [Marking.CERTAIN for name in classes if _stems(name) & _PLAIN_WORDS]
-    return ".".join([tag, *sorted(words)]), int(min(max(markings), Marking.HINT) if tag in HEADINGS else max(markings))
+    markings += [min(_marking(name), Marking.ANCHOR) for name in ids]
+    is_certain = any(_stems(name) & _PLAIN_WORDS for name in classes)
+    marking = Marking.CERTAIN if is_certain else Marking.NONE if tag in CONTENT_TAGS else max(markings)
+    return ".".join([tag, *sorted(words)]), int(marking)
 
 
 def bare_label(label: str) -> str:

@@ -2,9 +2,10 @@
 
 import re
 from collections.abc import Iterable
+from itertools import takewhile
 
 from embedmill.llm.html_blocks import Page
-from embedmill.llm.html_names import HEADINGS
+from embedmill.llm.html_names import CONTENT_TAGS, HEADINGS
 from embedmill.llm.regions import SECTION_HEADINGS, Region, read_regions
 from embedmill.llm.wrappers import Term
 
@@ -20,7 +21,7 @@ _LABEL_WORDS = 4
 
 _INSERT_TAGS = {"div", "section"}
 # What stands in these is part of a structure, even where every page has the same.
-_CELL_TAGS = HEADINGS | {"caption", "dd", "dt", "legend", "li", "pre", "summary", "td", "th"}
+_CELL_TAGS = CONTENT_TAGS | {"legend", "li", "summary"}
 # Captions with which a box says that it is no part of the article.
 _INSERT_CAPTION = re.compile(
     r"[\W\d]*+(?:ads?|advert(?:isement)?s?|sponsored(?: content| links)?|(?:reader |user )?comments?|replies"
@@ -45,13 +46,15 @@ def _narrow(region: Region) -> Region | None:
         return None
     parts, at = region.parts, region.parts.index(body)
     title = None if body.has_title else _find_title(parts[:at], body)
-    if body.has_landmark:
-        first, last = at, at
-    else:
-        first = at if body.has_title else at - _reach(reversed(parts[:at]), body)
-        last = at + _reach(parts[at + 1 :], body)
-    kept = parts[first if title is None else title : last + 1]
-    is_known = body.has_title or body.has_landmark
+    rivals = sum(part.weight for part in parts if part.has_landmark)
+    is_marked = body.has_landmark and (body.has_title or body.weight >= _DOMINANT_SHARE * rivals)
+    is_known = is_marked or body.has_title
+    first = title if title is not None else at if is_known else at - _reach(reversed(parts[:at]), body)
+    last = at if is_marked else at + _reach(parts[at + 1 :], body)
+    # A box that opens with the title and holds the article in several parts is the article's own.
+    if region.node.tag and not is_marked and first < last and parts[first].has_title and parts[first].term.place == 0:
+        last += len(list(takewhile(lambda part: not part.has_records, parts[last + 1 :])))
+    kept = parts[first : last + 1]
     if not is_known and title is None and sum(part.weight for part in kept) <= _DOMINANT_SHARE * region.weight:
         return None
     region.parts = kept
@@ -103,7 +106,7 @@ def _reach(neighbours: Iterable[Region], body: Region) -> int:
     """How many of the body's `neighbours` on one side lie within the article."""
     reach = 0
     for distance, part in enumerate(neighbours, 1):
-        if part.has_title or part.is_thread(SECTION_HEADINGS):
+        if part.has_title or part.is_thread(in_article=False):
             break
         if _continues(part, body):
             reach = distance
@@ -115,13 +118,16 @@ def _continues(part: Region, body: Region) -> bool:
     own, bodys = part.term.part, body.term.part
     if own.is_repeated and bodys.is_repeated and own.group == bodys.group and not body.has_title:
         return True
-    if part.block_chars < min(body.block_chars / 2, _PARAGRAPH_CHARS) or _is_caption(part.first_blocks[0]):
+    has_paragraphs = part.block_chars >= min(body.block_chars / 2, _PARAGRAPH_CHARS) or part.has_running_text
+    if not (has_paragraphs or 2 * part.chars >= body.chars) or not part.chars or _is_caption(part.first_blocks[0]):
         return False
-    if not part.is_box or part.node.tag == "section" or part.heading == "h2" or not body.has_running_text:
+    if part.has_records:
+        return part.chars > (1 + body.has_running_text) * body.chars and not part.first_blocks[0].is_constant
+    is_whole = body.has_running_text and (body.has_title or body.heading)
+    if not is_whole or not part.is_box or part.node.tag == "section" or part.heading == "h2":
         return True
     # An article that is whole without it does not go on in a box that other pages lack.
-    is_more = part.has_running_text or body.has_title and part.chars > 2 * body.chars
-    return is_more and not part.node.marking and own.is_optional <= bodys.is_optional
+    return part.has_running_text and not part.node.marking and own.is_optional <= bodys.is_optional
 
 
 def _drop_inserts(article: Region) -> None:
@@ -139,7 +145,7 @@ def _drop_inserts(article: Region) -> None:
             is_label = len(box.first_blocks) == 1 and not _is_sentence(box.first_blocks[0])
             return has_template and (is_hinted or not is_label)
         is_linked = is_hinted and box.first_blocks[-1].is_link and box.block_chars < _PARAGRAPH_CHARS / 2
-        return 2 * box.chars < chars and (is_linked or (is_last or is_hinted) and box.is_thread())
+        return 2 * box.chars < chars and (is_linked or (is_last or is_hinted) and box.is_thread(in_article=True))
 
     pending = [article]
     while pending:

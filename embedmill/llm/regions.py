@@ -14,6 +14,7 @@ SECTION_HEADINGS = {"h1", "h2", "h3"}
 
 _LANDMARKS = {"article", "main"}
 _PROSE_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
+_ITEM_TAGS = {"blockquote", "dd", "li"}
 _LINK_SHARE = 0.75
 # A slot holds stock texts if it has a new one for less than this share of the articles.
 _STOCK_NOVELTY = 1 / 3
@@ -31,7 +32,8 @@ class Region:
 
     `chars` is how much data the host's pages usually have in the slots that it fills, so a page with a very
     short article is read like the others. `weight` is that after discounts, and `block_chars` the usual
-    length in its slot of the longest blocks. Running text is a repeated group of varying paragraphs.
+    length in its slot of the longest blocks. Running text is a repeated group of varying paragraphs. The
+    `core` is what is left of it without headings and boxes that only wrap one another.
     """
 
     node: Node
@@ -40,6 +42,7 @@ class Region:
     outer_tag: str
     parts: list["Region"] = field(default_factory=list)
     first_blocks: list["Region"] = field(default_factory=list)
+    core: list["Region"] = field(default_factory=list)
     is_furniture: bool = False
     is_constant: bool = False
     is_link: bool = False
@@ -67,32 +70,45 @@ class Region:
                 yield region
             pending += reversed(region.parts)
 
-    def is_thread(self, titles: set[str] = HEADINGS) -> bool:
+    @property
+    def has_records(self) -> bool:
+        """Whether it consists of repeated boxes of blocks, as comments and teasers do."""
+        return any(part.begins_turn and part.node.tag in ("div", "li") and _holds_elements(part) for part in self.core)
+
+    def is_thread(self, in_article: bool) -> bool:
         """Whether, below any heading, it is a repeated group whose every turn is a byline and a longer text.
 
-        A heading with one of the `titles` is no byline.
+        Within an article, list items and minor headings are its own structure, and begin no comment.
         """
-        turns = []
-        for part in self.parts:
-            if part.begins_turn and (part.node.tag == "div" or part.node.tag in HEADINGS):
+        turns, openers = [], {"div"} if in_article else {"div", "li", *HEADINGS}
+        for part in self.core:
+            if part.begins_turn and part.node.tag in openers:
                 turns.append([])
             if turns:
                 turns[-1] += part.first_blocks
             elif part.node.tag not in HEADINGS:
                 return False
+        titles = HEADINGS if in_article else SECTION_HEADINGS
         return bool(turns) and all(len(turn) > 1 and _is_signed(*turn[:2], titles) for turn in turns)
 
 
 def _is_signed(byline: Region, text: Region, titles: set[str]) -> bool:
-    is_short = len(byline.node.text) <= _MAX_BYLINE_CHARS < text.block_chars
-    return is_short and byline.term is not text.term and byline.outer_tag not in titles
+    is_short = len(byline.node.text) <= _MAX_BYLINE_CHARS and byline.block_chars < text.block_chars
+    is_name = byline.term.slot.page_chars > 0 and not byline.node.text.endswith("?")
+    return is_short and is_name and byline.term is not text.term and byline.outer_tag not in titles
+
+
+def _holds_elements(region: Region) -> bool:
+    return any(part.node.tag != TEXT for part in region.parts)
 
 
 def read_regions(page: Page, terms: dict[int, Term]) -> Region:
     """The whole page, less the furniture that says what it is."""
     regions, landmarks = [], []
     for place, (node, matched) in enumerate(zip(page, match(page, terms))):
-        regions.append(region := Region(node, *matched, page[node.parent].tag))
+        outer = page[node.parent]
+        is_in_item = outer.tag == "p" and page[outer.parent].tag in _ITEM_TAGS
+        regions.append(region := Region(node, *matched, page[outer.parent].tag if is_in_item else outer.tag))
         landmark = landmarks[node.parent] if place else None
         landmarks.append(node.tag if node.tag in _LANDMARKS else landmark)
         region.is_furniture = _is_furniture(page, place, landmark)
@@ -116,8 +132,9 @@ def _is_furniture(page: Page, place: int, landmark: str | None) -> bool:
     if node.marking < Marking.ANCHOR:
         return node.tag == landmark == "article"
     tag, *words = node.label.split(".")
-    if node.marking == Marking.ANCHOR and page[place + 1].tag in HEADINGS:
-        return FURNITURE_WORDS.intersection(words).isdisjoint(re.findall(r"\w+", page[place + 2].text.lower()))
+    heading = page[place + 2].text if node.marking == Marking.ANCHOR and page[place + 1].tag in HEADINGS else ""
+    if FURNITURE_WORDS.intersection(words, re.findall(r"\w+", heading.lower())):
+        return False
     is_header = (FURNITURE_TAGS | FURNITURE_WORDS).intersection([tag, *words]) == {"header"}
     return not (is_header and (landmark or ARTICLE_WORDS.intersection(words)))
 
@@ -161,10 +178,12 @@ def _summarize(region: Region) -> None:
         is_paragraph = part.node.tag in ("p", TEXT) and part.term.part.is_repeated and part.chars > 0
         region.has_running_text |= part.has_running_text or is_paragraph
     region.first_blocks = [block for part in region.parts[:2] for block in part.first_blocks][:2]
+    inner = [part for part in region.parts if part.node.tag not in HEADINGS]
+    region.core = inner[0].core if len(inner) == 1 and not inner[0].term.part.is_repeated else region.parts
     region.varies = any(part.varies for part in region.parts)
     region.has_title |= tag == "h1" and region.varies
     if region.is_box and not (region.has_title or region.has_landmark):
-        if own.is_repeated and any(part.node.tag != TEXT for part in region.parts):
+        if own.is_repeated and _holds_elements(region):
             region.weight = min(region.weight, _RECORD_DISCOUNT * region.chars)
         elif own.is_optional:
             region.weight = min(region.weight, _OPTIONAL_DISCOUNT * region.chars)

@@ -81,7 +81,8 @@ def test_a_common_phrase_removes_nothing_and_a_rare_one_does(spark):
     common, rare = "on the other hand", "name three moons"
     texts = [f"{prose(n, 20)} {common} {prose(-n, 5)}" for n in range(30)]
     texts += [f"{prose(1, 20)} one of the {prose(2, 5)}\nYes.", f"Now {rare}.", *[f"Please {rare}!"] * 20]
-    found = find_contamination(documents(spark, texts), benchmark(spark, *enumerate([common, rare, "Yes", "one of the"])))
+    items = benchmark(spark, *enumerate([common, rare, "Yes", "one of the"]))
+    found = find_contamination(documents(spark, texts), items)
     assert_same_rows(found.select("doc_id", "contaminated"), [(n, rare in text) for n, text in enumerate(texts)])
 
 

@@ -39,6 +39,17 @@ SKETCHES = {
     "table": f"<div><h2>{{4}}</h2>{BODY}<table><tr><th>[Name]<th>[Size]<tr><td>{{1}}<td>{{2}}</table></div>",
     "heading outside": f"<div class=a>{{-6}}</div><h2>{{5}}</h2><div class=b>{BODY}</div>",
     "site name": f"<div><h1>Our site</h1></div><article><h2>{{5}}</h2>{BODY}</article>",
+    "short paragraphs": "<div><h1>{5}</h1><p>{60}</p></div><div><p>{9}</p><p>{9}</p></div><div>{-8}</div>",
+    "paragraph boxes": f"<div><h1>{{5}}</h1><p>{{30}}</p></div><div>{'<div class=k><p>{30}</p></div>' * 3}</div>",
+    "conclusion": f"<div><h1>{{5}}</h1><p>{{4}}</p></div><div class=b>{BODY * 2}</div><div class=c><p>{{30}}</div>",
+    "closing table": f"<div><div><h1>{{5}}</h1><p>{{9}}</div><div>{BODY}</div><div><table><td>{{1}}</table></div></div>",
+    "named cells": f"<article><h1>{{5}}</h1>{BODY}<table><tr class=header><th>[Share]<tr><td class=share>{{1}}</table>",
+    "shared quote": "<article><h1>{5}</h1><p>{40}<blockquote><p>[To be, or not to be.]</blockquote><p>{40}</article>",
+    "questions": f"<article><h1>{{5}}</h1>{BODY * 2}<div>{'<div><b>[Why?]</b><p>{20}</p></div>' * 2}</div></article>",
+    "several posts": f"<main>{'<article><h2>{4}</h2><p>{40}</p></article>' * 3}</main>",
+    "listed thread": f"<div><h1>{{5}}</h1>{BODY}</div><div><h2>Talk</h2><ol>{'<li><b>{-2}</b><p>{-50}' * 5}</ol></div>",
+    "unsigned thread": f"<div><h1>{{5}}</h1>{BODY}</div><section><h2>Talk</h2>{'<div><p>{-40}</div>' * 2}</section>",
+    "side text": f"<div><div><h1>{{5}}</h1>{BODY}</div><div><p>{{-40}}</p></div></div>",
     "long thread": f"<div><h1>{{5}}</h1>{BODY}</div><div class=z>{'<div><h4>{-2}</h4><p>{-50}</p></div>' * 5}</div>",
 }
 
