@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from itertools import takewhile
 
 from embedmill.llm.html_blocks import Page
-from embedmill.llm.html_names import CONTENT_TAGS, HEADINGS
+from embedmill.llm.html_names import CONTENT_TAGS, HEADINGS, Marking
 from embedmill.llm.regions import SECTION_HEADINGS, Region, read_regions
 from embedmill.llm.wrappers import Term
 
@@ -88,18 +88,20 @@ def _is_header(part: Region) -> bool:
 
 
 def _find_title(before: list[Region], body: Region) -> int | None:
-    """The place of the part with the body's title: the last `h1`, or else the nearest varying heading.
+    """The place of the part with the body's title: the last varying `h1`, or else a heading that leads up to it.
 
-    A box with nothing but an `h1` may name the site. A body that has a heading only takes it if it varies.
+    A box with nothing but an `h1` may name the site. A marked body with a heading only takes it on evidence.
     """
-    titles = [place for place, part in enumerate(before) if part.has_title]
-    if not titles and not body.heading and before and before[-1].heading in SECTION_HEADINGS:
-        titles = [len(before) - 1] * before[-1].first_blocks[0].varies
-    if not titles:
-        return None
-    box = before[titles[-1]]
-    may_name_site = box.is_box and len(box.first_blocks) == 1 and not box.first_blocks[0].term.slot.is_shared
-    return None if may_name_site and body.has_landmark and body.heading else titles[-1]
+    for place, part in reversed(list(enumerate(before))):
+        if part.has_title:
+            may_name_site = part.is_box and len(part.first_blocks) == 1 and not part.first_blocks[0].term.slot.is_shared
+            return None if may_name_site and body.has_landmark and body.heading else place
+    n_loose = len(list(takewhile(lambda part: not part.is_box, reversed(before))))
+    for place in range(len(before) - n_loose, len(before)):
+        if before[place].node.tag in HEADINGS - {"h1"}:
+            return place
+    opens_with_title = before and before[-1].heading in SECTION_HEADINGS and before[-1].first_blocks[0].varies
+    return len(before) - 1 if opens_with_title and not body.heading else None
 
 
 def _reach(neighbours: Iterable[Region], body: Region) -> int:
@@ -115,8 +117,8 @@ def _reach(neighbours: Iterable[Region], body: Region) -> int:
 
 def _continues(part: Region, body: Region) -> bool:
     """Whether the wrapper repeats a part together with the body, or has more of the same data in it."""
-    own, bodys = part.term.part, body.term.part
-    if own.is_repeated and bodys.is_repeated and own.group == bodys.group and not body.has_title:
+    own, other = part.term.part, body.term.part
+    if own.is_repeated and other.is_repeated and own.group == other.group and not body.has_title:
         return True
     has_paragraphs = part.block_chars >= min(body.block_chars / 2, _PARAGRAPH_CHARS) or part.has_running_text
     if not (has_paragraphs or 2 * part.chars >= body.chars) or not part.chars or _is_caption(part.first_blocks[0]):
@@ -127,7 +129,7 @@ def _continues(part: Region, body: Region) -> bool:
     if not is_whole or not part.is_box or part.node.tag == "section" or part.heading == "h2":
         return True
     # An article that is whole without it does not go on in a box that other pages lack.
-    return part.has_running_text and not part.node.marking and own.is_optional <= bodys.is_optional
+    return part.has_running_text and not part.node.marking and own.is_optional <= other.is_optional
 
 
 def _drop_inserts(article: Region) -> None:
@@ -136,7 +138,7 @@ def _drop_inserts(article: Region) -> None:
     chars, has_template = sum(block.chars for block in blocks), _has_template(blocks)
 
     def is_insert(box: Region, is_last: bool) -> bool:
-        is_hinted = box.node.marking and box.node.tag not in HEADINGS
+        is_hinted = box.node.marking > Marking.NONE
         if box.has_title or box.node.tag not in _INSERT_TAGS and not is_hinted:
             return False
         if _is_caption(box.first_blocks[0]):

@@ -119,8 +119,10 @@ def read_regions(page: Page, terms: dict[int, Term]) -> Region:
     for region in inner_first:
         _summarize(region)
     page_weight = regions[0].weight
+    titles = [region.first_blocks[0] for region in inner_first if region.node.tag == "h1" and region.has_title]
+    is_title_known = len(titles) == 1 and titles[0].term.slot.is_shared
     for region in inner_first:
-        region.is_furniture = region.is_furniture and not _is_frame(region, page_weight)
+        region.is_furniture = region.is_furniture and not _is_frame(region, page_weight, is_title_known)
         region.parts = [part for part in region.parts if part.first_blocks and not part.is_furniture]
         _summarize(region)
     return regions[0]
@@ -139,8 +141,13 @@ def _is_furniture(page: Page, place: int, landmark: str | None) -> bool:
     return not (is_header and (landmark or ARTICLE_WORDS.intersection(words)))
 
 
-def _is_frame(region: Region, page_weight: float) -> bool:
-    """Whether something that is named like furniture encloses the article, as a form around a page does."""
+def _is_frame(region: Region, page_weight: float, is_title_known: bool) -> bool:
+    """Whether something that is named like furniture encloses the article, as a form around a page does.
+
+    A header is the article's if it holds the one title that is seen to differ among the host's pages.
+    """
+    if is_title_known and region.has_title and "header" in region.node.label.split("."):
+        return True
     is_page_form = region.node.tag == "form" and any(part.is_furniture or part.has_landmark for part in region.parts)
     return (region.has_title or is_page_form) and 2 * region.weight > page_weight
 

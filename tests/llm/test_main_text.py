@@ -37,12 +37,12 @@ SKETCHES = {
     "recipe": "<div><h1>{3}</h1><h2>[Ingredients]</h2><ul><li>{2}<li>[Salt]</ul><h2>[Method]</h2><ol><li>{20}"
     "<li>[Serve it hot.]</ol></div>",
     "table": f"<div><h2>{{4}}</h2>{BODY}<table><tr><th>[Name]<th>[Size]<tr><td>{{1}}<td>{{2}}</table></div>",
-    "heading outside": f"<div class=a>{{-6}}</div><h2>{{5}}</h2><div class=b>{BODY}</div>",
+    "heading outside": f"<div class=a>{{-6}}</div><h2>{{5}}</h2><h3>[Abstract]</h3><div class=b>{BODY}</div>",
     "site name": f"<div><h1>Our site</h1></div><article><h2>{{5}}</h2>{BODY}</article>",
     "short paragraphs": "<div><h1>{5}</h1><p>{60}</p></div><div><p>{9}</p><p>{9}</p></div><div>{-8}</div>",
     "paragraph boxes": f"<div><h1>{{5}}</h1><p>{{30}}</p></div><div>{'<div class=k><p>{30}</p></div>' * 3}</div>",
     "conclusion": f"<div><h1>{{5}}</h1><p>{{4}}</p></div><div class=b>{BODY * 2}</div><div class=c><p>{{30}}</div>",
-    "closing table": f"<div><div><h1>{{5}}</h1><p>{{9}}</div><div>{BODY}</div><div><table><td>{{1}}</table></div></div>",
+    "closing table": f"<div><div><h1>{{5}}</h1><p>{{9}}</div><div>{BODY}</div><div><table><td>{{1}}</table>",
     "named cells": f"<article><h1>{{5}}</h1>{BODY}<table><tr class=header><th>[Share]<tr><td class=share>{{1}}</table>",
     "shared quote": "<article><h1>{5}</h1><p>{40}<blockquote><p>[To be, or not to be.]</blockquote><p>{40}</article>",
     "questions": f"<article><h1>{{5}}</h1>{BODY * 2}<div>{'<div><b>[Why?]</b><p>{20}</p></div>' * 2}</div></article>",
@@ -110,6 +110,10 @@ def test_revisions_keep_the_paragraphs_that_they_share(title, n_shared):
         assert_articles([sketch] * n_pages)
 
 
+def test_a_header_whose_title_differs_from_page_to_page_is_the_articles():
+    assert_articles([f"<header>{MENU}<h1>{{5}}</h1><p>{{12}}</p></header><main>{BODY}</main>{FOOTER}"] * 2)
+
+
 def test_copies_of_a_page_keep_a_box_that_only_they_have():
     special = drawn(f"<article><h1>{{5}}</h1>{BODY}<div class=k>{{12}}</div></article>", "special")
     markups, articles = zip(*[special] * 5, *(drawn(f"<article><h1>{{5}}</h1>{BODY}</article>", n) for n in range(5)))
