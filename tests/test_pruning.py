@@ -4,7 +4,6 @@ from datetime import datetime
 import pytest
 
 from embedmill import cluster
-from embedmill.plans import pruning
 from embedmill.plans.pruning import copy_without, prune_stale_records
 from embedmill.sources import shards
 from embedmill.sources.quarantine import read_quarantine
