@@ -184,7 +184,7 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
 
 def _words(text: str) -> Column:
     """Tokens without case and punctuation, which tell their place in a sentence. One of signs alone stays whole."""
-    return F.split(F.regexp_replace(F.regexp_replace(F.lower(text), _SIGNS_IN_A_WORD, ""), r"[\t-\r]", " "), " ")
+    return F.split(F.regexp_replace(F.lower(text), _SIGNS_IN_A_WORD, ""), r"\s")
 
 
 def _mask_numbers(tokens: Column) -> Column:

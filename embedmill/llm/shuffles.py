@@ -11,6 +11,7 @@ from embedmill.cluster import checkpoint, measured_checkpoint, text_bytes
 from embedmill.tasks import Batches, map_batches
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_FILTER_VALUES = 20_000
 ROWS_PER_SALT = 100_000
 
 _MAX_SALTED_KEYS = 100_000
@@ -65,11 +66,11 @@ def lookup(
 def count_listed(keys: DataFrame, listed: DataFrame) -> DataFrame:
     """How often each of the `listed` values occurs among the `keys`; both have the same single column.
 
-    If the list is small, no other value is counted or shuffled. Otherwise all are counted before the join.
+    A short list becomes a filter, so no other value is counted or shuffled. Otherwise all are counted first.
     """
-    [key], (listed, size) = keys.columns, _stored(listed, 0)
-    if size <= MAX_BROADCAST_BYTES:
-        return keys.join(F.broadcast(listed), key, "semi").groupBy(key).count()
+    [key], values = keys.columns, [value for (value,) in listed.take(MAX_FILTER_VALUES + 1)]
+    if len(values) <= MAX_FILTER_VALUES:
+        return keys.where(F.col(key).isin(values)).groupBy(key).count()
     return keys.groupBy(key).count().join(listed.hint("merge"), key)
 
 

@@ -13,4 +13,5 @@ def either_join(request, monkeypatch):
     """Run a test as it would run on small tables, and as on tables that are too large to broadcast."""
     if request.param == "salted":
         monkeypatch.setattr(shuffles, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(shuffles, "MAX_FILTER_VALUES", 0)
         monkeypatch.setattr(shuffles, "ROWS_PER_SALT", 5)
