@@ -9,6 +9,7 @@ A long line needs less evidence: it is a copied passage once a few texts have it
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from embedmill.llm.shuffles import count_listed, document_key, join_side, lookup
 from embedmill.llm.template_families import WILDCARD, FamilyRule, assign_leaders
 
 _KEY_BYTES = 32
-_LETTER, _SIGN = r"[\p{L}\p{M}\p{N}]", r"[^a-z\s\p{L}\p{M}\p{N}]"
-_SIGNS_IN_A_WORD = rf"{_SIGN}(?:(?<={_LETTER}{_SIGN}){_SIGN}*+|(?<!{_SIGN}{_SIGN}){_SIGN}*+(?={_LETTER}))"
+_RARE_SPACES = "\t\v\f\r"
+_TOKEN_WITH_A_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     places, templates = _mine(docs, index, tree)
     copied = lookup(_lines(docs, tree), _passages(index, tree), "wording", salt="document")
     copied = copied.join(_occurrences(places, templates, "template_id"), ["document", "line_no"], "anti")
-    passages = copied.groupBy(F.array_join("tokens", " ").alias("template"), "first_doc_id")
+    passages = copied.groupBy(F.col("line").alias("template"), "first_doc_id")
     passages = passages.agg(F.count_distinct("document").alias("n_documents"))
     return templates.select("template", "n_documents", "first_doc_id").unionByName(passages)
 
@@ -135,30 +136,34 @@ def _mine(docs: DataFrame, index: DataFrame, tree: TemplateTree) -> tuple[DataFr
     return places, _beyond_chance(templates, docs, index, tree)
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+def _with_spaces_for(characters: str) -> Column:
+    return reduce(lambda text, character: F.replace(text, F.lit(character), F.lit(" ")), characters, F.col("text"))
 
 
 def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `line` with one space between its tokens, which can then be counted without being taken apart."""
+    line = F.col("line")
+    squeezed = F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     lines = (
-        docs.select(document_key(docs).alias("document"), F.split("text", "\n").alias("lines"))
+        docs.select(document_key(docs).alias("document"), F.split(_with_spaces_for(_RARE_SPACES), "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("line_no", "line"))
-        .select("document", "line_no", _tokens("line").alias("tokens"))
+        .withColumn("line", squeezed)
+        .withColumn("n_tokens", F.when(line != "", spaces + 1).otherwise(0))
     )
-    leaf = F.xxhash64(F.size("tokens"), _mask_numbers(F.slice("tokens", 1, tree.leading_tokens)))
-    return lines.withColumns({"leaf": leaf, "wording": F.xxhash64("tokens")})
+    leaf = F.xxhash64("n_tokens", _mask_numbers(F.substring_index(line, " ", tree.leading_tokens)))
+    return lines.withColumns({"leaf": leaf, "wording": F.xxhash64(line)})
 
 
 def _index_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that are not blank, with `n_tokens` in place of their text."""
-    index = checkpoint(_lines(docs, tree).withColumn("n_tokens", F.size("tokens")).drop("tokens"))
-    return index.where(F.col("n_tokens") > 0)
+    """The lines that are not blank, without their text."""
+    return checkpoint(_lines(docs, tree).drop("line")).where(F.col("n_tokens") > 0)
 
 
 def _lines_in_busy_leaves(docs: DataFrame, index: DataFrame, tree: TemplateTree) -> DataFrame:
     """Lines with their numbers `masked`. A leaf of few lines cannot hold a recurring template."""
     busy = index.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    masked = F.array_join(_mask_numbers(F.col("tokens")), " ").alias("masked")
+    masked = _mask_numbers(F.col("line")).alias("masked")
     lines = lookup(_lines(docs, tree), busy, "leaf", salt="document").select("document", "line_no", "leaf", masked)
     return lines.withColumn("shape", F.xxhash64("masked"))
 
@@ -170,9 +175,10 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
     templates, found = measured_checkpoint(templates, short=F.count_if(is_short))
     if not found["short"]:
         return templates
-    fields = templates.where(is_short).withColumn("word", F.explode(_words("template")))
-    constants = fields.where(F.col("word") != WILDCARD).withColumn("word", F.xxhash64("word"))
-    words = docs.select(F.explode_outer(_words("text")).alias("word")).select(F.xxhash64("word").alias("word"))
+    fields = templates.where(is_short).withColumn("token", F.explode(F.split("template", " ")))
+    constants = fields.where(F.col("token") != WILDCARD).select("*", _word("token"))
+    tokens = F.explode_outer(F.split(_with_spaces_for(_RARE_SPACES + "\n"), " "))
+    words = docs.select(tokens.alias("token")).select(_word("token"))
     counted = constants.join(count_listed(words, constants.select("word").distinct()).hint("merge"), "word")
     all_tokens = index.agg(F.sum("n_tokens")).first()[0]
     chances = counted.groupBy(templates.columns).agg(F.product(F.col("count") / all_tokens).alias("chance"))
@@ -182,13 +188,16 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
     return templates.where(~is_short).union(short)
 
 
-def _words(text: str) -> Column:
-    """Tokens without case and punctuation, which tell their place in a sentence. One of signs alone stays whole."""
-    return F.split(F.regexp_replace(F.lower(text), _SIGNS_IN_A_WORD, ""), r"\s")
+def _word(token: str) -> Column:
+    """A hash that ignores case and punctuation, as these tell a token's place in its sentence."""
+    letters = F.regexp_replace(F.lower(token), r"[^a-z\p{L}\p{M}\p{N}]+", "")
+    # Unlike `nullif`, an array does not compute the letters twice.
+    word = F.when(F.col(token).rlike("[^a-z]"), F.get(F.array_remove(F.array(letters), ""), 0))
+    return F.xxhash64(F.coalesce(word, token)).alias("word")
 
 
-def _mask_numbers(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
+def _mask_numbers(line: Column) -> Column:
+    return F.regexp_replace(line, _TOKEN_WITH_A_DIGIT, WILDCARD)
 
 
 def _generalize(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

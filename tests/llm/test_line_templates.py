@@ -92,6 +92,12 @@ def test_join_rows_grow_with_the_edited_copies_and_not_with_their_square(spark,
     assert joined[8000] <= 4 * joined[2000] and joined[8000] < 3 * len(texts)
 
 
+def test_any_white_space_separates_tokens(spark):
+    gaps = [" ", "   ", "\t", " \x0b", "\x0c\r"]
+    texts = [gap.join(["", "Seen", f"x{n}y", "times", "today", ""][n % 2 :]) for gap in gaps for n in range(2)]
+    assert_same_rows(recurring_templates(documents(spark, texts)), [("Seen <*> times today", 10, 0)])
+
+
 def test_variable_fields_are_generalized(spark):
     assert_same_rows(
         recurring_templates(documents(spark, [page(n) for n in range(40)])),
