@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import checkpoint
-from embedmill.llm.shuffles import lookup
+from embedmill.llm.shuffles import condensed, lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,9 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In the result, `right` is the smallest id of a component, and each of its other ids is the `left`
     of exactly one row. The number of steps is logarithmic even for a long chain.
     """
-    edges = checkpoint(_downward(links))
+    edges = condensed(_downward(links))
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = condensed(_small_star(condensed(_large_star(edges))))
     return edges
 
 

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedmill.arrays import to_matrix, unpack_lists
-from embedmill.cluster import checkpoint, measured_checkpoint
 from embedmill.llm.chosen_path import TOKENS, ChosenPath, equal_token_counts, heaviest_forest, minwise_tokens
 from embedmill.llm.components import connected_components
 from embedmill.llm.prefix_filter import prefix_entries, with_possible_partners
-from embedmill.llm.shuffles import join_side, lookup, map_groups, without_documents
+from embedmill.llm.shuffles import condensed, join_side, lookup, map_groups, measured_condensed, without_documents
 from embedmill.llm.texts import scramble, stretches, text_or_empty, text_steps
 from embedmill.tasks import Batches, map_batches, short_batches
 
@@ -85,7 +84,7 @@ def _sketch(texts: DataFrame, join: ChosenPath) -> DataFrame:
 
 
 def _least_rows(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    return checkpoint(rows.groupBy(key).agg(F.min(F.struct(columns)).alias("least")).select(key, "least.*"))
+    return condensed(rows.groupBy(key).agg(F.min(F.struct(columns)).alias("least")).select(key, "least.*"))
 
 
 def _link(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
@@ -93,7 +92,7 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     roots = F.lit(scramble(np.arange(join.trees)).view(np.int64).tolist()).alias("nodes")
     members = _shared_children(sets.select("doc_id", "tokens", roots), join)
     # Most documents share no node with another one, and take no further part.
-    sets = checkpoint(sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id"))
+    sets = condensed(sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id"))
     pieces = members.select(F.xxhash64("node", _piece("size", join)).alias("tile"), "doc_id")
     pieces = pieces.withColumn("component", F.col("doc_id"))
     forests = _compare_tiles(pieces, sets, join, only_forest=True)
@@ -102,7 +101,7 @@ def _link(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
 
     leaves, is_leaf = [], F.col("outsiders") <= join.leaf_size
     for depth in count(join.levels, join.levels):
-        members, found = measured_checkpoint(_unsettled(members, known), branching=F.count_if(~is_leaf))
+        members, found = measured_condensed(_unsettled(members, known), branching=F.count_if(~is_leaf))
         leaves.append(members.where(is_leaf))
         if not found["branching"]:
             break
@@ -129,7 +128,7 @@ def _shared_children(parents: DataFrame, join: ChosenPath) -> DataFrame:
 
     children = map_batches(parents, descend, "node long, doc_id long")
     shared = children.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return checkpoint(lookup(children, shared, "node", salt="doc_id"))
+    return condensed(lookup(children, shared, "node", salt="doc_id"))
 
 
 def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -151,15 +150,15 @@ def _thin_out(crowds: DataFrame, texts: DataFrame, known: DataFrame, join: Chose
     Such a pair meets at a rare shingle. Where many documents meet at one, they are either compared there
     or stay in their crowds, whichever takes fewer rows.
     """
-    entries = checkpoint(_unsettled(prefix_entries(texts, join), known))
+    entries = condensed(_unsettled(prefix_entries(texts, join), known))
     entries = with_possible_partners(entries, is_inside=F.col("component") == F.col("largest"))
     is_large = F.col("outsiders") > join.leaf_size
     rows = F.zeroifnull(F.sum(F.when(is_large, _piece_count("outsiders", join))))
-    meetings, met = measured_checkpoint(_unsettled(entries.select("node", "doc_id"), known), tiled=rows)
+    meetings, met = measured_condensed(_unsettled(entries.select("node", "doc_id"), known), tiled=rows)
     if not met["tiled"]:
         return meetings
     staying = crowds.select("node", "doc_id").join(meetings.where(is_large).select("doc_id").distinct(), "doc_id")
-    staying, stayed = measured_checkpoint(_unsettled(staying, known), tiled=rows)
+    staying, stayed = measured_condensed(_unsettled(staying, known), tiled=rows)
     return meetings if met["tiled"] <= stayed["tiled"] else meetings.where(~is_large).unionByName(staying)
 
 
@@ -226,7 +225,7 @@ def _compare_tiles(tiles: DataFrame, sets: DataFrame, join: ChosenPath, only_for
 
 def _confirm(candidates: DataFrame, sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     """Links, `left` and `right`, that span the truly similar documents of each list of candidates."""
-    numbered = checkpoint(candidates.withColumn("group", F.monotonically_increasing_id()))
+    numbered = condensed(candidates.withColumn("group", F.monotonically_increasing_id()))
     members = numbered.select("group", F.explode("doc_ids").alias("doc_id"))
     needed_texts = _texts_of(members, sets, texts)
     with_texts = lookup(members, needed_texts, "doc_id", salt="group", max_broadcast_bytes=_MAX_BROADCAST_TEXT_BYTES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from embedmill.cluster import checkpoint
 from embedmill.llm.chosen_path import ChosenPath
-from embedmill.llm.shuffles import lookup
+from embedmill.llm.shuffles import condensed, lookup
 from embedmill.llm.texts import text_steps
 from embedmill.tasks import Batches, map_batches
 
@@ -39,7 +39,7 @@ def prefix_entries(texts: DataFrame, join: ChosenPath) -> DataFrame:
     length = F.greatest(F.col("n_shared") - F.ceil(size * percent / 100) + 1, F.lit(0)).cast("int")
     entries = ordered.select("*", F.posexplode(F.slice("nodes", 1, length)).alias("place", "node"))
     room = F.floor((F.col("n_shared") - F.col("place")) * (100 + percent) / percent) - size
-    return checkpoint(entries.select("node", "doc_id", "n_shingles", room.alias("room")))
+    return condensed(entries.select("node", "doc_id", "n_shingles", room.alias("room")))
 
 
 def with_possible_partners(entries: DataFrame, is_inside: Column) -> DataFrame:

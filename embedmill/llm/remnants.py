@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import checkpoint
 from embedmill.llm.chosen_path import ChosenPath
 from embedmill.llm.near_duplicates import find_near_duplicates
-from embedmill.llm.shuffles import join_side, lookup
+from embedmill.llm.shuffles import condensed, join_side, lookup
 from embedmill.llm.texts import text_or_empty
 from embedmill.tasks import Batches, map_batches
 
@@ -28,9 +27,9 @@ def find_remnants(docs: DataFrame, originals: DataFrame, join: ChosenPath = Chos
     without a `doc_id` or an original.
     """
     groups = find_near_duplicates(originals, join).select("doc_id", "component_id")
-    present = checkpoint(groups.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
+    present = condensed(groups.join(docs.select("doc_id").hint("merge"), "doc_id", "semi"))
     firsts = present.groupBy("component_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
-    firsts = checkpoint(firsts.where(F.col("size") > 1))
+    firsts = condensed(firsts.where(F.col("size") > 1))
     later = lookup(present, firsts, "component_id", salt="doc_id").where(F.col("doc_id") != F.col("first_id"))
     rests = docs.select("doc_id", text_or_empty()).join(join_side(later.select("doc_id", "first_id")), "doc_id")
     wholes = originals.select("doc_id", text_or_empty()).toDF("first_id", "whole")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import checkpoint, measured_checkpoint, text_bytes
+from embedmill.cluster import measured_checkpoint, text_bytes
 from embedmill.tasks import Batches, map_batches
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -17,6 +17,8 @@ ROWS_PER_SALT = 100_000
 _MAX_SALTED_KEYS = 100_000
 _ROW_BYTES = 40
 _FIELD_BYTES = 8
+_MIN_TASK_ROWS = 20_000
+_MIN_TASK_BYTES = 2 << 20
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -24,6 +26,17 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def condensed(rows: DataFrame) -> DataFrame:
+    """A checkpoint of short rows that is read by no more tasks than their number is worth."""
+    return measured_condensed(rows)[0]
+
+
+def measured_condensed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`condensed` with the figures of `measured_checkpoint`."""
+    rows, found = measured_checkpoint(rows, **aggregates)
+    return rows.coalesce(1 + found["count"] // _MIN_TASK_ROWS), found
+
+
 def join_side(table: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
     """Store and measure a table, and mark it for a broadcast if it is small, else for a shuffle.
 
@@ -51,7 +64,7 @@ def lookup(
     if size <= min(max_broadcast_bytes, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(table), on, how)
     parts = rows.groupBy(F.col(on).alias("_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
-    frequent = checkpoint(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_SALTED_KEYS))
+    frequent = condensed(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_SALTED_KEYS))
     part_count = F.coalesce("_parts", F.lit(1))
 
     def in_parts(side: DataFrame, part: Column) -> DataFrame:
@@ -123,5 +136,5 @@ def map_groups(
 def _stored(table: DataFrame, nested_bytes: Column | int) -> tuple[DataFrame, int]:
     fixed_bytes = _ROW_BYTES + _FIELD_BYTES * len(table.columns)
     row_bytes = text_bytes(table, *table.columns) + nested_bytes + fixed_bytes
-    table, measured = measured_checkpoint(table, size=F.sum(row_bytes))
-    return table, measured["size"] or 0
+    table, found = measured_checkpoint(table, size=F.zeroifnull(F.sum(row_bytes)))
+    return table.coalesce(1 + found["size"] // _MIN_TASK_BYTES), found["size"]
