@@ -21,6 +21,8 @@ from embedmill.llm.template_families import WILDCARD, FamilyRule, assign_leaders
 _KEY_BYTES = 32
 _RARE_SPACES = "\t\v\f\r"
 _TOKEN_WITH_A_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+# Neither a space, a letter nor a digit. The first class spares most characters a look at the Unicode tables.
+_PUNCTUATION = r"[[^ a-z]&&[^\p{L}\p{M}\p{N}]]"
 
 
 @dataclass(frozen=True)
@@ -175,10 +177,11 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
     templates, found = measured_checkpoint(templates, short=F.count_if(is_short))
     if not found["short"]:
         return templates
-    fields = templates.where(is_short).withColumn("token", F.explode(F.split("template", " ")))
-    constants = fields.where(F.col("token") != WILDCARD).select("*", _word("token"))
-    tokens = F.explode_outer(F.split(_with_spaces_for(_RARE_SPACES + "\n"), " "))
-    words = docs.select(tokens.alias("token")).select(_word("token"))
+    word = F.xxhash64("token").alias("word")
+    fields = templates.where(is_short).withColumn("token", F.explode(_words("template")))
+    constants = fields.where(~F.col("token").isin("", WILDCARD)).select("*", word)
+    spaced = docs.select(_with_spaces_for(_RARE_SPACES + "\n").alias("text"))
+    words = spaced.select(F.explode_outer(_words("text")).alias("token")).select(word)
     counted = constants.join(count_listed(words, constants.select("word").distinct()).hint("merge"), "word")
     all_tokens = index.agg(F.sum("n_tokens")).first()[0]
     chances = counted.groupBy(templates.columns).agg(F.product(F.col("count") / all_tokens).alias("chance"))
@@ -188,12 +191,14 @@ def _beyond_chance(templates: DataFrame, docs: DataFrame, index: DataFrame, tree
     return templates.where(~is_short).union(short)
 
 
-def _word(token: str) -> Column:
-    """A hash that ignores case and punctuation, as these tell a token's place in its sentence."""
-    letters = F.regexp_replace(F.lower(token), r"[^a-z\p{L}\p{M}\p{N}]+", "")
-    # Unlike `nullif`, an array does not compute the letters twice.
-    word = F.when(F.col(token).rlike("[^a-z]"), F.get(F.array_remove(F.array(letters), ""), 0))
-    return F.xxhash64(F.coalesce(word, token)).alias("word")
+def _words(spaced: str) -> Column:
+    """A text's tokens without case and punctuation, as these tell a token's place in its sentence.
+
+    A token of punctuation alone stays as it is. The array has no order and may hold empty strings.
+    """
+    words = F.split(F.regexp_replace(F.lower(spaced), _PUNCTUATION, ""), " ")
+    marks = F.regexp_extract_all(F.concat(F.lit(" "), spaced), F.lit(f" ({_PUNCTUATION}++)(?![^ ])"))
+    return F.concat(words, marks)
 
 
 def _mask_numbers(line: Column) -> Column:

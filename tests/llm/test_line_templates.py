@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 import xxhash
 
 from embedmill.llm import queries, template_families
@@ -131,6 +132,23 @@ def test_short_lines_go_unless_their_words_are_common_enough_to_explain_them(spa
     assert_same_rows(result, list(enumerate([texts[0], *bodies[1:]])))
 
 
+@pytest.mark.parametrize(
+    "line, filler, is_explained",
+    [
+        ("Über!", "«ÜBER»", True),
+        ("ΟΔΟΣ.", "(οδος)", True),
+        ("Don't", "dont🙂🙂", True),
+        ("-🙂-", "-🙂-", True),
+        ("-----", "-----x", False),
+        ("-----", "x-----", False),
+        ("-----", "---", False),
+    ],
+)
+def test_words_ignore_case_and_punctuation_but_lone_marks_must_be_equal(spark, line, filler, is_explained):
+    texts = [f"{line}\n{prose(n, 30).replace(' ', f' {filler} ')}" for n in range(12)]
+    assert rows_of(recurring_templates(documents(spark, texts))) == ([] if is_explained else [(line, 12, 0)])
+
+
 def test_rare_variants_join_the_template_that_they_resemble(spark, either_join):
     # Both notices lie in one leaf, and every variant differs from its notice in another place.
     common, rarer = (f"Please note {prose(seed, 18)}" for seed in ("common", "rarer"))
