@@ -9,16 +9,16 @@ import math
 import posixpath
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from embedmill import storage
-from embedmill.cluster import checkpoint, measured_checkpoint, of_unknown_size, temporary_settings
+from embedmill.cluster import checkpoint, measured_checkpoint, of_unknown_size
 from embedmill.formats import framing
 from embedmill.sources.files import present_files
+from embedmill.sources.listing import Listing
 from embedmill.sources.runs import SUFFIX
 from embedmill.tasks import Batches, map_batches
 
@@ -26,7 +26,6 @@ _TASK_BYTES = 128 << 20
 _MIN_SPLIT_BYTES = 8 << 20
 _OPEN_COST_BYTES = 128 << 10
 
-_FILES = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64()})
 _TOTALS = pa.schema(
     {
         "file_name": pa.string(),
@@ -49,13 +48,10 @@ def shards_in_folder(
     default that is a file with more than half of one core's share of the bytes.
     """
     uri = storage.qualified(folder)
-    found = [file for file in storage.list_files(uri) if file.base_name.endswith(suffix)]
+    found = Listing.of(spark, uri, suffix)
     parent = posixpath.dirname(uri) if storage.is_file(uri) else uri
-    files = pa.table([[file.base_name for file in found], [file.size for file in found]], schema=_FILES)
-    sizes = files["n_bytes"].to_numpy()
-    tasks = _task_count(spark, len(sizes), int(sizes.sum()))
-    dealt = _file_table(spark, files, tasks)
-    return _as_shards(dealt, parent, tasks, int(sizes.sum()), int(sizes.max(initial=0)), split_bytes)
+    tasks = _task_count(spark, found.n_files, found.total_bytes)
+    return _as_shards(found.dealt(spark, tasks), parent, tasks, found.total_bytes, found.largest, split_bytes)
 
 
 def shards_named(names: DataFrame, folder: str) -> tuple[DataFrame, int]:
@@ -126,16 +122,6 @@ def _task_count(spark: SparkSession, n_files: int, total_bytes: int) -> int:
     return cores * max(1, math.ceil(cost / (cores * _TASK_BYTES)))
 
 
-def _file_table(spark: SparkSession, files: pa.Table, tasks: int) -> DataFrame:
-    """`file_name` and `n_bytes`, dealt out by size into partitions that are a task's worth each."""
-    by_size = np.argsort(files["n_bytes"].to_numpy(), kind="stable")
-    table = pa.concat_tables(files.take(by_size[task::tasks]) for task in range(tasks))
-    # Spark knows the size of a local relation. It would take the records read through such a list to
-    # be just as small, and broadcast them in a join.
-    with temporary_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
-        return spark.createDataFrame(table)
-
-
 def _whole(files: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return files.withColumns({"start": zero, "stop": F.col("n_bytes"), "first_record": zero})

@@ -57,6 +57,35 @@ def list_files(uri: str) -> list[fs.FileInfo]:
     return sorted((entry for entry in entries if entry.is_file), key=lambda entry: entry.path)
 
 
+def scan_files(uri: str, suffix: str = "") -> Iterator[tuple[str, int]]:
+    """Name and size of those of `list_files` that end in `suffix`, in any order, without holding them all."""
+    filesystem, path = locate(uri)
+    if not is_file(uri):
+        if isinstance(filesystem, fs.LocalFileSystem):
+            return _scan_local(path, suffix)
+        if SparkContext._active_spark_context is not None:
+            return scan_through_hadoop(uri, suffix)
+    return ((file.base_name, file.size) for file in list_files(uri) if file.base_name.endswith(suffix))
+
+
+def scan_through_hadoop(uri: str, suffix: str) -> Iterator[tuple[str, int]]:
+    """`scan_files` by the session's connector, which unlike Arrow's fetches a remote folder page by page."""
+    context = SparkContext._active_spark_context
+    folder = context._jvm.org.apache.hadoop.fs.Path(uri)
+    entries = folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatusIterator(folder)
+    while entries.hasNext():
+        entry = entries.next()
+        if (name := entry.getPath().getName()).endswith(suffix) and entry.isFile():
+            yield name, entry.getLen()
+
+
+def _scan_local(path: str, suffix: str) -> Iterator[tuple[str, int]]:
+    with os.scandir(path) as entries:
+        for entry in entries:
+            if entry.name.endswith(suffix) and entry.is_file():
+                yield entry.name, entry.stat().st_size
+
+
 def content_digest(*uris: str) -> str:
     """A SHA-256 of the bytes of some files, or of all files below some folders, wherever they lie."""
     digest = hashlib.sha256()

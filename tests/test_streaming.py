@@ -87,6 +87,7 @@ def test_each_line_is_written_once_across_restarts(spark, tmp_path, feed, config
         stream_text_to_tfrecords(spark, feed, output, config, quarantine).awaitTermination()
         # From here on, listing a folder would fail.
         monkeypatch.setattr(storage, "list_files", None)
+        monkeypatch.setattr(storage, "scan_files", None)
         if number == 1:
             forget_last_commit()
             max(output.glob("*.tfrecord")).unlink()
