@@ -8,8 +8,9 @@ from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoin
 from embedmill.formats.framing import FRAMING_BYTES
 from embedmill.operators.joins import rows_digest
 from embedmill.operators.sharding import deal_into_shards
+from embedmill.sources.many_runs import begin_runs
 from embedmill.sources.quarantine import quarantine
-from embedmill.sources.runs import Run, run_stamp_of, shard_name
+from embedmill.sources.runs import run_stamp_of, shard_name
 from embedmill.sources.shards import shards_in_folder, shards_named, verify_shards
 from embedmill.sources.tfrecord_reader import scan_records
 from embedmill.sources.tfrecord_writer import FILE_COL, RECORD_COLS, PlannedFiles
@@ -46,10 +47,8 @@ def compact_tfrecords(
         shards=F.zeroifnull(F.sum("num_shards")),
         stamps=F.zeroifnull(F.sum(F.octet_length("run_stamp"))),
     )
-    is_new = True
-    for run in runs.toLocalIterator():
-        target = Run(destination, run.run_stamp, records_per_shard)
-        is_new &= target.begin(spark, run.num_shards, {"input": run.digest})
+    plans = runs.select("run_stamp", "num_shards", F.col("digest").alias("input"))
+    is_new = begin_runs(plans, totals["count"], destination, records_per_shard)
 
     sizes = broadcast_if_small(runs.select("run_stamp", "num_shards"), totals["count"], totals["stamps"])
     intact = scanned.where(F.col("fault").isNull()).withColumn("run_stamp", run_stamp_of("file_name"))

@@ -36,6 +36,13 @@ class ChangedRunError(ValueError):
         self.changed = changed
 
 
+class TakenStampError(ValueError):
+    """Another program has written shards under a run's name."""
+
+    def __init__(self, run: "Run"):
+        super().__init__(f"{run.folder} already holds run {run.name}. Use a new run stamp.")
+
+
 @dataclass(frozen=True)
 class Run:
     """Where one run's shards go, how they are named and how large they are."""
@@ -68,20 +75,24 @@ class Run:
 
         A run that has any shard is only ever continued with the facts that it began with.
         """
-        facts = {"num_shards": num_shards, "records_per_shard": self.records_per_shard, **facts}
-        if (recorded := read_manifest(self._manifest)) is None:
-            if self.name in _runs_without_manifest(self.folder, remember=True):
-                raise ValueError(f"{self.folder} already holds run {self.name}. Use a new run stamp.")
+        facts = self.manifest(num_shards, facts)
+        if (recorded := read_manifest(self.manifest_uri)) is None:
+            if self.name in runs_without_manifest(self.folder, remember=True):
+                raise TakenStampError(self)
         elif not (changed := differences(recorded, facts)):
             return False
         elif self.has_shards(spark):
             raise ChangedRunError(self, changed)
-        write_manifest(self._manifest, facts)
+        write_manifest(self.manifest_uri, facts)
         return True
 
+    def manifest(self, num_shards: int, facts: dict) -> dict:
+        """All that a restart must agree with: the `facts`, and how the records are divided."""
+        return {"num_shards": num_shards, "records_per_shard": self.records_per_shard, **facts}
+
     def planned_shards(self) -> int | None:
         """The number of shards that the run has when it is complete; None if it has no manifest."""
-        return (read_manifest(self._manifest) or {}).get("num_shards")
+        return (read_manifest(self.manifest_uri) or {}).get("num_shards")
 
     def has_shards(self, spark: SparkSession) -> bool:
         """Whether any of the planned shards has been published."""
@@ -97,14 +108,14 @@ class Run:
         return shard_ids.select(self.file_name(F.col("id"), num_shards).alias("file_name"))
 
     @property
-    def _manifest(self) -> str:
+    def manifest_uri(self) -> str:
         return f"{self.folder}/{MANIFESTS}/{self.name}.json"
 
 
 def new_run_stamp(folder: str) -> str:
     """The current UTC time, or the next second that no run in the folder has used."""
     uri, moment = storage.qualified(folder), datetime.now(UTC)
-    others = _runs_without_manifest(uri)
+    others = runs_without_manifest(uri)
     while True:
         stamp = moment.strftime(STAMP_FORMAT)
         if stamp not in others and Run(uri, stamp).planned_shards() is None:
@@ -112,13 +123,13 @@ def new_run_stamp(folder: str) -> str:
         moment += timedelta(seconds=1)
 
 
-def _runs_without_manifest(folder: str, remember: bool = False) -> set[str]:
+def runs_without_manifest(folder: str, remember: bool = False) -> set[str]:
     """The runs that other programs left in a folder, which is listed until that is remembered."""
     path = f"{folder}/{MANIFESTS}/_found.json"
     if found := read_manifest(path):
         return set(found["runs"])
-    files = storage.list_files(folder) if storage.exists(folder) else []
-    matches = (re.fullmatch(f"(.*){_NAME}", file.base_name) for file in files)
+    files = storage.scan_files(folder, SUFFIX) if storage.exists(folder) else []
+    matches = (re.fullmatch(f"(.*){_NAME}", name) for name, _ in files)
     names = {Run(folder, match[4], prefix=match[1]).name for match in matches if match}
     if remember:
         write_manifest(path, {"runs": sorted(names)})
