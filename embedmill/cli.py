@@ -27,7 +27,7 @@ from embedmill.plans.recovery import recover_embeddings
 from embedmill.plans.training_set import reembed_tfrecords, table_to_tfrecords, text_to_tfrecords
 from embedmill.reports.cost import estimate_run_size
 from embedmill.reports.lines import FAULTY_CLASSES, validate_files
-from embedmill.reports.shards import audit_runs
+from embedmill.reports.shards import SOUND_STATUSES, audit_runs, audit_shards
 from embedmill.sources.runs import Run
 from embedmill.sources.shards import shards_in_folder
 from embedmill.sources.text import read_numbered_lines
@@ -145,9 +145,14 @@ def estimate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Verify every run in a folder. The exit status is 1 if there is none, or a shard is missing or bad."""
-    runs = checkpoint(audit_runs(shards_in_folder(spark, options.input)))
-    _report(runs.orderBy("is_sound", "run_stamp"), options)
-    return 0 if runs.agg(F.bool_and("is_sound")).first()[0] else 1
+    shards = shards_in_folder(spark, options.input)
+    if options.per_shard:
+        findings = audit_shards(shards).withColumn("is_sound", F.col("status").isin(SOUND_STATUSES))
+    else:
+        findings = audit_runs(shards)
+    findings = checkpoint(findings)
+    _report(findings.orderBy("is_sound", "run_stamp", *["shard_id"] * options.per_shard), options)
+    return 0 if findings.agg(F.bool_and("is_sound")).first()[0] else 1
 
 
 def _report(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -225,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
         search: [_search_options, _tokenizer_options, _encoder_options, _report_options],
         validate: [_validation_options, _report_options],
         estimate: [_layout_options, _tokenizer_options],
-        audit: [_report_options],
+        audit: [_audit_options, _report_options],
     }
     for action, groups in option_groups.items():
         command = commands.add_parser(
@@ -263,6 +268,10 @@ def _pruning_options(add) -> None:
     add("--dry-run", action="store_true", help="report what would go, and change nothing")
 
 
+def _audit_options(add) -> None:
+    add("--per-shard", action="store_true", help="report every shard's status instead of lists per run")
+
+
 def _recovery_options(add) -> None:
     add("--table", required=True, help="new folder for the embeddings")
     add("--width", type=int, default=768, help="length of the vectors to recover")

@@ -10,6 +10,7 @@ from embedmill.sources.shards import verify_shards
 from embedmill.sources.tfrecord_reader import good_examples, scan_examples, scan_feature_shapes
 
 MAX_MISSING_SHARDS = 10_000_000
+SOUND_STATUSES = ["ok", "empty"]
 
 _RUN = ["prefix", "run_stamp", "num_shards"]
 _INDEXES_PER_BLOCK = 4096
@@ -22,6 +23,29 @@ def audit_runs(shards: DataFrame) -> DataFrame:
     blocks, so only the faulty ones of a large run are ever gathered. A run that lacks more than
     `MAX_MISSING_SHARDS`, as a stray file name can claim, is an error.
     """
+    runs = _audit_blocks(shards).groupBy(_RUN).agg(
+        F.sum(F.array_size("_present")).alias("n_files"),
+        F.sort_array(F.flatten(F.collect_list("_missing"))).alias("missing_shards"),
+        F.sort_array(F.flatten(F.collect_list("_damaged.shard_id"))).alias("damaged_shards"),
+        F.sum("n_empty").alias("n_empty"),
+        F.sum("n_records").alias("n_records"),
+    )
+    n_faulty = F.array_size("missing_shards") + F.array_size("damaged_shards")
+    return runs.withColumn("is_sound", n_faulty == 0)
+
+
+def audit_shards(shards: DataFrame) -> DataFrame:
+    """One row for every shard that a run should have, with its `shard_id` and its `status`.
+
+    That is `missing`, or as in `verify_shards`. Unlike `audit_runs`, this gathers nothing per run, so it
+    suits runs with millions of damaged shards. The same names are ignored or refused.
+    """
+    missing = F.transform("_missing", lambda index: F.struct(index.alias("shard_id"), F.lit("missing").alias("status")))
+    return _audit_blocks(shards).select(*_RUN, F.inline(F.concat("_present", missing)))
+
+
+def _audit_blocks(shards: DataFrame) -> DataFrame:
+    """The present, damaged and missing shards in each block of a run's indexes."""
     name_parts = parse_shard_name(F.col("file_name"))
     named = shards.where(name_parts["shard_id"] < name_parts["num_shards"])
     last_index, block = F.col("num_shards") - 1, F.col("_block")
@@ -42,23 +66,14 @@ def audit_runs(shards: DataFrame) -> DataFrame:
         .unionByName(expected, allowMissingColumns=True)
         .groupBy(*_RUN, block)
         .agg(
-            F.collect_list(shard_id).alias("_present"),
-            F.collect_list(F.when(~status.isin("ok", "empty"), shard_id)).alias("_damaged"),
+            F.collect_list(F.when(shard_id.isNotNull(), F.struct(shard_id, status))).alias("_present"),
             F.count_if(status == "empty").alias("n_empty"),
             F.sum("n_records").alias("n_records"),
         )
     )
     indexes = F.sequence(block, F.least(block + _INDEXES_PER_BLOCK - 1, last_index))
-    missing = F.array_except(indexes, "_present")
-    runs = blocks.groupBy(_RUN).agg(
-        F.sum(F.array_size("_present")).alias("n_files"),
-        F.sort_array(F.flatten(F.collect_list(missing))).alias("missing_shards"),
-        F.sort_array(F.flatten(F.collect_list("_damaged"))).alias("damaged_shards"),
-        F.sum("n_empty").alias("n_empty"),
-        F.sum("n_records").alias("n_records"),
-    )
-    n_faulty = F.array_size("missing_shards") + F.array_size("damaged_shards")
-    return runs.withColumn("is_sound", n_faulty == 0)
+    damaged = F.filter("_present", lambda shard: ~shard["status"].isin(SOUND_STATUSES))
+    return blocks.withColumns({"_damaged": damaged, "_missing": F.array_except(indexes, "_present.shard_id")})
 
 
 def profile_features(shards: DataFrame) -> DataFrame:

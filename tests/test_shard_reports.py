@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from embedmill.queries import records
 from embedmill.reports.drift import run_drift
-from embedmill.reports.shards import audit_runs, reconcile
+from embedmill.reports.shards import audit_runs, audit_shards, reconcile
 from embedmill.sources.shards import shards_in_table
 from tests.brute_force import decode, example, record, training_rows, walk
 from tests.compare import assert_same_rows, rows_of
@@ -54,6 +54,17 @@ def test_audit(spark, data_dir, walked):
     assert_same_rows(records.audit_shard_runs(spark, data_dir), expected)
 
 
+def test_audit_per_shard(spark, files, walked):
+    statuses = {}
+    for name, (_, status) in walked.items():
+        match = re.fullmatch(r"(.*)-(\d{5})-of-(\d{5})(\d{6}-\d{6})\.tfrecord", name)
+        if match and match[2] < match[3]:
+            statuses[match[1], match[4], int(match[3]), int(match[2])] = status
+    planned = [(*run, index) for run in {shard[:3] for shard in statuses} for index in range(run[2])]
+    expected = [(*shard, statuses.get(shard, "missing")) for shard in planned]
+    assert_same_rows(audit_shards(as_shards(spark, files)), expected)
+
+
 def test_audit_of_a_large_run_among_stray_files(spark):
     # The damage and the stray names are made up for the test.
     files = {
