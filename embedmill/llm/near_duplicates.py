@@ -127,8 +127,12 @@ def _shared_children(parents: DataFrame, join: ChosenPath) -> DataFrame:
             yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)})
 
     children = map_batches(parents, descend, "node long, doc_id long")
-    shared = children.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return condensed(lookup(children, shared, "node", salt="doc_id"))
+    size, ends = F.col("size"), F.array(F.min("doc_id"), F.max("doc_id")).alias("ends")
+    shared = condensed(children.groupBy("node").agg(F.count("*").alias("size"), ends).where(size > 1))
+    # Most shared nodes hold just their two ends. Only the others are looked up, which a broadcast can do far longer.
+    pairs = shared.where(size == 2).select("node", F.explode("ends").alias("doc_id"), "size")
+    larger = lookup(children, shared.where(size > 2).drop("ends"), "node", salt="doc_id")
+    return condensed(larger.unionByName(pairs))
 
 
 def _unsettled(members: DataFrame, known: DataFrame) -> DataFrame:

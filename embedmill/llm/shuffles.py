@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedmill.cluster import measured_checkpoint, text_bytes
+from embedmill.cluster import measured_checkpoint, of_unknown_size, text_bytes
 from embedmill.tasks import Batches, map_batches
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,14 +27,18 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def condensed(rows: DataFrame) -> DataFrame:
-    """A checkpoint of short rows that is read by no more tasks than their number is worth."""
+    """A checkpoint of short rows that is read by no more tasks than their number is worth.
+
+    It drops the size estimate that a plain checkpoint inherits. A join multiplies the estimates of its sides, so
+    their digits would double with each step of a loop, until Spark spends all its time on that arithmetic.
+    """
     return measured_condensed(rows)[0]
 
 
 def measured_condensed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`condensed` with the figures of `measured_checkpoint`."""
     rows, found = measured_checkpoint(rows, **aggregates)
-    return rows.coalesce(1 + found["count"] // _MIN_TASK_ROWS), found
+    return of_unknown_size(rows).coalesce(1 + found["count"] // _MIN_TASK_ROWS), found
 
 
 def join_side(table: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -96,6 +97,29 @@ def test_pages_of_one_template_are_exact_in_linear_work(spark, monkeypatch):
     assert rows_in_tiles[1200] < 4.4 * rows_in_tiles[300]
 
 
+def test_size_estimates_stay_short_when_nodes_branch_and_links_form_chains(spark):
+    chain = [" ".join(prose(2, 200).split()[start : start + 100]) for start in range(0, 50, 10)]
+    texts = pages_of_one_template(60) + chain
+    found = find_near_duplicates(documents(spark, texts), ChosenPath(leaf_size=8, max_depth=4))
+    assert_same_rows(found, compare_all_pairs(dict(enumerate(texts)), 5))
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert max(map(int, re.findall(r"E\+(\d+)", estimate)), default=0) < 100
+
+
+def test_nodes_of_two_documents_are_not_looked_up(spark, monkeypatch):
+    lookup, sizes = near_duplicates.lookup, set()
+
+    def recording(rows, table, *arguments, **options):
+        if table.columns == ["node", "size"]:
+            sizes.update(size for _, size in rows_of(table))
+        return lookup(rows, table, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "lookup", recording)
+    texts = [f"{prose(n % 10, 100)} end{n}" for n in range(21)]
+    assert_same_rows(find_near_duplicates(documents(spark, texts)), compare_all_pairs(dict(enumerate(texts)), 5))
+    assert sizes == {3}
+
+
 def test_the_filters_leave_every_similar_pair_a_node(spark, either_join):
     generator, join = random.Random(3), ChosenPath(shingle_words=1)
     sets = [set(generator.sample(range(14), generator.randint(1, 12))) | {n % 90 + 20} for n in range(150)]
