@@ -6,33 +6,66 @@ All functions give *hits*: for a row's `id`, lists of other `ids` and of its `co
 import numpy as np
 import pyarrow as pa
 
-from embedmill.arrays import from_matrix, list_offsets, steps, struct_of, to_matrix
+from embedmill.arrays import from_matrix, list_offsets, normalized, steps, struct_of, to_matrix
+from embedmill.learning.routes import ROUNDING, SCORES_PER_STEP, Routes
 from embedmill.tasks import Batches
 
 HIT_LISTS = "ids array<long>, cosines array<double>"
 HITS = f"id long, {HIT_LISTS}"
+ROUTE = "floor float, horizon float, home int, visited array<int>"
 
-_SCORES_PER_STEP = 1 << 19
+_VISITING_COMPONENTS = 1 << 20
 
 
-def search_cell(visitors: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
-    """Each visitor's `count` closest residents, chosen in single precision and scored in double."""
-    stored, count = _directions(residents["vector"], width), min(count, len(residents))
-    visitors = visitors if count else visitors[:0]
-    rough = stored.astype(np.float32).T
-    best, cosines = np.empty((len(visitors), count), np.intp), np.empty((len(visitors), count))
-    for step in steps(len(visitors), max(1, _SCORES_PER_STEP // max(len(stored), count * width, 1))):
-        visiting = _directions(visitors["vector"][step], width)
-        best[step] = np.argpartition(visiting.astype(np.float32) @ rough, -count, axis=1)[:, -count:]
-        cosines[step] = np.vecdot(visiting[:, None], stored[best[step]])
-    ids = residents["id"].to_numpy()[best]
-    return pa.table({"id": visitors["id"], "ids": from_matrix(ids), "cosines": from_matrix(cosines)})
+def plan_visits(residents: pa.Table, width: int, count: int, routes: Routes) -> pa.Table:
+    """Add the `ROUTE` to rows of one block. No hit below its `floor` can be among a row's best `count`."""
+    points = normalized(to_matrix(residents["vector"], width))
+    others = points[np.unique(residents["id"].to_numpy(), return_index=True)[1]]
+    floors = np.full(len(points), -2, np.float32)
+    if len(others) >= count:
+        for step in steps(len(points), max(1, SCORES_PER_STEP // len(others))):
+            floors[step] = np.partition(points[step] @ others.T, -count, axis=1)[:, -count] - ROUNDING
+    homes = routes.regions[residents["block"].to_numpy()]
+    visited, horizons = routes.follow(points, homes[0])
+    route = {"floor": floors, "horizon": horizons, "home": homes, "visited": from_matrix(visited)}
+    return pa.table(dict(zip(residents.column_names, residents.columns)) | route)
+
+
+def search_cell(visitors: pa.Table, residents: pa.Table, width: int, count: int, centres: np.ndarray) -> pa.Table:
+    """Up to `count` closest residents above each visitor's `floor`, chosen in single precision and scored in double.
+
+    A visitor looks into its own block, the nearest one here, and all whose centres are within its `horizon`.
+    """
+    residents = residents.sort_by([("block", "ascending"), ("id", "ascending")])
+    ids, stored = residents["id"].to_numpy(), residents["vector"]
+    blocks, starts = np.unique(residents["block"].to_numpy(), return_index=True)
+    rough = np.split(normalized(to_matrix(stored, width)), starts[1:])
+    hits = [_as_hits(ids, starts[:0], ids[:0], np.empty(0))]
+    for step in steps(len(visitors) if len(residents) else 0, max(1, _VISITING_COMPONENTS // width)):
+        some = visitors[step]
+        visiting, floors = _directions(some["vector"], width), some["floor"].to_numpy()
+        roughly, found = visiting.astype(np.float32), []
+        closeness = centres[blocks] @ roughly.T
+        is_wanted = closeness >= np.minimum(some["horizon"].to_numpy() - ROUNDING, closeness.max(axis=0))
+        is_wanted |= blocks[:, None] == some["block"].to_numpy()
+        for start, block, looking in zip(starts, rough, map(np.flatnonzero, is_wanted)):
+            for part in steps(len(looking), max(1, SCORES_PER_STEP // len(block))):
+                rows, others, scores = _above(roughly[looking[part]] @ block.T, floors[looking[part]], count)
+                found.append((looking[part][rows], others + start, scores))
+            if sum(len(rows) for rows, _, _ in found) > 2 * count * len(some):
+                found = [_highest(found, count)]
+        rows, others, _ = _highest(found, count)
+        cosines = np.empty(len(rows))
+        for part in steps(len(rows), max(1, SCORES_PER_STEP // width)):
+            cosines[part] = np.vecdot(visiting[rows[part]], _directions(stored.take(others[part]), width))
+        hits.append(_as_hits(some["id"].to_numpy(), rows, ids[others], cosines))
+    return pa.Table.from_batches(hits)
 
 
 def introduce(circles: pa.ListArray, width: int) -> Batches:
     """Compare the rows of each list with each other, and give the hits that beat a row's `floor`."""
     longest = max(1, np.diff(list_offsets(circles)).max(initial=0))
-    for step in steps(len(circles), max(1, _SCORES_PER_STEP // (longest * width))):
+    for step in steps(len(circles), max(1, SCORES_PER_STEP // (longest * width))):
         members, offsets = circles[step].flatten(), list_offsets(circles[step])
         ids, floors = members.field("id").to_numpy(), members.field("floor").to_numpy()
         points, found = _directions(members.field("vector"), width), []
@@ -43,9 +76,7 @@ def introduce(circles: pa.ListArray, width: int) -> Batches:
             rows, others = np.nonzero(scores > floors[start:end, None])
             found.append((rows + start, others + start, np.vecdot(circle[rows], circle[others])))
         rows, others, cosines = map(np.concatenate, zip(*found))
-        gaining, bounds = np.unique(rows, return_index=True)
-        lists = [pa.ListArray.from_arrays(np.append(bounds, len(rows)), items) for items in (ids[others], cosines)]
-        yield pa.record_batch([pa.array(ids[gaining]), *lists], ["id", "ids", "cosines"])
+        yield _as_hits(ids, rows, ids[others], cosines)
 
 
 def best_hits(id_lists: pa.ListArray, cosine_lists: pa.ListArray, count: int) -> pa.StructArray:
@@ -63,6 +94,34 @@ def best_hits(id_lists: pa.ListArray, cosine_lists: pa.ListArray, count: int) ->
     )
 
 
+def _above(scores: np.ndarray, floors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Row, column and value of the `scores` that reach their row's floor; if they are many, of each row's best."""
+    is_above = scores >= floors[:, None]
+    if np.count_nonzero(is_above) > count * len(scores):
+        best = np.argpartition(scores, -count, axis=1)[:, -count:]
+        rows, places = np.nonzero(np.take_along_axis(is_above, best, axis=1))
+        columns = best[rows, places]
+    else:
+        rows, columns = np.divmod(np.flatnonzero(is_above), scores.shape[1])
+    return rows, columns, scores[rows, columns]
+
+
+def _highest(found: list[tuple[np.ndarray, ...]], count: int) -> tuple[np.ndarray, ...]:
+    """Merge lists of rows, columns and scores into the `count` highest of each row, by ascending row."""
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    # Cosines span less than 4, so one sort orders by row and then by score.
+    order = np.argsort(4.0 * rows - scores)
+    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
+    return rows[order], columns[order], scores[order]
+
+
+def _as_hits(ids: np.ndarray, rows: np.ndarray, other_ids: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+    """The hits of those `ids` that the ascending `rows` point to."""
+    gaining, bounds = np.unique(rows, return_index=True)
+    lists = [pa.ListArray.from_arrays(np.append(bounds, len(rows)), items) for items in (other_ids, cosines)]
+    return pa.record_batch([pa.array(ids[gaining]), *lists], ["id", "ids", "cosines"])
+
+
 def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = to_matrix(vectors, width).astype(np.float64)
     return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]

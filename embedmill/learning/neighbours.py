@@ -1,29 +1,40 @@
-"""Approximate nearest neighbours of every row, in passes whose cost is linear in the number of rows.
+"""Approximate nearest neighbours of every row, shuffling a fixed number of copies of each.
 
-A *search* uses cluster pruning (Chierichetti et al. 2007). One row in `block_rows` is drawn as a leader,
-every row lives in the block of its nearest leader, and it visits the blocks of a fixed number of nearest
-leaders. Those leaders are found in the same way, one level up. A *refinement* compares the neighbours
-of each row with each other (Dong et al. 2011). The two alternate until enough neighbours are right.
+In a *search*, every row lives in the block of its nearest k-means centre, and nearby blocks form regions. A row
+is sent to a fixed number of regions, and looks there into the blocks nearest to it. The size of the regions and
+the number of blocks are set beforehand from the true neighbours of a few rows, so that one search is enough.
+Should it fall short on other rows, further searches alternate with a *refinement*, which compares the
+neighbours of each row with each other (Dong et al. 2011).
 """
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embedmill.arrays import normalized, to_matrix
 from embedmill.cluster import broadcast_if_small, checkpoint, measured_checkpoint, task_count
 from embedmill.functions.vectors import is_finite, is_zero
-from embedmill.learning.cells import HIT_LISTS, HITS, best_hits, introduce, search_cell
+from embedmill.learning.cells import HIT_LISTS, HITS, ROUTE, best_hits, introduce, plan_visits, search_cell
+from embedmill.learning.routes import Routes, fit_centres, nearest_centres
 from embedmill.learning.search import top_matches
-from embedmill.tasks import Batches, arrow_column, map_batches, ship_package
+from embedmill.tasks import Batches, arrow_column, map_batches
 
 # A hit is right if it is no further than this below the last of the true best.
 _TIE = 1e-6
-# A task holds about this many blocks' worth of residents, and of visitors, at most.
-_BLOCKS_PER_TILE = 4
+# Centres are fitted on a sample of so many rows for each, and of about so many components at most.
+_SAMPLE_ROWS_PER_BLOCK = 32
+_SAMPLE_COMPONENTS = 1 << 23
+# A block of more than this many times `block_rows` has its visits planned in parts.
+_BLOCKS_PER_PART = 4
+# A task holds about this many components of residents, and of visitors, at most.
+_TILE_COMPONENTS = 1 << 24
 
 
 def approximate_neighbours(
@@ -39,10 +50,12 @@ def approximate_neighbours(
 ) -> DataFrame:
     """`k` other rows for every row with a finite, non-zero vector, by true cosine similarity.
 
-    Returns the id, `hit_rank`, `neighbour_id` and `cosine`. Ids must be unique integers. A row visits
-    `probes` blocks, but at least `k + 1`, however many there are. Passes go on until the share `recall`
-    of the neighbours is among the true best `k`. That is measured on `check_rows` rows, which are
-    searched exactly for this purpose alone; 500 rows measure it to about half a percent.
+    Returns the id, `hit_rank`, `neighbour_id` and `cosine`. Ids must be unique integers. Every row is indexed,
+    in blocks of about `block_rows` whose centres are fitted on a sample of at most about 8 million components;
+    blocks grow once that is too few. A row visits `probes` regions, but at least `k + 1`, however many there are.
+    Passes go on until the share `recall` of the neighbours is among the true best `k`. That is measured on
+    `check_rows` rows, and the search is tuned on as many others. Both are searched exactly for this purpose
+    alone; 500 rows measure it to about half a percent.
     """
     if block_rows < 2 or not 0 < recall < 1:
         raise ValueError("block_rows must be at least 2, and recall between 0 and 1.")
@@ -54,8 +67,9 @@ def approximate_neighbours(
     numbered = points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
     members, found = measured_checkpoint(numbered, copied=F.count_if(F.col("copy") == k + 1))
 
-    graph = _Graph(members.select("id", "vector"), found["count"], width, k, block_rows, max(probes, k + 1))
-    hits = graph.converge(recall, check_rows).unionByName(_hits_of_copies(points, members, found["copied"], k))
+    searched = members.select("id", "vector")
+    graph = _Graph(searched, found["count"], width, k, block_rows, max(probes, k + 1), recall, check_rows)
+    hits = graph.converge().unionByName(_hits_of_copies(points, members, found["copied"], k))
     others = F.filter(F.arrays_zip("ids", "cosines"), lambda hit: hit["ids"] != F.col("id"))
     return hits.select("id", F.posexplode(F.slice(others, 1, k))).select(
         F.col("id").alias(id_col),
@@ -83,65 +97,100 @@ class _Graph:
     k: int
     block_rows: int
     probes: int
+    recall: float
+    check_rows: int
 
     @property
     def n_kept(self) -> int:
         """More hits than are wanted are kept, because they lead to better ones."""
         return 2 * self.k + 1
 
-    def converge(self, recall: float, check_rows: int) -> DataFrame:
+    @cached_property
+    def truth(self) -> DataFrame:
+        """The true hits of a few rows, with their `vector`. Those that `is_checked` play no part in tuning."""
+        drawn = self.points.orderBy(F.xxhash64("id")).limit(2 * self.check_rows).toArrow()
+        drawn = drawn.append_column("is_checked", pa.array(np.arange(len(drawn)) % 2 == 0))
+        drawn = self.points.sparkSession.createDataFrame(drawn)
+        truth = top_matches(self.points, drawn.select("id", "vector"), self.width, self.k + 1)
+        return checkpoint(truth.withColumnRenamed("query_id", "id").join(F.broadcast(drawn), "id"))
+
+    def converge(self) -> DataFrame:
         hits = self.keep_best(self.search(seed=0), self.n_kept)
         if self.n_points <= self.block_rows:
             return hits
-        checked = self.points.orderBy(F.xxhash64("id")).limit(check_rows)
-        truth = top_matches(self.points, checked, self.width, self.k + 1)
-        floors = checkpoint(truth.groupBy(F.col("query_id").alias("id")).agg(F.min("cosine").alias("floor")))
+        floors = self.truth.where("is_checked").groupBy("id").agg(F.min("cosine").alias("floor"))
+        floors = broadcast_if_small(floors, self.check_rows)
         wrong = F.size(F.filter(F.slice("cosines", 1, self.k + 1), lambda cosine: cosine < F.col("floor") - _TIE))
         for number in count(1):
-            [(mean_wrong,)] = hits.join(broadcast_if_small(floors, check_rows), "id").agg(F.avg(wrong)).collect()
-            if mean_wrong <= (1 - recall) * self.k:
+            [(mean_wrong,)] = hits.join(floors, "id").agg(F.avg(wrong)).collect()
+            if mean_wrong <= (1 - self.recall) * self.k:
                 return hits
             more = self.refine(hits) if number % 2 else self.search(seed=number)
             hits = self.keep_best(hits.unionByName(more), self.n_kept)
 
     def search(self, seed: int) -> DataFrame:
-        """Descend from a single block through ever more leaders, of which the last are all the points."""
+        """Put every row into a block, plan its visits there, and make them."""
+        spark, width, n_wanted = self.points.sparkSession, self.width, self.k + 1
+        centres = spark.sparkContext.broadcast(self.fit(seed))
+
+        def block_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(nearest_centres(normalized(to_matrix(vectors, width)), centres.value))
+
+        housed = checkpoint(self.points.withColumn("block", arrow_column(block_of, "int", "vector")))
+        parts = F.ceil(F.count("*") / (_BLOCKS_PER_PART * self.block_rows)).alias("parts")
+        sizes = housed.groupBy("block").agg(parts).toArrow().sort_by("block")
+        routes = Routes.by_block(centres.value, sizes["block"].to_numpy(), self.probes)
+        routes = spark.sparkContext.broadcast(self.tune(routes, housed) if len(sizes) > self.probes else routes)
+
+        def plan_part(residents: pa.Table) -> pa.Table:
+            return plan_visits(residents.select(["id", "vector", "block"]), width, n_wanted, routes.value)
+
+        divided = housed.join(F.broadcast(spark.createDataFrame(sizes)), "block").withColumn("part", _one_of("parts"))
+        divided = divided.repartition(task_count(spark, self.n_points), "block", "part").groupBy("block", "part")
+        placed = checkpoint(divided.applyInArrow(plan_part, f"{housed.schema.toNullable().toDDL()}, {ROUTE}"))
+        return self.visit(placed, centres)
+
+    def fit(self, seed: int) -> np.ndarray:
+        """A centre for each block."""
+        most = _SAMPLE_COMPONENTS // (_SAMPLE_ROWS_PER_BLOCK * self.width)
+        n_blocks = min(math.ceil(self.n_points / self.block_rows), most)
+        if n_blocks <= 1:
+            return np.zeros((1, self.width), np.float32)
         draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1) / 2.0**63
-        lowest_draw = self.points.agg(F.min(draw)).first()[0]
-        levels = next(level for level in count() if self.block_rows ** (level + 1) >= self.n_points)
-        root = F.lit(0).cast("long")
-        placed = self.points.withColumns({"home": root, "visited": F.array(root)})
-        for level in range(levels, 0, -1):
-            is_leader = draw <= max(self.block_rows**-level, lowest_draw)
-            nearest = self.keep_best(self.visit(placed, placed.where(is_leader), self.probes), self.probes)
-            # A leader lives in its own block, so none is empty and k + 1 of them hold enough neighbours.
-            home = F.when(is_leader, F.col("id")).otherwise(F.col("ids")[0]).alias("home")
-            visited = F.col("ids").alias("visited")
-            placed = checkpoint(self.points.join(nearest, "id").select("id", "vector", home, visited))
-        return self.visit(placed, placed, self.n_kept)
-
-    def visit(self, placed: DataFrame, targets: DataFrame, n_hits: int) -> DataFrame:
-        """Each placed row's hits among the `targets` that are at home in the blocks it visits.
-
-        A block with too many residents or visitors is cut into tiles, so neither side of a task is large.
+        sample = self.points.where(draw <= _SAMPLE_ROWS_PER_BLOCK * n_blocks / self.n_points)
+        sample = sample.select(draw.alias("draw"), "vector").toArrow().sort_by("draw")
+        return fit_centres(normalized(to_matrix(sample["vector"], self.width)), n_blocks)
+
+    def tune(self, routes: Routes, housed: DataFrame) -> Routes:
+        """Widen the `routes` until they miss half as many true neighbours as `recall` allows."""
+        wanted = self.truth.where(~F.col("is_checked") & (F.col("id") != F.col("match_id")))
+        homes = housed.select(F.col("id").alias("match_id"), "block").join(F.broadcast(wanted), "match_id").toArrow()
+        _, firsts, rows = np.unique(homes["id"].to_numpy(), return_index=True, return_inverse=True)
+        directions = normalized(to_matrix(homes["vector"].take(firsts), self.width))
+        return routes.widened(directions, rows, homes["block"].to_numpy(), (1 - self.recall) / 2)
+
+    def visit(self, placed: DataFrame, centres: Broadcast) -> DataFrame:
+        """Each placed row's hits among those that are at home in the regions it visits.
+
+        A region with too many residents or visitors is cut into tiles, so neither side of a task is large.
         """
-        visitors = placed.select("id", "vector", F.explode("visited").alias("block"))
-        residents = targets.select("id", "vector", F.col("home").alias("block"))
-        parts = F.ceil(F.count("*") / (_BLOCKS_PER_TILE * self.block_rows))
-        sizes = visitors.groupBy("block").agg(parts.alias("rows"))
-        sizes, found = measured_checkpoint(sizes.join(residents.groupBy("block").agg(parts.alias("columns")), "block"))
-        tasks, width = task_count(placed.sparkSession, self.n_points * self.probes), self.width
+        visitors = placed.select("id", "vector", "block", "floor", "horizon", F.explode("visited").alias("region"))
+        residents = placed.select("id", "vector", "block", F.col("home").alias("region"))
+        parts = F.ceil(F.count("*") * self.width / _TILE_COMPONENTS)
+        rows = visitors.groupBy("region").agg(parts.alias("rows"))
+        sizes, found = measured_checkpoint(rows.join(residents.groupBy("region").agg(parts.alias("columns")), "region"))
+        tasks, width, n_hits = task_count(placed.sparkSession, self.n_points * self.probes), self.width, self.n_kept
 
         def in_tiles(side: DataFrame, **coordinates: Column):
-            tiled = side.join(broadcast_if_small(sizes, found["count"]), "block").withColumns(coordinates)
+            tiled = side.join(broadcast_if_small(sizes, found["count"]), "region").withColumns(coordinates)
+            names = side.drop("region").columns
             # Naming the columns anew tells Spark that the two sides are different tables.
-            tiled = tiled.select("id", "vector", F.xxhash64("block", "row", "column")).toDF("id", "vector", "tile")
+            tiled = tiled.select(*names, F.xxhash64("region", "row", "column")).toDF(*names, "tile")
             return tiled.repartition(tasks, "tile").groupBy("tile")
 
         def search_tile(visiting: pa.Table, stored: pa.Table) -> pa.Table:
-            return search_cell(visiting, stored, width, n_hits)
+            return search_cell(visiting, stored, width, n_hits, centres.value)
 
-        ship_package(placed.sparkSession)
         left = in_tiles(visitors, row=_one_of("rows"), column=_each_of("columns"))
         right = in_tiles(residents, row=_each_of("rows"), column=_one_of("columns"))
         return left.cogroup(right).applyInArrow(search_tile, HITS)

@@ -260,5 +260,20 @@ def test_copies_per_row_stay_level_when_the_rows_grow(spark, monkeypatch):
     assert copies_per_row[1] * passes[1] < 1.25 * copies_per_row[0] * passes[0]
 
 
+def test_one_search_is_enough_for_scattered_vectors_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours._Graph, "refine", lambda *_: pytest.fail("The first search fell short."))
+    vectors = np.random.default_rng(0).normal(size=(4000, 32)).astype(np.float32)
+    hits = approximate_neighbours(frame(spark, vectors), "id", "v", 32, block_rows=64)
+    assert_good_neighbours(rows_of(hits), list(range(4000)), vectors)
+
+
+def test_a_search_in_small_tiles_that_falls_short_is_refined(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TILE_COMPONENTS", 32 * 25)
+    monkeypatch.setattr(neighbours._Graph, "tune", lambda graph, routes, housed: routes)
+    vectors = np.random.default_rng(0).normal(size=(1000, 32)).astype(np.float32)
+    hits = approximate_neighbours(frame(spark, vectors), "id", "v", 32, block_rows=20)
+    assert_good_neighbours(rows_of(hits), list(range(1000)), vectors)
+
+
 def test_a_lone_row_has_no_neighbours(spark):
     assert approximate_neighbours(frame(spark, [[1.0]]), "id", "v", 1).count() == 0
